@@ -38,9 +38,9 @@ def range_number(key: Column, cuts: Sequence[int]) -> Column:
     if not cuts:
         return F.lit(0)
     starts = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
     return F.aggregate(
-        F.lit(strides),
+        F.expr(f"array({strides})"),
         F.lit(0),
         lambda passed, stride: F.when(
             key >= F.try_element_at(starts, passed + stride), passed + stride

@@ -29,23 +29,25 @@ def quoted(name: str) -> str:
 
 
 def column(name: str) -> Column:
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    return [column(name) for name in names]
+def columns(names: Iterable[str]) -> list[str]:
+    """The names in the form that ``select``, ``groupBy`` and the like take."""
+    return [quoted(name) for name in names]
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def member(struct: str, name: str) -> Column:
+    """The field ``name`` of the struct column ``struct``; selecting it keeps that name."""
+    return F.expr(f"{quoted(struct)}.{quoted(name)}")
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def any_null(names: Sequence[str]) -> Column:
-    return any_of(column(name).isNull() for name in names)
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns(names)))
 
 
 def comparable(value: Column, data_type: T.DataType) -> Column:
@@ -71,25 +73,27 @@ def value_bytes(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.StringType, T.BinaryType)):
         size = F.octet_length(value)
     elif isinstance(data_type, T.ArrayType):
-        size = F.aggregate(
-            value,
-            F.lit(0).cast("long"),
-            lambda total, element: total + value_bytes(element, data_type.elementType),
-        )
+        element = data_type.elementType
+        size = F.aggregate(value, F.expr("0L"), lambda total, item: total + value_bytes(item, element))
     elif isinstance(data_type, T.MapType):
-        size = value_bytes(F.map_keys(value), T.ArrayType(data_type.keyType)) + value_bytes(
-            F.map_values(value), T.ArrayType(data_type.valueType)
-        )
+        size = value_bytes(F.map_keys(value), T.ArrayType(data_type.keyType))
+        size += value_bytes(F.map_values(value), T.ArrayType(data_type.valueType))
     elif isinstance(data_type, T.StructType):
         size = sum((value_bytes(value[f.name], f.dataType) for f in data_type), F.lit(0))
     else:
         size = F.lit(FIXED_WIDTHS.get(type(data_type), 8))
-    return F.coalesce(size, F.lit(0)).cast("long")
+    return F.coalesce(size, F.expr("0L"))
 
 
 def row_bytes(fields: Iterable[T.StructField]) -> Column:
     """The size of a row, as batch limits count it."""
-    return sum((value_bytes(column(f.name), f.dataType) for f in fields), F.lit(0).cast("long"))
+    fixed, varying = 0, []
+    for field in fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType, *NESTED_TYPES)):
+            varying.append(value_bytes(column(field.name), field.dataType))
+        else:
+            fixed += FIXED_WIDTHS.get(type(field.dataType), 8)
+    return sum(varying, F.expr(f"{fixed}L"))
 
 
 def row_hash(fields: Iterable[T.StructField], seed: int = 0) -> Column:
@@ -97,7 +101,7 @@ def row_hash(fields: Iterable[T.StructField], seed: int = 0) -> Column:
     parts = [F.lit(seed)]
     for field in fields:
         value = comparable(column(field.name), field.dataType)
-        parts += [value.isNull(), value]
+        parts += [F.isnull(value), value]
         if isinstance(field.dataType, NESTED_TYPES):
             # The hash function skips null members; the JSON form shows where they are.
             parts.append(F.to_json(value, {"timeZone": "UTC"}))

@@ -12,7 +12,7 @@ from tableferry.jobs.layouts import export_partitioned
 from tableferry.jobs.transfer import export_rows
 from tableferry.operators.filters import checked_predicate
 from tableferry.operators.hierarchy import ancestors, nearest_start, waves
-from tableferry.operators.joins import is_broadcastable, lookup
+from tableferry.operators.joins import lookup
 from tableferry.options import WriteOptions
 from tableferry.progress import WriteReport
 from tableferry.sources.folders import read_folder
@@ -22,9 +22,8 @@ WAVE = "wave"
 
 
 def belonging_to(children: DataFrame, child_keys: Sequence[str], parents: DataFrame, on: str) -> DataFrame:
-    """The children whose column ``on`` is the key of one of ``parents``, a stored table or folder."""
-    keys = parents.select(column(on))
-    matched = lookup(children, keys, [on], "left_semi", child_keys, is_broadcastable(keys))
+    """The children whose column ``on`` is the key of one of ``parents``."""
+    matched = lookup(children, parents.select(column(on)), [on], "left_semi", child_keys)
     return matched.select(*columns(children.columns))
 
 

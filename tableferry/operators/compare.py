@@ -10,8 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.functions.columns import NESTED_TYPES, any_of, column, columns, comparable, differs, rows_checksum
-from tableferry.operators.ordering import ROWS_PER_BLOCK, join_with_nulls, key_blocks, with_total_before
+from tableferry.functions.columns import (
+    NESTED_TYPES,
+    any_of,
+    column,
+    columns,
+    comparable,
+    differs,
+    member,
+    rows_checksum,
+)
+from tableferry.operators.joins import join_with_nulls
+from tableferry.operators.ordering import ROWS_PER_BLOCK, key_blocks, with_total_before
 from tableferry.plans.splits import KeySpread
 
 
@@ -26,7 +36,7 @@ def side_by_side(source: DataFrame, target: DataFrame, keys: Sequence[str], how:
 
 def column_differs(field: T.StructField) -> Column:
     """Whether the two sides of :func:`side_by_side` disagree in this column."""
-    return differs(F.col("source")[field.name], F.col("target")[field.name], field.dataType)
+    return differs(member("source", field.name), member("target", field.name), field.dataType)
 
 
 def row_differs(schema: T.StructType) -> Column:
@@ -51,7 +61,7 @@ def row_differences(
         F.when((F.col("kind") == "different") & column_differs(field), F.lit(field.name))
         for field in source.schema
     ]
-    shown = [F.col(side)[name].alias(f"{side}_{name}") for name in show for side in ("source", "target")]
+    shown = [member(side, name).alias(f"{side}_{name}") for name in show for side in ("source", "target")]
     listed = pairs.withColumn("kind", kind).where(F.col("kind").isNotNull())
     return listed.select(*columns(keys), "kind", *shown, F.array_compact(F.array(*changed)).alias("changed_columns"))
 
@@ -162,7 +172,8 @@ def broken_links(links: Sequence[Link]) -> DataFrame:
         if link.obtainable is not None:
             obtainable = link.obtainable.toDF("missing_id").withColumn("_found", F.lit(True))
             absent, in_source = absent.join(obtainable, "missing_id", "left"), F.col("_found").isNotNull()
-        return absent.select(F.lit(link.kind).alias("ref_kind"), "missing_id", "row_count", in_source.alias("in_source"))
+        kind = F.lit(link.kind).alias("ref_kind")
+        return absent.select(kind, "missing_id", "row_count", in_source.alias("in_source"))
 
     return reduce(DataFrame.unionByName, map(broken, links))
 

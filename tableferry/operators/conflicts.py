@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import any_null, column, columns
+from tableferry.functions.columns import any_null, column, columns, member
 from tableferry.operators.compare import row_differs, side_by_side
 from tableferry.operators.joins import lookup
 from tableferry.operators.upsert import COPIES, accepted_rows, conform, latest_per_key
 from tableferry.options import UpsertRule
 
+KEY_EFFECTS = ("insert", "unchanged", "downgrade", "update", "untouched")
 UNDO_ACTION, RESTORE, DELETE = "undo_action", "restore", "delete"
 
 
@@ -43,11 +44,11 @@ def import_effects(
         F.when(F.col("source").isNull(), "untouched")
         .when(F.col("target").isNull(), "insert")
         .when(~row_differs(winners.schema), "unchanged")
-        .when(F.col("target")[version] > F.col("source")[version], "downgrade")
+        .when(member("target", version) > member("source", version), "downgrade")
         .otherwise("update")
     )
     outcomes = side_by_side(winners, stored, keys, "full").select(effect.alias("effect")).agg(
-        *[F.count_if(F.col("effect") == name).alias(name) for name in ("insert", "unchanged", "downgrade", "update", "untouched")],
+        *[F.count_if(F.col("effect") == name).alias(name) for name in KEY_EFFECTS],
         # Every distinct write was counted as superseded above; the winners are taken off here.
         (-F.count_if(F.col("effect") != "untouched")).alias("superseded"),
     )
@@ -93,8 +94,8 @@ def undo_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], rule:
     before = stored.select(*columns(keys), F.struct(*columns(stored.columns)).alias("target"))
     after = accepted.select(*columns(keys), F.struct(*columns(arriving)).alias("source"))
     is_new = F.col("target").isNull()
-    changed = after.join(before, list(keys), "left").where(is_new | row_differs(accepted.select(*columns(arriving)).schema))
+    changed = after.join(before, list(keys), "left").where(is_new | row_differs(after.schema["source"].dataType))
     return changed.select(
         F.when(is_new, DELETE).otherwise(RESTORE).alias(UNDO_ACTION),
-        *[column(name) if name in keys else F.col("target")[name].alias(name) for name in stored.columns],
+        *[column(name) if name in keys else member("target", name) for name in stored.columns],
     )

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import column, value_bytes
-from tableferry.operators.joins import fits_broadcast, lookup
-from tableferry.storage.scratch import Scratch, Staged
+from tableferry.functions.columns import column
+from tableferry.operators.joins import lookup
+from tableferry.storage.scratch import Scratch
 
 
 def nearest_start(rows: DataFrame, key: str, parent: str, is_start: Column, scratch: Scratch) -> DataFrame:
@@ -27,16 +27,16 @@ def nearest_start(rows: DataFrame, key: str, parent: str, is_start: Column, scra
         F.when(starts, 0).otherwise(1).cast("long").alias("hops"),
         starts.alias("done"),
     )
-    staged = _stage(state, scratch, done=F.count_if("done"))
+    staged = scratch.stage(state, done=F.count_if("done"))
     while staged.measured["done"] < staged.count:
         onward = staged.rows.select(F.col("node").alias("ahead"), F.struct("ahead", "hops", "done").alias("then"))
         # A row whose way up ends without meeting a starting row finds nothing here, and drops out.
-        moving = lookup(staged.rows.where("NOT done"), onward, ["ahead"], "inner", ["node"], _is_small(staged))
+        moving = lookup(staged.rows.where("NOT done"), onward, ["ahead"], "inner", ["node"])
         advanced = moving.select(
             "node", "then.ahead", (F.col("hops") + F.col("then.hops")).alias("hops"), "then.done"
         )
         done_before = staged.measured["done"]
-        staged = _stage(staged.rows.where("done").unionByName(advanced), scratch, done=F.count_if("done"))
+        staged = scratch.stage(staged.rows.where("done").unionByName(advanced), done=F.count_if("done"))
         if staged.measured["done"] == done_before:
             # No row is at this distance from a start, so none is further; the rest go in circles.
             break
@@ -52,11 +52,11 @@ def ancestors(rows: DataFrame, key: str, parent: str, is_start: Column, scratch:
     )
     is_climbing = F.col("ahead").isNotNull() & F.col("hops").isNotNull()
     measures = {"reached": F.count("hops"), "climbing": F.count_if(is_climbing)}
-    staged, reach = _stage(state, scratch, **measures), 1
+    staged, reach = scratch.stage(state, **measures), 1
     while staged.measured["climbing"]:
         linked = staged.rows.where(F.col("ahead").isNotNull())
         onward = linked.select(F.col("node").alias("ahead"), F.col("ahead").alias("beyond"))
-        moved = lookup(linked, onward, ["ahead"], "left", ["node"], _is_small(staged))
+        moved = lookup(linked, onward, ["ahead"], "left", ["node"])
         # Every row goes on with its doubled link, and a reached row also reaches the one ahead.
         own = moved.select("node", F.col("beyond").alias("ahead"), "hops", F.lit(True).alias("exists"))
         own = own.unionByName(staged.rows.where(F.col("ahead").isNull()).withColumn("exists", F.lit(True)))
@@ -66,7 +66,7 @@ def ancestors(rows: DataFrame, key: str, parent: str, is_start: Column, scratch:
         merged = own.unionByName(offers, allowMissingColumns=True).groupBy("node")
         state = merged.agg(F.max("ahead").alias("ahead"), F.min("hops").alias("hops"), F.max("exists").alias("exists"))
         reached_before = staged.measured["reached"]
-        staged, reach = _stage(state.where("exists").drop("exists"), scratch, **measures), 2 * reach
+        staged, reach = scratch.stage(state.where("exists").drop("exists"), **measures), 2 * reach
         if staged.measured["reached"] == reached_before:
             break
     reached = staged.rows.where(F.col("hops").isNotNull())
@@ -82,12 +82,3 @@ def waves(rows: DataFrame, key: str, parent: str, scratch: Scratch) -> DataFrame
     links = lookup(rows.select(column(key), column(parent)), present, [parent], "left", [key])
     depths = nearest_start(links, key, parent, F.col("_has_parent").isNull(), scratch)
     return depths.select(column(key), F.col("hops").alias("wave"), F.col("start").alias("root"))
-
-
-def _stage(state: DataFrame, scratch: Scratch, **measures: Column) -> Staged:
-    key_bytes = value_bytes(F.col("node"), state.schema["node"].dataType)
-    return scratch.stage(state, bytes=F.sum(2 * key_bytes + 16), **measures)
-
-
-def _is_small(staged: Staged) -> bool:
-    return fits_broadcast(staged.rows.sparkSession, staged.count, staged.measured["bytes"] or 0)

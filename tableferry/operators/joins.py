@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import columns, row_bytes
+from tableferry.functions.columns import columns, quoted
 
 SALT = "_salt"
 SALTS = 1024
@@ -15,35 +15,37 @@ SALTS = 1024
 BYTES_PER_ENTRY = 16
 
 
-def fits_broadcast(spark: SparkSession, row_count: int, total_bytes: int) -> bool:
-    """Whether rows of this measured size are within the session's broadcast threshold."""
-    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return total_bytes + BYTES_PER_ENTRY * row_count <= limit
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's figure for the size of ``rows``, from their files. It is huge if there is none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_broadcastable(table: DataFrame) -> bool:
-    """Measure ``table``, which should be cheap to read, against the broadcast threshold."""
-    row_count, total_bytes = table.agg(F.count(F.lit(1)), F.sum(row_bytes(table.schema))).first()
-    return fits_broadcast(table.sparkSession, row_count, total_bytes or 0)
+def fits_broadcast(spark: SparkSession, total_bytes: int, row_count: int = 0) -> bool:
+    """Whether rows of this size are within the session's broadcast threshold."""
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return total_bytes + BYTES_PER_ENTRY * row_count <= limit
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    spread_by: Sequence[str],
-    table_fits_broadcast: bool = False,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
     """Join ``rows``, in which a key may be hot, with ``table``, which has one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Unless the caller has measured
-    ``table`` and found it small, rows are salted by their ``spread_by`` columns, which should tell
-    the rows of one key apart. Only the pairs of key and salt that occur are looked up, so
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table within the broadcast
+    threshold is broadcast. Otherwise rows are salted by their ``spread_by`` columns, which should
+    tell the rows of one key apart. Only the pairs of key and salt that occur are looked up, so
     ``table`` is not copied once per salt and no key needs to be known as hot beforehand.
     """
-    if table_fits_broadcast:
+    if fits_broadcast(table.sparkSession, estimated_bytes(table)):
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*columns(spread_by)), F.lit(SALTS)))
     found = salted.select(*columns(keys), SALT).distinct().join(table, list(keys))
     return salted.join(found, [*keys, SALT], how).drop(SALT)
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on ``keys`` in which null matches null, as it does in a grouping."""
+    others = {key: f"_right_{number}" for number, key in enumerate(keys)}
+    same = F.expr(" AND ".join(f"{quoted(key)} <=> {other}" for key, other in others.items()))
+    joined = left.join(right.withColumnsRenamed(others), same, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(quoted(key), other) for key, other in others.items()})
+    return joined.drop(*others.values())

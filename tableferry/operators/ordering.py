@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.buckets import range_number
-from tableferry.functions.columns import all_of, column, columns
+from tableferry.functions.columns import columns
+from tableferry.operators.joins import join_with_nulls
 from tableferry.plans.splits import KeySpread
 from tableferry.storage.scratch import Scratch
 
@@ -73,13 +74,3 @@ def with_positions(
     shifts = stretches.select(BLOCK, *columns(group_by), shift.alias("_shift"))
     placed = join_with_nulls(numbered, shifts, [BLOCK, *group_by])
     return placed.select(*columns(rows.columns), (F.col("_serial") + F.col("_shift")).alias(POSITION))
-
-
-def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A join on ``keys`` in which null matches null, as it does in a grouping."""
-    others = {key: f"_right_{number}" for number, key in enumerate(keys)}
-    same = all_of(column(key).eqNullSafe(F.col(other)) for key, other in others.items())
-    joined = left.join(right.withColumnsRenamed(others), same, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(column(key), other) for key, other in others.items()})
-    return joined.drop(*others.values())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import Refused
-from tableferry.functions.columns import column, columns, row_hash
+from tableferry.functions.columns import column, columns, member, row_hash
 from tableferry.options import Overwrite, UpsertRule
 
 # How many input rows a reduced row stands for.
@@ -56,13 +56,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], rule: UpsertRule) -> Da
     winner = F.max_by(F.struct(*columns(field.name for field in values)), rank)
     copies = F.sum(COPIES) if COPIES in rows.columns else F.count(F.lit(1))
     reduced = rows.groupBy(*columns(keys)).agg(winner.alias("_winner"), copies.alias(COPIES))
-    return reduced.select(
-        *[
-            F.col("_winner")[field.name].alias(field.name) if field in values else column(field.name)
-            for field in fields
-        ],
-        COPIES,
-    )
+    unpacked = [member("_winner", field.name) if field in values else column(field.name) for field in fields]
+    return reduced.select(*unpacked, COPIES)
 
 
 def accepted_rows(
@@ -84,9 +79,9 @@ def accepted_rows(
         met = met.where(is_new)
     elif rule.overwrite == Overwrite.IF_NEWER:
         version = rule.order_by[0]
-        stored_version = F.col("_stored")[version]
+        stored_version = member("_stored", version)
         met = met.where(is_new | stored_version.isNull() | (column(version) > stored_version))
-    kept_values = [F.col("_stored")[name].alias(name) for name in lacking]
+    kept_values = [member("_stored", name) for name in lacking]
     return met.select(*columns(winners.columns), *kept_values)
 
 
@@ -147,7 +142,7 @@ def fold_writes(
 def _cast(source: T.StructField, target: T.StructField) -> Column:
     value = column(source.name)
     if source.dataType.simpleString() == target.dataType.simpleString():
-        return value.alias(target.name)
+        return value if source.name == target.name else value.alias(target.name)
     converted = value.try_cast(target.dataType)
     problem = f"A value of column {source.name} does not fit {target.dataType.simpleString()}"
     failed = value.isNotNull() & converted.isNull()

@@ -78,16 +78,17 @@ def filter_rows(
     table_rows = rows.count()
     one_in = max(1, table_rows // sample_rows)
     sample = rows.where(F.pmod(F.xxhash64(*columns(keys)), F.lit(one_in)) == 0)
-    estimates = [
-        F.struct(
+
+    def estimate(name: str, text: str) -> Column:
+        share = F.count_if(checked_predicate(rows, text)) / F.greatest(F.count(F.lit(1)), F.lit(1))
+        return F.struct(
             F.lit(name).alias("filter_name"),
             F.lit(table_rows).cast("long").alias("table_rows"),
-            F.round(F.try_divide(F.count_if(checked_predicate(rows, text)), F.count(F.lit(1))) * table_rows).alias("est_rows"),
+            F.round(share * table_rows).cast("long").alias("est_rows"),
         )
-        for name, text in filters.items()
-    ]
-    listed = sample.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
-    return listed.withColumn("est_rows", F.coalesce(F.col("est_rows").cast("long"), F.lit(0)))
+
+    estimates = F.array(*[estimate(name, text) for name, text in filters.items()])
+    return sample.agg(estimates.alias("estimates")).select(F.inline("estimates"))
 
 
 def key_summary(rows: DataFrame, key: str) -> DataFrame:

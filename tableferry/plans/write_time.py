@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.buckets import MICROS_PER_SECOND
-from tableferry.operators.joins import is_broadcastable, lookup
+from tableferry.operators.joins import lookup
 from tableferry.operators.run_log import distinct_tasks
 
 FEWEST_EXAMPLES = 20
@@ -27,7 +27,7 @@ def timed_tasks(tasks: DataFrame, runs: DataFrame) -> DataFrame:
     measured = tasks.where("outcome = 'success' AND rows_out IS NOT NULL AND bytes_out IS NOT NULL")
     events = distinct_tasks(measured, "run_id", "launched", "ended", "rows_out", "bytes_out")
     known = runs.select("run_id", "run_mode", "write_method", "started")
-    joined = lookup(events, known, ["run_id"], "inner", ["task_id"], is_broadcastable(known))
+    joined = lookup(events, known, ["run_id"], "inner", ["task_id"])
     return joined.withColumn("took_micros", F.unix_micros("ended") - F.unix_micros("launched"))
 
 

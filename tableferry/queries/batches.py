@@ -21,7 +21,8 @@ from tableferry.storage.files import Location
 from tableferry.storage.scratch import work_folder
 
 ROW_LIMITED_BATCHES_SQL = """
-WITH placed AS (SELECT tenant_id, ver, row_number() OVER (PARTITION BY tenant_id ORDER BY ver) AS place FROM landing_rows)
+WITH placed AS (
+    SELECT tenant_id, ver, row_number() OVER (PARTITION BY tenant_id ORDER BY ver) AS place FROM landing_rows)
 SELECT max_rows, tenant_id, (place - 1) // max_rows + 1 AS batch_no, count(*) AS row_count,
        min(ver) AS first_ver, max(ver) AS last_ver, max(place) AS rows_so_far
 FROM (SELECT *, unnest([50000, 100]) AS max_rows FROM placed) GROUP BY ALL

@@ -108,8 +108,8 @@ def copy_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         restored, report = routes[name].target.read(), reports[routes[name].target.name]
         return name, report.rows_exported, report.rows_imported, restored.count(), restored.columns
 
-    schema = "table_name STRING, rows_exported BIGINT, rows_imported BIGINT, table_rows BIGINT, column_names ARRAY<STRING>"
-    return summary(spark, schema, map(described, routes))
+    counts = "rows_exported BIGINT, rows_imported BIGINT, table_rows BIGINT"
+    return summary(spark, f"table_name STRING, {counts}, column_names ARRAY<STRING>", map(described, routes))
 
 
 def _into_target(spark: SparkSession, data_dir: str) -> Route:

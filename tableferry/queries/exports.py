@@ -78,7 +78,8 @@ def export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         raise TransferError("The export that was made to fail has succeeded")
     export_rows(read_folder(spark, directory), as_left)
     transfer.export_table(source, directory)
-    return labelled("phase", {"after_failure": read_folder(spark, as_left), "after_rerun": read_folder(spark, directory)})
+    phases = {"after_failure": read_folder(spark, as_left), "after_rerun": read_folder(spark, directory)}
+    return labelled("phase", phases)
 
 
 class _FailsOnFirstRead(ParquetTable):

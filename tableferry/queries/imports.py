@@ -291,7 +291,8 @@ SELECT *,
 FROM text_rows
 """
 TARGET_AFTER_TEXT_IMPORT_SQL = upserted_sql(f"""
-SELECT id_value AS id, w.ver, t.tenant_id, t.parent_id, w.status, dt_value AS dt, amount_value AS amount, t.attrs, t.note
+SELECT id_value AS id, w.ver, t.tenant_id, t.parent_id, w.status, dt_value AS dt, amount_value AS amount,
+       t.attrs, t.note
 FROM ({latest_sql(f"({CONVERTED_TEXT_SQL}) WHERE len(bad_columns) = 0", "id_value")}) w
 LEFT JOIN target_rows t ON t.id = id_value""")
 

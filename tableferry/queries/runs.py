@@ -107,7 +107,8 @@ def rows_written_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROGRESS_REPORTS_SQL = """
 WITH tasks AS (
-    SELECT run_id, started, rows_out, greatest((epoch_us(ended) - epoch_us(started) + 29999999) // 30000000, 1) AS report_no
+    SELECT run_id, started, rows_out,
+           greatest((epoch_us(ended) - epoch_us(started) + 29999999) // 30000000, 1) AS report_no
     FROM (SELECT DISTINCT * FROM task_ends) JOIN transfer_runs USING (run_id))
 SELECT run_id, report_no, started + to_seconds(30 * report_no) AS report_at, count(*) AS task_count,
        CAST(coalesce(sum(rows_out), 0) AS BIGINT) AS rows_added,
@@ -123,6 +124,7 @@ def rows_written_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_write_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn task times from the runs before a cut-off, and predict those of the later runs."""
-    tasks, runs, directory = load(spark, data_dir, "task_ends"), load(spark, data_dir, "transfer_runs"), work_folder(spark)
+    tasks, runs = load(spark, data_dir, "task_ends"), load(spark, data_dir, "transfer_runs")
+    directory = work_folder(spark)
     backtest_write_time(tasks, runs, F.lit(CUTOFF).cast("timestamp"), directory)
     return read_folder(spark, directory)

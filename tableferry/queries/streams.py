@@ -56,7 +56,8 @@ FROM landing_rows l LEFT JOIN tenants t ON l.tenant_id = t.tenant_id GROUP BY 1,
 
 def stream_import_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving rows to their tenant's home zone or to a quarantine; count the folders."""
-    landed, tenants, directory = load(spark, data_dir, "landing_rows"), load(spark, data_dir, "tenants"), work_folder(spark)
+    landed, tenants = load(spark, data_dir, "landing_rows"), load(spark, data_dir, "tenants")
+    directory = work_folder(spark)
     _replay(lambda run, rows: stream_to_zones(rows, "id", tenants, "tenant_id", "home_zone", directory, run), landed)
     folders = read_zones(spark, directory, landed.schema, "home_zone").groupBy("outcome", "home_zone")
     return folders.agg(F.count(F.lit(1)).alias("row_count"), F.max("ver").alias("last_ver"))
@@ -93,8 +94,8 @@ FROM (SELECT drop_day, dt, drop_day - {utc_day_sql("dt")} AS lag FROM landing_ro
 
 def stream_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per delivery day, how late its rows landed, to choose a safe cut-off for imports."""
-    path = work_folder(spark)
-    _replay(lambda run, rows: watch_landing_lag(rows, "drop_day", "dt", path, run), load(spark, data_dir, "landing_rows"))
+    landed, path = load(spark, data_dir, "landing_rows"), work_folder(spark)
+    _replay(lambda run, rows: watch_landing_lag(rows, "drop_day", "dt", path, run), landed)
     return ParquetTable(spark, path).read()
 
 

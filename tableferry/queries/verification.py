@@ -55,7 +55,8 @@ def verify_range_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_ID_RANGES_SQL = """
 WITH marked AS (SELECT s.id, t.id AS found, count(t.id) OVER (ORDER BY s.id) AS found_so_far
                 FROM source_rows s LEFT JOIN target_rows t ON s.id = t.id)
-SELECT min(id) AS first_id, max(id) AS last_id, count(*) AS row_count FROM marked WHERE found IS NULL GROUP BY found_so_far
+SELECT min(id) AS first_id, max(id) AS last_id, count(*) AS row_count
+FROM marked WHERE found IS NULL GROUP BY found_so_far
 """
 
 
@@ -66,7 +67,8 @@ def verify_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BROKEN_LINKS_SQL = """
 WITH broken AS (
-    SELECT 'parent' AS ref_kind, parent_id AS missing_id FROM target_rows WHERE parent_id NOT IN (SELECT id FROM target_rows)
+    SELECT 'parent' AS ref_kind, parent_id AS missing_id FROM target_rows
+    WHERE parent_id NOT IN (SELECT id FROM target_rows)
     UNION ALL SELECT 'tenant', tenant_id FROM target_rows WHERE tenant_id NOT IN (SELECT tenant_id FROM tenants)
     UNION ALL SELECT 'line', id FROM row_lines WHERE id NOT IN (SELECT id FROM target_rows))
 SELECT ref_kind, missing_id, count(*) AS row_count,

@@ -24,7 +24,15 @@ from tableferry.operators.upsert import COPIES, conform, latest_per_key, stored_
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
 from tableferry.plans.splits import KeySpread
 from tableferry.retry import is_transient, retrying
-from tableferry.sources.table import RANGE_NO, Table, key_ranges, null_key_rows, path_levels, refuse_null_keys
+from tableferry.sources.table import (
+    RANGE_NO,
+    Table,
+    key_ranges,
+    null_key_rows,
+    path_levels,
+    range_condition,
+    refuse_null_keys,
+)
 from tableferry.storage.scratch import scratch_space
 
 # Databases cannot index text of unlimited length, which is what Spark creates by default.
@@ -134,18 +142,13 @@ class DatabaseTable(Table):
         ranges = None
         if cuts:
             key = self._column(self.keys[0])
-            ranges = [_range_condition(key, start, end) for start, end in key_ranges(cuts)]
+            ranges = [range_condition(key, start, end) for start, end in key_ranges(cuts)]
         rows = self.spark.read.jdbc(self._url, table, predicates=ranges, properties=self._properties)
         # Databases compare text by their own rules, ignoring padding or case. Behind an expression,
         # a text column's filters stay in Spark, while those on numbers and times are pushed down.
-        return rows.select(
-            *[
-                (F.concat(column(f.name), F.lit("")) if f.dataType == T.StringType() else column(f.name)).alias(
-                    f.name, metadata={}
-                )
-                for f in rows.schema
-            ]
-        )
+        texts = {field.name for field in rows.schema if field.dataType == T.StringType()}
+        values = {name: F.concat(column(name), F.lit("")) if name in texts else column(name) for name in rows.columns}
+        return rows.select(*[value.alias(name, metadata={}) for name, value in values.items()])
 
     def _read_cuts(self, ranges: int) -> list[int]:
         """Cuts into ranges of similar size, from a scan of the first key column alone."""
@@ -280,9 +283,3 @@ class DatabaseTable(Table):
 
     def _column(self, name: str) -> str:
         return self._dialect.quoteIdentifier(name)
-
-
-def _range_condition(key: str, start: int | None, end: int | None) -> str:
-    if start is None:
-        return f"{key} < {end} OR {key} IS NULL"
-    return f"{key} >= {start}" + ("" if end is None else f" AND {key} < {end}")

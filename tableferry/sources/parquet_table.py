@@ -20,14 +20,14 @@ from pyspark.sql import types as T
 
 from tableferry.errors import Refused, TransferError, TransientError
 from tableferry.functions.buckets import range_number
-from tableferry.functions.columns import column, columns, row_bytes
-from tableferry.operators.joins import fits_broadcast
+from tableferry.functions.columns import column, columns, quoted, row_bytes
+from tableferry.operators.joins import estimated_bytes, fits_broadcast
 from tableferry.operators.upsert import COPIES, accepted_rows, conform, latest_per_key, stored_fields
 from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
 from tableferry.plans.splits import KeySpread
 from tableferry.retry import retrying
 from tableferry.sources.folders import read_folder
-from tableferry.sources.table import Table, in_range, key_ranges, null_key_rows, refuse_null_keys
+from tableferry.sources.table import Table, key_ranges, null_key_rows, range_condition, refuse_null_keys
 from tableferry.storage.files import Location
 from tableferry.storage.lock import writer_lock
 from tableferry.storage.scratch import Staged, scratch_space
@@ -175,8 +175,10 @@ class ParquetTable(Table):
     ) -> dict[str, int]:
         """Write a whole new table, with pieces cut to the keys of ``keyed_like``."""
         layout = self._uncut_layout(rows.drop(COPIES).schema)
-        spread = KeySpread.of(keyed_like, layout.position())
-        layout = replace(layout, cuts=spread.cuts(pieces or self._pieces_for(spread.row_count)))
+        # Files of fewer bytes than a piece has rows are not worth a pass over their keys.
+        if pieces or estimated_bytes(keyed_like) > self._rows_per_piece:
+            spread = KeySpread.of(keyed_like, layout.position())
+            layout = replace(layout, cuts=spread.cuts(pieces or self._pieces_for(spread.row_count)))
 
         placed = rows.withColumn(PIECE, layout.piece())
         written = Observation()
@@ -302,14 +304,14 @@ class ParquetTable(Table):
 
     def _key_side(self, rows: DataFrame, layout: Layout, size: Staged) -> tuple[DataFrame, bool]:
         keys = rows.select(*columns(layout.keys))
-        if fits_broadcast(self.spark, size.count, size.measured["key_bytes"] or 0):
+        if fits_broadcast(self.spark, size.measured["key_bytes"] or 0, size.count):
             return F.broadcast(keys), True
         return keys, False
 
     def _read_pieces(self, layout: Layout, pieces: Collection[int]) -> DataFrame:
-        schema = T.StructType([*layout.schema, T.StructField(PIECE, T.IntegerType())])
         if not pieces:
-            return self.spark.createDataFrame([], schema)
+            return self._read_pieces(layout, [0]).limit(0)
+        schema = T.StructType([*layout.schema, T.StructField(PIECE, T.IntegerType())])
         folders = [f"{self._folder}/{PIECE}={piece}" for piece in sorted(pieces)]
         return self.spark.read.schema(schema).option("basePath", str(self._folder)).parquet(*folders)
 
@@ -354,7 +356,7 @@ class ParquetTable(Table):
         for start, end in key_ranges(cuts):
             first = 0 if start is None else bisect_right(layout.cuts, start)
             last = len(layout.cuts) if end is None else bisect_right(layout.cuts, end - 1)
-            wanted = F.col(PIECE).between(first, last) & in_range(column(key), start, end)
+            wanted = f"{PIECE} BETWEEN {first} AND {last} AND {range_condition(quoted(key), start, end)}"
             scans.append(stored.where(wanted).drop(PIECE))
         return scans
 

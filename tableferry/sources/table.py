@@ -5,14 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import Refused
-from tableferry.functions.columns import all_of, any_null, column
+from tableferry.functions.columns import any_null, column, quoted
 from tableferry.operators.upsert import COPIES
 from tableferry.options import UpsertRule, WriteOptions
 from tableferry.plans.splits import KeySpread
@@ -33,9 +32,16 @@ def key_ranges(cuts: Sequence[int]) -> list[tuple[int | None, int | None]]:
     return list(zip([None, *cuts], [*cuts, None]))
 
 
+def range_condition(key: str, start: int | None, end: int | None) -> str:
+    """Standard SQL for whether ``key`` lies in a range. Null keys belong to the one with no start."""
+    if start is None:
+        return "1 = 1" if end is None else f"({key} < {end} OR {key} IS NULL)"
+    return f"{key} >= {start}" + ("" if end is None else f" AND {key} < {end}")
+
+
 def null_key_rows(keys: Sequence[str]) -> Column:
     """An aggregate over reduced rows: the input rows that had a null in their key."""
-    return F.sum(F.when(any_null(keys), F.col(COPIES)))
+    return F.sum(F.when(any_null(keys), column(COPIES)))
 
 
 def refuse_null_keys(count: int | None, keys: Sequence[str]) -> None:
@@ -87,10 +93,13 @@ class Table(ABC):
             raise Refused(f"Reading in ranges takes a whole-number key, which {key} is not")
         cuts = KeySpread.of(rows, column(key)).cuts(ranges)
         scans = [
-            scan.withColumn(RANGE_NO, F.lit(number))
+            scan.selectExpr("*", f"{number} AS {RANGE_NO}")
             for number, scan in enumerate(self._range_scans(rows, key, cuts))
         ]
-        return reduce(DataFrame.union, scans)
+        while len(scans) > 1:
+            # In pairs, since Spark analyses the whole plan again for each union.
+            scans = [left.union(right) for left, right in zip(scans[::2], scans[1::2])] + scans[len(scans) // 2 * 2 :]
+        return scans[0]
 
     @contextmanager
     def snapshot(self) -> Iterator[DataFrame]:
@@ -101,12 +110,4 @@ class Table(ABC):
         return []
 
     def _range_scans(self, rows: DataFrame, key: str, cuts: Sequence[int]) -> list[DataFrame]:
-        return [rows.where(in_range(column(key), start, end)) for start, end in key_ranges(cuts)]
-
-
-def in_range(key: Column, start: int | None, end: int | None) -> Column:
-    """Whether ``key`` lies in a range. Null keys belong to the one that has no start."""
-    bounds = [] if start is None else [key >= start]
-    if end is not None:
-        bounds.append((key < end) | key.isNull() if start is None else key < end)
-    return all_of(bounds)
+        return [rows.where(range_condition(quoted(key), start, end)) for start, end in key_ranges(cuts)]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.columns import any_null, column, columns
 from tableferry.operators.filters import Where, select_rows
-from tableferry.operators.joins import is_broadcastable
+from tableferry.operators.joins import estimated_bytes, fits_broadcast
 from tableferry.streaming.base import Run, first_deliveries
 
 AREA, LABEL = "area", "label"
@@ -33,7 +33,7 @@ def stream_to_zones(
     outcome is ``null_key``, ``no_tenant`` or ``no_zone``. One sink commits both areas together.
     """
     homes = owners.select(column(owner), column(zone).alias("_zone"), F.lit(True).alias("_is_known"))
-    if is_broadcastable(homes):
+    if fits_broadcast(homes.sparkSession, estimated_bytes(homes)):
         placed = stream.join(F.broadcast(homes), owner, "left")
     else:
         # A stream cannot be asked which owners occur in it, so every owner gets every salt.
