@@ -1,4 +1,4 @@
-"""``python -m tableferry``, and the script to hand to ``spark-submit``."""
+"""``python -m tableferry``."""
 
 from tableferry.cli import main
 

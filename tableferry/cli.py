@@ -22,7 +22,7 @@ USAGE = (
     "--table PATH --directory FOLDER [--filter SQL]"
 )
 FLAGS = ("--config", "--mode", "--table", "--directory", "--filter")
-DEFAULT_SETTINGS_FILE = "spark-config.xml"
+DEFAULT_SETTINGS_FILE = "tableferry.conf"
 SUCCEEDED, FAILED, MISUSED = 0, 1, 2
 
 # What a session started here has unless the settings say otherwise. Timestamps written as

@@ -67,8 +67,9 @@ def send_batches(
     Each group is cut into batches in the order of ``order_by``; a batch closes before the row that
     would break a limit, and a row above the byte limit travels alone. With neither groups nor an
     order, every input partition is a group and nothing is shuffled. A long group's batches are sent
-    by several tasks at once. ``send`` must be safe to repeat, and raises ``TransientError`` to be
-    given the same batch again.
+    by several tasks at once. Rows that tie in the order should be copies, for batches to come out
+    the same on every try. ``send`` must be safe to repeat, and raises ``TransientError`` to be given
+    the same batch again.
 
     The ledger has the group's columns, ``lane``, ``batch_no``, ``row_count``, ``byte_count``,
     ``rows_so_far`` within the group, ``attempts``, and ``first_`` and ``last_`` of each order column.

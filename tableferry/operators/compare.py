@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from tableferry.functions.columns import (
     member,
     rows_checksum,
 )
-from tableferry.operators.joins import join_with_nulls
+from tableferry.operators.joins import join_with_nulls, union_all
 from tableferry.operators.ordering import ROWS_PER_BLOCK, key_blocks, with_total_before
 from tableferry.plans.splits import KeySpread
 
@@ -175,7 +174,7 @@ def broken_links(links: Sequence[Link]) -> DataFrame:
         kind = F.lit(link.kind).alias("ref_kind")
         return absent.select(kind, "missing_id", "row_count", in_source.alias("in_source"))
 
-    return reduce(DataFrame.unionByName, map(broken, links))
+    return union_all([broken(link) for link in links])
 
 
 def _column_values(rows: DataFrame, is_source: bool) -> DataFrame:

@@ -48,7 +48,8 @@ def select_rows(rows: DataFrame, where: Where = None) -> DataFrame:
         for name, frame in zip(named, frames)
     )
     condition = where.text if where.allow_clauses else f"(\n{where.text}\n)"
-    query = _unformatted(f"SELECT * FROM {quoted(where.view)} WHERE {condition}")
+    # Without an alias of its own, `view WHERE (flag)` would be read as one that is called WHERE.
+    query = _unformatted(f"SELECT * FROM {quoted(where.view)} AS {quoted(where.view)} WHERE {condition}")
     try:
         return rows.sparkSession.sql(f"WITH {definitions} {query}", **frames)
     except AnalysisException as error:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column
-from tableferry.operators.joins import lookup
+from tableferry.operators.joins import lookup, union_all
 from tableferry.storage.scratch import Scratch
 
 
@@ -27,50 +27,47 @@ def nearest_start(rows: DataFrame, key: str, parent: str, is_start: Column, scra
         F.when(starts, 0).otherwise(1).cast("long").alias("hops"),
         starts.alias("done"),
     )
-    staged = scratch.stage(state, done=F.count_if("done"))
-    while staged.measured["done"] < staged.count:
-        onward = staged.rows.select(F.col("node").alias("ahead"), F.struct("ahead", "hops", "done").alias("then"))
+    measures = {"done": F.count_if("done")}
+    step = scratch.stage(state, **measures)
+    found, most_rows = step.rows.where("done"), step.count
+    # When a step finds no row at its distance from a start, none is further; the rest go in circles.
+    while 0 < step.measured["done"] < step.count:
+        under_way = step.rows.where("NOT done")
+        onward = found.union(under_way).selectExpr("node AS ahead", "struct(ahead, hops, done) AS further")
         # A row whose way up ends without meeting a starting row finds nothing here, and drops out.
-        moving = lookup(staged.rows.where("NOT done"), onward, ["ahead"], "inner", ["node"])
-        advanced = moving.select(
-            "node", "then.ahead", (F.col("hops") + F.col("then.hops")).alias("hops"), "then.done"
-        )
-        done_before = staged.measured["done"]
-        staged = scratch.stage(staged.rows.where("done").unionByName(advanced), done=F.count_if("done"))
-        if staged.measured["done"] == done_before:
-            # No row is at this distance from a start, so none is further; the rest go in circles.
-            break
-    found = staged.rows.where("done")
+        moved = lookup(under_way, onward, ["ahead"], "inner", ["node"], most_rows)
+        state = moved.selectExpr("node", "further.ahead", "hops + further.hops AS hops", "further.done")
+        step = scratch.stage(state, **measures)
+        found = found.union(step.rows.where("done"))
     return found.select(F.col("node").alias(key), F.col("ahead").alias("start"), F.col("hops").cast("int"))
 
 
 def ancestors(rows: DataFrame, key: str, parent: str, is_start: Column, scratch: Scratch) -> DataFrame:
-    """Every row that is, or lies above, a starting row: ``key, hops``, with the fewest links."""
-    # `ahead` is the row `reach` links up, and `hops` is known for all rows closer than `reach`.
+    """The keys of the starting rows and all above them: ``key, hops``, with the fewest links.
+
+    A link that dangles contributes the key that it names.
+    """
+    # `ahead` is the key `reach` links up, and `hops` is known for all keys closer than `reach`.
     state = rows.select(
         column(key).alias("node"), column(parent).alias("ahead"), F.when(is_start, 0).cast("long").alias("hops")
     )
-    is_climbing = F.col("ahead").isNotNull() & F.col("hops").isNotNull()
-    measures = {"reached": F.count("hops"), "climbing": F.count_if(is_climbing)}
-    staged, reach = scratch.stage(state, **measures), 1
-    while staged.measured["climbing"]:
-        linked = staged.rows.where(F.col("ahead").isNotNull())
-        onward = linked.select(F.col("node").alias("ahead"), F.col("ahead").alias("beyond"))
-        moved = lookup(linked, onward, ["ahead"], "left", ["node"])
-        # Every row goes on with its doubled link, and a reached row also reaches the one ahead.
-        own = moved.select("node", F.col("beyond").alias("ahead"), "hops", F.lit(True).alias("exists"))
-        own = own.unionByName(staged.rows.where(F.col("ahead").isNull()).withColumn("exists", F.lit(True)))
-        offers = linked.where(F.col("hops").isNotNull()).select(
-            F.col("ahead").alias("node"), (F.col("hops") + reach).alias("hops")
-        )
-        merged = own.unionByName(offers, allowMissingColumns=True).groupBy("node")
-        state = merged.agg(F.max("ahead").alias("ahead"), F.min("hops").alias("hops"), F.max("exists").alias("exists"))
-        reached_before = staged.measured["reached"]
-        staged, reach = scratch.stage(state.where("exists").drop("exists"), **measures), 2 * reach
-        if staged.measured["reached"] == reached_before:
-            break
-    reached = staged.rows.where(F.col("hops").isNotNull())
-    return reached.select(F.col("node").alias(key), F.col("hops").cast("int"))
+    measures = {"reached": F.count("hops"), "climbing": F.expr("count_if(ahead IS NOT NULL AND hops IS NOT NULL)")}
+    step = scratch.stage(state.where("ahead IS NOT NULL OR hops IS NOT NULL"), **measures)
+    reach, reached_before = 1, 0
+    while step.measured["climbing"] and step.measured["reached"] > reached_before:
+        links = step.rows.where("ahead IS NOT NULL")
+        onward = links.selectExpr("node AS ahead", "ahead AS further")
+        doubled = lookup(links.drop("hops"), onward, ["ahead"], "inner", ["node"], step.count)
+        # What is known of a key comes in three kinds of row, which one aggregate brings together.
+        known = [
+            doubled.selectExpr("node", "further AS ahead", "NULL AS hops"),
+            step.rows.where("hops IS NOT NULL").selectExpr("node", "NULL AS ahead", "hops"),
+            links.where("hops IS NOT NULL").selectExpr("ahead AS node", "NULL AS ahead", f"hops + {reach} AS hops"),
+        ]
+        state = union_all(known).groupBy("node").agg(F.max("ahead").alias("ahead"), F.min("hops").alias("hops"))
+        reach, reached_before = 2 * reach, step.measured["reached"]
+        step = scratch.stage(state, **measures)
+    return step.rows.where("hops IS NOT NULL").select(F.col("node").alias(key), F.col("hops").cast("int"))
 
 
 def waves(rows: DataFrame, key: str, parent: str, scratch: Scratch) -> DataFrame:
@@ -79,6 +76,6 @@ def waves(rows: DataFrame, key: str, parent: str, scratch: Scratch) -> DataFrame
     A row whose parent is null or is not among the rows is a root, with wave 0.
     """
     present = rows.select(column(key).alias(parent), F.lit(True).alias("_has_parent"))
-    links = lookup(rows.select(column(key), column(parent)), present, [parent], "left", [key])
+    links = lookup(rows.select(column(key), column(parent)), present, [parent], "left", [key], rows.count())
     depths = nearest_start(links, key, parent, F.col("_has_parent").isNull(), scratch)
     return depths.select(column(key), F.col("hops").alias("wave"), F.col("start").alias("root"))

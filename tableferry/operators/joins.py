@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Combining DataFrames, with joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -26,15 +26,18 @@ def fits_broadcast(spark: SparkSession, total_bytes: int, row_count: int = 0) ->
     return total_bytes + BYTES_PER_ENTRY * row_count <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], table_rows: int = 0
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, with ``table``, which has one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table within the broadcast
-    threshold is broadcast. Otherwise rows are salted by their ``spread_by`` columns, which should
-    tell the rows of one key apart. Only the pairs of key and salt that occur are looked up, so
-    ``table`` is not copied once per salt and no key needs to be known as hot beforehand.
+    threshold is broadcast; give ``table_rows`` if it is known, as files of bare keys are deceptively
+    small. Otherwise rows are salted by their ``spread_by`` columns, which should tell the rows of one
+    key apart. Only the pairs of key and salt that occur are looked up, so ``table`` is not copied
+    once per salt and no key needs to be known as hot beforehand.
     """
-    if fits_broadcast(table.sparkSession, estimated_bytes(table)):
+    if fits_broadcast(table.sparkSession, estimated_bytes(table), table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*columns(spread_by)), F.lit(SALTS)))
     found = salted.select(*columns(keys), SALT).distinct().join(table, list(keys))
@@ -49,3 +52,11 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(quoted(key), other) for key, other in others.items()})
     return joined.drop(*others.values())
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """The parts one below the other. They are combined by halves, as each union analyses its whole plan."""
+    if len(parts) == 1:
+        return parts[0]
+    half = len(parts) // 2
+    return union_all(parts[:half]).union(union_all(parts[half:]))

@@ -55,14 +55,13 @@ def with_positions(
 ) -> DataFrame:
     """Add ``POSITION``: each row's place in its group, from 0, in the order of ``order_by``.
 
-    Rows are sorted in range partitions, which split a hot group, and a run of equal rows, like any
-    other stretch. The sorted rows are written down because the partitions come from a sample, and
-    would be different ones if a lost executor made Spark sort again.
+    Rows are sorted in range partitions, which split a hot group like any other stretch, and a run of
+    equal rows by the input partitions that they come from. The sorted rows are written down because
+    the ranges come from a sample, and would be different ones if Spark had to sort again.
     """
     order = columns([*group_by, *order_by])
-    distinguishable = rows.withColumn("_arrival", F.monotonically_increasing_id())
-    in_order = distinguishable.repartitionByRange(*order, "_arrival").drop("_arrival")
-    in_order = in_order.sortWithinPartitions(*order).withColumn("_serial", F.monotonically_increasing_id())
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    in_order = ranges.sortWithinPartitions(*order).withColumn("_serial", F.monotonically_increasing_id())
     numbered = scratch.stage(in_order).rows.withColumn(BLOCK, F.shiftright("_serial", ROW_BITS))
 
     earlier_blocks = Window.partitionBy(*columns(group_by)).orderBy(BLOCK)

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tableferry.errors import Refused
 from tableferry.functions.columns import column, columns, member, row_hash
+from tableferry.operators.joins import estimated_bytes, fits_broadcast
 from tableferry.options import Overwrite, UpsertRule
 
 # How many input rows a reduced row stands for.
@@ -60,6 +61,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], rule: UpsertRule) -> Da
     return reduced.select(*unpacked, COPIES)
 
 
+def one_row_per_key(rows: DataFrame, keys: Sequence[str], rule: UpsertRule) -> DataFrame:
+    """:func:`latest_per_key`, without shuffling whole rows if no key turns out to repeat.
+
+    Input without an order is usually another table's export. If it is large, finding that out from
+    the key columns alone costs a fraction of the reduction.
+    """
+    names = [field.name for field in stored_fields(rows, rule)]
+    may_be_unique = not rule.order_by and COPIES not in rows.columns and len(names) > len(keys)
+    if may_be_unique and not fits_broadcast(rows.sparkSession, estimated_bytes(rows)) and _is_repeatable(rows):
+        if rows.groupBy(*columns(keys)).agg(F.count(F.lit(1)).alias(COPIES)).where(f"{COPIES} > 1").isEmpty():
+            return rows.select(*columns(names), F.lit(1).cast("long").alias(COPIES))
+    return latest_per_key(rows, keys, rule)
+
+
 def accepted_rows(
     winners: DataFrame, stored: DataFrame, keys: Sequence[str], rule: UpsertRule
 ) -> DataFrame:
@@ -139,6 +154,11 @@ def fold_writes(
     return met.select(*columns(keys), *map(final_value, values), COPIES)
 
 
+def _is_repeatable(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` twice gives the same rows, as it does not after a filter on ``rand()``."""
+    return rows._jdf.queryExecution().analyzed().deterministic()
+
+
 def _cast(source: T.StructField, target: T.StructField) -> Column:
     value = column(source.name)
     if source.dataType.simpleString() == target.dataType.simpleString():

@@ -6,7 +6,7 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 # Spark jobs with this tag write intermediate data, which is not progress.
 SCRATCH_TAG = "tableferry-scratch"
+# How long to wait, after a failure, for the metrics of the last tasks.
+LAST_EVENTS_MILLISECONDS = 2000
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,9 @@ class RowCounter:
     """Logs the rows written so far at a fixed interval, and the total when the block ends.
 
     The running figure comes from Spark's task metrics, or from ``probe`` for writes that have
-    none, so it costs no pass over the data. It includes work that is later redone or thrown
-    away. A job that succeeds calls :meth:`finish` with its exact count; after a failure the last
-    running figure is logged as the total.
+    none, so it costs no pass over the data. It can trail by a few seconds, and includes work that
+    is later redone or thrown away. A job that succeeds calls :meth:`finish` with its exact count;
+    after a failure the last running figure is logged as the total.
     """
 
     def __init__(
@@ -70,6 +72,8 @@ class RowCounter:
         self._stopped.set()
         self._reporter.join()
         if self._total is None:
+            with suppress(Py4JError):
+                self._spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(LAST_EVENTS_MILLISECONDS)
             log.error("Total rows written to %s before failing: %d", self._destination, self.so_far())
         else:
             log.info("Total rows written to %s: %d", self._destination, self._total)

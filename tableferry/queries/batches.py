@@ -1,4 +1,4 @@
-"""Sending rows to a caller's sink in limited batches, tenant by tenant, with retries."""
+"""Sending rows to a caller's sink in limited batches, with retries: as they come, or tenant by tenant."""
 
 from __future__ import annotations
 
@@ -14,12 +14,35 @@ from tableferry.jobs.sending import write_batches
 from tableferry.operators.batches import Batch, Sink
 from tableferry.options import UNLIMITED_BYTES, WriteOptions
 from tableferry.queries.common import ROW_SIZE_SQL, labelled, load
-from tableferry.settings import STORE_PREFIX, URL_SETTING, Settings
+from tableferry.settings import Settings
 from tableferry.sources.folders import read_folder
 from tableferry.sources.sinks import FolderSink
 from tableferry.storage.files import Location
 from tableferry.storage.scratch import work_folder
 
+
+def sink_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send row_lines as they are read, at most 2,000 at a time, and return what the sink holds."""
+    return _sent_as_read(load(spark, data_dir, "row_lines"), WriteOptions(max_rows=2_000))
+
+
+def sink_batch_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send target_rows as they are read, at most 256 KiB at a time, and return what the sink holds."""
+    return _sent_as_read(load(spark, data_dir, "target_rows"), WriteOptions(max_bytes=256 * 1024))
+
+
+def sink_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send source_rows as they are read to a sink that loses acknowledgements; it holds each row once."""
+    options = WriteOptions(max_rows=2_000, first_pause_seconds=0.001)
+    return _sent_as_read(load(spark, data_dir, "source_rows"), options, unreliable=True)
+
+
+def _sent_as_read(rows: DataFrame, options: WriteOptions, unreliable: bool = False) -> DataFrame:
+    spark, sink = rows.sparkSession, _new_sink(rows.sparkSession)
+    write_batches(rows, _Unreliable(sink) if unreliable else sink, work_folder(spark), options=options)
+    return read_folder(spark, sink.directory, rows.schema)
+
+
 ROW_LIMITED_BATCHES_SQL = """
 WITH placed AS (
     SELECT tenant_id, ver, row_number() OVER (PARTITION BY tenant_id ORDER BY ver) AS place FROM landing_rows)
@@ -34,7 +57,7 @@ def write_batches_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, ledgers = load(spark, data_dir, "landing_rows"), {}
     for overrides in ({}, {"batch.rows": "100"}):
         options = replace(_options(data_dir, overrides), max_bytes=UNLIMITED_BYTES)
-        ledgers[options.max_rows] = _sent_by_tenant(rows, FolderSink(work_folder(spark)), "ver", options)
+        ledgers[options.max_rows] = _sent_by_tenant(rows, _new_sink(spark), "ver", options)
     shown = ["max_rows", "tenant_id", "batch_no", "row_count", "first_ver", "last_ver", "rows_so_far"]
     return labelled("max_rows", ledgers).select(*shown)
 
@@ -65,7 +88,7 @@ def write_batches_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, ledgers = load(spark, data_dir, "landing_rows"), {}
     for overrides in ({}, {"batch.sizelimit": "16384"}):
         options = _options(data_dir, overrides)
-        sink = FolderSink(work_folder(spark))
+        sink = _new_sink(spark)
         ledgers[options.max_bytes] = _sent_by_tenant(rows, sink, "ver", options, stored_size(rows))
     shown = ["tenant_id", "batch_no", "row_count", "byte_count", "first_ver", "last_ver"]
     return labelled("max_bytes", ledgers).select(F.col("max_bytes").cast("long"), *shown)
@@ -89,11 +112,10 @@ def write_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each batch with its attempts, the rows sent in all of them, and the rows stored.
     """
-    rows, directory = load(spark, data_dir, "source_rows"), work_folder(spark)
-    Location(spark, directory).make_folder()
+    rows, sink = load(spark, data_dir, "source_rows"), _new_sink(spark)
     options = WriteOptions(max_bytes=UNLIMITED_BYTES, first_pause_seconds=0.001)
-    ledger = _sent_by_tenant(rows, _Unreliable(FolderSink(directory)), "id", options)
-    files = read_folder(spark, directory, rows.schema).groupBy(F.col("_metadata.file_name").alias("file_name"))
+    ledger = _sent_by_tenant(rows, _Unreliable(sink), "id", options)
+    files = read_folder(spark, sink.directory, rows.schema).groupBy(F.col("_metadata.file_name").alias("file_name"))
     stored = files.agg(F.count("id").alias("stored_rows"))
     sent = ledger.withColumn("file_name", FolderSink.file_name(F.col("lane"), F.col("batch_no")))
     return sent.join(stored, "file_name", "left").select(
@@ -119,9 +141,14 @@ class _Unreliable:
             raise TransientError("The acknowledgement was lost")
 
 
+def _new_sink(spark: SparkSession) -> FolderSink:
+    directory = work_folder(spark)
+    Location(spark, directory).make_folder()
+    return FolderSink(directory)
+
+
 def _options(data_dir: str, overrides: dict[str, str]) -> WriteOptions:
-    entries = {STORE_PREFIX + name: value for name, value in overrides.items()}
-    return Settings({URL_SETTING: data_dir, **entries}).write_options()
+    return Settings.of({"url": data_dir, **overrides}).write_options()
 
 
 def _sent_by_tenant(

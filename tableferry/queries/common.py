@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tableferry.functions.columns import quoted
 from tableferry.jobs.transfer import export_table
 from tableferry.operators.filters import Where
+from tableferry.operators.joins import union_all
 from tableferry.options import UpsertRule
+from tableferry.sources.connector import catalog_name
 from tableferry.sources.folders import read_folder
 from tableferry.sources.parquet_table import ParquetTable
+from tableferry.sources.table import path_levels
+from tableferry.storage.files import Location
 from tableferry.storage.scratch import work_folder
 
 KEYS = {
@@ -60,6 +65,24 @@ def table_copy(
     return table.create(load(spark, data_dir, name), pieces)
 
 
+@contextmanager
+def registered(spark: SparkSession, data_dir: str, tables: Mapping[str, str]) -> Iterator[None]:
+    """Enter given tables in the session's catalog for the block, each under its path.
+
+    They are external tables, so their files stay when the entries go. A schema that is there
+    already is used, and left.
+    """
+    with ExitStack() as entries:
+        for path, name in tables.items():
+            for schema in map(quoted, path_levels(path)[:-1]):
+                if not spark.catalog.databaseExists(schema):
+                    spark.sql(f"CREATE SCHEMA {schema} LOCATION :folder", {"folder": work_folder(spark)})
+                    entries.callback(spark.sql, f"DROP SCHEMA {schema}")
+            spark.catalog.createTable(catalog_name(path), str(Location(spark, input_path(data_dir, name))), "parquet")
+            entries.callback(spark.sql, f"DROP TABLE {catalog_name(path)}")
+        yield
+
+
 def exported(spark: SparkSession, data_dir: str, name: str, where: Where) -> DataFrame:
     """Export one of the given tables with a filter, and read the folder back."""
     directory = work_folder(spark)
@@ -69,7 +92,7 @@ def exported(spark: SparkSession, data_dir: str, name: str, where: Where) -> Dat
 
 def labelled(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
     """The parts one below the other, after a column ``label`` that says which is which."""
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))
+    return union_all([rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()])
 
 
 def summary(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
 from dataclasses import astuple
 
 from py4j.protocol import Py4JJavaError
@@ -21,15 +19,15 @@ from tableferry.queries.common import (
     input_table,
     labelled,
     load,
+    registered,
     summary,
     table_copy,
     utc_day_sql,
 )
-from tableferry.settings import URL_SETTING, Settings
-from tableferry.sources.connector import CatalogTable, catalog_name
+from tableferry.settings import Settings
+from tableferry.sources.connector import CatalogTable
 from tableferry.sources.folders import read_folder
 from tableferry.sources.parquet_table import ParquetTable
-from tableferry.storage.files import Location
 from tableferry.storage.scratch import work_folder
 
 ALL_SOURCE_ROWS_SQL = "SELECT * FROM source_rows"
@@ -50,7 +48,7 @@ def export_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_export(spark: SparkSession, data_dir: str, where: str | None) -> DataFrame:
     directory = work_folder(spark)
-    run_transfer(spark, Transfer(EXPORT, "source_rows", directory, where), Settings({URL_SETTING: data_dir}))
+    run_transfer(spark, Transfer(EXPORT, "source_rows", directory, where), Settings.of({"url": data_dir}))
     return read_folder(spark, directory)
 
 
@@ -109,39 +107,13 @@ UNION ALL SELECT 'table_in_root', * FROM target_rows
 def export_catalog_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register two tables in the catalog, and export them by slash-separated and dotted paths."""
     work, folders = work_folder(spark), {}
-    with ExitStack() as registered:
-        registered.enter_context(_schema(spark, "myschema", f"{work}/myschema"))
-        registered.enter_context(_external_table(spark, "myschema/mytable", input_path(data_dir, "source_rows")))
-        registered.enter_context(_external_table(spark, "table_in_root", input_path(data_dir, "target_rows")))
+    with registered(spark, data_dir, {"myschema/mytable": "source_rows", "table_in_root": "target_rows"}):
         for number, path in enumerate(["myschema/mytable", "myschema.mytable", "table_in_root"]):
             transfer.export_table(CatalogTable(spark, path), f"{work}/{number}")
             folders[path] = read_folder(spark, f"{work}/{number}")
     return labelled("table_path", folders)
 
 
-@contextmanager
-def _schema(spark: SparkSession, name: str, location: str) -> Iterator[None]:
-    """A schema for the block. One that is there already is used, and left."""
-    if spark.catalog.databaseExists(name):
-        yield
-        return
-    spark.sql(f"CREATE SCHEMA {catalog_name(name)} LOCATION :location", {"location": location})
-    try:
-        yield
-    finally:
-        spark.sql(f"DROP SCHEMA {catalog_name(name)}")
-
-
-@contextmanager
-def _external_table(spark: SparkSession, path: str, location: str) -> Iterator[None]:
-    """A catalog entry for the block. The table is external, so its files stay when the entry goes."""
-    spark.catalog.createTable(catalog_name(path), str(Location(spark, location)), "parquet")
-    try:
-        yield
-    finally:
-        spark.sql(f"DROP TABLE {catalog_name(path)}")
-
-
 def export_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a keyed table as 64 independent scans of similar size, tagging rows with ``range_no``.
 

@@ -30,7 +30,7 @@ from tableferry.queries.common import (
     table_copy,
     upserted_sql,
 )
-from tableferry.settings import JOB_PREFIX, STORE_PREFIX, URL_SETTING, Settings
+from tableferry.settings import Settings
 from tableferry.sources.folders import read_folder
 from tableferry.sources.parquet_table import ParquetTable
 from tableferry.storage.ledger import Ledger
@@ -63,9 +63,8 @@ def import_bulk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_import(spark: SparkSession, data_dir: str, where: str, pieces: int | None = None, **store: str) -> DataFrame:
     root = work_folder(spark)
     table = table_copy(spark, data_dir, "target_rows", f"{root}/target", pieces)
-    settings = {URL_SETTING: root, f"{JOB_PREFIX}order.by": "ver", f"{JOB_PREFIX}ignore.columns": "drop_day"}
-    settings |= {STORE_PREFIX + name: value for name, value in store.items()}
-    run_transfer(spark, Transfer(IMPORT, "target", input_path(data_dir, "landing_rows"), where), Settings(settings))
+    settings = Settings.of({"url": root, **store}, {"order.by": "ver", "ignore.columns": "drop_day"})
+    run_transfer(spark, Transfer(IMPORT, "target", input_path(data_dir, "landing_rows"), where), settings)
     return table.read()
 
 

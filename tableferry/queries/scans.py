@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators.filters import Filter, select_rows
 from tableferry.operators.upsert import upsert
+from tableferry.options import Method, UpsertRule, WriteOptions
 from tableferry.queries.common import (
     ACTIVE,
     CUTOFF_SQL,
@@ -16,10 +17,12 @@ from tableferry.queries.common import (
     input_table,
     latest_sql,
     load,
+    registered,
     table_copy,
     upserted_sql,
 )
-from tableferry.settings import URL_SETTING, Settings
+from tableferry.settings import Settings
+from tableferry.sources.connector import CatalogTable
 from tableferry.sources.folders import read_folder, write_folder
 from tableferry.storage.scratch import work_folder
 
@@ -28,7 +31,7 @@ ALL_LINES_SQL = "SELECT * FROM row_lines"
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a table that is known only by its name and the address of its store."""
-    return Settings({URL_SETTING: data_dir}).table(spark, "row_lines").read()
+    return Settings.of({"url": data_dir}).table(spark, "row_lines").read()
 
 
 def scan_table_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,15 @@ def scan_parquet_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_folder(spark, input_path(data_dir, "landing_rows"))
 
 
+ALL_TASK_EVENTS_SQL = "SELECT * FROM task_ends"
+
+
+def scan_catalog_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a table of the session's catalog by a slash-separated path."""
+    with registered(spark, data_dir, {"run_log/tasks": "task_ends"}):
+        return CatalogTable(spark, "run_log/tasks").read()
+
+
 ALL_RUNS_SQL = "SELECT * FROM transfer_runs"
 
 
@@ -103,3 +115,13 @@ def sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upsert as a plain transformation of two DataFrames, for a caller who stores it elsewhere."""
     incoming = select_rows(load(spark, data_dir, "landing_rows"), HAS_ID)
     return upsert(load(spark, data_dir, "target_rows"), incoming, ["id"], LATEST_WRITE)
+
+
+TARGET_WITH_SOURCE_ROWS_SQL = upserted_sql("SELECT * FROM source_rows")
+
+
+def sink_bulk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert a DataFrame straight into a stored table, by the bulk method."""
+    table = table_copy(spark, data_dir, "target_rows", pieces=8)
+    table.upsert(load(spark, data_dir, "source_rows"), UpsertRule(), WriteOptions(Method.BULK_UPSERT))
+    return table.read()

@@ -57,11 +57,17 @@ class Settings:
 
     def __init__(self, entries: Mapping[str, str]):
         self._entries = dict(entries)
-        self._store = _under(STORE_PREFIX, entries)
-        self._job = _under(JOB_PREFIX, entries)
+        self._store = entries_under(STORE_PREFIX, entries)
+        self._job = entries_under(JOB_PREFIX, entries)
         if not self._store.get("url"):
             raise Refused(f"The settings lack {URL_SETTING}, the address of the table store")
 
+    @classmethod
+    def of(cls, store: Mapping[str, object], job: Mapping[str, object] | None = None) -> Settings:
+        """Settings from the store's and the job's entries, given without their prefixes."""
+        entries = {STORE_PREFIX + name: str(value) for name, value in store.items()}
+        return cls(entries | {JOB_PREFIX + name: str(value) for name, value in (job or {}).items()})
+
     def table(self, spark: SparkSession, path: str) -> Table:
         """The table at ``path``, of the kind that the settings describe."""
         return self._table(spark, path, self._names("keys"))
@@ -126,7 +132,8 @@ class Settings:
         return tuple(filter(None, map(str.strip, self._job.get(setting, "").split(","))))
 
 
-def _under(prefix: str, entries: Mapping[str, str]) -> dict[str, str]:
+def entries_under(prefix: str, entries: Mapping[str, str]) -> dict[str, str]:
+    """The entries whose names start with ``prefix``, without it."""
     return {key.removeprefix(prefix): value for key, value in entries.items() if key.startswith(prefix)}
 
 

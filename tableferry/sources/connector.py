@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableferry.errors import Refused
 from tableferry.functions.columns import any_null, column, quoted
 from tableferry.operators.filters import first_line
-from tableferry.operators.upsert import COPIES, accepted_rows, conform, latest_per_key, stored_fields
+from tableferry.operators.upsert import COPIES, accepted_rows, conform, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
 from tableferry.sources.table import Table, path_levels, refuse_null_keys
 
@@ -66,7 +66,7 @@ class UpsertingTable(Table):
         self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()
     ) -> int:
         if self._given_keys or rule.order_by or rule.overwrite != Overwrite.ALWAYS:
-            rows = self._one_row_per_key(rows, rule)
+            rows = self._accepted(rows, rule)
         else:
             rows = rows.withColumn(COPIES, F.lit(1))
         written = Observation()
@@ -76,11 +76,11 @@ class UpsertingTable(Table):
         self._append(outgoing, {**connector_options(options), **self._settings})
         return written.get["rows"] or 0
 
-    def _one_row_per_key(self, rows: DataFrame, rule: UpsertRule) -> DataFrame:
+    def _accepted(self, rows: DataFrame, rule: UpsertRule) -> DataFrame:
         stored, keys = self.read(), self.keys
         fitted = conform(rows, stored.schema, keys, rule)
-        refuse_null_keys(fitted.where(any_null(keys)).count(), keys)
-        winners = latest_per_key(fitted, keys, rule)
+        refuse_null_keys({"null_keys": fitted.where(any_null(keys)).count()}, keys)
+        winners = one_row_per_key(fitted, keys, rule)
         arriving = [column(name) for name in stored.columns if name in winners.columns]
         return accepted_rows(winners, stored.select(*arriving), keys, rule)
 

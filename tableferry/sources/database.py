@@ -10,7 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +19,16 @@ from pyspark.sql import types as T
 
 from tableferry.errors import Refused, TransientError
 from tableferry.functions.buckets import range_number
-from tableferry.functions.columns import column, quoted, row_bytes
-from tableferry.operators.upsert import COPIES, conform, latest_per_key, stored_fields
+from tableferry.functions.columns import any_of, column, quoted, row_bytes
+from tableferry.operators.upsert import COPIES, conform, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
 from tableferry.plans.splits import KeySpread
 from tableferry.retry import is_transient, retrying
 from tableferry.sources.table import (
     RANGE_NO,
     Table,
+    input_measures,
     key_ranges,
-    null_key_rows,
     path_levels,
     range_condition,
     refuse_null_keys,
@@ -92,22 +92,18 @@ class DatabaseTable(Table):
         """
         schema, keys = self._schema(), self.keys
         incoming_schema = T.StructType(stored_fields(rows, rule))
-        winners = latest_per_key(conform(rows, schema or incoming_schema, keys, rule), keys, rule)
+        winners = one_row_per_key(conform(rows, schema or incoming_schema, keys, rule), keys, rule)
         with scratch_space(self.spark) as scratch:
-            incoming = scratch.stage(
-                winners,
-                copies=F.sum(COPIES),
-                null_keys=null_key_rows(keys),
-                widest=F.max(row_bytes(stored_fields(winners, rule))),
-            )
-            refuse_null_keys(incoming.measured["null_keys"], keys)
+            widest = F.max(row_bytes(stored_fields(winners, rule)))
+            incoming = scratch.stage(winners, widest=widest, **input_measures(keys))
+            refuse_null_keys(incoming.measured, keys)
             if schema is None:
                 self._create_empty(incoming_schema)
             batch_rows = options.rows_per_batch(incoming.measured["widest"] or 0)
             let_in = retrying(
                 lambda _: self._merge(incoming.rows.drop(COPIES), incoming.count, batch_rows, rule), options
             )
-        return (incoming.measured["copies"] or 0) if rule.overwrite == Overwrite.ALWAYS else let_in
+        return incoming.measured["copies"] if rule.overwrite == Overwrite.ALWAYS else let_in
 
     @contextmanager
     def snapshot(self) -> Iterator[DataFrame]:
@@ -189,9 +185,23 @@ class DatabaseTable(Table):
         return " ".join(clauses)
 
     def _insert(self, rows: DataFrame, table: str, batch_rows: int) -> None:
+        self._refuse_ambiguous_times(rows, table)
         limits = {"batchsize": str(batch_rows), "numPartitions": str(self._connections)}
         rows.write.jdbc(self._url, table, "append", {**self._properties, **limits})
 
+    def _refuse_ambiguous_times(self, rows: DataFrame, table: str) -> None:
+        """JDBC fills a column without a time zone from the JVM's clock, which may show an hour twice."""
+        zone = self.spark._jvm.java.util.TimeZone.getDefault()
+        if not zone.observesDaylightTime():
+            return
+        types = self.spark.read.jdbc(self._url, table, properties={**self._properties, "preferTimestampNTZ": "true"})
+        zoneless = {field.name for field in types.schema if field.dataType == T.TimestampNTZType()}
+        shift = F.make_dt_interval(secs=F.lit(zone.getDSTSavings() // 1000))
+        instants = [column(f.name) for f in rows.schema if f.name in zoneless and f.dataType == T.TimestampType()]
+        clock = partial(F.from_utc_timestamp, tz=zone.getID())
+        if not rows.where(any_of(clock(at) == clock(at + shift) for at in instants)).isEmpty():
+            raise Refused(f"Some times would come back an hour late in {zone.getID()}; run the JVMs in UTC")
+
     def _create_empty(self, schema: T.StructType) -> None:
         keys = {key.lower() for key in self.keys}
         fields = [T.StructField(f.name, f.dataType, f.name.lower() not in keys) for f in schema]

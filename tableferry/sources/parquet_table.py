@@ -1,80 +1,35 @@
-"""A keyed table in plain Parquet, with one sub-folder per range of its key.
-
-Any Parquet reader can read the folder; it shows the extra column ``key_piece``. An upsert
-rewrites only the pieces that its keys fall in, through Spark's dynamic partition overwrite.
-"""
+"""A keyed table in plain Parquet. An upsert rewrites only the pieces that its keys fall in."""
 
 from __future__ import annotations
 
-import json
 import math
-import random
-from bisect import bisect_right
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.errors import Refused, TransferError, TransientError
-from tableferry.functions.buckets import range_number
-from tableferry.functions.columns import column, columns, quoted, row_bytes
+from tableferry.errors import Refused, TransientError
+from tableferry.functions.columns import columns, quoted, row_bytes
 from tableferry.operators.joins import estimated_bytes, fits_broadcast
-from tableferry.operators.upsert import COPIES, accepted_rows, conform, latest_per_key, stored_fields
+from tableferry.operators.upsert import COPIES, accepted_rows, conform, one_row_per_key, stored_fields
 from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
 from tableferry.plans.splits import KeySpread
 from tableferry.retry import retrying
 from tableferry.sources.folders import read_folder
-from tableferry.sources.table import Table, key_ranges, null_key_rows, range_condition, refuse_null_keys
+from tableferry.sources.pieces import LAYOUT_FILE, PIECE, Layout, Pieces, gathered, in_pieces
+from tableferry.sources.table import Table, input_measures, key_ranges, range_condition, refuse_null_keys
 from tableferry.storage.files import Location
 from tableferry.storage.lock import writer_lock
 from tableferry.storage.scratch import Staged, scratch_space
 
-PIECE = "key_piece"
-LAYOUT_FILE = "_table.json"
 ROWS_PER_PIECE = 4_000_000
 MOST_PIECES = 4096
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns and key, and the key positions at which its pieces start."""
-
-    schema: T.StructType
-    keys: list[str]
-    cuts: list[int]
-
-    @classmethod
-    def load(cls, folder: Location) -> Layout:
-        saved = json.loads((folder / LAYOUT_FILE).read_bytes())
-        return cls(T.StructType.fromJson(saved["schema"]), saved["keys"], saved["cuts"])
-
-    def save(self, folder: Location) -> None:
-        """Describe the table, and give every piece a folder, so that a lost one gets noticed."""
-        saved = {"keys": self.keys, "schema": self.schema.jsonValue(), "cuts": self.cuts}
-        (folder / LAYOUT_FILE).write_text(json.dumps(saved))
-        for piece in self.pieces:
-            (folder / f"{PIECE}={piece}").make_folder()
-
-    @property
-    def is_ordered(self) -> bool:
-        """Whether pieces are ranges of the first key column, rather than of the key's hash."""
-        return isinstance(self.schema[self.keys[0]].dataType, T.IntegralType)
-
-    @property
-    def pieces(self) -> range:
-        return range(len(self.cuts) + 1)
-
-    def position(self) -> Column:
-        return column(self.keys[0]) if self.is_ordered else F.xxhash64(*columns(self.keys))
-
-    def piece(self) -> Column:
-        """A row's piece. It depends on the key alone, so an update never moves a row."""
-        return range_number(self.position(), self.cuts)
-
-
 class ParquetTable(Table):
     """A keyed table in the folder ``path``.
 
@@ -83,9 +38,7 @@ class ParquetTable(Table):
     off while its pieces are being swapped in is completed by running it again.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), rows_per_piece: int = ROWS_PER_PIECE
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), rows_per_piece: int = ROWS_PER_PIECE):
         super().__init__(spark, str(path), keys)
         self._folder = Location(spark, path)
         self._rows_per_piece = rows_per_piece
@@ -96,246 +49,132 @@ class ParquetTable(Table):
     def read(self) -> DataFrame:
         if not self.exists():
             return read_folder(self.spark, self.name)
-        layout = self._layout()
-        return self._read_pieces(layout, layout.pieces).drop(PIECE)
+        try:
+            return self._all_rows()
+        except AnalysisException:
+            # A piece is missing: a writer is swapping it, or was stopped while doing so.
+            with self.snapshot() as rows:
+                return rows
+
+    @contextmanager
+    def snapshot(self) -> Iterator[DataFrame]:
+        """See :meth:`Table.snapshot`. Writers prepare their rows meanwhile and wait to apply them."""
+        with self._held():
+            yield self._all_rows() if self.exists() else self.read()
 
     def create(
         self, rows: DataFrame, pieces: int | None = None, options: WriteOptions = WriteOptions()
     ) -> ParquetTable:
         """Make the table from ``rows``, whose keys must be unique, as another table's are."""
-        with writer_lock(self._folder):
+        with self._held():
             self._refuse_occupied_folder()
-            self._fill(rows.withColumn(COPIES, F.lit(1)), rows, pieces, options)
+            self._fill(rows.withColumn(COPIES, F.lit(1)), self._layout_for(rows, pieces), options)
         return self
 
     def create_if_absent(self, schema: T.StructType) -> ParquetTable:
         """Make the table with no rows, unless it exists."""
-        with writer_lock(self._folder):
+        with self._held():
             if not self.exists():
                 self._refuse_occupied_folder()
                 with self._folder.replacement() as staging:
-                    self._uncut_layout(schema).save(staging)
+                    Pieces(staging, self._single_piece(schema)).save_layout()
         return self
 
-    def recut(self, pieces: int | None = None, options: WriteOptions = WriteOptions()) -> None:
-        """Rewrite the table in even pieces. An upsert does so itself once the table has doubled."""
-        with writer_lock(self._folder):
-            self._recut(pieces, options)
-
-    def upsert(
-        self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()
-    ) -> int:
+    def upsert(self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()) -> int:
         """See :meth:`Table.upsert`. A table that does not exist is created from the input."""
         return retrying(lambda _: self._upsert(rows, rule, options), options)
 
-    def revise(
-        self, rows: DataFrame, is_removal: Column, options: WriteOptions = WriteOptions()
-    ) -> None:
-        """In one rewrite, delete the keys of the rows marked ``is_removal`` and store the others.
-
-        ``rows`` has all of the table's columns and at most one row per key.
-        """
+    def revise(self, rows: DataFrame, remove: Column | None = None, options: WriteOptions = WriteOptions()) -> None:
+        """Store whole rows, at most one per key, but delete the keys of those that meet ``remove``."""
+        is_removal = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
 
         def attempt(_: int) -> None:
-            layout = self._layout()
-            marked = rows.select(*columns(layout.schema.names), is_removal.alias("_remove"))
-            with self._staged_for_writing(marked.withColumn(COPIES, F.lit(1)), layout) as changes:
-                added = changes.rows.where(~F.col("_remove")).drop("_remove")
-                self._rewrite(layout, changes.measured["pieces"], changes.rows, added, changes, options)
+            layout = Pieces.open(self._folder).layout
+            marked = rows.select(*columns(layout.schema.names), is_removal.alias("_remove"), F.lit(1).alias(COPIES))
+            with self._changing(marked, layout, options) as change:
+                change.rewrite(change.touched, change.rows, change.rows.where("NOT _remove").drop("_remove"))
 
         retrying(attempt, options)
 
-    @contextmanager
-    def snapshot(self) -> Iterator[DataFrame]:
-        """See :meth:`Table.snapshot`. Writers prepare their rows meanwhile and wait to apply them."""
-        with writer_lock(self._folder):
-            yield self.read()
+    def recut(self, pieces: int | None = None, options: WriteOptions = WriteOptions()) -> None:
+        """Rewrite the table in even pieces. A write does so itself once the table has doubled."""
+        with self._held():
+            self._recut(pieces, options)
 
     def _upsert(self, rows: DataFrame, rule: UpsertRule, options: WriteOptions) -> int:
+        counts_every_row = rule.overwrite == Overwrite.ALWAYS
         if not self.exists():
-            with writer_lock(self._folder):
+            with self._held():
                 if not self.exists():
-                    return self._create_from_input(rows, rule, options)
-        layout, keys = self._layout(), self.keys
-        winners = latest_per_key(conform(rows, layout.schema, keys, rule), keys, rule)
-        with self._staged_for_writing(winners, layout) as incoming:
-            stored = self._read_pieces(layout, incoming.measured["pieces"]).drop(PIECE)
-            accepted = accepted_rows(incoming.rows, stored, keys, rule)
-            let_in = self._store(layout, accepted, incoming, rule, options)
-        return (incoming.measured["copies"] or 0) if rule.overwrite == Overwrite.ALWAYS else let_in
-
-    def _create_from_input(self, rows: DataFrame, rule: UpsertRule, options: WriteOptions) -> int:
-        self._refuse_occupied_folder()
-        fitted = conform(rows, T.StructType(stored_fields(rows, rule)), self.keys, rule)
-        written = self._fill(latest_per_key(fitted, self.keys, rule), rows, None, options)
-        return written["copies"] if rule.overwrite == Overwrite.ALWAYS else written["rows"]
-
-    def _fill(
-        self, rows: DataFrame, keyed_like: DataFrame, pieces: int | None, options: WriteOptions
-    ) -> dict[str, int]:
-        """Write a whole new table, with pieces cut to the keys of ``keyed_like``."""
-        layout = self._uncut_layout(rows.drop(COPIES).schema)
-        # Files of fewer bytes than a piece has rows are not worth a pass over their keys.
-        if pieces or estimated_bytes(keyed_like) > self._rows_per_piece:
-            spread = KeySpread.of(keyed_like, layout.position())
-            layout = replace(layout, cuts=spread.cuts(pieces or self._pieces_for(spread.row_count)))
-
-        placed = rows.withColumn(PIECE, layout.piece())
-        written = Observation()
-        counted = (_gathered(placed) if layout.cuts else placed).observe(
-            written,
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(COPIES), F.lit(0)).alias("copies"),
-            null_key_rows(layout.keys).alias("null_keys"),
-        )
-        with self._folder.replacement() as staging:
-            _writer(counted, layout, options).parquet(str(staging))
-            refuse_null_keys(written.get["null_keys"], layout.keys)
-            layout.save(staging)
-        return written.get
-
-    def _recut(self, pieces: int | None, options: WriteOptions) -> None:
-        rows = self.read()
-        self._fill(rows.withColumn(COPIES, F.lit(1)), rows, pieces, options)
+                    self._refuse_occupied_folder()
+                    fitted = conform(rows, T.StructType(stored_fields(rows, rule)), self.keys, rule)
+                    layout = self._layout_for(fitted.drop(COPIES, *rule.ignore), None)
+                    written = self._fill(one_row_per_key(fitted, layout.keys, rule), layout, options)
+                    return written["copies" if counts_every_row else "keys"]
+        layout, keys = Pieces.open(self._folder).layout, self.keys
+        winners = one_row_per_key(conform(rows, layout.schema, keys, rule), keys, rule)
+        with self._changing(winners, layout, options) as change:
+            change.upsert(rule)
+        return change.staged.measured["copies"] if counts_every_row else change.added
 
     @contextmanager
-    def _staged_for_writing(self, changes: DataFrame, layout: Layout) -> Iterator[Staged]:
-        """Write the changes down and check them, then hold the table for the block.
+    def _changing(self, rows: DataFrame, layout: Layout, options: WriteOptions) -> Iterator[_Change]:
+        """Write the incoming rows down and check them, then hold the table for the block.
 
-        The input is thus read once, before the lock is taken, and whatever the rewrite does with
-        the changes it sees the same rows each time.
+        The input is thus read before the lock is taken, and not again, and whatever the change
+        does with the rows it sees the same ones each time.
         """
         with scratch_space(self.spark) as scratch:
             staged = scratch.stage(
-                changes.withColumn(PIECE, layout.piece()),
-                copies=F.sum(COPIES),
-                null_keys=null_key_rows(layout.keys),
+                layout.with_piece(rows),
                 pieces=F.collect_set(PIECE),
                 key_bytes=F.sum(row_bytes(layout.schema[key] for key in layout.keys)),
+                **input_measures(layout.keys),
             )
-            refuse_null_keys(staged.measured["null_keys"], layout.keys)
-            with writer_lock(self._folder):
-                if self._layout() != layout:
+            refuse_null_keys(staged.measured, layout.keys)
+            with self._held():
+                pieces = Pieces.open(self._folder)
+                if pieces.layout != layout:
                     raise TransientError(f"{self.name} was recut while the input was being read")
-                self._recover_pieces(layout)
-                yield staged
-
-    def _store(
-        self, layout: Layout, accepted: DataFrame, incoming: Staged, rule: UpsertRule, options: WriteOptions
-    ) -> int:
-        """Put whole rows into their pieces, and return how many those were."""
-        touched = set(incoming.measured["pieces"])
-        if rule.overwrite == Overwrite.NEVER:
-            rewritten = set()
-        elif options.method == Method.BULK_UPSERT:
-            rewritten = self._pieces_holding(layout, touched, accepted, incoming)
-        else:
-            rewritten = touched
-        replaced = incoming.rows if rule.overwrite == Overwrite.ALWAYS else accepted
-        let_in, kept = self._rewrite(layout, rewritten, replaced, accepted, incoming, options)
-        if appended := touched - rewritten:
-            # `accepted` reads files that the rewrite has replaced, so it is worked out afresh.
-            fresh = accepted_rows(
-                incoming.rows.where(_in_pieces(appended)),
-                self._read_pieces(layout, appended).drop(PIECE),
-                layout.keys,
-                rule,
-            )
-            let_in += self._append(layout, fresh, options)
-        if kept + let_in > 2 * self._rows_per_piece * len(touched):
-            if self._pieces_for(self.read().count()) > 2 * len(layout.pieces):
-                self._recut(None, options)
-        return let_in
-
-    def _pieces_holding(
-        self, layout: Layout, candidates: Collection[int], wanted: DataFrame, size: Staged
-    ) -> set[int]:
-        """The pieces that already hold one of the wanted keys. Only key columns are read."""
-        keys, _ = self._key_side(wanted, layout, size)
-        hits = self._read_pieces(layout, candidates).join(keys, layout.keys, "left_semi")
-        return set(hits.agg(F.collect_set(PIECE)).first()[0])
-
-    def _rewrite(
-        self,
-        layout: Layout,
-        pieces: Collection[int],
-        replaced: DataFrame,
-        added: DataFrame,
-        size: Staged,
-        options: WriteOptions,
-    ) -> tuple[int, int]:
-        """Rewrite ``pieces`` without the keys of ``replaced`` and with the rows of ``added``.
+                change = _Change(pieces, staged, options)
+                yield change
+                is_crowded = change.kept + change.added > 2 * self._rows_per_piece * len(change.touched)
+                if is_crowded and self._pieces_for(self._all_rows().count()) > 2 * len(layout.numbers):
+                    self._recut(None, options)
 
-        If the keys are few enough to broadcast, stored rows pass from file to file unshuffled.
-        Returns the number of rows added and the number kept.
-        """
-        if not pieces:
-            return 0, 0
-        keys, is_broadcast = self._key_side(replaced, layout, size)
-        kept = self._read_pieces(layout, pieces).join(keys, layout.keys, "left_anti")
-        kept = kept.withColumn(COPIES, F.lit(None).cast("long"))
-        added = added.where(_in_pieces(pieces))
-        if is_broadcast:
-            merged = kept.unionByName(_gathered(added))
-        else:
-            merged = _gathered(kept.unionByName(added))
-        written = Observation()
-        counted = merged.observe(
-            written,
-            F.count(COPIES).alias("added"),
-            F.count_if(F.isnull(COPIES)).alias("kept"),
-            F.collect_set(PIECE).alias("pieces"),
-        )
-        writer = _writer(counted, layout, options).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.name)
-        for emptied in set(pieces) - set(written.get["pieces"]):
-            folder = self._folder / f"{PIECE}={emptied}"
-            folder.set_aside()
-            folder.make_folder()
-        return written.get["added"], written.get["kept"]
-
-    def _append(self, layout: Layout, rows: DataFrame, options: WriteOptions) -> int:
-        written = Observation()
-        counted = _gathered(rows).observe(written, F.count(F.lit(1)).alias("added"))
-        # An attempt number of its own keeps this job from committing what a killed one left behind.
-        attempt = {"mapreduce.job.application.attempt.id": random.randrange(1, 2**31)}
-        _writer(counted, layout, options).options(**attempt).mode("append").parquet(self.name)
-        return written.get["added"]
-
-    def _key_side(self, rows: DataFrame, layout: Layout, size: Staged) -> tuple[DataFrame, bool]:
-        keys = rows.select(*columns(layout.keys))
-        if fits_broadcast(self.spark, size.measured["key_bytes"] or 0, size.count):
-            return F.broadcast(keys), True
-        return keys, False
-
-    def _read_pieces(self, layout: Layout, pieces: Collection[int]) -> DataFrame:
-        if not pieces:
-            return self._read_pieces(layout, [0]).limit(0)
-        schema = T.StructType([*layout.schema, T.StructField(PIECE, T.IntegerType())])
-        folders = [f"{self._folder}/{PIECE}={piece}" for piece in sorted(pieces)]
-        return self.spark.read.schema(schema).option("basePath", str(self._folder)).parquet(*folders)
-
-    def _recover_pieces(self, layout: Layout) -> None:
-        """Bring in a piece whose swap was cut off, rather than carry on without its rows."""
-        present = self._folder.listing()
-        unfinished = sorted(
-            (name for name in present if name.startswith(".spark-staging-")), key=present.get
-        )
-        for name in (f"{PIECE}={piece}" for piece in layout.pieces):
-            if name not in present:
-                written = self._folder / unfinished[-1] / name if unfinished else None
-                if written is None or not written.exists():
-                    raise TransferError(f"{self.name} has lost its folder {name}")
-                written.move_to(self._folder / name)
-
-    def _refuse_occupied_folder(self) -> None:
-        if self._folder.listing():
-            raise Refused(f"Cannot create a table in {self.name}, which is not empty")
-
-    def _layout(self) -> Layout:
-        return Layout.load(self._folder)
+    @contextmanager
+    def _held(self) -> Iterator[None]:
+        """Hold the table against other writers, after finishing any swap that a stopped one began."""
+        with writer_lock(self._folder):
+            self._folder.finish_replacement(complete_with=LAYOUT_FILE)
+            if self.exists():
+                Pieces.open(self._folder).recover()
+            yield
+
+    def _fill(self, rows: DataFrame, layout: Layout, options: WriteOptions) -> dict[str, int]:
+        """Write a whole new table, which appears all at once."""
+        placed = gathered(layout.with_piece(rows)) if layout.cuts else layout.with_piece(rows)
+        with self._folder.replacement() as staging:
+            pieces = Pieces(staging, layout)
+            written = pieces.append(placed, options, keys=F.count(COPIES), **input_measures(layout.keys))
+            refuse_null_keys(written, layout.keys)
+            pieces.save_layout()
+        return written
 
-    def _uncut_layout(self, schema: T.StructType) -> Layout:
+    def _recut(self, pieces: int | None, options: WriteOptions) -> None:
+        rows = self._all_rows()
+        self._fill(rows.withColumn(COPIES, F.lit(1)), self._layout_for(rows, pieces), options)
+
+    def _layout_for(self, rows: DataFrame, pieces: int | None) -> Layout:
+        """A layout with pieces of similar size for these rows."""
+        layout = self._single_piece(rows.schema)
+        if not pieces and estimated_bytes(rows) <= self._rows_per_piece:
+            # Files with fewer bytes than a piece has rows are not worth a pass over their keys.
+            return layout
+        spread = KeySpread.of(rows, layout.position())
+        return replace(layout, cuts=spread.cuts(pieces or self._pieces_for(spread.row_count)))
+
+    def _single_piece(self, schema: T.StructType) -> Layout:
         spelling = {name.lower(): name for name in schema.names}
         if missing := [key for key in self.keys if key.lower() not in spelling]:
             raise Refused(f"The input lacks the key column {', '.join(missing)}")
@@ -344,41 +183,88 @@ class ParquetTable(Table):
     def _pieces_for(self, row_count: int) -> int:
         return min(math.ceil(row_count / self._rows_per_piece), MOST_PIECES)
 
+    def _refuse_occupied_folder(self) -> None:
+        if self._folder.listing():
+            raise Refused(f"Cannot create a table in {self.name}, which is not empty")
+
+    def _all_rows(self) -> DataFrame:
+        pieces = Pieces.open(self._folder)
+        return pieces.read(pieces.layout.numbers).drop(PIECE)
+
     def _declared_keys(self) -> list[str]:
-        return self._layout().keys if self.exists() else []
+        return Pieces.open(self._folder).layout.keys if self.exists() else []
 
     def _range_scans(self, rows: DataFrame, key: str, cuts: Sequence[int]) -> list[DataFrame]:
         if not self.exists():
             return super()._range_scans(rows, key, cuts)
-        layout = self._layout()
-        stored = self._read_pieces(layout, layout.pieces)
-        scans = []
-        for start, end in key_ranges(cuts):
-            first = 0 if start is None else bisect_right(layout.cuts, start)
-            last = len(layout.cuts) if end is None else bisect_right(layout.cuts, end - 1)
-            wanted = f"{PIECE} BETWEEN {first} AND {last} AND {range_condition(quoted(key), start, end)}"
-            scans.append(stored.where(wanted).drop(PIECE))
-        return scans
-
-
-def _in_pieces(pieces: Collection[int]) -> Column:
-    return F.expr(f"{PIECE} IN ({', '.join(map(str, sorted(pieces)))})")
-
-
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Rows brought together by piece, with Spark splitting large pieces among several tasks."""
-    return rows.hint("rebalance", PIECE)
-
-
-def _writer(rows: DataFrame, layout: Layout, options: WriteOptions) -> DataFrameWriter:
-    """A writer of key-ordered files whose row groups, Parquet's write batches, obey the limits."""
-    ordered = rows.select(*columns(layout.schema.names), PIECE)
-    ordered = ordered.sortWithinPartitions(PIECE, *columns(layout.keys))
-    batch_limits = {
-        "parquet.block.row.count.limit": options.max_rows,
-        # Parquet closes a row group after the row that fills it, so that row is given some room.
-        "parquet.block.size": options.max_bytes - options.max_bytes // 8,
-        "parquet.page.size.row.check.min": 1,
-        "parquet.page.size.row.check.max": 1,
-    }
-    return ordered.write.partitionBy(PIECE).options(**batch_limits)
+        pieces = Pieces.open(self._folder)
+        stored = pieces.read(pieces.layout.numbers)
+        conditions = (
+            f"{in_pieces(pieces.layout.covering(start, end))} AND {range_condition(quoted(key), start, end)}"
+            for start, end in key_ranges(cuts)
+        )
+        return [stored.where(condition).drop(PIECE) for condition in conditions]
+
+
+@dataclass
+class _Change:
+    """Staged rows, one per key, being applied to a table that is held. Counts the rows it writes."""
+
+    pieces: Pieces
+    staged: Staged
+    options: WriteOptions
+    added: int = 0
+    kept: int = 0
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.staged.rows
+
+    @property
+    def touched(self) -> set[int]:
+        return set(self.staged.measured["pieces"])
+
+    def upsert(self, rule: UpsertRule) -> None:
+        """Rewrite the pieces in which stored rows may be replaced, and add files to the others."""
+        if not self.touched or rule.overwrite == Overwrite.NEVER:
+            rewritten = set()
+        elif self.options.method == Method.BULK_UPSERT:
+            rewritten = self._pieces_holding(self._accepted(self.touched, rule))
+        else:
+            rewritten = self.touched
+        if rewritten:
+            accepted = self._accepted(rewritten, rule)
+            self.rewrite(rewritten, self.rows if rule.overwrite == Overwrite.ALWAYS else accepted, accepted)
+        if appended := self.touched - rewritten:
+            new_rows = gathered(self._accepted(appended, rule))
+            self.added += self.pieces.append(new_rows, self.options, added=F.count(COPIES))["added"]
+
+    def rewrite(self, numbers: Collection[int], dropped: DataFrame, added: DataFrame) -> None:
+        """Rewrite these pieces without the keys of ``dropped`` and with the rows of ``added``.
+
+        If the keys are few enough to broadcast, stored rows pass from file to file unshuffled.
+        """
+        if not numbers:
+            return
+        kept = self._stored_rows(numbers, dropped, "left_anti").withColumn(COPIES, F.lit(None).cast("long"))
+        merged = kept.unionByName(gathered(added)) if self._has_few_keys else gathered(kept.unionByName(added))
+        counts = {"added": F.count(COPIES), "kept": F.count_if(F.isnull(COPIES))}
+        written = self.pieces.replace(numbers, merged, self.options, **counts)
+        self.added += written["added"]
+        self.kept += written["kept"]
+
+    def _accepted(self, numbers: Collection[int], rule: UpsertRule) -> DataFrame:
+        stored = self.pieces.read(numbers).drop(PIECE)
+        return accepted_rows(self.rows.where(in_pieces(numbers)), stored, self.pieces.layout.keys, rule)
+
+    def _pieces_holding(self, wanted: DataFrame) -> set[int]:
+        """The pieces that already hold one of the wanted keys. Only key columns are read."""
+        return set(self._stored_rows(self.touched, wanted, "left_semi").agg(F.collect_set(PIECE)).first()[0])
+
+    def _stored_rows(self, numbers: Collection[int], matching: DataFrame, how: str) -> DataFrame:
+        keys = matching.select(*columns(self.pieces.layout.keys))
+        return self.pieces.read(numbers).join(F.broadcast(keys) if self._has_few_keys else keys, keys.columns, how)
+
+    @property
+    def _has_few_keys(self) -> bool:
+        return fits_broadcast(self.rows.sparkSession, self.staged.measured["key_bytes"], self.staged.count)

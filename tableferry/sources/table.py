@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tableferry.errors import Refused
 from tableferry.functions.columns import any_null, column, quoted
+from tableferry.operators.joins import union_all
 from tableferry.operators.upsert import COPIES
 from tableferry.options import UpsertRule, WriteOptions
 from tableferry.plans.splits import KeySpread
@@ -39,14 +40,15 @@ def range_condition(key: str, start: int | None, end: int | None) -> str:
     return f"{key} >= {start}" + ("" if end is None else f" AND {key} < {end}")
 
 
-def null_key_rows(keys: Sequence[str]) -> Column:
-    """An aggregate over reduced rows: the input rows that had a null in their key."""
-    return F.sum(F.when(any_null(keys), column(COPIES)))
+def input_measures(keys: Sequence[str]) -> dict[str, Column]:
+    """Aggregates over reduced rows: the input rows behind them, and those with a null in their key."""
+    null_keys = F.sum(F.when(any_null(keys), column(COPIES)))
+    return {"copies": F.coalesce(F.sum(COPIES), F.lit(0)), "null_keys": null_keys}
 
 
-def refuse_null_keys(count: int | None, keys: Sequence[str]) -> None:
-    if count:
-        raise Refused(f"{count} incoming rows have a null in the key ({', '.join(keys)})")
+def refuse_null_keys(measured: Mapping[str, int | None], keys: Sequence[str]) -> None:
+    if measured["null_keys"]:
+        raise Refused(f"{measured['null_keys']} incoming rows have a null in the key ({', '.join(keys)})")
 
 
 class Table(ABC):
@@ -96,13 +98,9 @@ class Table(ABC):
             scan.selectExpr("*", f"{number} AS {RANGE_NO}")
             for number, scan in enumerate(self._range_scans(rows, key, cuts))
         ]
-        while len(scans) > 1:
-            # In pairs, since Spark analyses the whole plan again for each union.
-            scans = [left.union(right) for left, right in zip(scans[::2], scans[1::2])] + scans[len(scans) // 2 * 2 :]
-        return scans[0]
+        return union_all(scans)
 
-    @contextmanager
-    def snapshot(self) -> Iterator[DataFrame]:
+    def snapshot(self) -> AbstractContextManager[DataFrame]:
         """The rows as of one instant, readable during the block whatever is written meanwhile."""
         raise Refused(f"{self.name} cannot be read as of one instant")
 

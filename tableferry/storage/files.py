@@ -15,6 +15,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 REPLACED = ".replaced"
+STAGING = ".staging-"
 
 
 class Location:
@@ -97,7 +98,7 @@ class Location:
 
         Until then readers see the earlier contents, and a failure leaves those as they were.
         """
-        with self.parent.temporary_child(".staging-") as staging:
+        with self.parent.temporary_child(f"{STAGING}{self.name}.") as staging:
             yield staging
             earlier = self.set_aside() if self.exists() else None
             try:
@@ -107,6 +108,20 @@ class Location:
                     earlier.move_to(self)
                 raise
 
+    def finish_replacement(self, complete_with: str) -> None:
+        """If a job was stopped between the two moves of a replacement, make the second one.
+
+        A staging folder counts as complete when it holds the file ``complete_with``. No other job
+        may be replacing this folder meanwhile.
+        """
+        if self.exists():
+            return
+        beside = self.parent.listing()
+        for name in sorted(beside, key=beside.get, reverse=True):
+            if name.rpartition(".")[0] == STAGING + self.name and (self.parent / name / complete_with).exists():
+                (self.parent / name).move_to(self)
+                return
+
     def _on_same_system(self, path) -> Location:
         other = object.__new__(Location)
         other.spark, other._files, other._path = self.spark, self._files, path

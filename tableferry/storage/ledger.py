@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from tableferry.storage.files import Location
 
 
 class Ledger:
-    """A folder of small JSON entries, in the order of recording. One job writes it at a time.
+    """A folder of small JSON entries, numbered in the order of recording. One job writes it at a time.
 
     A step is recorded after it has taken effect. A job that stops in between does the step again,
     so steps must be safe to repeat.
@@ -21,20 +22,27 @@ class Ledger:
         self._folder = Location(spark, path)
 
     def entries(self) -> list[dict[str, Any]]:
-        return [self._read(name) for name in self._names()]
+        return [self._read(number) for number in range(self._length())]
 
     def last(self) -> dict[str, Any] | None:
-        names = self._names()
-        return self._read(names[-1]) if names else None
+        length = self._length()
+        return self._read(length - 1) if length else None
 
     def record(self, **entry: Any) -> None:
         """Add an entry; it appears whole or not at all."""
         with self._folder.temporary_child(".draft-") as draft:
             draft.write_text(json.dumps(entry))
-            draft.move_to(self._folder / f"{len(self._names()):010d}.json")
+            draft.move_to(self._file(self._length()))
 
-    def _names(self) -> list[str]:
-        return sorted(name for name in self._folder.listing() if name.endswith(".json"))
+    def _length(self) -> int:
+        """Found by bisection, since a stream's ledger grows too long to list for every batch."""
+        beyond = 1
+        while self._file(beyond - 1).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda number: not self._file(number).exists())
 
-    def _read(self, name: str) -> dict[str, Any]:
-        return json.loads((self._folder / name).read_bytes())
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"
+
+    def _read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._file(number).read_bytes())

@@ -57,6 +57,6 @@ def _keep_current(groups: DataFrame, table: ParquetTable, run: Run) -> Streaming
     table.create_if_absent(groups.schema)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed)
+        table.revise(changed)
 
     return run.start(table.spark, groups.writeStream.outputMode("update").foreachBatch(apply))

@@ -18,7 +18,7 @@ STORE = "spark.sql.catalog.src."
 def test_last_repeat_of_a_flag_counts_and_unknown_flags_are_passed_over():
     flags = parse_flags(["my.conf", "--mode", "a", "--other", "--filter", "-id < 0", "--mode", "b", "--table"])
     assert flags == {"--config": "my.conf", "--mode": "b", "--filter": "-id < 0"}
-    assert parse_flags([]) == {"--config": "spark-config.xml"}
+    assert parse_flags([]) == {"--config": "tableferry.conf"}
 
 
 def test_missing_argument_prints_the_usage(capsys):
@@ -80,7 +80,7 @@ def test_filter_may_name_other_tables_and_the_table_may_be_read_in_ranges(spark,
 
 
 def test_program_starts_its_own_session(data_dir, tmp_path):
-    (tmp_path / "spark-config.xml").write_text(
+    (tmp_path / "tableferry.conf").write_text(
         f'<properties><entry key="{STORE}url">{data_dir}</entry>'
         '<entry key="spark.executor.cores">2</entry></properties>'
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from tableferry import CatalogTable, DatabaseTable, Refused, Settings, Transfer, read_folder, run_transfer
-from tableferry.queries.databases import database_url
+from tableferry.queries.databases import connection_settings
 from tableferry.sources.connector import catalog_name
 from tableferry.sources.table import path_levels
 from tests.support import bag, configured, frame
@@ -49,7 +49,7 @@ def test_session_catalog_is_not_imported_into(spark):
 
 
 def test_export_and_import_through_a_catalog(spark, tmp_path):
-    url, rows = database_url(spark), [(1, 1), (2, 1)]
+    url, rows = connection_settings(spark)["url"], [(1, 1), (2, 1)]
     DatabaseTable(spark, url, "shop.orders", ["id"]).create(frame(spark, SCHEMA, rows))
     copy = DatabaseTable(spark, url, "shop.copy", ["id"]).create(frame(spark, SCHEMA, []))
     catalog = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry import DatabaseTable, Refused, WriteOptions, export_snapshot, export_table, read_folder, select_rows
-from tableferry.queries.databases import database_url
+from tableferry.queries.databases import connection_settings
 from tableferry.retry import is_transient
 from tests.support import bag, configured, frame, plan, utc, values
 
@@ -22,7 +22,7 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def url(spark):
-    return database_url(spark)
+    return connection_settings(spark)["url"]
 
 
 @pytest.fixture
@@ -103,6 +103,21 @@ def test_snapshot_is_of_one_instant_while_an_application_writes(spark, new_table
     assert len(commits) > 1
 
 
+def test_time_that_the_jvm_zone_would_shift_is_refused(spark, new_table):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        # Both instants read 01:30 on a clock in New York; the later one is what comes back.
+        later, earlier = [(1, utc("2025-11-02 06:30:00"))], [(2, utc("2025-11-02 05:30:00"))]
+        table = new_table(frame(spark, "id BIGINT, dt TIMESTAMP", later))
+        with pytest.raises(Refused, match="run the JVMs in UTC"):
+            table.upsert(frame(spark, "id BIGINT, dt TIMESTAMP", earlier))
+        assert bag(table.read()) == bag(later)
+    finally:
+        zones.setDefault(original)
+
+
 def test_unknown_table_is_refused_and_a_wrong_statement_is_not_retried(spark, url):
     table = DatabaseTable(spark, url, "no_such/table")
     with pytest.raises(Refused, match="no table"):

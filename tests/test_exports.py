@@ -58,7 +58,8 @@ def test_bad_filter_or_table_is_refused_before_anything_is_written(spark, tmp_pa
 
 
 def test_progress_is_reported_while_an_export_runs(spark, out, caplog):
-    pause = "reflect('java.lang.Thread', 'sleep', if(id = 399, 2000L, 0L)) IS NOT NULL"
+    # The tasks end a second apart, as Spark publishes the metrics of ones that end together late.
+    pause = "reflect('java.lang.Thread', 'sleep', if(id % 100 = 0, 10 * id, 0L)) IS NOT NULL"
     with caplog.at_level(logging.INFO, "tableferry"):
         export_rows(spark.range(0, 400, numPartitions=4).where(pause), out, options=WriteOptions(report_seconds=0.1))
     so_far = [record.args[1] for record in caplog.records if "so far" in record.msg]

@@ -51,6 +51,10 @@ def test_refuses_a_bad_filter(rows, text):
         select_rows(rows, text)
 
 
+def test_boolean_column_is_a_filter_by_itself(rows):
+    assert values(select_rows(rows.withColumn("flag", rows.id == 102), "flag"), "id") == [102]
+
+
 def test_trailing_clauses_work_when_allowed(rows):
     assert values(select_rows(rows, Filter("true ORDER BY id LIMIT 2", allow_clauses=True)), "id") == [99, 100]
 

@@ -19,8 +19,9 @@ from tableferry import (
     UpsertRule,
     WriteOptions,
 )
-from tableferry.sources import parquet_table
-from tests.support import bag, data_files, frame, plan
+from tableferry.operators.upsert import one_row_per_key
+from tableferry.sources.pieces import Pieces
+from tests.support import bag, data_files, frame, plan, values
 
 SCHEMA = "id BIGINT, note STRING"
 STORED = [(key, "stored") for key in range(0, 400, 10)]
@@ -83,39 +84,57 @@ def test_deleting_all_rows_of_a_piece(spark, table):
     assert table.read().count() == 21
 
 
-def test_write_that_fails_midway_changes_nothing_and_a_passing_failure_is_retried(spark, table, monkeypatch):
-    real_writer, failures = parquet_table._writer, []
+def test_write_that_fails_midway_changes_nothing(spark, table, monkeypatch):
+    def break_at_the_last_row(pieces, numbers, rows, options, **measures):
+        return replace(pieces, numbers, rows.where("assert_true(id <> 390, 'bad disk') IS NULL"), options, **measures)
 
-    def failing_writer(rows, layout, options):
-        if failures and failures.pop() == "passing":
-            raise TransientError("The file system did not answer")
-        return real_writer(rows, layout, options)
+    replace = Pieces.replace
+    monkeypatch.setattr(Pieces, "replace", break_at_the_last_row)
+    with pytest.raises(Exception, match="bad disk"):
+        table.upsert(frame(spark, SCHEMA, [(0, "new"), (390, "new")]))
+    assert bag(table.read()) == bag(STORED)
 
-    def breaking_writer(rows, layout, options):
-        return real_writer(rows.where("assert_true(id <> 390, 'broken disk') IS NULL"), layout, options)
 
-    rows = frame(spark, SCHEMA, [(0, "new"), (390, "new")])
-    monkeypatch.setattr(parquet_table, "_writer", breaking_writer)
-    with pytest.raises(Exception, match="broken disk"):
-        table.upsert(rows)
-    assert bag(table.read()) == bag(STORED)
+def test_write_is_retried_after_a_passing_failure_even_if_it_had_taken_effect(spark, table, monkeypatch):
+    def fail_twice(*arguments, **measures):
+        attempts.append(replace(*arguments, **measures))
+        if len(attempts) <= 2:
+            raise TransientError("The file system did not answer")
+        return attempts[-1]
 
-    monkeypatch.setattr(parquet_table, "_writer", failing_writer)
-    failures.extend(["passing"] * 2)
+    replace, attempts = Pieces.replace, []
+    monkeypatch.setattr(Pieces, "replace", fail_twice)
+    rows = frame(spark, SCHEMA, [(0, "new"), (390, "new")])
     assert table.upsert(rows, options=WriteOptions(retries=2, first_pause_seconds=0)) == 2
     assert bag(table.read()) == bag([(0, "new"), (390, "new"), *STORED[1:-1]])
 
 
-def test_piece_whose_swap_was_cut_off_is_brought_in_by_the_next_write(spark, table, folder):
+@pytest.mark.parametrize("next_use", ["read", "write"])
+def test_piece_whose_swap_was_cut_off_is_brought_in_at_the_next_use(spark, table, folder, next_use):
     unfinished = folder / ".spark-staging-of-a-killed-job"
     unfinished.mkdir()
     (folder / "key_piece=1").rename(unfinished / "key_piece=1")
-    with pytest.raises(Exception, match="key_piece=1"):
-        table.read()
+    added = [(105, "new")] if next_use == "write" else []
+    if added:
+        table.upsert(frame(spark, SCHEMA, added))
+    assert bag(table.read()) == bag([*added, *STORED])
+
+
+def test_table_whose_recut_was_cut_off_is_not_taken_for_a_new_one(spark, table, folder, tmp_path):
+    folder.rename(tmp_path / ".staging-table.0123")
     table.upsert(frame(spark, SCHEMA, [(105, "new")]))
     assert bag(table.read()) == bag([(105, "new"), *STORED])
 
 
+def test_large_input_is_reduced_only_if_a_key_repeats_or_it_could_change(spark, tmp_path, no_broadcast):
+    frame(spark, SCHEMA, [(1, "a"), (2, "b"), (2, "c")]).write.parquet(str(tmp_path / "input"))
+    rows = spark.read.parquet(str(tmp_path / "input"))
+    for where, is_reduced in (("note <> 'c'", False), ("true", True), ("note <> 'c' AND rand() < id", True)):
+        winners = one_row_per_key(rows.where(where), ["id"], UpsertRule())
+        assert ("Exchange" in plan(winners)) == is_reduced
+        assert values(winners, "id") == [1, 2]
+
+
 def test_lost_piece_stops_a_write(spark, table, folder, tmp_path):
     (folder / "key_piece=1").rename(tmp_path / "elsewhere")
     with pytest.raises(TransferError, match="lost its folder"):

@@ -21,6 +21,7 @@ QUERIES_AND_SQL = {
     scans.scan_table: scans.ALL_LINES_SQL,
     scans.scan_table_split: scans.ALL_LINES_SQL,
     scans.scan_parquet_directory: scans.ALL_LANDING_ROWS_SQL,
+    scans.scan_catalog_path: scans.ALL_TASK_EVENTS_SQL,
     scans.project_all_view: scans.ALL_RUNS_SQL,
     scans.filter_sql: scans.LARGE_SUCCESSFUL_TASKS_SQL,
     scans.filter_blank: scans.ALL_TARGET_ROWS_SQL,
@@ -28,6 +29,10 @@ QUERIES_AND_SQL = {
     scans.filter_timestamp: scans.LANDING_ROWS_UNTIL_CUTOFF_SQL,
     scans.sink_parquet_overwrite: scans.LANDING_LINES_SQL,
     scans.sink_upsert: scans.UPSERTED_TARGET_SQL,
+    scans.sink_bulk_upsert: scans.TARGET_WITH_SOURCE_ROWS_SQL,
+    batches.sink_batch_rows: scans.ALL_LINES_SQL,
+    batches.sink_batch_bytes: scans.ALL_TARGET_ROWS_SQL,
+    batches.sink_retry: exports.ALL_SOURCE_ROWS_SQL,
     exports.export_table: exports.ALL_SOURCE_ROWS_SQL,
     exports.export_filtered: exports.ACTIVE_SOURCE_ROWS_SQL,
     exports.export_restart: exports.FOLDER_BEFORE_AND_AFTER_RERUN_SQL,
