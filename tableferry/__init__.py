@@ -12,7 +12,8 @@ from tableferry.operators.filters import Filter, select_rows
 from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
 from tableferry.progress import WriteReport
 from tableferry.settings import Settings, read_settings
-from tableferry.sources.connector import CatalogTable, ConnectorTable
+from tableferry.sources.catalog import CatalogTable, MergedTable
+from tableferry.sources.connector import ConnectorTable
 from tableferry.sources.database import DatabaseTable
 from tableferry.sources.folders import read_folder
 from tableferry.sources.parquet_table import ParquetTable
@@ -24,6 +25,7 @@ __all__ = [
     "DatabaseTable",
     "Filter",
     "Ledger",
+    "MergedTable",
     "Method",
     "Overwrite",
     "ParquetTable",

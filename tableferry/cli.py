@@ -58,7 +58,8 @@ def parse_flags(arguments: Sequence[str]) -> dict[str, str]:
 
 
 def run_command(arguments: Sequence[str], spark: SparkSession | None = None) -> Outcome:
-    """Run one command line, in ``spark`` or else in a session that lasts for the call."""
+    """Run one command line, in the given or active session, or else in one that lasts for the call."""
+    spark = spark or SparkSession.getActiveSession()
     flags = parse_flags(arguments)
     if not {"--mode", "--table", "--directory"} <= flags.keys():
         print(USAGE, file=sys.stderr)

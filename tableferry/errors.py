@@ -11,3 +11,6 @@ class Refused(TransferError):
 
 class TransientError(TransferError):
     """A write failed for a reason that may pass, so it is worth trying again."""
+
+    # Retries go by this mark, not by the class: a task may hold a shipped and an installed copy of it.
+    is_transient = True

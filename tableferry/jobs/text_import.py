@@ -36,14 +36,14 @@ class TextRows:
 
     def __init__(self, rows: DataFrame, schema: T.StructType, keys: Sequence[str]):
         self._rows = rows
-        texts = {field.name for field in rows.schema if field.dataType == T.StringType()}
         self._converted: dict[str, Column] = {}
         self._is_bad: dict[str, Column] = {}
+        texts = {field.name.lower(): field.name for field in rows.schema if field.dataType == T.StringType()}
         for field in schema:
-            if field.name in texts and (field.name in keys or field.dataType != T.StringType()):
-                text, is_key = column(field.name), field.name in keys
-                value = self._converted[field.name] = parse_text(text, field.dataType, signed=not is_key)
-                self._is_bad[field.name] = value.isNull() & (text.isNotNull() | is_key)
+            name, is_key = texts.get(field.name.lower()), field.name in keys
+            if name and (is_key or field.dataType != T.StringType()):
+                value = self._converted[name] = parse_text(column(name), field.dataType, signed=not is_key)
+                self._is_bad[name] = value.isNull() & (column(name).isNotNull() | is_key)
 
     def valid(self) -> DataFrame:
         """The rows in which every value converts, converted."""

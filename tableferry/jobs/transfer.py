@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,10 @@ from tableferry.progress import RowCounter, WriteReport
 from tableferry.settings import Settings
 from tableferry.sources.folders import read_folder, write_folder
 from tableferry.sources.table import RANGE_NO, Table
+from tableferry.storage.files import Location
+from tableferry.storage.ledger import Ledger
+
+log = logging.getLogger(__name__)
 
 EXPORT, IMPORT = "export", "import"
 
@@ -47,6 +52,37 @@ def export_table(
     return export_rows(select_rows(rows, where), directory, options=options, in_place=in_place)
 
 
+def export_resumable(
+    table: Table,
+    directory: str,
+    ledger: Ledger,
+    steps: int,
+    where: Where = None,
+    at_most: int | None = None,
+    options: WriteOptions = WriteOptions(),
+) -> WriteReport:
+    """Export a table too large to start over, one key range and sub-folder ``range_no=<n>`` at a time.
+
+    The first run fixes the ranges in ``ledger`` and needs an empty folder. A later run writes the
+    ranges that are not finished, ``at_most`` that many, and the last one adds the file ``_SUCCESS``.
+    The report counts all finished ranges. The filter is applied to each range on its own.
+    """
+    folder = Location(table.spark, directory)
+    if ledger.last() is None:
+        if folder.listing():
+            raise Refused(f"A resumable export needs an empty folder, which {directory} is not")
+        ledger.record(cuts=table.key_cuts(steps))
+    plan, *finished = ledger.entries()
+    scans = table.range_scans(plan["cuts"])
+    for number in range(len(finished), len(scans))[:at_most]:
+        report = export_rows(select_rows(scans[number], where), f"{folder}/{RANGE_NO}={number}", options=options)
+        finished.append({"rows_written": report.rows_written})
+        ledger.record(**finished[-1])
+    if len(finished) == len(scans):
+        (folder / "_SUCCESS").write_text("")
+    return WriteReport(directory, sum(entry["rows_written"] for entry in finished))
+
+
 def export_snapshot(
     table: Table, directory: str, where: Where = None, options: WriteOptions = WriteOptions()
 ) -> WriteReport:
@@ -94,6 +130,7 @@ class Transfer:
 
 def run_transfer(spark: SparkSession, transfer: Transfer, settings: Settings) -> WriteReport:
     """Run ``transfer`` against the table store that ``settings`` describe. The session stays open."""
+    log.info("Starting %s", transfer)
     table, options = settings.table(spark, transfer.table), settings.write_options()
     where = settings.filter(spark, transfer.filter)
     if transfer.mode == IMPORT:

@@ -1,4 +1,4 @@
-"""Estimates that take one pass and shuffle only sketches, whatever the size of the input."""
+"""Estimates that take one pass and shuffle only summaries, whatever the size of the input."""
 
 from __future__ import annotations
 
@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, columns
 from tableferry.operators.filters import checked_predicate
+from tableferry.plans.sketches import Summary, counted, summarise
 
 # Sketch sizes, with the errors that they bring.
 HLL_BITS = 15  # 0.6% standard error
 THETA_BITS = 16  # 0.4% of the union
 TRACKED_VALUES = 8192  # counts are at most 0.05% of the rows too high
-QUANTILE_ACCURACY = 10_000  # ranks are at most 0.01% off
 SAMPLE_ROWS = 100_000  # shares have a standard error below 0.2%
 
 
 def distinct_keys(rows: DataFrame, key: str, delivery: str) -> DataFrame:
     """Per delivery: ``row_count``, and its distinct keys alone and with all earlier deliveries."""
-    sketch = F.hll_sketch_agg(column(key), HLL_BITS).alias("sketch")
-    sketches = rows.groupBy(column(delivery)).agg(F.count(F.lit(1)).alias("row_count"), sketch)
+    sketch = Summary(F.hll_sketch_agg(column(key), HLL_BITS), F.hll_union_agg)
+    sketches = summarise(rows, [delivery], row_count=counted(F.lit(1)), sketch=sketch)
     # The window sees one sketch per delivery.
     so_far = Window.orderBy(column(delivery)).rowsBetween(Window.unboundedPreceding, 0)
     return sketches.select(
@@ -38,32 +38,37 @@ def hot_keys(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> Data
     Returns ``key_column, key_value, est_rows, total_rows``. The cut is made at three quarters of
     ``share``, so that the sketch's error can let a slightly rarer value in but leaves no hot one out.
     """
-    most_values = int(2 / share)
-    tracked = F.lit(max(TRACKED_VALUES, 32 * most_values))
-    summaries = [
-        F.struct(
-            F.lit(name).alias("key_column"),
-            # The sketch counts null as a value of its own, which takes up one more place.
-            F.call_function("approx_top_k", column(name), F.lit(most_values + 1), tracked).alias("top"),
-            F.count(column(name)).alias("total_rows"),
-        )
-        for name in names
-    ]
-    per_column = rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-    values = per_column.select("key_column", F.inline("top").alias("key_value", "est_rows"), "total_rows")
-    return values.where(F.col("key_value").isNotNull() & (F.col("est_rows") >= 0.75 * share * F.col("total_rows")))
+    values = rows.unpivot([], columns(names), "key_column", "value").where(F.col("value").isNotNull())
+    tracked = F.lit(max(TRACKED_VALUES, int(64 / share)))
+    sketch = Summary(
+        F.call_function("approx_top_k_accumulate", F.col("value"), tracked),
+        lambda sketches: F.call_function("approx_top_k_combine", sketches, tracked),
+    )
+    per_column = summarise(values, ["key_column"], sketch=sketch, total_rows=counted(F.lit(1)))
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share)))
+    listed = per_column.select("key_column", F.inline(most_frequent).alias("key_value", "est_rows"), "total_rows")
+    return listed.where(F.col("est_rows") >= 0.75 * share * F.col("total_rows"))
 
 
-def row_sizes(
-    rows: DataFrame, size: Column, delivery: str, percentiles: Sequence[int] = (50, 90, 99)
-) -> DataFrame:
-    """Per delivery: exact ``row_count, total_bytes, max_bytes``, and sizes near the percentiles."""
-    near = F.percentile_approx(size, [percent / 100 for percent in percentiles], QUANTILE_ACCURACY)
-    return rows.groupBy(column(delivery)).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum(size).alias("total_bytes"),
-        F.max(size).alias("max_bytes"),
-        *[near[place].alias(f"p{percent}_bytes") for place, percent in enumerate(percentiles)],
+def row_sizes(rows: DataFrame, size: Column, delivery: str, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per delivery: ``row_count, total_bytes, max_bytes``, and the size at each percentile.
+
+    However many rows there are, they come in few distinct sizes. So a histogram is as cheap as a
+    sketch would be, and exact.
+    """
+    histogram = rows.groupBy(column(delivery), size.alias("size")).agg(F.count(F.lit(1)).alias("rows"))
+    day = Window.partitionBy(column(delivery))
+    ranked = histogram.withColumns(
+        {"up_to": F.sum("rows").over(day.orderBy("size")), "row_count": F.sum("rows").over(day)}
+    )
+
+    def at(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("up_to") >= percent * F.col("row_count"), F.col("size")))
+
+    return ranked.groupBy(column(delivery), "row_count").agg(
+        F.sum(F.col("size") * F.col("rows")).alias("total_bytes"),
+        F.max("size").alias("max_bytes"),
+        *[at(percent).alias(f"p{percent}_bytes") for percent in percentiles],
     )
 
 
@@ -93,8 +98,9 @@ def filter_rows(
 
 def key_summary(rows: DataFrame, key: str) -> DataFrame:
     """One row, ``row_count, sketch``, that stands for one side's keys in :func:`insert_share`."""
-    sketch = F.theta_sketch_agg(column(key), THETA_BITS)
-    return rows.agg(F.count(F.lit(1)).alias("row_count"), sketch.alias("sketch"))
+    build = F.theta_sketch_agg(column(key), THETA_BITS)
+    sketch = Summary(build, lambda sketches: F.theta_union_agg(sketches, THETA_BITS))
+    return summarise(rows, row_count=counted(F.lit(1)), sketch=sketch)
 
 
 def insert_share(incoming: DataFrame, stored: DataFrame) -> DataFrame:

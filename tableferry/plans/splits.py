@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.plans.sketches import Summary, counted, summarise
+
 # The size of the KLL quantile sketch. It holds about three times this many keys, is exact for
 # fewer rows than this, and is otherwise off by some 0.03% of the rows. Unlike `percentile_approx`
 # it keeps 64-bit keys as they are instead of converting them to doubles.
@@ -18,7 +20,7 @@ def split_points(rows: DataFrame, key: Column, ranges: int) -> DataFrame:
 
     Null keys do not count. A key that holds many rows is the boundary several times.
     """
-    sketched = rows.agg(_sketch(key).alias("sketch"), F.count(key).alias("total_rows"))
+    sketched = _sketched(rows, key)
     boundaries = F.when(F.col("total_rows") > 0, _quantiles(F.col("sketch"), ranges))
     listed = sketched.select(F.posexplode(boundaries).alias("place", "boundary"), "total_rows")
     return listed.select((F.col("place") + 1).alias("split_no"), "boundary", "total_rows")
@@ -34,7 +36,7 @@ class KeySpread:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Column) -> KeySpread:
-        row_count, sketch = rows.agg(F.count(key), _sketch(key)).first()
+        row_count, sketch = _sketched(rows, key).first()
         return cls(rows.sparkSession, row_count, bytes(sketch))
 
     def cuts(self, ranges: int) -> list[int]:
@@ -45,8 +47,10 @@ class KeySpread:
         return sorted(set(self.spark.sql("SELECT 1").select(quantiles).first()[0]))
 
 
-def _sketch(key: Column) -> Column:
-    return F.kll_sketch_agg_bigint(key.cast("long"), SKETCH_SIZE)
+def _sketched(rows: DataFrame, key: Column) -> DataFrame:
+    build = F.kll_sketch_agg_bigint(key.cast("long"), SKETCH_SIZE)
+    sketch = Summary(build, lambda sketches: F.kll_merge_agg_bigint(sketches, SKETCH_SIZE))
+    return summarise(rows, total_rows=counted(key), sketch=sketch)
 
 
 def _quantiles(sketch: Column, ranges: int) -> Column:

@@ -43,8 +43,8 @@ class RowCounter:
 
     The running figure comes from Spark's task metrics, or from ``probe`` for writes that have
     none, so it costs no pass over the data. It can trail by a few seconds, and includes work that
-    is later redone or thrown away. A job that succeeds calls :meth:`finish` with its exact count;
-    after a failure the last running figure is logged as the total.
+    is later redone and stored rows that a rewrite carries over. A job that succeeds calls
+    :meth:`finish` with its exact count; after a failure the last running figure is logged as the total.
     """
 
     def __init__(

@@ -16,7 +16,7 @@ from tableferry.jobs.transfer import export_table
 from tableferry.operators.filters import Where
 from tableferry.operators.joins import union_all
 from tableferry.options import UpsertRule
-from tableferry.sources.connector import catalog_name
+from tableferry.sources.catalog import catalog_name
 from tableferry.sources.folders import read_folder
 from tableferry.sources.parquet_table import ParquetTable
 from tableferry.sources.table import path_levels

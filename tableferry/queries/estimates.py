@@ -1,4 +1,4 @@
-"""Cheap looks at a transfer's input, to plan it by. Their figures are close, not exact."""
+"""Cheap looks at a transfer's input, to plan it by. Most of their figures are estimates."""
 
 from __future__ import annotations
 

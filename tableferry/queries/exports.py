@@ -25,9 +25,11 @@ from tableferry.queries.common import (
     utc_day_sql,
 )
 from tableferry.settings import Settings
-from tableferry.sources.connector import CatalogTable
+from tableferry.sources.catalog import CatalogTable
 from tableferry.sources.folders import read_folder
 from tableferry.sources.parquet_table import ParquetTable
+from tableferry.sources.table import RANGE_NO
+from tableferry.storage.ledger import Ledger
 from tableferry.storage.scratch import work_folder
 
 ALL_SOURCE_ROWS_SQL = "SELECT * FROM source_rows"
@@ -125,6 +127,15 @@ def export_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_folder(spark, directory)
 
 
+def export_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a keyed table in four key ranges: a first run stops after two, and a second one resumes."""
+    table, directory = table_copy(spark, data_dir, "source_rows", pieces=4), work_folder(spark)
+    ledger = Ledger(spark, work_folder(spark))
+    transfer.export_resumable(table, directory, ledger, steps=4, at_most=2)
+    transfer.export_resumable(table, directory, ledger, steps=4)
+    return read_folder(spark, directory).drop(RANGE_NO)
+
+
 def export_even_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export 32 evenly filled files in id order, and return the manifest counted from them."""
     directory = work_folder(spark)

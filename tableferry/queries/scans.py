@@ -22,7 +22,7 @@ from tableferry.queries.common import (
     upserted_sql,
 )
 from tableferry.settings import Settings
-from tableferry.sources.connector import CatalogTable
+from tableferry.sources.catalog import CatalogTable
 from tableferry.sources.folders import read_folder, write_folder
 from tableferry.storage.scratch import work_folder
 

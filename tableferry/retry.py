@@ -9,7 +9,6 @@ import time
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
-from tableferry.errors import TransientError
 from tableferry.options import WriteOptions
 
 Result = TypeVar("Result")
@@ -32,7 +31,7 @@ LOST_EXECUTOR_MESSAGES = ("ExecutorLostFailure", "FetchFailedException")
 
 def is_transient(error: BaseException) -> bool:
     """Whether the same write has a chance of succeeding later."""
-    if isinstance(error, (TransientError, ConnectionError, TimeoutError)):
+    if getattr(error, "is_transient", False) or isinstance(error, (ConnectionError, TimeoutError)):
         return True
     for cause in _java_causes(error):
         classes = set(_class_names(cause))

@@ -14,7 +14,8 @@ from tableferry.errors import Refused
 from tableferry.operators.filters import Filter
 from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
 from tableferry.sources import connector
-from tableferry.sources.connector import CatalogTable, ConnectorTable
+from tableferry.sources.catalog import CatalogTable, MergedTable
+from tableferry.sources.connector import ConnectorTable
 from tableferry.sources.database import DatabaseTable
 from tableferry.sources.parquet_table import ParquetTable
 from tableferry.sources.table import Table, path_levels
@@ -59,7 +60,7 @@ class Settings:
         self._entries = dict(entries)
         self._store = entries_under(STORE_PREFIX, entries)
         self._job = entries_under(JOB_PREFIX, entries)
-        if not self._store.get("url"):
+        if not self._store.get("url") and CATALOG_SETTING not in entries:
             raise Refused(f"The settings lack {URL_SETTING}, the address of the table store")
 
     @classmethod
@@ -97,24 +98,29 @@ class Settings:
 
         A connector is passed the setting instead, and chooses its own way.
         """
-        if self._is_native or self._store.get(READ_PATH_OPTION, "").lower() != "true":
+        if self._is_native or not _is_on(self._store, READ_PATH_OPTION):
             return None
         return _parsed(self._job, "read.ranges", int, 64)
 
     def export_in_place(self) -> bool:
-        return self._job.get("export.in.place", "").lower() == "true"
+        return _is_on(self._job, "export.in.place")
 
     @property
     def _is_native(self) -> bool:
-        has_catalog = CATALOG_SETTING in self._entries and not self._store["url"].startswith("jdbc:")
+        has_catalog = CATALOG_SETTING in self._entries and not self._store.get("url", "").startswith("jdbc:")
         return "format" in self._job or has_catalog
 
     def _table(self, spark: SparkSession, path: str, keys: tuple[str, ...]) -> Table:
-        url = self._store["url"]
         if "format" in self._job:
             return ConnectorTable(spark, self._job["format"], path, keys, self._store)
         if self._is_native:
-            return CatalogTable(spark, path, CATALOG, keys, self._store)
+            # Spark makes a catalog from the session's settings, which a caller's session may lack.
+            spark.conf.set(CATALOG_SETTING, self._entries[CATALOG_SETTING])
+            for name, value in self._store.items():
+                spark.conf.set(STORE_PREFIX + name, value)
+            kind = MergedTable if _is_on(self._job, "merge") else CatalogTable
+            return kind(spark, path, CATALOG, keys, self._store)
+        url = self._store["url"]
         if url.startswith("jdbc:"):
             properties = {k: v for k, v in self._store.items() if k not in OWN_STORE_OPTIONS}
             connections = _parsed(self._job, "connections", int, 8)
@@ -137,6 +143,10 @@ def entries_under(prefix: str, entries: Mapping[str, str]) -> dict[str, str]:
     return {key.removeprefix(prefix): value for key, value in entries.items() if key.startswith(prefix)}
 
 
+def _is_on(entries: Mapping[str, str], name: str) -> bool:
+    return entries.get(name, "").strip().lower() == "true"
+
+
 def _parsed(entries: Mapping[str, str], name: str, parse: Callable[[str], Value], default: Value) -> Value:
     if name not in entries:
         return default

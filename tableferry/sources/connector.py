@@ -1,4 +1,4 @@
-"""Tables that Spark reaches by name: through a catalog, or a database's own connector.
+"""Tables that Spark reaches through a database's own connector.
 
 Such a connector does its own batching, retrying and upserting. This module prepares the rows and
 hands it the settings.
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import Refused
-from tableferry.functions.columns import any_null, column, quoted
+from tableferry.functions.columns import any_null, column
 from tableferry.operators.filters import first_line
 from tableferry.operators.upsert import COPIES, accepted_rows, conform, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
-from tableferry.sources.table import Table, path_levels, refuse_null_keys
+from tableferry.sources.table import Table, refuse_null_keys
 
 # The names under which a connector takes the write options.
 METHOD_OPTION = "method"
@@ -37,11 +37,6 @@ def connector_options(options: WriteOptions) -> dict[str, str]:
     }
 
 
-def catalog_name(path: str, catalog: str | None = None) -> str:
-    """The Spark SQL name of the table at ``path``, in ``catalog`` or else the current one."""
-    return ".".join(map(quoted, [*filter(None, [catalog]), *path_levels(path)]))
-
-
 class UpsertingTable(Table):
     """A table whose store treats appended rows as upserts on its own key.
 
@@ -112,31 +107,3 @@ class ConnectorTable(UpsertingTable):
     def _append(self, rows: DataFrame, options: Mapping[str, str]) -> None:
         writer = rows.write.format(self._source).mode("append").options(**options)
         writer.option(TABLE_OPTION, self.name).save()
-
-
-class CatalogTable(UpsertingTable):
-    """The table at ``path`` in a Spark catalog.
-
-    Only a named ``catalog`` can be imported into, which must be that of a store that upserts.
-    Appending to a table of the session's own catalog would double its keys.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        catalog: str | None = None,
-        keys: Sequence[str] = (),
-        settings: Mapping[str, str] | None = None,
-    ):
-        super().__init__(spark, path, keys, settings)
-        self._catalog = catalog
-        self._identifier = catalog_name(path, catalog)
-
-    def _load(self) -> DataFrame:
-        return self.spark.read.options(**self._settings).table(self._identifier)
-
-    def _append(self, rows: DataFrame, options: Mapping[str, str]) -> None:
-        if self._catalog in (None, "spark_catalog"):
-            raise Refused(f"{self.name} is in the session's catalog, whose tables cannot upsert")
-        rows.writeTo(self._identifier).options(**options).append()

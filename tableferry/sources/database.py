@@ -68,10 +68,23 @@ class DatabaseTable(Table):
 
     def read(self) -> DataFrame:
         """All rows. A table with a whole-number key is read over parallel connections."""
-        return self._read(self._sql_name, self._read_cuts(self._connections))
+        return self._read(self._sql_name, self.key_cuts(self._connections))
+
+    def key_cuts(self, ranges: int) -> list[int]:
+        """See :meth:`Table.key_cuts`. There are none for a table without a whole-number key."""
+        schema = self._known_schema()
+        keys = self._declared_keys() or self._given_keys
+        if ranges < 2 or not keys or not isinstance(schema[keys[0]].dataType, T.IntegralType):
+            return []
+        key = self._column(keys[0])
+        low, high = self._first_row(f"SELECT MIN({key}), MAX({key}) FROM {self._sql_name}", 2)
+        if low is None:
+            return []
+        equally_wide = sorted({low + (high - low) * number // ranges for number in range(1, ranges)})
+        return KeySpread.of(self._read(self._sql_name, equally_wide), column(keys[0])).cuts(ranges)
 
     def read_ranges(self, ranges: int) -> DataFrame:
-        cuts = self._read_cuts(ranges)
+        cuts = self.key_cuts(ranges)
         rows = self._read(self._sql_name, cuts)
         return rows.withColumn(RANGE_NO, range_number(column(self.keys[0]), cuts))
 
@@ -113,7 +126,7 @@ class DatabaseTable(Table):
         in one serializable statement, and they read that copy while the table itself moves on.
         """
         schema = self._known_schema()
-        cuts = retrying(lambda _: self._read_cuts(self._connections), WriteOptions())
+        cuts = retrying(lambda _: self.key_cuts(self._connections), WriteOptions())
         with self._side_table("snapshot", schema.names) as copy:
             statement = f"INSERT INTO {copy} SELECT * FROM {self._sql_name}"
             retrying(lambda _: self.execute(statement, serializable=True), WriteOptions())
@@ -146,19 +159,6 @@ class DatabaseTable(Table):
         values = {name: F.concat(column(name), F.lit("")) if name in texts else column(name) for name in rows.columns}
         return rows.select(*[value.alias(name, metadata={}) for name, value in values.items()])
 
-    def _read_cuts(self, ranges: int) -> list[int]:
-        """Cuts into ranges of similar size, from a scan of the first key column alone."""
-        schema = self._known_schema()
-        keys = self._declared_keys() or self._given_keys
-        if ranges < 2 or not keys or not isinstance(schema[keys[0]].dataType, T.IntegralType):
-            return []
-        key = self._column(keys[0])
-        low, high = self._first_row(f"SELECT MIN({key}), MAX({key}) FROM {self._sql_name}", 2)
-        if low is None:
-            return []
-        equally_wide = sorted({low + (high - low) * number // ranges for number in range(1, ranges)})
-        return KeySpread.of(self._read(self._sql_name, equally_wide), column(keys[0])).cuts(ranges)
-
     def _merge(self, rows: DataFrame, row_count: int, batch_rows: int, rule: UpsertRule) -> int:
         with self._side_table("staging", rows.columns) as staging:
             self._insert(rows, staging, batch_rows)

@@ -56,6 +56,16 @@ class ParquetTable(Table):
             with self.snapshot() as rows:
                 return rows
 
+    def range_scans(self, cuts: Sequence[int]) -> list[DataFrame]:
+        if not self.exists():
+            return super().range_scans(cuts)
+        pieces = Pieces.open(self._folder)
+        stored, key = pieces.read(pieces.layout.numbers), quoted(pieces.layout.keys[0])
+        return [
+            stored.where(f"{in_pieces(pieces.layout.covering(*ends))} AND {range_condition(key, *ends)}").drop(PIECE)
+            for ends in key_ranges(cuts)
+        ]
+
     @contextmanager
     def snapshot(self) -> Iterator[DataFrame]:
         """See :meth:`Table.snapshot`. Writers prepare their rows meanwhile and wait to apply them."""
@@ -176,6 +186,8 @@ class ParquetTable(Table):
 
     def _single_piece(self, schema: T.StructType) -> Layout:
         spelling = {name.lower(): name for name in schema.names}
+        if PIECE in spelling:
+            raise Refused(f"A table cannot store a column named {PIECE}")
         if missing := [key for key in self.keys if key.lower() not in spelling]:
             raise Refused(f"The input lacks the key column {', '.join(missing)}")
         return Layout(schema.toNullable(), [spelling[key.lower()] for key in self.keys], [])
@@ -194,17 +206,6 @@ class ParquetTable(Table):
     def _declared_keys(self) -> list[str]:
         return Pieces.open(self._folder).layout.keys if self.exists() else []
 
-    def _range_scans(self, rows: DataFrame, key: str, cuts: Sequence[int]) -> list[DataFrame]:
-        if not self.exists():
-            return super()._range_scans(rows, key, cuts)
-        pieces = Pieces.open(self._folder)
-        stored = pieces.read(pieces.layout.numbers)
-        conditions = (
-            f"{in_pieces(pieces.layout.covering(start, end))} AND {range_condition(quoted(key), start, end)}"
-            for start, end in key_ranges(cuts)
-        )
-        return [stored.where(condition).drop(PIECE) for condition in conditions]
-
 
 @dataclass
 class _Change:

@@ -84,21 +84,22 @@ class Table(ABC):
         rows it returns the number of rows that were let in.
         """
 
-    def read_ranges(self, ranges: int) -> DataFrame:
-        """All rows, read as at most ``ranges`` separate scans and tagged with their ``range_no``.
+    def key_cuts(self, ranges: int) -> list[int]:
+        """Quantiles of the first key column, which give ranges of similar size however keys are bunched."""
+        keys = self.read().select(column(self.keys[0]))
+        if not isinstance(keys.schema[0].dataType, T.IntegralType):
+            raise Refused(f"Reading in ranges takes a whole-number key, which {self.keys[0]} is not")
+        return KeySpread.of(keys, column(self.keys[0])).cuts(ranges)
+
+    def range_scans(self, cuts: Sequence[int]) -> list[DataFrame]:
+        """The rows of each range between ``cuts``. Each scan pushes its bounds down to the source."""
+        rows, key = self.read(), quoted(self.keys[0])
+        return [rows.where(range_condition(key, start, end)) for start, end in key_ranges(cuts)]
 
-        The cuts are quantiles of the first key column, so the ranges are of similar size however
-        the keys are bunched. Each scan pushes its bounds down to the source.
-        """
-        rows, key = self.read(), self.keys[0]
-        if not isinstance(rows.select(column(key)).schema[0].dataType, T.IntegralType):
-            raise Refused(f"Reading in ranges takes a whole-number key, which {key} is not")
-        cuts = KeySpread.of(rows, column(key)).cuts(ranges)
-        scans = [
-            scan.selectExpr("*", f"{number} AS {RANGE_NO}")
-            for number, scan in enumerate(self._range_scans(rows, key, cuts))
-        ]
-        return union_all(scans)
+    def read_ranges(self, ranges: int) -> DataFrame:
+        """All rows, read as at most ``ranges`` separate scans and tagged with their ``range_no``."""
+        scans = self.range_scans(self.key_cuts(ranges))
+        return union_all([scan.selectExpr("*", f"{number} AS {RANGE_NO}") for number, scan in enumerate(scans)])
 
     def snapshot(self) -> AbstractContextManager[DataFrame]:
         """The rows as of one instant, readable during the block whatever is written meanwhile."""
@@ -106,6 +107,3 @@ class Table(ABC):
 
     def _declared_keys(self) -> list[str]:
         return []
-
-    def _range_scans(self, rows: DataFrame, key: str, cuts: Sequence[int]) -> list[DataFrame]:
-        return [rows.where(range_condition(quoted(key), start, end)) for start, end in key_ranges(cuts)]

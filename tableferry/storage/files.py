@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -23,15 +24,16 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._path = self._files.makeQualified(path)
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._parse(str(path))
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(given)
 
     def __str__(self) -> str:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return self._on_same_system(self._path.suffix(f"/{name}"))
+        return self._on_same_system(self._parse(f"{str(self).rstrip('/')}/{name}"))
 
     @property
     def name(self) -> str:
@@ -123,6 +125,6 @@ class Location:
                 return
 
     def _on_same_system(self, path) -> Location:
-        other = object.__new__(Location)
-        other.spark, other._files, other._path = self.spark, self._files, path
+        other = copy(self)
+        other._path = path
         return other

@@ -16,6 +16,7 @@ AREA, LABEL = "area", "label"
 ZONES, QUARANTINE = "zones", "quarantine"
 # Put before a zone's name in its folder's, so that an empty name is not taken for null.
 ZONE_PREFIX = "zone-"
+SALTS = 64
 
 
 def stream_history(stream: DataFrame, directory: str, write_id: str, run: Run, where: Where = None) -> StreamingQuery:
@@ -37,9 +38,8 @@ def stream_to_zones(
         placed = stream.join(F.broadcast(homes), owner, "left")
     else:
         # A stream cannot be asked which owners occur in it, so every owner gets every salt.
-        salts = stream.sparkSession.sparkContext.defaultParallelism
-        salted = stream.withColumn("_salt", F.pmod(F.xxhash64(*columns(stream.columns)), F.lit(salts)))
-        everywhere = homes.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1))))
+        salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
+        everywhere = homes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         placed = salted.join(everywhere, [owner, "_salt"], "left")
     problem = (
         F.when(any_null([key]), "null_key")

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def start_session(folder: Path) -> SparkSession:
-    """A local session whose files all lie in ``folder``, tuned for many tiny jobs."""
+    """A local session with all its files in ``folder``, tuned for tiny jobs. A task gets two tries."""
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -29,7 +29,7 @@ def start_session(folder: Path) -> SparkSession:
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    spark = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("OFF")
     return spark
 

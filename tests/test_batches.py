@@ -118,7 +118,11 @@ def test_only_the_failed_batch_is_sent_again_and_counted_once(spark, tmp_path):
         write_batches(rows, shaky, ledger, order_by=["ver"], options=WriteOptions(max_rows=2, retries=1))
 
 
-@pytest.mark.parametrize("error, attempts", [(TransientError, 4), (ConnectionResetError, 4), (ValueError, 1)])
+class Throttled(Exception):
+    is_transient = True
+
+
+@pytest.mark.parametrize("error, attempts", [(TransientError, 4), (Throttled, 4), (TimeoutError, 4), (ValueError, 1)])
 def test_retries_run_out_and_a_permanent_error_gets_none(error, attempts):
     tried = []
 

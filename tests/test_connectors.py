@@ -6,9 +6,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
-from tableferry import CatalogTable, DatabaseTable, Refused, Settings, Transfer, read_folder, run_transfer
+from tableferry import (
+    CatalogTable,
+    DatabaseTable,
+    MergedTable,
+    Overwrite,
+    Refused,
+    Settings,
+    Transfer,
+    UpsertRule,
+    read_folder,
+    run_transfer,
+)
 from tableferry.queries.databases import connection_settings
-from tableferry.sources.connector import catalog_name
+from tableferry.sources.catalog import catalog_name
 from tableferry.sources.table import path_levels
 from tests.support import bag, configured, frame
 
@@ -59,6 +70,26 @@ def test_export_and_import_through_a_catalog(spark, tmp_path):
     assert bag(copy.read()) == bag(rows)
 
 
+def test_catalog_class_in_the_settings_selects_the_catalog(spark):
+    session = spark.newSession()
+    entries = {"spark.sql.catalog.src": "org.example.Catalog", "spark.sql.catalog.src.url": "rpc://example.org/db"}
+    assert isinstance(Settings(entries).table(session, "a/b"), CatalogTable)
+    assert {name: session.conf.get(name) for name in entries} == entries
+    assert isinstance(Settings({**entries, "spark.tableferry.merge": "true"}).table(session, "a/b"), MergedTable)
+
+
+@pytest.mark.parametrize("overwrite", Overwrite)
+def test_merge_statement_resolves_up_to_the_table_format(spark, tmp_path, overwrite):
+    """No format that can merge ships with Spark, so a statement that is right gets as far as this."""
+    name = f"merged_{overwrite}"
+    frame(spark, f"{SCHEMA}, note STRING", [(1, 1, "a")]).write.option("path", str(tmp_path / name)).saveAsTable(name)
+    table, rule = MergedTable(spark, f"default/{name}", keys=["id"]), UpsertRule(["ver"], overwrite)
+    with pytest.raises(Refused, match="null in the key"):
+        table.upsert(frame(spark, SCHEMA, [(None, 2)]), rule)
+    with pytest.raises(Exception, match="does not support MERGE INTO"):
+        table.upsert(frame(spark, SCHEMA, [(1, 2)]), rule)
+
+
 def recording_connector():
     """A connector that notes what it is given in the folder that its address names."""
 

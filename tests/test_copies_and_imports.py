@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tableferry import Ledger, Overwrite, ParquetTable, Refused, Route, UpsertRule, import_table, read_folder
 from tableferry.jobs import copies, imports
 from tableferry.jobs.text_import import TextReport, TextRows
+from tableferry.jobs.transfer import export_resumable
 from tableferry.queries import imports as import_queries
 from tests.support import bag, data_files, frame, utc, write_tables
 
@@ -75,6 +76,25 @@ def test_incremental_copy_into_an_empty_table_moves_everything(table, ledger, tm
     assert copies.copy_incremental(route, "ver", ledger).rows_imported == 1
 
 
+def test_resumed_export_keeps_its_ranges_and_finished_files(spark, table, ledger, tmp_path, monkeypatch):
+    rows, folder = [(key, 1, "a") for key in range(12)], tmp_path / "out"
+    source = table("source", rows, pieces=2)
+    assert export_resumable(source, str(folder), ledger, 3, "id <> 0", at_most=1).rows_written == 2
+    finished = data_files(folder)
+    stop_before_recording(monkeypatch, ledger)
+    with pytest.raises(Stop):
+        export_resumable(source, str(folder), ledger, 3, "id <> 0")
+    assert not (folder / "_SUCCESS").exists()
+
+    newer = [(key, 2, "b") for key in range(100, 200)]
+    source.upsert(frame(spark, SCHEMA, newer))
+    assert export_resumable(source, str(folder), ledger, 3, "id <> 0").rows_written == 111
+    assert bag(read_folder(spark, str(folder)).drop("range_no")) == bag(rows[1:] + newer)
+    assert finished < data_files(folder) and (folder / "_SUCCESS").exists()
+    with pytest.raises(Refused, match="empty folder"):
+        export_resumable(source, str(folder), Ledger(spark, str(tmp_path / "other")), 3)
+
+
 def test_repair_moves_differences_once_and_deletes_nothing(table, tmp_path):
     source = [(1, 1, "same"), (2, 1, ""), (3, 1, "missing")]
     target = table("target", [source[0], (2, 1, None), (4, 1, "x")])

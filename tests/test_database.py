@@ -118,6 +118,14 @@ def test_time_that_the_jvm_zone_would_shift_is_refused(spark, new_table):
         zones.setDefault(original)
 
 
+@pytest.mark.parametrize("state, passes", [("40001", True), ("08006", True), ("23505", False)])
+def test_deadlock_and_lost_connection_count_as_passing_failures(spark, state, passes):
+    failure = spark._jvm.java.sql.SQLException("Raised by the test", state)
+    with pytest.raises(Exception) as raised:
+        spark._jvm.java.util.concurrent.CompletableFuture.failedFuture(failure).get()
+    assert is_transient(raised.value) == passes
+
+
 def test_unknown_table_is_refused_and_a_wrong_statement_is_not_retried(spark, url):
     table = DatabaseTable(spark, url, "no_such/table")
     with pytest.raises(Refused, match="no table"):

@@ -4,12 +4,13 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tableferry import ParquetTable, Refused, Route, WriteOptions, copy_table, export_table, read_folder
+from tableferry import ParquetTable, Refused, Route, UpsertRule, WriteOptions, copy_table, export_table, read_folder
 from tableferry.jobs import layouts
 from tableferry.jobs.layouts import DayChange
-from tableferry.jobs.transfer import export_rows
+from tableferry.jobs.transfer import export_rows, import_rows
 from tableferry.queries import exports
 from tableferry.sources.folders import read_subfolder
 from tests.support import bag, data_files, frame, utc, values, write_tables
@@ -67,6 +68,21 @@ def test_progress_is_reported_while_an_export_runs(spark, out, caplog):
     assert caplog.messages[-1] == f"Total rows written to {out}: 400"
 
 
+def test_work_of_a_task_that_is_run_again_is_written_and_counted_once(spark, tmp_path, out):
+    def fail_at_the_end_of_the_first_try(chunks):
+        yield from chunks
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("The executor was lost")
+
+    rows = spark.range(0, 90, numPartitions=3).selectExpr("id % 30 AS id", "id AS ver")
+    shaky = rows.mapInArrow(fail_at_the_end_of_the_first_try, rows.schema)
+    assert export_rows(shaky, out).rows_written == 90
+    assert bag(read_folder(spark, out)) == bag(rows)
+    table = ParquetTable(spark, str(tmp_path / "table"), ["id"]).create_if_absent(rows.schema)
+    assert import_rows(shaky, table, UpsertRule(["ver"])).rows_written == 90
+    assert bag(table.read()) == bag((key, 60 + key) for key in range(30))
+
+
 def test_every_type_survives_a_copy(spark, tmp_path, far_time_zone):
     schema = """id BIGINT, i8 TINYINT, flag BOOLEAN, f32 FLOAT, f64 DOUBLE, u64 DECIMAL(20, 0), text STRING, raw BINARY,
         day DATE, ts TIMESTAMP, ts_ntz TIMESTAMP_NTZ, span INTERVAL DAY TO SECOND, xs ARRAY<FLOAT>,
@@ -150,6 +166,14 @@ def test_refresh_touches_only_the_days_that_changed(spark, tmp_path, out, far_ti
     assert {change.action for change in layouts.refresh_days(frame(spark, schema, new), "dt", out)} == {"kept"}
 
 
+def test_archive_can_start_and_end_empty(spark, out):
+    rows = frame(spark, "id BIGINT, dt TIMESTAMP", [(1, utc("2026-01-01"))])
+    layouts.export_by_day(rows.limit(0), "dt", out)
+    for current, action in ((rows, "added"), (rows.limit(0), "removed")):
+        assert [change.action for change in layouts.refresh_days(current, "dt", out)] == [action]
+        assert bag(read_folder(spark, out).drop("dt_day")) == bag(current)
+
+
 def test_filter_on_the_day_opens_no_file_of_another_day(spark, tmp_path, out):
     rows = frame(spark, "id BIGINT, day DATE", [(1, date(2026, 1, 1)), (2, date(2026, 1, 2))])
     layouts.export_partitioned(rows, "day", out)

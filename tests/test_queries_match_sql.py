@@ -37,6 +37,7 @@ QUERIES_AND_SQL = {
     exports.export_filtered: exports.ACTIVE_SOURCE_ROWS_SQL,
     exports.export_restart: exports.FOLDER_BEFORE_AND_AFTER_RERUN_SQL,
     exports.export_catalog_path: exports.ROWS_BY_TABLE_PATH_SQL,
+    exports.export_resumable: exports.ALL_SOURCE_ROWS_SQL,
     exports.export_by_tenant: exports.TENANT_MANIFEST_SQL,
     exports.export_changed_days: exports.DAY_CHANGES_SQL,
     exports.export_sample: exports.SAMPLE_WITH_LINE_COUNTS_SQL,

@@ -37,6 +37,10 @@ def test_earlier_contents_come_back_if_the_new_ones_cannot_take_their_place(spar
     assert (folder / "file").read_bytes() == b"earlier"
 
 
+def test_neighbours_of_a_folder_at_the_root_stay_on_its_file_system(spark):
+    assert str(Location(spark, "file:/table").parent / ".staging-a:b") == "file:/.staging-a:b"
+
+
 def test_ledger_keeps_entries_in_order(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     assert ledger.entries() == [] and ledger.last() is None
