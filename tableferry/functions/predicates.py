@@ -10,19 +10,21 @@ from tableferry.functions.buckets import MICROS_PER_SECOND, SECONDS_PER_DAY
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
-def not_in(value: str, members: str) -> str:
+def not_in(value: str, members: str, members_repeat: bool = True) -> str:
     """``value NOT IN (members)``, with SQL's rules for nulls, for a list of any size.
 
     ``members`` is a query with one column. Spark runs ``NOT IN`` by sending the whole list to
-    every executor. This form is an ordinary anti join with the distinct members, plus one
-    aggregate that says whether the list is empty (null) or holds a null (true).
+    every executor. This form is an ordinary anti join, plus one aggregate that says whether the
+    list is empty (null) or holds a null (true).
+
+    Members that repeat are thinned out before the join. Say so if they are a key and do not: Spark
+    splits the rows of a hot ``value`` between tasks only in a join with nothing before it.
     """
     listed = f"({members}) AS listed(_member)"
-    return f"""(
-        coalesce((SELECT bool_or(_member IS NULL) FROM {listed}), false) = false
-        AND ({value} IS NOT NULL OR (SELECT bool_or(_member IS NULL) FROM {listed}) IS NULL)
-        AND NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT _member FROM {listed}) WHERE _member = {value})
-    )"""
+    has_null = f"(SELECT bool_or(_member IS NULL) FROM {listed})"
+    joined = f"(SELECT DISTINCT _member FROM {listed})" if members_repeat else listed
+    return f"""(NOT coalesce({has_null}, false) AND ({value} IS NOT NULL OR {has_null} IS NULL)
+        AND NOT EXISTS (SELECT 1 FROM {joined} WHERE _member = {value}))"""
 
 
 def above_mean(value: str, table: str, scale: int) -> str:

@@ -27,6 +27,7 @@ def pending_deliveries(rows: DataFrame, delivery: str, ledger: Ledger) -> list[s
     """The values of ``delivery``, such as days, that are not finished yet; ascending and as text."""
     finished = {name for entry in ledger.entries() for name in entry["deliveries"]}
     listed = rows.select(column(delivery)).distinct().select(column(delivery), column(delivery).cast("string"))
+    # One row per delivery is collected.
     deliveries = listed.collect()
     if any(name is None for _, name in deliveries):
         raise Refused(f"Some rows have no {delivery}, so they have no place in the order")

@@ -42,6 +42,7 @@ def export_even_files(
     first_ranks = [number * size + min(number, longer) for number in range(1, files)]
     block = key_blocks(spread, column(key))
     ranked = with_total_before(rows.select(column(key)), column(key), block, F.lit(1), "_rank")
+    # One key per file is collected.
     cuts = sorted(row[key] for row in ranked.where(F.col("_rank").isin(first_ranks)).collect())
     in_files = rows.repartitionById(files, range_number(column(key), cuts))
     return export_rows(in_files.sortWithinPartitions(column(key)), directory, options=options)
@@ -128,6 +129,7 @@ def refresh_days(
         .otherwise("rewritten")
     )
     compared = compare_checksums(old, new, day).select(column(day), action, "source_count", "target_count")
+    # One row per sub-folder is collected.
     changes = [DayChange(*row) for row in compared.collect()]
 
     def folder_names(*actions: str) -> list[str]:

@@ -68,8 +68,8 @@ def send_batches(
     would break a limit, and a row above the byte limit travels alone. With neither groups nor an
     order, every input partition is a group and nothing is shuffled. A long group's batches are sent
     by several tasks at once. Rows that tie in the order should be copies, for batches to come out
-    the same on every try. ``send`` must be safe to repeat, and raises ``TransientError`` to be given
-    the same batch again.
+    the same on every try. ``send`` must be safe to repeat, and is given the same batch again
+    after a ``TransientError``, ``ConnectionError`` or ``TimeoutError``.
 
     The ledger has the group's columns, ``lane``, ``batch_no``, ``row_count``, ``byte_count``,
     ``rows_so_far`` within the group, ``attempts``, and ``first_`` and ``last_`` of each order column.
@@ -185,7 +185,8 @@ class _Sender:
             self.send(Batch(rows, lane, number, attempt_no))
             return attempt_no
 
-        entry = {"lane": lane, "batch_no": number, "attempts": retrying(attempt, self.options)}
+        attempts = retrying(attempt, self.options, also_after=(ConnectionError, TimeoutError))
+        entry = {"lane": lane, "batch_no": number, "attempts": attempts}
         entry |= {"row_count": batch.num_rows, "rows_so_far": rows_so_far}
         entry["byte_count"] = int(batch[SIZE].to_numpy().sum())
         entry |= {name: batch[name][0].as_py() for name in self.group_by}

@@ -1,6 +1,6 @@
 """What an import would do, worked out without writing anything.
 
-``version`` numbers the writes: a greater one is later, and rows of equal version are copies.
+``version`` is a whole number for each write: a greater one is later, and rows of equal version are copies.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.columns import any_null, column, columns, member
 from tableferry.operators.compare import row_differs, side_by_side
-from tableferry.operators.joins import lookup
+from tableferry.operators.ordering import key_blocks
 from tableferry.operators.upsert import COPIES, accepted_rows, conform, latest_per_key
 from tableferry.options import UpsertRule
+from tableferry.plans.splits import KeySpread
 
 KEY_EFFECTS = ("insert", "unchanged", "downgrade", "update", "untouched")
 UNDO_ACTION, RESTORE, DELETE = "undo_action", "restore", "delete"
@@ -61,26 +62,45 @@ def key_conflicts(incoming: DataFrame, keys: Sequence[str], version: str, delive
     """The keys that arrive in several versions, for which the order of writing decides the result.
 
     Returns the keys with ``row_count, ver_count, first_ver, last_ver, day_count`` (deliveries) and
-    ``late_vers``, the versions that came in a later delivery than a greater one. The only window
-    runs over a key's deliveries, not over its rows, of which a hot key has too many.
+    ``late_vers``, the versions that came in a later delivery than a greater one.
+
+    A hot key has too many versions for one window. So each block of versions is looked at alone,
+    and a second window, over a key's blocks, adds what the later blocks show to be late.
     """
-    keyed = incoming.where(~any_null(keys))
-    writes = keyed.groupBy(*columns([*keys, delivery, version])).agg(F.count(F.lit(1)).alias(COPIES))
-    per_delivery = writes.groupBy(*columns([*keys, delivery])).agg(F.max(column(version)).alias("_greatest"))
-    earlier = Window.partitionBy(*columns(keys)).orderBy(column(delivery)).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_delivery.select(
-        *columns([*keys, delivery]), "_greatest", F.max("_greatest").over(earlier).alias("_greatest_before")
+    keyed = incoming.where(~any_null(keys)).select(
+        F.struct(*columns(keys)).alias("key"), column(version).alias("ver"), column(delivery).alias("day")
+    )
+    writes = keyed.groupBy("key", "ver", "day").agg(F.count(F.lit(1)).alias("copies"))
+    blocked = writes.withColumn("block", key_blocks(KeySpread.of(keyed, F.col("ver")), F.col("ver")))
+    greater_versions = Window.partitionBy("key", "block").orderBy(F.desc("ver"))
+    greater_versions = greater_versions.rowsBetween(Window.unboundedPreceding, -1)
+    later_blocks = Window.partitionBy("key").orderBy(F.desc("block")).rangeBetween(Window.unboundedPreceding, -1)
+
+    stretches = (
+        blocked.withColumn("is_late", F.col("day") > F.min("day").over(greater_versions))
+        .groupBy("key", "block", "day")
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.count(F.lit(1)).alias("vers"),
+            F.min("ver").alias("first"),
+            F.max("ver").alias("last"),
+            F.count_if("is_late").alias("late"),
+        )
     )
-    marked = lookup(writes, marks, [*keys, delivery], "inner", [version])
-    per_key = marked.groupBy(*columns(keys)).agg(
-        F.sum(COPIES).alias("row_count"),
-        F.count(F.lit(1)).alias("ver_count"),
-        F.min(column(version)).alias("first_ver"),
-        F.max(column(version)).alias("last_ver"),
-        F.count_if(column(version) == F.col("_greatest")).alias("day_count"),
-        F.count_if(column(version) < F.col("_greatest_before")).alias("late_vers"),
+    late = F.when(F.col("day") > F.min("day").over(later_blocks), F.col("vers")).otherwise(F.col("late"))
+    per_key = (
+        stretches.withColumn("late", late)
+        .groupBy("key")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("vers").alias("ver_count"),
+            F.min("first").alias("first_ver"),
+            F.max("last").alias("last_ver"),
+            F.count_distinct("day").alias("day_count"),
+            F.sum("late").alias("late_vers"),
+        )
     )
-    return per_key.where(F.col("ver_count") > 1)
+    return per_key.where(F.col("ver_count") > 1).select("key.*", *per_key.columns[1:])
 
 
 def undo_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], rule: UpsertRule) -> DataFrame:

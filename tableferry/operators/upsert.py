@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +76,7 @@ def one_row_per_key(rows: DataFrame, keys: Sequence[str], rule: UpsertRule) -> D
     return latest_per_key(rows, keys, rule)
 
 
-def accepted_rows(
-    winners: DataFrame, stored: DataFrame, keys: Sequence[str], rule: UpsertRule
-) -> DataFrame:
+def accepted_rows(winners: DataFrame, stored: DataFrame, keys: Sequence[str], rule: UpsertRule) -> DataFrame:
     """The winners that ``rule`` lets into the table, as whole rows.
 
     A column that the input lacks keeps its stored value, and is null for a new key. Both sides
@@ -100,9 +99,7 @@ def accepted_rows(
     return met.select(*columns(winners.columns), *kept_values)
 
 
-def upsert(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], rule: UpsertRule = UpsertRule()
-) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], rule: UpsertRule = UpsertRule()) -> DataFrame:
     """What ``stored`` becomes when ``incoming`` is upserted into it. Nothing is written."""
     winners = latest_per_key(conform(incoming, stored.schema, keys, rule), keys, rule)
     accepted = accepted_rows(winners, stored, keys, rule).drop(COPIES)
@@ -110,48 +107,39 @@ def upsert(
     return kept.unionByName(accepted).select(*columns(stored.columns))
 
 
-def fold_writes(
-    stored: DataFrame, inputs: Sequence[DataFrame], keys: Sequence[str], rule: UpsertRule
-) -> DataFrame:
+def fold_writes(stored: DataFrame, inputs: Sequence[DataFrame], keys: Sequence[str], rule: UpsertRule) -> DataFrame:
     """The whole rows that result from applying inputs of different columns one row at a time.
 
     Rows apply in the order of ``rule.order_by``, and on a tie those with fewer columns last, since
     a patch amends the write it belongs to. Each column therefore takes its value from the last
     row that has the column, else from the stored row, and one aggregate finds all of those.
     """
-    widest_first = sorted(
-        (conform(rows, stored.schema, keys, rule) for rows in inputs),
-        key=lambda rows: (-len(stored_fields(rows, rule)), rows.columns),
-    )
-    values = [name for name in stored.columns if name not in keys]
-
-    def as_writes(number: int, rows: DataFrame) -> DataFrame:
-        fields = stored_fields(rows, rule)
-        rank = F.struct(
-            *columns(rule.order_by), F.lit(number).alias("_input"), row_hash(fields).alias("_tie")
-        )
-        row = F.struct(*columns(field.name for field in fields))
-        return rows.select(*columns(keys), F.struct(rank.alias("rank"), row.alias("row")).alias(f"_{number}"))
-
-    writes = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (as_writes(number, rows) for number, rows in enumerate(widest_first)),
-    )
+    fitted = [conform(rows, stored.schema, keys, rule) for rows in inputs]
+    fitted.sort(key=lambda rows: (-len(stored_fields(rows, rule)), rows.columns))
+    # Each input's rows travel in a struct column of their own, which is null in the other inputs' rows.
+    slots = {f"_input_{number}": rows for number, rows in enumerate(fitted)}
+
+    def packed(number: int, slot: str) -> DataFrame:
+        fields = stored_fields(slots[slot], rule)
+        rank = F.struct(*columns(rule.order_by), F.lit(number).alias("_number"), row_hash(fields).alias("_tie"))
+        write = F.struct(rank.alias("_rank"), *columns(field.name for field in fields))
+        return slots[slot].select(*columns(keys), write.alias(slot))
+
+    writes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), starmap(packed, enumerate(slots)))
     last_writes = writes.groupBy(*columns(keys)).agg(
-        *[F.max_by(f"_{n}", F.col(f"_{n}.rank")).alias(f"_{n}") for n in range(len(widest_first))],
-        F.count(F.lit(1)).alias(COPIES),
+        *[F.max_by(slot, member(slot, "_rank")).alias(slot) for slot in slots], F.count(F.lit(1)).alias(COPIES)
     )
 
     def final_value(name: str) -> Column:
-        having = [F.col(f"_{n}") for n, rows in enumerate(widest_first) if name in rows.columns]
-        last_rank = F.array_max(F.array(*[write["rank"] for write in having])) if having else None
+        setters = [slot for slot, rows in slots.items() if name in rows.columns and name not in rule.ignore]
+        ranks = F.array(*[member(slot, "_rank") for slot in setters])
         value = column(name)
-        for write in having:
-            value = F.when(write["rank"] == last_rank, write["row"][name]).otherwise(value)
+        for slot in setters:
+            value = F.when(member(slot, "_rank") == F.array_max(ranks), member(slot, name)).otherwise(value)
         return value.alias(name)
 
-    met = last_writes.join(stored, list(keys), "left")
-    return met.select(*columns(keys), *map(final_value, values), COPIES)
+    values = [final_value(name) for name in stored.columns if name not in keys]
+    return last_writes.join(stored, list(keys), "left").select(*columns(keys), *values, COPIES)
 
 
 def _is_repeatable(rows: DataFrame) -> bool:

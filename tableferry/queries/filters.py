@@ -110,7 +110,8 @@ UNION ALL SELECT 'leaves_with_nulls', * FROM source_rows WHERE id NOT IN (SELECT
 
 def filter_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three exports by ``NOT IN``; a single null in the last one's list leaves its folder empty."""
-    not_basic = predicates.not_in("source.tenant_id", "SELECT tenant_id FROM tenants WHERE tier = 'basic'")
+    basic_tenants = "SELECT tenant_id FROM tenants WHERE tier = 'basic'"
+    not_basic = predicates.not_in("source.tenant_id", basic_tenants, members_repeat=False)
     filters = {
         "not_basic": _naming(spark, data_dir, not_basic, "tenants"),
         "leaves": predicates.not_in("source.id", "SELECT parent_id FROM source WHERE parent_id IS NOT NULL"),

@@ -25,38 +25,40 @@ TRANSIENT_JAVA_ERRORS = {
 }
 # SQLSTATE classes for a lost connection and for a transaction that was rolled back.
 TRANSIENT_SQL_STATES = ("08", "40")
-# What Spark says when it gives up on a stage because machines kept disappearing.
-LOST_EXECUTOR_MESSAGES = ("ExecutorLostFailure", "FetchFailedException")
+# What Spark says when it gives up on a stage because the machines with its input kept disappearing.
+LOST_INPUT_MESSAGE = "FetchFailedException"
 
 
 def is_transient(error: BaseException) -> bool:
     """Whether the same write has a chance of succeeding later."""
-    if getattr(error, "is_transient", False) or isinstance(error, (ConnectionError, TimeoutError)):
+    if getattr(error, "is_transient", False) or any(s.startswith(TRANSIENT_SQL_STATES) for s in sql_states(error)):
         return True
-    for cause in _java_causes(error):
-        classes = set(_class_names(cause))
-        if classes & TRANSIENT_JAVA_ERRORS:
-            return True
-        if "java.sql.SQLException" in classes:
-            if (cause.getSQLState() or "").startswith(TRANSIENT_SQL_STATES):
-                return True
-        if any(text in (cause.getMessage() or "") for text in LOST_EXECUTOR_MESSAGES):
-            return True
-    return False
-
-
-def retrying(write: Callable[[int], Result], options: WriteOptions) -> Result:
+    return any(
+        TRANSIENT_JAVA_ERRORS.intersection(_class_names(cause)) or LOST_INPUT_MESSAGE in (cause.getMessage() or "")
+        for cause in _java_causes(error)
+    )
+
+
+def sql_states(error: BaseException) -> list[str]:
+    """The SQLSTATE codes of the database errors that led to ``error``."""
+    causes = [cause for cause in _java_causes(error) if "java.sql.SQLException" in _class_names(cause)]
+    return [cause.getSQLState() or "" for cause in causes]
+
+
+def retrying(
+    write: Callable[[int], Result], options: WriteOptions, also_after: tuple[type[Exception], ...] = ()
+) -> Result:
     """Call ``write(attempt)``, counting from 1, until it succeeds or the retries run out.
 
     Pauses double and are jittered, so that many tasks do not hit a recovering sink at once.
-    Errors that are not transient are raised straight away.
+    Errors that are neither transient nor among ``also_after`` are raised straight away.
     """
     pause = options.first_pause_seconds
     for attempt in itertools.count(1):
         try:
             return write(attempt)
         except Exception as error:
-            if attempt > options.retries or not is_transient(error):
+            if attempt > options.retries or not (isinstance(error, also_after) or is_transient(error)):
                 raise
             logging.getLogger(__name__).info("Attempt %d failed and is repeated: %s", attempt, error)
         time.sleep(pause * random.uniform(0.5, 1.0))

@@ -45,9 +45,7 @@ class UpsertingTable(Table):
     the winner and spares the store a hot key's many writes.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, keys: Sequence[str], settings: Mapping[str, str] | None
-    ):
+    def __init__(self, spark: SparkSession, name: str, keys: Sequence[str], settings: Mapping[str, str] | None):
         super().__init__(spark, name, keys)
         self._settings = dict(settings or {})
 
@@ -57,9 +55,7 @@ class UpsertingTable(Table):
         except AnalysisException as error:
             raise Refused(f"Cannot read {self.name}: {first_line(error)}") from error
 
-    def upsert(
-        self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()
-    ) -> int:
+    def upsert(self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()) -> int:
         if self._given_keys or rule.order_by or rule.overwrite != Overwrite.ALWAYS:
             rows = self._accepted(rows, rule)
         else:

@@ -23,7 +23,7 @@ from tableferry.functions.columns import any_of, column, quoted, row_bytes
 from tableferry.operators.upsert import COPIES, conform, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
 from tableferry.plans.splits import KeySpread
-from tableferry.retry import is_transient, retrying
+from tableferry.retry import is_transient, retrying, sql_states
 from tableferry.sources.table import (
     RANGE_NO,
     Table,
@@ -37,6 +37,7 @@ from tableferry.storage.scratch import scratch_space
 
 # Databases cannot index text of unlimited length, which is what Spark creates by default.
 TEXT_KEY_TYPE = "VARCHAR(1024)"
+DUPLICATE_KEY_STATE = "23505"
 PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
@@ -92,12 +93,16 @@ class DatabaseTable(Table):
         """Make the table, with its primary key, from ``rows``, whose keys must be unique."""
         self._create_empty(rows.schema)
         widest = rows.agg(F.max(row_bytes(rows.schema))).first()[0]
-        self._insert(rows, self._sql_name, options.rows_per_batch(widest or 0))
+        try:
+            self._insert(rows, self._sql_name, options.rows_per_batch(widest or 0))
+        except Exception as error:
+            # A task that is run again after it had committed collides with its own rows.
+            if not is_transient(error) and DUPLICATE_KEY_STATE not in sql_states(error):
+                raise
+            self.upsert(rows, options=options)
         return self
 
-    def upsert(
-        self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()
-    ) -> int:
+    def upsert(self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()) -> int:
         """See :meth:`Table.upsert`. A table that does not exist is created from the input.
 
         The executors insert one row per key into a staging table, in batches within the limits,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import nullcontext
 from urllib.parse import unquote, urlsplit
@@ -40,9 +41,10 @@ def read_by_schema(spark: SparkSession, *directories: str) -> list[DataFrame]:
     """The files in these folders, as one table for each set of columns among them.
 
     Merging the schemas instead would make a column that a file lacks look like a column of nulls.
-    The file footers are read on the executors.
+    The footers are read on the executors. Only the files' names come back, as for any Spark scan.
     """
-    files = spark.read.schema("_ INT").parquet(*directories).inputFiles()
+    unread = T.StructType().add("unread", T.IntegerType())
+    files = [file for directory in directories for file in read_folder(spark, directory, unread).inputFiles()]
     if not files:
         raise Refused(f"There are no Parquet files in {', '.join(directories)}")
     listing = spark.createDataFrame(pa.table({"file": files}))
@@ -53,9 +55,7 @@ def read_by_schema(spark: SparkSession, *directories: str) -> list[DataFrame]:
     return [spark.read.parquet(*paths) for paths in groups.values()]
 
 
-def write_folder(
-    rows: DataFrame, directory: str, partition_by: Sequence[str] = (), in_place: bool = False
-) -> int:
+def write_folder(rows: DataFrame, directory: str, partition_by: Sequence[str] = (), in_place: bool = False) -> int:
     """Replace the contents of ``directory`` with ``rows`` and return how many those are.
 
     The files are written beside the folder and take its place once all are complete, so a failed
@@ -78,10 +78,8 @@ def replace_partitions(rows: DataFrame, directory: str, partition_by: str) -> in
 
 def arrow_path(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path for a path as Spark spells it, for use inside tasks."""
-    scheme = urlsplit(path).scheme
-    if scheme in ("", "file"):
-        local = path.removeprefix("file:")
-        return pyarrow.fs.LocalFileSystem(), "/" + local.lstrip("/") if scheme else local
+    if urlsplit(path).scheme in ("", "file"):
+        return pyarrow.fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
     return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 

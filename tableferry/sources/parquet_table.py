@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,13 +96,13 @@ class ParquetTable(Table):
 
     def revise(self, rows: DataFrame, remove: Column | None = None, options: WriteOptions = WriteOptions()) -> None:
         """Store whole rows, at most one per key, but delete the keys of those that meet ``remove``."""
-        is_removal = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
+        copies = F.lit(1) if remove is None else F.when(remove, 0).otherwise(1)
 
         def attempt(_: int) -> None:
             layout = Pieces.open(self._folder).layout
-            marked = rows.select(*columns(layout.schema.names), is_removal.alias("_remove"), F.lit(1).alias(COPIES))
+            marked = rows.select(*columns(layout.schema.names), copies.alias(COPIES))
             with self._changing(marked, layout, options) as change:
-                change.rewrite(change.touched, change.rows, change.rows.where("NOT _remove").drop("_remove"))
+                change.rewrite(change.touched, change.rows, change.rows)
 
         retrying(attempt, options)
 
@@ -235,22 +235,31 @@ class _Change:
             rewritten = self.touched
         if rewritten:
             accepted = self._accepted(rewritten, rule)
-            self.rewrite(rewritten, self.rows if rule.overwrite == Overwrite.ALWAYS else accepted, accepted)
+            self.rewrite(rewritten, accepted, self.rows if rule.overwrite == Overwrite.ALWAYS else accepted)
         if appended := self.touched - rewritten:
             new_rows = gathered(self._accepted(appended, rule))
             self.added += self.pieces.append(new_rows, self.options, added=F.count(COPIES))["added"]
 
-    def rewrite(self, numbers: Collection[int], dropped: DataFrame, added: DataFrame) -> None:
-        """Rewrite these pieces without the keys of ``dropped`` and with the rows of ``added``.
+    def rewrite(self, numbers: Collection[int], changes: DataFrame, changed_keys: DataFrame) -> None:
+        """Rewrite these pieces with ``changes``: whole rows, of which those of 0 ``COPIES`` are deletions.
 
         If the keys are few enough to broadcast, stored rows pass from file to file unshuffled.
+        Otherwise one range shuffle both pairs them with their changes and lays out the new files,
+        where a join would scatter each piece over all tasks and need a second shuffle to gather it.
         """
         if not numbers:
             return
-        kept = self._stored_rows(numbers, dropped, "left_anti").withColumn(COPIES, F.lit(None).cast("long"))
-        merged = kept.unionByName(gathered(added)) if self._has_few_keys else gathered(kept.unionByName(added))
+        stored, keys = self.pieces.read(numbers), self.pieces.layout.keys
+        if self._has_few_keys:
+            kept = stored.join(self._keys_of(changed_keys), keys, "left_anti")
+            merged = gathered(changes).unionByName(kept, allowMissingColumns=True)
+        else:
+            place = columns([PIECE, *keys])
+            paired = changes.unionByName(stored, allowMissingColumns=True).repartitionByRange(*place)
+            change_first = Window.partitionBy(*place).orderBy(F.isnull(COPIES))
+            merged = paired.withColumn("_rank", F.row_number().over(change_first)).where("_rank = 1")
         counts = {"added": F.count(COPIES), "kept": F.count_if(F.isnull(COPIES))}
-        written = self.pieces.replace(numbers, merged, self.options, **counts)
+        written = self.pieces.replace(numbers, merged.where(f"NOT {COPIES} <=> 0"), self.options, **counts)
         self.added += written["added"]
         self.kept += written["kept"]
 
@@ -260,11 +269,12 @@ class _Change:
 
     def _pieces_holding(self, wanted: DataFrame) -> set[int]:
         """The pieces that already hold one of the wanted keys. Only key columns are read."""
-        return set(self._stored_rows(self.touched, wanted, "left_semi").agg(F.collect_set(PIECE)).first()[0])
+        hits = self.pieces.read(self.touched).join(self._keys_of(wanted), self.pieces.layout.keys, "left_semi")
+        return set(hits.agg(F.collect_set(PIECE)).first()[0])
 
-    def _stored_rows(self, numbers: Collection[int], matching: DataFrame, how: str) -> DataFrame:
-        keys = matching.select(*columns(self.pieces.layout.keys))
-        return self.pieces.read(numbers).join(F.broadcast(keys) if self._has_few_keys else keys, keys.columns, how)
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        keys = rows.select(*columns(self.pieces.layout.keys))
+        return F.broadcast(keys) if self._has_few_keys else keys
 
     @property
     def _has_few_keys(self) -> bool:

@@ -108,7 +108,7 @@ def test_groups_without_an_order_are_refused(spark, tmp_path):
 def test_only_the_failed_batch_is_sent_again_and_counted_once(spark, tmp_path):
     def shaky(batch):
         if batch.number == 2 and batch.attempt <= 2:
-            raise TransientError("Overloaded")
+            raise (TransientError if batch.attempt == 1 else ConnectionResetError)("Overloaded")
 
     rows, ledger = frame(spark, SCHEMA, [(1, ver, 1) for ver in range(6)]), str(tmp_path / "ledger")
     options = WriteOptions(max_rows=2, retries=2, first_pause_seconds=0)
@@ -131,5 +131,5 @@ def test_retries_run_out_and_a_permanent_error_gets_none(error, attempts):
         raise error
 
     with pytest.raises(error):
-        retrying(write, WriteOptions(retries=3, first_pause_seconds=0))
+        retrying(write, WriteOptions(retries=3, first_pause_seconds=0), also_after=(TimeoutError,))
     assert tried == list(range(1, attempts + 1))

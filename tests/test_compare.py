@@ -78,13 +78,22 @@ def test_each_incoming_row_gets_the_first_effect_that_applies(spark):
     assert bag(found) == bag([*effects.items(), ("untouched", 1)])
 
 
-def test_late_versions_are_those_behind_a_greater_one_of_an_earlier_delivery(spark, either_join):
+def test_late_versions_are_those_behind_a_greater_one_of_an_earlier_delivery(spark):
     landed = [(1, 5, 1), (1, 3, 1), (1, 4, 2), (1, 4, 2), (1, 9, 2), (1, 6, 3)]
     landed += [(2, 7, 1), (2, 7, 1), (None, 1, 1), (None, 2, 1)]
     conflicts = key_conflicts(frame(spark, "id BIGINT, ver BIGINT, day INT", landed), ["id"], "ver", "day")
     assert bag(conflicts) == bag([(1, 6, 5, 3, 9, 3, 2)])
 
 
+def test_late_versions_of_a_hot_key_are_found_across_blocks(spark):
+    noise = random.Random(2)
+    days = {ver: ver // 25 + noise.choice([0, 0, 0, 1, 4]) for ver in range(-100, 100)}
+    late = sum(any(newer > ver and days[newer] < day for newer in days) for ver, day in days.items())
+    landed = frame(spark, "a INT, b STRING, ver BIGINT, day INT", [(1, "x", *write) for write in days.items()])
+    expected = (1, "x", 200, 200, -100, 99, len(set(days.values())), late)
+    assert bag(key_conflicts(landed, ["a", "b"], "ver", "day")) == bag([expected])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
     rows = frame(spark, "owner INT, id INT", [(owner, n) for n, owner in enumerate([1] * 50 + [2, 3, None])])

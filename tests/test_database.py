@@ -80,6 +80,16 @@ def test_batches_stay_within_the_limits_and_doubled_staging_rows_are_retried(spa
     assert table_names(spark, url) == before
 
 
+def test_loading_survives_a_task_that_is_run_again_after_its_commit(spark, new_table, monkeypatch):
+    def commit_some_rows_first(table, rows, name, batch_rows):
+        monkeypatch.undo()
+        table._insert(rows.where("id = 1"), name, batch_rows)
+        table._insert(rows, name, batch_rows)
+
+    monkeypatch.setattr(DatabaseTable, "_insert", commit_some_rows_first)
+    assert bag(new_table(frame(spark, SCHEMA, ROWS[:4])).read()) == bag(ROWS[:4])
+
+
 def test_snapshot_is_of_one_instant_while_an_application_writes(spark, new_table, tmp_path):
     table = new_table(frame(spark, "id BIGINT, balance INT", [(key, 0) for key in range(60)]))
     with table.snapshot() as rows:

@@ -3,6 +3,7 @@ import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -119,6 +120,12 @@ def test_even_files_hold_consecutive_keys(spark, tmp_path, count):
     assert len(set(values(manifest, "file_name"))) == len(expected)
 
 
+def test_rows_within_even_files_are_in_key_order(spark, tmp_path, out):
+    layouts.export_even_files(frame(spark, "id BIGINT", [(key * 7 % 10,) for key in range(10)]), "id", out, files=3)
+    files = [pq.read_table(tmp_path / "out" / file)["id"].to_pylist() for file in sorted(data_files(tmp_path / "out"))]
+    assert files == [[0, 1, 2, 3], [4, 5, 6], [7, 8, 9]]
+
+
 def test_key_ranges_are_ordered_and_even_for_bunched_keys(spark, tmp_path):
     keys = [-(2**63), *range(-5, 20), *range(2**63 - 70, 2**63)]
     data = write_tables(tmp_path, source_rows=frame(spark, SCHEMA, [(key, "x") for key in keys]))

@@ -75,10 +75,11 @@ def test_filter_reaches_the_scan_and_adds_no_shuffle(spark, data_dir):
 
 
 @pytest.mark.parametrize("members", [[], [None], [1, 1], [1, None], [9]])
-def test_not_in_agrees_with_the_operator_but_broadcasts_nothing(spark, no_broadcast, members):
+@pytest.mark.parametrize("members_repeat", [True, False])
+def test_not_in_agrees_with_the_operator_but_broadcasts_nothing(spark, no_broadcast, members, members_repeat):
     rows = frame(spark, "id INT, v INT", [(0, None), (1, 1), (2, 2)])
     tables = {"members": frame(spark, "m INT", [(member,) for member in members])}
-    selected = select_rows(rows, Filter(predicates.not_in("source.v", "SELECT m FROM members"), tables))
+    selected = select_rows(rows, Filter(predicates.not_in("source.v", "SELECT m FROM members", members_repeat), tables))
     assert "Broadcast" not in plan(selected)
     assert values(selected, "id") == values(select_rows(rows, Filter("v NOT IN (SELECT m FROM members)", tables)), "id")
 

@@ -21,7 +21,7 @@ from tableferry import (
 )
 from tableferry.operators.upsert import one_row_per_key
 from tableferry.sources.pieces import Pieces
-from tests.support import bag, data_files, frame, plan, values
+from tests.support import bag, configured, data_files, frame, plan, values
 
 SCHEMA = "id BIGINT, note STRING"
 STORED = [(key, "stored") for key in range(0, 400, 10)]
@@ -48,6 +48,20 @@ def test_upsert_rewrites_only_the_pieces_of_its_keys(spark, table, folder, eithe
     assert bag(table.read()) == bag([(0, "new"), (395, "new"), *STORED[1:]])
 
 
+@pytest.mark.parametrize("threshold, shuffle", [("10MB", "hashpartitioning(key_piece"), ("-1", "rangepartitioning")])
+def test_rewrite_has_a_single_shuffle(spark, table, monkeypatch, threshold, shuffle):
+    def note_the_plan(pieces, numbers, rows, options, **measures):
+        plans.append(plan(rows))
+        return dict.fromkeys(measures, 0)
+
+    plans = []
+    monkeypatch.setattr(Pieces, "replace", note_the_plan)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        table.upsert(frame(spark, SCHEMA, [(0, "new"), (395, "new")]))
+    (rewrite,) = plans
+    assert rewrite.count(" Exchange ") == 1 and shuffle in rewrite
+
+
 def test_bulk_method_only_adds_files_where_no_row_is_replaced(spark, table, folder, either_join):
     before = data_files(folder)
     table.upsert(frame(spark, SCHEMA, [(0, "new"), (5, "new"), (395, "new")]), options=WriteOptions(Method.BULK_UPSERT))
@@ -76,7 +90,7 @@ def test_row_groups_obey_the_batch_limits(spark, folder):
     assert max(group.total_byte_size for group in groups) <= 20_000
 
 
-def test_deleting_all_rows_of_a_piece(spark, table):
+def test_deleting_all_rows_of_a_piece(spark, table, either_join):
     changes = frame(spark, f"{SCHEMA}, gone BOOLEAN", [(key, "kept", key < 200) for key, _ in STORED[:21]])
     table.revise(changes, F.col("gone"))
     assert bag(table.read()) == bag([(200, "kept"), *STORED[21:]])
