@@ -108,15 +108,17 @@ def _ordered_segments(
     if group_by:
         lane = F.to_json(F.struct(*columns(group_by)), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     block_rows = max(1, segment_rows // options.max_rows) * options.max_rows
-    lanes = sized.groupBy(*columns(group_by)).agg(F.count(F.lit(1)).alias("_rows"), F.max(SIZE).alias(SIZE))
-    longest, widest = lanes.agg(F.max("_rows"), F.max(SIZE)).first()
+    lengths = sized.groupBy(*columns(group_by)).agg(F.count(F.lit(1)).alias("_rows"))
+    longest = lengths.agg(F.max("_rows")).first()[0]
     if (longest or 0) <= block_rows:
         whole_lanes = _one_segment_per_lane(sized.withColumn(LANE, lane)).repartition(LANE)
         return whole_lanes.sortWithinPartitions(LANE, *columns(order_by))
 
-    placed = with_positions(sized, group_by, order_by, scratch).withColumn(LANE, lane)
+    numbered = with_positions(sized, group_by, order_by, scratch, widest=F.max(SIZE))
+    placed = numbered.rows.withColumn(LANE, lane)
     block = floor_div(F.col(POSITION), block_rows)
-    if widest * options.max_rows <= options.max_bytes:
+    if numbered.measured["widest"] * options.max_rows <= options.max_bytes:
+        # Only the row limit can close a batch, so every block begins with one.
         segments = placed.withColumns(
             {ROWS_BEFORE: block * block_rows, BATCHES_BEFORE: block * (block_rows // options.max_rows)}
         )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tableferry.functions.buckets import range_number
 from tableferry.functions.columns import columns
 from tableferry.operators.joins import join_with_nulls
 from tableferry.plans.splits import KeySpread
-from tableferry.storage.scratch import Scratch
+from tableferry.storage.scratch import Scratch, Staged
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -51,18 +52,20 @@ def with_total_before(rows: DataFrame, key: Column, block: Column, value: Column
 
 
 def with_positions(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], scratch: Scratch
-) -> DataFrame:
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], scratch: Scratch, **measures: Column
+) -> Staged:
     """Add ``POSITION``: each row's place in its group, from 0, in the order of ``order_by``.
 
     Rows are sorted in range partitions, which split a hot group like any other stretch, and a run of
     equal rows by the input partitions that they come from. The sorted rows are written down because
-    the ranges come from a sample, and would be different ones if Spark had to sort again.
+    the ranges come from a sample, and would be different ones if Spark had to sort again. The
+    aggregates ``measures`` are computed on the way.
     """
     order = columns([*group_by, *order_by])
     ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
     in_order = ranges.sortWithinPartitions(*order).withColumn("_serial", F.monotonically_increasing_id())
-    numbered = scratch.stage(in_order).rows.withColumn(BLOCK, F.shiftright("_serial", ROW_BITS))
+    staged = scratch.stage(in_order, **measures)
+    numbered = staged.rows.withColumn(BLOCK, F.shiftright("_serial", ROW_BITS))
 
     earlier_blocks = Window.partitionBy(*columns(group_by)).orderBy(BLOCK)
     earlier_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, -1)
@@ -72,4 +75,5 @@ def with_positions(
     shift = F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)) - F.col("_first")
     shifts = stretches.select(BLOCK, *columns(group_by), shift.alias("_shift"))
     placed = join_with_nulls(numbered, shifts, [BLOCK, *group_by])
-    return placed.select(*columns(rows.columns), (F.col("_serial") + F.col("_shift")).alias(POSITION))
+    position = (F.col("_serial") + F.col("_shift")).alias(POSITION)
+    return replace(staged, rows=placed.select(*columns(rows.columns), position))

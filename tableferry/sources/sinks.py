@@ -18,7 +18,8 @@ from tableferry.sources.folders import arrow_path
 class FolderSink:
     """Stores each batch as one Parquet file in ``directory``, which all executors must reach.
 
-    The file is named after the batch, so a batch that is sent again replaces itself.
+    The file is named after the batch, so a batch that is sent again replaces itself. Give each
+    job a folder of its own.
     """
 
     directory: str

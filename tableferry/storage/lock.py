@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import random
 import threading
 import time
@@ -10,7 +11,10 @@ from contextlib import contextmanager
 
 from tableferry.storage.files import Location
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 120.0
+FIRST_WAIT_SECONDS = 0.05
 LONGEST_WAIT_SECONDS = 5.0
 
 
@@ -23,7 +27,7 @@ def writer_lock(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Itera
     that died is ignored after ``lease_seconds``.
     """
     tickets = folder.parent / f".writers-{folder.name}"
-    wait = 0.05
+    wait = FIRST_WAIT_SECONDS
     while True:
         with tickets.temporary_child("ticket-") as ticket:
             ticket.write_text("")
@@ -31,6 +35,8 @@ def writer_lock(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Itera
                 with _kept_fresh(ticket, lease_seconds / 4):
                     yield
                 return
+        if wait == FIRST_WAIT_SECONDS:
+            log.info("Waiting for another writer of %s", folder)
         time.sleep(random.uniform(0, wait))
         wait = min(1.5 * wait, LONGEST_WAIT_SECONDS)
 

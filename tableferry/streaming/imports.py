@@ -97,9 +97,9 @@ class ChildImport:
         newer = UpsertRule([self.version], Overwrite.IF_NEWER)
         candidates = waiting.read().unionByName(batch.where("NOT _is_parent").drop("_is_parent"))
         latest = latest_per_key(candidates, keys, newer).drop(COPIES)
-        judged = lookup(latest, known.read().withColumn("_is_due", F.lit(True)), [self.link], "left", keys)
+        marked = lookup(latest, known.read().withColumn("_is_due", F.lit(True)), [self.link], "left", keys)
         is_due = F.col("_is_due").isNotNull()
         with scratch_space(self.table.spark) as scratch:
-            lines = scratch.stage(judged).rows
+            lines = scratch.stage(marked).rows
             import_rows(lines.where(is_due).select(*columns(latest.columns)), self.table, newer, self.options)
             waiting.revise(lines, is_due, self.options)

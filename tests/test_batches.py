@@ -61,8 +61,8 @@ def test_batch_ends_agree_with_packing_row_by_row(sizes, max_rows):
 
 @pytest.mark.parametrize(
     "max_bytes, segment_rows",
-    [(100, 100_000), (UNLIMITED_BYTES, 20), (100, 200), (100, 5)],
-    ids=["short groups", "long groups by rows", "long groups by bytes", "chained over three levels"],
+    [(100, 100_000), (UNLIMITED_BYTES, 20), (700, 20), (100, 200), (100, 5)],
+    ids=["short groups", "long by rows", "long with room for any five", "long by bytes", "chained over three levels"],
 )
 def test_ledger_and_sink_match_packing_row_by_row(spark, tmp_path, max_bytes, segment_rows):
     noise = random.Random(segment_rows)

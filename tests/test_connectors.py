@@ -31,7 +31,7 @@ SCHEMA = "id BIGINT, ver BIGINT"
     [
         ("table_in_root", ["table_in_root"]),
         ("myschema/mytable", ["myschema", "mytable"]),
-        ("mydb.myschema.mytable", ["mydb", "myschema", "mytable"]),
+        ("shop.sales.orders", ["shop", "sales", "orders"]),
         ("/my-schema/v1.2", ["my-schema", "v1.2"]),
     ],
 )

@@ -66,6 +66,19 @@ def test_history_holds_each_write_once(spark, inbox, run, tmp_path):
     assert bag(read_folder(spark, history)) == bag([(1, 2**62, "a"), (1, 2**62 + 1, "b"), (2, 1, "late")])
 
 
+def test_job_with_an_interval_keeps_following_the_inbox(spark, inbox, tmp_path):
+    files, history = inbox(SCHEMA), str(tmp_path / "history")
+    query = stream_history(files.stream(), history, "ver", Run(str(tmp_path / "checkpoint"), "100 milliseconds"))
+    try:
+        for ver in (1, 2):
+            files.receive((1, ver, None))
+            query.processAllAvailable()
+            assert read_folder(spark, history).count() == ver
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_zones_are_kept_exactly_as_spelled(spark, inbox, run, tmp_path, either_join):
     zones = ["north", "north ", "North", "", "007", "a/b=%2F+ü", "__HIVE_DEFAULT_PARTITION__", None]
     owners, files = frame(spark, "owner INT, zone STRING", enumerate(zones)), inbox("id INT, owner INT")
