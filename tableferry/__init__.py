@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from tableferry.errors import Refused, TransferError, TransientError
+from tableferry.errors import Incomplete, Refused, TransferError, TransientError
 from tableferry.jobs.copies import Route, copy_table
 from tableferry.jobs.sending import write_batches
 from tableferry.jobs.transfer import Transfer, export_snapshot, export_table, import_table, run_transfer
@@ -24,6 +24,7 @@ __all__ = [
     "ConnectorTable",
     "DatabaseTable",
     "Filter",
+    "Incomplete",
     "Ledger",
     "MergedTable",
     "Method",

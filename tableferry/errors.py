@@ -14,3 +14,7 @@ class TransientError(TransferError):
 
     # Retries go by this mark, not by the class: a task may hold a shipped and an installed copy of it.
     is_transient = True
+
+
+class Incomplete(TransferError):
+    """Some batches of a write failed for good. The others have taken effect, and a rerun delivers the rest."""

@@ -8,6 +8,8 @@ from __future__ import annotations
 from tableferry.functions.buckets import MICROS_PER_SECOND, SECONDS_PER_DAY
 
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
+# In JSON: everything up to the next number that is not inside a string, and that number.
+NEXT_JSON_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
 def not_in(value: str, members: str, members_repeat: bool = True) -> str:
@@ -58,10 +60,22 @@ def json_object_where(text: str, members: str, condition: str) -> str:
         AND exists(array(get(pair, 0)), doc -> {condition}))"""
 
 
-def json_number(member: str) -> str:
-    """The value of a ``VARIANT`` member if it is a number, else null; ``"3"`` is not a number."""
-    return f"""(CASE WHEN schema_of_variant({member}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'
-        THEN try_variant_get({member}, '$', 'double') END)"""
+def json_number_at_least(text: str, member: str, bound: int) -> str:
+    """Whether a member of the JSON object ``text`` is a number of at least ``bound``, which is positive.
+
+    ``"3"`` is not a number. The member is read twice. As a variant it tells its type, but an earlier value
+    stands if the last cannot become one. With all numbers put in quotes it is always the last, and keeps all
+    its digits, which decide where the nearest double is the bound itself.
+    """
+    digits = f"regexp_replace(replace(doc.`{member}`, '.', ''), '^0+|[eE].*', '')"
+    wanted = str(bound).rstrip("0")
+    is_not_below = f"{digits} >= '{wanted}'" + (f" AND {digits} < '9'" if wanted == "1" else "")
+    value = f"try_cast(doc.`{member}` AS DOUBLE)"
+    in_quotes = f"""regexp_replace({text}, r'{NEXT_JSON_NUMBER}', '$1"$2"')"""
+    large = f"{value} > {bound} OR {value} = {bound} AND {is_not_below}"
+    is_large = json_object_where(in_quotes, f"`{member}` STRING", large)
+    kind = f"schema_of_variant(doc.`{member}`) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    return f"({is_large} AND {json_object_where(text, f'`{member}` VARIANT', kind)})"
 
 
 def utc_weekday(instant: str) -> str:

@@ -77,12 +77,13 @@ def import_mixed(
     """Import files that have different columns, each row setting only those of its own file.
 
     Rows apply in the order of ``rule.order_by``, whatever is stored. Columns that no row sets are
-    read from the table first, so other writers must not change the same keys meanwhile.
+    read from the table first, under :meth:`Table.exclusive`.
     """
     if rule.overwrite != Overwrite.ALWAYS:
         raise Refused("Files with different columns can only be imported over the stored rows")
     inputs = [select_rows(rows, where) for rows in read_by_schema(table.spark, *directories)]
-    return import_rows(fold_writes(table.read(), inputs, table.keys, rule), table, options=options)
+    with table.exclusive():
+        return import_rows(fold_writes(table.read(), inputs, table.keys, rule), table, options=options)
 
 
 def import_with_undo(
@@ -97,9 +98,10 @@ def import_with_undo(
     Give each import a folder of its own. One that exists is kept, as that of an earlier try which
     may have changed the table already.
     """
-    if not Location(table.spark, undo_directory).exists():
-        export_rows(undo_rows(rows, table.read(), table.keys, rule), undo_directory, options=options)
-    return import_rows(rows, table, rule, options)
+    with table.exclusive():
+        if not Location(table.spark, undo_directory).exists():
+            export_rows(undo_rows(rows, table.read(), table.keys, rule), undo_directory, options=options)
+        return import_rows(rows, table, rule, options)
 
 
 def undo_import(table: ParquetTable, undo_directory: str, options: WriteOptions = WriteOptions()) -> None:

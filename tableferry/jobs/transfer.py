@@ -13,7 +13,7 @@ from tableferry.operators.filters import Where, select_rows
 from tableferry.options import UpsertRule, WriteOptions
 from tableferry.progress import RowCounter, WriteReport
 from tableferry.settings import Settings
-from tableferry.sources.folders import read_folder, write_folder
+from tableferry.sources.folders import read_uniform_folder, write_folder
 from tableferry.sources.table import RANGE_NO, Table
 from tableferry.storage.files import Location
 from tableferry.storage.ledger import Ledger
@@ -96,7 +96,7 @@ def import_rows(
 ) -> WriteReport:
     """Upsert ``rows`` into ``table``, reporting progress on the way."""
     with RowCounter(table.spark, table.name, options.report_seconds) as counter:
-        return counter.finish(table.upsert(rows, rule, options))
+        return counter.finish(table.upsert(rows, rule, options, counter.delivered))
 
 
 def import_table(
@@ -109,9 +109,9 @@ def import_table(
     """Upsert the rows of a Parquet folder that pass the filter into ``table``.
 
     The filter applies to incoming rows only, and before ``rule``. Folder, filter, columns and keys
-    are all checked before the table changes.
+    are all checked before the table changes, and so is that the folder's files agree in their columns.
     """
-    return import_rows(select_rows(read_folder(table.spark, directory), where), table, rule, options)
+    return import_rows(select_rows(read_uniform_folder(table.spark, directory), where), table, rule, options)
 
 
 @dataclass(frozen=True)

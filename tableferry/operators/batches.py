@@ -1,6 +1,10 @@
 """Handing rows to a caller's sink in batches limited by rows and bytes, with retries.
 
 Batches are cut and sent on the executors. What comes back is a ledger with one row per batch.
+
+A group's batches take effect in their order, however long the group is. They are always cut in parallel.
+A :class:`StagingSink` also receives them in parallel, and applies them when the group is committed. A plain
+function applies each batch at once, so it gets a group's batches one after the other, a segment per task.
 """
 
 from __future__ import annotations
@@ -9,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,7 @@ from tableferry.errors import Refused
 from tableferry.functions.buckets import floor_div
 from tableferry.functions.columns import columns, row_bytes
 from tableferry.operators.ordering import POSITION, with_positions
-from tableferry.operators.packing import batch_ends, block_entries
+from tableferry.operators.packing import block_entries, packed
 from tableferry.options import WriteOptions
 from tableferry.retry import retrying
 from tableferry.storage.scratch import Scratch
@@ -32,6 +37,7 @@ SEGMENT_ROWS = 250_000
 
 LANE, SIZE, BATCHES_BEFORE, ROWS_BEFORE = "_lane", "_size", "_batches_before", "_rows_before"
 LEDGER_COUNTS = "batch_no LONG, row_count LONG, byte_count LONG, rows_so_far LONG, attempts INT"
+PASSING_ERRORS = (ConnectionError, TimeoutError)
 
 
 @dataclass(frozen=True)
@@ -51,6 +57,17 @@ class Batch:
 Sink = Callable[[Batch], None]
 
 
+@runtime_checkable
+class StagingSink(Protocol):
+    """A sink that holds batches back, so that those of one lane may arrive in any order."""
+
+    def __call__(self, batch: Batch) -> None:
+        """Keep the batch under its lane and number, without effect so far."""
+
+    def commit(self, lane: str, batches: int) -> None:
+        """Let the lane's batches, which have all arrived, take effect in ascending number. May be repeated."""
+
+
 def send_batches(
     rows: DataFrame,
     send: Sink,
@@ -62,14 +79,13 @@ def send_batches(
     sent: Accumulator | None = None,
     segment_rows: int = SEGMENT_ROWS,
 ) -> DataFrame:
-    """The ledger of sending ``rows``. They are sent when it is computed, so compute it once.
+    """Send ``rows``, and return the ledger of that, which lies in ``scratch``.
 
     Each group is cut into batches in the order of ``order_by``; a batch closes before the row that
     would break a limit, and a row above the byte limit travels alone. With neither groups nor an
-    order, every input partition is a group and nothing is shuffled. A long group's batches are sent
-    by several tasks at once. Rows that tie in the order should be copies, for batches to come out
-    the same on every try. ``send`` must be safe to repeat, and is given the same batch again
-    after a ``TransientError``, ``ConnectionError`` or ``TimeoutError``.
+    order, every input partition is a group and nothing is shuffled. Rows that tie in the order
+    should be copies, for batches to come out the same on every try. ``send`` must be safe to repeat,
+    and is given the same batch again after a ``TransientError``, ``ConnectionError`` or ``TimeoutError``.
 
     The ledger has the group's columns, ``lane``, ``batch_no``, ``row_count``, ``byte_count``,
     ``rows_so_far`` within the group, ``attempts``, and ``first_`` and ``last_`` of each order column.
@@ -78,10 +94,13 @@ def send_batches(
         raise Refused("Groups need an order, or their batches would differ from one try to the next")
     size = row_bytes(rows.schema) if size is None else size
     sized = rows.withColumn(SIZE, F.coalesce(size.cast("long"), F.lit(0)))
-    if order_by:
-        segments = _ordered_segments(sized, group_by, order_by, options, scratch, segment_rows)
+    if not order_by:
+        waves = [_one_segment_per_lane(sized.withColumn(LANE, F.spark_partition_id().cast("string")))]
     else:
-        segments = _one_segment_per_lane(sized.withColumn(LANE, F.spark_partition_id().cast("string")))
+        block_rows = max(1, segment_rows // options.max_rows) * options.max_rows
+        segments = _ordered_segments(sized, group_by, order_by, options, scratch, block_rows)
+        parts = [segments] if isinstance(send, StagingSink) else _by_depth(segments, block_rows, scratch)
+        waves = (part.repartition(LANE, ROWS_BEFORE).sortWithinPartitions(LANE, POSITION) for part in parts)
 
     ledger_fields = [rows.schema[name] for name in group_by]
     ledger_fields += T.StructType.fromDDL(f"lane STRING, {LEDGER_COUNTS}").fields
@@ -92,7 +111,19 @@ def send_batches(
     ]
     ledger = T.StructType(ledger_fields).toNullable()
     sender = _Sender(send, options, rows.columns, list(group_by), list(order_by), to_arrow_schema(ledger), sent)
-    return segments.mapInArrow(sender.send_partition, ledger)
+    sent_batches = scratch.stage_in_turn(wave.mapInArrow(sender.send_partition, ledger) for wave in waves)
+    if isinstance(send, StagingSink):
+        lanes = sent_batches.groupBy("lane").agg(F.max("batch_no").alias("batches"))
+        lanes.mapInArrow(sender.commit_lanes, lanes.schema).write.format("noop").mode("append").save()
+    return sent_batches
+
+
+def _by_depth(segments: DataFrame, block_rows: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """The first segment of every lane, then the second of each that has one, and so on."""
+    depth = floor_div(F.col(ROWS_BEFORE), block_rows)
+    by_depth = segments.withColumn("_depth", depth).repartitionByRange("_depth", LANE)
+    staged = scratch.stage(by_depth.sortWithinPartitions("_depth"), deepest=F.max("_depth"))
+    return (staged.rows.where(f"_depth = {number}") for number in range((staged.measured["deepest"] or 0) + 1))
 
 
 def _ordered_segments(
@@ -101,32 +132,24 @@ def _ordered_segments(
     order_by: Sequence[str],
     options: WriteOptions,
     scratch: Scratch,
-    segment_rows: int,
+    block_rows: int,
 ) -> DataFrame:
-    """Rows in sending order, in segments that are of bounded length and begin with a batch."""
+    """Rows with their place in their lane, in segments that are of bounded length and begin with a batch."""
     lane = F.lit("")
     if group_by:
         lane = F.to_json(F.struct(*columns(group_by)), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-    block_rows = max(1, segment_rows // options.max_rows) * options.max_rows
-    lengths = sized.groupBy(*columns(group_by)).agg(F.count(F.lit(1)).alias("_rows"))
-    longest = lengths.agg(F.max("_rows")).first()[0]
-    if (longest or 0) <= block_rows:
-        whole_lanes = _one_segment_per_lane(sized.withColumn(LANE, lane)).repartition(LANE)
-        return whole_lanes.sortWithinPartitions(LANE, *columns(order_by))
-
     numbered = with_positions(sized, group_by, order_by, scratch, widest=F.max(SIZE))
     placed = numbered.rows.withColumn(LANE, lane)
     block = floor_div(F.col(POSITION), block_rows)
-    if numbered.measured["widest"] * options.max_rows <= options.max_bytes:
-        # Only the row limit can close a batch, so every block begins with one.
-        segments = placed.withColumns(
+    if numbered.count <= block_rows or numbered.measured["widest"] * options.max_rows <= options.max_bytes:
+        # There is only one block, or only the row limit can close a batch, so every block begins with one.
+        return placed.withColumns(
             {ROWS_BEFORE: block * block_rows, BATCHES_BEFORE: block * (block_rows // options.max_rows)}
         )
-    else:
-        sizes = placed.select(F.col(LANE).alias("lane"), F.col(POSITION).alias("position"), F.col(SIZE).alias("size"))
-        entries = block_entries(sizes, longest, block_rows, options, scratch)
-        segments = _from_entries(placed.withColumn("_block", block), entries)
-    return segments.repartition(LANE, ROWS_BEFORE).sortWithinPartitions(LANE, POSITION).drop(POSITION)
+    sizes = placed.select(F.col(LANE).alias("lane"), F.col(POSITION).alias("position"), F.col(SIZE).alias("size"))
+    return _from_entries(
+        placed.withColumn("_block", block), block_entries(sizes, numbered.count, block_rows, options, scratch)
+    )
 
 
 def _one_segment_per_lane(rows: DataFrame) -> DataFrame:
@@ -162,23 +185,16 @@ class _Sender:
     def send_partition(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (lane, rows_so_far, number), stretches in groupby(_by_segment(chunks), itemgetter(0)):
             entries = []
-            for batch in self._packed(stretch for _, stretch in stretches):
+            for batch in packed(map(itemgetter(1), stretches), lambda rows: rows[SIZE].to_numpy(), self.options):
                 number, rows_so_far = number + 1, rows_so_far + batch.num_rows
                 entries.append(self._send(batch, lane, number, rows_so_far))
             yield pa.RecordBatch.from_pylist(entries, self.ledger_schema)
 
-    def _packed(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        waiting = None
-        for stretch in stretches:
-            rows = pa.Table.from_batches([stretch])
-            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
-            ends = batch_ends(rows[SIZE].to_numpy(), self.options.max_rows, self.options.max_bytes)
-            start = 0
-            while ends[start] < rows.num_rows:
-                yield rows.slice(start, ends[start] - start)
-                start = ends[start]
-            waiting = rows.slice(start)
-        yield waiting
+    def commit_lanes(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            for lane in chunk.to_pylist():
+                retrying(lambda _: self.send.commit(**lane), self.options, also_after=PASSING_ERRORS)
+            yield chunk
 
     def _send(self, batch: pa.Table, lane: str, number: int, rows_so_far: int) -> dict:
         rows = batch.select(self.row_columns)
@@ -187,7 +203,7 @@ class _Sender:
             self.send(Batch(rows, lane, number, attempt_no))
             return attempt_no
 
-        attempts = retrying(attempt, self.options, also_after=(ConnectionError, TimeoutError))
+        attempts = retrying(attempt, self.options, also_after=PASSING_ERRORS)
         entry = {"lane": lane, "batch_no": number, "attempts": attempts}
         entry |= {"row_count": batch.num_rows, "rows_so_far": rows_so_far}
         entry["byte_count"] = int(batch[SIZE].to_numpy().sum())

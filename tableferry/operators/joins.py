@@ -27,17 +27,23 @@ def fits_broadcast(spark: SparkSession, total_bytes: int, row_count: int = 0) ->
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], table_rows: int = 0
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, with ``table``, which has one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table within the broadcast
-    threshold is broadcast; give ``table_rows`` if it is known, as files of bare keys are deceptively
-    small. Otherwise rows are salted by their ``spread_by`` columns, which should tell the rows of one
-    key apart. Only the pairs of key and salt that occur are looked up, so ``table`` is not copied
-    once per salt and no key needs to be known as hot beforehand.
+    threshold is broadcast. Files of bare keys are deceptively small, so its rows count too; they are
+    counted here unless ``table_rows`` is given. Otherwise rows are salted by their ``spread_by`` columns,
+    which should tell the rows of one key apart. Only the pairs of key and salt that occur are looked up,
+    so ``table`` is not copied once per salt and no key needs to be known as hot beforehand.
     """
-    if fits_broadcast(table.sparkSession, estimated_bytes(table), table_rows):
+    spark, size = table.sparkSession, estimated_bytes(table)
+    if fits_broadcast(spark, size) and fits_broadcast(spark, size, table.count() if table_rows is None else table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*columns(spread_by)), F.lit(SALTS)))
     found = salted.select(*columns(keys), SALT).distinct().join(table, list(keys))

@@ -22,7 +22,6 @@ from tableferry.storage.scratch import Scratch, Staged
 BLOCK = "_block"
 POSITION = "_position"
 ROWS_PER_BLOCK = 1_000_000
-MOST_BLOCKS = 4096
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 ROW_BITS = 33
 
@@ -30,7 +29,7 @@ ROW_BITS = 33
 def key_blocks(spread: KeySpread, key: Column, rows_per_block: int = ROWS_PER_BLOCK) -> Column:
     """A block number that never falls as ``key`` rises, with similarly many keys in each block."""
     wanted = max(math.ceil(spread.row_count / rows_per_block), spread.spark.sparkContext.defaultParallelism)
-    return range_number(key, spread.cuts(min(wanted, MOST_BLOCKS)))
+    return range_number(key, spread.cuts(wanted))
 
 
 def with_total_before(rows: DataFrame, key: Column, block: Column, value: Column, name: str) -> DataFrame:
@@ -47,7 +46,7 @@ def with_total_before(rows: DataFrame, key: Column, block: Column, value: Column
     )
     earlier_rows = Window.partitionBy(BLOCK).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     total = F.coalesce("_offset", F.lit(0)) + F.coalesce(F.sum("_value").over(earlier_rows), F.lit(0))
-    # There are at most MOST_BLOCKS offsets.
+    # There is an offset per block, and no more blocks than the sketch that cut them holds keys.
     return blocked.join(F.broadcast(offsets), BLOCK).withColumn(name, total).drop(BLOCK, "_value", "_offset")
 
 

@@ -9,9 +9,13 @@ are then chained, a few blocks at a time, and no task sees more than a bounded n
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.buckets import floor_div
@@ -63,6 +67,40 @@ def batch_ends(sizes: np.ndarray, max_rows: int, max_bytes: int) -> np.ndarray:
     return np.clip(by_bytes, index + 1, index + max_rows)
 
 
+def packed(
+    chunks: Iterable[pa.RecordBatch], sizes: Callable[[pa.Table], np.ndarray], options: WriteOptions
+) -> Iterator[pa.Table]:
+    """The rows of ``chunks`` as batches within the limits. No more than a batch and a chunk are held."""
+    waiting = None
+    for chunk in filter(len, chunks):
+        rows = pa.Table.from_batches([chunk])
+        rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+        ends, start = batch_ends(sizes(rows), options.max_rows, options.max_bytes), 0
+        while ends[start] < rows.num_rows:
+            yield rows.slice(start, ends[start] - start)
+            start = ends[start]
+        waiting = rows.slice(start)
+    if waiting is not None:
+        yield waiting
+
+
+def batch_number(size: Column, options: WriteOptions) -> Column:
+    """Cuts each partition, as it is, into batches within the limits; no two batches have the same number."""
+
+    @F.arrow_udf("long")
+    def numbered(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        number, waiting = TaskContext.get().partitionId() << 32, np.zeros(0, np.int64)
+        for chunk in chunks:
+            sizes = np.concatenate([waiting, chunk.to_numpy()])
+            ends, starts = batch_ends(sizes, options.max_rows, options.max_bytes), [0]
+            while ends[starts[-1]] < len(sizes):
+                starts.append(ends[starts[-1]])
+            yield pa.array(number + np.searchsorted(starts[1:], np.arange(len(waiting), len(sizes)), side="right"))
+            number, waiting = number + len(starts) - 1, sizes[starts[-1] :]
+
+    return numbered.asNondeterministic()(size)
+
+
 def _entries(links: DataFrame, block_count: int, scratch: Scratch) -> DataFrame:
     """Chain hand-overs: merge neighbouring blocks, find their entries, and walk on from those."""
     grouped = links.withColumn("parent", floor_div(F.col("block"), FAN_IN))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import Refused
-from tableferry.functions.columns import column, columns, member, row_hash
+from tableferry.functions.columns import column, columns, differs, member, row_hash
 from tableferry.operators.joins import estimated_bytes, fits_broadcast
 from tableferry.options import Overwrite, UpsertRule
 
@@ -29,7 +29,7 @@ def conform(rows: DataFrame, schema: T.StructType, keys: Sequence[str], rule: Up
     """``rows`` with the table's spelling and type for each column, matched by name.
 
     Columns may be missing, except for the key. An unknown column is refused, and a value that
-    does not fit its column's type fails the job rather than turning into null.
+    does not fit its column's type fails the job rather than being rounded, cut or turned into null.
     """
     known = {field.name.lower(): field for field in schema}
     arriving = {field.name.lower(): field for field in stored_fields(rows, rule)}
@@ -54,7 +54,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], rule: UpsertRule) -> Da
     fields = stored_fields(rows, rule)
     key_names = {key.lower() for key in keys}
     values = [field for field in fields if field.name.lower() not in key_names]
-    rank = F.struct(*columns(rule.order_by), row_hash(values).alias("_tie"))
+    rank = F.struct(*columns(rule.order_by), row_hash([] if rule.ties_are_copies else values).alias("_tie"))
     winner = F.max_by(F.struct(*columns(field.name for field in values)), rank)
     copies = F.sum(COPIES) if COPIES in rows.columns else F.count(F.lit(1))
     reduced = rows.groupBy(*columns(keys)).agg(winner.alias("_winner"), copies.alias(COPIES))
@@ -153,5 +153,25 @@ def _cast(source: T.StructField, target: T.StructField) -> Column:
         return value if source.name == target.name else value.alias(target.name)
     converted = value.try_cast(target.dataType)
     problem = f"A value of column {source.name} does not fit {target.dataType.simpleString()}"
-    failed = value.isNotNull() & converted.isNull()
+    failed = value.isNotNull() & (converted.isNull() | _is_altered(value, source.dataType, converted, target.dataType))
     return F.when(failed, F.raise_error(problem)).otherwise(converted).alias(target.name)
+
+
+def _is_altered(value: Column, source: T.DataType, converted: Column, target: T.DataType) -> Column:
+    """Whether a cast that succeeded lost something: the value does not survive the cast back.
+
+    Text may spell one value in many ways, so there only digits that the type has no room for count.
+    """
+    if isinstance(source, T.NullType) or isinstance(target, T.StringType):
+        return F.lit(False)
+    if not isinstance(source, T.StringType):
+        with_nulls = T.ArrayType(source).toNullable().elementType
+        return differs(converted.try_cast(with_nulls), value, source)
+    if isinstance(target, T.DecimalType):
+        finest = value.try_cast(T.DecimalType(38, 38 - target.precision + target.scale))
+        return (finest != converted) | value.rlike(rf"\.\d{{{target.scale}}}\d*[1-9]\d*\s*$")
+    if isinstance(target, (T.TimestampType, T.TimestampNTZType)):
+        return value.rlike(r"\.\d{6}\d*[1-9]")
+    if isinstance(target, T.DateType):
+        return ~value.try_cast("timestamp_ntz").eqNullSafe(converted.cast("timestamp_ntz"))
+    return F.lit(False)

@@ -46,10 +46,6 @@ class WriteOptions:
         if self.report_seconds <= 0:
             raise Refused("The time between progress reports must be positive")
 
-    def rows_per_batch(self, widest_row: int) -> int:
-        """The row count that keeps a batch within both limits, whichever rows it holds."""
-        return max(1, min(self.max_rows, self.max_bytes // max(1, widest_row)))
-
 
 @dataclass(frozen=True)
 class UpsertRule:
@@ -58,11 +54,14 @@ class UpsertRule:
     Of incoming rows that share a key, the greatest by ``order_by`` wins. ``overwrite`` then
     decides between the winner and the stored row; ``IF_NEWER`` compares their ``order_by``
     columns. Columns in ``ignore`` can be used for filtering and ordering but are not stored.
+    ``ties_are_copies`` promises that rows of one key which tie in ``order_by`` are identical, which
+    spares hashing every value to choose between them.
     """
 
     order_by: Sequence[str] = ()
     overwrite: Overwrite = Overwrite.ALWAYS
     ignore: Sequence[str] = ()
+    ties_are_copies: bool = False
 
     def __post_init__(self) -> None:
         if self.overwrite == Overwrite.IF_NEWER:

@@ -13,6 +13,7 @@ from tableferry.plans.sketches import Summary, counted, summarise
 # fewer rows than this, and is otherwise off by some 0.03% of the rows. Unlike `percentile_approx`
 # it keeps 64-bit keys as they are instead of converting them to doubles.
 SKETCH_SIZE = 16_384
+SAMPLES_PER_RANGE = 200
 
 
 def split_points(rows: DataFrame, key: Column, ranges: int) -> DataFrame:
@@ -26,6 +27,16 @@ def split_points(rows: DataFrame, key: Column, ranges: int) -> DataFrame:
     return listed.select((F.col("place") + 1).alias("split_no"), "boundary", "total_rows")
 
 
+def sampled_cuts(rows: DataFrame, key: Column, ranges: int) -> list[str]:
+    """Cuts as :meth:`KeySpread.cuts` gives them, but as text, for a key of any type that can be ordered.
+
+    They come from a random sample of fixed size, which leaves a range some 7% off its share.
+    """
+    sample = rows.select(key.alias("key")).dropna().orderBy(F.rand(0)).limit(ranges * SAMPLES_PER_RANGE)
+    keys = sample.agg(F.sort_array(F.collect_list("key")).cast("array<string>")).first()[0]
+    return list(dict.fromkeys(keys[len(keys) * number // ranges] for number in range(1, ranges))) if keys else []
+
+
 @dataclass(frozen=True)
 class KeySpread:
     """How the values of a whole-number key are spread. Its size does not depend on the data."""

@@ -19,6 +19,13 @@ SCRATCH_TAG = "tableferry-scratch"
 # How long to wait, after a failure, for the metrics of the last tasks.
 LAST_EVENTS_MILLISECONDS = 2000
 
+# Told the number of incoming rows that have taken effect so far, whenever it changes.
+Progress = Callable[[int], None]
+
+
+def unreported(rows_so_far: int) -> None:
+    """The :data:`Progress` of a write that nobody follows."""
+
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -41,10 +48,11 @@ def tagged_jobs(spark: SparkSession, tag: str) -> Iterator[None]:
 class RowCounter:
     """Logs the rows written so far at a fixed interval, and the total when the block ends.
 
-    The running figure comes from Spark's task metrics, or from ``probe`` for writes that have
-    none, so it costs no pass over the data. It can trail by a few seconds, and includes work that
-    is later redone and stored rows that a rewrite carries over. A job that succeeds calls
-    :meth:`finish` with its exact count; after a failure the last running figure is logged as the total.
+    The running figure is what the destination has passed to :meth:`delivered`. Until it does, or where
+    it never will, the figure comes from ``probe`` or else from Spark's task metrics, which cost no pass
+    over the data, can trail by a few seconds and include work that is later redone. A job that succeeds
+    calls :meth:`finish` with its exact count. After a failure the running figure is logged as the total,
+    and noted on the error as ``rows_written``.
     """
 
     def __init__(
@@ -74,11 +82,18 @@ class RowCounter:
         if self._total is None:
             with suppress(Py4JError):
                 self._spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(LAST_EVENTS_MILLISECONDS)
-            log.error("Total rows written to %s before failing: %d", self._destination, self.so_far())
+            rows_written = self.so_far()
+            log.error("Total rows written to %s before failing: %d", self._destination, rows_written)
+            if error is not None:
+                error.rows_written = rows_written
         else:
             log.info("Total rows written to %s: %d", self._destination, self._total)
         self._spark.sparkContext.removeJobTag(self._tag)
 
+    def delivered(self, rows_so_far: int) -> None:
+        """Take the destination's word for how many incoming rows have taken effect."""
+        self._probe = lambda: rows_so_far
+
     def finish(self, rows_written: int) -> WriteReport:
         """Record the exact total."""
         self._total = rows_written

@@ -9,16 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import TransientError
+from tableferry.functions.buckets import floor_div
 from tableferry.functions.columns import row_bytes
 from tableferry.jobs.sending import write_batches
 from tableferry.operators.batches import Batch, Sink
+from tableferry.operators.joins import join_with_nulls
+from tableferry.operators.ordering import POSITION, with_positions
 from tableferry.options import UNLIMITED_BYTES, WriteOptions
 from tableferry.queries.common import ROW_SIZE_SQL, labelled, load
 from tableferry.settings import Settings
-from tableferry.sources.folders import read_folder
+from tableferry.sources.folders import read_folder, write_folder
 from tableferry.sources.sinks import FolderSink
-from tableferry.storage.files import Location
-from tableferry.storage.scratch import work_folder
+from tableferry.storage.scratch import scratch_space, work_folder
 
 
 def sink_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def sink_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sent_as_read(rows: DataFrame, options: WriteOptions, unreliable: bool = False) -> DataFrame:
     spark, sink = rows.sparkSession, _new_sink(rows.sparkSession)
     write_batches(rows, _Unreliable(sink) if unreliable else sink, work_folder(spark), options=options)
-    return read_folder(spark, sink.directory, rows.schema)
+    return sink.read(spark, rows.schema)
 
 
 ROW_LIMITED_BATCHES_SQL = """
@@ -108,17 +110,20 @@ FROM placed GROUP BY 1, 2
 
 
 def write_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill with a sink that stores batches and then claims to have failed: no row is doubled.
+    """A drill with a sink keyed on id that stores batches and then claims to have failed: no row is doubled.
 
-    Returns each batch with its attempts, the rows sent in all of them, and the rows stored.
+    Returns each batch with its attempts, the rows sent in all of them, and how many of its ids are stored.
     """
     rows, sink = load(spark, data_dir, "source_rows"), _new_sink(spark)
     options = WriteOptions(max_bytes=UNLIMITED_BYTES, first_pause_seconds=0.001)
     ledger = _sent_by_tenant(rows, _Unreliable(sink), "id", options)
-    files = read_folder(spark, sink.directory, rows.schema).groupBy(F.col("_metadata.file_name").alias("file_name"))
-    stored = files.agg(F.count("id").alias("stored_rows"))
-    sent = ledger.withColumn("file_name", FolderSink.file_name(F.col("lane"), F.col("batch_no")))
-    return sent.join(stored, "file_name", "left").select(
+    with scratch_space(spark) as scratch:
+        places = with_positions(rows.select("tenant_id", "id"), ["tenant_id"], ["id"], scratch).rows
+        held = places.join(sink.read(spark, rows.schema, ["id"]).select("id"), "id")
+        batch_no = (floor_div(F.col(POSITION), options.max_rows) + 1).alias("batch_no")
+        stored = work_folder(spark)
+        write_folder(held.groupBy("tenant_id", batch_no).agg(F.count("id").alias("stored_rows")), stored)
+    return join_with_nulls(ledger, read_folder(spark, stored), ["tenant_id", "batch_no"], "left").select(
         "tenant_id",
         "batch_no",
         "first_id",
@@ -133,18 +138,19 @@ def write_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 class _Unreliable:
     """Loses its acknowledgement of a batch up to twice, depending on the batch's smallest id."""
 
-    sink: Sink
+    sink: FolderSink
 
     def __call__(self, batch: Batch) -> None:
         self.sink(batch)
         if batch.attempt <= pc.min(batch.rows["id"]).as_py() % 3:
             raise TransientError("The acknowledgement was lost")
 
+    def commit(self, lane: str, batches: int) -> None:
+        self.sink.commit(lane, batches)
+
 
 def _new_sink(spark: SparkSession) -> FolderSink:
-    directory = work_folder(spark)
-    Location(spark, directory).make_folder()
-    return FolderSink(directory)
+    return FolderSink(work_folder(spark))
 
 
 def _options(data_dir: str, overrides: dict[str, str]) -> WriteOptions:

@@ -37,7 +37,7 @@ UNTIL_CUTOFF = f"dt <= '{CUTOFF}'"
 HAS_ID = "id IS NOT NULL"
 
 # The latest write of a key wins, and the day on which it landed is not stored.
-LATEST_WRITE = UpsertRule(order_by=["ver"], ignore=["drop_day"])
+LATEST_WRITE = UpsertRule(order_by=["ver"], ignore=["drop_day"], ties_are_copies=True)
 
 ROW_COLUMNS = "id, ver, tenant_id, parent_id, status, dt, amount, attrs, note"
 CUTOFF_SQL = "TIMESTAMPTZ '2026-02-03 00:00:00+00'"

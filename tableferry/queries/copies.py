@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.jobs import copies
 from tableferry.jobs.copies import Route
+from tableferry.jobs.replay import CatchUp
 from tableferry.queries.common import (
     ACTIVE,
     CUTOFF_SQL,
     KEYS,
+    ROW_COLUMNS,
     UNTIL_CUTOFF,
+    input_path,
     input_table,
+    latest_sql,
+    load,
     summary,
     table_copy,
     upserted_sql,
@@ -32,6 +39,25 @@ def copy_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return route.target.read()
 
 
+COMMITTED_WRITES_SQL = """app_writes JOIN app_txns USING (txn_id)
+    WHERE outcome = 'commit' AND ended <= TIMESTAMPTZ '2026-02-10 18:00:00+00'"""
+SOURCE_ROWS_AT_CUT_OVER_SQL = f"""
+WITH last_writes AS ({latest_sql(COMMITTED_WRITES_SQL, order="ended DESC, txn_id DESC, ver DESC")})
+SELECT {ROW_COLUMNS} FROM last_writes WHERE NOT is_delete
+UNION ALL SELECT {ROW_COLUMNS} FROM source_rows ANTI JOIN last_writes USING (id)
+"""
+
+
+def copy_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore source_rows and replay the committed transactions: one run stops at noon, the next goes on to 18:00."""
+    work, log = work_folder(spark), [load(spark, data_dir, name) for name in ("app_txns", "app_writes")]
+    table = ParquetTable(spark, f"{work}/table", ["id"])
+    for hour in (12, 18):
+        job = CatchUp(input_path(data_dir, "source_rows"), table, *log, Ledger(spark, f"{work}/ledger"))
+        job.until(datetime(2026, 2, 10, hour, tzinfo=UTC))
+    return table.read()
+
+
 TYPED_ROWS_WITH_SORTED_ENTRIES_SQL = "SELECT * REPLACE (list_sort(map_entries(kv)) AS kv) FROM typed_rows"
 
 

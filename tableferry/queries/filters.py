@@ -52,8 +52,8 @@ WHERE CASE WHEN json_valid(attrs) THEN
 
 def filter_json_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export rows whose attrs is a JSON object with src "api" and a prio of 3 or more."""
-    condition = f"doc.src = 'api' AND {predicates.json_number('doc.prio')} >= 3"
-    text = predicates.json_object_where("attrs", "src STRING, prio VARIANT", condition)
+    from_api = predicates.json_object_where("attrs", "src STRING", "doc.src = 'api'")
+    text = f"{from_api} AND {predicates.json_number_at_least('attrs', 'prio', 3)}"
     return exported(spark, data_dir, "source_rows", text)
 
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,7 +15,6 @@ from tableferry.jobs.transfer import IMPORT, Transfer, run_transfer
 from tableferry.operators.conflicts import import_effects, key_conflicts
 from tableferry.options import Overwrite, UpsertRule
 from tableferry.queries.common import (
-    CUTOFF,
     CUTOFF_SQL,
     HAS_ID,
     LATEST_WRITE,
@@ -175,30 +172,6 @@ FROM imported i FULL JOIN ({LATEST_PATCHES_SQL}) p USING (id)
 """
 
 
-def import_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three writers change one table at the same time, and every one's updates end up in it.
-
-    Two imports bring the writes from before and after the cut-off, each only where it is newer.
-    An application meanwhile sets status and note, which the imports leave to it, from patch_rows.
-    The table therefore comes out the same in whichever order they get their turn.
-    """
-    path = table_copy(spark, data_dir, "target_rows").name
-    newer = UpsertRule(["ver"], Overwrite.IF_NEWER, ignore=["drop_day", "status", "note"])
-    writers = [
-        ("landing_rows", f"{HAS_ID} AND {UNTIL_CUTOFF}", newer),
-        ("landing_rows", f"{HAS_ID} AND (dt > '{CUTOFF}' OR dt IS NULL)", newer),
-        ("patch_rows", HAS_ID, UpsertRule(["ver"], ignore=["ver"])),
-    ]
-
-    def write(folder: str, where: str, rule: UpsertRule) -> None:
-        transfer.import_table(input_path(data_dir, folder), ParquetTable(spark, path), where, rule)
-
-    with ThreadPoolExecutor(len(writers)) as threads:
-        for running in [threads.submit(inheritable_thread_target(spark)(write), *writer) for writer in writers]:
-            running.result()
-    return ParquetTable(spark, path).read()
-
-
 def import_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try six imports into the original target, most of them faulty, and tell how each one ended."""
     landing = input_path(data_dir, "landing_rows")

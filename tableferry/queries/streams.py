@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.operators.run_log import running_totals, stalls
+from tableferry.operators.run_log import running_totals
 from tableferry.queries.common import ACTIVE, HAS_ID, latest_sql, load, table_copy, utc_day_sql
 from tableferry.sources.folders import read_folder, write_folder
 from tableferry.sources.parquet_table import ParquetTable
@@ -123,12 +123,14 @@ QUALIFY epoch_us(stalled_until) - epoch_us(stalled_from) > 60000000
 
 def stream_run_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, from live task events, where a run stood still for more than two progress reports."""
-    return stalls(_watched_runs(spark, data_dir))
+    stalls_path = work_folder(spark)
+    _watched_runs(spark, data_dir, stalls_path)
+    return ParquetTable(spark, stalls_path).read()
 
 
-def _watched_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _watched_runs(spark: SparkSession, data_dir: str, stalls_path: str | None = None) -> DataFrame:
     path = work_folder(spark)
-    _replay(lambda run, events: watch_runs(events, path, run), load(spark, data_dir, "task_ends"))
+    _replay(lambda run, events: watch_runs(events, path, run, stalls_path), load(spark, data_dir, "task_ends"))
     return ParquetTable(spark, path).read()
 
 

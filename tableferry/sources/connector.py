@@ -18,6 +18,7 @@ from tableferry.functions.columns import any_null, column
 from tableferry.operators.filters import first_line
 from tableferry.operators.upsert import COPIES, accepted_rows, conform, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
+from tableferry.progress import Progress, unreported
 from tableferry.sources.table import Table, refuse_null_keys
 
 # The names under which a connector takes the write options.
@@ -55,7 +56,13 @@ class UpsertingTable(Table):
         except AnalysisException as error:
             raise Refused(f"Cannot read {self.name}: {first_line(error)}") from error
 
-    def upsert(self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()) -> int:
+    def upsert(
+        self,
+        rows: DataFrame,
+        rule: UpsertRule = UpsertRule(),
+        options: WriteOptions = WriteOptions(),
+        progress: Progress = unreported,
+    ) -> int:
         if self._given_keys or rule.order_by or rule.overwrite != Overwrite.ALWAYS:
             rows = self._accepted(rows, rule)
         else:

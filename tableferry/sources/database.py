@@ -6,47 +6,67 @@ connection of its own only to run statements.
 
 from __future__ import annotations
 
+import itertools
+import logging
 import re
+import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.errors import Refused, TransientError
-from tableferry.functions.buckets import range_number
-from tableferry.functions.columns import any_of, column, quoted, row_bytes
+from tableferry.errors import Incomplete, Refused, TransientError
+from tableferry.functions.columns import any_of, column, columns, quoted, row_bytes
+from tableferry.operators.packing import batch_number
 from tableferry.operators.upsert import COPIES, conform, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
-from tableferry.plans.splits import KeySpread
+from tableferry.progress import Progress, unreported
 from tableferry.retry import is_transient, retrying, sql_states
-from tableferry.sources.table import (
-    RANGE_NO,
-    Table,
-    input_measures,
-    key_ranges,
-    path_levels,
-    range_condition,
-    refuse_null_keys,
-)
-from tableferry.storage.scratch import scratch_space
-
-# Databases cannot index text of unlimited length, which is what Spark creates by default.
-TEXT_KEY_TYPE = "VARCHAR(1024)"
+from tableferry.sources.key_order import Boundary, KeyOrder
+from tableferry.sources.table import RANGE_NO, Table, input_measures, key_ranges, path_levels, refuse_null_keys
+from tableferry.storage.scratch import Scratch, scratch_space
+
+log = logging.getLogger(__name__)
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+BATCH = "batch_"
+# Databases cannot index text of unlimited length, which is what Spark creates by default. A new table's
+# text keys get this length, or that of its longest key.
+TEXT_KEY_LENGTH = 1024
+# After this many batches in a row have failed for good, the database is taken to be down.
+FAILURES_IN_A_ROW = 3
 DUPLICATE_KEY_STATE = "23505"
 PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
+@dataclass(frozen=True)
+class RowBatch:
+    """The rows of one transaction: how many they are, and how many input rows they stand for."""
+
+    number: int
+    rows: DataFrame
+    row_count: int
+    copies: int
+
+
 class DatabaseTable(Table):
     """The table ``name`` of the database at ``url``.
 
     ``properties`` go to every connection and to Spark's JDBC source, and are never logged. Reads
     and writes use up to ``connections`` connections. Upserts need the standard ``MERGE`` statement
-    and the right to create a staging table beside this one.
+    and the right to create staging tables beside this one. Where others write the same keys, set the
+    property ``isolationLevel`` to one at which the database keeps a ``MERGE`` from losing their updates.
     """
 
     def __init__(
@@ -68,60 +88,93 @@ class DatabaseTable(Table):
         return self._schema() is not None
 
     def read(self) -> DataFrame:
-        """All rows. A table with a whole-number key is read over parallel connections."""
-        return self._read(self._sql_name, self.key_cuts(self._connections))
+        """All rows, read over parallel connections in ranges of the key."""
+        return self._read(self._sql_name, self._conditions(self.key_cuts(self._connections)))
 
-    def key_cuts(self, ranges: int) -> list[int]:
-        """See :meth:`Table.key_cuts`. There are none for a table without a whole-number key."""
-        schema = self._known_schema()
-        keys = self._declared_keys() or self._given_keys
-        if ranges < 2 or not keys or not isinstance(schema[keys[0]].dataType, T.IntegralType):
-            return []
-        key = self._column(keys[0])
-        low, high = self._first_row(f"SELECT MIN({key}), MAX({key}) FROM {self._sql_name}", 2)
-        if low is None:
+    def key_cuts(self, ranges: int, by: Sequence[str] = ()) -> list[Boundary]:
+        """See :meth:`Table.key_cuts`. The cuts follow the database's order of the key, or of the columns ``by``.
+
+        The database looks up the middle row, then the middle rows of both halves on two connections, and so
+        on. No row is fetched but the cuts, and ranges differ by one row at most unless the order has ties.
+        """
+        self._known_schema()
+        if not (by or self._declared_keys() or self._given_keys):
+            log.warning("%s has no known key, so it is read over one connection", self.name)
             return []
-        equally_wide = sorted({low + (high - low) * number // ranges for number in range(1, ranges)})
-        return KeySpread.of(self._read(self._sql_name, equally_wide), column(keys[0])).cuts(ranges)
+        order, total = self._order(by), int(self._first_row(f"SELECT COUNT(*) FROM {self._sql_name}")[0])
+        ranks = sorted({0, total, *(total * number // ranges for number in range(ranges))})
+        found: dict[int, Boundary | None] = {0: None, len(ranks) - 1: None}
+
+        def middle_of(span: tuple[int, int]) -> Boundary | None:
+            low, high = span
+            where, offset = order.between(found[low], found[high]), ranks[(low + high) // 2] - ranks[low]
+            ordered = f"SELECT {', '.join(order.columns)} FROM {self._sql_name} WHERE {where} ORDER BY {order.order_by}"
+            middle = self._first_row(f"{ordered} OFFSET {offset} ROWS FETCH FIRST 1 ROWS ONLY")
+            return middle or found[high] or found[low]
+
+        while spans := [(low, high) for low, high in itertools.pairwise(sorted(found)) if high - low > 1]:
+            found |= zip([(low + high) // 2 for low, high in spans], self._in_parallel(middle_of, spans))
+        return [cut for cut, _ in itertools.groupby(found[place] for place in sorted(found)) if cut]
 
-    def read_ranges(self, ranges: int) -> DataFrame:
-        cuts = self.key_cuts(ranges)
-        rows = self._read(self._sql_name, cuts)
-        return rows.withColumn(RANGE_NO, range_number(column(self.keys[0]), cuts))
+    def range_scans(self, cuts: Sequence[Boundary]) -> list[DataFrame]:
+        return [self._read(self._sql_name, [condition]) for condition in self._conditions(cuts)]
+
+    def read_ranges(self, ranges: int, by: Sequence[str] = ()) -> DataFrame:
+        """See :meth:`Table.read_ranges`. The ranges are of the key, or of the columns ``by``, with nulls first."""
+        rows = self._read(self._sql_name, self._conditions(self.key_cuts(ranges, by), by))
+        return rows.withColumn(RANGE_NO, F.spark_partition_id())
 
     def create(self, rows: DataFrame, options: WriteOptions = WriteOptions()) -> DatabaseTable:
         """Make the table, with its primary key, from ``rows``, whose keys must be unique."""
-        self._create_empty(rows.schema)
-        widest = rows.agg(F.max(row_bytes(rows.schema))).first()[0]
-        try:
-            self._insert(rows, self._sql_name, options.rows_per_batch(widest or 0))
-        except Exception as error:
-            # A task that is run again after it had committed collides with its own rows.
-            if not is_transient(error) and DUPLICATE_KEY_STATE not in sql_states(error):
-                raise
-            self.upsert(rows, options=options)
+
+        def load(batch: RowBatch, staging: Callable[[], str]) -> int:
+            try:
+                self._insert(batch, self._sql_name)
+            except Exception as error:
+                # A task that is run again after it had committed collides with its own rows.
+                if not is_transient(error) and DUPLICATE_KEY_STATE not in sql_states(error):
+                    raise
+                self._merge(batch, staging(), UpsertRule(), options)
+            return batch.row_count
+
+        self._create_empty(rows)
+        with scratch_space(self.spark) as scratch:
+            self._deliver(self._batches(rows.withColumn(COPIES, F.lit(1)), options, scratch), load, unreported)
         return self
 
-    def upsert(self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()) -> int:
+    def upsert(
+        self,
+        rows: DataFrame,
+        rule: UpsertRule = UpsertRule(),
+        options: WriteOptions = WriteOptions(),
+        progress: Progress = unreported,
+    ) -> int:
         """See :meth:`Table.upsert`. A table that does not exist is created from the input.
 
-        The executors insert one row per key into a staging table, in batches within the limits,
-        and one ``MERGE`` then applies all of them or none.
+        The whole input is checked first, reduced to one row per key and cut into batches within the limits.
+        Each connection then takes a batch at a time: an executor inserts it into that connection's staging
+        table, and a ``MERGE`` commits it. Only a batch that fails is repeated. If one fails for good, the
+        others are still delivered, and :class:`Incomplete` is raised.
         """
+
+        def merge(batch: RowBatch, staging: Callable[[], str]) -> int:
+            let_in = self._merge(batch, staging(), rule, options)
+            return batch.copies if rule.overwrite == Overwrite.ALWAYS else let_in
+
+        progress(0)
         schema, keys = self._schema(), self.keys
-        incoming_schema = T.StructType(stored_fields(rows, rule))
-        winners = one_row_per_key(conform(rows, schema or incoming_schema, keys, rule), keys, rule)
+        winners = one_row_per_key(
+            conform(rows, schema or T.StructType(stored_fields(rows, rule)), keys, rule), keys, rule
+        )
         with scratch_space(self.spark) as scratch:
-            widest = F.max(row_bytes(stored_fields(winners, rule)))
-            incoming = scratch.stage(winners, widest=widest, **input_measures(keys))
-            refuse_null_keys(incoming.measured, keys)
+            batches = self._batches(winners, options, scratch)
             if schema is None:
-                self._create_empty(incoming_schema)
-            batch_rows = options.rows_per_batch(incoming.measured["widest"] or 0)
-            let_in = retrying(
-                lambda _: self._merge(incoming.rows.drop(COPIES), incoming.count, batch_rows, rule), options
-            )
-        return incoming.measured["copies"] if rule.overwrite == Overwrite.ALWAYS else let_in
+                self._create_empty(winners.drop(COPIES))
+            return self._deliver(batches, merge, progress)
+
+    def commit_batch(self, batch: RowBatch, attempt: int, statement: str) -> int:
+        """One attempt, counted from 1, at the transaction that applies a staged batch."""
+        return self.execute(statement, isolation=self._properties.get("isolationLevel"))
 
     @contextmanager
     def snapshot(self) -> Iterator[DataFrame]:
@@ -134,16 +187,17 @@ class DatabaseTable(Table):
         cuts = retrying(lambda _: self.key_cuts(self._connections), WriteOptions())
         with self._side_table("snapshot", schema.names) as copy:
             statement = f"INSERT INTO {copy} SELECT * FROM {self._sql_name}"
-            retrying(lambda _: self.execute(statement, serializable=True), WriteOptions())
+            retrying(lambda _: self.execute(statement, isolation="SERIALIZABLE"), WriteOptions())
             self._add_primary_key(copy)
-            yield self._read(copy, cuts)
+            yield self._read(copy, self._conditions(cuts))
 
-    def execute(self, *statements: str, serializable: bool = False) -> int:
+    def execute(self, *statements: str, isolation: str | None = None) -> int:
         """Run SQL statements in one transaction, and return the number of rows they changed."""
         with self._connection() as connection:
             connection.setAutoCommit(False)
-            if serializable:
-                connection.setTransactionIsolation(self.spark._jvm.java.sql.Connection.TRANSACTION_SERIALIZABLE)
+            if isolation and isolation != "NONE":
+                levels = self.spark._jvm.java.sql.Connection
+                connection.setTransactionIsolation(getattr(levels, f"TRANSACTION_{isolation}"))
             try:
                 changed = sum(connection.createStatement().executeUpdate(sql) for sql in statements)
                 connection.commit()
@@ -152,24 +206,101 @@ class DatabaseTable(Table):
                 raise
         return changed
 
-    def _read(self, table: str, cuts: Sequence[int]) -> DataFrame:
-        ranges = None
-        if cuts:
-            key = self._column(self.keys[0])
-            ranges = [range_condition(key, start, end) for start, end in key_ranges(cuts)]
-        rows = self.spark.read.jdbc(self._url, table, predicates=ranges, properties=self._properties)
+    def _order(self, by: Sequence[str] = ()) -> KeyOrder:
+        names, never_null = by or self.keys, self._declared_keys()
+        nullable = frozenset(self._column(name) for name in names if name not in never_null)
+        return KeyOrder([self._column(name) for name in names], nullable)
+
+    def _conditions(self, cuts: Sequence[Boundary], by: Sequence[str] = ()) -> list[str]:
+        return list(itertools.starmap(self._order(by).between, key_ranges(cuts))) if cuts else ["1 = 1"]
+
+    def _read(self, table: str, conditions: Sequence[str] = ("1 = 1",)) -> DataFrame:
+        rows = self.spark.read.jdbc(self._url, table, predicates=list(conditions), properties=self._properties)
         # Databases compare text by their own rules, ignoring padding or case. Behind an expression,
         # a text column's filters stay in Spark, while those on numbers and times are pushed down.
         texts = {field.name for field in rows.schema if field.dataType == T.StringType()}
         values = {name: F.concat(column(name), F.lit("")) if name in texts else column(name) for name in rows.columns}
         return rows.select(*[value.alias(name, metadata={}) for name, value in values.items()])
 
-    def _merge(self, rows: DataFrame, row_count: int, batch_rows: int, rule: UpsertRule) -> int:
-        with self._side_table("staging", rows.columns) as staging:
-            self._insert(rows, staging, batch_rows)
-            if self._first_row(f"SELECT COUNT(*) FROM {staging}", 1) != [row_count]:
+    def _batches(self, winners: DataFrame, options: WriteOptions, scratch: Scratch) -> Iterator[RowBatch]:
+        """Write the rows down, a sub-folder per batch, and check their keys. Only a count per batch comes back."""
+        keys, fields = self.keys, winners.drop(COPIES).schema
+        numbered = winners.sortWithinPartitions(*columns(keys)).withColumn(
+            BATCH, batch_number(row_bytes(fields), options)
+        )
+        folder = scratch.stage_by(numbered, BATCH)
+        written = self.spark.read.schema(numbered.schema).parquet(folder)
+        measures = [measure.alias(name) for name, measure in input_measures(keys).items()]
+        counts = written.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"), *measures).orderBy(BATCH).collect()
+        refuse_null_keys({"null_keys": sum(batch.null_keys or 0 for batch in counts)}, keys)
+        self._refuse_ambiguous_times(written.select(*columns(fields.names)))
+        reader = self.spark.read.schema(fields)
+        return (
+            RowBatch(number, reader.parquet(f"{folder}/{BATCH}={batch[BATCH]}"), batch.rows, batch.copies)
+            for number, batch in enumerate(counts, 1)
+        )
+
+    def _deliver(
+        self, batches: Iterator[RowBatch], write: Callable[[RowBatch, Callable[[], str]], int], progress: Progress
+    ) -> int:
+        """Call ``write`` for each batch, over parallel connections that each have a staging table if they ask."""
+        turn, failures, total, failed_in_a_row = threading.Lock(), [], 0, 0
+
+        def next_batch() -> RowBatch | None:
+            with turn:
+                return next(batches, None) if failed_in_a_row < FAILURES_IN_A_ROW else None
+
+        def work(_: int) -> None:
+            nonlocal total, failed_in_a_row
+            own: list[str] = []
+
+            def staging() -> str:
+                with turn:
+                    if not own:
+                        own.append(tables.enter_context(self._side_table("staging", batch.rows.columns)))
+                return own[0]
+
+            while batch := next_batch():
+                try:
+                    written = write(batch, staging)
+                except Exception as error:
+                    with turn:
+                        failures.append(error)
+                        failed_in_a_row += 1
+                else:
+                    with turn:
+                        total, failed_in_a_row = total + written, 0
+                        progress(total)
+
+        with ExitStack() as tables:
+            self._in_parallel(work, range(self._connections))
+        if failures:
+            raise Incomplete(f"{len(failures)} batches did not reach {self.name}: {failures[0]}") from failures[0]
+        return total
+
+    def _merge(self, batch: RowBatch, staging: str, rule: UpsertRule, options: WriteOptions) -> int:
+        def fill(_: int) -> None:
+            self.execute(f"DELETE FROM {staging}")
+            self._insert(batch, staging)
+            if self._first_row(f"SELECT COUNT(*) FROM {staging}") != [str(batch.row_count)]:
                 raise TransientError("A task that was run twice has doubled rows of the staging table")
-            return self.execute(self._merge_statement(staging, rows.columns, rule))
+
+        def commit(attempt: int) -> int:
+            try:
+                return self.commit_batch(batch, attempt, statement)
+            except Exception as error:
+                if DUPLICATE_KEY_STATE in sql_states(error):
+                    raise TransientError("Another writer has inserted one of the keys meanwhile") from error
+                raise
+
+        retrying(fill, options)
+        statement = self._merge_statement(staging, batch.rows.columns, rule)
+        return retrying(commit, options)
+
+    def _in_parallel(self, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+        with ThreadPoolExecutor(self._connections) as threads:
+            running = [threads.submit(inheritable_thread_target(self.spark)(work), item) for item in items]
+            return [each.result() for each in running]
 
     def _merge_statement(self, staging: str, names: Sequence[str], rule: UpsertRule) -> str:
         every = [self._column(name) for name in names]
@@ -189,31 +320,36 @@ class DatabaseTable(Table):
         clauses.append(f"WHEN NOT MATCHED THEN INSERT ({', '.join(every)}) VALUES ({values})")
         return " ".join(clauses)
 
-    def _insert(self, rows: DataFrame, table: str, batch_rows: int) -> None:
-        self._refuse_ambiguous_times(rows, table)
-        limits = {"batchsize": str(batch_rows), "numPartitions": str(self._connections)}
-        rows.write.jdbc(self._url, table, "append", {**self._properties, **limits})
+    def _insert(self, batch: RowBatch, table: str) -> None:
+        """One task, one JDBC batch and one transaction."""
+        whole = {"batchsize": str(batch.row_count), "numPartitions": "1"}
+        batch.rows.write.jdbc(self._url, table, "append", {**self._properties, **whole})
 
-    def _refuse_ambiguous_times(self, rows: DataFrame, table: str) -> None:
+    def _refuse_ambiguous_times(self, rows: DataFrame) -> None:
         """JDBC fills a column without a time zone from the JVM's clock, which may show an hour twice."""
         zone = self.spark._jvm.java.util.TimeZone.getDefault()
         if not zone.observesDaylightTime():
             return
-        types = self.spark.read.jdbc(self._url, table, properties={**self._properties, "preferTimestampNTZ": "true"})
-        zoneless = {field.name for field in types.schema if field.dataType == T.TimestampNTZType()}
+        zoneless = set(rows.columns)
+        if self.exists():
+            as_declared = {**self._properties, "preferTimestampNTZ": "true"}
+            types = self.spark.read.jdbc(self._url, self._sql_name, properties=as_declared).schema
+            zoneless = {field.name for field in types if field.dataType == T.TimestampNTZType()}
         shift = F.make_dt_interval(secs=F.lit(zone.getDSTSavings() // 1000))
         instants = [column(f.name) for f in rows.schema if f.name in zoneless and f.dataType == T.TimestampType()]
         clock = partial(F.from_utc_timestamp, tz=zone.getID())
         if not rows.where(any_of(clock(at) == clock(at + shift) for at in instants)).isEmpty():
             raise Refused(f"Some times would come back an hour late in {zone.getID()}; run the JVMs in UTC")
 
-    def _create_empty(self, schema: T.StructType) -> None:
+    def _create_empty(self, rows: DataFrame) -> None:
         keys = {key.lower() for key in self.keys}
-        fields = [T.StructField(f.name, f.dataType, f.name.lower() not in keys) for f in schema]
+        fields = [T.StructField(f.name, f.dataType, f.name.lower() not in keys) for f in rows.schema]
         text_keys = [f for f in fields if not f.nullable and f.dataType == T.StringType()]
         properties = dict(self._properties)
         if text_keys:
-            types = ", ".join(f"{quoted(field.name)} {TEXT_KEY_TYPE}" for field in text_keys)
+            longest = rows.agg(*[F.max(F.octet_length(column(key.name))) for key in text_keys]).first()
+            lengths = (max(length or 0, TEXT_KEY_LENGTH) for length in longest)
+            types = ", ".join(f"{quoted(key.name)} VARCHAR({length})" for key, length in zip(text_keys, lengths))
             properties.setdefault("createTableColumnTypes", types)
         empty = self.spark.createDataFrame([], T.StructType(fields)).limit(0)
         empty.write.jdbc(self._url, self._sql_name, "errorifexists", properties)
@@ -241,7 +377,7 @@ class DatabaseTable(Table):
                 if is_transient(error):
                     raise
                 return None
-        return self._read(self._sql_name, []).schema
+        return self._read(self._sql_name).schema
 
     def _known_schema(self) -> T.StructType:
         schema = self._schema()
@@ -264,12 +400,13 @@ class DatabaseTable(Table):
                 keys[listed.getInt("KEY_SEQ")] = listed.getString("COLUMN_NAME")
         return [keys[place] for place in sorted(keys)]
 
-    def _first_row(self, query: str, width: int) -> list[int | None]:
+    def _first_row(self, query: str) -> list[str | None]:
+        """The values of the query's first row as SQL literals, or none if it has no rows."""
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(query)
-            result.next()
-            values = [result.getString(place + 1) for place in range(width)]
-        return [None if value is None else int(value) for value in values]
+            places = range(1, result.getMetaData().getColumnCount() + 1) if result.next() else ()
+            values = [result.getObject(place) for place in places]
+        return [None if value is None else str(self._dialect.compileValue(value)) for value in values]
 
     @contextmanager
     def _connection(self) -> Iterator:

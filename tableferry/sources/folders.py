@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import nullcontext
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -19,19 +19,41 @@ from tableferry.errors import Refused
 from tableferry.operators.filters import first_line
 from tableferry.storage.files import Location
 
+# How long a missing folder may be in the middle of a swap before that counts as cut off.
+SWAP_PATIENCE_SECONDS = 2.0
+
 
 def read_folder(spark: SparkSession, directory: str, schema: T.StructType | None = None) -> DataFrame:
     """All the Parquet files in ``directory`` as one table, with their own schema unless given.
 
     Sub-folders named ``column=value`` add that column, and a filter on it skips whole sub-folders.
+    If an export was killed while swapping the folder, the one before it is put back and read.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return reader.parquet(directory)
+        try:
+            return reader.parquet(directory)
+        except AnalysisException:
+            Location(spark, directory).undo_cut_off_swap(SWAP_PATIENCE_SECONDS)
+            return reader.parquet(directory)
     except AnalysisException as error:
         raise Refused(f"Cannot read {directory}: {first_line(error)}") from error
 
 
+def read_uniform_folder(spark: SparkSession, directory: str) -> DataFrame:
+    """:func:`read_folder`, but a folder whose files differ in their columns or types is refused.
+
+    Spark takes one file's word for all, which would drop the others' columns or fill them with nulls.
+    """
+    rows = read_folder(spark, directory)
+    if len(rows._jdf.inputFiles()) > 1:
+        samples = _footers(spark, directory).groupBy("schema").agg(F.min("file")).collect()
+        if len(samples) > 1 and len(kinds := {_columns_in(spark, file) for _, file in samples}) > 1:
+            differing = sorted({name for name, _ in frozenset.union(*kinds) - frozenset.intersection(*kinds)})
+            raise Refused(f"The files in {directory} differ in {', '.join(differing)}; import them with import_mixed")
+    return rows
+
+
 def read_subfolder(spark: SparkSession, subfolder: str) -> DataFrame:
     """One ``column=value`` sub-folder on its own, with the column that its name carries."""
     return spark.read.option("basePath", str(Location(spark, subfolder).parent)).parquet(subfolder)
@@ -41,18 +63,18 @@ def read_by_schema(spark: SparkSession, *directories: str) -> list[DataFrame]:
     """The files in these folders, as one table for each set of columns among them.
 
     Merging the schemas instead would make a column that a file lacks look like a column of nulls.
-    The footers are read on the executors. Only the files' names come back, as for any Spark scan.
+    The footers are read on the executors. A folder whose files agree is read as a whole, and only the
+    files of a mixed one come back by name.
     """
-    unread = T.StructType().add("unread", T.IntegerType())
-    files = [file for directory in directories for file in read_folder(spark, directory, unread).inputFiles()]
-    if not files:
-        raise Refused(f"There are no Parquet files in {', '.join(directories)}")
-    listing = spark.createDataFrame(pa.table({"file": files}))
     groups: dict[int, list[str]] = {}
-    described = listing.mapInArrow(_with_schema_text, "file STRING, schema STRING")
-    for file, fingerprint in described.select("file", F.xxhash64("schema")).collect():
-        groups.setdefault(fingerprint, []).append(unquote(file))
-    return [spark.read.parquet(*paths) for paths in groups.values()]
+    for directory in directories:
+        footers = _footers(spark, directory)
+        kinds = footers.select("schema").distinct().collect()
+        for path, kind in [(directory, kinds[0].schema)] if len(kinds) == 1 else footers.toLocalIterator():
+            groups.setdefault(kind, []).append(path)
+    if not groups:
+        raise Refused(f"There are no Parquet files in {', '.join(directories)}")
+    return [spark.read.option("recursiveFileLookup", True).parquet(*paths) for paths in groups.values()]
 
 
 def write_folder(rows: DataFrame, directory: str, partition_by: Sequence[str] = (), in_place: bool = False) -> int:
@@ -92,11 +114,38 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mo
     return written.get["rows"]
 
 
+def _footers(spark: SparkSession, directory: str) -> DataFrame:
+    """Each ``file`` of a folder with a hash of its ``schema``; one that is not Parquet is left to the scan.
+
+    Arrow fetches just the footer. From a store that only Spark can reach, Spark has to read the file.
+    """
+    try:
+        files = spark.read.format("binaryFile").load(directory)
+    except AnalysisException as error:
+        raise Refused(f"Cannot read {directory}: {first_line(error)}") from error
+    try:
+        arrow_path(str(Location(spark, directory)))
+        tail = F.lit(None).cast("binary")
+    except (OSError, pa.ArrowException):
+        # The four bytes before the closing mark hold the footer's length, the lowest first.
+        length = "conv(concat_ws('', transform(sequence(5, 8), at -> hex(substring(content, -at, 1)))), 16, 10)"
+        tail = F.expr(f"substring(content, -least(try_cast({length} AS INT), length(content) - 8) - 8)")
+    described = files.select("path", tail.alias("tail")).mapInArrow(_with_schema_text, "file STRING, schema STRING")
+    return described.dropna().select("file", F.xxhash64("schema").alias("schema"))
+
+
 def _with_schema_text(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(file: str, tail: bytes | None) -> str | None:
+        system, path = (None, pa.BufferReader(b"PAR1" + tail)) if tail else arrow_path(file)
+        try:
+            return repr(sorted((field.name, str(field.type)) for field in pq.read_schema(path, filesystem=system)))
+        except pa.ArrowInvalid:
+            return None
+
     for listing in listings:
-        schemas = []
-        for file in listing["file"].to_pylist():
-            system, path = arrow_path(unquote(file))
-            fields = pq.read_schema(path, filesystem=system)
-            schemas.append(repr(sorted((field.name, str(field.type)) for field in fields)))
-        yield listing.append_column("schema", pa.array(schemas, pa.string()))
+        schemas = map(described, listing["path"].to_pylist(), listing["tail"].to_pylist())
+        yield pa.record_batch({"file": listing["path"], "schema": pa.array(schemas, pa.string())})
+
+
+def _columns_in(spark: SparkSession, file: str) -> frozenset[tuple[str, str]]:
+    return frozenset(spark.read.parquet(file).dtypes)

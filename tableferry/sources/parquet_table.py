@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+import threading
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import Refused, TransientError
-from tableferry.functions.columns import columns, quoted, row_bytes
-from tableferry.operators.joins import estimated_bytes, fits_broadcast
+from tableferry.functions.columns import column, columns, quoted, row_bytes
+from tableferry.operators.joins import fits_broadcast
 from tableferry.operators.upsert import COPIES, accepted_rows, conform, one_row_per_key, stored_fields
 from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
 from tableferry.plans.splits import KeySpread
+from tableferry.progress import Progress, unreported
 from tableferry.retry import retrying
 from tableferry.sources.folders import read_folder
 from tableferry.sources.pieces import LAYOUT_FILE, PIECE, Layout, Pieces, gathered, in_pieces
@@ -27,7 +29,6 @@ from tableferry.storage.lock import writer_lock
 from tableferry.storage.scratch import Staged, scratch_space
 
 ROWS_PER_PIECE = 4_000_000
-MOST_PIECES = 4096
 
 
 class ParquetTable(Table):
@@ -35,13 +36,15 @@ class ParquetTable(Table):
 
     A plain Parquet file or folder can be read as one too, but not written to. Writers take turns,
     so none loses another's update. A write that fails leaves the table as it was; one that is cut
-    off while its pieces are being swapped in is completed by running it again.
+    off while its pieces are being swapped in is completed by running it again. A piece that a write
+    leaves with over twice ``rows_per_piece`` rows is split, and no other is touched for that.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), rows_per_piece: int = ROWS_PER_PIECE):
         super().__init__(spark, str(path), keys)
         self._folder = Location(spark, path)
         self._rows_per_piece = rows_per_piece
+        self._holder = threading.local()
 
     def exists(self) -> bool:
         return (self._folder / LAYOUT_FILE).exists()
@@ -56,10 +59,19 @@ class ParquetTable(Table):
             with self.snapshot() as rows:
                 return rows
 
-    def range_scans(self, cuts: Sequence[int]) -> list[DataFrame]:
-        if not self.exists():
-            return super().range_scans(cuts)
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the pieces that the keys in ``wanted`` fall in; all rows if it lacks the columns to tell."""
         pieces = Pieces.open(self._folder)
+        if not pieces.layout.cuts or not set(pieces.layout.placing_keys) <= set(wanted.columns):
+            return self.read()
+        typed = wanted.select(
+            *[column(key).cast(pieces.layout.schema[key].dataType) for key in pieces.layout.placing_keys]
+        )
+        return pieces.read(pieces.layout.with_piece(typed).agg(F.collect_set(PIECE)).first()[0]).drop(PIECE)
+
+    def range_scans(self, cuts: Sequence) -> list[DataFrame]:
+        if not self.exists() or not (pieces := Pieces.open(self._folder)).layout.is_in_key_order:
+            return super().range_scans(cuts)
         stored, key = pieces.read(pieces.layout.numbers), quoted(pieces.layout.keys[0])
         return [
             stored.where(f"{in_pieces(pieces.layout.covering(*ends))} AND {range_condition(key, *ends)}").drop(PIECE)
@@ -69,30 +81,52 @@ class ParquetTable(Table):
     @contextmanager
     def snapshot(self) -> Iterator[DataFrame]:
         """See :meth:`Table.snapshot`. Writers prepare their rows meanwhile and wait to apply them."""
-        with self._held():
+        with self.exclusive():
             yield self._all_rows() if self.exists() else self.read()
 
+    @contextmanager
+    def exclusive(self) -> Iterator[Callable[[], None]]:
+        """See :meth:`Table.exclusive`. Any swap that a stopped writer began is cleared up first."""
+        if getattr(self._holder, "check_lease", None):
+            yield self._holder.check_lease
+            return
+        with writer_lock(self._folder) as self._holder.check_lease:
+            try:
+                self._folder.undo_cut_off_swap()
+                if self.exists():
+                    Pieces.open(self._folder).recover()
+                yield self._holder.check_lease
+            finally:
+                self._holder.check_lease = None
+
     def create(
         self, rows: DataFrame, pieces: int | None = None, options: WriteOptions = WriteOptions()
     ) -> ParquetTable:
         """Make the table from ``rows``, whose keys must be unique, as another table's are."""
-        with self._held():
+        with self.exclusive():
             self._refuse_occupied_folder()
             self._fill(rows.withColumn(COPIES, F.lit(1)), self._layout_for(rows, pieces), options)
         return self
 
     def create_if_absent(self, schema: T.StructType) -> ParquetTable:
         """Make the table with no rows, unless it exists."""
-        with self._held():
+        with self.exclusive():
             if not self.exists():
                 self._refuse_occupied_folder()
                 with self._folder.replacement() as staging:
                     Pieces(staging, self._single_piece(schema)).save_layout()
         return self
 
-    def upsert(self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()) -> int:
+    def upsert(
+        self,
+        rows: DataFrame,
+        rule: UpsertRule = UpsertRule(),
+        options: WriteOptions = WriteOptions(),
+        progress: Progress = unreported,
+    ) -> int:
         """See :meth:`Table.upsert`. A table that does not exist is created from the input."""
-        return retrying(lambda _: self._upsert(rows, rule, options), options)
+        progress(0)
+        return retrying(lambda _: self._upsert(rows, rule, options, progress), options)
 
     def revise(self, rows: DataFrame, remove: Column | None = None, options: WriteOptions = WriteOptions()) -> None:
         """Store whole rows, at most one per key, but delete the keys of those that meet ``remove``."""
@@ -107,14 +141,15 @@ class ParquetTable(Table):
         retrying(attempt, options)
 
     def recut(self, pieces: int | None = None, options: WriteOptions = WriteOptions()) -> None:
-        """Rewrite the table in even pieces. A write does so itself once the table has doubled."""
-        with self._held():
-            self._recut(pieces, options)
+        """Rewrite the whole table in even pieces."""
+        with self.exclusive():
+            rows = self._all_rows()
+            self._fill(rows.withColumn(COPIES, F.lit(1)), self._layout_for(rows, pieces), options)
 
-    def _upsert(self, rows: DataFrame, rule: UpsertRule, options: WriteOptions) -> int:
+    def _upsert(self, rows: DataFrame, rule: UpsertRule, options: WriteOptions, progress: Progress) -> int:
         counts_every_row = rule.overwrite == Overwrite.ALWAYS
         if not self.exists():
-            with self._held():
+            with self.exclusive():
                 if not self.exists():
                     self._refuse_occupied_folder()
                     fitted = conform(rows, T.StructType(stored_fields(rows, rule)), self.keys, rule)
@@ -124,7 +159,8 @@ class ParquetTable(Table):
         layout, keys = Pieces.open(self._folder).layout, self.keys
         winners = one_row_per_key(conform(rows, layout.schema, keys, rule), keys, rule)
         with self._changing(winners, layout, options) as change:
-            change.upsert(rule)
+            for _ in change.upsert(rule):
+                progress(change.copies if counts_every_row else change.added)
         return change.staged.measured["copies"] if counts_every_row else change.added
 
     @contextmanager
@@ -138,51 +174,53 @@ class ParquetTable(Table):
             staged = scratch.stage(
                 layout.with_piece(rows),
                 pieces=F.collect_set(PIECE),
+                widest=F.max(row_bytes(layout.schema[name] for name in layout.schema.names if name in rows.columns)),
                 key_bytes=F.sum(row_bytes(layout.schema[key] for key in layout.keys)),
                 **input_measures(layout.keys),
             )
             refuse_null_keys(staged.measured, layout.keys)
-            with self._held():
-                pieces = Pieces.open(self._folder)
+            with self.exclusive() as check_lease:
+                pieces = replace(Pieces.open(self._folder), check_lease=check_lease)
                 if pieces.layout != layout:
                     raise TransientError(f"{self.name} was recut while the input was being read")
-                change = _Change(pieces, staged, options)
+                # Columns that the input lacks keep their values, so such a row may grow to the sum of both.
+                known, arriving = pieces.layout.widest_row, staged.measured["widest"] or 0
+                is_partial = not set(layout.schema.names) <= set(rows.columns)
+                change = _Change(pieces.with_room_for(arriving + is_partial * known), staged, options)
+                if arriving > known:
+                    pieces.with_room_for(arriving).save_layout()
                 yield change
-                is_crowded = change.kept + change.added > 2 * self._rows_per_piece * len(change.touched)
-                if is_crowded and self._pieces_for(self._all_rows().count()) > 2 * len(layout.numbers):
-                    self._recut(None, options)
-
-    @contextmanager
-    def _held(self) -> Iterator[None]:
-        """Hold the table against other writers, after finishing any swap that a stopped one began."""
-        with writer_lock(self._folder):
-            self._folder.finish_replacement(complete_with=LAYOUT_FILE)
-            if self.exists():
-                Pieces.open(self._folder).recover()
-            yield
+                if change.widest > max(arriving, known):
+                    pieces.with_room_for(change.widest).save_layout()
+                self._split_crowded(change, options)
+
+    def _split_crowded(self, change: _Change, options: WriteOptions) -> None:
+        most, pieces = 2 * self._rows_per_piece, change.pieces
+        suspects = change.appended | (change.rewritten if change.kept + change.added > most else set())
+        if not suspects:
+            return
+        crowded = pieces.read(suspects).groupBy(PIECE).count().where(F.col("count") > most)
+        if numbers := [row[PIECE] for row in crowded.collect()]:
+            spread = KeySpread.of(pieces.read(numbers), pieces.layout.position())
+            pieces.split(spread.cuts(self._pieces_for(spread.row_count)), options)
 
     def _fill(self, rows: DataFrame, layout: Layout, options: WriteOptions) -> dict[str, int]:
         """Write a whole new table, which appears all at once."""
         placed = gathered(layout.with_piece(rows)) if layout.cuts else layout.with_piece(rows)
         with self._folder.replacement() as staging:
-            pieces = Pieces(staging, layout)
+            pieces = Pieces(staging, layout, self._holder.check_lease)
             written = pieces.append(placed, options, keys=F.count(COPIES), **input_measures(layout.keys))
             refuse_null_keys(written, layout.keys)
             pieces.save_layout()
         return written
 
-    def _recut(self, pieces: int | None, options: WriteOptions) -> None:
-        rows = self._all_rows()
-        self._fill(rows.withColumn(COPIES, F.lit(1)), self._layout_for(rows, pieces), options)
-
     def _layout_for(self, rows: DataFrame, pieces: int | None) -> Layout:
         """A layout with pieces of similar size for these rows."""
         layout = self._single_piece(rows.schema)
-        if not pieces and estimated_bytes(rows) <= self._rows_per_piece:
-            # Files with fewer bytes than a piece has rows are not worth a pass over their keys.
-            return layout
-        spread = KeySpread.of(rows, layout.position())
-        return replace(layout, cuts=spread.cuts(pieces or self._pieces_for(spread.row_count)))
+        row_count, widest = rows.agg(F.count(F.lit(1)), F.max(row_bytes(rows.schema))).first()
+        pieces = pieces or self._pieces_for(row_count)
+        cuts = KeySpread.of(rows, layout.position()).cuts(pieces) if pieces > 1 else []
+        return replace(layout, cuts=cuts, numbers=list(range(len(cuts) + 1)), widest_row=widest or 0)
 
     def _single_piece(self, schema: T.StructType) -> Layout:
         spelling = {name.lower(): name for name in schema.names}
@@ -190,10 +228,10 @@ class ParquetTable(Table):
             raise Refused(f"A table cannot store a column named {PIECE}")
         if missing := [key for key in self.keys if key.lower() not in spelling]:
             raise Refused(f"The input lacks the key column {', '.join(missing)}")
-        return Layout(schema.toNullable(), [spelling[key.lower()] for key in self.keys], [])
+        return Layout(schema.toNullable(), [spelling[key.lower()] for key in self.keys], [], [0])
 
     def _pieces_for(self, row_count: int) -> int:
-        return min(math.ceil(row_count / self._rows_per_piece), MOST_PIECES)
+        return math.ceil(row_count / self._rows_per_piece)
 
     def _refuse_occupied_folder(self) -> None:
         if self._folder.listing():
@@ -215,7 +253,11 @@ class _Change:
     staged: Staged
     options: WriteOptions
     added: int = 0
+    copies: int = 0
     kept: int = 0
+    widest: int = 0
+    rewritten: set[int] = field(default_factory=set)
+    appended: set[int] = field(default_factory=set)
 
     @property
     def rows(self) -> DataFrame:
@@ -225,20 +267,24 @@ class _Change:
     def touched(self) -> set[int]:
         return set(self.staged.measured["pieces"])
 
-    def upsert(self, rule: UpsertRule) -> None:
-        """Rewrite the pieces in which stored rows may be replaced, and add files to the others."""
+    def upsert(self, rule: UpsertRule) -> Iterator[None]:
+        """Rewrite the pieces in which stored rows may be replaced, and add files to the others; yield after each."""
         if not self.touched or rule.overwrite == Overwrite.NEVER:
             rewritten = set()
-        elif self.options.method == Method.BULK_UPSERT:
+        elif self.options.method == Method.BULK_UPSERT or rule.overwrite == Overwrite.IF_NEWER:
             rewritten = self._pieces_holding(self._accepted(self.touched, rule))
         else:
             rewritten = self.touched
         if rewritten:
             accepted = self._accepted(rewritten, rule)
             self.rewrite(rewritten, accepted, self.rows if rule.overwrite == Overwrite.ALWAYS else accepted)
-        if appended := self.touched - rewritten:
-            new_rows = gathered(self._accepted(appended, rule))
-            self.added += self.pieces.append(new_rows, self.options, added=F.count(COPIES))["added"]
+            yield
+        if others := self.touched - rewritten:
+            new_rows = gathered(self._accepted(others, rule))
+            written = self.pieces.append(new_rows, self.options, appended=F.collect_set(PIECE), **self._measures())
+            self.appended |= set(written["appended"])
+            self._count(written)
+            yield
 
     def rewrite(self, numbers: Collection[int], changes: DataFrame, changed_keys: DataFrame) -> None:
         """Rewrite these pieces with ``changes``: whole rows, of which those of 0 ``COPIES`` are deletions.
@@ -258,10 +304,20 @@ class _Change:
             paired = changes.unionByName(stored, allowMissingColumns=True).repartitionByRange(*place)
             change_first = Window.partitionBy(*place).orderBy(F.isnull(COPIES))
             merged = paired.withColumn("_rank", F.row_number().over(change_first)).where("_rank = 1")
-        counts = {"added": F.count(COPIES), "kept": F.count_if(F.isnull(COPIES))}
-        written = self.pieces.replace(numbers, merged.where(f"NOT {COPIES} <=> 0"), self.options, **counts)
+        self._count(self.pieces.replace(numbers, merged.where(f"NOT {COPIES} <=> 0"), self.options, **self._measures()))
+        self.rewritten |= set(numbers)
+
+    def _measures(self) -> dict[str, Column]:
+        widest = F.max(row_bytes(self.pieces.layout.schema))
+        return {
+            "added": F.count(COPIES), "copies": F.sum(COPIES), "kept": F.count_if(F.isnull(COPIES)), "widest": widest
+        }
+
+    def _count(self, written: dict[str, int | None]) -> None:
         self.added += written["added"]
+        self.copies += written["copies"] or 0
         self.kept += written["kept"]
+        self.widest = max(self.widest, written["widest"] or 0)
 
     def _accepted(self, numbers: Collection[int], rule: UpsertRule) -> DataFrame:
         stored = self.pieces.read(numbers).drop(PIECE)

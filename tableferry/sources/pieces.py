@@ -6,11 +6,13 @@ reader can read the folder, and sees the piece as the extra column ``key_piece``
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 from bisect import bisect_right
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -22,37 +24,60 @@ from tableferry.functions.buckets import range_number
 from tableferry.functions.columns import column, columns
 from tableferry.options import WriteOptions
 from tableferry.storage.files import Location
+from tableferry.storage.ledger import Ledger
 
 PIECE = "key_piece"
 LAYOUT_FILE = "_table.json"
+# A ledger of the layouts that have followed the first; each entry appears whole or not at all.
+LATER_LAYOUTS = "_layouts"
+# What a value may take in a row group besides its own bytes.
+ENCODING_BYTES = 8
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns and key, and the key positions at which its pieces start."""
+    """A table's columns and key, the key positions at which its pieces start, and the pieces' numbers.
+
+    No stored row is larger than ``widest_row`` bytes.
+    """
 
     schema: T.StructType
     keys: list[str]
     cuts: list[int]
+    numbers: list[int]
+    widest_row: int = field(default=0, compare=False)
+
+    def cut_at(self, cuts: Collection[int]) -> Layout:
+        """This layout with further cuts. The parts of a piece that they split get numbers never used before."""
+        merged, unused = sorted({*self.cuts, *cuts}), itertools.count(max(self.numbers) + 1)
+        origins = [self.numbers[0], *(self.numbers[bisect_right(self.cuts, cut)] for cut in merged)]
+        parts = Counter(origins)
+        return replace(self, cuts=merged, numbers=[next(unused) if parts[old] > 1 else old for old in origins])
+
+    @property
+    def is_in_key_order(self) -> bool:
+        return isinstance(self.schema[self.keys[0]].dataType, T.IntegralType)
 
     @property
-    def numbers(self) -> range:
-        return range(len(self.cuts) + 1)
+    def placing_keys(self) -> list[str]:
+        return self.keys[:1] if self.is_in_key_order else self.keys
 
     def position(self) -> Column:
         """The first key column if it is a whole number, so that neighbours stay together, else a hash."""
-        is_whole_number = isinstance(self.schema[self.keys[0]].dataType, T.IntegralType)
-        return column(self.keys[0]) if is_whole_number else F.xxhash64(*columns(self.keys))
+        return column(self.keys[0]) if self.is_in_key_order else F.xxhash64(*columns(self.keys))
 
     def with_piece(self, rows: DataFrame) -> DataFrame:
         """Add each row's piece. It depends on the key alone, so an update never moves a row."""
-        return rows.withColumn(PIECE, range_number(self.position(), self.cuts))
+        place = range_number(self.position(), self.cuts)
+        if self.numbers != list(range(len(self.numbers))):
+            place = F.get(F.split(F.lit(",".join(map(str, self.numbers))), ",").cast("array<int>"), place)
+        return rows.withColumn(PIECE, place)
 
-    def covering(self, start: int | None, end: int | None) -> range:
+    def covering(self, start: int | None, end: int | None) -> list[int]:
         """The pieces that hold the positions from ``start`` up to ``end``; ``None`` is open."""
         first = 0 if start is None else bisect_right(self.cuts, start)
         last = len(self.cuts) if end is None else bisect_right(self.cuts, end - 1)
-        return range(first, last + 1)
+        return self.numbers[first : last + 1]
 
 
 def in_pieces(numbers: Collection[int]) -> str:
@@ -66,27 +91,55 @@ def gathered(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Pieces:
-    """The pieces in ``folder``. Every write returns the aggregates ``measures`` of the rows it wrote."""
+    """The pieces in ``folder``. Every write returns the aggregates ``measures`` of the rows it wrote.
+
+    ``check_lease`` is called before each write, and raises if the table is no longer this writer's.
+    """
 
     folder: Location
     layout: Layout
+    check_lease: Callable[[], None] = lambda: None
 
     @classmethod
     def open(cls, folder: Location) -> Pieces:
         saved = json.loads((folder / LAYOUT_FILE).read_bytes())
-        return cls(folder, Layout(T.StructType.fromJson(saved["schema"]), saved["keys"], saved["cuts"]))
+        saved |= Ledger(folder.spark, str(folder / LATER_LAYOUTS)).last() or {}
+        numbers = saved.get("numbers", list(range(len(saved["cuts"]) + 1)))
+        schema = T.StructType.fromJson(saved["schema"])
+        return cls(folder, Layout(schema, saved["keys"], saved["cuts"], numbers, saved.get("widest_row", 0)))
+
+    def with_room_for(self, row_bytes: int) -> Pieces:
+        return replace(self, layout=replace(self.layout, widest_row=max(row_bytes, self.layout.widest_row)))
 
     def save_layout(self) -> None:
         """Give every piece a folder, so that a lost one gets noticed, and then describe the table."""
-        for number in self.layout.numbers:
-            self._subfolder(number).make_folder()
-        saved = {"keys": self.layout.keys, "schema": self.layout.schema.jsonValue(), "cuts": self.layout.cuts}
-        (self.folder / LAYOUT_FILE).write_text(json.dumps(saved))
+        self.check_lease()
+        layout, present = self.layout, self.folder.listing()
+        for number in layout.numbers:
+            if f"{PIECE}={number}" not in present:
+                self._subfolder(number).make_folder()
+        changing = {"cuts": layout.cuts, "numbers": layout.numbers, "widest_row": layout.widest_row}
+        if LAYOUT_FILE in present:
+            Ledger(self.folder.spark, str(self.folder / LATER_LAYOUTS)).record(**changing)
+        else:
+            fixed = {"keys": layout.keys, "schema": layout.schema.jsonValue()}
+            (self.folder / LAYOUT_FILE).write_text(json.dumps(fixed | changing))
+
+    def split(self, cuts: Collection[int], options: WriteOptions) -> None:
+        """Split the pieces that these positions fall in, and write no other.
+
+        The parts count from the moment that the new layout is saved; :meth:`recover` clears up either way.
+        """
+        after = replace(self, layout=self.layout.cut_at(cuts))
+        if old := set(self.layout.numbers) - set(after.layout.numbers):
+            after.append(gathered(after.layout.with_piece(self.read(old))), options, moved=F.count(PIECE))
+            after.save_layout()
+            after.recover()
 
     def read(self, numbers: Collection[int]) -> DataFrame:
         """The rows of these pieces, with their piece. No other sub-folder is even listed."""
         if not numbers:
-            return self.read([0]).limit(0)
+            return self.read(self.layout.numbers[:1]).limit(0)
         root = str(self.folder)
         schema = T.StructType([*self.layout.schema, T.StructField(PIECE, T.IntegerType())])
         reader = self.folder.spark.read.schema(schema).option("basePath", root)
@@ -111,10 +164,13 @@ class Pieces:
         return measured
 
     def recover(self) -> None:
-        """Bring in a piece whose swap was cut off. One that is gone for good is an error."""
-        present = self.folder.listing()
+        """Bring in a piece whose swap was cut off, and set aside what a split has left. A lost piece is an error."""
+        present, wanted = self.folder.listing(), {f"{PIECE}={number}" for number in self.layout.numbers}
+        for name in present.keys() - wanted:
+            if name.startswith(f"{PIECE}="):
+                (self.folder / name).set_aside()
         unfinished = [name for name in present if name.startswith(".spark-staging-")]
-        for name in {f"{PIECE}={number}" for number in self.layout.numbers} - present.keys():
+        for name in wanted - present.keys():
             written = self.folder / max(unfinished, key=present.get) / name if unfinished else None
             if written is None or not written.exists():
                 raise TransferError(f"{self.folder} has lost its folder {name}")
@@ -127,12 +183,17 @@ class Pieces:
         self, rows: DataFrame, mode: str, options: WriteOptions, settings: dict, measures: dict[str, Column]
     ) -> dict[str, Any]:
         """Write key-ordered files whose row groups, Parquet's write batches, obey the limits."""
+        self.check_lease()
+        # Parquet closes a row group at the first size check that finds it full, so the rows between two
+        # checks are given room. A row above the limit breaks it whatever the room.
+        widest = self.layout.widest_row + ENCODING_BYTES * len(self.layout.schema)
+        widest = widest if self.layout.widest_row <= options.max_bytes else options.max_bytes // 2
+        between_checks = min(max(options.max_bytes // 8 // max(widest, 1), 1), 100)
         batch_limits = {
             "parquet.block.row.count.limit": options.max_rows,
-            # Parquet closes a row group after the row that fills it, so that row is given some room.
-            "parquet.block.size": options.max_bytes - options.max_bytes // 8,
-            "parquet.page.size.row.check.min": 1,
-            "parquet.page.size.row.check.max": 1,
+            "parquet.block.size": max(options.max_bytes - max(between_checks * widest, options.max_bytes // 8), 1),
+            "parquet.page.size.row.check.min": between_checks,
+            "parquet.page.size.row.check.max": between_checks,
         }
         seen = Observation()
         observed = rows.observe(seen, *[measure.alias(name) for name, measure in measures.items()])

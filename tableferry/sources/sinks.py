@@ -4,35 +4,55 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.parquet as pq
-from pyspark.sql import Column
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tableferry.functions.columns import columns
 from tableferry.operators.batches import Batch
+from tableferry.operators.upsert import COPIES, latest_per_key
+from tableferry.options import UpsertRule
 from tableferry.sources.folders import arrow_path
+from tableferry.storage.files import Location
 
 
 @dataclass(frozen=True)
 class FolderSink:
-    """Stores each batch as one Parquet file in ``directory``, which all executors must reach.
+    """A staging sink that stores each batch as one Parquet file in ``directory``, which all executors must reach.
 
-    The file is named after the batch, so a batch that is sent again replaces itself. Give each
-    job a folder of its own.
+    The file is named after the batch, so a batch that is sent again replaces itself. A lane's files lie in a
+    hidden sub-folder until it is committed. Give each job a folder of its own.
     """
 
     directory: str
 
     def __call__(self, batch: Batch) -> None:
         system, folder = arrow_path(self.directory)
-        system.create_dir(folder)
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+        staged = f"{folder}/.{_folder_name(batch.lane)}"
+        system.create_dir(staged)
+        draft = f"{staged}/.draft-{uuid.uuid4().hex}"
         pq.write_table(batch.rows, draft, filesystem=system)
-        lane = hashlib.md5(batch.lane.encode()).hexdigest()
-        system.move(draft, f"{folder}/{lane}-{batch.number}.parquet")
+        system.move(draft, f"{staged}/{batch.number:012d}.parquet")
 
-    @staticmethod
-    def file_name(lane: Column, batch_no: Column) -> Column:
-        """The name of the file that holds the batch of a ledger row."""
-        return F.concat(F.md5(lane), F.lit("-"), batch_no.cast("string"), F.lit(".parquet"))
+    def commit(self, lane: str, batches: int) -> None:
+        system, folder = arrow_path(self.directory)
+        if not system.get_file_info(f"{folder}/{_folder_name(lane)}/{batches:012d}.parquet").is_file:
+            system.move(f"{folder}/.{_folder_name(lane)}", f"{folder}/{_folder_name(lane)}")
+
+    def read(self, spark: SparkSession, schema: T.StructType, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows that have taken effect. With ``keys``, a key holds the row that its lane sent last."""
+        Location(spark, self.directory).make_folder()
+        rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.directory)
+        if not keys:
+            return rows
+        sent = F.struct("_metadata.file_path", "_metadata.row_index").alias("_sent")
+        rule = UpsertRule(["_sent"], ignore=["_sent"], ties_are_copies=True)
+        return latest_per_key(rows.select(*columns(schema.names), sent), keys, rule).drop(COPIES)
+
+
+def _folder_name(lane: str) -> str:
+    return hashlib.md5(lane.encode()).hexdigest()

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import Refused
-from tableferry.functions.columns import any_null, column, quoted
+from tableferry.functions.columns import any_null, column
 from tableferry.operators.joins import union_all
 from tableferry.operators.upsert import COPIES
 from tableferry.options import UpsertRule, WriteOptions
-from tableferry.plans.splits import KeySpread
+from tableferry.plans.splits import KeySpread, sampled_cuts
+from tableferry.progress import Progress, unreported
 
 RANGE_NO = "range_no"
 
@@ -75,24 +76,37 @@ class Table(ABC):
         """All rows, with the table's own schema. An unknown table is refused."""
 
     @abstractmethod
-    def upsert(self, rows: DataFrame, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()) -> int:
+    def upsert(
+        self,
+        rows: DataFrame,
+        rule: UpsertRule = UpsertRule(),
+        options: WriteOptions = WriteOptions(),
+        progress: Progress = unreported,
+    ) -> int:
         """Insert new keys and update stored ones; doing so twice equals doing it once.
 
         Returns the number of incoming rows, repeats included. Under a rule that protects stored
-        rows it returns the number of rows that were let in.
+        rows it returns the number of rows that were let in. A table that knows when rows take effect
+        tells ``progress``, counting in the same way.
         """
 
-    def key_cuts(self, ranges: int) -> list[int]:
-        """Quantiles of the first key column, which give ranges of similar size however keys are bunched."""
+    def key_cuts(self, ranges: int) -> list:
+        """Where ranges of similar size start, however keys are bunched, as values that JSON can hold.
+
+        They are quantiles of the first key column: whole numbers as they are, and other types as text.
+        """
         keys = self.read().select(column(self.keys[0]))
-        if not isinstance(keys.schema[0].dataType, T.IntegralType):
-            raise Refused(f"Reading in ranges takes a whole-number key, which {self.keys[0]} is not")
-        return KeySpread.of(keys, column(self.keys[0])).cuts(ranges)
+        if isinstance(keys.schema[0].dataType, T.IntegralType):
+            return KeySpread.of(keys, column(self.keys[0])).cuts(ranges)
+        return sampled_cuts(keys, column(self.keys[0]), ranges)
 
-    def range_scans(self, cuts: Sequence[int]) -> list[DataFrame]:
+    def range_scans(self, cuts: Sequence) -> list[DataFrame]:
         """The rows of each range between ``cuts``. Each scan pushes its bounds down to the source."""
-        rows, key = self.read(), quoted(self.keys[0])
-        return [rows.where(range_condition(key, start, end)) for start, end in key_ranges(cuts)]
+        rows, key = self.read(), column(self.keys[0])
+        starts = [F.lit(cut).cast(rows.select(key).schema[0].dataType) for cut in cuts]
+        from_start = [F.lit(True), *(key.isNotNull() & (key >= start) for start in starts)]
+        before_end = [*(key.isNull() | (key < end) for end in starts), F.lit(True)]
+        return [rows.where(after & before) for after, before in zip(from_start, before_end)]
 
     def read_ranges(self, ranges: int) -> DataFrame:
         """All rows, read as at most ``ranges`` separate scans and tagged with their ``range_no``."""
@@ -103,5 +117,12 @@ class Table(ABC):
         """The rows as of one instant, readable during the block whatever is written meanwhile."""
         raise Refused(f"{self.name} cannot be read as of one instant")
 
+    def exclusive(self) -> AbstractContextManager:
+        """Keep other writers out for the block, so that what it reads still holds when it writes.
+
+        Only a table that arranges its writers' turns itself can do so; for others this does nothing.
+        """
+        return nullcontext()
+
     def _declared_keys(self) -> list[str]:
         return []

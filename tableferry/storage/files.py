@@ -7,6 +7,7 @@ lifecycle rule removes them.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 REPLACED = ".replaced"
 STAGING = ".staging-"
+PREVIOUS = ".previous-"
 
 
 class Location:
@@ -81,7 +83,7 @@ class Location:
     def set_aside(self) -> Location:
         """Move out of readers' sight, into the ``.replaced`` folder, and return the new place."""
         stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
-        kept = self.parent / REPLACED / f"{self.name}.{stamp}.{uuid.uuid4().hex[:8]}"
+        kept = self.parent / REPLACED / f"{self.name.removeprefix(PREVIOUS)}.{stamp}.{uuid.uuid4().hex[:8]}"
         self.move_to(kept)
         return kept
 
@@ -98,31 +100,38 @@ class Location:
     def replacement(self) -> Iterator[Location]:
         """A staging path that takes this one's place if the block succeeds.
 
-        Until then readers see the earlier contents, and a failure leaves those as they were.
+        Until then readers see the earlier contents, and a failure leaves those as they were. They wait under
+        a fixed name during the swap, from where :meth:`undo_cut_off_swap` fetches them after a kill.
         """
+        self._settle_swap()
         with self.parent.temporary_child(f"{STAGING}{self.name}.") as staging:
             yield staging
-            earlier = self.set_aside() if self.exists() else None
             try:
+                if self.exists():
+                    self.move_to(self._previous)
                 staging.move_to(self)
-            except Exception:
-                if earlier is not None:
-                    earlier.move_to(self)
-                raise
+            finally:
+                self._settle_swap()
 
-    def finish_replacement(self, complete_with: str) -> None:
-        """If a job was stopped between the two moves of a replacement, make the second one.
+    def undo_cut_off_swap(self, patience_seconds: float = 0.0) -> None:
+        """Bring back the earlier contents if a replacement was stopped between its two moves.
 
-        A staging folder counts as complete when it holds the file ``complete_with``. No other job
-        may be replacing this folder meanwhile.
+        A caller that cannot rule out a writer at work gives it ``patience_seconds`` to make the second.
         """
-        if self.exists():
-            return
-        beside = self.parent.listing()
-        for name in sorted(beside, key=beside.get, reverse=True):
-            if name.rpartition(".")[0] == STAGING + self.name and (self.parent / name / complete_with).exists():
-                (self.parent / name).move_to(self)
+        for pause in (0.0, patience_seconds):
+            time.sleep(pause)
+            if self.exists() or not self._previous.exists():
                 return
+        self._previous.move_to(self)
+
+    @property
+    def _previous(self) -> Location:
+        return self.parent / f"{PREVIOUS}{self.name}"
+
+    def _settle_swap(self) -> None:
+        self.undo_cut_off_swap()
+        if self._previous.exists():
+            self._previous.set_aside()
 
     def _on_same_system(self, path) -> Location:
         other = copy(self)

@@ -6,9 +6,11 @@ import logging
 import random
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from tableferry.errors import TransientError
+from tableferry.progress import tagged_jobs
 from tableferry.storage.files import Location
 
 log = logging.getLogger(__name__)
@@ -19,12 +21,13 @@ LONGEST_WAIT_SECONDS = 5.0
 
 
 @contextmanager
-def writer_lock(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
+def writer_lock(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Iterator[Callable[[], None]]:
     """Wait until no other writer holds ``folder``, and hold it for the block.
 
     A writer puts down a ticket and goes ahead if it then sees no other, which needs nothing from
     the file system but up-to-date listings. The holder keeps its ticket fresh; that of a writer
-    that died is ignored after ``lease_seconds``.
+    that died is ignored after ``lease_seconds``. A holder that fails to refresh its ticket has its
+    Spark jobs cancelled, and the function that the block is given, to call before a write, raises.
     """
     tickets = folder.parent / f".writers-{folder.name}"
     wait = FIRST_WAIT_SECONDS
@@ -32,8 +35,8 @@ def writer_lock(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Itera
         with tickets.temporary_child("ticket-") as ticket:
             ticket.write_text("")
             if _is_alone(ticket, lease_seconds):
-                with _kept_fresh(ticket, lease_seconds / 4):
-                    yield
+                with _kept_fresh(ticket, lease_seconds) as check:
+                    yield check
                 return
         if wait == FIRST_WAIT_SECONDS:
             log.info("Waiting for another writer of %s", folder)
@@ -48,17 +51,31 @@ def _is_alone(ticket: Location, lease_seconds: float) -> bool:
 
 
 @contextmanager
-def _kept_fresh(ticket: Location, every_seconds: float) -> Iterator[None]:
-    released = threading.Event()
+def _kept_fresh(ticket: Location, lease_seconds: float) -> Iterator[Callable[[], None]]:
+    released, good_until = threading.Event(), time.monotonic() + 0.75 * lease_seconds
+
+    def check() -> None:
+        if time.monotonic() > good_until:
+            raise TransientError(f"The lease {ticket} was lost, so another writer may be at work")
 
     def refresh() -> None:
-        while not released.wait(every_seconds):
-            ticket.write_text("")
+        nonlocal good_until
+        try:
+            while not released.wait(lease_seconds / 4):
+                check()
+                began = time.monotonic()
+                ticket.write_text("")
+                good_until = began + 0.75 * lease_seconds
+        except Exception as error:
+            log.error("Giving up the lease %s: %s", ticket, error)
+            good_until = 0.0
+            ticket.spark.sparkContext.cancelJobsWithTag(ticket.name)
 
     refresher = threading.Thread(target=refresh, daemon=True)
     refresher.start()
     try:
-        yield
+        with tagged_jobs(ticket.spark, ticket.name):
+            yield check
     finally:
         released.set()
         refresher.join()

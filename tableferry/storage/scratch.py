@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -59,7 +59,7 @@ class Scratch:
 
     def stage(self, rows: DataFrame, **measures: Column) -> Staged:
         """Write ``rows`` and read them back, computing the aggregates ``measures`` in passing."""
-        spark, path = rows.sparkSession, str(self._folder / f"step-{next(self._numbers)}")
+        spark, path = rows.sparkSession, self._new_path()
         seen = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
         with tagged_jobs(spark, SCRATCH_TAG):
@@ -67,6 +67,24 @@ class Scratch:
         measured = seen.get
         return Staged(spark.read.schema(rows.schema).parquet(path), measured.pop("_count"), measured)
 
+    def stage_in_turn(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """Write the parts, of which there is at least one, strictly one after the other; read them back as one."""
+        path = self._new_path()
+        for rows in parts:
+            with tagged_jobs(rows.sparkSession, SCRATCH_TAG):
+                rows.write.mode("append").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def stage_by(self, rows: DataFrame, part: str) -> str:
+        """Write ``rows`` with a sub-folder for each value of the column ``part``, and return the folder."""
+        path = self._new_path()
+        with tagged_jobs(rows.sparkSession, SCRATCH_TAG):
+            rows.write.partitionBy(part).parquet(path)
+        return path
+
+    def _new_path(self) -> str:
+        return str(self._folder / f"step-{next(self._numbers)}")
+
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Scratch]:

@@ -1,4 +1,4 @@
-"""Appending streams to Parquet folders. Spark's file sink shows readers each row exactly once."""
+"""Appending streams to Parquet folders, in which each row shows exactly once however the job is stopped."""
 
 from __future__ import annotations
 
@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.columns import any_null, column, columns
 from tableferry.operators.filters import Where, select_rows
-from tableferry.operators.joins import estimated_bytes, fits_broadcast
+from tableferry.operators.joins import lookup
+from tableferry.sources.folders import write_folder
+from tableferry.storage.files import Location
 from tableferry.streaming.base import Run, first_deliveries
 
 AREA, LABEL = "area", "label"
 ZONES, QUARANTINE = "zones", "quarantine"
 # Put before a zone's name in its folder's, so that an empty name is not taken for null.
 ZONE_PREFIX = "zone-"
-SALTS = 64
+BATCH = "batch"
 
 
 def stream_history(stream: DataFrame, directory: str, write_id: str, run: Run, where: Where = None) -> StreamingQuery:
@@ -31,33 +33,35 @@ def stream_to_zones(
     """Append each row, unchanged, to the folder of its owner's zone, or else to the quarantine.
 
     Rows go to ``area=zones/label=zone-<name>``, or to ``area=quarantine/label=<outcome>``, where the
-    outcome is ``null_key``, ``no_tenant`` or ``no_zone``. One sink commits both areas together.
+    outcome is ``null_key``, ``no_tenant`` or ``no_zone``. Each batch adds a sub-folder there. It is written
+    once, under a hidden name, and then moved into place, so a batch that is repeated only finishes the moves.
     """
     homes = owners.select(column(owner), column(zone).alias("_zone"), F.lit(True).alias("_is_known"))
-    if fits_broadcast(homes.sparkSession, estimated_bytes(homes)):
-        placed = stream.join(F.broadcast(homes), owner, "left")
-    else:
-        # A stream cannot be asked which owners occur in it, so every owner gets every salt.
-        salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
-        everywhere = homes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        placed = salted.join(everywhere, [owner, "_salt"], "left")
     problem = (
         F.when(any_null([key]), "null_key")
         .when(F.col("_is_known").isNull(), "no_tenant")
         .when(F.col("_zone").isNull(), "no_zone")
     )
-    routed = placed.select(
-        *columns(stream.columns),
-        F.when(problem.isNull(), ZONES).otherwise(QUARANTINE).alias(AREA),
-        F.coalesce(problem, F.concat(F.lit(ZONE_PREFIX), F.url_encode("_zone"))).alias(LABEL),
-    )
-    writer = routed.writeStream.format("parquet").partitionBy(AREA, LABEL).option("path", directory)
-    return run.start(stream.sparkSession, writer)
+    area = F.when(problem.isNull(), ZONES).otherwise(QUARANTINE).alias(AREA)
+    label = F.coalesce(problem, F.concat(F.lit(ZONE_PREFIX), F.url_encode("_zone"))).alias(LABEL)
+    root = Location(stream.sparkSession, directory)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        written = root / ".incoming" / str(batch_id)
+        if not written.exists():
+            placed = lookup(batch, homes, [owner], "left", [key])
+            write_folder(placed.select(*columns(batch.columns), area, label), str(written), [AREA, LABEL])
+        for area_name in (name for name in written.listing() if name.startswith(f"{AREA}=")):
+            for label_name in (written / area_name).listing():
+                (written / area_name / label_name).move_to(root / area_name / label_name / f"{BATCH}={batch_id}")
+
+    root.make_folder()
+    return run.start(stream.sparkSession, stream.writeStream.foreachBatch(route))
 
 
 def read_zones(spark: SparkSession, directory: str, schema: T.StructType, zone: str) -> DataFrame:
     """What :func:`stream_to_zones` wrote, with each row's ``outcome`` and, if ``routed``, its zone."""
-    folders = [T.StructField(name, T.StringType()) for name in (AREA, LABEL)]
+    folders = [T.StructField(name, T.StringType()) for name in (AREA, LABEL, BATCH)]
     rows = spark.read.schema(T.StructType([*schema, *folders])).parquet(directory)
     is_routed = F.col(AREA) == ZONES
     return rows.select(

@@ -89,17 +89,28 @@ class ChildImport:
         return run.start(self.table.spark, both.writeStream.foreachBatch(self._apply))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Children leave ``waiting`` only after they are in the table, so a stop loses none."""
-        keys, known, waiting = self.table.keys, self.known_parents, self.waiting
-        announced = batch.where("_is_parent").select(column(self.link))
-        known.upsert(announced, UpsertRule(overwrite=Overwrite.NEVER), self.options)
+        """Touch only the batch's children and those whose parent is in the batch.
 
+        Children leave ``waiting`` only after they are in the table, so a stop loses none.
+        """
+        keys, link, known, waiting = self.table.keys, [self.link], self.known_parents, self.waiting
         newer = UpsertRule([self.version], Overwrite.IF_NEWER)
-        candidates = waiting.read().unionByName(batch.where("NOT _is_parent").drop("_is_parent"))
-        latest = latest_per_key(candidates, keys, newer).drop(COPIES)
-        marked = lookup(latest, known.read().withColumn("_is_due", F.lit(True)), [self.link], "left", keys)
-        is_due = F.col("_is_due").isNotNull()
         with scratch_space(self.table.spark) as scratch:
-            lines = scratch.stage(marked).rows
-            import_rows(lines.where(is_due).select(*columns(latest.columns)), self.table, newer, self.options)
-            waiting.revise(lines, is_due, self.options)
+            announced = scratch.stage(batch.where("_is_parent").select(*columns(link)).distinct())
+            if announced.count:
+                known.upsert(announced.rows, UpsertRule(overwrite=Overwrite.NEVER), self.options)
+            freed = lookup(waiting.read_near(announced.rows), announced.rows, link, "left_semi", keys, announced.count)
+            released = scratch.stage(freed)
+
+            arrived = latest_per_key(batch.where("NOT _is_parent").drop("_is_parent"), keys, newer).drop(COPIES)
+            arrived = scratch.stage(arrived).rows
+            parents = known.read_near(arrived).withColumn("_is_due", F.lit(True))
+            is_due = F.col("_is_due").isNotNull()
+            marked = scratch.stage(lookup(arrived, parents, link, "left", keys), early=F.count_if(~is_due))
+
+            due = marked.rows.where(is_due).drop("_is_due").unionByName(released.rows)
+            import_rows(due, self.table, newer, self.options)
+            if marked.measured["early"]:
+                waiting.upsert(marked.rows.where(~is_due).drop("_is_due"), newer, self.options)
+            if released.count:
+                waiting.revise(released.rows, F.lit(True), self.options)

@@ -6,14 +6,18 @@ gives a group's whole current value, so a batch that is repeated writes the same
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.buckets import utc_day
 from tableferry.functions.columns import column
-from tableferry.operators.run_log import period_totals
+from tableferry.operators.joins import lookup
+from tableferry.operators.run_log import period_totals, stalls
 from tableferry.sources.parquet_table import ParquetTable
+from tableferry.storage.scratch import scratch_space
 from tableferry.streaming.base import Run, first_deliveries
 
 
@@ -41,22 +45,44 @@ def watch_landing_lag(stream: DataFrame, delivery_day: str, instant: str, path:
     return _keep_current(landing_lag(stream, delivery_day, instant), table, run)
 
 
-def watch_runs(task_events: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Keep each run's totals per 30 seconds current in the table at ``path``.
+def watch_runs(task_events: DataFrame, path: str, run: Run, stalls_path: str | None = None) -> StreamingQuery:
+    """Keep each run's totals per 30 seconds current in a table at ``path``, and its stalls at ``stalls_path``.
 
-    Rows so far and stalls are read off that table with ``running_totals`` and ``stalls`` from
-    :mod:`tableferry.operators.run_log`. A late event thus changes one stored row, and corrects
-    every later total and any stall that it falls into.
+    Rows so far are read off the totals with ``running_totals`` from :mod:`tableferry.operators.run_log`, so a
+    late event changes one stored row and corrects every later total. After each batch the stalls of the runs
+    in it are worked out again: new ones are stored, and those that a late event has split or cancelled go.
     """
-    events = first_deliveries(task_events.select("task_id", "run_id", "ended", "rows_out"), "task_id")
-    table = ParquetTable(task_events.sparkSession, path, ["run_id", "period_start"])
-    return _keep_current(period_totals(events), table, run)
+    spark, events = task_events.sparkSession, task_events.select("task_id", "run_id", "ended", "rows_out")
+    totals = period_totals(first_deliveries(events, "task_id"))
+    table = ParquetTable(spark, path, ["run_id", "period_start"])
+    if stalls_path is None:
+        return _keep_current(totals, table, run)
+    table.create_if_absent(totals.schema)
+    stored = ParquetTable(spark, stalls_path, ["run_id", "stalled_from"]).create_if_absent(stalls(table.read()).schema)
+
+    def update_stalls(changed: DataFrame) -> None:
+        runs = changed.select("run_id").distinct()
+        periods, before = (
+            lookup(each.read_near(runs), runs, ["run_id"], "left_semi", each.keys) for each in (table, stored)
+        )
+        now = stalls(periods)
+        gone = before.join(now, stored.keys, "left_anti").withColumn("_is_gone", F.lit(True))
+        stored.revise(now.subtract(before).unionByName(gone, allowMissingColumns=True), F.col("_is_gone"))
+
+    return _keep_current(totals, table, run, update_stalls)
 
 
-def _keep_current(groups: DataFrame, table: ParquetTable, run: Run) -> StreamingQuery:
+def _keep_current(
+    groups: DataFrame, table: ParquetTable, run: Run, then: Callable[[DataFrame], None] | None = None
+) -> StreamingQuery:
     table.create_if_absent(groups.schema)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        table.revise(changed)
+        if then is None:
+            return table.revise(changed)
+        with scratch_space(table.spark) as scratch:
+            changed = scratch.stage(changed).rows
+            table.revise(changed)
+            then(changed)
 
     return run.start(table.spark, groups.writeStream.outputMode("update").foreachBatch(apply))

@@ -2,6 +2,7 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tableferry import Refused, TransientError, WriteOptions, read_folder, write_batches
-from tableferry.operators.packing import batch_ends
+from tableferry.operators.batches import Batch
+from tableferry.operators.packing import batch_ends, batch_number
 from tableferry.options import UNLIMITED_BYTES
 from tableferry.retry import retrying
 from tableferry.sources.sinks import FolderSink
@@ -85,6 +87,44 @@ def test_ledger_and_sink_match_packing_row_by_row(spark, tmp_path, max_bytes, se
     assert bag(pq.read_table(sink)) == bag(rows)
 
 
+@pytest.mark.parametrize("segment_rows", [20, 1000], ids=["long group", "short group"])
+def test_batches_take_effect_in_order_however_long_a_group_is(spark, tmp_path, segment_rows):
+    def append_to_log(batch):
+        with open(tmp_path / f"{batch.rows['owner'][0]}.log", "a") as log:
+            log.write(f"{batch.number}\n")
+
+    rows = spark.range(100).selectExpr("if(id < 90, 7, 8) AS owner", "id AS ver", "id % 3 AS slot").repartition(3)
+    order = {
+        "group_by": ["owner"], "order_by": ["ver"], "options": WriteOptions(max_rows=5), "segment_rows": segment_rows
+    }
+    write_batches(rows, append_to_log, str(tmp_path / "ledger"), **order)
+    assert (tmp_path / "7.log").read_text().split() == [str(number) for number in range(1, 19)]
+
+    sink = FolderSink(str(tmp_path / "sink"))
+    write_batches(rows, sink, str(tmp_path / "ledger"), **order)
+    assert values(sink.read(spark, rows.schema, ["owner", "slot"]), "ver") == [87, 88, 89, 97, 98, 99]
+
+
+def test_staged_batches_have_no_effect_until_their_lane_is_committed(spark, tmp_path):
+    sink, schema = FolderSink(str(tmp_path / "sink")), spark.range(0).schema
+    sink(Batch(pa.table({"id": [2]}), "lane", 2, 1))
+    assert sink.read(spark, schema).count() == 0
+    sink(Batch(pa.table({"id": [1]}), "lane", 1, 1))
+    for _ in range(2):
+        sink.commit("lane", 2)
+    assert values(sink.read(spark, schema), "id") == [1, 2]
+
+
+def test_batch_numbers_carry_on_across_arrow_chunks(spark):
+    sizes = random.Random(1).choices([0, 1, 20, 33, 50, 100, 140], k=200)
+    rows = frame(spark, "size BIGINT", zip(sizes)).coalesce(1)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        numbers = values(
+            rows.select(batch_number(F.col("size"), WriteOptions(max_rows=5, max_bytes=100)).alias("n")), "n"
+        )
+    assert [len(list(batch)) for _, batch in groupby(numbers)] == packed(sizes, 5, 100)
+
+
 def test_without_an_order_each_partition_is_batched_as_it_is(spark, tmp_path):
     rows, ledger = spark.range(0, 14, numPartitions=2), str(tmp_path / "ledger")
     report = write_batches(rows, lambda batch: None, ledger, options=WriteOptions(max_bytes=24))

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
@@ -18,7 +19,10 @@ from tableferry import (
     read_folder,
     run_transfer,
 )
+from tableferry.queries import connectors
+from tableferry.queries.common import load
 from tableferry.queries.databases import connection_settings
+from tableferry.queries.stand_in import StandInTable
 from tableferry.sources.catalog import catalog_name
 from tableferry.sources.table import path_levels
 from tests.support import bag, configured, frame
@@ -148,3 +152,33 @@ def test_settings_reach_a_connector_and_override_the_defaults(spark, tmp_path):
     defaults = {"batch.sizelimit": "20971520", "write.retry.count": "100"}
     assert json.loads((tmp_path / "write.json").read_text()) == passed | defaults
     assert bag(map(json.loads, (tmp_path / "rows.jsonl").read_text().splitlines())) == bag([(2, 6), (3, 1)])
+
+
+def test_copy_upserts_through_a_connector_that_obeys_every_setting(spark):
+    store, schema = connectors.new_store(spark), "id BIGINT, note STRING"
+    rows = [(key, "x" * (600_000 if key in (2500, 2501) else 1)) for key in range(2600)]
+    copied = connectors.copy_through(
+        store, frame(spark, schema, rows).coalesce(1), frame(spark, schema, [(1, "old"), (-1, "own")])
+    )
+    assert bag(copied) == bag([*rows, (-1, "own")])
+
+    live, copy = (StandInTable({**store, "dbtable": f"{name}/rows"}) for name in ("live", "copy"))
+    assert [call["readers"] for call in live.calls() if call["action"] == "read"] == [16]
+    imports = [call for call in copy.calls() if call["action"] == "write"][1:]
+    assert [(call["method"], call["write.retry.count"]) for call in imports] == [("BULK_UPSERT", "3")] * 2
+    batches = [pq.read_table(file) for file in copy.batch_files()]
+    assert max(map(len, batches)) <= 1000 and max(batch["note"].nbytes for batch in batches) <= 2**20
+    with pytest.raises(Refused) as refused:
+        Settings.of({**store, "auth.password": "another"}, {"format": "stand_in"}).table(spark, "copy/rows").read()
+    assert "login is wrong" in str(refused.value.__cause__)
+
+
+def test_runs_through_a_connector_end_as_their_settings_say(spark, data_dir):
+    runs = {row[0]: tuple(row[1:]) for row in connectors.import_through_connector(spark, data_dir).collect()}
+    source, target = (load(spark, data_dir, name) for name in ("source_rows", "target_rows"))
+    count, merged = source.count(), source.select("id").union(target.select("id")).distinct().count()
+    assert runs == {
+        "no_retry": ("UPSERT", 50_000, 20_971_520, 0, False, 0, target.count(), target.intersect(source).count(), 0),
+        "defaults": ("UPSERT", 50_000, 20_971_520, 100, True, count, merged, count, count),
+        "tuned": ("BULK_UPSERT", 1000, 2**20, 100, True, count, merged, count, 1000),
+    }

@@ -56,7 +56,7 @@ def test_incremental_copy_keeps_its_mark_when_stopped_halfway(spark, table, ledg
     source = [(1, 1, "below the mark"), (2, 8, "new"), (3, 9, "newest")]
     route = Route(table("source", source), str(tmp_path / "folder"), table("target", [(4, 5, "stored")]))
 
-    def import_only_the_newest(rows, rule, options):
+    def import_only_the_newest(rows, rule, options, progress):
         ParquetTable.upsert(route.target, rows.where("ver = 9"), rule, options)
         raise Stop
 

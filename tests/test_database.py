@@ -1,3 +1,5 @@
+import logging
+import math
 import threading
 import uuid
 from decimal import Decimal
@@ -5,8 +7,20 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry import DatabaseTable, Refused, WriteOptions, export_snapshot, export_table, read_folder, select_rows
-from tableferry.queries.databases import connection_settings
+from tableferry import (
+    DatabaseTable,
+    Incomplete,
+    Refused,
+    TransientError,
+    WriteOptions,
+    export_snapshot,
+    export_table,
+    read_folder,
+    select_rows,
+)
+from tableferry.jobs.transfer import import_rows
+from tableferry.queries.common import load
+from tableferry.queries.databases import connection_settings, export_any_key, import_outage_recovery
 from tableferry.retry import is_transient
 from tests.support import bag, configured, frame, plan, utc, values
 
@@ -59,35 +73,103 @@ def test_bunched_keys_are_read_in_even_ranges(spark, new_table):
     keys = [*range(90), *range(10**15, 10**15 + 30)]
     table = new_table(frame(spark, "id BIGINT", [(key,) for key in keys]), connections=4)
     per_connection = table.read().groupBy(F.spark_partition_id()).count()
-    assert values(per_connection, "count") == [29, 30, 30, 31]
-    assert values(table.read_ranges(3).groupBy("range_no").count(), "count") == [39, 40, 41]
+    assert values(per_connection, "count") == [30, 30, 30, 30]
+    assert values(table.read_ranges(3).groupBy("range_no").count(), "count") == [40, 40, 40]
+
+
+def test_text_keys_are_read_in_even_ranges(spark, url):
+    rows = [(name, number) for name in ("it's", "", "Ü", "x" * 2000) for number in range(10)]
+    table = DatabaseTable(spark, url, f"t_{uuid.uuid4().hex}", ["name", "n"], connections=5)
+    table.create(frame(spark, "name STRING, n INT", rows))
+    assert values(table.read().groupBy(F.spark_partition_id()).count(), "count") == [8] * 5
+    assert sum((bag(scan) for scan in table.range_scans(table.key_cuts(3))), bag([])) == bag(rows)
+
+
+def test_ranges_of_any_key_are_even_ordered_and_complete(spark, data_dir):
+    exported = export_any_key(spark, data_dir).toArrow().to_pylist()
+    orders = {"text": ["code", "id", "line_no"], "time": ["dt", "id"], "pair": ["id", "line_no"]}
+    for kind, order in orders.items():
+        rows, table = [
+            row for row in exported if row["key_kind"] == kind
+        ], "source_rows" if kind == "time" else "row_lines"
+        assert bag([row[name] for name in order] for row in rows) == bag(load(spark, data_dir, table).select(*order))
+        # The database ignores trailing spaces.
+        place = {"code": lambda code: code.ljust(100)}
+        rows.sort(
+            key=lambda row: [
+                (0,) if row[name] is None else (1, place.get(name, lambda same: same)(row[name])) for name in order
+            ]
+        )
+        numbers = [row["range_no"] for row in rows]
+        assert numbers == sorted(numbers) and max(map(numbers.count, range(64))) == math.ceil(len(rows) / 64)
 
 
 def test_batches_stay_within_the_limits_and_doubled_staging_rows_are_retried(spark, url, new_table, monkeypatch):
-    table = new_table(frame(spark, "id BIGINT, note STRING", [(1, "old")]))
-    before, real_insert, batch_sizes = table_names(spark, url), table._insert, []
+    table = new_table(frame(spark, "id BIGINT, note STRING", [(1, "old")]), connections=1)
+    before, real_insert, sent = table_names(spark, url), table._insert, []
 
-    def insert_twice_at_first(rows, staging, batch_rows):
-        batch_sizes.append(batch_rows)
-        real_insert(rows.union(rows) if len(batch_sizes) == 1 else rows, staging, batch_rows)
+    def insert_twice_at_first(batch, staging):
+        sent.append(values(batch.rows, "id"))
+        for _ in range(2 if len(sent) == 1 else 1):
+            real_insert(batch, staging)
 
     monkeypatch.setattr(table, "_insert", insert_twice_at_first)
-    rows = [(1, "x" * 92), (2, "y")]
-    options = WriteOptions(max_bytes=350, first_pause_seconds=0)
-    assert table.upsert(frame(spark, "id BIGINT, note STRING", rows), options=options) == 2
-    assert batch_sizes == [3, 3]
+    rows = [(key, "x" * (400 if key == 5 else 2)) for key in range(10)]
+    options = WriteOptions(max_rows=4, max_bytes=350, first_pause_seconds=0)
+    assert table.upsert(frame(spark, "id BIGINT, note STRING", rows).coalesce(1), options=options) == 10
+    assert sent == [[0, 1, 2, 3], [0, 1, 2, 3], [4], [5], [6, 7, 8, 9]]
     assert bag(table.read()) == bag(rows)
     assert table_names(spark, url) == before
 
 
+def test_batches_commit_side_by_side_and_one_that_fails_holds_up_no_other(spark, new_table, monkeypatch, caplog):
+    table, side_by_side, attempts = new_table(frame(spark, "id BIGINT", [])), threading.Barrier(3, timeout=60), []
+
+    def fail_the_second(batch, attempt, statement):
+        attempts.append(batch.number)
+        if attempt == 1 and batch.number <= 3:
+            side_by_side.wait()
+        if batch.number == 2:
+            raise TransientError("The database does not answer")
+        return DatabaseTable.commit_batch(table, batch, attempt, statement)
+
+    monkeypatch.setattr(table, "commit_batch", fail_the_second)
+    options = WriteOptions(max_rows=2, retries=2, first_pause_seconds=0, report_seconds=0.05)
+    with caplog.at_level(logging.INFO, "tableferry"), pytest.raises(Incomplete) as raised:
+        import_rows(spark.range(0, 10, numPartitions=1), table, options=options)
+    assert sorted(attempts) == [1, 2, 2, 2, 3, 4, 5]
+    assert values(table.read(), "id") == [0, 1, 4, 5, 6, 7, 8, 9]
+    assert raised.value.rows_written == max(
+        record.args[1] for record in caplog.records if "ows written" in record.msg
+    ) == 8
+
+
+def test_outage_keeps_the_committed_batches_and_a_rerun_finishes(spark, data_dir):
+    rows = import_outage_recovery(spark, data_dir).toArrow().to_pylist()
+    source, target = (
+        dict(load(spark, data_dir, name).select("id", "ver").collect()) for name in ("source_rows", "target_rows")
+    )
+    assert {row["id"]: row["ver"] for row in rows} == target | source
+    batches = {}
+    for row in rows:
+        batches.setdefault(row["batch_no"], []).append(row["id"])
+        assert row["interim_ver"] == (source if row["attempts"] in (1, 2) else target).get(row["id"])
+    assert set(batches.pop(None)) == target.keys() - source.keys() and max(map(len, batches.values())) <= 1000
+    expected = {
+        no: 101 if max(source) in ids else 1 + any(key % 1000 == 0 for key in ids) for no, ids in batches.items()
+    }
+    assert {(row["batch_no"], row["attempts"]) for row in rows} == {(None, None), *expected.items()}
+    assert {row["reported_rows"] for row in rows} == {sum(row["attempts"] in (1, 2) for row in rows)}
+
+
 def test_loading_survives_a_task_that_is_run_again_after_its_commit(spark, new_table, monkeypatch):
-    def commit_some_rows_first(table, rows, name, batch_rows):
+    def commit_the_rows_first(table, batch, name):
         monkeypatch.undo()
-        table._insert(rows.where("id = 1"), name, batch_rows)
-        table._insert(rows, name, batch_rows)
+        table._insert(batch, name)
+        table._insert(batch, name)
 
-    monkeypatch.setattr(DatabaseTable, "_insert", commit_some_rows_first)
-    assert bag(new_table(frame(spark, SCHEMA, ROWS[:4])).read()) == bag(ROWS[:4])
+    monkeypatch.setattr(DatabaseTable, "_insert", commit_the_rows_first)
+    assert bag(new_table(frame(spark, SCHEMA, ROWS[:4]), connections=1).read()) == bag(ROWS[:4])
 
 
 def test_snapshot_is_of_one_instant_while_an_application_writes(spark, new_table, tmp_path):

@@ -108,6 +108,7 @@ def test_json_filter_takes_only_one_valid_object(spark, tmp_path):
         ' {\n"prio" : 3e0 ,\t"src" : "\\u0061pi" } ',
         '{"src":"web","src":"api","prio":"x","prio":4.5}',
         '{"via":{"a":1,"a":2},"src":"api","prio":100000000000000000000000}',
+        '{"src":"api","prio":0.30000000000000000000001E1}',
     ]
     failing = [
         None,
@@ -126,6 +127,10 @@ def test_json_filter_takes_only_one_valid_object(spark, tmp_path):
         '{"src":"api","prio":true}',
         '{"src":"api","prio":NaN}',
         '{"src":"api","prio":2.9}',
+        '{"src":"api","prio":2.99999999999999999999}',
+        '{"src":"api","prio":0.029999999999999999999999999999999999999999999e2}',
+        '{"src":"api","prio":4,"prio":{"a":1,"a":2}}',
+        '{"src":"api","prio":4,"prio":"4"}',
         '{"src":"api","prio":4,"prio":null}',
         '{"src":"api","prio":4,"prio":"x"}',
         '{"src":"API","prio":3}',

@@ -1,9 +1,10 @@
 """How the Parquet table uses its storage, and how it stands up to stops and other writers."""
 
-import json
+import logging
 import random
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,8 +20,11 @@ from tableferry import (
     UpsertRule,
     WriteOptions,
 )
+from tableferry.jobs.imports import import_with_undo
+from tableferry.jobs.transfer import import_rows
 from tableferry.operators.upsert import one_row_per_key
 from tableferry.sources.pieces import Pieces
+from tableferry.storage.files import Location
 from tests.support import bag, configured, data_files, frame, plan, values
 
 SCHEMA = "id BIGINT, note STRING"
@@ -78,6 +82,41 @@ def test_inserting_missing_rows_touches_no_file_and_a_second_time_writes_nothing
     assert before < after == data_files(folder)
 
 
+def test_stale_rows_rewrite_no_file(spark, tmp_path, folder):
+    schema = "id BIGINT, ver BIGINT"
+    table = ParquetTable(spark, str(folder), ["id"]).create(
+        frame(spark, schema, [(key, 5) for key in range(40)]), pieces=4
+    )
+    before = data_files(folder)
+    assert table.upsert(frame(spark, schema, [(0, 4), (39, 5)]), UpsertRule(["ver"], Overwrite.IF_NEWER)) == 0
+    assert data_files(folder) == before
+
+
+def test_wide_row_that_closes_a_row_group_keeps_it_within_the_limit(spark, table, folder):
+    noise, options = random.Random(1), WriteOptions(max_bytes=20_000)
+    wide = [
+        (key, "".join(map(chr, noise.choices(range(33, 127), k=8000 if key == 316 else 1000))))
+        for key in range(301, 317)
+    ]
+    for incoming in (wide, [(399, "narrow")]):
+        table.upsert(frame(spark, SCHEMA, incoming), options=options)
+        files = [pq.read_metadata(folder / file) for file in data_files(folder)]
+        assert max(file.row_group(n).total_byte_size for file in files for n in range(file.num_row_groups)) <= 20_000
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_progress_counts_incoming_rows_and_not_the_stored_ones(spark, table, monkeypatch, caplog, fails):
+    def fail(*_):
+        raise OSError("bad disk")
+
+    if fails:
+        monkeypatch.setattr(ParquetTable, "_split_crowded", fail)
+    with caplog.at_level(logging.INFO, "tableferry"), pytest.raises(OSError) if fails else nullcontext():
+        import_rows(frame(spark, SCHEMA, [(0, "new")]), table, options=WriteOptions(report_seconds=0.01))
+    reported = [record.args[1] for record in caplog.records if "ows written" in record.msg]
+    assert reported == sorted(reported) and reported[0] == 0 and reported[-1] == 1
+
+
 def test_row_groups_obey_the_batch_limits(spark, folder):
     noise = random.Random(1)
     rows = [(key, noise.randbytes(400 if key > 500 else 2).hex()) for key in range(1000)]
@@ -135,7 +174,7 @@ def test_piece_whose_swap_was_cut_off_is_brought_in_at_the_next_use(spark, table
 
 
 def test_table_whose_recut_was_cut_off_is_not_taken_for_a_new_one(spark, table, folder, tmp_path):
-    folder.rename(tmp_path / ".staging-table.0123")
+    folder.rename(tmp_path / ".previous-table")
     table.upsert(frame(spark, SCHEMA, [(105, "new")]))
     assert bag(table.read()) == bag([(105, "new"), *STORED])
 
@@ -155,11 +194,57 @@ def test_lost_piece_stops_a_write(spark, table, folder, tmp_path):
         table.upsert(frame(spark, SCHEMA, [(105, "new")]))
 
 
-def test_table_that_outgrows_its_pieces_is_recut(spark, folder):
-    table = ParquetTable(spark, str(folder), ["id"], rows_per_piece=10).create(frame(spark, SCHEMA, STORED[:5]))
-    table.upsert(frame(spark, SCHEMA, STORED))
-    assert len(json.loads((folder / "_table.json").read_text())["cuts"]) == 3
+def rows_by_piece(spark, folder):
+    return values(spark.read.parquet(str(folder)).groupBy("key_piece").count(), "count")
+
+
+@pytest.mark.parametrize("method", Method)
+def test_crowded_piece_is_split_and_the_others_keep_their_files(spark, table, folder, method):
+    before, rows = data_files(folder), [(key, "new") for key in range(1000, 1090)]
+    ParquetTable(spark, str(folder), rows_per_piece=10).upsert(frame(spark, SCHEMA, rows), options=WriteOptions(method))
+    assert pieces_of(before - data_files(folder)) == {"key_piece=3"}
+    assert max(rows_by_piece(spark, folder)) <= 11
+    table.upsert(frame(spark, SCHEMA, [(1089, "newer")]))
+    assert bag(table.read()) == bag(table.read_ranges(5).drop("range_no")) == bag(
+        [*STORED, *rows[:-1], (1089, "newer")]
+    )
+
+
+def test_table_that_is_only_appended_to_splits_its_last_piece(spark, folder):
+    table = ParquetTable(spark, str(folder), ["id"], rows_per_piece=10).create(frame(spark, SCHEMA, []))
+    for start in range(0, 40, 8):
+        table.upsert(frame(spark, SCHEMA, STORED[start : start + 8]), UpsertRule(overwrite=Overwrite.NEVER))
+    assert max(rows_by_piece(spark, folder)) <= 20 and bag(table.read()) == bag(STORED)
+
+
+@pytest.mark.parametrize("owner, step", [(Pieces, "save_layout"), (Location, "set_aside")])
+def test_split_that_is_cut_off_neither_loses_nor_doubles_a_row(spark, table, folder, monkeypatch, owner, step):
+    def interrupt(*_):
+        raise KeyboardInterrupt
+
+    small = ParquetTable(spark, str(folder), rows_per_piece=3)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(owner, step, interrupt)
+        small.upsert(frame(spark, SCHEMA, STORED[:1]))
     assert bag(table.read()) == bag(STORED)
+    small.upsert(frame(spark, SCHEMA, STORED[:1]))
+    assert bag(spark.read.parquet(str(folder)).drop("key_piece")) == bag(STORED)
+
+
+def test_undo_is_saved_while_other_writers_wait(spark, table, folder, tmp_path, monkeypatch):
+    def start_another_writer(*arguments):
+        other.start()
+        other.join(timeout=3)
+        assert bag(table.read()) == bag(STORED)
+        return import_rows(*arguments)
+
+    other = threading.Thread(
+        target=ParquetTable(spark, str(folder)).upsert, args=[frame(spark, SCHEMA, [(0, "other")])]
+    )
+    monkeypatch.setattr("tableferry.jobs.imports.import_rows", start_another_writer)
+    import_with_undo(frame(spark, SCHEMA, [(0, "new")]), table, str(tmp_path / "undo"))
+    other.join()
+    assert (0, "other") in bag(table.read())
 
 
 def test_text_keys_are_spread_over_pieces_by_hash(spark, folder):
@@ -168,8 +253,7 @@ def test_text_keys_are_spread_over_pieces_by_hash(spark, folder):
     table.upsert(frame(spark, "name STRING, n INT", [("key 7", -1)]))
     assert len(pieces_of(data_files(folder))) == 4
     assert bag(table.read()) == bag([*rows[:7], ("key 7", -1), *rows[8:]])
-    with pytest.raises(Refused, match="whole-number key"):
-        table.read_ranges(4)
+    assert values(table.read_ranges(4).groupBy("range_no").count(), "count") == [10, 10, 10, 10]
 
 
 def test_concurrent_writers_lose_no_update(spark, folder):

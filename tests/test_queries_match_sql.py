@@ -4,6 +4,7 @@ import pytest
 
 from tableferry.queries import (
     batches,
+    connectors,
     copies,
     databases,
     exports,
@@ -64,7 +65,7 @@ QUERIES_AND_SQL = {
     imports.import_partition_folders: imports.TARGET_AFTER_CHOSEN_DAYS_SQL,
     imports.import_daily_drops: imports.TARGET_AFTER_DAILY_DROPS_SQL,
     imports.import_mixed_schemas: imports.TARGET_AFTER_ROWS_AND_PATCHES_SQL,
-    imports.import_concurrent_writers: imports.TARGET_AFTER_CONCURRENT_WRITERS_SQL,
+    databases.import_concurrent_writers: imports.TARGET_AFTER_CONCURRENT_WRITERS_SQL,
     imports.import_dry_run: imports.IMPORT_EFFECTS_SQL,
     imports.import_key_conflicts: imports.KEYS_IN_SEVERAL_VERSIONS_SQL,
     imports.import_undo: imports.UNDO_ROWS_SQL,
@@ -78,7 +79,9 @@ QUERIES_AND_SQL = {
     copies.copy_many_tables: copies.TABLE_SIZES_SQL,
     databases.export_database_table: databases.SOURCE_ROWS_UNTIL_CUTOFF_SQL,
     databases.import_database_table: databases.TARGET_AFTER_FULL_COPY_SQL,
-    databases.copy_native_connector: exports.ALL_SOURCE_ROWS_SQL,
+    connectors.copy_native_connector: exports.ALL_SOURCE_ROWS_SQL,
+    databases.export_live_snapshot: exports.ALL_SOURCE_ROWS_SQL,
+    copies.copy_catch_up: copies.SOURCE_ROWS_AT_CUT_OVER_SQL,
     batches.write_batches_by_rows: batches.ROW_LIMITED_BATCHES_SQL,
     batches.write_batches_by_bytes: batches.BYTE_LIMITED_BATCHES_SQL,
     batches.write_with_retry: batches.RETRIED_BATCHES_SQL,

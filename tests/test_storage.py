@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tableferry import Ledger, Refused
-from tableferry.sources.folders import arrow_path
+from tableferry import Ledger, Refused, TransientError, read_folder
+from tableferry.sources.folders import arrow_path, write_folder
 from tableferry.storage.files import Location
 from tableferry.storage.lock import writer_lock
 from tableferry.storage.scratch import scratch_space, shared_folder
@@ -37,6 +37,38 @@ def test_earlier_contents_come_back_if_the_new_ones_cannot_take_their_place(spar
     assert (folder / "file").read_bytes() == b"earlier"
 
 
+@pytest.mark.parametrize("is_killed", [False, True], ids=["interrupted", "killed"])
+@pytest.mark.parametrize("moves, rows", [(0, 3), (1, 3), (2, 5)])
+def test_swap_that_is_stopped_at_any_step_leaves_a_whole_export(spark, tmp_path, monkeypatch, moves, rows, is_killed):
+    def move_until_stopped(source, target):
+        made.append(target)
+        if len(made) == moves + 1 or is_killed and len(made) > moves:
+            raise KeyboardInterrupt
+        move_to(source, target)
+
+    folder, made, move_to = str(tmp_path / "folder"), [], Location.move_to
+    write_folder(spark.range(3), folder)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Location, "move_to", move_until_stopped)
+        write_folder(spark.range(5), folder)
+    assert read_folder(spark, folder).count() == rows
+    write_folder(spark.range(7), folder)
+    assert read_folder(spark, folder).count() == 7 and not (tmp_path / ".previous-folder").exists()
+
+
+def test_writer_that_loses_its_lease_is_stopped(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("The file system did not answer")
+
+    with writer_lock(Location(spark, str(tmp_path / "table")), lease_seconds=8) as check:
+        check()
+        monkeypatch.setattr(Location, "write_text", fail)
+        with pytest.raises(Exception, match="cancelled"):
+            spark.range(0, 100, numPartitions=1).where("reflect('java.lang.Thread', 'sleep', 50L + id) IS NULL").count()
+        with pytest.raises(TransientError, match="was lost"):
+            check()
+
+
 def test_neighbours_of_a_folder_at_the_root_stay_on_its_file_system(spark):
     assert str(Location(spark, "file:/table").parent / ".staging-a:b") == "file:/.staging-a:b"
 

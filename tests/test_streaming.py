@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tableferry import ParquetTable, read_folder
-from tableferry.operators.run_log import running_totals, stalls
+from tableferry.operators.run_log import running_totals
 from tableferry.streaming.base import Run, read_inbox
 from tableferry.streaming.exports import read_zones, stream_history, stream_to_zones
 from tableferry.streaming.imports import ChildImport, stream_upserts, upsert_ledger
 from tableferry.streaming.monitors import watch_runs
-from tests.support import bag, frame, utc
+from tests.support import bag, data_files, frame, utc
 
 SCHEMA = "id BIGINT, ver BIGINT, note STRING"
 
@@ -84,6 +84,9 @@ def test_zones_are_kept_exactly_as_spelled(spark, inbox, run, tmp_path, either_j
     owners, files = frame(spark, "owner INT, zone STRING", enumerate(zones)), inbox("id INT, owner INT")
     files.receive(*[(1, owner) for owner in range(8)], (1, 0), (None, 0), (1, None), (1, 99))
     stream_to_zones(files.stream(), "id", owners, "owner", "zone", str(tmp_path / "out"), run).awaitTermination()
+    forget_commit(tmp_path, 0)
+    moved = frame(spark, "owner INT, zone STRING", [(0, "elsewhere by now")])
+    stream_to_zones(files.stream(), "id", moved, "owner", "zone", str(tmp_path / "out"), run).awaitTermination()
     expected = [(1, owner, "routed", zone) for owner, zone in enumerate(zones[:-1])] + [(1, 0, "routed", "north")]
     expected += [(1, 7, "no_zone", None), (None, 0, "null_key", None)]
     expected += [(1, None, "no_tenant", None), (1, 99, "no_tenant", None)]
@@ -108,17 +111,24 @@ def test_children_wait_for_their_parent_across_restarts(spark, inbox, run, tmp_p
     forget_commit(tmp_path, 1)
     assert catch_up() == released
 
+    untouched = data_files(tmp_path / "state" / "waiting")
+    parents.receive((5,))
+    lines.receive((4, 1, 1), (5, 1, 1))
+    assert catch_up() == (bag([(1, 1, 5), (2, 1, 7), (5, 1, 1)]), bag([(3, 1, 8), (4, 1, 1)]))
+    assert untouched < data_files(tmp_path / "state" / "waiting")
+
 
 def test_late_event_corrects_totals_and_cancels_a_stall(spark, inbox, run, tmp_path, far_time_zone):
     events, path = inbox("task_id BIGINT, run_id BIGINT, ended TIMESTAMP, rows_out BIGINT"), str(tmp_path / "periods")
     at = [utc("2026-02-01 10:00:00") + timedelta(seconds=seconds) for seconds in (0, 60, 120)]
-    events.receive((1, 7, at[0], 10), (3, 7, at[2], None))
-    watch_runs(events.stream(), path, run).awaitTermination()
-    assert bag(stalls(ParquetTable(spark, path).read())) == bag([(7, at[0], at[2], 10)])
+    stalls = ParquetTable(spark, str(tmp_path / "stalls"))
+    events.receive((1, 7, at[0], 10), (3, 7, at[2], None), (8, 8, at[0], 1), (9, 8, at[2], 1))
+    watch_runs(events.stream(), path, run, stalls.name).awaitTermination()
+    assert bag(stalls.read()) == bag([(7, at[0], at[2], 10), (8, at[0], at[2], 1)])
 
     forget_commit(tmp_path, 0)
     events.receive((1, 7, at[0], 10), (2, 7, at[1], 5))
-    watch_runs(events.stream(), path, run).awaitTermination()
-    periods = ParquetTable(spark, path).read()
-    assert stalls(periods).count() == 0
+    watch_runs(events.stream(), path, run, stalls.name).awaitTermination()
+    assert bag(stalls.read()) == bag([(8, at[0], at[2], 1)])
+    periods = ParquetTable(spark, path).read().where("run_id = 7")
     assert bag(running_totals(periods)) == bag([(7, at[0], 1, 10, 10), (7, at[1], 1, 5, 15), (7, at[2], 1, 0, 15)])
