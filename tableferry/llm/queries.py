@@ -58,6 +58,14 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+EQUAL_TEXT_GROUPS_SQL = r"""
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size, doc_id = keep_id AS kept,
+       sha256(plain) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS plain FROM documents)
+WINDOW equal AS (PARTITION BY plain)
+"""
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the first by id that has the same text but for the kind and amount of white space."""
     source = f"{data_dir}/documents.parquet"
