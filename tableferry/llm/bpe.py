@@ -11,28 +11,33 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableferry.errors import Refused
 from tableferry.functions.columns import column
-from tableferry.llm.batches import as_bytes, compressed, decompressed, steps
+from tableferry.llm.batches import STEP_BYTES, as_bytes, compressed, decompressed, steps
 from tableferry.llm.frames import row_key, stored, text_of
 
 # The gear hash: a random number per byte value, of which the last 32 bytes' are shifted and added.
 GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(4 * 256), "<u4")
 MIN_CHUNK_BYTES = 64
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_WORDS = 400_000
 FIRST_REACH = 8
 SPACE = re.compile(rb"\s")
 UP_TO_LAST_SPACE = re.compile(rb".*\s", re.DOTALL)
+LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+STOPS = ",.;:!?"
+PLAIN_WORD = re.compile(f"[{LETTERS}]+(?P<stop>[{STOPS}]?)")
 
 
 def chunk_bounds(text: bytes, average_bytes: int) -> list[int]:
@@ -52,7 +57,8 @@ class Encoder(dict):
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = load_tokenizer(definition)
-        self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
+        self._merge, self._spelling = self.tokenizer.model.tokenize, _spelling_of_letters(self.tokenizer)
 
     def __call__(self, text: bytes) -> bytes:
         if len(self) > MAX_REMEMBERED_WORDS:
@@ -60,10 +66,52 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, self.dtype).tobytes()
+        text = word.decode()
+        if not (self._spelling and (plain := PLAIN_WORD.fullmatch(text))):
+            packed = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif plain["stop"]:
+            packed = self[word[:-1]] + self[word[-1:]]
+        else:
+            packed = self._packed([token.id for token in self._merge(text.translate(self._spelling))])
+        self[word] = packed
         return packed
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
+
+
+def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What each Latin letter has become when it reaches the BPE model, if its neighbours play no part in that.
+
+    Normalising and splitting a word take twice as long as merging it, and a plain word can skip both.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not tokenizer.pre_tokenizer or any(set(token) <= set(LETTERS + STOPS) for token in added):
+        return None
+    spelling, probe = {ord(letter): "".join(pieces(letter)) for letter in LETTERS}, LETTERS + LETTERS[::-1]
+    agrees = all(pieces(probe + stop) == [probe.translate(spelling), *pieces(stop)] for stop in ["", *STOPS])
+    return spelling if agrees else None
+
+
+def decoding(tokenizer: Tokenizer) -> Callable[[list[bytes | None]], pa.Array]:
+    """A function from packed ids to texts. Without a decoder of its own, a tokenizer joins its tokens by spaces."""
+    vocabulary = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
+
+    def decode(packed: list[bytes | None]) -> pa.Array:
+        rows = [None if ids is None else np.frombuffer(ids, "<u4") for ids in packed]
+        if tokenizer.decoder:
+            texts = (None if ids is None else tokenizer.decode(ids.tolist(), skip_special_tokens=False) for ids in rows)
+            return pa.array(texts, pa.string())
+        ids = pa.array(rows, pa.list_(pa.uint32()))
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, vocabulary.take(ids.values), mask=ids.is_null()), " ")
+
+    return decode
+
 
 def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
@@ -116,12 +164,15 @@ class BpeCodec:
             raise Refused(f"The tokens of {path} depend on white space")
         return cls(definition, average_chunk_bytes)
 
-    def encode(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def encode(
+        self, docs: DataFrame, decode: bool = False, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
         """A row per input row: ``doc_id``, ``n_tokens``, ``token_ids`` and ``reused_bytes``.
 
         The ids are packed as little-endian unsigned 32-bit integers. ``reused_bytes`` is the part of the text
         that lies in shared chunks. A null or empty text has no tokens. Ids may be null, a repeated row gives a
-        repeated result, other columns are ignored, and an empty table gives an empty result.
+        repeated result, other columns are ignored, and an empty table gives an empty result. ``decode`` adds
+        the column ``decoded``, as :meth:`decoder` would, without a second Python process for each task.
 
         Texts are shuffled once, compressed, for both joins with them. Adaptive execution splits the join
         partition of a chunk that very many documents hold.
@@ -147,8 +198,8 @@ class BpeCodec:
         known = uses.groupBy("key").agg(F.collect_list(F.struct("start", "end", "tokens")).alias("chunks"))
         ids = docs.select(column(id_column)).schema[0].dataType.simpleString()
         return texts.join(known, "key", "left").mapInArrow(
-            lambda batches: _assemble(batches, Encoder(definition.value)),
-            f"doc_id {ids}, n_tokens long, token_ids binary, reused_bytes long",
+            lambda batches: _assemble(batches, Encoder(definition.value), decode),
+            f"doc_id {ids}, n_tokens long, token_ids binary, reused_bytes long{', decoded string' * decode}",
         )
 
     def decoder(self, encoded: DataFrame, ids_column: str = "token_ids") -> Column:
@@ -157,15 +208,9 @@ class BpeCodec:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = load_tokenizer(definition.value)
-
-            def text(packed: bytes | None) -> str | None:
-                if packed is None:
-                    return None
-                return tokenizer.decode(np.frombuffer(packed, "<u4").tolist(), skip_special_tokens=False)
-
+            texts_of = decoding(load_tokenizer(definition.value))
             for batch in batches:
-                yield pa.array((text(packed) for step in steps(batch) for packed in batch[step].to_pylist()), pa.string())
+                yield pa.concat_arrays([texts_of(batch[step].to_pylist()) for step in steps(batch)])
 
         return decode(column(ids_column))
 
@@ -185,7 +230,7 @@ def _cut(batches: Iterator[pa.RecordBatch], average_bytes: int) -> Iterator[pa.R
 def _texts_with_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[tuple[bytes, list[dict]]]]]:
     for batch in batches:
         packed = batch["doc"].field("text")
-        for step in steps(packed):
+        for step in steps(packed, STEP_BYTES // 4):
             chunks = (listed or [] for listed in batch["chunks"][step].to_pylist())
             yield batch["doc"].field("doc_id")[step], list(zip(decompressed(packed[step]), chunks))
 
@@ -196,7 +241,8 @@ def _encode_chunks(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterat
         yield pa.record_batch({"digest": pa.array(tokens.keys(), pa.binary()), "tokens": pa.array(tokens.values(), pa.binary())})
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterator[pa.RecordBatch]:
+def _assemble(batches: Iterator[pa.RecordBatch], encode: Encoder, decode: bool) -> Iterator[pa.RecordBatch]:
+    texts_of = decoding(encode.tokenizer) if decode else None
     for ids, docs in _texts_with_chunks(batches):
         packed, reused = [], []
         for text, chunks in docs:
@@ -206,4 +252,5 @@ def _assemble(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterator[pa
             packed.append(np.frombuffer(joined(text, pieces, encode), encode.dtype).astype("<u4").tobytes())
             reused.append(sum(end - start for start, end in known))
         counts = [len(tokens) // 4 for tokens in packed]
-        yield pa.record_batch({"doc_id": ids, "n_tokens": counts, "token_ids": packed, "reused_bytes": reused})
+        rows = {"doc_id": ids, "n_tokens": counts, "token_ids": packed, "reused_bytes": reused}
+        yield pa.record_batch(rows | {"decoded": texts_of(packed)} if decode else rows)
