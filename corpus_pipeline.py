@@ -42,9 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per row, with its packed ``token_ids`` and the text that they decode to. A null text has none."""
-    codec = word_codec()
-    encoded = codec.encode(docs)
-    return encoded.select("doc_id", "n_tokens", "token_ids", codec.decoder(encoded).alias("decoded"))
+    return word_codec().encode(docs, decode=True).select("doc_id", "n_tokens", "token_ids", "decoded")
 
 
 STAGES = [
