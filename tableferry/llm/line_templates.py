@@ -16,21 +16,22 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column
 from tableferry.llm.batches import as_bytes, steps
 from tableferry.llm.frames import beside, row_key, stored, text_of
 from tableferry.operators.joins import lookup
-from tableferry.storage.scratch import scratch_space
+from tableferry.storage.scratch import Scratch, scratch_space
 
 WILDCARD = b"<*>"
 # What marks a token as a value: a number, date, id, mail address or link.
 VALUE = re.compile(rb"[0-9@]|://")
 FIELDS = 4
+MOST_VARIABLE = 2
 # The fields that a template may leave variable, from the most specific choice to the most general.
-CHOICES = [choice for count in range(3) for choice in itertools.combinations(range(FIELDS), count)]
+CHOICES = [choice for count in range(MOST_VARIABLE + 1) for choice in itertools.combinations(range(FIELDS), count)]
 LINE_FIELDS = "key binary, line int, leaf long, tokens int, constants int, hashes array<int>, sizes array<int>"
 
 
@@ -59,12 +60,12 @@ class LineTemplates:
     def report(self, docs: DataFrame) -> DataFrame:
         """A row per input row: ``doc_id``, the remaining ``text``, ``n_dropped`` and the lines' ``templates``."""
         rows = docs.select(column(self.id_column), column(self.text_column))
-        cleaned = self._cleaned(rows).select(F.col("row")[self.id_column].alias("doc_id"), "cleaned.*")
-        return cleaned.select("doc_id", "text", F.size("templates").cast("long").alias("n_dropped"), "templates")
+        doc_id, count = F.col("row")[self.id_column].alias("doc_id"), F.size("templates").cast("long")
+        return self._cleaned(rows).select(doc_id, "text", count.alias("n_dropped"), "templates")
 
     def drop_from(self, docs: DataFrame) -> DataFrame:
         """All rows with all their columns, and the recurring lines gone from the text."""
-        kept = (F.col("cleaned.text") if name == self.text_column else F.col("row")[name] for name in docs.columns)
+        kept = (F.col("text") if name == self.text_column else F.col("row")[name] for name in docs.columns)
         return self._cleaned(docs).select(*(value.alias(name) for name, value in zip(docs.columns, kept)))
 
     def parse(self, line: bytes) -> list[list[bytes]]:
@@ -88,40 +89,68 @@ class LineTemplates:
             kept, templates = [], []
             for step in steps(texts):
                 for text, listed in zip(as_bytes(texts[step]), drops[step].to_pylist()):
-                    lines, choices = text.split(b"\n") if listed else [], {drop["line"]: drop["choice"] for drop in listed or ()}
-                    kept.append(b"\n".join(line for at, line in enumerate(lines) if at not in choices) if listed else text)
+                    lines = text.split(b"\n") if listed else []
+                    choices = {drop["line"]: drop["choice"] for drop in listed or ()}
+                    kept.append(text and b"\n".join(line for at, line in enumerate(lines) if at not in choices))
                     templates.append([self.template(lines[at], choices[at]) for at in sorted(choices)])
             parts = [pa.array(kept, pa.string()), pa.array(templates, pa.list_(pa.string()))]
             return pa.StructArray.from_arrays(parts, ["text", "templates"])
 
-        rows = beside(docs, row_key(text_of(self.text_column)), self._drops(docs))
-        return rows.select("row", clean(F.make_valid_utf8(F.col("row")[self.text_column]), "drops").alias("cleaned"))
+        # Only the texts that lose lines are sent to Python.
+        rows, text = beside(docs, row_key(text_of(self.text_column)), self._drops(docs)), F.col("row")[self.text_column]
+        rows = rows.withColumn("cleaned", clean(F.when(F.isnotnull("drops"), F.make_valid_utf8(text)), "drops"))
+        return rows.select("row", F.coalesce("cleaned.text", text).alias("text"), "cleaned.templates")
 
     def _drops(self, docs: DataFrame) -> DataFrame:
         """For each text that loses lines, their numbers and the most specific recurring template of each."""
         text = text_of(self.text_column)
         texts = docs.select(row_key(text).alias("key"), text.alias("text"))
         with scratch_space(docs.sparkSession) as scratch:
-            lines = scratch.stage(texts.mapInArrow(self._parse_all, LINE_FIELDS)).rows
-            leaves = scratch.stage(lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents).drop("count"))
+            lines = texts.mapInArrow(self._parse_all, LINE_FIELDS).withColumn("form", F.xxhash64("leaf", "hashes"))
             # Copies of a text become one here.
-            shared = lookup(lines, leaves.rows, ["leaf"], "left_semi", ["key"], leaves.count).distinct()
-            candidates = scratch.stage(shared).rows.select("key", "line", F.inline(self._candidates()))
-
-            holders = candidates.select("template", "key").distinct()
-            recurring = scratch.stage(holders.groupBy("template").count().where(F.col("count") >= self.min_documents).drop("count"))
-            matches = lookup(candidates, recurring.rows, ["template"], "left_semi", ["key"], recurring.count)
+            suspects = scratch.stage(self._suspects(scratch.stage(lines).rows, scratch).distinct()).rows
+            matches = scratch.stage(self._matches(suspects, scratch))
+            choices = matches.rows.groupBy("form").agg(F.min("choice").alias("choice"))
+            dropped = lookup(suspects.select("form", "key", "line"), choices, ["form"], "inner", ["key"], matches.count)
             if self.keep_first:
-                matches = scratch.stage(matches).rows
-                matches = matches.join(self._first_lines(docs, matches), ["key", "line"], "left_anti")
-            dropped = matches.groupBy("key", "line").agg(F.min("choice").alias("choice"))
+                dropped = dropped.join(self._first_lines(docs, suspects, matches.rows), ["key", "line"], "left_anti")
             return stored(dropped.groupBy("key").agg(F.collect_list(F.struct("line", "choice")).alias("drops"))).rows
 
-    def _first_lines(self, docs: DataFrame, matches: DataFrame) -> DataFrame:
+    def _suspects(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        """The lines that share a field with enough others in their leaf, as all lines of a recurring template do.
+
+        Leaves fill up as a corpus grows, but a field of ordinary prose stays rare, so few lines go on from here.
+        Not all of the first three fields can be variable, and only those are looked at. Adaptive execution
+        splits the join partitions of a line that very many documents hold.
+        """
+        fields = (F.xxhash64("leaf", F.lit(field), F.col("hashes")[field]) for field in range(MOST_VARIABLE + 1))
+        branches = lines.select("form", F.explode(F.array(*fields)).alias("branch"))
+        busy = scratch.stage(self._frequent(branches, "branch")).rows.hint("shuffle_hash")
+        forms = scratch.stage(branches.join(busy, "branch", "left_semi").select("form").distinct()).rows
+        return lines.join(forms.hint("shuffle_hash"), "form", "left_semi")
+
+    def _matches(self, suspects: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each ``form``, which stands for all lines with the same tokens, with its recurring templates.
+
+        A form's first ``min_documents`` texts tell as much as all of them about whether a template has that many.
+        """
+        rank = F.dense_rank().over(Window.partitionBy("form").orderBy("key"))
+        witnesses = scratch.stage(suspects.withColumn("rank", rank).where(F.col("rank") <= self.min_documents)).rows
+        candidates = witnesses.select("form", "key", "rank", F.inline(self._candidates()))
+        recurring = scratch.stage(self._frequent(candidates.select("template", "key").distinct(), "template"))
+        once = candidates.where("rank = 1").select("form", "template", "choice")
+        return lookup(once, recurring.rows, ["template"], "left_semi", ["form"], recurring.count).distinct()
+
+    def _frequent(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(name).count().where(F.col("count") >= self.min_documents).select(name)
+
+    def _first_lines(self, docs: DataFrame, suspects: DataFrame, matches: DataFrame) -> DataFrame:
         """The first line of each template, by the id of its text."""
-        ids = docs.groupBy(row_key(text_of(self.text_column)).alias("key")).agg(F.min(column(self.id_column)).alias("id"))
-        rank = F.struct(F.isnull("id"), "id", "key", "line")
-        return matches.join(ids, "key").groupBy("template").agg(F.min(rank).alias("first")).select("first.key", "first.line")
+        keyed = docs.select(row_key(text_of(self.text_column)).alias("key"), column(self.id_column).alias("id"))
+        named = suspects.join(keyed.groupBy("key").agg(F.min("id").alias("id")), "key")
+        firsts = named.groupBy("form").agg(F.min(F.struct(F.isnull("id"), "id", "key", "line")).alias("first"))
+        firsts = matches.join(firsts, "form").groupBy("template").agg(F.min("first").alias("first"))
+        return firsts.select("first.key", "first.line")
 
     def _candidates(self) -> Column:
         """The templates that a line may belong to, each as a hash of the leaf and of the constant fields."""
