@@ -22,6 +22,8 @@ LONGEST_STEM = 10
 MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 # The 0.1% point of the chi-square distribution with one degree of freedom.
 SIGNIFICANT = 10.83
+# How far a stem must raise the odds. Common stems that merely go with long texts would fill the matrix.
+MIN_ODDS_RATIO = 2
 
 
 def hashed_stems(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -149,7 +151,7 @@ def _fitted(stems: np.ndarray, features: SparseRows, given: np.ndarray, penalty:
 
 
 def _telling_stems(examples: DataFrame, total: int, toxic: int, most: int) -> np.ndarray:
-    """The stems that toxic examples hold more often than chance allows, by the G-test."""
+    """The stems that toxic examples hold far more often than others, and beyond chance by the G-test."""
     if toxic in (0, total):
         return np.zeros(0, np.int64)
     partial = examples.mapInArrow(_count_holders, "stem long, holders long, toxic long")
@@ -162,7 +164,8 @@ def _telling_stems(examples: DataFrame, total: int, toxic: int, most: int) -> np
         (total - toxic - holders + hits, (total - holders) * (1 - share)),
     ]
     statistic = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    telling = counts.where(hits > holders * share).select("stem", statistic.alias("g")).where(F.col("g") > SIGNIFICANT)
+    raises_odds = hits * (1 - share) >= MIN_ODDS_RATIO * share * (holders - hits)
+    telling = counts.where(raises_odds).select("stem", statistic.alias("g")).where(F.col("g") > SIGNIFICANT)
     return telling.orderBy(F.desc("g"), "stem").limit(most).toArrow()["stem"].to_numpy()
 
 
