@@ -65,7 +65,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, scratch: Scratch, bu
         crowded = scratch.stage(sizes.select(*bucket), masks=F.collect_set("free"))
 
         calm = lookup(keyed, crowded.rows, bucket, "left_anti", ["fingerprint"], crowded.count)
-        pairs = calm.withColumnRenamed("fingerprint", "low").join(calm.withColumnRenamed("fingerprint", "high"), bucket)
+        # Spark's size estimate overlooks that every fingerprint is there once per choice, and would broadcast.
+        pairs = calm.withColumnRenamed("fingerprint", "low").hint("merge")
+        pairs = pairs.join(calm.withColumnRenamed("fingerprint", "high"), bucket)
         found.append(pairs.where(f"low < high AND bit_count(low ^ high) <= {max_distance}").select("low", "high"))
         if masks := sorted(crowded.measured["masks"]):
             members = scratch.stage(lookup(keyed, crowded.rows, bucket, "left_semi", ["fingerprint"], crowded.count)).rows
