@@ -48,7 +48,6 @@ class SourceMix:
     budget: float = 1.0
     max_epochs: int = 3
     seed: int = 0
-    docs_per_range: int = 10_000
     id_column: str = "doc_id"
     text_column: str = "text"
     source_column: str = "source"
@@ -121,10 +120,11 @@ class SourceMix:
         """Add ``before``: the words of the source's documents with smaller keys.
 
         The keys' known distribution cuts a source into ranges of similar size without sampling. Ranges are
-        sorted in parallel, and only their totals are added up in sequence, so no source is one task's.
+        sorted in parallel, and only their totals are added up in sequence, so no source is one task's. There are
+        as many ranges as a range has documents: a hundred thousand each for a source of ten billion.
         """
         place = -F.expm1(-F.col("draw") * F.col("mean_quality"))
-        ranged = scratch.stage(drawn.withColumn("range", F.floor(place * F.ceil(F.col("units") / self.docs_per_range)))).rows
+        ranged = scratch.stage(drawn.withColumn("range", F.floor(place * F.ceil(F.sqrt("units"))))).rows
         totals = ranged.groupBy("origin", "range").agg(F.sum("words").alias("words"))
         offset = F.sum("words").over(Window.partitionBy("origin").orderBy("range")) - F.col("words")
         offsets = totals.select("origin", "range", offset.alias("offset"))
