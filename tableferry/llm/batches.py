@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 STEP_BYTES = 1 << 20
+# Spark's own limits let a batch of documents grow to 64 MiB, of which the JVM and Python each hold copies.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * STEP_BYTES),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give the session Arrow batch limits that suit texts, unless it has chosen its own."""
+    for name, limit in BATCH_LIMITS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, limit)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses its Python workers, whose allocators would hoard it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def steps(texts: pa.Array | pa.ChunkedArray, size: int = STEP_BYTES) -> Iterator[slice]:
@@ -19,6 +40,7 @@ def steps(texts: pa.Array | pa.ChunkedArray, size: int = STEP_BYTES) -> Iterator
     sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1)).tolist()
     yield from map(slice, starts, [*starts[1:], len(texts)])
+    release_memory()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -171,7 +171,7 @@ def _telling_stems(examples: DataFrame, total: int, toxic: int, most: int) -> np
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for step in steps(batch["text"], 4 * STEP_BYTES):
+        for step in steps(batch["text"], 2 * STEP_BYTES):
             found = [pa.table({"owner": owners, "stem": hashes}) for owners, hashes in hashed_stems(batch["text"][step].to_pylist())]
             held = pa.concat_tables(found).group_by(["stem", "owner"], use_threads=False).aggregate([])
             toxic = (batch["grade"][step].to_numpy() > 0).astype(np.int64)[held["owner"].to_numpy()]
