@@ -2,7 +2,8 @@
 
 Each stage works on all that the one before it kept, and is written to the shared folder before the next
 begins. Every stage accepts nulls in any column, empty and very long texts, repeated rows and an empty
-table. All but the last return the columns that they were given, whatever those are called.
+table. All but the last return the columns that they were given, whatever those are called. The stages that
+run Python lower the session's Arrow batch limits, unless it has set its own.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.llm.batches import prefer_small_batches
 from tableferry.llm.frames import stored
 from tableferry.llm.line_templates import LineTemplates
 from tableferry.llm.mixing import plainness
@@ -18,6 +20,7 @@ from tableferry.llm.queries import NEAR_DUPLICATES, SOURCE_MIX, table, toxicity_
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return toxicity_model(spark, sf_dir).drop_from(docs)
 
 
@@ -26,12 +29,14 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The first line of each template is spared, so that a text with many near copies survives once.
     """
+    prefer_small_batches(spark)
     cleaned = LineTemplates(keep_first=True).drop_from(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group. All texts without words are one group."""
+    prefer_small_batches(spark)
     return NEAR_DUPLICATES.drop_from(docs)
 
 
@@ -42,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per row, with its packed ``token_ids`` and the text that they decode to. A null text has none."""
+    prefer_small_batches(spark)
     return word_codec().encode(docs, decode=True).select("doc_id", "n_tokens", "token_ids", "decoded")
 
 
