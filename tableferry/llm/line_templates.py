@@ -106,9 +106,11 @@ class LineTemplates:
         text = text_of(self.text_column)
         texts = docs.select(row_key(text).alias("key"), text.alias("text"))
         with scratch_space(docs.sparkSession) as scratch:
-            lines = texts.mapInArrow(self._parse_all, LINE_FIELDS).withColumn("form", F.xxhash64("leaf", "hashes"))
-            # Copies of a text become one here.
-            suspects = scratch.stage(self._suspects(scratch.stage(lines).rows, scratch).distinct()).rows
+            form = F.xxhash64("leaf", "hashes")
+            lines = scratch.stage(texts.mapInArrow(self._parse_all, LINE_FIELDS).withColumn("form", form)).rows
+            # Copies of a text become one here. Grouping by form too would keep Spark from splitting the join.
+            distinct = self._suspects(lines, scratch).drop("form").distinct()
+            suspects = scratch.stage(distinct.withColumn("form", form)).rows
             matches = scratch.stage(self._matches(suspects, scratch))
             choices = matches.rows.groupBy("form").agg(F.min("choice").alias("choice"))
             dropped = lookup(suspects.select("form", "key", "line"), choices, ["form"], "inner", ["key"], matches.count)
