@@ -108,7 +108,9 @@ def decoding(tokenizer: Tokenizer) -> Callable[[list[bytes | None]], pa.Array]:
             texts = (None if ids is None else tokenizer.decode(ids.tolist(), skip_special_tokens=False) for ids in rows)
             return pa.array(texts, pa.string())
         ids = pa.array(rows, pa.list_(pa.uint32()))
-        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, vocabulary.take(ids.values), mask=ids.is_null()), " ")
+        return pc.binary_join(
+            pa.ListArray.from_arrays(ids.offsets, vocabulary.take(ids.values), mask=ids.is_null()), " "
+        )
 
     return decode
 
@@ -184,7 +186,9 @@ class BpeCodec:
             lambda batches: _cut(batches, average), "key binary, start int, end int, digest binary"
         )
         chunks = stored(cut).rows
-        holders = chunks.groupBy("digest").agg(F.min(F.struct("key", "start", "end")).alias("home"), F.max("key").alias("last"))
+        holders = chunks.groupBy("digest").agg(
+            F.min(F.struct("key", "start", "end")).alias("home"), F.max("key").alias("last")
+        )
         homes = holders.where(F.col("home.key") != F.col("last")).select("digest", "home.*")
         wanted = homes.groupBy("key").agg(F.collect_list(F.struct("start", "end", "digest")).alias("chunks"))
 
@@ -237,8 +241,12 @@ def _texts_with_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.A
 
 def _encode_chunks(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterator[pa.RecordBatch]:
     for _, docs in _texts_with_chunks(batches):
-        tokens = {chunk["digest"]: encode(text[chunk["start"] : chunk["end"]]) for text, chunks in docs for chunk in chunks}
-        yield pa.record_batch({"digest": pa.array(tokens.keys(), pa.binary()), "tokens": pa.array(tokens.values(), pa.binary())})
+        tokens = {
+            chunk["digest"]: encode(text[chunk["start"] : chunk["end"]]) for text, chunks in docs for chunk in chunks
+        }
+        yield pa.record_batch(
+            {"digest": pa.array(tokens.keys(), pa.binary()), "tokens": pa.array(tokens.values(), pa.binary())}
+        )
 
 
 def _assemble(batches: Iterator[pa.RecordBatch], encode: Encoder, decode: bool) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> Staged:
     while True:
         links = scratch.stage(links).rows
         both_ways = links.selectExpr("stack(2, low, high, high, low) AS (node, other)")
-        nodes = both_ways.groupBy("node").agg(F.least(F.min("other"), "node").alias("root"), F.count("*").alias("degree"))
+        nodes = both_ways.groupBy("node").agg(
+            F.least(F.min("other"), "node").alias("root"), F.count("*").alias("degree")
+        )
         nodes = scratch.stage(nodes, unsettled=F.count_if((F.col("root") < F.col("node")) & (F.col("degree") > 1)))
         roots = nodes.rows.drop("degree")
         if not nodes.measured["unsettled"]:

@@ -59,7 +59,9 @@ class ExactDeduplicator:
         stream = read_inbox(self.spark, self._pattern, self.schema, self.max_bytes_per_batch)
         rows = stream.select(
             self.digest(normalised(text_of(self.text_column))).alias("digest"),
-            F.struct(F.current_timestamp().alias("seen"), column(self.id_column).alias("doc_id"), _place()).alias("row"),
+            F.struct(
+                F.current_timestamp().alias("seen"), column(self.id_column).alias("doc_id"), _place()
+            ).alias("row"),
         )
         # A row enters twice: under its digest, for the first holder, and under its own place, so that the
         # updates also list the batch's arrivals. Tasks aggregate before the shuffle, so no digest is hot.
@@ -125,7 +127,9 @@ class ExactDeduplicator:
         located = source.select(_place(), text_of(self.text_column).alias("text"))
         if len(files) <= MAX_NAMED_FILES:
             located = located.where(F.col("place.file").isin(files))
-        fetched = scratch.stage(located.join(places.rows, "place", "left_semi").withColumn("text", normalised(F.col("text"))))
+        fetched = scratch.stage(
+            located.join(places.rows, "place", "left_semi").withColumn("text", normalised(F.col("text")))
+        )
         if fetched.count != places.count:
             raise FileNotFoundError(f"{places.count - fetched.count} earlier documents are no longer in {self.source}")
 
@@ -136,4 +140,6 @@ class ExactDeduplicator:
 
 
 def _place() -> Column:
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("place")
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    ).alias("place")

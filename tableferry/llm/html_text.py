@@ -29,7 +29,9 @@ BLOCKS = frozenset(
 )
 BREAKS = frozenset({"br", "hr"})
 # Elements whose content is not shown as text.
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements whose end tag may be left out, by the start tags that then end them.
 ENDED_BY = {
     "li": {"li"},
@@ -134,7 +136,9 @@ class Page(HTMLParser):
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).split()
-        words = frozenset(word.lower() for name in names if not DESCRIPTIVE_CLASS.match(name) for word in NAME_WORD.findall(name))
+        words = frozenset(
+            word.lower() for name in names if not DESCRIPTIVE_CLASS.match(name) for word in NAME_WORD.findall(name)
+        )
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
         parent, label = self._path, (tag, words, hidden)
         if label not in parent.children:

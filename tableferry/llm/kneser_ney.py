@@ -102,7 +102,9 @@ class KneserNeyModel:
     counts: DataFrame
     discounts: np.ndarray
 
-    def score(self, docs: DataFrame, label: Column, text_column: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
+    def score(
+        self, docs: DataFrame, label: Column, text_column: str = "text", block_bytes: int = 32 << 20
+    ) -> DataFrame:
         """A row per input row: the value of ``label``, ``n_symbols`` and their total ``log_probability``.
 
         The text's end is a symbol too, so a null or empty text has one. Texts are shuffled once, compressed.
@@ -122,7 +124,8 @@ class KneserNeyModel:
             return pa.table({"asker": pa.repeat(rows["block"][0], len(found)), "context": found})
 
         def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            estimates, totals, symbols = Estimates(answers, discounts), np.zeros(len(rows)), np.zeros(len(rows), np.int64)
+            estimates = Estimates(answers, discounts)
+            totals, symbols = np.zeros(len(rows)), np.zeros(len(rows), np.int64)
             for step in steps(rows["text"]):
                 texts = decompressed(rows["text"][step])
                 symbols[step] = [len(text) + 1 for text in texts]
@@ -132,7 +135,8 @@ class KneserNeyModel:
                     totals[step] += np.bincount(owners, logs[distinct.indices.to_numpy()], len(texts))
             return pa.table({"label": rows["label"], "n_symbols": symbols, "log_probability": totals})
 
-        answers = blocks.groupBy("block").applyInArrow(contexts, "asker long, context long").join(self.counts, "context")
+        questions = blocks.groupBy("block").applyInArrow(contexts, "asker long, context long")
+        answers = questions.join(self.counts, "context")
         fields = f"label {blocks.schema['label'].dataType.simpleString()}, n_symbols long, log_probability double"
         return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(scored, fields)
 
@@ -162,10 +166,15 @@ def train_kneser_ney(trusted: DataFrame, order: int = 5, text_column: str = "tex
         following = F.sort_array(F.collect_list(F.struct(F.expr("gram & 255").alias("symbol"), "count")))
         rows = counts.groupBy("order", F.shiftright("gram", 8).alias("context")).agg(following.alias("next"))
         symbols = F.unhex(F.array_join(F.transform("next.symbol", lambda symbol: F.lpad(F.hex(symbol), 2, "0")), ""))
-        table = stored(rows.select("order", "context", symbols.alias("symbols"), F.col("next.count").alias("counts"))).rows
-
-    rare = table.select("order", F.explode("counts").alias("times")).where("times <= 4").groupBy("order", "times").count().collect()
-    discounts = [estimate_discounts({row.times: row["count"] for row in rare if row.order == n}) for n in range(1, order + 1)]
+        table = stored(
+            rows.select("order", "context", symbols.alias("symbols"), F.col("next.count").alias("counts"))
+        ).rows
+
+    rare = table.select("order", F.explode("counts").alias("times")).where("times <= 4")
+    rare = rare.groupBy("order", "times").count().collect()
+    discounts = [
+        estimate_discounts({row.times: row["count"] for row in rare if row.order == n}) for n in range(1, order + 1)
+    ]
     return KneserNeyModel(table.drop("order"), np.array(discounts))
 
 

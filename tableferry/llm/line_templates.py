@@ -161,7 +161,8 @@ class LineTemplates:
             constant = ", ".join(f"hashes[{field}]" for field in range(FIELDS) if field not in choice)
             left = " - ".join(["constants", *(f"sizes[{field}]" for field in choice)])
             allowed = f"{left} >= greatest({self.min_constants}, {self.similarity} * tokens)" if choice else "true"
-            templates.append(f"if({allowed}, struct(xxhash64(leaf, {number}, {constant}) AS template, {number} AS choice), NULL)")
+            template = f"struct(xxhash64(leaf, {number}, {constant}) AS template, {number} AS choice)"
+            templates.append(f"if({allowed}, {template}, NULL)")
         return F.array_compact(F.array(*map(F.expr, templates)))
 
     def _parse_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,7 +80,9 @@ class SourceMix:
             count_matches(text_of(self.text_column), WORD).alias("size"),
             F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(MIN_QUALITY)).alias("quality"),
         )
-        units = sized.groupBy("key", "doc_id", "source", "size").agg(F.max("quality").alias("quality"), F.count("*").alias("rows"))
+        units = sized.groupBy("key", "doc_id", "source", "size").agg(
+            F.max("quality").alias("quality"), F.count("*").alias("rows")
+        )
         units = units.withColumns({"origin": group_key(F.col("source")), "words": F.col("size") * F.col("rows")})
         with scratch_space(docs.sparkSession) as scratch:
             units = scratch.stage(units).rows
@@ -109,7 +111,8 @@ class SourceMix:
         # The words per unit of weight rise until no further source runs out.
         most, full, level = self.max_epochs * F.col("source_size"), 0, float(words / (weights or 1))
         while True:
-            count, supplied, spent = sources.rows.where(most < level * F.col("weight")).agg(F.count("*"), F.sum(most), F.sum("weight")).first()
+            exhausted = sources.rows.where(most < level * F.col("weight"))
+            count, supplied, spent = exhausted.agg(F.count("*"), F.sum(most), F.sum("weight")).first()
             if count in (full, sources.count):
                 break
             full, level = count, max(level, float((words - supplied) / (weights - Fraction(spent))))

@@ -18,7 +18,8 @@ DECIMALS = 4
 def with_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is listed in ``ids``, however often."""
     listed = stored(ids.select(column(id_column)).distinct())
-    return docs.join(F.broadcast(listed.rows) if listed.count <= MAX_BROADCAST_IDS else listed.rows, id_column, "left_semi")
+    wanted = F.broadcast(listed.rows) if listed.count <= MAX_BROADCAST_IDS else listed.rows
+    return docs.join(wanted, id_column, "left_semi")
 
 
 def judge_perplexity(

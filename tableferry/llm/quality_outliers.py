@@ -54,14 +54,17 @@ def judge_statistics(
         group_key(lang, source).alias("origin"),
         F.inline(F.array(text_statistics(text_of(text_column)))),
     )
-    failed = (F.col("n_words") < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    failed = (F.col("n_words") < max(min_words, 1)) | is_repetitive
     features = {f"x{axis}": F.when(~failed, F.expr(formula)) for axis, formula in enumerate(FEATURES)}
     estimator = RobustCovariance(list(FEATURES.values()))
 
     with scratch_space(docs.sparkSession) as scratch:
         rows = scratch.stage(counted.withColumns({"base_failed": failed, "spread": F.xxhash64("*"), **features})).rows
         sizes = rows.where(~F.col("base_failed")).groupBy("origin").count()
-        large = scratch.stage(sizes.where(F.col("count") >= min_cell_size).select("origin", F.col("origin").alias("own")))
+        large = scratch.stage(
+            sizes.where(F.col("count") >= min_cell_size).select("origin", F.col("origin").alias("own"))
+        )
         placed = lookup(rows, large.rows, ["origin"], "left", ["spread"], large.count)
         placed = scratch.stage(placed.withColumn("cell", F.coalesce("own", "language"))).rows
 
@@ -70,4 +73,6 @@ def judge_statistics(
         fits = F.col("distance") <= chi_square_quantile(inlier_share, len(FEATURES))
         kept = (~F.col("base_failed") & fits).alias("kept")
         distance = F.round("distance", 6).alias("distance")
-        return stored(estimator.distances(placed, estimates).select("doc_id", *COUNTS, "base_failed", kept, distance)).rows
+        return stored(
+            estimator.distances(placed, estimates).select("doc_id", *COUNTS, "base_failed", kept, distance)
+        ).rows

@@ -85,7 +85,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its token ids and of the text that they decode to."""
     encoded = word_codec().encode(table(spark, data_dir, "documents"), decode=True)
     ids, decoded = F.sha2("token_ids", 256), F.sha2("decoded", 256)
-    return encoded.select("doc_id", "n_tokens", ids.alias("ids_sha256"), decoded.alias("decoded_sha256"), "reused_bytes")
+    return encoded.select(
+        "doc_id", "n_tokens", ids.alias("ids_sha256"), decoded.alias("decoded_sha256"), "reused_bytes"
+    )
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,9 @@ class RobustCovariance:
             if before - determinant < self.tolerance:
                 break
         limit = chi_square_quantile(REWEIGHTING_SHARE, len(self.floors))
-        sums = self.distances(points, estimates).groupBy("cell", (F.col("distance") <= limit).cast("int").alias("share"))
+        sums = self.distances(points, estimates).groupBy(
+            "cell", (F.col("distance") <= limit).cast("int").alias("share")
+        )
         return self._staged(self._moments(sums.agg(*self._sums()), REWEIGHTING_SHARE), scratch)
 
     def distances(self, points: DataFrame, estimates: Staged) -> DataFrame:
@@ -126,6 +128,8 @@ class RobustCovariance:
         rows = moments.selectExpr(*carried, "0D AS log_determinant", *floored)
         for pivot in self._axes:
             entries = (f"{swept(i, j, pivot)} AS {entry(i, j)}" for i, j in self._pairs)
-            rows = rows.selectExpr(*carried, f"log_determinant + ln({entry(pivot, pivot)}) AS log_determinant", *entries)
+            rows = rows.selectExpr(
+                *carried, f"log_determinant + ln({entry(pivot, pivot)}) AS log_determinant", *entries
+            )
         inverse = rows.selectExpr(*carried, "log_determinant", *(f"-{entry(i, j)} AS p{i}_{j}" for i, j in self._pairs))
         return scratch.stage(inverse, log_determinant=F.avg("log_determinant"))

@@ -42,7 +42,9 @@ def simhash(text: bytes, shingle_words: int) -> int:
 def fingerprint(text: Column, shingle_words: int) -> Column:
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([simhash(text, shingle_words) for step in steps(texts) for text in as_bytes(texts[step])], pa.int64())
+        return pa.array(
+            [simhash(text, shingle_words) for step in steps(texts) for text in as_bytes(texts[step])], pa.int64()
+        )
 
     return fingerprints(text)
 
@@ -55,10 +57,12 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, scratch: Scratch, bu
     more than ``bucket_size`` members is not joined: its free bits are dealt into blocks in turn. So no pair
     is lost, and no fingerprint is compared with more than ``bucket_size`` others in any bucket.
     """
-    members, masks, found = fingerprints.select("fingerprint", F.lit(ALL_BITS).cast("long").alias("free")), [ALL_BITS], []
+    members = fingerprints.select("fingerprint", F.lit(ALL_BITS).cast("long").alias("free"))
+    masks, found = [ALL_BITS], []
     while masks:
-        choices = (F.lit(part).cast(kind) for mask in masks for part, kind in ((mask, "long"), (_free_choices(mask, max_distance), "array<long>")))
-        keyed = members.select("fingerprint", F.explode(F.create_map(*choices)[F.col("free")]).alias("free"))
+        choices = [F.lit(_free_choices(mask, max_distance)).cast("array<long>") for mask in masks]
+        by_mask = F.map_from_arrays(F.lit(masks).cast("array<long>"), F.array(*choices))
+        keyed = members.select("fingerprint", F.explode(by_mask[F.col("free")]).alias("free"))
         keyed = (keyed.distinct() if found else keyed).withColumn("shared", F.expr("fingerprint & ~free"))
         bucket = ["free", "shared"]
         sizes = keyed.groupBy(*bucket).count().where(F.col("count") > max(bucket_size, 2**max_distance))
@@ -70,7 +74,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, scratch: Scratch, bu
         pairs = pairs.join(calm.withColumnRenamed("fingerprint", "high"), bucket)
         found.append(pairs.where(f"low < high AND bit_count(low ^ high) <= {max_distance}").select("low", "high"))
         if masks := sorted(crowded.measured["masks"]):
-            members = scratch.stage(lookup(keyed, crowded.rows, bucket, "left_semi", ["fingerprint"], crowded.count)).rows
+            members = scratch.stage(
+                lookup(keyed, crowded.rows, bucket, "left_semi", ["fingerprint"], crowded.count)
+            ).rows
     return union_all(found).distinct()
 
 

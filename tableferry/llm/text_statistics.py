@@ -60,8 +60,9 @@ def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key, by which they sort first, another item has too."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
-        )
+        def equals(item: Column, at: Column) -> Column:
+            return key(item) == key(F.get(ordered, at))
+
+        return F.filter(ordered, lambda item, at: equals(item, at - 1) | equals(item, at + 1))
 
     return let(F.sort_array(items), beside_an_equal)

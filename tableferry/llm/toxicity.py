@@ -117,14 +117,18 @@ def train_toxicity_model(
     """
     graded = labels.select(column(id_column).alias("id"), column(grade_column).cast("int").alias("grade")).dropna()
     chosen = graded.groupBy("id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text")).join(F.broadcast(chosen), "id")
+    texts = docs.select(
+        column(id_column).alias("id"), text_of(text_column).alias("text")
+    ).join(F.broadcast(chosen), "id")
     distinct = texts.groupBy("text").agg(F.max("grade").alias("grade"))
 
     with scratch_space(docs.sparkSession) as scratch:
         examples = scratch.stage(distinct, toxic=F.count_if(F.col("grade") > 0))
         stems = _telling_stems(examples.rows, examples.count, examples.measured["toxic"], max_stems)
         counted = examples.rows.select(F.xxhash64("text").alias("order"), "grade", "text").mapInArrow(
-            lambda batches: _count_stems(batches, stems), "order long, grade int, columns array<int>, values array<float>"
+            lambda batches: _count_stems(
+                batches, stems
+            ), "order long, grade int, columns array<int>, values array<float>"
         )
         table = counted.orderBy("order").limit(max_examples).toArrow()
 
@@ -172,12 +176,14 @@ def _telling_stems(examples: DataFrame, total: int, toxic: int, most: int) -> np
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for step in steps(batch["text"], 2 * STEP_BYTES):
-            found = [pa.table({"owner": owners, "stem": hashes}) for owners, hashes in hashed_stems(batch["text"][step].to_pylist())]
-            held = pa.concat_tables(found).group_by(["stem", "owner"], use_threads=False).aggregate([])
+            stems = hashed_stems(batch["text"][step].to_pylist())
+            found = pa.concat_tables(pa.table({"owner": owners, "stem": hashes}) for owners, hashes in stems)
+            held = found.group_by(["stem", "owner"], use_threads=False).aggregate([])
             toxic = (batch["grade"][step].to_numpy() > 0).astype(np.int64)[held["owner"].to_numpy()]
             counts = pa.table({"stem": held["stem"], "toxic": toxic}).group_by("stem", use_threads=False)
             counts = counts.aggregate([("toxic", "count"), ("toxic", "sum")])
-            yield from counts.select(["stem", "toxic_count", "toxic_sum"]).rename_columns(["stem", "holders", "toxic"]).to_batches()
+            named = {"stem": counts["stem"], "holders": counts["toxic_count"], "toxic": counts["toxic_sum"]}
+            yield from pa.table(named).to_batches()
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch], stems: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -187,4 +193,6 @@ def _count_stems(batches: Iterator[pa.RecordBatch], stems: np.ndarray) -> Iterat
             offsets = np.searchsorted(counts.rows, np.arange(counts.shape[0] + 1)).astype(np.int32)
             columns = pa.ListArray.from_arrays(offsets, counts.columns.astype(np.int32))
             values = pa.ListArray.from_arrays(offsets, counts.values.astype(np.float32))
-            yield pa.record_batch({"order": batch["order"][step], "grade": batch["grade"][step], "columns": columns, "values": values})
+            yield pa.record_batch(
+                {"order": batch["order"][step], "grade": batch["grade"][step], "columns": columns, "values": values}
+            )

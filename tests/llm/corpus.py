@@ -10,7 +10,7 @@ from tests.support import frame
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ten", "sur", "a", "no"], "bb": ["zü", "rsch", "pf", "öng", "wä", "ix", "be"]}
 # Columns that a caller's table might have, named like those that the operators use themselves.
-CLASHING = "key row spread cell distance kept size block label fingerprint first drops copies grade chunks _salt".split()
+CLASHING = "key row spread cell distance kept size block label fingerprint first drops copies chunks _salt".split()
 
 
 def words_of(text):

@@ -14,7 +14,28 @@ from tableferry.llm.queries import word_codec
 from tests.llm.corpus import documents, odd_rows, prose, records
 from tests.support import bag, frame
 
-PARTS = ["the", "Ferry", "'s", "'", "re", " ", " ", "\n", " ", "\x1c", "e", "́", "Σ", "İ", "12", "!?", "😀", "<|endoftext|>", "<|", "x" * 40]
+PARTS = [
+    "the",
+    "Ferry",
+    "'s",
+    "'",
+    "re",
+    " ",
+    " ",
+    "\n",
+    " ",
+    "\x1c",
+    "e",
+    "́",
+    "Σ",
+    "İ",
+    "12",
+    "!?",
+    "😀",
+    "<|endoftext|>",
+    "<|",
+    "x" * 40,
+]
 
 
 @pytest.fixture(scope="module")

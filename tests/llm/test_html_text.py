@@ -14,13 +14,15 @@ LINKS = "".join(f'<div><a href="/{n}">Section {n}</a></div>' for n in range(12))
 def test_ratios_alone_find_the_article_in_a_page_without_telling_names():
     page = f"""<body><div class="a">{LINKS}</div><div class="b">Buy now, pay later.</div>
         <div class="c"><h2>At dawn</h2><p>{LONG}<p>Short.<ul><li>One<li>Two</ul><p>{LONG}</p>
-        <div><a href="/next">Read the next story, which is longer</a></div></div><div class="d">All rights reserved.</div>"""
+        <div><a href="/next">Read the next story, which is longer</a></div></div>
+        <div class="d">All rights reserved.</div>"""
     assert extract(page).split("\n") == ["At dawn", LONG, "Short.", "One", "Two", LONG]
 
 
 def test_declared_furniture_goes_even_if_it_is_longer_than_the_article():
     page = f"""<head><title>{LONG}</title><style>p{{}}</style><script>var t="</p>{LONG}";</script></head>
-        <body class="nav-open"><header><p>{LONG}</header><nav>{LONG}</nav><div id="cookieNotice">{LONG}</div><!-- {LONG} -->
+        <body class="nav-open"><header><p>{LONG}</header><nav>{LONG}</nav>
+        <div id="cookieNotice">{LONG}</div><!-- {LONG} -->
         <form><div class="has-sidebar"><article><header><h1>Hi</h1></header><p>Yes.</p><div class="ad">{LONG}</div>
         <form><p>{LONG}</form><p hidden>{LONG}</article></div></form><aside>{LONG}</aside>
         <section class="comments"><article><p>{LONG}</article></section><footer>{LONG}"""
@@ -28,16 +30,40 @@ def test_declared_furniture_goes_even_if_it_is_longer_than_the_article():
 
 
 def test_references_white_space_and_unclosed_tags():
-    page = '<article><p><b>A &amp; B\n\t &lt;c&gt;&#x1F600;<br><p>fer<i>ry</i> <a href="/">link</a> and &copy; more</article>'
+    page = "<article><p><b>A &amp; B\n\t &lt;c&gt;&#x1F600;<br>"
+    page += '<p>fer<i>ry</i> <a href="/">link</a> and &copy; more</article>'
     assert extract(page) == "A & B <c>😀\nferry link and © more"
 
 
-@pytest.mark.parametrize("page, text", [("", ""), ("plain text", "plain text"), ("<nav>Menu</nav>", ""), ("<![odd]>x", "x")])
+@pytest.mark.parametrize(
+    "page, text", [("", ""), ("plain text", "plain text"), ("<nav>Menu</nav>", ""), ("<![odd]>x", "x")]
+)
 def test_pages_with_little_in_them(page, text):
     assert extract(page) == text
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<a href>", "<li>", "<svg>", "</svg>", "<!", "<![", "&#", "x. ", "<", "\n"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [
+                "<p>",
+                "</p>",
+                "<div>",
+                "</div>",
+                "<a href>",
+                "<li>",
+                "<svg>",
+                "</svg>",
+                "<!",
+                "<![",
+                "&#",
+                "x. ",
+                "<",
+                "\n",
+            ]
+        )
+    )
+)
 def test_any_markup_gives_trimmed_blocks(parts):
     text = extract("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

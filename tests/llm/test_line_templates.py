@@ -13,7 +13,11 @@ def cleaned_plainly(job, texts):
         parts = job.parse(line.encode())
         for number, choice in enumerate(CHOICES):
             tokens = job.template(line.encode(), number).split()
-            if tokens and (not choice or len(tokens) - tokens.count(WILDCARD) >= max(job.min_constants, job.similarity * len(tokens))):
+            if tokens and (
+                not choice or len(tokens) - tokens.count(WILDCARD) >= max(
+                    job.min_constants, job.similarity * len(tokens)
+                )
+            ):
                 yield number, sum(map(len, parts)), tuple(tokens)
 
     holders = defaultdict(set)
@@ -22,14 +26,21 @@ def cleaned_plainly(job, texts):
             for template in templates(line):
                 holders[template].add(text)
     recurs = {template for template, texts in holders.items() if len(texts) >= job.min_documents}
-    return [text and "\n".join(line for line in text.split("\n") if recurs.isdisjoint(templates(line))) for text in texts]
+    return [
+        text and "\n".join(line for line in text.split("\n") if recurs.isdisjoint(templates(line))) for text in texts
+    ]
 
 
 def test_recurring_templates_go_and_everything_else_stays(spark):
     noise = random.Random(1)
     bodies = [prose(noise, 25).replace("\n", " ") for _ in NAMES]
     rows = [
-        (number, f"Page {number} of 9\n{body}\n\nThis story was sent in by {name} today\nThanks to {name}\n{number}", "aa", "one")
+        (
+            number,
+            f"Page {number} of 9\n{body}\n\nThis story was sent in by {name} today\nThanks to {name}\n{number}",
+            "aa",
+            "one",
+        )
         for number, (name, body) in enumerate(zip(NAMES, bodies))
     ]
     copies = [(number, "The only line of a text with many copies", "aa", "one") for number in range(10, 20)]
@@ -39,7 +50,9 @@ def test_recurring_templates_go_and_everything_else_stays(spark):
         f"{body}\n\nThanks to {name}\n{number}" for number, (name, body) in enumerate(zip(NAMES, bodies))
     ]
     assert found[0]["templates"] == ["Page <*> of <*>", "This story was sent in by <*> <*>"]
-    assert all(found[number]["text"] == text and not found[number]["n_dropped"] for number, text, _, _ in copies + within)
+    assert all(
+        found[number]["text"] == text and not found[number]["n_dropped"] for number, text, _, _ in copies + within
+    )
 
 
 def test_result_matches_brute_force_with_odd_rows_and_keeps_other_columns(spark, either_join):
@@ -56,7 +69,10 @@ def test_result_matches_brute_force_with_odd_rows_and_keeps_other_columns(spark,
 
 
 def test_first_text_can_keep_what_its_near_copies_lose(spark):
-    rows = [(number, f"The line that all of them share\nOwn {name}", "aa", "one") for number, name in zip([4, None, 2, 3, 9], NAMES)]
+    rows = [
+        (number, f"The line that all of them share\nOwn {name}", "aa", "one")
+        for number, name in zip([4, None, 2, 3, 9], NAMES)
+    ]
     found = by_id(LineTemplates(keep_first=True).report(documents(spark, rows)))
     assert {number: row["n_dropped"] for number, row in found.items()} == {2: 0, 3: 1, 4: 1, 9: 1, None: 1}
 

@@ -15,7 +15,9 @@ MIX = SourceMix(weights=(1, 2, 3))
 
 def targets_plainly(sizes, weights=(1, 2, 3)):
     names = sorted(sizes, key=lambda name: (name is None, name))
-    open_weights, left, targets = {name: weights[at % len(weights)] for at, name in enumerate(names)}, sum(sizes.values()), {}
+    open_weights, left, targets = {
+        name: weights[at % len(weights)] for at, name in enumerate(names)
+    }, sum(sizes.values()), {}
     while open_weights:
         shares = {name: left * weight / sum(open_weights.values()) for name, weight in open_weights.items()}
         if not (full := [name for name in shares if shares[name] > 3 * sizes[name]]):
@@ -57,7 +59,9 @@ def test_partitions_do_not_change_the_mix_but_the_seed_does(spark):
 
 
 def test_chance_of_being_drawn_follows_the_quality_weight(spark):
-    docs = frame(spark, "doc_id BIGINT, text STRING, source STRING", [(number, "word", "one") for number in range(6000)])
+    docs = frame(
+        spark, "doc_id BIGINT, text STRING, source STRING", [(number, "word", "one") for number in range(6000)]
+    )
     quality = F.get(F.array(F.lit(1.0), F.lit(4.0), F.lit(None)), (F.col("doc_id") % 3).cast("int"))
     drawn = Counter(row["doc_id"] % 3 for row in records(SourceMix(budget=0.1).apply(docs, quality)))
     assert drawn.total() == 600 and drawn[2] == 0 and 3 < drawn[1] / drawn[0] < 4.5
@@ -66,7 +70,9 @@ def test_chance_of_being_drawn_follows_the_quality_weight(spark):
 def test_odd_rows_are_planned_and_repeated_with_all_their_columns(spark):
     docs = documents(spark, odd_rows())
     mix, mixed = records(MIX.plan(docs, plainness())), MIX.apply(docs, plainness())
-    assert bag((row["doc_id"], row["size"]) for row in mix) == bag((row[0], len(words_of(row[1]))) for row in odd_rows())
+    assert bag((row["doc_id"], row["size"]) for row in mix) == bag(
+        (row[0], len(words_of(row[1]))) for row in odd_rows()
+    )
     assert bag(mixed.select("doc_id")) == bag((row["doc_id"],) for row in mix for _ in range(row["copies"]))
     assert mixed.columns == docs.columns and bag(mixed).keys() <= bag(docs).keys()
 

@@ -47,21 +47,29 @@ class PlainModel:
 @pytest.mark.parametrize("order", [1, 5, 7])
 def test_scores_match_the_definition(spark, order, no_broadcast):
     noise = random.Random(order)
-    trusted = [(number, prose(noise, 40, lang), lang, "one") for number, lang in enumerate(["aa", "bb"] * 10)] + odd_rows(50)
+    trusted = [
+        (number, prose(noise, 40, lang), lang, "one") for number, lang in enumerate(["aa", "bb"] * 10)
+    ] + odd_rows(50)
     rows = trusted[:3] + odd_rows(400_000 if order == 5 else 100) + [(2000, "Unseen \x00 bytes ∆", "aa", None)]
     model, plain = train_kneser_ney(documents(spark, trusted), order), PlainModel([row[1] for row in trusted], order)
     scored = records(model.score(documents(spark, rows), F.col("doc_id"), block_bytes=200_000))
     assert model.discounts == pytest.approx(np.array([plain.discounts[n] for n in range(1, order + 1)]))
-    assert sorted(row["log_probability"] for row in scored) == pytest.approx(sorted(plain.log_probability(row[1]) for row in rows))
+    assert sorted(row["log_probability"] for row in scored) == pytest.approx(
+        sorted(plain.log_probability(row[1]) for row in rows)
+    )
 
     estimates, ((_, numbers),) = Estimates(model.counts.toArrow(), model.discounts), grams([b"kalo q"], order)
-    assert [estimates.probabilities(number >> 8 << 8 | np.arange(255)).sum() for number in numbers] == pytest.approx([1] * 7)
+    assert [
+        estimates.probabilities(number >> 8 << 8 | np.arange(255)).sum() for number in numbers
+    ] == pytest.approx([1] * 7)
 
 
 def test_each_language_is_cut_at_its_own_quantile(spark):
     noise = random.Random(1)
     rows = [(number, prose(noise, 80, lang), lang, "one") for number, lang in enumerate(["aa", "aa", "aa", "bb"] * 20)]
-    junk = [(100, "".join(noise.choices("kalomi#% ", k=300)), "aa", "one"), (101, prose(noise, 80).upper(), "bb", "one")]
+    junk = [
+        (100, "".join(noise.choices("kalomi#% ", k=300)), "aa", "one"), (101, prose(noise, 80).upper(), "bb", "one")
+    ]
     model, docs = train_kneser_ney(documents(spark, rows[:30])), documents(spark, rows[30:] + junk + odd_rows(500))
     found = by_id(judge_perplexity(docs, model))
     assert {number for number, row in found.items() if not row["kept"]} - {None} == {100, 101, 1001, 1002, 1008}
@@ -73,7 +81,9 @@ def test_each_language_is_cut_at_its_own_quantile(spark):
     for lang in ("aa", "bb", None):
         own = [row for row in judged if row["lang"] == lang and row["perplexity"]]
         median = np.quantile([row["perplexity"] for row in own], 0.5, method="inverted_cdf")
-        assert [(row["threshold"], row["kept"]) for row in own] == [(median, row["perplexity"] <= median) for row in own]
+        assert [(row["threshold"], row["kept"]) for row in own] == [
+            (median, row["perplexity"] <= median) for row in own
+        ]
 
 
 def test_empty_tables(spark):

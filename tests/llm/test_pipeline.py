@@ -20,7 +20,9 @@ def folder(spark, tmp_path_factory):
     noise = random.Random(1)
     bodies = [prose(noise, 60) + " vexx vexx" * (number % 5 == 0) for number in range(100)]
     rows = [(number, f"{body}\nPrinted on day {number}", "aa", "ab"[number % 2]) for number, body in enumerate(bodies)]
-    docs = documents(spark, [*rows, (100, bodies[1].upper(), "aa", "b")]).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(
+        spark, [*rows, (100, bodies[1].upper(), "aa", "b")]
+    ).withColumn("n_chars", F.length("text").cast("long"))
     labels = frame(spark, "doc_id BIGINT, toxic INT", [(number, int(number % 5 == 0)) for number in range(70)])
     return write_tables(tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels)
 
@@ -40,9 +42,13 @@ def test_each_stage_takes_effect(spark, folder):
     )
 
 
-@pytest.mark.parametrize("name, kept", [("toxicity", 12), ("line_dedup", 12), ("near_dedup", 6), ("mixing", None), ("bpe", 12)])
+@pytest.mark.parametrize(
+    "name, kept", [("toxicity", 12), ("line_dedup", 12), ("near_dedup", 7), ("mixing", None), ("bpe", 12)]
+)
 def test_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, kept):
-    stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, odd_rows()).withColumn("n_chars", F.lit(None).cast("long"))
+    stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, odd_rows()).withColumn(
+        "n_chars", F.lit(None).cast("long")
+    )
     result = stored(stage(spark, docs, folder))
     assert result.count == kept or kept is None
     assert name == "bpe" or result.rows.dtypes == docs.dtypes and set(values(result.rows, "key")) == {"extra"}

@@ -54,7 +54,11 @@ def test_no_pair_is_lost_when_crowded_buckets_are_split(spark, max_distance, buc
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, no_broadcast):
     noise = random.Random(2)
     chain = noise.sample(range(-30, 30), 60)
-    links = [*itertools.pairwise(chain), *((500, n) for n in range(400, 450)), *(noise.sample(range(100, 160), 2) for _ in range(45))]
+    links = [
+        *itertools.pairwise(chain),
+        *((500, n) for n in range(400, 450)),
+        *(noise.sample(range(100, 160), 2) for _ in range(45)),
+    ]
     links = {tuple(sorted(link)) for link in links}
     with scratch_space(spark) as scratch:
         roots = connected_components(frame(spark, "low BIGINT, high BIGINT", links), scratch).rows
@@ -74,7 +78,9 @@ def test_groups_match_brute_force_and_one_row_of_each_stays(spark):
     assert len(firsts) < len(roots)
 
     docs = documents(spark, rows)
-    assert bag(NearDuplicates().groups(docs)) == bag((row[0], value, firsts[roots[value]][0]) for row, value in zip(rows, prints))
+    assert bag(NearDuplicates().groups(docs)) == bag(
+        (row[0], value, firsts[roots[value]][0]) for row, value in zip(rows, prints)
+    )
     assert bag(NearDuplicates().drop_from(docs)) == bag(documents(spark, firsts.values()))
 
 
