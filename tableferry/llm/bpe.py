@@ -31,7 +31,7 @@ from tableferry.llm.frames import row_key, stored, text_of
 # The gear hash: a random number per byte value, of which the last 32 bytes' are shifted and added.
 GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(4 * 256), "<u4")
 MIN_CHUNK_BYTES = 64
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_WORDS = 250_000
 FIRST_REACH = 8
 SPACE = re.compile(rb"\s")
 UP_TO_LAST_SPACE = re.compile(rb".*\s", re.DOTALL)
