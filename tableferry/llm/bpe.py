@@ -177,7 +177,8 @@ class BpeCodec:
         the column ``decoded``, as :meth:`decoder` would, without a second Python process for each task.
 
         Texts are shuffled once, compressed, for both joins with them. Adaptive execution splits the join
-        partition of a chunk that very many documents hold.
+        partition of a chunk that very many documents hold. Copies are spread by their ids; only rows that
+        repeat both id and text meet in a task, which streams through them.
         """
         definition, average = docs.sparkSession.sparkContext.broadcast(self.definition), self.average_chunk_bytes
         text = text_of(text_column)
@@ -199,7 +200,8 @@ class BpeCodec:
             lambda batches: _encode_chunks(batches, Encoder(definition.value)), "digest binary, tokens binary"
         )
         uses = chunks.join(encoded, "digest")
-        known = uses.groupBy("key").agg(F.collect_list(F.struct("start", "end", "tokens")).alias("chunks"))
+        # Repeated rows share a key. With a list, each of them would be sent the chunks of all.
+        known = uses.groupBy("key").agg(F.collect_set(F.struct("start", "end", "tokens")).alias("chunks"))
         ids = docs.select(column(id_column)).schema[0].dataType.simpleString()
         return texts.join(known, "key", "left").mapInArrow(
             lambda batches: _assemble(batches, Encoder(definition.value), decode),

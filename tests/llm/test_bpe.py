@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tableferry import Refused
+from tableferry.llm import bpe
 from tableferry.llm.bpe import LETTERS, STOPS, BpeCodec, Encoder, chunk_bounds, joined, load_tokenizer
 from tableferry.llm.queries import word_codec
 from tests.llm.corpus import documents, odd_rows, prose, records
@@ -90,6 +91,23 @@ def test_ids_and_decoded_texts_are_the_tokenizers_own(spark, codec, either_join)
     assert all(row["reused_bytes"] > 0.7 * len(passage.encode()) for row in found if row["doc_id"] in range(12))
 
 
+def test_a_repeated_row_is_sent_each_shared_chunk_once(spark, codec, encoder, monkeypatch):
+    unpack = bpe._texts_with_chunks
+
+    def refusing_repeats(batches):
+        for ids, docs in unpack(batches):
+            if any(len(chunks) > len({chunk["start"] for chunk in chunks}) for _, chunks in docs):
+                raise ValueError("A text was sent one of its chunks twice")
+            yield ids, docs
+
+    monkeypatch.setattr(bpe, "_texts_with_chunks", refusing_repeats)
+    text, ids = prose(random.Random(3), 200), [1] * 40 + [None] * 40 + [2]
+    docs = documents(spark, [(doc_id, text, "aa", "one") for doc_id in ids])
+    encoded = replace(codec, average_chunk_bytes=64).encode(docs).select("doc_id", "token_ids", "reused_bytes")
+    tokens = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert bag(encoded) == bag((doc_id, tokens, len(text)) for doc_id in ids)
+
+
 def test_empty_table_and_null_ids(spark, codec):
     assert records(codec.encode(documents(spark, []))) == []
     nothing = frame(spark, "token_ids BINARY", [(None,)])
