@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tableferry.plans.sketches import Summary, counted, summarise
 # it keeps 64-bit keys as they are instead of converting them to doubles.
 SKETCH_SIZE = 16_384
 SAMPLES_PER_RANGE = 200
+# How far a range between existing cuts may exceed its share of the rows.
+MOST_EXCESS = 0.25
 
 
 def split_points(rows: DataFrame, key: Column, ranges: int) -> DataFrame:
@@ -37,6 +41,20 @@ def sampled_cuts(rows: DataFrame, key: Column, ranges: int) -> list[str]:
     return list(dict.fromkeys(keys[len(keys) * number // ranges] for number in range(1, ranges))) if keys else []
 
 
+def even_cuts_among(cuts: Sequence[int], row_counts: Sequence[int], ranges: int) -> list[int] | None:
+    """Those of ``cuts`` that give so many ranges of similar size, or ``None`` if they are too few or too uneven.
+
+    ``row_counts`` has the rows before the first cut, between each two, and from the last on.
+    """
+    *before, total = np.cumsum(row_counts).tolist()
+    if len(cuts) < ranges - 1 or total == 0:
+        return None
+    before, share = np.array(before), total / ranges
+    chosen = sorted({int(np.abs(before - number * share).argmin()) for number in range(1, ranges)})
+    largest = np.diff([0, *before[chosen], total]).max()
+    return [cuts[place] for place in chosen] if largest <= (1 + MOST_EXCESS) * share else None
+
+
 @dataclass(frozen=True)
 class KeySpread:
     """How the values of a whole-number key are spread. Its size does not depend on the data."""

@@ -18,7 +18,7 @@ from tableferry.functions.columns import column, columns, quoted, row_bytes
 from tableferry.operators.joins import fits_broadcast
 from tableferry.operators.upsert import COPIES, accepted_rows, conform, one_row_per_key, stored_fields
 from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
-from tableferry.plans.splits import KeySpread
+from tableferry.plans.splits import KeySpread, even_cuts_among
 from tableferry.progress import Progress, unreported
 from tableferry.retry import retrying
 from tableferry.sources.folders import read_folder
@@ -69,6 +69,14 @@ class ParquetTable(Table):
         )
         return pieces.read(pieces.layout.with_piece(typed).agg(F.collect_set(PIECE)).first()[0]).drop(PIECE)
 
+    def key_cuts(self, ranges: int) -> list:
+        """See :meth:`Table.key_cuts`. If whole pieces make even ranges, no key is read and no piece is shared."""
+        if self.exists() and (pieces := Pieces.open(self._folder)).layout.is_in_key_order:
+            cuts = pieces.layout.cuts
+            if 0 < ranges - 1 <= len(cuts) and (even := even_cuts_among(cuts, pieces.row_counts(), ranges)):
+                return even
+        return super().key_cuts(ranges)
+
     def range_scans(self, cuts: Sequence) -> list[DataFrame]:
         if not self.exists() or not (pieces := Pieces.open(self._folder)).layout.is_in_key_order:
             return super().range_scans(cuts)

@@ -145,6 +145,11 @@ class Pieces:
         reader = self.folder.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*[f"{root}/{PIECE}={number}" for number in sorted(numbers)])
 
+    def row_counts(self) -> list[int]:
+        """The rows in each piece, in the layout's order. Only the files' footers are read."""
+        counts = dict(self.read(self.layout.numbers).groupBy(PIECE).count().collect())
+        return [counts.get(number, 0) for number in self.layout.numbers]
+
     def append(self, rows: DataFrame, options: WriteOptions, **measures: Column) -> dict[str, Any]:
         """Add files to the pieces that ``rows`` fall in."""
         # An attempt number of its own keeps this job from committing what a killed one left behind.

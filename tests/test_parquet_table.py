@@ -23,6 +23,7 @@ from tableferry import (
 from tableferry.jobs.imports import import_with_undo
 from tableferry.jobs.transfer import import_rows
 from tableferry.operators.upsert import one_row_per_key
+from tableferry.plans.splits import KeySpread, even_cuts_among
 from tableferry.sources.pieces import Pieces
 from tableferry.storage.files import Location
 from tests.support import bag, configured, data_files, frame, plan, values
@@ -281,6 +282,33 @@ def test_each_range_is_a_scan_of_its_own(table):
     assert bag(ranges.drop("range_no")) == bag(STORED)
 
 
+def test_even_pieces_are_the_ranges_and_no_key_is_read_to_plan_them(spark, table, folder, monkeypatch):
+    stored = Pieces.open(Location(spark, str(folder))).layout.cuts
+    monkeypatch.setattr(KeySpread, "of", lambda *_: pytest.fail("The keys were read"))
+    assert table.key_cuts(4) == stored and table.key_cuts(2) == stored[1:2]
+
+
+def test_ranges_stay_even_when_the_pieces_have_drifted(spark, table):
+    table.upsert(frame(spark, SCHEMA, [(key, "new") for key in range(1000, 1120)]))
+    sizes = values(table.read_ranges(4).groupBy("range_no").count(), "count")
+    assert len(sizes) == 4 and sum(sizes) == 160 and max(sizes) <= 42
+
+
+@pytest.mark.parametrize(
+    "row_counts, ranges, chosen",
+    [
+        ([5, 5, 5, 5], 4, [10, 20, 30]),
+        ([9, 0, 1, 10], 2, [30]),
+        ([1, 1, 1, 17], 2, None),
+        ([5, 5, 5, 5], 5, None),
+        ([0, 0, 0, 0], 2, None),
+        ([5, 5, 5, 5], 1, []),
+    ],
+)
+def test_existing_cuts_are_used_only_if_they_are_even(row_counts, ranges, chosen):
+    assert even_cuts_among([10, 20, 30], row_counts, ranges) == chosen
+
+
 def test_refuses_other_keys_and_folders_that_hold_something_else(spark, table, folder, tmp_path):
     rows = frame(spark, SCHEMA, [(1, "x")])
     with pytest.raises(Refused, match=r"key of .* is \(id\)"):
