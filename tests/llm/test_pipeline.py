@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -20,9 +21,8 @@ def folder(spark, tmp_path_factory):
     noise = random.Random(1)
     bodies = [prose(noise, 60) + " vexx vexx" * (number % 5 == 0) for number in range(100)]
     rows = [(number, f"{body}\nPrinted on day {number}", "aa", "ab"[number % 2]) for number, body in enumerate(bodies)]
-    docs = documents(
-        spark, [*rows, (100, bodies[1].upper(), "aa", "b")]
-    ).withColumn("n_chars", F.length("text").cast("long"))
+    rows.append((100, bodies[1].upper(), "aa", "b"))
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     labels = frame(spark, "doc_id BIGINT, toxic INT", [(number, int(number % 5 == 0)) for number in range(70)])
     return write_tables(tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels)
 
@@ -46,15 +46,32 @@ def test_each_stage_takes_effect(spark, folder):
     "name, kept", [("toxicity", 12), ("line_dedup", 12), ("near_dedup", 7), ("mixing", None), ("bpe", 12)]
 )
 def test_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, kept):
-    stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, odd_rows()).withColumn(
-        "n_chars", F.lit(None).cast("long")
-    )
+    stage = dict(corpus_pipeline.STAGES)[name]
+    docs = documents(spark, odd_rows()).withColumn("n_chars", F.lit(None).cast("long"))
     result = stored(stage(spark, docs, folder))
     assert result.count == kept or kept is None
     assert name == "bpe" or result.rows.dtypes == docs.dtypes and set(values(result.rows, "key")) == {"extra"}
     assert stored(stage(spark, docs.limit(0), folder)).count == 0
 
 
+def failing_once(docs):
+    """The same rows, from tasks whose first attempt dies after it has handed them over."""
+
+    def hand_over(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("The task was lost")
+
+    return docs.mapInArrow(hand_over, docs.schema)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_stage_gives_the_same_rows_when_its_tasks_are_run_again(spark, folder, name):
+    stage, docs = dict(corpus_pipeline.STAGES)[name], queries.table(spark, folder, "documents")
+    undisturbed = bag(stage(spark, docs, folder))
+    assert undisturbed and bag(stage(spark, failing_once(docs), folder)) == undisturbed
+
+
 def test_pipeline_encodes_the_sample_documents(spark):
     encoded = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert encoded.count() > 100 and encoded.where("n_tokens * 4 <> length(token_ids)").isEmpty()
