@@ -57,12 +57,8 @@ class ExactDeduplicator:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Work off the files that are new, and end; or look for more at the interval ``every``."""
         stream = read_inbox(self.spark, self._pattern, self.schema, self.max_bytes_per_batch)
-        rows = stream.select(
-            self.digest(normalised(text_of(self.text_column))).alias("digest"),
-            F.struct(
-                F.current_timestamp().alias("seen"), column(self.id_column).alias("doc_id"), _place()
-            ).alias("row"),
-        )
+        row = F.struct(F.current_timestamp().alias("seen"), column(self.id_column).alias("doc_id"), _place())
+        rows = stream.select(self.digest(normalised(text_of(self.text_column))).alias("digest"), row.alias("row"))
         # A row enters twice: under its digest, for the first holder, and under its own place, so that the
         # updates also list the batch's arrivals. Tasks aggregate before the shuffle, so no digest is hot.
         entries = rows.select("*", F.explode(F.array(F.lit(None), F.col("row.place"))).alias("arrival"))
@@ -140,6 +136,5 @@ class ExactDeduplicator:
 
 
 def _place() -> Column:
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-    ).alias("place")
+    file, row = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    return F.struct(file, row).alias("place")

@@ -166,9 +166,8 @@ def train_kneser_ney(trusted: DataFrame, order: int = 5, text_column: str = "tex
         following = F.sort_array(F.collect_list(F.struct(F.expr("gram & 255").alias("symbol"), "count")))
         rows = counts.groupBy("order", F.shiftright("gram", 8).alias("context")).agg(following.alias("next"))
         symbols = F.unhex(F.array_join(F.transform("next.symbol", lambda symbol: F.lpad(F.hex(symbol), 2, "0")), ""))
-        table = stored(
-            rows.select("order", "context", symbols.alias("symbols"), F.col("next.count").alias("counts"))
-        ).rows
+        packed = rows.select("order", "context", symbols.alias("symbols"), F.col("next.count").alias("counts"))
+        table = stored(packed).rows
 
     rare = table.select("order", F.explode("counts").alias("times")).where("times <= 4")
     rare = rare.groupBy("order", "times").count().collect()

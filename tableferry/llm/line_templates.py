@@ -41,7 +41,7 @@ class LineTemplates:
 
     The tree's levels are the token count and ``leading_tokens`` tokens. A template with variable fields must
     keep ``similarity`` of the line's tokens as constants, and ``min_constants`` at least, so that short
-    sentences do not match by chance. With ``keep_first``, a template's lines stay in one text, that with the
+    sentences do not match by chance. With ``keep_first``, a template's first line stays, in the text with the
     smallest id, so that a document with many near copies is not erased from all of them.
 
     Lines end at ``\\n``; blank ones always stay, and so does a null or empty text. Copies of a text count

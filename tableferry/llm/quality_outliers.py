@@ -62,9 +62,7 @@ def judge_statistics(
     with scratch_space(docs.sparkSession) as scratch:
         rows = scratch.stage(counted.withColumns({"base_failed": failed, "spread": F.xxhash64("*"), **features})).rows
         sizes = rows.where(~F.col("base_failed")).groupBy("origin").count()
-        large = scratch.stage(
-            sizes.where(F.col("count") >= min_cell_size).select("origin", F.col("origin").alias("own"))
-        )
+        large = scratch.stage(sizes.where(F.col("count") >= min_cell_size).selectExpr("origin", "origin AS own"))
         placed = lookup(rows, large.rows, ["origin"], "left", ["spread"], large.count)
         placed = scratch.stage(placed.withColumn("cell", F.coalesce("own", "language"))).rows
 
@@ -73,6 +71,5 @@ def judge_statistics(
         fits = F.col("distance") <= chi_square_quantile(inlier_share, len(FEATURES))
         kept = (~F.col("base_failed") & fits).alias("kept")
         distance = F.round("distance", 6).alias("distance")
-        return stored(
-            estimator.distances(placed, estimates).select("doc_id", *COUNTS, "base_failed", kept, distance)
-        ).rows
+        measured = estimator.distances(placed, estimates)
+        return stored(measured.select("doc_id", *COUNTS, "base_failed", kept, distance)).rows

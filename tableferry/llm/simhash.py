@@ -74,9 +74,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, scratch: Scratch, bu
         pairs = pairs.join(calm.withColumnRenamed("fingerprint", "high"), bucket)
         found.append(pairs.where(f"low < high AND bit_count(low ^ high) <= {max_distance}").select("low", "high"))
         if masks := sorted(crowded.measured["masks"]):
-            members = scratch.stage(
-                lookup(keyed, crowded.rows, bucket, "left_semi", ["fingerprint"], crowded.count)
-            ).rows
+            in_crowds = lookup(keyed, crowded.rows, bucket, "left_semi", ["fingerprint"], crowded.count)
+            members = scratch.stage(in_crowds).rows
     return union_all(found).distinct()
 
 

@@ -117,19 +117,15 @@ def train_toxicity_model(
     """
     graded = labels.select(column(id_column).alias("id"), column(grade_column).cast("int").alias("grade")).dropna()
     chosen = graded.groupBy("id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    texts = docs.select(
-        column(id_column).alias("id"), text_of(text_column).alias("text")
-    ).join(F.broadcast(chosen), "id")
-    distinct = texts.groupBy("text").agg(F.max("grade").alias("grade"))
+    texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
+    distinct = texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("grade").alias("grade"))
 
     with scratch_space(docs.sparkSession) as scratch:
         examples = scratch.stage(distinct, toxic=F.count_if(F.col("grade") > 0))
         stems = _telling_stems(examples.rows, examples.count, examples.measured["toxic"], max_stems)
-        counted = examples.rows.select(F.xxhash64("text").alias("order"), "grade", "text").mapInArrow(
-            lambda batches: _count_stems(
-                batches, stems
-            ), "order long, grade int, columns array<int>, values array<float>"
-        )
+        keyed = examples.rows.select(F.xxhash64("text").alias("order"), "grade", "text")
+        fields = "order long, grade int, columns array<int>, values array<float>"
+        counted = keyed.mapInArrow(lambda batches: _count_stems(batches, stems), fields)
         table = counted.orderBy("order").limit(max_examples).toArrow()
 
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
