@@ -32,6 +32,8 @@ BREAKS = frozenset({"br", "hr"})
 UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+# Elements that have neither content nor an end tag.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag may be left out, by the start tags that then end them.
 ENDED_BY = {
     "li": {"li"},
@@ -92,16 +94,20 @@ class Page(HTMLParser):
         self._path, self._open = self.paths[0], Counter()
         self._pieces: list[str] = []
         self._link_length, self._in_link = 0, False
+        # The outermost open element that is not shown, and all that are open inside it.
         self._unseen: list[str] = []
+        self._open_unseen: Counter[str] = Counter()
         self.feed(html)
         self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in UNSEEN:
-            self._unseen.append(tag)
-        elif self._unseen:
-            return
+        # Some pages hide their root until a script has run.
+        hidden_inline = tag not in BLOCKS and tag != "html" and _hidden(dict(attrs))
+        if self._unseen or tag in UNSEEN or hidden_inline:
+            if tag not in VOID:
+                self._unseen.append(tag)
+                self._open_unseen[tag] += 1
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
         elif tag in BREAKS:
@@ -113,13 +119,14 @@ class Page(HTMLParser):
             self._enter(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            if tag in self._unseen:
-                while self._unseen.pop() != tag:
-                    pass
+        if self._open_unseen[tag]:
+            while self._leave_unseen() != tag:
+                pass
         elif tag == "a":
             self._in_link = False
-        elif tag in BLOCKS:
+        elif tag in BLOCKS and (self._open[tag] or not self._unseen):
+            while self._unseen:
+                self._leave_unseen()
             self._end_block()
             self._in_link = False
             while self._open[tag] and self._leave() != tag:
@@ -139,8 +146,7 @@ class Page(HTMLParser):
         words = frozenset(
             word.lower() for name in names if not DESCRIPTIVE_CLASS.match(name) for word in NAME_WORD.findall(name)
         )
-        hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        parent, label = self._path, (tag, words, hidden)
+        parent, label = self._path, (tag, words, _hidden(attrs))
         if label not in parent.children:
             in_article = parent.in_article or tag in ("article", "main")
             parent.children[label] = TagPath(tag, parent, _furniture(parent, *label), in_article)
@@ -153,6 +159,11 @@ class Page(HTMLParser):
         self._open[tag] -= 1
         return tag
 
+    def _leave_unseen(self) -> str:
+        tag = self._unseen.pop()
+        self._open_unseen[tag] -= 1
+        return tag
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append((self._path, text))
@@ -163,6 +174,10 @@ class Page(HTMLParser):
         self._pieces, self._link_length = [], 0
 
 
+def _hidden(attrs: dict[str, str | None]) -> bool:
+    return "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
+
+
 def _furniture(parent: TagPath, tag: str, words: frozenset[str], hidden: bool) -> str | None:
     """Why a path cannot be the article's, if the markup says so. Some sites wrap a whole page in a form."""
     if tag in ("body", "main"):
@@ -205,8 +220,8 @@ def main_text(html_column: str = "html", threshold: float = 0.35, smoothing: flo
     """The article in each whole page: its blocks in order, one per line, with white space collapsed.
 
     The result is empty for a null or empty page and for one that has only furniture. Broken markup is read
-    as far as it goes, at any depth of nesting. Paths that tie are all kept. No other column is looked at,
-    so repeated rows give repeated results.
+    as far as it goes, at any depth of nesting, and a hidden element that is never closed ends with the block
+    around it. Paths that tie are all kept. No other column is looked at, so repeated rows give repeated results.
     """
 
     @F.arrow_udf("string")

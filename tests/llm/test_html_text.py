@@ -35,6 +35,23 @@ def test_references_white_space_and_unclosed_tags():
     assert extract(page) == "A & B <c>😀\nferry link and © more"
 
 
+@pytest.mark.parametrize("unclosed", ["<button>Menu", "<svg><text>Logo", "<select><option>A", "<video><div>Old</div>"])
+def test_an_unclosed_unseen_element_ends_with_the_block_around_it(unclosed):
+    assert extract(f"<div>{unclosed}</div><article><p>{LONG}</article>") == LONG
+
+
+def test_blocks_inside_an_unseen_element_do_not_end_it():
+    page = f"<div><p>{LONG}</p><button><div>Share</div>this, now.</button><p>{LONG}</p></div>"
+    assert extract(page) == f"{LONG}\n{LONG}"
+
+
+def test_hidden_inline_elements_go_and_their_sentence_stays_whole():
+    page = "<p>The ferry <span hidden>buy <span>it</span> now </span>left<img hidden> at"
+    page += '<i style="display: none">x</i> dawn.'
+    assert extract(page) == "The ferry left at dawn."
+    assert extract(f"<html hidden><body hidden>{page}") == "The ferry left at dawn."
+
+
 @pytest.mark.parametrize(
     "page, text", [("", ""), ("plain text", "plain text"), ("<nav>Menu</nav>", ""), ("<![odd]>x", "x")]
 )
