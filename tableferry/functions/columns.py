@@ -21,6 +21,7 @@ FIXED_WIDTHS = {
     T.DecimalType: 16,
 }
 NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
+VARYING_TYPES = (T.StringType, T.BinaryType, *NESTED_TYPES)
 
 
 def quoted(name: str) -> str:
@@ -89,13 +90,20 @@ def row_bytes(fields: Iterable[T.StructField]) -> Column:
     """The size of a row, as batch limits count it."""
     fixed, varying = 0, []
     for field in fields:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType, *NESTED_TYPES)):
+        if isinstance(field.dataType, VARYING_TYPES):
             varying.append(value_bytes(column(field.name), field.dataType))
         else:
             fixed += FIXED_WIDTHS.get(type(field.dataType), 8)
     return sum(varying, F.expr(f"{fixed}L"))
 
 
+def fixed_row_bytes(fields: Sequence[T.StructField]) -> int | None:
+    """The size that every row has, or ``None`` if rows can differ in size."""
+    if any(isinstance(field.dataType, VARYING_TYPES) for field in fields):
+        return None
+    return sum(FIXED_WIDTHS.get(type(field.dataType), 8) for field in fields)
+
+
 def row_hash(fields: Iterable[T.StructField], seed: int = 0) -> Column:
     """A 64-bit hash of a row that changes when a value, or a null, moves to another column."""
     parts = [F.lit(seed)]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import columns, quoted
+from tableferry.functions.columns import columns, fixed_row_bytes, quoted, row_bytes
 
 SALT = "_salt"
 SALTS = 1024
@@ -26,6 +26,21 @@ def fits_broadcast(spark: SparkSession, total_bytes: int, row_count: int = 0) ->
     return total_bytes + BYTES_PER_ENTRY * row_count <= limit
 
 
+def is_broadcastable(table: DataFrame, row_count: int | None = None) -> bool:
+    """Whether the rows of ``table``, as they are in memory, are within the session's broadcast threshold.
+
+    Files can be thousands of times smaller than that, so their size only rules tables out. The others are
+    measured, unless ``row_count`` is given and all their rows have one size.
+    """
+    spark, width = table.sparkSession, fixed_row_bytes(table.schema)
+    if not fits_broadcast(spark, estimated_bytes(table), row_count or 0):
+        return False
+    if row_count == 0 or None not in (row_count, width):
+        return fits_broadcast(spark, row_count * (width or 0), row_count)
+    total_bytes, row_count = table.agg(F.sum(row_bytes(table.schema)), F.count(F.lit(1))).first()
+    return fits_broadcast(spark, total_bytes or 0, row_count)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -36,18 +51,17 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, with ``table``, which has one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table within the broadcast
-    threshold is broadcast. Files of bare keys are deceptively small, so its rows count too; they are
-    counted here unless ``table_rows`` is given. Otherwise rows are salted by their ``spread_by`` columns,
-    which should tell the rows of one key apart. Only the pairs of key and salt that occur are looked up,
-    so ``table`` is not copied once per salt and no key needs to be known as hot beforehand.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that :func:`is_broadcastable` is
+    broadcast. Otherwise rows are salted by their ``spread_by`` columns, which should tell the rows of one key
+    apart. Only the pairs of key and salt that occur are looked up, so ``table`` is not copied once per salt
+    and no key needs to be known as hot beforehand.
     """
-    spark, size = table.sparkSession, estimated_bytes(table)
-    if fits_broadcast(spark, size) and fits_broadcast(spark, size, table.count() if table_rows is None else table_rows):
+    if is_broadcastable(table, table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
+    # The hints keep Spark from broadcasting either side after all, on the strength of its compressed size.
     salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*columns(spread_by)), F.lit(SALTS)))
-    found = salted.select(*columns(keys), SALT).distinct().join(table, list(keys))
-    return salted.join(found, [*keys, SALT], how).drop(SALT)
+    found = salted.select(*columns(keys), SALT).distinct().join(table.hint("merge"), list(keys))
+    return salted.join(found.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
