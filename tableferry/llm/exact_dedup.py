@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.columns import column
 from tableferry.llm.frames import stored, text_of
-from tableferry.operators.joins import lookup
+from tableferry.operators.joins import is_broadcastable, lookup
 from tableferry.storage.files import Location
 from tableferry.storage.scratch import Scratch, scratch_space
 from tableferry.streaming.base import Run, read_inbox
@@ -59,11 +59,10 @@ class ExactDeduplicator:
         stream = read_inbox(self.spark, self._pattern, self.schema, self.max_bytes_per_batch)
         row = F.struct(F.current_timestamp().alias("seen"), column(self.id_column).alias("doc_id"), _place())
         rows = stream.select(self.digest(normalised(text_of(self.text_column))).alias("digest"), row.alias("row"))
-        # A row enters twice: under its digest, for the first holder, and under its own place, so that the
-        # updates also list the batch's arrivals. Tasks aggregate before the shuffle, so no digest is hot.
-        entries = rows.select("*", F.explode(F.array(F.lit(None), F.col("row.place"))).alias("arrival"))
-        state = entries.groupBy("digest", "arrival").agg(F.min("row").alias("row"))
-        writer = state.writeStream.outputMode("update").foreachBatch(self._record)
+        # Tasks aggregate before the shuffle, so no digest is hot. The arrivals themselves pass by the state.
+        holders = rows.groupBy("digest").agg(F.min("row").alias("row")).withColumn("is_holder", F.lit(True))
+        updates = holders.union(rows.withColumn("is_holder", F.lit(False)))
+        writer = updates.writeStream.outputMode("update").foreachBatch(self._record)
         return Run(f"{self.folder}/state", every).start(self.spark, writer)
 
     def decisions(self) -> DataFrame:
@@ -72,7 +71,8 @@ class ExactDeduplicator:
         Texts are equal if they are the same after each run of ASCII white space has become one space; a null
         text is empty. Of equal texts exactly one row is kept: that with the smallest id, whenever it arrived.
         Null ids come last, and of repeated rows the one with the first place stays. Other columns are
-        ignored, and without rows the result is empty.
+        ignored, and without rows the result is empty. A text of any length is hashed and compared whole; the
+        state grows with the number of different texts, not with their size or their copies.
         """
         ledger, group = self._ledger(), ["first_place", "variant"]
         rank = F.struct(F.isnull("doc_id"), "doc_id", "place")
@@ -104,8 +104,8 @@ class ExactDeduplicator:
         spark = updates.sparkSession
         with scratch_space(spark) as scratch:
             changed = scratch.stage(updates)
-            arrivals = changed.rows.where(F.col("arrival").isNotNull()).select("row.doc_id", "row.place", "digest")
-            holders = changed.rows.where(F.col("arrival").isNull()).select(
+            arrivals = changed.rows.where("NOT is_holder").select("row.doc_id", "row.place", "digest")
+            holders = changed.rows.where("is_holder").select(
                 "digest", F.col("row.doc_id").alias("first_id"), F.col("row.place").alias("first_place")
             )
             matched = scratch.stage(lookup(arrivals, holders, ["digest"], "inner", ["place"], changed.count)).rows
@@ -117,20 +117,22 @@ class ExactDeduplicator:
 
     def _compared(self, hits: DataFrame, scratch: Scratch) -> DataFrame:
         """The hits with ``variant``: empty if the bytes are those of the first holder, and else the text itself."""
-        places = scratch.stage(hits.select(F.explode(F.array("place", "first_place")).alias("place")).distinct())
+        places = hits.selectExpr("stack(2, place, false, first_place, true) AS (place, is_first)")
+        places = scratch.stage(places.distinct())
         files = [row.file for row in places.rows.select("place.file").distinct().limit(MAX_NAMED_FILES + 1).collect()]
         source = hits.sparkSession.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self._pattern)
         located = source.select(_place(), text_of(self.text_column).alias("text"))
         if len(files) <= MAX_NAMED_FILES:
             located = located.where(F.col("place.file").isin(files))
-        fetched = scratch.stage(
-            located.join(places.rows, "place", "left_semi").withColumn("text", normalised(F.col("text")))
-        )
+        wanted = places.rows.hint("broadcast" if is_broadcastable(places.rows, places.count) else "merge")
+        fetched = scratch.stage(located.join(wanted, "place").withColumn("text", normalised(F.col("text"))))
         if fetched.count != places.count:
             raise FileNotFoundError(f"{places.count - fetched.count} earlier documents are no longer in {self.source}")
 
-        firsts = fetched.rows.select(F.col("place").alias("first_place"), F.col("text").alias("first_text"))
-        pairs = lookup(hits, firsts, ["first_place"], "inner", ["place"], fetched.count).join(fetched.rows, "place")
+        # Copies compress to almost nothing, so Spark must not choose a broadcast by the size of their files.
+        copies = hits.join(fetched.rows.where("NOT is_first").hint("merge"), "place")
+        firsts = fetched.rows.where("is_first").selectExpr("place AS first_place", "text AS first_text")
+        pairs = lookup(copies, firsts, ["first_place"], "inner", ["place"])
         same = F.col("text").cast("binary") == F.col("first_text").cast("binary")
         return pairs.select(*hits.columns, F.when(same, "").otherwise(F.concat(F.lit("="), "text")).alias("variant"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.exact_dedup import ExactDeduplicator
 from tests.llm.corpus import documents, odd_rows
-from tests.support import bag
+from tests.support import bag, plan
 
 EARLY = [(50, "a  b\n", "aa", "one"), (51, "a b", "aa", "one"), (52, "A b ", "aa", "one"), *odd_rows()]
 LATE = [(7, "a\t\r\nb ", None, None), (60, "a b", "bb", "two"), (61, "a b", "aa", "one"), (8, "A b\x0b", "aa", "one")]
@@ -41,6 +41,20 @@ def test_state_outlives_a_restart_and_a_later_smaller_id_takes_over(deliver):
     decisions, stream = deliver(LATE)
     assert bag(decisions) == bag(grouped_plainly(EARLY + LATE))
     assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == decisions.select("digest").distinct().count()
+
+
+def test_long_copies_that_compress_to_nothing_are_not_broadcast(deliver, monkeypatch):
+    def note_the_plan(job, hits, scratch):
+        verdicts = compared(job, hits, scratch)
+        plans.append(plan(verdicts))
+        return verdicts
+
+    compared, plans = ExactDeduplicator._compared, []
+    monkeypatch.setattr(ExactDeduplicator, "_compared", note_the_plan)
+    rows = [(number, "word " * 10_000, None, None) for number in range(400)]
+    assert bag(deliver(rows)[0]) == bag(grouped_plainly(rows))
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plans[0]) == ["first_place"]
 
 
 def test_colliding_digests_drop_no_document(deliver, no_broadcast):
