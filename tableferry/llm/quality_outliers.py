@@ -9,7 +9,6 @@ from tableferry.functions.columns import column
 from tableferry.llm.frames import group_key, stored, text_of
 from tableferry.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from tableferry.llm.text_statistics import text_statistics
-from tableferry.operators.joins import lookup
 from tableferry.storage.scratch import scratch_space
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -30,7 +29,7 @@ def judge_statistics(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     inlier_share: float = 0.9999,
-    min_cell_size: int = 50,
+    prior_texts: int = 100,
     id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
@@ -40,18 +39,21 @@ def judge_statistics(
 
     A text fails the base rules if it is too short or too repetitive. All others are measured against the
     minimum-covariance-determinant estimate of their language and source, and are kept if the squared
-    Mahalanobis ``distance`` is within the ``inlier_share`` quantile of the chi-square distribution. A source
-    with fewer than ``min_cell_size`` such texts in a language is measured against that whole language.
+    Mahalanobis ``distance`` is within the ``inlier_share`` quantile of the chi-square distribution. A source's
+    estimate is pulled toward that of its whole language, which counts as much as ``prior_texts`` of its own
+    texts. So a lone text is judged by its language, a large source by itself, and nothing jumps in between.
 
     A null text is empty and fails the base rules, with a null distance. A null language or source is one
-    of its own. Ids are only carried, so they may be null, and a repeated row counts each time. Other
-    columns are ignored, and an empty table gives an empty result.
+    of its own; the only text of a language has nothing to differ from and is kept. Texts that tie share their
+    weight in an estimate and get one verdict. Ids are only carried, so they may be null, and a repeated row
+    counts each time. A text's words are held and sorted in one task, however many they are. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     lang, source = column(lang_column), column(source_column)
     counted = docs.select(
         column(id_column).alias("doc_id"),
-        group_key(lang).alias("language"),
-        group_key(lang, source).alias("origin"),
+        F.xxhash64(group_key(lang)).alias("language"),
+        F.xxhash64(group_key(lang, source)).alias("origin"),
         F.inline(F.array(text_statistics(text_of(text_column)))),
     )
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
@@ -61,15 +63,12 @@ def judge_statistics(
 
     with scratch_space(docs.sparkSession) as scratch:
         rows = scratch.stage(counted.withColumns({"base_failed": failed, "spread": F.xxhash64("*"), **features})).rows
-        sizes = rows.where(~F.col("base_failed")).groupBy("origin").count()
-        large = scratch.stage(sizes.where(F.col("count") >= min_cell_size).selectExpr("origin", "origin AS own"))
-        placed = lookup(rows, large.rows, ["origin"], "left", ["spread"], large.count)
-        placed = scratch.stage(placed.withColumn("cell", F.coalesce("own", "language"))).rows
-
-        cells = F.explode(F.array_compact(F.array("own", "language"))).alias("cell")
-        estimates = estimator.fit(placed.where(~F.col("base_failed")).select(cells, "spread", *features), scratch)
+        usable, cells = rows.where("NOT base_failed"), F.explode(F.array("origin", "language")).alias("cell")
+        estimates = estimator.fit(usable.select(cells, "spread", *features), scratch)
+        languages = usable.selectExpr("origin AS cell", "language AS parent").distinct()
+        estimates = estimator.shrunk(estimates, languages, prior_texts, scratch)
         fits = F.col("distance") <= chi_square_quantile(inlier_share, len(FEATURES))
         kept = (~F.col("base_failed") & fits).alias("kept")
         distance = F.round("distance", 6).alias("distance")
-        measured = estimator.distances(placed, estimates)
+        measured = estimator.distances(rows.withColumnRenamed("origin", "cell"), estimates)
         return stored(measured.select("doc_id", *COUNTS, "base_failed", kept, distance)).rows

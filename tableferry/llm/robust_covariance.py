@@ -16,10 +16,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import lookup
+from tableferry.operators.joins import lookup, union_all
 from tableferry.storage.scratch import Scratch, Staged
 
 RINGS_PER_E_FOLD = 100
@@ -55,25 +55,46 @@ class RobustCovariance:
     max_steps: int = 50
 
     def fit(self, points: DataFrame, scratch: Scratch) -> Staged:
-        """A row per cell. Steps end when the mean log determinant falls by less than ``tolerance``."""
-        estimates = self._staged(self._around_median(points), scratch)
-        determinant = math.inf
-        for _ in range(self.max_steps):
-            estimates = self._staged(self._moments(self._nearest_half(points, estimates), 0.5), scratch)
-            before, determinant = determinant, estimates.measured["log_determinant"] or 0.0
-            if before - determinant < self.tolerance:
-                break
-        limit = chi_square_quantile(REWEIGHTING_SHARE, len(self.floors))
-        sums = self.distances(points, estimates).groupBy(
-            "cell", (F.col("distance") <= limit).cast("int").alias("share")
-        )
-        return self._staged(self._moments(sums.agg(*self._sums()), REWEIGHTING_SHARE), scratch)
+        """A row per cell, with its ``size``, its means ``m``, its covariances ``c`` and their inverse ``p``.
+
+        A cell's steps end when its log determinant falls by less than ``tolerance``, whatever the others do.
+        """
+        start = self._inverted(self._around_median(points)).withColumn("log_determinant", F.lit(math.inf))
+        moving, settled = scratch.stage(start), []
+        is_moving = F.col("before") - F.col("log_determinant") >= self.tolerance
+        while moving.count and len(settled) < self.max_steps:
+            halves = self._nearest_half(points, moving).groupBy("cell", F.col("log_determinant").alias("before"))
+            step = scratch.stage(self._inverted(halves.agg(*self._moments(0.5))), moving=F.count_if(is_moving))
+            settled.append(step.rows.where(~is_moving).drop("before"))
+            moving = Staged(step.rows.where(is_moving).drop("before"), step.measured["moving"], {})
+
+        fits = F.col("distance") <= chi_square_quantile(REWEIGHTING_SHARE, len(self.floors))
+        measured = self.distances(points, scratch.stage(union_all([*settled, moving.rows])))
+        sums = measured.groupBy("cell", fits.cast("int").alias("share")).agg(*self._sums())
+        moments = sums.groupBy("cell").agg(F.sum("n").alias("size"), *self._moments(REWEIGHTING_SHARE))
+        return scratch.stage(self._inverted(moments))
+
+    def shrunk(self, estimates: Staged, parents: DataFrame, prior_size: float, scratch: Scratch) -> Staged:
+        """The estimate of each ``cell`` in ``parents``, as if ``prior_size`` points of its ``parent`` had joined it."""
+        moments = [*(f"m{i}" for i in self._axes), *(f"c{i}_{j}" for i, j in self._pairs)]
+        priors = estimates.rows.selectExpr("cell AS parent", *(f"{name} AS prior_{name}" for name in moments))
+        both = lookup(estimates.rows.join(parents, "cell"), priors, ["parent"], "inner", ["cell"], estimates.count)
+        both = both.withColumn("own", F.col("size") / (F.col("size") + prior_size))
+        mixed, apart = "own * {0} + (1 - own) * prior_{0}".format, "(m{0} - prior_m{0})".format
+        centre = [f"{mixed(f'm{i}')} AS m{i}" for i in self._axes]
+        scatter = [
+            f"{mixed(f'c{i}_{j}')} + own * (1 - own) * {apart(i)} * {apart(j)} AS c{i}_{j}" for i, j in self._pairs
+        ]
+        return scratch.stage(self._inverted(both.selectExpr("cell", *centre, *scatter)))
 
     def distances(self, points: DataFrame, estimates: Staged) -> DataFrame:
-        """The points with ``distance``, the squared Mahalanobis one; it is null in a cell without an estimate."""
+        """The points with ``distance``, the squared Mahalanobis one, and the ``log_determinant`` of their estimate.
+
+        Both are null in a cell without an estimate.
+        """
         terms = (f"{1 if i == j else 2} * p{i}_{j} * (x{i} - m{i}) * (x{j} - m{j})" for i, j in self._pairs)
         joined = lookup(points, estimates.rows, ["cell"], "left", ["spread"], estimates.count)
-        return joined.select(*points.columns, F.abs(F.expr(" + ".join(terms))).alias("distance"))
+        return joined.select(*points.columns, "log_determinant", F.abs(F.expr(" + ".join(terms))).alias("distance"))
 
     @property
     def _axes(self) -> range:
@@ -90,46 +111,46 @@ class RobustCovariance:
         medians = (f"q{i}[1] AS m{i}" for i in self._axes)
         return points.groupBy("cell").agg(*quartiles).selectExpr("cell", *medians, *scatter)
 
-    def _sums(self) -> list:
+    def _sums(self) -> list[Column]:
         first = [f"sum(x{i}) AS s{i}" for i in self._axes]
         second = [f"sum(x{i} * x{j}) AS s{i}_{j}" for i, j in self._pairs]
         return [F.expr(total) for total in ["count(*) AS n", *first, *second]]
 
     def _nearest_half(self, points: DataFrame, estimates: Staged) -> DataFrame:
         ring = F.floor(F.log1p("distance") * RINGS_PER_E_FOLD).alias("ring")
-        rings = self.distances(points, estimates).groupBy("cell", ring).agg(*self._sums())
+        measured = self.distances(points, estimates).where("log_determinant IS NOT NULL")
+        rings = measured.groupBy("cell", "log_determinant", ring).agg(*self._sums())
         cell = Window.partitionBy("cell")
         wanted = F.floor((F.sum("n").over(cell) + len(self.floors) + 1) / 2)
         inside = F.sum("n").over(cell.orderBy("ring")) - F.col("n")
         return rings.withColumn("share", F.greatest(F.lit(0.0), F.least(F.lit(1.0), (wanted - inside) / F.col("n"))))
 
-    def _moments(self, sums: DataFrame, kept_share: float) -> DataFrame:
+    def _moments(self, kept_share: float) -> list[Column]:
         """Means and covariances of the weighted sums, widened to make up for cutting off a normal's tails."""
         degrees = len(self.floors)
         widening = kept_share / chi_square_share(chi_square_quantile(kept_share, degrees), degrees + 2)
         mean = "(sum(share * s{}) / sum(share * n))".format
         centre = [f"{mean(i)} AS m{i}" for i in self._axes]
         scatter = [f"{widening}D * ({mean(f'{i}_{j}')} - {mean(i)} * {mean(j)}) AS c{i}_{j}" for i, j in self._pairs]
-        return sums.groupBy("cell").agg(*map(F.expr, centre + scatter))
+        return list(map(F.expr, centre + scatter))
 
-    def _staged(self, moments: DataFrame, scratch: Scratch) -> Staged:
+    def _inverted(self, moments: DataFrame) -> DataFrame:
         """Invert each covariance by the sweep operator, whose pivots multiply to the determinant."""
 
         def entry(i: int, j: int) -> str:
-            return f"c{min(i, j)}_{max(i, j)}"
+            return f"p{min(i, j)}_{max(i, j)}"
 
         def swept(i: int, j: int, pivot: int) -> str:
             if pivot not in (i, j):
                 return f"{entry(i, j)} - {entry(i, pivot)} * {entry(j, pivot)} / {entry(pivot, pivot)}"
             return f"{-1 if i == j else entry(i, j)} / {entry(pivot, pivot)}"
 
-        carried = ["cell", *(f"m{i}" for i in self._axes)]
-        floored = (f"{entry(i, j)} + {self.floors[i] ** 2 if i == j else 0}D AS {entry(i, j)}" for i, j in self._pairs)
+        carried = moments.columns
+        floored = (f"c{i}_{j} + {self.floors[i] ** 2 if i == j else 0}D AS {entry(i, j)}" for i, j in self._pairs)
         rows = moments.selectExpr(*carried, "0D AS log_determinant", *floored)
         for pivot in self._axes:
+            determinant = f"log_determinant + ln({entry(pivot, pivot)}) AS log_determinant"
             entries = (f"{swept(i, j, pivot)} AS {entry(i, j)}" for i, j in self._pairs)
-            rows = rows.selectExpr(
-                *carried, f"log_determinant + ln({entry(pivot, pivot)}) AS log_determinant", *entries
-            )
-        inverse = rows.selectExpr(*carried, "log_determinant", *(f"-{entry(i, j)} AS p{i}_{j}" for i, j in self._pairs))
-        return scratch.stage(inverse, log_determinant=F.avg("log_determinant"))
+            rows = rows.selectExpr(*carried, determinant, *entries)
+        inverse = (f"-{entry(i, j)} AS {entry(i, j)}" for i, j in self._pairs)
+        return rows.selectExpr(*carried, "log_determinant", *inverse)
