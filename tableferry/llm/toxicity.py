@@ -1,4 +1,4 @@
-"""Severity of toxic language, by ordinal regression on the words and word stems of whole texts."""
+"""Severity of toxic language, by ordinal regression on the words of whole texts and the stems inside them."""
 
 from __future__ import annotations
 
@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column
-from tableferry.llm.batches import STEP_BYTES, code_points, steps, windows
+from tableferry.llm.batches import code_points, steps, windows
 from tableferry.llm.frames import text_of
 from tableferry.llm.ordinal import SparseRows, fit_ordinal, sigmoid
 from tableferry.storage.scratch import scratch_space
 
 SHORTEST_STEM = 3
-LONGEST_STEM = 10
+LONGEST_STEM = 5
+# From here on come the East Asian scripts, in which two characters often make a word.
+FIRST_IDEOGRAPH = 0x2E80
+WINDOW = 1 << 16
 MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 # The 0.1% point of the chi-square distribution with one degree of freedom.
 SIGNIFICANT = 10.83
@@ -27,33 +30,44 @@ MIN_ODDS_RATIO = 2
 
 
 def hashed_stems(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text number and 64-bit hash of each word, and of its beginnings from ``SHORTEST_STEM`` letters on.
+    """The text number and 64-bit hash of every stem, a bounded stretch at a time.
 
-    Words are runs of letters, in lower case. Their beginnings stand for all the inflections of a stem.
+    Words are runs of letters, in lower case and with a mark at either end. A word's stems are the word itself,
+    all its n-grams from ``SHORTEST_STEM`` to ``LONGEST_STEM``, and its pairs of ideographs. They find an insult
+    in any inflection, at the end of a compound, and in a script without spaces.
     """
     padded = [f" {text.lower()} " for text in texts]
-    everything = code_points(padded)
-    for stretch, owners in windows(padded, LONGEST_STEM + 1):
-        codes = np.append(everything[stretch], np.uint32(0))
-        letters = np.char.isalpha(codes.view("<U1"))
-        codes[~letters] = 0
-        at = np.flatnonzero((~letters[:-1] & letters[1:])[:STEP_BYTES]) + 1
-        owners, hashes, found = owners[at], np.zeros(len(at), np.int64), []
-        for length in range(1, LONGEST_STEM + 1):
-            # The step past a word's last letter hashes a zero, which tells the whole word from a beginning.
-            hashes, inside = (hashes ^ (hashes >> 29) ^ codes[at]) * MULTIPLIER, letters[at]
-            if length >= SHORTEST_STEM:
-                found.append((owners, hashes))
-            owners, hashes, at = owners[inside], hashes[inside], at[inside] + 1
-        yield tuple(map(np.concatenate, zip(*found)))
+    everything, unfinished = code_points(padded), np.zeros(1, np.int64)
+    for stretch, owners in windows(padded, LONGEST_STEM - 1, WINDOW):
+        codes = np.append(everything[stretch], np.zeros(LONGEST_STEM, np.uint32))
+        letters, owners = np.char.isalpha(codes.view("<U1")), owners[:WINDOW]
+        ahead = [(codes * letters)[offset : offset + len(owners)] for offset in range(LONGEST_STEM)]
+        hashes, inside = _extended(_extended(MULTIPLIER, ahead[0]), ahead[1]), np.ones(len(owners), bool)
+        is_pair = np.minimum(ahead[0], ahead[1]) >= FIRST_IDEOGRAPH
+        yield owners[is_pair], hashes[is_pair]
+        for last in range(SHORTEST_STEM - 1, LONGEST_STEM):
+            hashes, inside = _extended(hashes, ahead[last]), inside & (ahead[last - 1] > 0)
+            yield owners[inside], hashes[inside]
+            if last == SHORTEST_STEM - 1:
+                # A word's hash is the sum over its shortest stems, which can be carried from stretch to stretch.
+                ends = inside & (ahead[last] == 0)
+                totals = unfinished + np.cumsum(_extended(hashes, 1) * inside)
+                sums = np.diff(totals[ends], prepend=0, append=totals[-1])
+                unfinished = sums[-1:]
+                yield owners[ends], sums[:-1]
 
 
 def stem_counts(texts: Sequence[str], stems: np.ndarray) -> SparseRows:
     """For each text and each of the hashed ``stems``, the logarithm of one more than its count."""
     known, width, cells = pa.array(stems), max(len(stems), 1), [np.zeros(0, np.int64)]
+    # A look at the leading bits rules out nearly all hashes before the exact search.
+    is_possible = np.zeros(1 << 18, bool)
+    is_possible[stems >> 46] = True
     for owners, hashes in hashed_stems(texts):
-        numbers = pc.index_in(pa.array(hashes), known).fill_null(-1).to_numpy()
-        cells.append(owners[numbers >= 0] * width + numbers[numbers >= 0])
+        possible = np.flatnonzero(is_possible[hashes >> 46])
+        if len(possible):
+            numbers = pc.index_in(pa.array(hashes[possible]), known).fill_null(-1).to_numpy()
+            cells.append((owners[possible] * width + numbers)[numbers >= 0])
     used, counts = np.unique(np.concatenate(cells), return_counts=True)
     return SparseRows(used // width, used % width, np.log1p(counts), (len(texts), len(stems)))
 
@@ -71,7 +85,8 @@ class ToxicityModel:
         """A struct of ``severity`` (the expected grade), ``grade`` (the median one) and ``p_toxic``.
 
         The last is the chance of a grade above 0. A null or empty text scores as one without any known stem.
-        No other column is looked at, so repeated rows get the same score.
+        Where two grades tie for the median, the lower counts. A text of any length is read to its end, and
+        takes a few times its size in memory. No other column is looked at, so repeated rows get the same score.
         """
         stems, weights, thresholds, grades = self.stems, self.weights, self.thresholds, self.grades
 
@@ -99,7 +114,6 @@ def train_toxicity_model(
     *,
     split_top_grade: int = 1,
     max_examples: int = 20_000,
-    max_stems: int = 2_000,
     penalty: float = 0.5,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -110,8 +124,8 @@ def train_toxicity_model(
     ``split_top_grade`` can cut the highest grade into that many of equal size, by the strength of the
     evidence that a first fit finds in each text.
 
-    Spark picks the ``max_stems`` stems that go most clearly with a grade above 0, and only the examples'
-    counts of those are collected. Labels with a null id or grade, or without a document, are passed over.
+    Spark finds all the stems that go with a grade above 0 beyond chance, and only the examples' counts of
+    those are collected. Labels with a null id or grade, or without a document, are passed over.
     Of several grades for one text the highest counts, and copies of a text count once. With a single grade
     the model gives it to every text, and with no examples it finds every text harmless.
     """
@@ -122,7 +136,7 @@ def train_toxicity_model(
 
     with scratch_space(docs.sparkSession) as scratch:
         examples = scratch.stage(distinct, toxic=F.count_if(F.col("grade") > 0))
-        stems = _telling_stems(examples.rows, examples.count, examples.measured["toxic"], max_stems)
+        stems = _telling_stems(examples.rows, examples.count, examples.measured["toxic"])
         keyed = examples.rows.select(F.xxhash64("text").alias("order"), "grade", "text")
         fields = "order long, grade int, columns array<int>, values array<float>"
         counted = keyed.mapInArrow(lambda batches: _count_stems(batches, stems), fields)
@@ -143,6 +157,10 @@ def train_toxicity_model(
     return ToxicityModel(stems[used], model.weights[used], model.thresholds, model.grades)
 
 
+def _extended(hashes: np.ndarray, codes: np.ndarray | int) -> np.ndarray:
+    return (hashes ^ (hashes >> 29) ^ codes) * MULTIPLIER
+
+
 def _fitted(stems: np.ndarray, features: SparseRows, given: np.ndarray, penalty: float) -> ToxicityModel:
     grades, ranks = np.unique(given, return_inverse=True)
     if len(grades) < 2:
@@ -150,7 +168,7 @@ def _fitted(stems: np.ndarray, features: SparseRows, given: np.ndarray, penalty:
     return ToxicityModel(stems, *fit_ordinal(features, ranks, penalty), grades)
 
 
-def _telling_stems(examples: DataFrame, total: int, toxic: int, most: int) -> np.ndarray:
+def _telling_stems(examples: DataFrame, total: int, toxic: int) -> np.ndarray:
     """The stems that toxic examples hold far more often than others, and beyond chance by the G-test."""
     if toxic in (0, total):
         return np.zeros(0, np.int64)
@@ -166,17 +184,18 @@ def _telling_stems(examples: DataFrame, total: int, toxic: int, most: int) -> np
     statistic = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     raises_odds = hits * (1 - share) >= MIN_ODDS_RATIO * share * (holders - hits)
     telling = counts.where(raises_odds).select("stem", statistic.alias("g")).where(F.col("g") > SIGNIFICANT)
-    return telling.orderBy(F.desc("g"), "stem").limit(most).toArrow()["stem"].to_numpy()
+    return np.sort(telling.toArrow()["stem"].to_numpy())
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for step in steps(batch["text"], 2 * STEP_BYTES):
-            stems = hashed_stems(batch["text"][step].to_pylist())
-            found = pa.concat_tables(pa.table({"owner": owners, "stem": hashes}) for owners, hashes in stems)
-            held = found.group_by(["stem", "owner"], use_threads=False).aggregate([])
-            toxic = (batch["grade"][step].to_numpy() > 0).astype(np.int64)[held["owner"].to_numpy()]
-            counts = pa.table({"stem": held["stem"], "toxic": toxic}).group_by("stem", use_threads=False)
+        for step in steps(batch["text"]):
+            owners, hashes = map(np.concatenate, zip(*hashed_stems(batch["text"][step].to_pylist())))
+            by_text = np.split(hashes[np.argsort(owners, kind="stable")], np.cumsum(np.bincount(owners))[:-1])
+            held = [pc.unique(own) for own in by_text]
+            is_toxic = (batch["grade"][step].to_numpy() > 0).astype(np.int64)
+            toxic = np.repeat(is_toxic[: len(held)], list(map(len, held)))
+            counts = pa.table({"stem": pa.concat_arrays(held), "toxic": toxic}).group_by("stem", use_threads=False)
             counts = counts.aggregate([("toxic", "count"), ("toxic", "sum")])
             named = {"stem": counts["stem"], "holders": counts["toxic_count"], "toxic": counts["toxic_sum"]}
             yield from pa.table(named).to_batches()

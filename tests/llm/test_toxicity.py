@@ -1,12 +1,16 @@
 """The insults here are nonsense words, made up for the tests."""
 
+import itertools
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from tableferry.llm import toxicity
 from tableferry.llm.ordinal import SparseRows, fit_ordinal
-from tableferry.llm.toxicity import hashed_stems, stem_counts, train_toxicity_model
+from tableferry.llm.toxicity import ToxicityModel, hashed_stems, stem_counts, train_toxicity_model
 from tests.llm.corpus import by_id, documents, odd_rows, prose
 from tests.support import bag, frame
 
@@ -34,11 +38,40 @@ def test_fit_recovers_shared_weights_and_ordered_thresholds():
     assert np.concatenate(found) == pytest.approx([*weights, *thresholds], abs=0.08)
 
 
-def test_stems_are_counted_to_the_end_of_a_text_that_spans_windows():
-    ((_, stems),) = hashed_stems(["Vexx"])
-    counts = stem_counts(["vexxy, VEXX!", "", "vexx " * 500_000], stems)
-    assert counts.rows.tolist() == [0] * 3 + [2] * 3
-    assert np.expm1(counts.values) == pytest.approx([2, 2, 1, *[500_000] * 3])
+def stems_plainly(text):
+    stems = Counter()
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        marked = f" {word} "
+        stems.update(marked[at : at + size] for size in (3, 4, 5) for at in range(len(marked) - size + 1))
+        stems.update(pair for pair in itertools.pairwise(word) if min(pair) >= "\u2e80")
+        stems[word, "whole"] += 1
+    return stems
+
+
+def all_stems(text):
+    return np.unique(np.concatenate([hashes for _, hashes in hashed_stems([text])]))
+
+
+@pytest.mark.parametrize("window", [1, 7, 1 << 16])
+def test_stem_counts_match_brute_force_wherever_the_windows_end(monkeypatch, window):
+    monkeypatch.setattr(toxicity, "WINDOW", window)
+    texts = ["vexxy, VEXX!", "", "a Donaudampfschiffvexx 12", "他们说这个句子很长而且没有空格", prose(random.Random(0), 50)]
+    counts = stem_counts(texts, all_stems(" ".join(texts)))
+    dense = np.zeros(counts.shape, int)
+    dense[counts.rows, counts.columns] = np.expm1(counts.values).round()
+    expected = [[stems_plainly(text)[stem] for text in texts] for stem in stems_plainly(" ".join(texts))]
+    assert sorted(dense.T.tolist()) == sorted(expected)
+
+
+def test_scores_match_brute_force_to_the_end_of_a_long_word_and_a_long_text(spark):
+    insult, thresholds = stems_plainly("vexx"), np.array([1.0, 3.0])
+    model = ToxicityModel(all_stems("vexx"), np.full(len(insult), 0.25), thresholds, np.arange(3))
+    texts = ["kalo", "vexx vexx", "donaudampfschifffahrtsvexx", "kalo " * 300_000 + "vexx"]
+    found = scores(model, documents(spark, [(number, text, None, None) for number, text in enumerate(texts)]))
+    for number, counts in enumerate(map(stems_plainly, texts)):
+        above = 1 / (1 + np.exp(thresholds - 0.25 * sum(np.log1p(counts[stem]) for stem in insult)))
+        expected = {"doc_id": number, "severity": above.sum(), "grade": (above > 0.5).sum(), "p_toxic": above[0]}
+        assert found[number] == pytest.approx(expected) and (expected["grade"] > 0) == (number > 0)
 
 
 def test_held_out_grades_are_predicted_and_odd_rows_are_harmless(spark):
