@@ -4,6 +4,9 @@ Blocks of text that are reached by the same path of tags from the root play the
 article's paths carry long, punctuated text, and those of menus carry scraps. So text and punctuation are
 summed by path, smoothed, fused into one score, and the paths near the best score are kept. That keeps a
 short paragraph with the long ones. Each page is judged by itself, so the job needs no shuffle.
+
+What the markup calls an element, such as a sidebar or a comment, is a penalty on its paths. The path that is
+strongest after penalties anchors the article, and the names of the elements around it then no longer count.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -48,15 +52,29 @@ ENDED_BY = {
 FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    contentinfo cookie cookies discussion disqus footer masthead menu modal nav navbar navigation newsletter notice
+    popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+)
+# Words by which a page marks its article, and words that only say where a part lies or how it is built.
+CONTENT_WORDS = frozenset("article blog content entry main post story".split())
+LAYOUT_WORDS = frozenset(
+    """area bar block bottom box buttons container inner item left links list outer page primary right secondary
+    section site slot thread top wrap wrapper""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Class names that describe an element's state or topic rather than its part in the page.
 DESCRIPTIVE_CLASS = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 PUNCTUATION = re.compile(r"[.,;:!?،؟।、。，！？]")
 # What is left of a container's evidence one level further down.
 DECAY = 0.9
+# What is left of it in furniture; in furniture that shows signs of wrapping the article, when the anchor is chosen;
+# and under an id that has a word for furniture among others, as the title of a section may.
+FURNITURE_WEIGHT, WRAPPER_WEIGHT, MENTION_WEIGHT = 0.02, 0.5, 0.8
+# How much more it counts inside an element that is marked as the article.
+ARTICLE_WEIGHT = 4.0
+# Furniture with a lower text ratio than this is not taken for the article even if the page has nothing else.
+LEAST_MISNAMED_TEXT = 400
 
 
 @dataclass(eq=False)
@@ -65,7 +83,9 @@ class TagPath:
 
     tag: str = ""
     parent: TagPath | None = None
-    furniture: str | None = None
+    weight: float = 1.0
+    may_wrap_article: bool = False
+    is_article: bool = False
     in_article: bool = False
     children: dict[tuple, TagPath] = field(default_factory=dict)
     blocks: int = 0
@@ -75,7 +95,7 @@ class TagPath:
 
     def ratios(self) -> tuple[float, float]:
         """Unlinked text and punctuation per root of the block count, which favours many long blocks over one."""
-        if self.furniture or not self.blocks:
+        if not self.blocks:
             return 0.0, 0.0
         scale = math.sqrt(self.blocks)
         return (self.length - self.link_length) / scale, (self.marks + 1) * self.unlinked_share() / scale
@@ -142,15 +162,13 @@ class Page(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
-        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).split()
-        words = frozenset(
-            word.lower() for name in names if not DESCRIPTIVE_CLASS.match(name) for word in NAME_WORD.findall(name)
-        )
-        parent, label = self._path, (tag, words, _hidden(attrs))
+        parent, names = self._path, _names(attrs.get("class")) + _names(attrs.get("role"))
+        path = _new_path(parent, tag, names, _names(attrs.get("id")), _hidden(attrs))
+        # Ids tell elements of one kind apart, so only what they say about an element's part enters its path.
+        label = (tag, frozenset(names), path.weight, path.is_article)
         if label not in parent.children:
-            in_article = parent.in_article or tag in ("article", "main")
-            parent.children[label] = TagPath(tag, parent, _furniture(parent, *label), in_article)
-            self.paths.append(parent.children[label])
+            parent.children[label] = path
+            self.paths.append(path)
         self._path = parent.children[label]
         self._open[tag] += 1
 
@@ -178,48 +196,111 @@ def _hidden(attrs: dict[str, str | None]) -> bool:
     return "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
 
 
-def _furniture(parent: TagPath, tag: str, words: frozenset[str], hidden: bool) -> str | None:
-    """Why a path cannot be the article's, if the markup says so. Some sites wrap a whole page in a form."""
-    if tag in ("body", "main"):
-        return None
-    if parent.furniture and (parent.furniture, tag) != ("form", "article"):
-        return parent.furniture
-    page_header = (tag == "header" or "header" in words) and not parent.in_article
-    return tag if hidden or page_header or tag in FURNITURE_TAGS or words & FURNITURE_WORDS else None
-
+def _names(attribute: str | None) -> list[tuple[str, ...]]:
+    """The words of each name in a class, role or id."""
+    names = (name for name in (attribute or "").split() if not DESCRIPTIVE_CLASS.match(name))
+    return [words for name in names if (words := tuple(map(str.lower, NAME_WORD.findall(name))))]
 
-def _smoothed(ratios: dict[TagPath, float], weight: float) -> dict[TagPath, float]:
-    """Each ratio mixed with the best one in the containers around its path, as a share of the page's best.
 
-    Evidence flows from paragraphs to the headings, lists and quotations in their container, and never out of it.
+def _new_path(parent: TagPath, tag: str, names: list[tuple], ids: list[tuple], hidden: bool) -> TagPath:
+    """The path of an element, with what its tag and its names say about it."""
+    furniture = FURNITURE_WORDS if parent.in_article else FURNITURE_WORDS | {"header"}
+    words, id_words = set().union(*names), set().union(*ids) - LAYOUT_WORDS - CONTENT_WORDS
+    # In "comment-content" and "post-comments" the word for furniture decides, in "content-sidebar-wrap" it does not.
+    is_content = any(CONTENT_WORDS & set(name) and not furniture & {name[0], name[-1]} for name in names + ids)
+    if tag in ("body", "main"):
+        weight = 1.0
+    elif hidden:
+        weight = 0.0
+    elif tag in FURNITURE_TAGS or furniture & {tag, *words}:
+        weight = FURNITURE_WEIGHT
+    elif id_words & furniture and tag not in HEADINGS:
+        weight = FURNITURE_WEIGHT if id_words <= furniture else MENTION_WEIGHT
+    else:
+        weight = 1.0
+    is_article = tag in ("article", "main") or is_content and tag != "body"
+    may_wrap = is_content or tag == "form" and not parent.in_article
+    return TagPath(tag, parent, weight, may_wrap, is_article, parent.in_article or tag in ("article", "main"))
+
+
+def _anchor(paths: list[TagPath]) -> TagPath | None:
+    """The path with the strongest fused ratios, after the penalties and the bonus of the elements above it."""
+    headed = {path for path in paths if path.tag in ("h1", "main")}
+    for path in reversed(paths[1:]):
+        if path in headed:
+            headed.add(path.parent)
+    trust, bonus = {paths[0]: 1.0}, {paths[0]: 1.0}
+    for path in paths[1:]:
+        is_wrapper = path.weight == FURNITURE_WEIGHT and (path.may_wrap_article or path in headed)
+        trust[path] = trust[path.parent] * (WRAPPER_WEIGHT if is_wrapper else path.weight)
+        bonus[path] = ARTICLE_WEIGHT if path.is_article and trust[path] > FURNITURE_WEIGHT else bonus[path.parent]
+    strengths = {}
+    for path in paths:
+        length, marks = path.ratios()
+        if length and trust[path] and (trust[path] > FURNITURE_WEIGHT or length >= LEAST_MISNAMED_TEXT):
+            strengths[path] = math.sqrt(length * marks) * trust[path] * bonus[path]
+    return max(strengths, key=strengths.get, default=None)
+
+
+def _ancestry(path: TagPath | None) -> Iterator[TagPath]:
+    while path:
+        yield path
+        path = path.parent
+
+
+def _smoothed(ratios: dict[TagPath, float], article: TagPath | None, weight: float) -> dict[TagPath, float]:
+    """Each ratio, a share of the anchor's, mixed with the best one in the containers around its path.
+
+    Evidence flows from paragraphs to the headings, lists and quotations in their container. It leaves a
+    container only for the rest of the ``article`` element around the anchor.
     """
     best_inside = {path: max([0.0, *(ratios[child] for child in path.children.values())]) for path in ratios}
+    best_inside[article] = 1.0
     around: dict[TagPath, float] = {}
     for path, own in ratios.items():
         parent = path.parent
         around[path] = max(own, best_inside[parent], ratios[parent], DECAY * around[parent]) if parent else own
-    best = max(ratios.values()) or 1.0
-    return {path: ((1 - weight) * own + weight * around[path]) / best for path, own in ratios.items()}
+    return {path: (1 - weight) * own + weight * around[path] for path, own in ratios.items()}
 
 
-def extract(html: str, threshold: float = 0.35, smoothing: float = 0.5) -> str:
-    """The blocks whose paths score at least ``threshold`` of the best, one per line."""
-    page = Page(html)
+def _scores(page: Page, anchor: TagPath, smoothing: float) -> dict[TagPath, float]:
+    """The fused, smoothed ratios of each path that has text, from 0 to the anchor's 1."""
+    around_anchor, trust = set(_ancestry(anchor)), {}
+    for path in page.paths:
+        trust[path] = 1.0 if path in around_anchor else trust[path.parent] * path.weight
+    article = next((path for path in _ancestry(anchor) if path.tag == "article"), None)
     ratios = {path: path.ratios() for path in page.paths}
-    lengths, marks = (_smoothed({path: both[which] for path, both in ratios.items()}, smoothing) for which in (0, 1))
+    lengths, marks = (
+        _smoothed({path: trust[path] * min(both[which] / best, 1) for path, both in ratios.items()}, article, smoothing)
+        for which, best in enumerate(ratios[anchor])
+    )
     scores = {
-        path: math.sqrt(lengths[path] * marks[path]) * path.unlinked_share()
+        path: trust[path] * math.sqrt(lengths[path] * marks[path]) * path.unlinked_share() / anchor.unlinked_share()
         for path in page.paths
-        if path.blocks and not path.furniture
+        if path.blocks
     }
-    least = threshold * max(scores.values(), default=0.0)
-    return "\n".join(text for path, text in page.blocks if scores.get(path, 0.0) > least)
+    # A heading in an element around the anchor also shares in the block that follows it.
+    following = 0.0
+    for path, _ in reversed(page.blocks):
+        if trust[path] > FURNITURE_WEIGHT:
+            if path.tag in HEADINGS and path.parent in around_anchor:
+                scores[path] = max(scores[path], smoothing * following * path.unlinked_share())
+            following = scores[path]
+    return scores
+
+
+def extract(html: str, threshold: float = 0.35, smoothing: float = 0.5) -> str:
+    """The blocks whose paths score more than ``threshold`` of the anchor's, one per line."""
+    page = Page(html)
+    anchor = _anchor(page.paths)
+    scores = _scores(page, anchor, smoothing) if anchor else {}
+    return "\n".join(text for path, text in page.blocks if scores.get(path, 0.0) > threshold)
 
 
 def main_text(html_column: str = "html", threshold: float = 0.35, smoothing: float = 0.5) -> Column:
     """The article in each whole page: its blocks in order, one per line, with white space collapsed.
 
-    The result is empty for a null or empty page and for one that has only furniture. Broken markup is read
+    The result is empty for a null or empty page and for one with only short furniture. Broken markup is read
     as far as it goes, at any depth of nesting, and a hidden element that is never closed ends with the block
     around it. Paths that tie are all kept. No other column is looked at, so repeated rows give repeated results.
     """

@@ -1,5 +1,9 @@
 """The pages are made up for these tests."""
 
+import math
+import random
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,6 +13,61 @@ from tests.support import bag, frame, plan
 
 LONG = "The ferry left at dawn, as it always did, and nobody on the quay looked up. " * 3 + "Then it rained."
 LINKS = "".join(f'<div><a href="/{n}">Section {n}</a></div>' for n in range(12))
+SCRAPS = ["<p>", "</p>", "<div>", "</div>", "<a href>", "<li>", "<svg>", "</svg>", "<!", "<![", "&#", "x. ", "<", "\n"]
+SCRAPS += ["<nav>", "<article>", "<h1>", "<form>", "<div hidden>"]
+COMMENTS = f'<div class="comment-content"><p>{LONG} I agree.</div>' * 40
+
+
+def scored_plainly(blocks):
+    """The scores of paths, as tuples of class names, on a page without links or telling names."""
+    paths = {path[:depth] for path, _ in blocks for depth in range(len(path) + 1)}
+
+    def ratios(path):
+        texts = [text for own, text in blocks if own == path]
+        totals = len("".join(texts)), len(re.findall("[.,]", "".join(texts))) + 1
+        return [total / math.sqrt(len(texts)) if texts else 0 for total in totals]
+
+    def share(path, which):
+        return min(ratios(path)[which] / ratios(anchor)[which], 1)
+
+    def around(path, which):
+        family = [other for other in paths if other == path[:-1] or other and other[:-1] == path[:-1]]
+        return max(0.9 * around(path[:-1], which), *(share(other, which) for other in family)) if path else 0
+
+    anchor = max((path for path, _ in blocks), key=lambda path: math.prod(ratios(path)))
+    return {path: math.sqrt(math.prod((share(path, n) + around(path, n)) / 2 for n in (0, 1))) for path in paths}
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_selection_matches_a_brute_force_scorer(seed):
+    noise = random.Random(seed)
+    paths = [tuple(noise.choices("xyz", k=noise.randint(1, 5))) for _ in range(12)]
+    blocks = [(noise.choice(paths), LONG[: noise.choice([5, 20, 60, 240])] + "x" * number) for number in range(25)]
+    page = "".join("".join(f'<div class="{name}">' for name in path) + text + "</div>" * len(path) for path, text in blocks)
+    scores = scored_plainly([(path, text.strip()) for path, text in blocks])
+    assert extract(page).split("\n") == [text.strip() for path, text in blocks if scores[path] > 0.35]
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    ['div class="content-sidebar-wrap"', 'div class="widget Blog"', 'article class="post comments-open"', "form"],
+)
+def test_text_outweighs_the_name_of_a_wrapper(wrapper):
+    inside = f'<div><p>{LONG}<p>Short.</div><div class="sidebar"><p>{LONG} More.</div><div id="comments">{COMMENTS}</div>'
+    page = f"<body><nav>{LINKS}</nav><{wrapper}>{inside}</{wrapper.split()[0]}><div>All rights reserved.</div>"
+    assert extract(page) == f"{LONG}\nShort."
+
+
+def test_ids_neither_split_paths_nor_veto_sections():
+    page = f"""<article><h1>Ferries</h1><div class="body"><section id="start"><p>{LONG}</section>
+        <h2 id="market-share">Market share</h2><section id="social-history"><p>{LONG}</section>
+        <section id="end"><p>The end.</section></div><div id="disqus_thread"><p>{LONG} I agree.</div></article>"""
+    assert extract(page).split("\n") == ["Ferries", LONG, "Market share", LONG, "The end."]
+
+
+def test_a_heading_shares_in_the_block_that_follows_it():
+    page = f'<div><h1>Ferries</h1><div class="share">Share</div><div class="x"><p>{LONG}</div><h2>More</h2>{LINKS}</div>'
+    assert extract(page) == f"Ferries\n{LONG}"
 
 
 def test_ratios_alone_find_the_article_in_a_page_without_telling_names():
@@ -59,28 +118,7 @@ def test_pages_with_little_in_them(page, text):
     assert extract(page) == text
 
 
-@given(
-    st.lists(
-        st.sampled_from(
-            [
-                "<p>",
-                "</p>",
-                "<div>",
-                "</div>",
-                "<a href>",
-                "<li>",
-                "<svg>",
-                "</svg>",
-                "<!",
-                "<![",
-                "&#",
-                "x. ",
-                "<",
-                "\n",
-            ]
-        )
-    )
-)
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = extract("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
