@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.errors import Refused
-from tableferry.functions.columns import column
+from tableferry.functions.columns import column, row_hash
 from tableferry.llm.frames import SYMBOL, WORD, beside, count_matches, group_key, row_key, stored, text_of
 from tableferry.operators.joins import lookup
 from tableferry.operators.ordering import POSITION, with_positions
 from tableferry.storage.scratch import Scratch, Staged, scratch_space
 
 MIN_QUALITY = 1e-6
+# The repeats of one row are numbered in runs of this many, each of which may go to another task.
+REPEATS_PER_RUN = 100_000
 
 
 def plainness(text_column: str = "text") -> Column:
@@ -40,8 +42,9 @@ class SourceMix:
 
     A null source is one of its own and comes last. A null text has no words. A quality that is null or not
     positive counts as the least. Keys come from ``seed`` and the row's id, source and text, so reruns agree
-    and ids may be null. Rows that repeat all three count each time, and are taken together. Other columns
-    play no part, and an empty table gives an empty result.
+    and ids may be null. Rows that repeat all three are numbered, and each draws a key of its own. Texts are
+    only counted and hashed, so a long one costs no more than its size. Other columns play no part, and an
+    empty table gives an empty result.
     """
 
     weights: Sequence[int] = (1,)
@@ -58,21 +61,29 @@ class SourceMix:
 
     def plan(self, docs: DataFrame, quality: Column) -> DataFrame:
         """A row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``."""
-        rows = self._decided(docs, quality).withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
         taken = (F.col("size") * F.col("copies")).alias("taken")
-        return rows.select("doc_id", "size", "source_size", "target", taken, "copies")
+        return self._decided(docs, quality).rows.select("doc_id", "size", "source_size", "target", taken, "copies")
 
     def apply(self, docs: DataFrame, quality: Column) -> DataFrame:
         """The mix itself: each row, with all its columns, as many times as it is taken."""
-        rows = beside(docs, self._key, self._decided(docs, quality).select("key", "copies"))
+        decided = self._decided(docs, quality)
+        keyed = beside(docs, self._key, decided.rows.where("repeat = 0").select("key", "rows", "copies"))
+        rows = keyed.where("rows = 1").select("row", "copies")
+        if decided.measured["repeats"]:
+            content = row_hash([keyed.schema["row"]]).alias("content")
+            with scratch_space(docs.sparkSession) as scratch:
+                repeats = keyed.where("rows > 1").select("row", "key", content)
+                numbered = with_positions(repeats, ["key"], ["content"], scratch).rows.hint("merge")
+                paired = numbered.withColumnRenamed(POSITION, "repeat").join(decided.rows, ["key", "repeat"])
+                rows = rows.union(stored(paired.select("row", "copies")).rows)
         return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
     @property
     def _key(self) -> Column:
         return row_key(text_of(self.text_column), column(self.id_column), column(self.source_column))
 
-    def _decided(self, docs: DataFrame, quality: Column) -> DataFrame:
-        """A row per key, with the number of input ``rows`` that have it and the ``copies`` of each."""
+    def _decided(self, docs: DataFrame, quality: Column) -> Staged:
+        """A row per input row: which ``repeat`` it is among the ``rows`` with its ``key``, and its ``copies``."""
         sized = docs.select(
             self._key.alias("key"),
             column(self.id_column).alias("doc_id"),
@@ -83,23 +94,23 @@ class SourceMix:
         units = sized.groupBy("key", "doc_id", "source", "size").agg(
             F.max("quality").alias("quality"), F.count("*").alias("rows")
         )
-        units = units.withColumns({"origin": group_key(F.col("source")), "words": F.col("size") * F.col("rows")})
         with scratch_space(docs.sparkSession) as scratch:
-            units = scratch.stage(units).rows
+            units = _each_repeat(scratch.stage(units.withColumn("origin", group_key(F.col("source")))).rows)
             sources = self._targets(units, scratch)
             drawn = lookup(units.drop("source"), sources.rows, ["origin"], "inner", ["key"], sources.count)
-            uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key"), 12) + 0.5) / 2**52
+            uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key", "repeat"), 12) + 0.5) / 2**52
             ordered = self._with_words_before(drawn.withColumn("draw", -F.log(uniform) / F.col("quality")), scratch)
 
             epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-            fits = F.col("before") + F.col("words") / 2 < F.col("target") - epochs * F.col("source_size")
+            fits = F.col("before") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
             copies = (epochs + fits.cast("int")).cast("int").alias("copies")
-            return stored(ordered.select("key", "doc_id", "size", "rows", "source_size", "target", copies)).rows
+            decided = ordered.select("key", "repeat", "rows", "doc_id", "size", "source_size", "target", copies)
+            return stored(decided, repeats=F.count_if(F.col("repeat") > 0))
 
     def _targets(self, units: DataFrame, scratch: Scratch) -> Staged:
         """A row per source. Only sums over all sources are collected, so there may be any number of them."""
         sizes = units.groupBy("origin", "source", F.isnull("source").alias("unnamed")).agg(
-            F.sum("words").alias("source_size"), F.count("*").alias("units"), F.avg("quality").alias("mean_quality")
+            F.sum("size").alias("source_size"), F.count("*").alias("units"), F.avg("quality").alias("mean_quality")
         )
         ranked = with_positions(scratch.stage(sizes).rows, [], ["unnamed", "source"], scratch).rows
         weight = F.get(F.lit(list(self.weights)), (F.col(POSITION) % len(self.weights)).cast("int"))
@@ -128,8 +139,18 @@ class SourceMix:
         """
         place = -F.expm1(-F.col("draw") * F.col("mean_quality"))
         ranged = scratch.stage(drawn.withColumn("range", F.floor(place * F.ceil(F.sqrt("units"))))).rows
-        totals = ranged.groupBy("origin", "range").agg(F.sum("words").alias("words"))
+        totals = ranged.groupBy("origin", "range").agg(F.sum("size").alias("words"))
         offset = F.sum("words").over(Window.partitionBy("origin").orderBy("range")) - F.col("words")
         offsets = totals.select("origin", "range", offset.alias("offset"))
-        within = F.sum("words").over(Window.partitionBy("origin", "range").orderBy("draw", "key")) - F.col("words")
+        in_range = Window.partitionBy("origin", "range").orderBy("draw", "key", "repeat")
+        within = F.sum("size").over(in_range) - F.col("size")
         return ranged.join(offsets, ["origin", "range"]).withColumn("before", F.col("offset") + within)
+
+
+def _each_repeat(units: DataFrame) -> DataFrame:
+    """Each unit as often as its ``rows`` say, numbered from 0 in ``repeat``."""
+    starts = F.expr(f"explode(sequence(0L, rows - 1, {REPEATS_PER_RUN}L))")
+    runs = units.where("rows > 1").withColumn("start", starts).repartition("key", "start")
+    numbers = F.expr(f"explode(sequence(start, least(start + {REPEATS_PER_RUN}, rows) - 1))")
+    single = units.where("rows = 1").withColumn("repeat", F.lit(0).cast("long"))
+    return single.union(runs.withColumn("repeat", numbers).drop("start"))

@@ -1,12 +1,18 @@
+import hashlib
+import json
+import math
 import random
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tableferry import Refused
+from tableferry.llm import mixing
 from tableferry.llm.mixing import SourceMix, plainness
+from tableferry.storage.scratch import Scratch
 from tests.llm.corpus import documents, odd_rows, records, words_of
 from tests.support import bag, frame, plan
 
@@ -15,9 +21,8 @@ MIX = SourceMix(weights=(1, 2, 3))
 
 def targets_plainly(sizes, weights=(1, 2, 3)):
     names = sorted(sizes, key=lambda name: (name is None, name))
-    open_weights, left, targets = {
-        name: weights[at % len(weights)] for at, name in enumerate(names)
-    }, sum(sizes.values()), {}
+    open_weights = {name: weights[at % len(weights)] for at, name in enumerate(names)}
+    left, targets = sum(sizes.values()), {}
     while open_weights:
         shares = {name: left * weight / sum(open_weights.values()) for name, weight in open_weights.items()}
         if not (full := [name for name in shares if shares[name] > 3 * sizes[name]]):
@@ -28,6 +33,25 @@ def targets_plainly(sizes, weights=(1, 2, 3)):
     return targets
 
 
+def mixed_plainly(rows):
+    """Each row's id and copies: draw every key, sort each source by them, and add up its words."""
+    drawn, sizes = [], Counter()
+    for (doc_id, text, _, source), times in Counter(rows).items():
+        text, name = text or "", json.dumps([str(doc_id), source], ensure_ascii=False, separators=(",", ":"))
+        quality = 1 / (1 + 100 * text.count("#") / max(len(text), 1))
+        for repeat in range(times):
+            bits = 42
+            for part in (bytes(4), hashlib.md5((name + text).encode()).digest(), repeat.to_bytes(8, "little")):
+                bits = xxhash.xxh64_intdigest(part, bits)
+            drawn.append((-math.log(((bits >> 12) + 0.5) / 2**52) / quality, doc_id, source, len(words_of(text))))
+            sizes[source] += len(words_of(text))
+    targets, before = targets_plainly(sizes), Counter()
+    for _, doc_id, source, size in sorted(drawn):
+        epochs, rest = divmod(targets[source], sizes[source] or 1)
+        yield doc_id, epochs + (before[source] + size / 2 < rest)
+        before[source] += size
+
+
 def skewed_rows():
     noise, counts = random.Random(1), {"hot": 600, "Z": 3, "é": 60, "": 45, "😀": 100, "￿": 28, None: 150}
     sources = [source for source, count in counts.items() for _ in range(count)]
@@ -55,7 +79,24 @@ def test_partitions_do_not_change_the_mix_but_the_seed_does(spark):
     mix = MIX.plan(docs, plainness())
     assert bag(mix) == bag(MIX.plan(docs.repartition(7), plainness()))
     assert bag(mix) != bag(replace(MIX, seed=1).plan(docs, plainness()))
-    assert "Python" not in plan(mix)
+
+
+def test_keys_order_and_prefix_sums_match_brute_force_without_python(spark, monkeypatch):
+    def note_the_plan(scratch, rows, **measures):
+        plans.append(plan(rows))
+        return stage(scratch, rows, **measures)
+
+    stage, plans = Scratch.stage, []
+    monkeypatch.setattr(Scratch, "stage", note_the_plan)
+    rows = [*skewed_rows(), *[(3000, "a # b", "aa", "hot")] * 40]
+    assert bag(MIX.plan(documents(spark, rows), plainness()).select("doc_id", "copies")) == bag(mixed_plainly(rows))
+    assert plans and not any(word in each for each in plans for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_repeated_rows_are_taken_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "REPEATS_PER_RUN", 7)
+    docs = documents(spark, [(1, "word " * 10, "aa", "one"), (2, "word " * 10, "aa", "two")] * 100)
+    assert Counter(row["source"] for row in records(MIX.apply(docs, plainness()))) == {"one": 67, "two": 133}
 
 
 def test_chance_of_being_drawn_follows_the_quality_weight(spark):
