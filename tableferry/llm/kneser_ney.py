@@ -1,8 +1,8 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) whose counts stay in a table.
 
 The symbols are the bytes of UTF-8 text. So the model needs no vocabulary and no word boundaries, an n-gram
-is a 64-bit number without any hashing, and no context has more than 255 continuations, which rules out hot
-keys. The number is a 1 followed by the n-gram's bytes; dropping its last byte gives its context.
+is a 64-bit number without any hashing, and no context has more than 255 continuations, which bounds its
+row. The number is a 1 followed by the n-gram's bytes; dropping its last byte gives its context.
 
 To score, documents are dealt into blocks. A block asks for the distinct contexts in it, a join with the
 sharded counts answers, and the block is scored from the answers. No machine ever holds the whole model.
@@ -33,6 +33,8 @@ MAX_ORDER = 7
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 WINDOW = 1 << 21
 BYTES_PER_ROW = 64
+# Every block asks for the common contexts, so the counts are joined in a copy for each so many blocks.
+BLOCKS_PER_COPY = 1024
 
 
 def grams(texts: Sequence[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -112,8 +114,9 @@ class KneserNeyModel:
         discounts, text = self.discounts, text_of(text_column)
         size = docs.agg(F.sum(F.octet_length(text) + BYTES_PER_ROW)).first()[0] or 0
         count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        block = F.coalesce(F.pmod(F.xxhash64(label, text), F.lit(count)), F.lit(0)).alias("block")
-        blocks = docs.select(block, label.alias("label"), compressed(text).alias("text")).repartition("block")
+        block = F.coalesce(F.pmod(F.xxhash64(label, text), F.lit(count)), F.lit(0)).cast("int").alias("block")
+        blocks = docs.select(block, label.alias("label"), compressed(text).alias("text"))
+        blocks = blocks.repartitionById(count, "block")
 
         def contexts(rows: pa.Table) -> pa.Table:
             found = np.zeros(0, np.int64)
@@ -135,8 +138,11 @@ class KneserNeyModel:
                     totals[step] += np.bincount(owners, logs[distinct.indices.to_numpy()], len(texts))
             return pa.table({"label": rows["label"], "n_symbols": symbols, "log_probability": totals})
 
-        questions = blocks.groupBy("block").applyInArrow(contexts, "asker long, context long")
-        answers = questions.join(self.counts, "context")
+        questions = blocks.groupBy("block").applyInArrow(contexts, "asker int, context long")
+        copies = math.ceil(count / BLOCKS_PER_COPY)
+        counts = self.counts.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")).hint("merge")
+        answers = questions.withColumn("copy", F.col("asker") % copies).join(counts, ["context", "copy"])
+        answers = answers.drop("copy").repartitionById(count, "asker")
         fields = f"label {blocks.schema['label'].dataType.simpleString()}, n_symbols long, log_probability double"
         return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(scored, fields)
 

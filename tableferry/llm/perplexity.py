@@ -37,23 +37,35 @@ def judge_perplexity(
     A language's threshold is ``slack`` times the ``quantile`` of its documents' perplexities per byte. A slack
     of 1 cuts at the quantile itself; a larger one spares a language that has no bad texts. The quantile is
     exact, over all documents, for log perplexities rounded to four decimals: they are counted by value, and
-    only those counts are sorted. Texts that tie with the threshold are kept.
+    no text is sorted. Texts that tie with the threshold are kept.
 
     A null or empty text has no perplexity, does not count for the quantile and is not kept. A null language
-    is one of its own. Ids are only carried, so they may be null, and a repeated row counts each time. Other
-    columns are ignored, and an empty table gives an empty result.
+    is one of its own. Ids are only carried, so they may be null, and a repeated row counts each time. A very
+    long text enlarges the block that it is scored in by its own size. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     label = F.struct(column(id_column).alias("doc_id"), column(lang_column).alias("lang"))
     surprise = F.when(F.col("n_symbols") > 1, F.round(-F.col("log_probability") / F.col("n_symbols"), DECIMALS))
     scored = model.score(docs, label, text_column).select("label.*", "n_symbols", surprise.alias("surprise"))
     scores = stored(scored.withColumn("language", group_key(F.col("lang")))).rows
 
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("surprise")) / F.sum("count").over(language)
-    values = scores.dropna(subset="surprise").groupBy("language", "surprise").count().withColumn("share", share)
-    cut = (slack * F.exp(F.min("surprise"))).alias("threshold")
-    thresholds = stored(values.where(F.col("share") >= quantile).groupBy("language").agg(cut))
-
+    cuts = _quantiles(scores.dropna(subset="surprise"), quantile)
+    thresholds = stored(cuts.select("language", (slack * F.exp("surprise")).alias("threshold")))
     judged = lookup(scores, thresholds.rows, ["language"], "left", ["doc_id", "surprise"], thresholds.count)
     kept = F.coalesce(F.exp("surprise") <= F.col("threshold"), F.lit(False)).alias("kept")
     return judged.select("doc_id", "lang", "n_symbols", F.exp("surprise").alias("perplexity"), "threshold", kept)
+
+
+def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:
+    """Each language's quantile of ``surprise``: first the band of values that holds it, then its place in there."""
+    counts = scores.groupBy("language", "surprise").count()
+    bands = counts.groupBy("language", F.floor("surprise", F.lit(DECIMALS // 2)).alias("band")).agg(
+        F.sum("count").alias("texts"), F.collect_list(F.struct("surprise", "count")).alias("values")
+    )
+    language = Window.partitionBy("language")
+    below = F.sum("texts").over(language.orderBy("band")) - F.col("texts")
+    bands = bands.withColumns({"below": below, "total": F.sum("texts").over(language)})
+    holding = bands.where(f"{quantile}D BETWEEN below / total AND (below + texts) / total")
+    through = F.col("below") + F.sum("count").over(Window.partitionBy("language", "band").orderBy("surprise"))
+    values = holding.select("*", F.inline("values")).withColumn("share", through / F.col("total"))
+    return values.where(F.col("share") >= quantile).groupBy("language").agg(F.min("surprise").alias("surprise"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.llm import perplexity
+from tableferry.llm import kneser_ney, perplexity
 from tableferry.llm.kneser_ney import DEFAULT_DISCOUNTS, END, START, Estimates, grams, train_kneser_ney
 from tableferry.llm.perplexity import judge_perplexity, with_ids
 from tests.llm.corpus import by_id, documents, odd_rows, prose, records
@@ -45,7 +45,8 @@ class PlainModel:
 
 
 @pytest.mark.parametrize("order", [1, 5, 7])
-def test_scores_match_the_definition(spark, order, no_broadcast):
+def test_scores_match_the_definition(spark, order, no_broadcast, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "BLOCKS_PER_COPY", 3)
     noise = random.Random(order)
     trusted = [
         (number, prose(noise, 40, lang), lang, "one") for number, lang in enumerate(["aa", "bb"] * 10)
