@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,18 @@ def prefer_small_batches(spark: SparkSession) -> None:
             spark.conf.set(name, limit)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """:func:`prefer_small_batches` for the block only."""
+    unset = [name for name in BATCH_LIMITS if spark.conf.get(name, None) is None]
+    prefer_small_batches(spark)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. Spark reuses its Python workers, whose allocators would hoard it."""
     pa.default_memory_pool().release_unused()

@@ -178,7 +178,8 @@ class BpeCodec:
 
         Texts are shuffled once, compressed, for both joins with them. Adaptive execution splits the join
         partition of a chunk that very many documents hold. Copies are spread by their ids; only rows that
-        repeat both id and text meet in a task, which streams through them.
+        repeat both id and text meet in a task, which streams through them. A text of any length is held whole in one
+        task, with its tokens.
         """
         definition, average = docs.sparkSession.sparkContext.broadcast(self.definition), self.average_chunk_bytes
         text = text_of(text_column)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import xxhash
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.columns import column
 from tableferry.llm.batches import as_bytes, steps
 from tableferry.llm.frames import beside, row_key, stored, text_of
+from tableferry.llm.simhash import NearDuplicates
 from tableferry.operators.joins import lookup
 from tableferry.storage.scratch import Scratch, scratch_space
 
@@ -42,11 +43,13 @@ class LineTemplates:
     The tree's levels are the token count and ``leading_tokens`` tokens. A template with variable fields must
     keep ``similarity`` of the line's tokens as constants, and ``min_constants`` at least, so that short
     sentences do not match by chance. With ``keep_first``, a template's first line stays, in the text with the
-    smallest id, so that a document with many near copies is not erased from all of them.
+    smallest id, so that a passage which many documents share is not erased from all of them. Texts that
+    ``near_copies`` groups count as one, which leaves such copies whole for a later step to choose among.
 
     Lines end at ``\\n``; blank ones always stay, and so does a null or empty text. Copies of a text count
     once and fare alike, whatever their ids, which may be null or repeated. A document stays even if all its
-    lines go. Other columns play no part, and an empty table gives an empty result.
+    lines go. A text is parsed whole in one task, at a narrow row per line. Other columns play no part, and an
+    empty table gives an empty result.
     """
 
     min_documents: int = 5
@@ -54,6 +57,7 @@ class LineTemplates:
     similarity: float = 0.5
     min_constants: int = 5
     keep_first: bool = False
+    near_copies: NearDuplicates | None = None
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -111,7 +115,7 @@ class LineTemplates:
             # Copies of a text become one here. Grouping by form too would keep Spark from splitting the join.
             distinct = self._suspects(lines, scratch).drop("form").distinct()
             suspects = scratch.stage(distinct.withColumn("form", form)).rows
-            matches = scratch.stage(self._matches(suspects, scratch))
+            matches = scratch.stage(self._matches(self._by_group(suspects, texts), scratch))
             choices = matches.rows.groupBy("form").agg(F.min("choice").alias("choice"))
             dropped = lookup(suspects.select("form", "key", "line"), choices, ["form"], "inner", ["key"], matches.count)
             if self.keep_first:
@@ -131,6 +135,14 @@ class LineTemplates:
         forms = scratch.stage(branches.join(busy, "branch", "left_semi").select("form").distinct()).rows
         return lines.join(forms.hint("shuffle_hash"), "form", "left_semi")
 
+    def _by_group(self, suspects: DataFrame, texts: DataFrame) -> DataFrame:
+        """The lines with one ``key`` for all the texts in a group of near copies."""
+        if self.near_copies is None:
+            return suspects
+        groups = replace(self.near_copies, id_column="key", text_column="text").groups(texts)
+        groups = groups.selectExpr("doc_id AS key", "component_id").distinct().hint("merge")
+        return suspects.join(groups, "key").drop("key", "line").withColumnRenamed("component_id", "key").distinct()
+
     def _matches(self, suspects: DataFrame, scratch: Scratch) -> DataFrame:
         """Each ``form``, which stands for all lines with the same tokens, with its recurring templates.
 

@@ -94,7 +94,8 @@ class NearDuplicates:
     Shingles are ``shingle_words`` words long, with A to Z in lower case; a shorter text is one shingle. A
     null text or one without words has fingerprint 0, and is linked like any other. Equal fingerprints are
     merged before the search, so copies add no pairs. Null ids come last, and are a group's id only if it has
-    no other. Other columns play no part, and an empty table gives an empty result.
+    no other. A text's words are held in one task, at some ten times its size. Other columns play no part, and
+    an empty table gives an empty result.
     """
 
     shingle_words: int = 3

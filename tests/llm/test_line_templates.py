@@ -1,8 +1,10 @@
+import itertools
 import random
+import re
 from collections import defaultdict
 
-from tableferry.llm.line_templates import CHOICES, WILDCARD, LineTemplates
-from tests.llm.corpus import by_id, documents, odd_rows, prose
+from tableferry.llm.line_templates import LineTemplates
+from tests.llm.corpus import by_id, documents, odd_rows, prose, words_of
 from tests.support import bag
 
 NAMES = ["Ada", "Bo", "Cy", "Di", "Ed"]
@@ -10,15 +12,16 @@ NAMES = ["Ada", "Bo", "Cy", "Di", "Ed"]
 
 def cleaned_plainly(job, texts):
     def templates(line):
-        parts = job.parse(line.encode())
-        for number, choice in enumerate(CHOICES):
-            tokens = job.template(line.encode(), number).split()
-            if tokens and (
-                not choice or len(tokens) - tokens.count(WILDCARD) >= max(
-                    job.min_constants, job.similarity * len(tokens)
-                )
-            ):
-                yield number, sum(map(len, parts)), tuple(tokens)
+        masked = [None if re.search("[0-9@]|://", token) else token for token in words_of(line)]
+        tokens = masked if any(masked) else words_of(line)
+        rest = max(len(tokens) - 2, 0)
+        quarters = [range(2 + rest * number // 4, 2 + rest * (number + 1) // 4) for number in range(4)]
+        for variable in (choice for size in range(3) for choice in itertools.combinations(range(4), size)):
+            hidden = {at for number in variable for at in quarters[number]}
+            template = tuple(None if at in hidden else token for at, token in enumerate(tokens))
+            least = max(job.min_constants, job.similarity * len(tokens)) if variable else 0
+            if tokens and len(template) - template.count(None) >= least:
+                yield variable, template
 
     holders = defaultdict(set)
     for text in filter(None, texts):

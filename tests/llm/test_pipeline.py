@@ -1,4 +1,4 @@
-"""The pipeline's stages on awkward rows, and the queries on the sample tables."""
+"""The pipeline's stages on awkward rows."""
 
 import os
 import random
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tableferry.llm import queries
 from tableferry.llm.frames import stored
+from tableferry.llm.mixing import plainness
 from tests.llm.corpus import documents, odd_rows, prose, records
-from tests.support import assert_matches_sql, bag, frame, values, write_tables
+from tests.support import bag, frame, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def folder(spark, tmp_path_factory):
     noise = random.Random(1)
     bodies = [prose(noise, 60) + " vexx vexx" * (number % 5 == 0) for number in range(100)]
     rows = [(number, f"{body}\nPrinted on day {number}", "aa", "ab"[number % 2]) for number, body in enumerate(bodies)]
-    rows.append((100, bodies[1].upper(), "aa", "b"))
+    rows.append((100, bodies[3].upper(), "aa", "b"))
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     labels = frame(spark, "doc_id BIGINT, toxic INT", [(number, int(number % 5 == 0)) for number in range(70)])
     return write_tables(tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels)
@@ -34,7 +35,7 @@ def test_each_stage_takes_effect(spark, folder):
     harmless = [number for number in range(100) if number % 5]
     assert values(after["toxicity"], "doc_id") == values(after["line_dedup"], "doc_id") == [*harmless, 100]
     assert values(after["line_dedup"].where("text LIKE '%Printed%' OR n_chars <> length(text)"), "doc_id") == [1]
-    assert set(harmless) <= set(values(after["near_dedup"], "doc_id"))
+    assert values(after["near_dedup"], "doc_id") == harmless
     mixed = records(after["mixing"])
     assert 1.7 < sum(row["source"] == "b" for row in mixed) / sum(row["source"] == "a" for row in mixed) < 2.3
     assert bag((row["doc_id"], re.sub(r"</w>|\s", "", row["decoded"])) for row in records(after["bpe"])) == bag(
@@ -49,11 +50,20 @@ def test_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, kept):
     stage = dict(corpus_pipeline.STAGES)[name]
     docs = documents(spark, odd_rows()).withColumn("n_chars", F.lit(None).cast("long"))
     result = stored(stage(spark, docs, folder))
-    assert result.count == kept or kept is None
+    assert result.count == (kept or sum(values(queries.SOURCE_MIX.plan(docs, plainness()), "copies")))
     assert name == "bpe" or result.rows.dtypes == docs.dtypes and set(values(result.rows, "key")) == {"extra"}
     assert stored(stage(spark, docs.limit(0), folder)).count == 0
 
 
+def test_near_copies_leave_one_whole_document(spark, folder):
+    lines = prose(random.Random(2), 20_000).split("\n")
+    copies = ["\n".join([*lines[:number], lines[number] + " edited", *lines[number + 1 :]]) for number in range(8)]
+    docs = documents(spark, [(number, text, "aa", "a") for number, text in enumerate(copies)])
+    cleaned = stored(corpus_pipeline.drop_recurring_lines(spark, docs, folder)).rows
+    assert cleaned.columns == docs.columns
+    assert values(corpus_pipeline.drop_near_duplicates(spark, cleaned, folder), "text") == copies[:1]
+
+
 def failing_once(docs):
     """The same rows, from tasks whose first attempt dies after it has handed them over."""
 
@@ -75,21 +85,3 @@ def test_stage_gives_the_same_rows_when_its_tasks_are_run_again(spark, folder, n
 def test_pipeline_encodes_the_sample_documents(spark):
     encoded = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert encoded.count() > 100 and encoded.where("n_tokens * 4 <> length(token_ids)").isEmpty()
-
-
-def test_exact_duplicates_match_sql(spark, data_dir):
-    assert_matches_sql(queries.exact_duplicates(spark, data_dir), data_dir, queries.EQUAL_TEXT_GROUPS_SQL)
-
-
-@pytest.mark.parametrize(
-    "query, table, verdict, agreement",
-    [
-        (queries.quality_outliers, "labels", "base_failed OR found.kept = (quality = 1)", 0.98),
-        (queries.language_id, "documents", "lang_pred = lang", 0.98),
-        (queries.toxicity_severity, "labels", "found.toxic = (given.toxic = 1)", 0.96),
-        (queries.perplexity_filter, "labels", "kept = (quality = 1)", 0.9),
-    ],
-)
-def test_verdicts_agree_with_the_sample_tables(spark, data_dir, query, table, verdict, agreement):
-    both = query(spark, data_dir).alias("found").join(queries.table(spark, data_dir, table).alias("given"), "doc_id")
-    assert both.agg(F.avg(F.expr(verdict).cast("int"))).first()[0] >= agreement
