@@ -3,7 +3,7 @@
 Each stage works on all that the one before it kept, and is written to the shared folder before the next
 begins. Every stage accepts nulls in any column, empty and very long texts, repeated rows and an empty
 table. All but the last return the columns that they were given, whatever those are called. The stages that
-run Python lower the session's Arrow batch limits, unless it has set its own.
+run Python lower the session's Arrow batch limits, unless it has set its own; :func:`run` restores them.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.llm.batches import prefer_small_batches
+from tableferry.llm.batches import prefer_small_batches, small_batches
 from tableferry.llm.frames import stored
 from tableferry.llm.line_templates import LineTemplates
 from tableferry.llm.mixing import plainness
 from tableferry.llm.queries import NEAR_DUPLICATES, SOURCE_MIX, table, toxicity_model, word_codec
+from tableferry.storage.scratch import scratch_space
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,13 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop boilerplate lines, and update ``n_chars``. All rows stay, and a null text stays null.
+    """Drop boilerplate lines, and update ``n_chars`` if it is there. All rows stay, and a null text stays null.
 
-    The first line of each template is spared, so that a text with many near copies survives once.
+    Near copies count as one text, so they reach the next stage whole, and one of them survives it. The first
+    line of each template is spared, so that a passage which many texts share survives once too.
     """
     prefer_small_batches(spark)
-    cleaned = LineTemplates(keep_first=True).drop_from(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = LineTemplates(keep_first=True, near_copies=NEAR_DUPLICATES).drop_from(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +64,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, and return the last one's rows."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir)).rows
-    return docs
+    docs, (*earlier, last) = table(spark, sf_dir, "documents"), (stage for _, stage in STAGES)
+    with small_batches(spark), scratch_space(spark) as scratch:
+        for stage in earlier:
+            docs = scratch.stage(stage(spark, docs, sf_dir)).rows
+        return stored(last(spark, docs, sf_dir)).rows
