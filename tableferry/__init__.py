@@ -14,7 +14,7 @@ from tableferry.progress import WriteReport
 from tableferry.settings import Settings, read_settings
 from tableferry.sources.catalog import CatalogTable, MergedTable
 from tableferry.sources.connector import ConnectorTable
-from tableferry.sources.database import DatabaseTable
+from tableferry.sources.database import DatabaseTable, KeylessTable
 from tableferry.sources.folders import read_folder
 from tableferry.sources.parquet_table import ParquetTable
 from tableferry.storage.ledger import Ledger
@@ -25,6 +25,7 @@ __all__ = [
     "DatabaseTable",
     "Filter",
     "Incomplete",
+    "KeylessTable",
     "Ledger",
     "MergedTable",
     "Method",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,19 +30,35 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(period_number(instant, SECONDS_PER_DAY).cast("int"))
 
 
+def whole_numbers(values: Iterable[int]) -> Column:
+    """A constant array, which travels as one text however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def range_number(key: Column, cuts: Sequence[int]) -> Column:
-    """The range that ``key`` lies in, from 0, where each ascending cut starts the next range.
+    """The range that ``key`` lies in, from 0, where each ascending cut starts the next range."""
+    return tuple_range_number([key], [[cut] for cut in cuts])
+
+
+def tuple_range_number(key: Sequence[Column], cuts: Sequence[Sequence[int]]) -> Column:
+    """:func:`range_number` for a key of several whole numbers, which are compared one after the other.
 
     This is a binary search, so thousands of ranges cost a dozen comparisons per row.
     """
     if not cuts:
         return F.lit(0)
-    starts = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    starts = [whole_numbers(values) for values in zip(*cuts)]
+
+    def has_reached(number: Column) -> Column:
+        *earlier, (value, start) = [(value, F.try_element_at(each, number)) for value, each in zip(key, starts)]
+        reached = value >= start
+        for value, start in reversed(earlier):
+            reached = (value > start) | (value == start) & reached
+        return reached
+
     strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
     return F.aggregate(
         F.expr(f"array({strides})"),
         F.lit(0),
-        lambda passed, stride: F.when(
-            key >= F.try_element_at(starts, passed + stride), passed + stride
-        ).otherwise(passed),
+        lambda passed, stride: F.when(has_reached(passed + stride), passed + stride).otherwise(passed),
     )

@@ -48,7 +48,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_null(names: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns(names)))
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns(names)) or "false")
 
 
 def comparable(value: Column, data_type: T.DataType) -> Column:

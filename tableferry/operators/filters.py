@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tableferry.errors import Refused
 from tableferry.functions.columns import quoted
 
+CANDIDATES = "_candidates"
+
 
 @dataclass(frozen=True)
 class Filter:
@@ -32,24 +34,28 @@ class Filter:
 Where = Filter | str | None
 
 
-def select_rows(rows: DataFrame, where: Where = None) -> DataFrame:
+def as_filter(where: Where) -> Filter:
+    return where if isinstance(where, Filter) else Filter(where)
+
+
+def select_rows(rows: DataFrame, where: Where = None, candidates: DataFrame | None = None) -> DataFrame:
     """The rows for which the filter is true, with all their columns; a blank filter keeps all.
 
     Bad syntax and unknown columns are refused here, before any job runs. The names that the
-    filter uses are local to its query, so concurrent jobs cannot see each other's.
+    filter uses are local to its query, so concurrent jobs cannot see each other's. If all the rows that can
+    pass are known to be among ``candidates``, only those are tested; subqueries still see all rows.
     """
-    where = where if isinstance(where, Filter) else Filter(where)
+    where, candidates = as_filter(where), rows if candidates is None else candidates
     if not (where.text or "").strip():
-        return rows
-    named = {**where.tables, where.view: rows}
+        return candidates
+    named = {**where.tables, where.view: rows, CANDIDATES: candidates}
     frames = {f"frame{number}": frame for number, frame in enumerate(named.values())}
     definitions = ", ".join(
         f"{_unformatted(quoted(name))} AS (SELECT * FROM {{{frame}}})"
         for name, frame in zip(named, frames)
     )
     condition = where.text if where.allow_clauses else f"(\n{where.text}\n)"
-    # Without an alias of its own, `view WHERE (flag)` would be read as one that is called WHERE.
-    query = _unformatted(f"SELECT * FROM {quoted(where.view)} AS {quoted(where.view)} WHERE {condition}")
+    query = _unformatted(f"SELECT * FROM {CANDIDATES} AS {quoted(where.view)} WHERE {condition}")
     try:
         return rows.sparkSession.sql(f"WITH {definitions} {query}", **frames)
     except AnalysisException as error:

@@ -29,7 +29,11 @@ class Overwrite(StrEnum):
 
 @dataclass(frozen=True)
 class WriteOptions:
-    """The limits of a write: batch size, retries and how often progress is reported."""
+    """The limits of a write: batch size, retries and how often progress is reported.
+
+    A write to a Parquet table or a connector takes effect in portions of at most ``commit_rows`` keys. If that
+    is not given, the table chooses. A database commits every batch by itself.
+    """
 
     method: Method = Method.UPSERT
     max_rows: int = 50_000
@@ -37,10 +41,13 @@ class WriteOptions:
     retries: int = 100
     first_pause_seconds: float = 0.1
     report_seconds: float = 30.0
+    commit_rows: int | None = None
 
     def __post_init__(self) -> None:
         if self.max_rows < 1 or self.max_bytes < 1:
             raise Refused("Batch limits must be at least 1")
+        if self.commit_rows is not None and self.commit_rows < 1:
+            raise Refused("A portion must hold at least one row")
         if self.retries < 0:
             raise Refused("The retry count must not be negative")
         if self.report_seconds <= 0:

@@ -31,17 +31,7 @@ def split_points(rows: DataFrame, key: Column, ranges: int) -> DataFrame:
     return listed.select((F.col("place") + 1).alias("split_no"), "boundary", "total_rows")
 
 
-def sampled_cuts(rows: DataFrame, key: Column, ranges: int) -> list[str]:
-    """Cuts as :meth:`KeySpread.cuts` gives them, but as text, for a key of any type that can be ordered.
-
-    They come from a random sample of fixed size, which leaves a range some 7% off its share.
-    """
-    sample = rows.select(key.alias("key")).dropna().orderBy(F.rand(0)).limit(ranges * SAMPLES_PER_RANGE)
-    keys = sample.agg(F.sort_array(F.collect_list("key")).cast("array<string>")).first()[0]
-    return list(dict.fromkeys(keys[len(keys) * number // ranges] for number in range(1, ranges))) if keys else []
-
-
-def even_cuts_among(cuts: Sequence[int], row_counts: Sequence[int], ranges: int) -> list[int] | None:
+def even_cuts_among[Cut](cuts: Sequence[Cut], row_counts: Sequence[int], ranges: int) -> list[Cut] | None:
     """Those of ``cuts`` that give so many ranges of similar size, or ``None`` if they are too few or too uneven.
 
     ``row_counts`` has the rows before the first cut, between each two, and from the last on.

@@ -16,7 +16,7 @@ from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
 from tableferry.sources import connector
 from tableferry.sources.catalog import CatalogTable, MergedTable
 from tableferry.sources.connector import ConnectorTable
-from tableferry.sources.database import DatabaseTable
+from tableferry.sources.database import DatabaseTable, KeylessTable
 from tableferry.sources.parquet_table import ParquetTable
 from tableferry.sources.table import Table, path_levels
 from tableferry.storage.files import Location
@@ -91,6 +91,7 @@ class Settings:
             max_bytes=_parsed(self._store, connector.BYTES_OPTION, int, default.max_bytes),
             retries=_parsed(self._store, connector.RETRIES_OPTION, int, default.retries),
             report_seconds=_parsed(self._job, "report.seconds", float, default.report_seconds),
+            commit_rows=_parsed(self._job, "commit.rows", int, default.commit_rows),
         )
 
     def read_ranges(self) -> int | None:
@@ -124,7 +125,8 @@ class Settings:
         if url.startswith("jdbc:"):
             properties = {k: v for k, v in self._store.items() if k not in OWN_STORE_OPTIONS}
             connections = _parsed(self._job, "connections", int, 8)
-            return DatabaseTable(spark, url, path, keys, properties, connections)
+            kind = KeylessTable if _is_on(self._job, "keyless") else DatabaseTable
+            return kind(spark, url, path, keys, properties, connections)
         folder = "/".join([url.rstrip("/"), *path_levels(path)])
         if not Location(spark, folder).exists() and Location(spark, f"{folder}.parquet").exists():
             folder += ".parquet"

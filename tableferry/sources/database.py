@@ -1,63 +1,40 @@
-"""A table in a SQL database, reached through JDBC.
-
-Rows always travel between the executors and the database. The submitting process opens a
-connection of its own only to run statements.
-"""
+"""Tables in a SQL database, reached through JDBC."""
 
 from __future__ import annotations
 
 import itertools
 import logging
-import re
-import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from contextlib import contextmanager
 from functools import cached_property, partial
-from typing import TypeVar
 
-from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.errors import Incomplete, Refused, TransientError
-from tableferry.functions.columns import any_of, column, columns, quoted, row_bytes
-from tableferry.operators.packing import batch_number
+from tableferry.errors import Refused
+from tableferry.functions.columns import any_of, column, columns, quoted
+from tableferry.operators.filters import Where, select_rows
 from tableferry.operators.upsert import COPIES, conform, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
 from tableferry.progress import Progress, unreported
-from tableferry.retry import is_transient, retrying, sql_states
-from tableferry.sources.key_order import Boundary, KeyOrder
-from tableferry.sources.table import RANGE_NO, Table, input_measures, key_ranges, path_levels, refuse_null_keys
-from tableferry.storage.scratch import Scratch, scratch_space
+from tableferry.retry import retrying
+from tableferry.sources.database_filters import safe_condition, with_exact_text
+from tableferry.sources.database_ranges import RangePlanner
+from tableferry.sources.database_writer import Delivery, RowBatch, insert_all, numbered, written_down
+from tableferry.sources.jdbc import EVERY_ROW, Database, Kind
+from tableferry.sources.key_order import Boundary, KeyOrder, key_ranges
+from tableferry.sources.table import RANGE_NO, Table, input_measures, path_levels, refuse_null_keys
+from tableferry.storage.scratch import Scratch, Staged, scratch_space
 
 log = logging.getLogger(__name__)
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-BATCH = "batch_"
 # Databases cannot index text of unlimited length, which is what Spark creates by default. A new table's
 # text keys get this length, or that of its longest key.
 TEXT_KEY_LENGTH = 1024
-# After this many batches in a row have failed for good, the database is taken to be down.
-FAILURES_IN_A_ROW = 3
-DUPLICATE_KEY_STATE = "23505"
-PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-
-
-@dataclass(frozen=True)
-class RowBatch:
-    """The rows of one transaction: how many they are, and how many input rows they stand for."""
-
-    number: int
-    rows: DataFrame
-    row_count: int
-    copies: int
+# A table without a key is cut into ranges by at most this many of its columns.
+MOST_SLICING_COLUMNS = 16
 
 
 class DatabaseTable(Table):
@@ -79,67 +56,63 @@ class DatabaseTable(Table):
         connections: int = 8,
     ):
         super().__init__(spark, name, keys)
-        self._url = url
         self._levels = path_levels(name)
-        self._properties = {"fetchsize": "10000", **(properties or {})}
-        self._connections = connections
+        self._database = Database(spark, url, properties or {}, connections)
 
     def exists(self) -> bool:
-        return self._schema() is not None
+        return self._database.column_kinds(self._sql_name) is not None
 
     def read(self) -> DataFrame:
-        """All rows, read over parallel connections in ranges of the key."""
-        return self._read(self._sql_name, self._conditions(self.key_cuts(self._connections)))
+        """All rows, read over parallel connections in the ranges of :meth:`key_cuts`."""
+        return self._read(self._sql_name, self._conditions(self.key_cuts(self._database.connections)))
 
-    def key_cuts(self, ranges: int, by: Sequence[str] = ()) -> list[Boundary]:
-        """See :meth:`Table.key_cuts`. The cuts follow the database's order of the key, or of the columns ``by``.
+    def select(self, where: Where, ranges: int | None = None, fetched: Observation | None = None) -> DataFrame:
+        """See :meth:`Table.select`. The database discards what it safely can, by equalities of text too.
 
-        The database looks up the middle row, then the middle rows of both halves on two connections, and so
-        on. No row is fetched but the cuts, and ranges differ by one row at most unless the order has ties.
+        Spark applies the whole filter to the rest, so text is compared exactly whatever the database's rules
+        are. Once the result has been written, ``fetched`` has the ``rows`` that the database handed over.
         """
-        self._known_schema()
-        if not (by or self._declared_keys() or self._given_keys):
-            log.warning("%s has no known key, so it is read over one connection", self.name)
-            return []
-        order, total = self._order(by), int(self._first_row(f"SELECT COUNT(*) FROM {self._sql_name}")[0])
-        ranks = sorted({0, total, *(total * number // ranges for number in range(ranges))})
-        found: dict[int, Boundary | None] = {0: None, len(ranks) - 1: None}
+        conditions = self._conditions(self.key_cuts(ranges or self._database.connections))
+        everything, scan = self._read(self._sql_name, conditions), self._database.read(self._sql_name, conditions)
+        narrowed = scan.where(safe_condition(select_rows(everything, where, scan), scan, self._kinds()))
+        # Counting also keeps Spark from merging the two filters, and concluding that the second has nothing to do.
+        counted = narrowed.observe(fetched or f"fetched-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
+        return select_rows(everything, where, with_exact_text(counted))
 
-        def middle_of(span: tuple[int, int]) -> Boundary | None:
-            low, high = span
-            where, offset = order.between(found[low], found[high]), ranks[(low + high) // 2] - ranks[low]
-            ordered = f"SELECT {', '.join(order.columns)} FROM {self._sql_name} WHERE {where} ORDER BY {order.order_by}"
-            middle = self._first_row(f"{ordered} OFFSET {offset} ROWS FETCH FIRST 1 ROWS ONLY")
-            return middle or found[high] or found[low]
+    def key_cuts(self, ranges: int, by: Sequence[str] = ()) -> list[Boundary]:
+        """See :meth:`Table.key_cuts`. The cuts follow the database's order of the columns ``by``, or else of the key.
 
-        while spans := [(low, high) for low, high in itertools.pairwise(sorted(found)) if high - low > 1]:
-            found |= zip([(low + high) // 2 for low, high in spans], self._in_parallel(middle_of, spans))
-        return [cut for cut, _ in itertools.groupby(found[place] for place in sorted(found)) if cut]
+        A table without a key is cut by all the columns that the database can compare, so equal rows stay together.
+        """
+        kinds, declared, order = self._kinds(), self._declared_keys(), self._order(by)
+        if not order.columns:
+            log.warning("No column of %s can be compared, so it is read over one connection", self.name)
+            return []
+        first = [*by, *declared][:1]
+        is_indexed = bool(declared) and first == declared[:1] and kinds[declared[0]] == Kind.WHOLE_NUMBER
+        is_keyless = not (by or declared or self._given_keys)
+        return RangePlanner(self._database, self._sql_name, order, is_indexed, is_keyless).cuts(ranges)
 
     def range_scans(self, cuts: Sequence[Boundary]) -> list[DataFrame]:
         return [self._read(self._sql_name, [condition]) for condition in self._conditions(cuts)]
 
     def read_ranges(self, ranges: int, by: Sequence[str] = ()) -> DataFrame:
-        """See :meth:`Table.read_ranges`. The ranges are of the key, or of the columns ``by``, with nulls first."""
+        """See :meth:`Table.read_ranges`. The ranges are those of :meth:`key_cuts`, with nulls first."""
         rows = self._read(self._sql_name, self._conditions(self.key_cuts(ranges, by), by))
         return rows.withColumn(RANGE_NO, F.spark_partition_id())
 
     def create(self, rows: DataFrame, options: WriteOptions = WriteOptions()) -> DatabaseTable:
         """Make the table, with its primary key, from ``rows``, whose keys must be unique."""
-
-        def load(batch: RowBatch, staging: Callable[[], str]) -> int:
-            try:
-                self._insert(batch, self._sql_name)
-            except Exception as error:
-                # A task that is run again after it had committed collides with its own rows.
-                if not is_transient(error) and DUPLICATE_KEY_STATE not in sql_states(error):
-                    raise
-                self._merge(batch, staging(), UpsertRule(), options)
-            return batch.row_count
-
-        self._create_empty(rows)
         with scratch_space(self.spark) as scratch:
-            self._deliver(self._batches(rows.withColumn(COPIES, F.lit(1)), options, scratch), load, unreported)
+            staged = self._checked(rows.withColumn(COPIES, F.lit(1)), options, scratch)
+            rows = staged.rows.select(*columns(rows.columns))
+            self._create_empty(rows)
+            keys = self.keys
+            nullable_kinds = {kind for name, kind in self._kinds().items() if name not in keys}
+            if self._database.takes_null_varchars or Kind.TEXT not in nullable_kinds:
+                insert_all(self._database, staged, self._sql_name, lambda: self.read().select(*columns(keys)), options)
+            else:
+                self.upsert(rows, options=options)
         return self
 
     def upsert(
@@ -151,30 +124,31 @@ class DatabaseTable(Table):
     ) -> int:
         """See :meth:`Table.upsert`. A table that does not exist is created from the input.
 
-        The whole input is checked first, reduced to one row per key and cut into batches within the limits.
-        Each connection then takes a batch at a time: an executor inserts it into that connection's staging
-        table, and a ``MERGE`` commits it. Only a batch that fails is repeated. If one fails for good, the
-        others are still delivered, and :class:`Incomplete` is raised.
+        The whole input is checked first, reduced to one row per key and cut into batches within the limits, which
+        :mod:`.database_writer` delivers. If one fails for good the others stay, and :class:`Incomplete` is raised.
         """
 
-        def merge(batch: RowBatch, staging: Callable[[], str]) -> int:
-            let_in = self._merge(batch, staging(), rule, options)
+        def commit(batch: RowBatch, attempt: int, transaction: Callable[[], int]) -> int:
+            let_in = self.commit_batch(batch, attempt, transaction)
             return batch.copies if rule.overwrite == Overwrite.ALWAYS else let_in
 
         progress(0)
-        schema, keys = self._schema(), self.keys
-        winners = one_row_per_key(
-            conform(rows, schema or T.StructType(stored_fields(rows, rule)), keys, rule), keys, rule
-        )
+        is_new = not self.exists()
+        schema = T.StructType(stored_fields(rows, rule)) if is_new else self._read(self._sql_name).schema
+        outgoing = self._outgoing(conform(rows, schema, self.keys, rule), rule)
+        names = outgoing.drop(COPIES).columns
         with scratch_space(self.spark) as scratch:
-            batches = self._batches(winners, options, scratch)
-            if schema is None:
-                self._create_empty(winners.drop(COPIES))
-            return self._deliver(batches, merge, progress)
-
-    def commit_batch(self, batch: RowBatch, attempt: int, statement: str) -> int:
-        """One attempt, counted from 1, at the transaction that applies a staged batch."""
-        return self.execute(statement, isolation=self._properties.get("isolationLevel"))
+            staged = self._checked(numbered(outgoing, options), options, scratch)
+            if is_new:
+                self._create_empty(staged.rows.select(*columns(names)))
+            statement, database = self._statement(names, rule), self._database
+            needs_table = bool(self.keys) and not database.merges_from_queries
+            delivery = Delivery(database, self._sql_name, names, statement, needs_table, self._side_table, options)
+            return delivery.run(staged, commit, progress, scratch)
+
+    def commit_batch(self, batch: RowBatch, attempt: int, transaction: Callable[[], int]) -> int:
+        """One attempt, counted from 1, at the transaction that applies a batch. Override it to pace or trace those."""
+        return transaction()
 
     @contextmanager
     def snapshot(self) -> Iterator[DataFrame]:
@@ -183,147 +157,58 @@ class DatabaseTable(Table):
         Parallel connections each see the table at another instant. So the database first copies it
         in one serializable statement, and they read that copy while the table itself moves on.
         """
-        schema = self._known_schema()
-        cuts = retrying(lambda _: self.key_cuts(self._connections), WriteOptions())
-        with self._side_table("snapshot", schema.names) as copy:
-            statement = f"INSERT INTO {copy} SELECT * FROM {self._sql_name}"
-            retrying(lambda _: self.execute(statement, isolation="SERIALIZABLE"), WriteOptions())
-            self._add_primary_key(copy)
+        cuts = retrying(lambda _: self.key_cuts(self._database.connections), WriteOptions())
+        rows = f"SELECT * FROM {self._sql_name}"
+        with self._database.temporary_table(self._side_table("snapshot"), f"AS {rows} WITH NO DATA") as copy:
+            retrying(lambda _: self.execute(f"INSERT INTO {copy} {rows}", isolation="SERIALIZABLE"), WriteOptions())
+            self._add_primary_key(copy, self._declared_keys())
             yield self._read(copy, self._conditions(cuts))
 
     def execute(self, *statements: str, isolation: str | None = None) -> int:
         """Run SQL statements in one transaction, and return the number of rows they changed."""
-        with self._connection() as connection:
-            connection.setAutoCommit(False)
-            if isolation and isolation != "NONE":
-                levels = self.spark._jvm.java.sql.Connection
-                connection.setTransactionIsolation(getattr(levels, f"TRANSACTION_{isolation}"))
-            try:
-                changed = sum(connection.createStatement().executeUpdate(sql) for sql in statements)
-                connection.commit()
-            except Exception:
-                connection.rollback()
-                raise
-        return changed
+        return self._database.execute(*statements, isolation=isolation)
 
     def _order(self, by: Sequence[str] = ()) -> KeyOrder:
-        names, never_null = by or self.keys, self._declared_keys()
-        nullable = frozenset(self._column(name) for name in names if name not in never_null)
-        return KeyOrder([self._column(name) for name in names], nullable)
+        declared, quote = self._declared_keys(), self._database.column
+        if by or declared or self._given_keys:
+            terms = list(map(quote, by or self.keys))
+        else:
+            kinds = self._kinds()
+            terms = [quote(name) for name, kind in kinds.items() if kind not in (Kind.LONG_TEXT, Kind.OTHER)]
+            terms += [f"LENGTH({quote(name)})" for name, kind in kinds.items() if kind == Kind.LONG_TEXT]
+            terms = terms[:MOST_SLICING_COLUMNS]
+        return KeyOrder(terms, frozenset(terms) - set(map(quote, declared)))
 
     def _conditions(self, cuts: Sequence[Boundary], by: Sequence[str] = ()) -> list[str]:
-        return list(itertools.starmap(self._order(by).between, key_ranges(cuts))) if cuts else ["1 = 1"]
-
-    def _read(self, table: str, conditions: Sequence[str] = ("1 = 1",)) -> DataFrame:
-        rows = self.spark.read.jdbc(self._url, table, predicates=list(conditions), properties=self._properties)
-        # Databases compare text by their own rules, ignoring padding or case. Behind an expression,
-        # a text column's filters stay in Spark, while those on numbers and times are pushed down.
-        texts = {field.name for field in rows.schema if field.dataType == T.StringType()}
-        values = {name: F.concat(column(name), F.lit("")) if name in texts else column(name) for name in rows.columns}
-        return rows.select(*[value.alias(name, metadata={}) for name, value in values.items()])
-
-    def _batches(self, winners: DataFrame, options: WriteOptions, scratch: Scratch) -> Iterator[RowBatch]:
-        """Write the rows down, a sub-folder per batch, and check their keys. Only a count per batch comes back."""
-        keys, fields = self.keys, winners.drop(COPIES).schema
-        numbered = winners.sortWithinPartitions(*columns(keys)).withColumn(
-            BATCH, batch_number(row_bytes(fields), options)
-        )
-        folder = scratch.stage_by(numbered, BATCH)
-        written = self.spark.read.schema(numbered.schema).parquet(folder)
-        measures = [measure.alias(name) for name, measure in input_measures(keys).items()]
-        counts = written.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"), *measures).orderBy(BATCH).collect()
-        refuse_null_keys({"null_keys": sum(batch.null_keys or 0 for batch in counts)}, keys)
-        self._refuse_ambiguous_times(written.select(*columns(fields.names)))
-        reader = self.spark.read.schema(fields)
-        return (
-            RowBatch(number, reader.parquet(f"{folder}/{BATCH}={batch[BATCH]}"), batch.rows, batch.copies)
-            for number, batch in enumerate(counts, 1)
-        )
-
-    def _deliver(
-        self, batches: Iterator[RowBatch], write: Callable[[RowBatch, Callable[[], str]], int], progress: Progress
-    ) -> int:
-        """Call ``write`` for each batch, over parallel connections that each have a staging table if they ask."""
-        turn, failures, total, failed_in_a_row = threading.Lock(), [], 0, 0
-
-        def next_batch() -> RowBatch | None:
-            with turn:
-                return next(batches, None) if failed_in_a_row < FAILURES_IN_A_ROW else None
-
-        def work(_: int) -> None:
-            nonlocal total, failed_in_a_row
-            own: list[str] = []
-
-            def staging() -> str:
-                with turn:
-                    if not own:
-                        own.append(tables.enter_context(self._side_table("staging", batch.rows.columns)))
-                return own[0]
-
-            while batch := next_batch():
-                try:
-                    written = write(batch, staging)
-                except Exception as error:
-                    with turn:
-                        failures.append(error)
-                        failed_in_a_row += 1
-                else:
-                    with turn:
-                        total, failed_in_a_row = total + written, 0
-                        progress(total)
-
-        with ExitStack() as tables:
-            self._in_parallel(work, range(self._connections))
-        if failures:
-            raise Incomplete(f"{len(failures)} batches did not reach {self.name}: {failures[0]}") from failures[0]
-        return total
-
-    def _merge(self, batch: RowBatch, staging: str, rule: UpsertRule, options: WriteOptions) -> int:
-        def fill(_: int) -> None:
-            self.execute(f"DELETE FROM {staging}")
-            self._insert(batch, staging)
-            if self._first_row(f"SELECT COUNT(*) FROM {staging}") != [str(batch.row_count)]:
-                raise TransientError("A task that was run twice has doubled rows of the staging table")
-
-        def commit(attempt: int) -> int:
-            try:
-                return self.commit_batch(batch, attempt, statement)
-            except Exception as error:
-                if DUPLICATE_KEY_STATE in sql_states(error):
-                    raise TransientError("Another writer has inserted one of the keys meanwhile") from error
-                raise
-
-        retrying(fill, options)
-        statement = self._merge_statement(staging, batch.rows.columns, rule)
-        return retrying(commit, options)
-
-    def _in_parallel(self, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-        with ThreadPoolExecutor(self._connections) as threads:
-            running = [threads.submit(inheritable_thread_target(self.spark)(work), item) for item in items]
-            return [each.result() for each in running]
-
-    def _merge_statement(self, staging: str, names: Sequence[str], rule: UpsertRule) -> str:
-        every = [self._column(name) for name in names]
-        keys = [self._column(name) for name in self.keys]
-        clauses = [
-            f"MERGE INTO {self._sql_name} t USING {staging} s",
-            "ON " + " AND ".join(f"t.{key} = s.{key}" for key in keys),
-        ]
+        return list(itertools.starmap(self._order(by).between, key_ranges(cuts))) if cuts else [EVERY_ROW]
+
+    def _read(self, table: str, conditions: Sequence[str] = (EVERY_ROW,)) -> DataFrame:
+        return with_exact_text(self._database.read(table, conditions))
+
+    def _outgoing(self, fitted: DataFrame, rule: UpsertRule) -> DataFrame:
+        """The rows to write, with their ``COPIES``. Transactions that take their keys in one order rarely deadlock."""
+        return one_row_per_key(fitted, self.keys, rule).sortWithinPartitions(*columns(self.keys))
+
+    def _checked(self, rows: DataFrame, options: WriteOptions, scratch: Scratch) -> Staged:
+        staged = written_down(rows, options, scratch, **input_measures(self.keys))
+        refuse_null_keys(staged.measured, self.keys)
+        self._refuse_ambiguous_times(staged.rows)
+        return staged
+
+    def _statement(self, names: Sequence[str], rule: UpsertRule) -> Callable[[str], str]:
+        """From a source of rows with these columns to the SQL that applies them."""
+        every, keys = ([self._database.column(name) for name in some] for some in (names, self.keys))
+        clauses = ["ON " + " AND ".join(f"t.{key} = s.{key}" for key in keys)]
         updates = ", ".join(f"{name} = s.{name}" for name in every if name not in keys)
         if updates and rule.overwrite == Overwrite.ALWAYS:
             clauses.append(f"WHEN MATCHED THEN UPDATE SET {updates}")
         elif updates and rule.overwrite == Overwrite.IF_NEWER:
-            version = self._column(rule.order_by[0])
+            version = self._database.column(rule.order_by[0])
             newer = f"(t.{version} IS NULL OR s.{version} > t.{version})"
             clauses.append(f"WHEN MATCHED AND {newer} THEN UPDATE SET {updates}")
         values = ", ".join(f"s.{name}" for name in every)
         clauses.append(f"WHEN NOT MATCHED THEN INSERT ({', '.join(every)}) VALUES ({values})")
-        return " ".join(clauses)
-
-    def _insert(self, batch: RowBatch, table: str) -> None:
-        """One task, one JDBC batch and one transaction."""
-        whole = {"batchsize": str(batch.row_count), "numPartitions": "1"}
-        batch.rows.write.jdbc(self._url, table, "append", {**self._properties, **whole})
+        return lambda source: f"MERGE INTO {self._sql_name} t USING {source} s {' '.join(clauses)}"
 
     def _refuse_ambiguous_times(self, rows: DataFrame) -> None:
         """JDBC fills a column without a time zone from the JVM's clock, which may show an hour twice."""
@@ -332,8 +217,7 @@ class DatabaseTable(Table):
             return
         zoneless = set(rows.columns)
         if self.exists():
-            as_declared = {**self._properties, "preferTimestampNTZ": "true"}
-            types = self.spark.read.jdbc(self._url, self._sql_name, properties=as_declared).schema
+            types = self._database.read(self._sql_name, preferTimestampNTZ="true").schema
             zoneless = {field.name for field in types if field.dataType == T.TimestampNTZType()}
         shift = F.make_dt_interval(secs=F.lit(zone.getDSTSavings() // 1000))
         instants = [column(f.name) for f in rows.schema if f.name in zoneless and f.dataType == T.TimestampType()]
@@ -344,94 +228,66 @@ class DatabaseTable(Table):
     def _create_empty(self, rows: DataFrame) -> None:
         keys = {key.lower() for key in self.keys}
         fields = [T.StructField(f.name, f.dataType, f.name.lower() not in keys) for f in rows.schema]
-        text_keys = [f for f in fields if not f.nullable and f.dataType == T.StringType()]
-        properties = dict(self._properties)
-        if text_keys:
+        text_keys, settings = [f for f in fields if not f.nullable and f.dataType == T.StringType()], {}
+        if text_keys and "createTableColumnTypes" not in self._database.properties:
             longest = rows.agg(*[F.max(F.octet_length(column(key.name))) for key in text_keys]).first()
             lengths = (max(length or 0, TEXT_KEY_LENGTH) for length in longest)
             types = ", ".join(f"{quoted(key.name)} VARCHAR({length})" for key, length in zip(text_keys, lengths))
-            properties.setdefault("createTableColumnTypes", types)
+            settings["createTableColumnTypes"] = types
         empty = self.spark.createDataFrame([], T.StructType(fields)).limit(0)
-        empty.write.jdbc(self._url, self._sql_name, "errorifexists", properties)
-        self._add_primary_key(self._sql_name)
+        self._database.write(empty, self._sql_name, "errorifexists", **settings)
+        self._add_primary_key(self._sql_name, self.keys)
 
-    def _add_primary_key(self, table: str) -> None:
-        self.execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({', '.join(map(self._column, self.keys))})")
+    def _add_primary_key(self, table: str, keys: Sequence[str]) -> None:
+        if keys:
+            self.execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({', '.join(map(self._database.column, keys))})")
 
-    @contextmanager
-    def _side_table(self, purpose: str, names: Sequence[str]) -> Iterator[str]:
-        """An empty table beside this one, with the same types for these columns, for the block."""
-        name = self._qualified([*self._levels[:-1], f"{purpose}_{uuid.uuid4().hex[:16]}"])
-        selected = ", ".join(map(self._column, names))
-        self.execute(f"CREATE TABLE {name} AS SELECT {selected} FROM {self._sql_name} WITH NO DATA")
-        try:
-            yield name
-        finally:
-            self.execute(f"DROP TABLE {name}")
-
-    def _schema(self) -> T.StructType | None:
-        with self._connection() as connection:
-            try:
-                connection.createStatement().executeQuery(f"SELECT 1 FROM {self._sql_name} WHERE 1 = 0")
-            except Py4JJavaError as error:
-                if is_transient(error):
-                    raise
-                return None
-        return self._read(self._sql_name).schema
-
-    def _known_schema(self) -> T.StructType:
-        schema = self._schema()
-        if schema is None:
+    def _side_table(self, purpose: str) -> str:
+        return self._database.table([*self._levels[:-1], f"{purpose}_{uuid.uuid4().hex[:16]}"])
+
+    def _kinds(self) -> dict[str, Kind]:
+        kinds = self._database.column_kinds(self._sql_name)
+        if kinds is None:
             raise Refused(f"The database has no table {self.name} that this login can read")
-        return schema
+        return kinds
 
     def _declared_keys(self) -> list[str]:
-        with self._connection() as connection:
-            catalog = connection.getMetaData()
-            fold = str
-            if catalog.storesUpperCaseIdentifiers():
-                fold = str.upper
-            elif catalog.storesLowerCaseIdentifiers():
-                fold = str.lower
-            levels = [fold(level) if PLAIN_NAME.fullmatch(level) else level for level in self._levels]
-            owner = levels[-2] if len(levels) > 1 else connection.getSchema()
-            listed, keys = catalog.getPrimaryKeys(None, owner, levels[-1]), {}
-            while listed.next():
-                keys[listed.getInt("KEY_SEQ")] = listed.getString("COLUMN_NAME")
-        return [keys[place] for place in sorted(keys)]
-
-    def _first_row(self, query: str) -> list[str | None]:
-        """The values of the query's first row as SQL literals, or none if it has no rows."""
-        with self._connection() as connection:
-            result = connection.createStatement().executeQuery(query)
-            places = range(1, result.getMetaData().getColumnCount() + 1) if result.next() else ()
-            values = [result.getObject(place) for place in places]
-        return [None if value is None else str(self._dialect.compileValue(value)) for value in values]
-
-    @contextmanager
-    def _connection(self) -> Iterator:
-        """A connection opened just as Spark opens those of its tasks."""
-        jvm = self.spark._jvm
-        settings = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
-            self._url, self._sql_name, jvm.PythonUtils.toScalaMap(self._properties)
-        )
-        connection = self._dialect.createConnectionFactory(settings).apply(-1)
-        try:
-            yield connection
-        finally:
-            connection.close()
-
-    @cached_property
-    def _dialect(self):
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
+        return self._database.primary_key(self._levels)
 
     @cached_property
     def _sql_name(self) -> str:
-        return self._qualified(self._levels)
+        return self._database.table(self._levels)
+
+
+class KeylessTable(DatabaseTable):
+    """A database table without a key, such as a log, in which a row may occur any number of times.
+
+    An import adds what the table lacks: a row ends up as often as it is in the input or was in the table, whichever
+    is more. So an empty table becomes an exact copy, and a run that was stopped is finished by running it again.
+    The total counts the rows that were added.
+    """
+
+    @property
+    def keys(self) -> list[str]:
+        if self._declared_keys() or self._given_keys:
+            raise Refused(f"{self.name} has a key, so its rows cannot repeat")
+        return []
 
-    def _qualified(self, levels: Sequence[str]) -> str:
-        """Plain names stay unquoted, so that the database folds their case as it usually does."""
-        return ".".join(level if PLAIN_NAME.fullmatch(level) else self._column(level) for level in levels)
+    def create(self, rows: DataFrame, options: WriteOptions = WriteOptions()) -> KeylessTable:
+        """Make the table from ``rows``."""
+        self._create_empty(rows)
+        self.upsert(rows, options=options)
+        return self
 
-    def _column(self, name: str) -> str:
-        return self._dialect.quoteIdentifier(name)
+    def _outgoing(self, fitted: DataFrame, rule: UpsertRule) -> DataFrame:
+        if rule.order_by or rule.overwrite != Overwrite.ALWAYS:
+            raise Refused(f"{self.name} has no key, so no row can win over another")
+        names = columns(field.name for field in stored_fields(fitted, rule))
+        rows = fitted.select(*names)
+        if self.exists() and self._database.first_row(f"SELECT 1 FROM {self._sql_name} FETCH FIRST 1 ROWS ONLY"):
+            rows = rows.exceptAll(self.read().select(*names))
+        return rows.withColumn(COPIES, F.lit(1))
+
+    def _statement(self, names: Sequence[str], rule: UpsertRule) -> Callable[[str], str]:
+        listed = ", ".join(map(self._database.column, names))
+        return lambda source: f"INSERT INTO {self._sql_name} ({listed}) SELECT {listed} FROM {source} s"

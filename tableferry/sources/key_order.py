@@ -1,12 +1,17 @@
-"""Standard SQL for ranges of a database's own order, on keys of any type and any number of columns."""
+"""Standard SQL for ranges of keys of any type and any number of columns, in a database or in Spark."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-# A row's place in the order: a SQL literal for each column, or None for null.
-Boundary = Sequence[str | None]
+# A row's place in the order: a whole number or a SQL literal for each column, or None for null.
+Boundary = Sequence[int | str | None]
+
+
+def key_ranges(cuts: Sequence[Boundary]) -> list[tuple[Boundary | None, Boundary | None]]:
+    """The ranges between ascending cuts, start included and end excluded; ``None`` is open."""
+    return list(zip([None, *cuts], [*cuts, None]))
 
 
 @dataclass(frozen=True)
@@ -20,14 +25,16 @@ class KeyOrder:
 
     @property
     def order_by(self) -> str:
-        return ", ".join(name + " NULLS FIRST" * (name in self.nullable) for name in self.columns)
+        """Spelt without ``NULLS FIRST``, which some databases lack and others overlook beside ``DISTINCT``."""
+        nulls_first = "CASE WHEN {0} IS NULL THEN 0 ELSE 1 END, {0}".format
+        return ", ".join(nulls_first(name) if name in self.nullable else name for name in self.columns)
 
     def between(self, start: Boundary | None, end: Boundary | None) -> str:
         """The rows from ``start`` up to but not including ``end``; ``None`` is open."""
         after = self._at_or_after(list(zip(self.columns, start or ())))
         return after if end is None else f"{after} AND {self._before(list(zip(self.columns, end)))}"
 
-    def _at_or_after(self, pairs: list[tuple[str, str | None]]) -> str:
+    def _at_or_after(self, pairs: list[tuple[str, int | str | None]]) -> str:
         if not pairs:
             return "1 = 1"
         (name, value), rest = pairs[0], self._at_or_after(pairs[1:])
@@ -35,7 +42,7 @@ class KeyOrder:
             return f"({name} IS NOT NULL OR {rest})"
         return f"({name} >= {value} AND ({name} > {value} OR {rest}))" if pairs[1:] else f"{name} >= {value}"
 
-    def _before(self, pairs: list[tuple[str, str | None]]) -> str:
+    def _before(self, pairs: list[tuple[str, int | str | None]]) -> str:
         if not pairs:
             return "1 = 0"
         (name, value), rest = pairs[0], self._before(pairs[1:])

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tableferry.errors import Refused
-from tableferry.functions.columns import any_null, column
+from tableferry.functions.columns import any_null, column, columns
+from tableferry.operators.filters import Where, select_rows
 from tableferry.operators.joins import union_all
+from tableferry.operators.portions import in_portions
 from tableferry.operators.upsert import COPIES
 from tableferry.options import UpsertRule, WriteOptions
-from tableferry.plans.splits import KeySpread, sampled_cuts
+from tableferry.plans.key_quantiles import key_quantiles
 from tableferry.progress import Progress, unreported
+from tableferry.sources.key_order import Boundary, KeyOrder, key_ranges
+from tableferry.storage.scratch import Scratch, Staged
 
 RANGE_NO = "range_no"
 
@@ -29,18 +32,6 @@ def path_levels(path: str) -> list[str]:
     return levels
 
 
-def key_ranges(cuts: Sequence[int]) -> list[tuple[int | None, int | None]]:
-    """The ranges between ascending cuts, start included and end excluded; ``None`` is open."""
-    return list(zip([None, *cuts], [*cuts, None]))
-
-
-def range_condition(key: str, start: int | None, end: int | None) -> str:
-    """Standard SQL for whether ``key`` lies in a range. Null keys belong to the one with no start."""
-    if start is None:
-        return "1 = 1" if end is None else f"({key} < {end} OR {key} IS NULL)"
-    return f"{key} >= {start}" + ("" if end is None else f" AND {key} < {end}")
-
-
 def input_measures(keys: Sequence[str]) -> dict[str, Column]:
     """Aggregates over reduced rows: the input rows behind them, and those with a null in their key."""
     null_keys = F.sum(F.when(any_null(keys), column(COPIES)))
@@ -90,23 +81,18 @@ class Table(ABC):
         tells ``progress``, counting in the same way.
         """
 
-    def key_cuts(self, ranges: int) -> list:
-        """Where ranges of similar size start, however keys are bunched, as values that JSON can hold.
+    def select(self, where: Where, ranges: int | None = None) -> DataFrame:
+        """The rows that pass a filter, of which the source applies what it can; read in so many ``ranges`` if given."""
+        return select_rows(self.read() if ranges is None else self.read_ranges(ranges).drop(RANGE_NO), where)
 
-        They are quantiles of the first key column: whole numbers as they are, and other types as text.
-        """
-        keys = self.read().select(column(self.keys[0]))
-        if isinstance(keys.schema[0].dataType, T.IntegralType):
-            return KeySpread.of(keys, column(self.keys[0])).cuts(ranges)
-        return sampled_cuts(keys, column(self.keys[0]), ranges)
+    def key_cuts(self, ranges: int) -> list[Boundary]:
+        """Where ranges of similar size start, however keys are bunched: whole keys, as values that JSON can hold."""
+        return key_quantiles(self.read().select(*columns(self.keys)), ranges)
 
-    def range_scans(self, cuts: Sequence) -> list[DataFrame]:
+    def range_scans(self, cuts: Sequence[Boundary]) -> list[DataFrame]:
         """The rows of each range between ``cuts``. Each scan pushes its bounds down to the source."""
-        rows, key = self.read(), column(self.keys[0])
-        starts = [F.lit(cut).cast(rows.select(key).schema[0].dataType) for cut in cuts]
-        from_start = [F.lit(True), *(key.isNotNull() & (key >= start) for start in starts)]
-        before_end = [*(key.isNull() | (key < end) for end in starts), F.lit(True)]
-        return [rows.where(after & before) for after, before in zip(from_start, before_end)]
+        rows, keys = self.read(), columns(self.keys)
+        return [rows.where(KeyOrder(keys, frozenset(keys)).between(*ends)) for ends in key_ranges(cuts)]
 
     def read_ranges(self, ranges: int) -> DataFrame:
         """All rows, read as at most ``ranges`` separate scans and tagged with their ``range_no``."""
@@ -124,5 +110,11 @@ class Table(ABC):
         """
         return nullcontext()
 
+    def portions(
+        self, staged: Staged, order: Sequence[Column], most_rows: int, scratch: Scratch, **sums: Column
+    ) -> Iterator[Staged]:
+        """The portions of a write, each asked for when the last has taken effect. Override it to pace or trace them."""
+        return in_portions(staged, order, most_rows, scratch, **sums)
+
     def _declared_keys(self) -> list[str]:
         return []

@@ -7,6 +7,7 @@ lifecycle rule removes them.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from tableferry.threads import in_parallel
+
 REPLACED = ".replaced"
 STAGING = ".staging-"
 PREVIOUS = ".previous-"
@@ -57,6 +60,20 @@ class Location:
             for entry in self._files.listStatus(self._path)
         }
 
+    def find(self, *patterns: str) -> list[str]:
+        """The paths within this folder that match the glob patterns."""
+        jvm, start = self.spark._jvm, len(str(self).rstrip("/")) + 1
+        as_paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_sequence = getattr(jvm, "scala.Predef").genericWrapArray
+        folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(self).rstrip("/"))
+
+        def matches(pattern: str) -> list[str]:
+            # One text for all the paths spares a call into the JVM for each.
+            found = self._files.globStatus(self._parse(f"{folder}/{pattern}"))
+            return [path[start:] for path in as_sequence(as_paths(found)).mkString("\0").split("\0")] if found else []
+
+        return [path for paths in in_parallel(matches, patterns) for path in paths]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -88,13 +105,17 @@ class Location:
         return kept
 
     @contextmanager
-    def temporary_child(self, prefix: str) -> Iterator[Location]:
-        """A name in this folder that nobody else has; what the block puts there goes at its end."""
+    def temporary_child(self, prefix: str, keep_while: str | None = None) -> Iterator[Location]:
+        """A name in this folder that nobody else has.
+
+        What the block puts there goes at its end, unless it then holds a file named ``keep_while``.
+        """
         child = self / f"{prefix}{uuid.uuid4().hex}"
         try:
             yield child
         finally:
-            self._files.delete(child._path, True)
+            if not (keep_while and (child / keep_while).exists()):
+                self._files.delete(child._path, True)
 
     @contextmanager
     def replacement(self) -> Iterator[Location]:

@@ -75,11 +75,11 @@ class Scratch:
                 rows.write.mode("append").parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def stage_by(self, rows: DataFrame, part: str) -> str:
-        """Write ``rows`` with a sub-folder for each value of the column ``part``, and return the folder."""
+    def stage_files(self, rows: DataFrame, rows_per_file: int) -> str:
+        """Write ``rows`` in files of at most so many, and return their folder."""
         path = self._new_path()
         with tagged_jobs(rows.sparkSession, SCRATCH_TAG):
-            rows.write.partitionBy(part).parquet(path)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         return path
 
     def _new_path(self) -> str:

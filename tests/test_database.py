@@ -1,28 +1,28 @@
-import logging
+"""Reading from a database: values, ranges, filters and snapshots."""
+
 import math
+import random
 import threading
 import uuid
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tableferry import (
-    DatabaseTable,
-    Incomplete,
-    Refused,
-    TransientError,
-    WriteOptions,
-    export_snapshot,
-    export_table,
-    read_folder,
-    select_rows,
-)
-from tableferry.jobs.transfer import import_rows
+from tableferry import DatabaseTable, Filter, Refused, export_snapshot, export_table, read_folder, select_rows
 from tableferry.queries.common import load
-from tableferry.queries.databases import connection_settings, export_any_key, import_outage_recovery
+from tableferry.queries.databases import (
+    ROWS_BY_TEXT_FILTER_SQL,
+    connection_settings,
+    export_any_key,
+    filter_in_database,
+    loaded_table,
+)
 from tableferry.retry import is_transient
-from tests.support import bag, configured, frame, plan, utc, values
+from tableferry.sources.database_ranges import RangePlanner
+from tests.support import assert_matches_sql, bag, configured, frame, plan, utc, values
 
 SCHEMA = "id BIGINT, status STRING, dt TIMESTAMP, amount DECIMAL(22, 9)"
 ROWS = [
@@ -47,8 +47,13 @@ def new_table(spark, url):
     return create
 
 
-def table_names(spark, url):
-    return set(values(spark.read.jdbc(url, "SYS.SYSTABLES").selectExpr("concat(TABLENAME, '') AS name"), "name"))
+@pytest.fixture(scope="module")
+def texts(spark, url):
+    """Rows and their table. The database ignores trailing spaces in `short`, and cannot compare `long`."""
+    states = ["active", "active ", "Active", "active\t", "blocked", "it's", "a_b", "a%b", "axb", "Жив", "", " ", None]
+    listed = [(key, text, text, key / 10, utc(f"2026-02-{key + 1:02}")) for key, text in enumerate(states * 2)]
+    rows = frame(spark, "id BIGINT, short STRING, long STRING, share FLOAT, dt TIMESTAMP", listed)
+    return rows, loaded_table(spark, {"url": url, "createTableColumnTypes": "short VARCHAR(20)"}, rows)
 
 
 def test_values_survive_and_filters_keep_their_meaning(spark, url, new_table, far_time_zone, tmp_path):
@@ -69,6 +74,71 @@ def test_filters_on_numbers_and_times_are_left_to_the_database(spark, new_table)
     assert "*GreaterThan(id,0)" in pushed and "*LessThanOrEqual(dt," in pushed and "EqualTo" not in pushed
 
 
+@pytest.mark.parametrize(
+    "text, rows_fetched",
+    [
+        ("short = 'active'", 4),
+        ("id > 12 AND source.short IN ('active', 'it\\'s', 'Жив')", 4),
+        ("short <=> ''", 4),
+        ("long = 'active' OR long = 'a_b'", 4),
+        ("short = 'blocked' OR share <= 0.1F OR dt >= '2026-02-26T00:00:00Z'", 5),
+        ("NOT (short <> 'blocked' OR id < 10)", 1),
+        ("short IS NULL OR NOT id IN (0, 1, 12)", 24),
+        ("short <> 'active'", 24),
+        ("short > 'active' AND short NOT IN ('blocked', '')", 24),
+        ("long = 'a%b' OR lower(short) = 'active'", 26),
+        ("short = 'blocked' AND id > (SELECT avg(id) FROM source) - 7", 2),
+        ("short = 'blocked' UNION ALL SELECT * FROM source WHERE id = 0", 2),
+        (" ", 26),
+    ],
+)
+def test_database_discards_what_it_safely_can_and_the_result_stays_exact(texts, text, rows_fetched, tmp_path):
+    (rows, table), where, fetched = texts, Filter(text, allow_clauses=True), Observation()
+    table.select(where, ranges=1, fetched=fetched).write.parquet(str(tmp_path / "out"))
+    assert bag(read_folder(table.spark, str(tmp_path / "out"))) == bag(select_rows(rows, where))
+    assert fetched.get == {"rows": rows_fetched}
+
+
+def test_an_equality_of_text_is_pushed_and_checked_again(spark, texts):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        rows = texts[1].select("id < 13 AND short = 'active'")
+        assert "*EqualTo(short,active)" in plan(rows) and "*LessThan(id,13)" in plan(rows)
+    assert values(rows, "short") == ["active"]
+
+
+def test_exports_by_text_filters_fetch_little_more_than_they_write(spark, data_dir):
+    exported, source = filter_in_database(spark, data_dir), load(spark, data_dir, "source_rows")
+    assert_matches_sql(exported.drop("rows_fetched"), data_dir, ROWS_BY_TEXT_FILTER_SQL)
+    loosely = "lower(rtrim(status))"
+    bounds = {"active": f"id > 100 AND {loosely} = 'active'", "listed": f"{loosely} IN ('active', 'blocked')"}
+    for name, fetched, written in exported.groupBy("filter_name", "rows_fetched").count().collect():
+        assert written <= fetched <= source.where(bounds.get(name, "true")).count()
+
+
+def test_planning_samples_stripes_of_which_none_holds_half_the_table(spark, new_table, monkeypatch):
+    def note_the_stripe(planner, stripe, step, ranks, count):
+        sampled.append((step, count))
+        return sample(planner, stripe, step, ranks, count)
+
+    keys = [*range(5000), *range(5 * 10**9, 5 * 10**9 + 2000), *range(9 * 10**11, 9 * 10**11 + 1000)]
+    random.Random(0).shuffle(keys)
+    table, sample, sampled = new_table(frame(spark, "id BIGINT", zip(keys)), connections=4), RangePlanner._sampled, []
+    monkeypatch.setattr(RangePlanner, "_sampled", note_the_stripe)
+    sizes = values(table.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 8000 and sizes == pytest.approx([2000] * 4, rel=0.2)
+    assert sampled and all(step > 1 and count < 4000 for step, count in sampled)
+
+
+@pytest.mark.parametrize("names", [["kind", "amount", "note"], ["note"]])
+def test_table_without_a_key_is_read_over_all_connections(spark, url, names):
+    listed = [(None if number % 5 == 0 else 7, Decimal(number), "x" * number) for number in range(200)]
+    rows = frame(spark, "kind INT, amount DECIMAL(22, 9), note STRING", listed + listed[:1] * 400).select(*names)
+    table = DatabaseTable(spark, url, loaded_table(spark, {"url": url}, rows, keys=()).name, connections=4)
+    assert bag(table.read()) == bag(rows)
+    distinct_rows = bag(table.read().select("*", F.spark_partition_id()))
+    assert Counter(row[-1] for row in distinct_rows) == dict.fromkeys(range(4), 50)
+
+
 def test_bunched_keys_are_read_in_even_ranges(spark, new_table):
     keys = [*range(90), *range(10**15, 10**15 + 30)]
     table = new_table(frame(spark, "id BIGINT", [(key,) for key in keys]), connections=4)
@@ -89,9 +159,8 @@ def test_ranges_of_any_key_are_even_ordered_and_complete(spark, data_dir):
     exported = export_any_key(spark, data_dir).toArrow().to_pylist()
     orders = {"text": ["code", "id", "line_no"], "time": ["dt", "id"], "pair": ["id", "line_no"]}
     for kind, order in orders.items():
-        rows, table = [
-            row for row in exported if row["key_kind"] == kind
-        ], "source_rows" if kind == "time" else "row_lines"
+        rows = [row for row in exported if row["key_kind"] == kind]
+        table = "source_rows" if kind == "time" else "row_lines"
         assert bag([row[name] for name in order] for row in rows) == bag(load(spark, data_dir, table).select(*order))
         # The database ignores trailing spaces.
         place = {"code": lambda code: code.ljust(100)}
@@ -104,74 +173,6 @@ def test_ranges_of_any_key_are_even_ordered_and_complete(spark, data_dir):
         assert numbers == sorted(numbers) and max(map(numbers.count, range(64))) == math.ceil(len(rows) / 64)
 
 
-def test_batches_stay_within_the_limits_and_doubled_staging_rows_are_retried(spark, url, new_table, monkeypatch):
-    table = new_table(frame(spark, "id BIGINT, note STRING", [(1, "old")]), connections=1)
-    before, real_insert, sent = table_names(spark, url), table._insert, []
-
-    def insert_twice_at_first(batch, staging):
-        sent.append(values(batch.rows, "id"))
-        for _ in range(2 if len(sent) == 1 else 1):
-            real_insert(batch, staging)
-
-    monkeypatch.setattr(table, "_insert", insert_twice_at_first)
-    rows = [(key, "x" * (400 if key == 5 else 2)) for key in range(10)]
-    options = WriteOptions(max_rows=4, max_bytes=350, first_pause_seconds=0)
-    assert table.upsert(frame(spark, "id BIGINT, note STRING", rows).coalesce(1), options=options) == 10
-    assert sent == [[0, 1, 2, 3], [0, 1, 2, 3], [4], [5], [6, 7, 8, 9]]
-    assert bag(table.read()) == bag(rows)
-    assert table_names(spark, url) == before
-
-
-def test_batches_commit_side_by_side_and_one_that_fails_holds_up_no_other(spark, new_table, monkeypatch, caplog):
-    table, side_by_side, attempts = new_table(frame(spark, "id BIGINT", [])), threading.Barrier(3, timeout=60), []
-
-    def fail_the_second(batch, attempt, statement):
-        attempts.append(batch.number)
-        if attempt == 1 and batch.number <= 3:
-            side_by_side.wait()
-        if batch.number == 2:
-            raise TransientError("The database does not answer")
-        return DatabaseTable.commit_batch(table, batch, attempt, statement)
-
-    monkeypatch.setattr(table, "commit_batch", fail_the_second)
-    options = WriteOptions(max_rows=2, retries=2, first_pause_seconds=0, report_seconds=0.05)
-    with caplog.at_level(logging.INFO, "tableferry"), pytest.raises(Incomplete) as raised:
-        import_rows(spark.range(0, 10, numPartitions=1), table, options=options)
-    assert sorted(attempts) == [1, 2, 2, 2, 3, 4, 5]
-    assert values(table.read(), "id") == [0, 1, 4, 5, 6, 7, 8, 9]
-    assert raised.value.rows_written == max(
-        record.args[1] for record in caplog.records if "ows written" in record.msg
-    ) == 8
-
-
-def test_outage_keeps_the_committed_batches_and_a_rerun_finishes(spark, data_dir):
-    rows = import_outage_recovery(spark, data_dir).toArrow().to_pylist()
-    source, target = (
-        dict(load(spark, data_dir, name).select("id", "ver").collect()) for name in ("source_rows", "target_rows")
-    )
-    assert {row["id"]: row["ver"] for row in rows} == target | source
-    batches = {}
-    for row in rows:
-        batches.setdefault(row["batch_no"], []).append(row["id"])
-        assert row["interim_ver"] == (source if row["attempts"] in (1, 2) else target).get(row["id"])
-    assert set(batches.pop(None)) == target.keys() - source.keys() and max(map(len, batches.values())) <= 1000
-    expected = {
-        no: 101 if max(source) in ids else 1 + any(key % 1000 == 0 for key in ids) for no, ids in batches.items()
-    }
-    assert {(row["batch_no"], row["attempts"]) for row in rows} == {(None, None), *expected.items()}
-    assert {row["reported_rows"] for row in rows} == {sum(row["attempts"] in (1, 2) for row in rows)}
-
-
-def test_loading_survives_a_task_that_is_run_again_after_its_commit(spark, new_table, monkeypatch):
-    def commit_the_rows_first(table, batch, name):
-        monkeypatch.undo()
-        table._insert(batch, name)
-        table._insert(batch, name)
-
-    monkeypatch.setattr(DatabaseTable, "_insert", commit_the_rows_first)
-    assert bag(new_table(frame(spark, SCHEMA, ROWS[:4]), connections=1).read()) == bag(ROWS[:4])
-
-
 def test_snapshot_is_of_one_instant_while_an_application_writes(spark, new_table, tmp_path):
     table = new_table(frame(spark, "id BIGINT, balance INT", [(key, 0) for key in range(60)]))
     with table.snapshot() as rows:
