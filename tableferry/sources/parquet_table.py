@@ -1,32 +1,37 @@
-"""A keyed table in plain Parquet. An upsert rewrites only the pieces that its keys fall in."""
+"""A keyed table in plain Parquet. An upsert rewrites only the files that hold a row which it replaces."""
 
 from __future__ import annotations
 
 import math
 import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from contextlib import contextmanager, suppress
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.errors import Refused, TransientError
-from tableferry.functions.columns import column, columns, quoted, row_bytes
-from tableferry.operators.joins import fits_broadcast
-from tableferry.operators.upsert import COPIES, accepted_rows, conform, one_row_per_key, stored_fields
-from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
-from tableferry.plans.splits import KeySpread, even_cuts_among
+from tableferry.errors import Refused
+from tableferry.functions.columns import column, columns, row_bytes
+from tableferry.operators.key_filter import MOST_KEYS
+from tableferry.operators.upsert import COPIES, conform, one_row_per_key, stored_fields
+from tableferry.options import Overwrite, UpsertRule, WriteOptions
+from tableferry.plans.key_quantiles import key_quantiles
+from tableferry.plans.splits import even_cuts_among
 from tableferry.progress import Progress, unreported
 from tableferry.retry import retrying
 from tableferry.sources.folders import read_folder
-from tableferry.sources.pieces import LAYOUT_FILE, PIECE, Layout, Pieces, gathered, in_pieces
-from tableferry.sources.table import Table, input_measures, key_ranges, range_condition, refuse_null_keys
+from tableferry.sources.key_order import Boundary, KeyOrder, key_ranges
+from tableferry.sources.layout import PIECE, Layout
+from tableferry.sources.parquet_change import Change, Outcome
+from tableferry.sources.pieces import LAYOUT_FILE, Pieces, gathered, in_pieces
+from tableferry.sources.table import Table, input_measures, refuse_null_keys
 from tableferry.storage.files import Location
 from tableferry.storage.lock import writer_lock
 from tableferry.storage.scratch import Staged, scratch_space
+from tableferry.storage.swap import is_swapping
 
 ROWS_PER_PIECE = 4_000_000
 
@@ -34,10 +39,10 @@ ROWS_PER_PIECE = 4_000_000
 class ParquetTable(Table):
     """A keyed table in the folder ``path``.
 
-    A plain Parquet file or folder can be read as one too, but not written to. Writers take turns,
-    so none loses another's update. A write that fails leaves the table as it was; one that is cut
-    off while its pieces are being swapped in is completed by running it again. A piece that a write
-    leaves with over twice ``rows_per_piece`` rows is split, and no other is touched for that.
+    A plain Parquet file or folder can be read as one too, but not written to. Writers take turns, so none loses
+    another's update. A write takes effect in portions, each a stretch of the key, whole or not at all. If it
+    fails, the earlier portions stay and running it again finishes it. A piece that a write would leave with over
+    twice ``rows_per_piece`` rows is split, and no other is touched for that.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), rows_per_piece: int = ROWS_PER_PIECE):
@@ -50,26 +55,13 @@ class ParquetTable(Table):
         return (self._folder / LAYOUT_FILE).exists()
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            return read_folder(self.spark, self.name)
-        try:
-            return self._all_rows()
-        except AnalysisException:
-            # A piece is missing: a writer is swapping it, or was stopped while doing so.
-            with self.snapshot() as rows:
-                return rows
+        return self._settled(_all_rows).drop(PIECE) if self.exists() else read_folder(self.spark, self.name)
 
     def read_near(self, wanted: DataFrame) -> DataFrame:
         """The rows of the pieces that the keys in ``wanted`` fall in; all rows if it lacks the columns to tell."""
-        pieces = Pieces.open(self._folder)
-        if not pieces.layout.cuts or not set(pieces.layout.placing_keys) <= set(wanted.columns):
-            return self.read()
-        typed = wanted.select(
-            *[column(key).cast(pieces.layout.schema[key].dataType) for key in pieces.layout.placing_keys]
-        )
-        return pieces.read(pieces.layout.with_piece(typed).agg(F.collect_set(PIECE)).first()[0]).drop(PIECE)
-
-    def key_cuts(self, ranges: int) -> list:
+        return self._settled(lambda pieces: pieces.read(pieces.layout.pieces_of(wanted))).drop(PIECE)
+
+    def key_cuts(self, ranges: int) -> list[Boundary]:
         """See :meth:`Table.key_cuts`. If whole pieces make even ranges, no key is read and no piece is shared."""
         if self.exists() and (pieces := Pieces.open(self._folder)).layout.is_in_key_order:
             cuts = pieces.layout.cuts
@@ -77,32 +69,29 @@ class ParquetTable(Table):
                 return even
         return super().key_cuts(ranges)
 
-    def range_scans(self, cuts: Sequence) -> list[DataFrame]:
-        if not self.exists() or not (pieces := Pieces.open(self._folder)).layout.is_in_key_order:
+    def range_scans(self, cuts: Sequence[Boundary]) -> list[DataFrame]:
+        if not self.exists():
             return super().range_scans(cuts)
-        stored, key = pieces.read(pieces.layout.numbers), quoted(pieces.layout.keys[0])
-        return [
-            stored.where(f"{in_pieces(pieces.layout.covering(*ends))} AND {range_condition(key, *ends)}").drop(PIECE)
-            for ends in key_ranges(cuts)
-        ]
+        layout, stored = self._settled(lambda pieces: (pieces.layout, _all_rows(pieces)))
+        order = KeyOrder(columns(layout.keys), frozenset())
+        conditions = (f"{in_pieces(layout.covering(*ends))} AND {order.between(*ends)}" for ends in key_ranges(cuts))
+        return [stored.where(condition).drop(PIECE) for condition in conditions]
 
     @contextmanager
     def snapshot(self) -> Iterator[DataFrame]:
         """See :meth:`Table.snapshot`. Writers prepare their rows meanwhile and wait to apply them."""
         with self.exclusive():
-            yield self._all_rows() if self.exists() else self.read()
+            yield self.read()
 
     @contextmanager
     def exclusive(self) -> Iterator[Callable[[], None]]:
-        """See :meth:`Table.exclusive`. Any swap that a stopped writer began is cleared up first."""
+        """See :meth:`Table.exclusive`. The block gets a function that raises if the turn has been lost."""
         if getattr(self._holder, "check_lease", None):
             yield self._holder.check_lease
             return
         with writer_lock(self._folder) as self._holder.check_lease:
             try:
                 self._folder.undo_cut_off_swap()
-                if self.exists():
-                    Pieces.open(self._folder).recover()
                 yield self._holder.check_lease
             finally:
                 self._holder.check_lease = None
@@ -113,7 +102,7 @@ class ParquetTable(Table):
         """Make the table from ``rows``, whose keys must be unique, as another table's are."""
         with self.exclusive():
             self._refuse_occupied_folder()
-            self._fill(rows.withColumn(COPIES, F.lit(1)), self._layout_for(rows, pieces), options)
+            self._fill(rows, pieces, options)
         return self
 
     def create_if_absent(self, schema: T.StructType) -> ParquetTable:
@@ -134,101 +123,115 @@ class ParquetTable(Table):
     ) -> int:
         """See :meth:`Table.upsert`. A table that does not exist is created from the input."""
         progress(0)
-        return retrying(lambda _: self._upsert(rows, rule, options, progress), options)
+        layout = self._layout_or_new(T.StructType(stored_fields(rows, rule)))
+        winners = one_row_per_key(conform(rows, layout.schema, self.keys, rule), layout.keys, rule)
+        return self._write(winners, layout, rule, options, progress)
 
     def revise(self, rows: DataFrame, remove: Column | None = None, options: WriteOptions = WriteOptions()) -> None:
         """Store whole rows, at most one per key, but delete the keys of those that meet ``remove``."""
+        layout = Pieces.open(self._folder).layout
         copies = F.lit(1) if remove is None else F.when(remove, 0).otherwise(1)
-
-        def attempt(_: int) -> None:
-            layout = Pieces.open(self._folder).layout
-            marked = rows.select(*columns(layout.schema.names), copies.alias(COPIES))
-            with self._changing(marked, layout, options) as change:
-                change.rewrite(change.touched, change.rows, change.rows)
-
-        retrying(attempt, options)
+        typed = [column(f.name).cast(f.dataType) if f.name in layout.keys else column(f.name) for f in layout.schema]
+        self._write(rows.select(*typed, copies.alias(COPIES)), layout, UpsertRule(), options, unreported)
 
     def recut(self, pieces: int | None = None, options: WriteOptions = WriteOptions()) -> None:
-        """Rewrite the whole table in even pieces."""
-        with self.exclusive():
-            rows = self._all_rows()
-            self._fill(rows.withColumn(COPIES, F.lit(1)), self._layout_for(rows, pieces), options)
+        """Rewrite the whole table in even pieces and full files."""
+        with self._held() as held:
+            self._fill(_all_rows(held).drop(PIECE), pieces, options)
 
-    def _upsert(self, rows: DataFrame, rule: UpsertRule, options: WriteOptions, progress: Progress) -> int:
-        counts_every_row = rule.overwrite == Overwrite.ALWAYS
-        if not self.exists():
-            with self.exclusive():
-                if not self.exists():
-                    self._refuse_occupied_folder()
-                    fitted = conform(rows, T.StructType(stored_fields(rows, rule)), self.keys, rule)
-                    layout = self._layout_for(fitted.drop(COPIES, *rule.ignore), None)
-                    written = self._fill(one_row_per_key(fitted, layout.keys, rule), layout, options)
-                    return written["copies" if counts_every_row else "keys"]
-        layout, keys = Pieces.open(self._folder).layout, self.keys
-        winners = one_row_per_key(conform(rows, layout.schema, keys, rule), keys, rule)
-        with self._changing(winners, layout, options) as change:
-            for _ in change.upsert(rule):
-                progress(change.copies if counts_every_row else change.added)
-        return change.staged.measured["copies"] if counts_every_row else change.added
-
-    @contextmanager
-    def _changing(self, rows: DataFrame, layout: Layout, options: WriteOptions) -> Iterator[_Change]:
-        """Write the incoming rows down and check them, then hold the table for the block.
+    def _write(
+        self, rows: DataFrame, layout: Layout, rule: UpsertRule, options: WriteOptions, progress: Progress
+    ) -> int:
+        """Write the incoming rows down and check them all, then apply them a portion at a time.
 
-        The input is thus read before the lock is taken, and not again, and whatever the change
-        does with the rows it sees the same ones each time.
+        The input is thus read before any turn is taken, and not again, and every try sees the same rows.
         """
+        sums = {"key_bytes": F.sum(row_bytes(layout.schema[key] for key in layout.keys)), **input_measures(layout.keys)}
         with scratch_space(self.spark) as scratch:
-            staged = scratch.stage(
-                layout.with_piece(rows),
-                pieces=F.collect_set(PIECE),
-                widest=F.max(row_bytes(layout.schema[name] for name in layout.schema.names if name in rows.columns)),
-                key_bytes=F.sum(row_bytes(layout.schema[key] for key in layout.keys)),
-                **input_measures(layout.keys),
-            )
+            staged = retrying(lambda _: scratch.stage(rows, **sums), options)
             refuse_null_keys(staged.measured, layout.keys)
-            with self.exclusive() as check_lease:
-                pieces = replace(Pieces.open(self._folder), check_lease=check_lease)
-                if pieces.layout != layout:
-                    raise TransientError(f"{self.name} was recut while the input was being read")
-                # Columns that the input lacks keep their values, so such a row may grow to the sum of both.
-                known, arriving = pieces.layout.widest_row, staged.measured["widest"] or 0
-                is_partial = not set(layout.schema.names) <= set(rows.columns)
-                change = _Change(pieces.with_room_for(arriving + is_partial * known), staged, options)
-                if arriving > known:
-                    pieces.with_room_for(arriving).save_layout()
-                yield change
-                if change.widest > max(arriving, known):
-                    pieces.with_room_for(change.widest).save_layout()
-                self._split_crowded(change, options)
-
-    def _split_crowded(self, change: _Change, options: WriteOptions) -> None:
-        most, pieces = 2 * self._rows_per_piece, change.pieces
-        suspects = change.appended | (change.rewritten if change.kept + change.added > most else set())
-        if not suspects:
+            if not self.exists():
+                self.create_if_absent(layout.schema)
+            total, most_rows = 0, options.commit_rows or self._usual_portion(staged.count, layout)
+            for portion in self.portions(staged, layout.position(), most_rows, scratch, **sums):
+                outcome = retrying(lambda _: self._commit(portion, layout, rule, options), options)
+                total += portion.measured["copies"] if rule.overwrite == Overwrite.ALWAYS else outcome.let_in
+                progress(total)
+                retrying(lambda _: self._split_crowded(outcome, options), options)
+            return total
+
+    def _usual_portion(self, incoming_rows: int, layout: Layout) -> int:
+        """A piece's worth of rows for each core; but for a sparse change only as many as a key filter holds."""
+        is_sparse = 4 * incoming_rows < len(layout.numbers) * self._rows_per_piece
+        return max(MOST_KEYS, 0 if is_sparse else self.spark.sparkContext.defaultParallelism * self._rows_per_piece)
+
+    def _commit(self, portion: Staged, expected: Layout, rule: UpsertRule, options: WriteOptions) -> Outcome:
+        """Apply one portion. A piece that its rows alone would crowd is split first, so they are written once."""
+        with self._held() as pieces, scratch_space(self.spark) as scratch:
+            if not pieces.layout.holds_rows_of(expected):
+                raise Refused(f"{self.name} has meanwhile been created with other columns")
+            arrivals = _arrivals(portion, pieces.layout)
+            if flooded := [number for number, count in arrivals.items() if count > 2 * self._rows_per_piece]:
+                incoming = pieces.layout.with_piece(portion.rows).where(in_pieces(flooded))
+                pieces = self._split(pieces, flooded, options, incoming)
+                arrivals = _arrivals(portion, pieces.layout)
+            placed = replace(portion, rows=pieces.layout.with_piece(portion.rows))
+            return Change(pieces, placed, set(arrivals), options, scratch).apply(rule)
+
+    def _split_crowded(self, outcome: Outcome, options: WriteOptions) -> None:
+        most = 2 * self._rows_per_piece
+        if not outcome.pieces or outcome.rows_in_pieces is not None and outcome.rows_in_pieces <= most:
             return
-        crowded = pieces.read(suspects).groupBy(PIECE).count().where(F.col("count") > most)
-        if numbers := [row[PIECE] for row in crowded.collect()]:
-            spread = KeySpread.of(pieces.read(numbers), pieces.layout.position())
-            pieces.split(spread.cuts(self._pieces_for(spread.row_count)), options)
-
-    def _fill(self, rows: DataFrame, layout: Layout, options: WriteOptions) -> dict[str, int]:
-        """Write a whole new table, which appears all at once."""
-        placed = gathered(layout.with_piece(rows)) if layout.cuts else layout.with_piece(rows)
+        with self._held() as pieces:
+            counts = pieces.read(set(outcome.pieces) & set(pieces.layout.numbers)).groupBy(PIECE).count()
+            if crowded := [row[PIECE] for row in counts.where(F.col("count") > most).collect()]:
+                self._split(pieces, crowded, options)
+
+    def _split(
+        self, pieces: Pieces, numbers: Collection[int], options: WriteOptions, incoming: DataFrame | None = None
+    ) -> Pieces:
+        positions = pieces.read(numbers).select(*pieces.layout.position())
+        if incoming is not None:
+            positions = positions.union(incoming.select(*pieces.layout.position()))
+        return pieces.split(key_quantiles(positions, self._pieces_for(positions)), options)
+
+    def _fill(self, rows: DataFrame, pieces: int | None, options: WriteOptions) -> None:
+        """Write a whole new table in pieces of similar size. It appears all at once."""
+        layout = self._single_piece(rows.schema)
+        cuts = key_quantiles(rows.select(*layout.position()), pieces or self._pieces_for(rows))
+        layout = replace(layout, cuts=cuts, numbers=list(range(len(cuts) + 1)))
+        placed = layout.with_piece(rows.withColumn(COPIES, F.lit(1)))
         with self._folder.replacement() as staging:
-            pieces = Pieces(staging, layout, self._holder.check_lease)
-            written = pieces.append(placed, options, keys=F.count(COPIES), **input_measures(layout.keys))
+            new = Pieces(staging, layout, self._holder.check_lease)
+            written = new.write(gathered(placed) if cuts else placed, options, **input_measures(layout.keys))
             refuse_null_keys(written, layout.keys)
-            pieces.save_layout()
-        return written
+            new.save_layout()
 
-    def _layout_for(self, rows: DataFrame, pieces: int | None) -> Layout:
-        """A layout with pieces of similar size for these rows."""
-        layout = self._single_piece(rows.schema)
-        row_count, widest = rows.agg(F.count(F.lit(1)), F.max(row_bytes(rows.schema))).first()
-        pieces = pieces or self._pieces_for(row_count)
-        cuts = KeySpread.of(rows, layout.position()).cuts(pieces) if pieces > 1 else []
-        return replace(layout, cuts=cuts, numbers=list(range(len(cuts) + 1)), widest_row=widest or 0)
+    @contextmanager
+    def _held(self) -> Iterator[Pieces]:
+        """The pieces during this writer's turn, after whatever a stopped write had begun is cleared up."""
+        with self.exclusive() as check_lease:
+            pieces = replace(Pieces.open(self._folder), check_lease=check_lease)
+            pieces.recover()
+            yield pieces
+
+    def _settled[Listed](self, listing: Callable[[Pieces], Listed]) -> Listed:
+        """List files to read. That needs a turn only if a writer is exchanging some, or was stopped in doing so."""
+        with suppress(AnalysisException):
+            listed = listing(Pieces.open(self._folder))
+            if not is_swapping(self._folder):
+                return listed
+        with self._held() as pieces:
+            return listing(pieces)
+
+    def _layout_or_new(self, schema: T.StructType) -> Layout:
+        if not self.exists():
+            # Taking a turn brings back a table that a stopped writer was replacing.
+            with self.exclusive():
+                if not self.exists():
+                    self._refuse_occupied_folder()
+                    return self._single_piece(schema)
+        return Pieces.open(self._folder).layout
 
     def _single_piece(self, schema: T.StructType) -> Layout:
         spelling = {name.lower(): name for name in schema.names}
@@ -238,108 +241,23 @@ class ParquetTable(Table):
             raise Refused(f"The input lacks the key column {', '.join(missing)}")
         return Layout(schema.toNullable(), [spelling[key.lower()] for key in self.keys], [], [0])
 
-    def _pieces_for(self, row_count: int) -> int:
-        return math.ceil(row_count / self._rows_per_piece)
+    def _pieces_for(self, rows: DataFrame) -> int:
+        return math.ceil(rows.count() / self._rows_per_piece)
 
     def _refuse_occupied_folder(self) -> None:
         if self._folder.listing():
             raise Refused(f"Cannot create a table in {self.name}, which is not empty")
 
-    def _all_rows(self) -> DataFrame:
-        pieces = Pieces.open(self._folder)
-        return pieces.read(pieces.layout.numbers).drop(PIECE)
-
     def _declared_keys(self) -> list[str]:
         return Pieces.open(self._folder).layout.keys if self.exists() else []
 
 
-@dataclass
-class _Change:
-    """Staged rows, one per key, being applied to a table that is held. Counts the rows it writes."""
-
-    pieces: Pieces
-    staged: Staged
-    options: WriteOptions
-    added: int = 0
-    copies: int = 0
-    kept: int = 0
-    widest: int = 0
-    rewritten: set[int] = field(default_factory=set)
-    appended: set[int] = field(default_factory=set)
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.staged.rows
-
-    @property
-    def touched(self) -> set[int]:
-        return set(self.staged.measured["pieces"])
-
-    def upsert(self, rule: UpsertRule) -> Iterator[None]:
-        """Rewrite the pieces in which stored rows may be replaced, and add files to the others; yield after each."""
-        if not self.touched or rule.overwrite == Overwrite.NEVER:
-            rewritten = set()
-        elif self.options.method == Method.BULK_UPSERT or rule.overwrite == Overwrite.IF_NEWER:
-            rewritten = self._pieces_holding(self._accepted(self.touched, rule))
-        else:
-            rewritten = self.touched
-        if rewritten:
-            accepted = self._accepted(rewritten, rule)
-            self.rewrite(rewritten, accepted, self.rows if rule.overwrite == Overwrite.ALWAYS else accepted)
-            yield
-        if others := self.touched - rewritten:
-            new_rows = gathered(self._accepted(others, rule))
-            written = self.pieces.append(new_rows, self.options, appended=F.collect_set(PIECE), **self._measures())
-            self.appended |= set(written["appended"])
-            self._count(written)
-            yield
-
-    def rewrite(self, numbers: Collection[int], changes: DataFrame, changed_keys: DataFrame) -> None:
-        """Rewrite these pieces with ``changes``: whole rows, of which those of 0 ``COPIES`` are deletions.
-
-        If the keys are few enough to broadcast, stored rows pass from file to file unshuffled.
-        Otherwise one range shuffle both pairs them with their changes and lays out the new files,
-        where a join would scatter each piece over all tasks and need a second shuffle to gather it.
-        """
-        if not numbers:
-            return
-        stored, keys = self.pieces.read(numbers), self.pieces.layout.keys
-        if self._has_few_keys:
-            kept = stored.join(self._keys_of(changed_keys), keys, "left_anti")
-            merged = gathered(changes).unionByName(kept, allowMissingColumns=True)
-        else:
-            place = columns([PIECE, *keys])
-            paired = changes.unionByName(stored, allowMissingColumns=True).repartitionByRange(*place)
-            change_first = Window.partitionBy(*place).orderBy(F.isnull(COPIES))
-            merged = paired.withColumn("_rank", F.row_number().over(change_first)).where("_rank = 1")
-        self._count(self.pieces.replace(numbers, merged.where(f"NOT {COPIES} <=> 0"), self.options, **self._measures()))
-        self.rewritten |= set(numbers)
-
-    def _measures(self) -> dict[str, Column]:
-        widest = F.max(row_bytes(self.pieces.layout.schema))
-        return {
-            "added": F.count(COPIES), "copies": F.sum(COPIES), "kept": F.count_if(F.isnull(COPIES)), "widest": widest
-        }
-
-    def _count(self, written: dict[str, int | None]) -> None:
-        self.added += written["added"]
-        self.copies += written["copies"] or 0
-        self.kept += written["kept"]
-        self.widest = max(self.widest, written["widest"] or 0)
-
-    def _accepted(self, numbers: Collection[int], rule: UpsertRule) -> DataFrame:
-        stored = self.pieces.read(numbers).drop(PIECE)
-        return accepted_rows(self.rows.where(in_pieces(numbers)), stored, self.pieces.layout.keys, rule)
-
-    def _pieces_holding(self, wanted: DataFrame) -> set[int]:
-        """The pieces that already hold one of the wanted keys. Only key columns are read."""
-        hits = self.pieces.read(self.touched).join(self._keys_of(wanted), self.pieces.layout.keys, "left_semi")
-        return set(hits.agg(F.collect_set(PIECE)).first()[0])
-
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        keys = rows.select(*columns(self.pieces.layout.keys))
-        return F.broadcast(keys) if self._has_few_keys else keys
-
-    @property
-    def _has_few_keys(self) -> bool:
-        return fits_broadcast(self.rows.sparkSession, self.staged.measured["key_bytes"], self.staged.count)
+def _all_rows(pieces: Pieces) -> DataFrame:
+    return pieces.read(pieces.layout.numbers)
+
+
+def _arrivals(portion: Staged, layout: Layout) -> dict[int, int]:
+    """How many of the rows each piece gets, if any."""
+    if not layout.cuts:
+        return {layout.numbers[0]: portion.count}
+    return dict(layout.with_piece(portion.rows).groupBy(PIECE).count().collect())

@@ -1,18 +1,16 @@
 """A folder of Parquet files that is split into pieces by key, one sub-folder each.
 
-The sub-folders are ordinary partitions, written and replaced by Spark's own writer. Any Parquet
-reader can read the folder, and sees the piece as the extra column ``key_piece``.
+The sub-folders are ordinary partitions, and Spark's own writer writes the files. Any Parquet reader can read the
+folder, and sees the piece as the extra column ``key_piece``. A file is one write batch, in the order of the key.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
-import random
-from bisect import bisect_right
-from collections import Counter
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, field, replace
+import re
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -20,68 +18,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import TransferError
-from tableferry.functions.buckets import range_number
-from tableferry.functions.columns import column, columns
+from tableferry.functions.columns import columns, row_bytes
+from tableferry.operators.packing import batch_number
 from tableferry.options import WriteOptions
+from tableferry.sources.layout import LOWEST, PIECE, Layout
 from tableferry.storage.files import Location
 from tableferry.storage.ledger import Ledger
+from tableferry.storage.swap import file_swap, settle_swaps
 
-PIECE = "key_piece"
 LAYOUT_FILE = "_table.json"
 # A ledger of the layouts that have followed the first; each entry appears whole or not at all.
 LATER_LAYOUTS = "_layouts"
-# What a value may take in a row group besides its own bytes.
+# What a value may take in a file besides its own bytes.
 ENCODING_BYTES = 8
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns and key, the key positions at which its pieces start, and the pieces' numbers.
-
-    No stored row is larger than ``widest_row`` bytes.
-    """
-
-    schema: T.StructType
-    keys: list[str]
-    cuts: list[int]
-    numbers: list[int]
-    widest_row: int = field(default=0, compare=False)
-
-    def cut_at(self, cuts: Collection[int]) -> Layout:
-        """This layout with further cuts. The parts of a piece that they split get numbers never used before."""
-        merged, unused = sorted({*self.cuts, *cuts}), itertools.count(max(self.numbers) + 1)
-        origins = [self.numbers[0], *(self.numbers[bisect_right(self.cuts, cut)] for cut in merged)]
-        parts = Counter(origins)
-        return replace(self, cuts=merged, numbers=[next(unused) if parts[old] > 1 else old for old in origins])
-
-    @property
-    def is_in_key_order(self) -> bool:
-        return isinstance(self.schema[self.keys[0]].dataType, T.IntegralType)
-
-    @property
-    def placing_keys(self) -> list[str]:
-        return self.keys[:1] if self.is_in_key_order else self.keys
-
-    def position(self) -> Column:
-        """The first key column if it is a whole number, so that neighbours stay together, else a hash."""
-        return column(self.keys[0]) if self.is_in_key_order else F.xxhash64(*columns(self.keys))
-
-    def with_piece(self, rows: DataFrame) -> DataFrame:
-        """Add each row's piece. It depends on the key alone, so an update never moves a row."""
-        place = range_number(self.position(), self.cuts)
-        if self.numbers != list(range(len(self.numbers))):
-            place = F.get(F.split(F.lit(",".join(map(str, self.numbers))), ",").cast("array<int>"), place)
-        return rows.withColumn(PIECE, place)
-
-    def covering(self, start: int | None, end: int | None) -> list[int]:
-        """The pieces that hold the positions from ``start`` up to ``end``; ``None`` is open."""
-        first = 0 if start is None else bisect_right(self.cuts, start)
-        last = len(self.cuts) if end is None else bisect_right(self.cuts, end - 1)
-        return self.numbers[first : last + 1]
+BATCH = "write_batch_"
+# A file is named for whether a limit closed it, or it took the last rows that a task had for its piece.
+FULL, REST = "full-", "rest-"
 
 
 def in_pieces(numbers: Collection[int]) -> str:
-    return f"{PIECE} IN ({', '.join(map(str, sorted(numbers)))})"
+    return f"{PIECE} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"
 
 
 def gathered(rows: DataFrame) -> DataFrame:
@@ -89,11 +45,16 @@ def gathered(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", PIECE)
 
 
+def file_of_row() -> Column:
+    """The file that a stored row comes from, as :meth:`Pieces.files` names it."""
+    return F.expr(f"concat('{PIECE}=', {PIECE}, '/', _metadata.file_name)")
+
+
 @dataclass(frozen=True)
 class Pieces:
-    """The pieces in ``folder``. Every write returns the aggregates ``measures`` of the rows it wrote.
+    """The pieces in ``folder``.
 
-    ``check_lease`` is called before each write, and raises if the table is no longer this writer's.
+    ``check_lease`` is called before each change, and raises if the table is no longer this writer's.
     """
 
     folder: Location
@@ -105,104 +66,96 @@ class Pieces:
         saved = json.loads((folder / LAYOUT_FILE).read_bytes())
         saved |= Ledger(folder.spark, str(folder / LATER_LAYOUTS)).last() or {}
         numbers = saved.get("numbers", list(range(len(saved["cuts"]) + 1)))
-        schema = T.StructType.fromJson(saved["schema"])
-        return cls(folder, Layout(schema, saved["keys"], saved["cuts"], numbers, saved.get("widest_row", 0)))
-
-    def with_room_for(self, row_bytes: int) -> Pieces:
-        return replace(self, layout=replace(self.layout, widest_row=max(row_bytes, self.layout.widest_row)))
+        layout = Layout(T.StructType.fromJson(saved["schema"]), saved["keys"], [], numbers)
+        # A cut that is saved as a single number lies before all the positions that start with it.
+        cuts = [cut if isinstance(cut, list) else layout.padded([cut], LOWEST) for cut in saved["cuts"]]
+        return cls(folder, replace(layout, cuts=cuts))
 
     def save_layout(self) -> None:
         """Give every piece a folder, so that a lost one gets noticed, and then describe the table."""
         self.check_lease()
-        layout, present = self.layout, self.folder.listing()
-        for number in layout.numbers:
-            if f"{PIECE}={number}" not in present:
-                self._subfolder(number).make_folder()
-        changing = {"cuts": layout.cuts, "numbers": layout.numbers, "widest_row": layout.widest_row}
+        layout, present = self.layout, set(self.folder.find("*"))
+        for name in set(map(_subfolder, layout.numbers)) - present:
+            (self.folder / name).make_folder()
+        changing = {"cuts": layout.cuts, "numbers": layout.numbers}
         if LAYOUT_FILE in present:
             Ledger(self.folder.spark, str(self.folder / LATER_LAYOUTS)).record(**changing)
         else:
             fixed = {"keys": layout.keys, "schema": layout.schema.jsonValue()}
             (self.folder / LAYOUT_FILE).write_text(json.dumps(fixed | changing))
 
-    def split(self, cuts: Collection[int], options: WriteOptions) -> None:
+    def split(self, cuts: Collection[Sequence[int]], options: WriteOptions) -> Pieces:
         """Split the pieces that these positions fall in, and write no other.
 
         The parts count from the moment that the new layout is saved; :meth:`recover` clears up either way.
         """
         after = replace(self, layout=self.layout.cut_at(cuts))
         if old := set(self.layout.numbers) - set(after.layout.numbers):
-            after.append(gathered(after.layout.with_piece(self.read(old))), options, moved=F.count(PIECE))
+            after.write(gathered(after.layout.with_piece(self.read(old))), options, moved=F.count(PIECE))
             after.save_layout()
             after.recover()
+        return after
 
     def read(self, numbers: Collection[int]) -> DataFrame:
         """The rows of these pieces, with their piece. No other sub-folder is even listed."""
-        if not numbers:
-            return self.read(self.layout.numbers[:1]).limit(0)
+        return self.read_files(list(map(_subfolder, sorted(numbers))))
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of these files or sub-folders, with their piece."""
+        if not files:
+            return self.read(self.layout.numbers[:1]).where(F.lit(False))
         root = str(self.folder)
         schema = T.StructType([*self.layout.schema, T.StructField(PIECE, T.IntegerType())])
         reader = self.folder.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*[f"{root}/{PIECE}={number}" for number in sorted(numbers)])
+        return reader.parquet(*[f"{root}/{name}" for name in files])
+
+    def files(self, numbers: Collection[int]) -> list[str]:
+        """The files of these pieces, by their paths within the folder."""
+        return self.folder.find(*(f"{_subfolder(number)}/*.parquet" for number in numbers))
 
     def row_counts(self) -> list[int]:
         """The rows in each piece, in the layout's order. Only the files' footers are read."""
         counts = dict(self.read(self.layout.numbers).groupBy(PIECE).count().collect())
         return [counts.get(number, 0) for number in self.layout.numbers]
 
-    def append(self, rows: DataFrame, options: WriteOptions, **measures: Column) -> dict[str, Any]:
-        """Add files to the pieces that ``rows`` fall in."""
-        # An attempt number of its own keeps this job from committing what a killed one left behind.
-        attempt = {"mapreduce.job.application.attempt.id": random.randrange(1, 2**31)}
-        return self._write(rows, "append", options, attempt, measures)
-
-    def replace(
-        self, numbers: Collection[int], rows: DataFrame, options: WriteOptions, **measures: Column
+    def write(
+        self, rows: DataFrame, options: WriteOptions, replaced: Collection[str] = (), **measures: Column
     ) -> dict[str, Any]:
-        """Make ``rows`` the contents of these pieces, once all their new files are written."""
-        only_written_pieces = {"partitionOverwriteMode": "dynamic"}
-        measures["filled"] = F.collect_set(PIECE)
-        measured = self._write(rows, "overwrite", options, only_written_pieces, measures)
-        for emptied in set(numbers) - set(measured.pop("filled")):
-            self._subfolder(emptied).set_aside()
-            self._subfolder(emptied).make_folder()
-        return measured
+        """Add ``rows`` to their pieces in place of the files ``replaced``, all or nothing; return their ``measures``.
 
-    def recover(self) -> None:
-        """Bring in a piece whose swap was cut off, and set aside what a split has left. A lost piece is an error."""
-        present, wanted = self.folder.listing(), {f"{PIECE}={number}" for number in self.layout.numbers}
-        for name in present.keys() - wanted:
-            if name.startswith(f"{PIECE}="):
-                (self.folder / name).set_aside()
-        unfinished = [name for name in present if name.startswith(".spark-staging-")]
-        for name in wanted - present.keys():
-            written = self.folder / max(unfinished, key=present.get) / name if unfinished else None
-            if written is None or not written.exists():
-                raise TransferError(f"{self.folder} has lost its folder {name}")
-            written.move_to(self.folder / name)
-
-    def _subfolder(self, number: int) -> Location:
-        return self.folder / f"{PIECE}={number}"
-
-    def _write(
-        self, rows: DataFrame, mode: str, options: WriteOptions, settings: dict, measures: dict[str, Column]
-    ) -> dict[str, Any]:
-        """Write key-ordered files whose row groups, Parquet's write batches, obey the limits."""
+        A file closes before the row that would break a limit, by the measured size of each row, and a row above
+        the byte limit gets a file of its own.
+        """
         self.check_lease()
-        # Parquet closes a row group at the first size check that finds it full, so the rows between two
-        # checks are given room. A row above the limit breaks it whatever the room.
-        widest = self.layout.widest_row + ENCODING_BYTES * len(self.layout.schema)
-        widest = widest if self.layout.widest_row <= options.max_bytes else options.max_bytes // 2
-        between_checks = min(max(options.max_bytes // 8 // max(widest, 1), 1), 100)
-        batch_limits = {
-            "parquet.block.row.count.limit": options.max_rows,
-            "parquet.block.size": max(options.max_bytes - max(between_checks * widest, options.max_bytes // 8), 1),
-            "parquet.page.size.row.check.min": between_checks,
-            "parquet.page.size.row.check.max": between_checks,
-        }
-        seen = Observation()
+        schema, keys, seen = self.layout.schema, columns(self.layout.keys), Observation()
         observed = rows.observe(seen, *[measure.alias(name) for name, measure in measures.items()])
-        stored = observed.select(*columns(self.layout.schema.names), PIECE)
-        writer = stored.sortWithinPartitions(PIECE, *columns(self.layout.keys)).write.partitionBy(PIECE)
-        writer.mode(mode).options(**batch_limits, **settings).parquet(str(self.folder))
+        in_order = observed.select(*columns(schema.names), PIECE).sortWithinPartitions(PIECE, *keys)
+        batches = in_order.withColumn(BATCH, batch_number(row_bytes(schema) + ENCODING_BYTES * len(schema), options))
+        with file_swap(self.folder) as swap:
+            batches.sortWithinPartitions(PIECE, BATCH, *keys).write.partitionBy(PIECE, BATCH).parquet(str(swap.draft))
+            self.check_lease()
+            swap.commit(_final_names(swap.draft.find(f"{PIECE}=*/{BATCH}=*/*.parquet")), replaced)
         return seen.get
+
+    def recover(self) -> None:
+        """Finish a write that was cut off, and set aside what a split has left. A lost piece is an error."""
+        settle_swaps(self.folder)
+        present, wanted = set(self.folder.find(f"{PIECE}=*")), set(map(_subfolder, self.layout.numbers))
+        if lost := wanted - present:
+            raise TransferError(f"{self.folder} has lost its folder {min(lost)}")
+        for name in present - wanted:
+            (self.folder / name).set_aside()
+
+
+def _subfolder(number: int) -> str:
+    return f"{PIECE}={number}"
+
+
+def _final_names(drafts: Sequence[str]) -> dict[str, str]:
+    """Where the files go that Spark has written in a sub-folder for each piece and batch."""
+    places = [tuple(map(int, re.findall(r"=(\d+)/", draft))) for draft in drafts]
+    written, mark = set(places), uuid.uuid4().hex
+    return {
+        draft: f"{_subfolder(piece)}/{FULL if (piece, batch + 1) in written else REST}{mark}-{number:06d}.parquet"
+        for number, ((piece, batch), draft) in enumerate(sorted(zip(places, drafts)))
+    }

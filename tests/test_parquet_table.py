@@ -1,5 +1,6 @@
 """How the Parquet table uses its storage, and how it stands up to stops and other writers."""
 
+import json
 import logging
 import random
 import threading
@@ -22,10 +23,16 @@ from tableferry import (
 )
 from tableferry.jobs.imports import import_with_undo
 from tableferry.jobs.transfer import import_rows
+from tableferry.operators import key_filter
+from tableferry.operators.key_filter import KeyFilter
 from tableferry.operators.upsert import one_row_per_key
 from tableferry.plans.splits import KeySpread, even_cuts_among
+from tableferry.sources import parquet_change
+from tableferry.sources.parquet_change import Change
 from tableferry.sources.pieces import Pieces
+from tableferry.storage import swap
 from tableferry.storage.files import Location
+from tableferry.storage.scratch import scratch_space
 from tests.support import bag, configured, data_files, frame, plan, values
 
 SCHEMA = "id BIGINT, note STRING"
@@ -46,6 +53,10 @@ def pieces_of(files):
     return {file.parts[0] for file in files}
 
 
+def rows_by_file(folder):
+    return sorted(pq.read_metadata(folder / file).num_rows for file in data_files(folder))
+
+
 def test_upsert_rewrites_only_the_pieces_of_its_keys(spark, table, folder, either_join):
     before = data_files(folder)
     table.upsert(frame(spark, SCHEMA, [(0, "new"), (395, "new")]))
@@ -55,18 +66,53 @@ def test_upsert_rewrites_only_the_pieces_of_its_keys(spark, table, folder, eithe
 
 @pytest.mark.parametrize("threshold, shuffle", [("10MB", "hashpartitioning(key_piece"), ("-1", "rangepartitioning")])
 def test_rewrite_has_a_single_shuffle(spark, table, monkeypatch, threshold, shuffle):
-    def note_the_plan(pieces, numbers, rows, options, **measures):
+    def note_the_plan(pieces, rows, options, replaced, **measures):
         plans.append(plan(rows))
         return dict.fromkeys(measures, 0)
 
     plans = []
-    monkeypatch.setattr(Pieces, "replace", note_the_plan)
+    monkeypatch.setattr(Pieces, "write", note_the_plan)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         table.upsert(frame(spark, SCHEMA, [(0, "new"), (395, "new")]))
     (rewrite,) = plans
     assert rewrite.count(" Exchange ") == 1 and shuffle in rewrite
 
 
+@pytest.mark.parametrize("rule", [UpsertRule(), UpsertRule(["note"], Overwrite.IF_NEWER)], ids=["always", "if_newer"])
+def test_scattered_keys_rewrite_only_their_files_and_shuffle_few_rows(spark, folder, monkeypatch, rule, either_join):
+    def note_the_shuffled(change, changes, suspects):
+        shuffled.extend(values(suspects, "id"))
+        return paired(change, changes, suspects)
+
+    stored, paired, shuffled = dict.fromkeys(range(0, 2000, 2), "a"), Change._paired, []
+    table = ParquetTable(spark, str(folder), ["id"])
+    table.create(frame(spark, SCHEMA, stored.items()), pieces=2, options=WriteOptions(max_rows=50))
+    before, changes = data_files(folder), dict.fromkeys([10, 777, 1000, 1990], "b")
+    monkeypatch.setattr(Change, "_paired", note_the_shuffled)
+    assert table.upsert(frame(spark, SCHEMA, changes.items()), rule) == 4
+    assert len(before) >= 20 and len(before - data_files(folder)) == 3 and len(shuffled) < 10
+    assert bag(table.read()) == bag((stored | changes).items())
+
+
+@pytest.mark.parametrize("most_keys, most_suspects", [(1000, 1300), (999, 30_000)])
+def test_key_filter_misses_no_key_and_passes_few_others(spark, no_broadcast, monkeypatch, most_keys, most_suspects):
+    monkeypatch.setattr(key_filter, "MOST_KEYS", most_keys)
+    rows = spark.range(30_000).selectExpr("id % 7 AS `a.b`", "CAST(id AS STRING) AS name")
+    with scratch_space(spark) as scratch:
+        wanted = KeyFilter.of(rows.where("name % 30 = 0"), ["a.b", "name"], 1000, 20_000, scratch)
+        suspects, others = bag(wanted.suspects(rows)), bag(wanted.others(rows))
+    assert bag(rows.where("name % 30 = 0")) <= suspects and len(suspects) <= most_suspects
+    assert suspects + others == bag(rows)
+
+
+def test_small_files_are_merged_before_they_pile_up(spark, folder, monkeypatch, either_join):
+    monkeypatch.setattr(parquet_change, "MOST_PART_FILLED_FILES", 2)
+    table = ParquetTable(spark, str(folder), ["id"])
+    for start in range(4):
+        table.upsert(frame(spark, SCHEMA, STORED[: start + 1]), UpsertRule(overwrite=Overwrite.NEVER))
+    assert rows_by_file(folder) == [4] and bag(table.read()) == bag(STORED[:4])
+
+
 def test_bulk_method_only_adds_files_where_no_row_is_replaced(spark, table, folder, either_join):
     before = data_files(folder)
     table.upsert(frame(spark, SCHEMA, [(0, "new"), (5, "new"), (395, "new")]), options=WriteOptions(Method.BULK_UPSERT))
@@ -105,6 +151,34 @@ def test_wide_row_that_closes_a_row_group_keeps_it_within_the_limit(spark, table
         assert max(file.row_group(n).total_byte_size for file in files for n in range(file.num_row_groups)) <= 20_000
 
 
+@pytest.mark.parametrize("width", [999_900, 1_500_000], ids=["just within", "oversized"])
+def test_one_wide_row_neither_shrinks_nor_overfills_the_other_batches(spark, folder, width):
+    noise, options = random.Random(1), WriteOptions(max_bytes=1_000_000)
+    widths = [200] * 3000 + [width] + [156_250] * 8
+    rows = frame(spark, SCHEMA, [(key, noise.randbytes(size // 2).hex()) for key, size in enumerate(widths)])
+    ParquetTable(spark, str(folder), ["id"]).create(rows.coalesce(1), options=options)
+    assert rows_by_file(folder) == [1, 2, 6, 3000]
+
+
+def test_portions_commit_report_and_retry_one_by_one(spark, table, monkeypatch):
+    def fail_later_portions(pieces, rows, *arguments, **measures):
+        written.append(values(rows.where("note = 'new'"), "id"))
+        if len(written) in (2, 4):
+            raise TransientError("The file system did not answer") if len(written) == 2 else OSError("bad disk")
+        return write(pieces, rows, *arguments, **measures)
+
+    write, written, shown = Pieces.write, [], []
+    incoming, options = [(key, "new") for key in range(0, 400, 45)], WriteOptions(commit_rows=3, first_pause_seconds=0)
+    with monkeypatch.context() as patched, pytest.raises(OSError) as raised:
+        patched.setattr(Pieces, "write", fail_later_portions)
+        import_rows(frame(spark, SCHEMA, incoming * 2), table, options=options, watch=shown.append)
+    assert written == [[0, 45, 90], [135, 180, 225], [135, 180, 225], [270, 315, 360]]
+    assert shown == [0, 6, 12] and raised.value.rows_written == 12
+    assert bag(table.read()) == bag(dict(STORED + incoming[:6]).items())
+    assert table.upsert(frame(spark, SCHEMA, incoming), options=options) == 9
+    assert bag(table.read()) == bag(dict(STORED + incoming).items())
+
+
 @pytest.mark.parametrize("fails", [False, True])
 def test_progress_counts_incoming_rows_and_not_the_stored_ones(spark, table, monkeypatch, caplog, fails):
     def fail(*_):
@@ -139,11 +213,11 @@ def test_deleting_all_rows_of_a_piece(spark, table, either_join):
 
 
 def test_write_that_fails_midway_changes_nothing(spark, table, monkeypatch):
-    def break_at_the_last_row(pieces, numbers, rows, options, **measures):
-        return replace(pieces, numbers, rows.where("assert_true(id <> 390, 'bad disk') IS NULL"), options, **measures)
+    def break_at_the_last_row(pieces, rows, *arguments, **measures):
+        return write(pieces, rows.where("assert_true(id <> 390, 'bad disk') IS NULL"), *arguments, **measures)
 
-    replace = Pieces.replace
-    monkeypatch.setattr(Pieces, "replace", break_at_the_last_row)
+    write = Pieces.write
+    monkeypatch.setattr(Pieces, "write", break_at_the_last_row)
     with pytest.raises(Exception, match="bad disk"):
         table.upsert(frame(spark, SCHEMA, [(0, "new"), (390, "new")]))
     assert bag(table.read()) == bag(STORED)
@@ -151,27 +225,35 @@ def test_write_that_fails_midway_changes_nothing(spark, table, monkeypatch):
 
 def test_write_is_retried_after_a_passing_failure_even_if_it_had_taken_effect(spark, table, monkeypatch):
     def fail_twice(*arguments, **measures):
-        attempts.append(replace(*arguments, **measures))
+        attempts.append(write(*arguments, **measures))
         if len(attempts) <= 2:
             raise TransientError("The file system did not answer")
         return attempts[-1]
 
-    replace, attempts = Pieces.replace, []
-    monkeypatch.setattr(Pieces, "replace", fail_twice)
+    write, attempts = Pieces.write, []
+    monkeypatch.setattr(Pieces, "write", fail_twice)
     rows = frame(spark, SCHEMA, [(0, "new"), (390, "new")])
     assert table.upsert(rows, options=WriteOptions(retries=2, first_pause_seconds=0)) == 2
     assert bag(table.read()) == bag([(0, "new"), (390, "new"), *STORED[1:-1]])
 
 
 @pytest.mark.parametrize("next_use", ["read", "write"])
-def test_piece_whose_swap_was_cut_off_is_brought_in_at_the_next_use(spark, table, folder, next_use):
-    unfinished = folder / ".spark-staging-of-a-killed-job"
-    unfinished.mkdir()
-    (folder / "key_piece=1").rename(unfinished / "key_piece=1")
+@pytest.mark.parametrize("moves_made", [0, 1, 5])
+def test_swap_that_was_cut_off_is_finished_at_the_next_use(spark, table, folder, monkeypatch, next_use, moves_made):
+    def move_a_few(source, target):
+        if not allowance.acquire(blocking=False):
+            raise KeyboardInterrupt
+        move(source, target)
+
+    move, allowance, changes = swap._move, threading.Semaphore(moves_made), [(0, "new"), (390, "new")]
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(swap, "_move", move_a_few)
+        table.upsert(frame(spark, SCHEMA, changes))
     added = [(105, "new")] if next_use == "write" else []
     if added:
         table.upsert(frame(spark, SCHEMA, added))
-    assert bag(table.read()) == bag([*added, *STORED])
+    expected = bag([*added, *changes, *STORED[1:-1]])
+    assert bag(table.read()) == expected == bag(spark.read.parquet(str(folder)).drop("key_piece"))
 
 
 def test_table_whose_recut_was_cut_off_is_not_taken_for_a_new_one(spark, table, folder, tmp_path):
@@ -257,6 +339,37 @@ def test_text_keys_are_spread_over_pieces_by_hash(spark, folder):
     assert values(table.read_ranges(4).groupBy("range_no").count(), "count") == [10, 10, 10, 10]
 
 
+@pytest.mark.parametrize("second_type", ["BIGINT", "STRING"])
+def test_a_hot_first_key_column_is_cut_by_the_second(spark, folder, second_type):
+    rows = spark.range(4000).selectExpr("if(id < 3500, 101, id) AS id", f"CAST(id AS {second_type}) AS line")
+    table = ParquetTable(spark, str(folder), ["id", "line"], rows_per_piece=500)
+    table.upsert(rows)
+    assert rows_by_piece(spark, folder) == pytest.approx([500] * 8, rel=0.3)
+    for ranges in (5, 8):
+        read = table.read_ranges(ranges)
+        assert values(read.groupBy("range_no").count(), "count") == pytest.approx([4000 / ranges] * ranges, rel=0.3)
+    assert bag(read.drop("range_no")) == bag(rows)
+    assert bag(rows.where("id = 101")) <= bag(table.read_near(frame(spark, "id INT", [(101,)])))
+    assert 0 < table.read_near(rows.where("line = 7")).count() < 700
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "concat('it\\'s \\\\ ', id)",
+        "CAST(concat(X'FF', CAST(id AS STRING)) AS BINARY)",
+        "timestamp_micros(1775311200000000 + id * 60000001)",
+        "date_from_unix_date(CAST(id AS INT))",
+        "CAST(id / 1e9 AS DECIMAL(22, 9))",
+    ],
+)
+def test_plain_files_are_read_in_even_ranges_of_a_compound_key_of_any_type(spark, folder, far_time_zone, value):
+    spark.range(120).selectExpr("if(id < 70, NULL, 'hot') AS `a.b`", f"{value} AS c").write.parquet(str(folder))
+    table = ParquetTable(spark, str(folder), ["a.b", "c"])
+    scans = [bag(scan) for scan in table.range_scans(json.loads(json.dumps(table.key_cuts(3))))]
+    assert list(map(len, scans)) == [40] * 3 and sum(scans, bag([])) == bag(table.read())
+
+
 def test_concurrent_writers_lose_no_update(spark, folder):
     def write(number):
         ParquetTable(spark, str(folder), ["id"]).upsert(frame(spark, SCHEMA, [(number, "own"), (-1, "shared")]))
