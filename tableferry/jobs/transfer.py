@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.errors import Refused
 from tableferry.operators.filters import Where, select_rows
 from tableferry.options import UpsertRule, WriteOptions
-from tableferry.progress import RowCounter, WriteReport
+from tableferry.progress import Progress, RowCounter, WriteReport, unreported
 from tableferry.settings import Settings
 from tableferry.sources.folders import read_uniform_folder, write_folder
 from tableferry.sources.table import RANGE_NO, Table
@@ -48,8 +48,7 @@ def export_table(
     Scan, filter and write are one stage with no shuffle. With ``ranges``, the table is read as
     that many key ranges, for a source that would not split a scan evenly by itself.
     """
-    rows = table.read() if ranges is None else table.read_ranges(ranges).drop(RANGE_NO)
-    return export_rows(select_rows(rows, where), directory, options=options, in_place=in_place)
+    return export_rows(table.select(where, ranges), directory, options=options, in_place=in_place)
 
 
 def export_resumable(
@@ -92,10 +91,14 @@ def export_snapshot(
 
 
 def import_rows(
-    rows: DataFrame, table: Table, rule: UpsertRule = UpsertRule(), options: WriteOptions = WriteOptions()
+    rows: DataFrame,
+    table: Table,
+    rule: UpsertRule = UpsertRule(),
+    options: WriteOptions = WriteOptions(),
+    watch: Progress = unreported,
 ) -> WriteReport:
-    """Upsert ``rows`` into ``table``, reporting progress on the way."""
-    with RowCounter(table.spark, table.name, options.report_seconds) as counter:
+    """Upsert ``rows`` into ``table``. The count of stored rows is logged, and told to ``watch`` as it rises."""
+    with RowCounter(table.spark, table.name, options.report_seconds, watch=watch) as counter:
         return counter.finish(table.upsert(rows, rule, options, counter.delivered))
 
 
@@ -105,13 +108,19 @@ def import_table(
     where: Where = None,
     rule: UpsertRule = UpsertRule(),
     options: WriteOptions = WriteOptions(),
+    watch: Progress = unreported,
 ) -> WriteReport:
-    """Upsert the rows of a Parquet folder that pass the filter into ``table``.
+    """Upsert the rows of a Parquet folder that pass the filter into ``table``, as :func:`import_rows` does.
 
     The filter applies to incoming rows only, and before ``rule``. Folder, filter, columns and keys
-    are all checked before the table changes, and so is that the folder's files agree in their columns.
+    are all checked before the table changes, and so is that the files agree in their columns. Sub-folders
+    that the filter rules out stay unopened; if it rules out all, there is nothing to do.
     """
-    return import_rows(select_rows(read_uniform_folder(table.spark, directory), where), table, rule, options)
+    rows = read_uniform_folder(table.spark, directory, where)
+    if rows is None:
+        log.info("The filter selects no sub-folder of %s. Total rows written to %s: 0", directory, table.name)
+        return WriteReport(table.name, 0)
+    return import_rows(rows, table, rule, options, watch)
 
 
 @dataclass(frozen=True)

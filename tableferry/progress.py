@@ -52,7 +52,7 @@ class RowCounter:
     it never will, the figure comes from ``probe`` or else from Spark's task metrics, which cost no pass
     over the data, can trail by a few seconds and include work that is later redone. A job that succeeds
     calls :meth:`finish` with its exact count. After a failure the running figure is logged as the total,
-    and noted on the error as ``rows_written``.
+    and noted on the error as ``rows_written``. ``watch`` is told every figure that the destination passes.
     """
 
     def __init__(
@@ -61,10 +61,12 @@ class RowCounter:
         destination: str,
         interval: float,
         probe: Callable[[], int] | None = None,
+        watch: Progress = unreported,
     ):
         self._spark = spark
         self._destination = destination
         self._interval = interval
+        self._watch = watch
         self._probe = probe or self._task_output_rows
         self._tag = f"tableferry-{uuid.uuid4().hex}"
         self._total: int | None = None
@@ -93,6 +95,7 @@ class RowCounter:
     def delivered(self, rows_so_far: int) -> None:
         """Take the destination's word for how many incoming rows have taken effect."""
         self._probe = lambda: rows_so_far
+        self._watch(rows_so_far)
 
     def finish(self, rows_written: int) -> WriteReport:
         """Record the exact total."""

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import math
 import secrets
+from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.jobs.transfer import EXPORT, IMPORT, Transfer, import_rows, run_transfer
+from tableferry.jobs.transfer import EXPORT, IMPORT, Transfer, import_rows, import_table, run_transfer
+from tableferry.options import WriteOptions
 from tableferry.queries.common import input_path, load, summary
 from tableferry.queries.stand_in import FORMAT, LIMIT_OPTIONS, StandInConnector, StandInTable
 from tableferry.settings import Settings
 from tableferry.sources import connector
-from tableferry.storage.scratch import work_folder
+from tableferry.sources.parquet_table import ParquetTable
+from tableferry.sources.table import Table
+from tableferry.storage.scratch import Staged, work_folder
 
 TUNED = {connector.METHOD_OPTION: "BULK_UPSERT", connector.ROWS_OPTION: "1000", connector.BYTES_OPTION: "1048576"}
 RUN_FIELDS = """run_name STRING, write_method STRING, batch_rows INT, size_limit BIGINT, retry_count INT,
     succeeded BOOLEAN, rows_written BIGINT, table_rows BIGINT, matching_rows BIGINT, largest_batch BIGINT"""
+COUNT_FIELDS = """store_kind STRING, run_name STRING, input_rows BIGINT, succeeded BOOLEAN, rows_written BIGINT,
+    table_rows BIGINT, progress ARRAY<BIGINT>"""
+BREAKDOWN = "The store has broken down"
 
 
 def new_store(spark: SparkSession) -> dict[str, str]:
@@ -83,6 +92,56 @@ def import_through_connector(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary(spark, RUN_FIELDS, runs)
 
 
+def import_live_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import source_rows in portions of at most a quarter, into a Parquet table and through a connector.
+
+    In the first run the portion with the greatest id fails for good, and a second run finishes. Returns for each
+    what it reported, what the table then held, and the running counts that the caller was shown.
+    """
+    source, store, folder = load(spark, data_dir, "source_rows"), new_store(spark), work_folder(spark)
+    count, runs = source.count(), []
+    options = WriteOptions(commit_rows=max(math.ceil(count / 4), 1))
+    StandInTable({**store, connector.TABLE_OPTION: "rows"}).create(source.schema)
+    as_files, by_connector = (spark, folder, ["id"]), (spark, FORMAT, "rows", ["id"], store)
+    tables = {
+        ("files", "broken"): _BreakingFiles(*as_files).create_if_absent(source.schema),
+        ("files", "rerun"): ParquetTable(*as_files),
+        ("connector", "broken"): _BreakingConnector(*by_connector),
+        ("connector", "rerun"): connector.ConnectorTable(*by_connector),
+    }
+    for names, table in tables.items():
+        shown: list[int] = []
+        try:
+            report = import_table(input_path(data_dir, "source_rows"), table, options=options, watch=shown.append)
+            ending = True, report.rows_written
+        except Exception as error:
+            if BREAKDOWN not in str(error):
+                raise
+            ending = False, error.rows_written
+        runs.append((*names, count, *ending, table.read().count(), list(dict.fromkeys(shown))))
+    return summary(spark, COUNT_FIELDS, runs)
+
+
+class _Breaking(Table):
+    """Every task that writes rows of the portion with the greatest id fails."""
+
+    def portions(self, staged: Staged, *arguments, **sums) -> Iterator[Staged]:
+        rows_left = staged.count
+        for portion in super().portions(staged, *arguments, **sums):
+            # Portions come in the order of the key.
+            rows_left -= portion.count
+            failing = portion.rows.where(F.isnull(F.assert_true(F.isnull("id"), BREAKDOWN)))
+            yield portion if rows_left else replace(portion, rows=failing)
+
+
+class _BreakingFiles(_Breaking, ParquetTable):
+    """A Parquet table that breaks down at the last portion."""
+
+
+class _BreakingConnector(_Breaking, connector.ConnectorTable):
+    """A connector's table that breaks down at the last portion."""
+
+
 def _rows_and_matches(stored: DataFrame, source: DataFrame) -> tuple[int, int]:
     sides = [
         rows.select("id", F.struct(*source.columns).alias(name)) for name, rows in (("held", stored), ("sent", source))

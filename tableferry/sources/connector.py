@@ -1,16 +1,17 @@
 """Tables that Spark reaches through a database's own connector.
 
-Such a connector does its own batching, retrying and upserting. This module prepares the rows and
-hands it the settings.
+Such a connector does its own batching, retrying and upserting. This module prepares the rows,
+hands it the settings, and counts what it has acknowledged.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import Refused
@@ -19,7 +20,9 @@ from tableferry.operators.filters import first_line
 from tableferry.operators.upsert import COPIES, accepted_rows, conform, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
 from tableferry.progress import Progress, unreported
+from tableferry.sources.acknowledgements import Acknowledged
 from tableferry.sources.table import Table, refuse_null_keys
+from tableferry.storage.scratch import scratch_space
 
 # The names under which a connector takes the write options.
 METHOD_OPTION = "method"
@@ -63,16 +66,31 @@ class UpsertingTable(Table):
         options: WriteOptions = WriteOptions(),
         progress: Progress = unreported,
     ) -> int:
+        """See :meth:`Table.upsert`. Rows count once the task that hands them to the connector has finished.
+
+        All tasks write at once, in one job or in one for each portion of ``options.commit_rows``. After a failure
+        the store holds all the rows that were counted, and perhaps some batches of the tasks that were cut short.
+        """
+        progress(0)
         if self._given_keys or rule.order_by or rule.overwrite != Overwrite.ALWAYS:
             rows = self._accepted(rows, rule)
         else:
             rows = rows.withColumn(COPIES, F.lit(1))
-        written = Observation()
-        counted = F.sum(COPIES) if rule.overwrite == Overwrite.ALWAYS else F.count(F.lit(1))
-        outgoing = rows.observe(written, counted.alias("rows"))
-        outgoing = outgoing.select(*[column(field.name) for field in stored_fields(rows, rule)])
-        self._append(outgoing, {**connector_options(options), **self._settings})
-        return written.get["rows"] or 0
+        weight = F.col(COPIES) if rule.overwrite == Overwrite.ALWAYS else F.lit(1)
+        stored, acknowledged = [column(field.name) for field in stored_fields(rows, rule)], Acknowledged(progress)
+        with closing(self._parts(rows, options.commit_rows)) as parts:
+            for part in parts:
+                outgoing = acknowledged.counting(part, weight).select(*stored)
+                self._append(outgoing, {**connector_options(options), **self._settings})
+        return acknowledged.total
+
+    def _parts(self, rows: DataFrame, most_rows: int | None) -> Iterator[DataFrame]:
+        if most_rows is None:
+            yield rows
+            return
+        with scratch_space(self.spark) as scratch:
+            for portion in self.portions(scratch.stage(rows), list(map(column, self._given_keys)), most_rows, scratch):
+                yield portion.rows
 
     def _accepted(self, rows: DataFrame, rule: UpsertRule) -> DataFrame:
         stored, keys = self.read(), self.keys

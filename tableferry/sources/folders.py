@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import nullcontext
+from functools import partial
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import Refused
-from tableferry.operators.filters import first_line
+from tableferry.operators.filters import Where, as_filter, first_line, select_rows
+from tableferry.sources.pruning import surviving_files
 from tableferry.storage.files import Location
+from tableferry.threads import in_parallel
 
 # How long a missing folder may be in the middle of a swap before that counts as cut off.
 SWAP_PATIENCE_SECONDS = 2.0
+# What a listing of files has besides the columns that the names of sub-folders carry.
+FILE_COLUMNS = ("path", "modificationTime", "length", "content")
 
 
 def read_folder(spark: SparkSession, directory: str, schema: T.StructType | None = None) -> DataFrame:
@@ -29,29 +36,29 @@ def read_folder(spark: SparkSession, directory: str, schema: T.StructType | None
     Sub-folders named ``column=value`` add that column, and a filter on it skips whole sub-folders.
     If an export was killed while swapping the folder, the one before it is put back and read.
     """
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        try:
-            return reader.parquet(directory)
-        except AnalysisException:
-            Location(spark, directory).undo_cut_off_swap(SWAP_PATIENCE_SECONDS)
-            return reader.parquet(directory)
-    except AnalysisException as error:
-        raise Refused(f"Cannot read {directory}: {first_line(error)}") from error
+    return _load(spark, directory, format="parquet", schema=schema)
 
 
-def read_uniform_folder(spark: SparkSession, directory: str) -> DataFrame:
-    """:func:`read_folder`, but a folder whose files differ in their columns or types is refused.
+def read_uniform_folder(spark: SparkSession, directory: str, where: Where = None) -> DataFrame | None:
+    """The rows of a folder that pass the filter, or ``None`` if that rules out all its sub-folders.
 
-    Spark takes one file's word for all, which would drop the others' columns or fill them with nulls.
+    Spark takes one file's word for all, which would drop the others' columns or fill them with nulls. So the
+    files are refused if they differ in their columns or types. No file is opened, for that or for the schema,
+    in a sub-folder that the filter rules out.
     """
-    rows = read_folder(spark, directory)
-    if len(rows._jdf.inputFiles()) > 1:
-        samples = _footers(spark, directory).groupBy("schema").agg(F.min("file")).collect()
-        if len(samples) > 1 and len(kinds := {_columns_in(spark, file) for _, file in samples}) > 1:
-            differing = sorted({name for name, _ in frozenset.union(*kinds) - frozenset.intersection(*kinds)})
-            raise Refused(f"The files in {directory} differ in {', '.join(differing)}; import them with import_mixed")
-    return rows
+    files = _load(spark, directory, format="binaryFile")
+    if len(files._jdf.inputFiles()) < 2:
+        return select_rows(read_folder(spark, directory), where)
+    files = surviving_files(files, files.drop(*FILE_COLUMNS).columns, as_filter(where))
+    samples = dict(_footers(files, directory).groupBy("schema").agg(F.min("file")).collect())
+    if not samples:
+        return None
+    readable = [file for kind, file in samples.items() if kind is not None] or samples.values()
+    schemas = [read_folder(spark, file).schema for file in sorted(readable)]
+    if len(kinds := {frozenset((f.name, f.dataType.simpleString()) for f in schema) for schema in schemas}) > 1:
+        differing = sorted({name for name, _ in frozenset.union(*kinds) - frozenset.intersection(*kinds)})
+        raise Refused(f"The files in {directory} differ in {', '.join(differing)}; import them with import_mixed")
+    return select_rows(read_folder(spark, directory, schemas[0]), where)
 
 
 def read_subfolder(spark: SparkSession, subfolder: str) -> DataFrame:
@@ -68,7 +75,7 @@ def read_by_schema(spark: SparkSession, *directories: str) -> list[DataFrame]:
     """
     groups: dict[int, list[str]] = {}
     for directory in directories:
-        footers = _footers(spark, directory)
+        footers = _footers(_load(spark, directory, format="binaryFile"), directory).dropna()
         kinds = footers.select("schema").distinct().collect()
         for path, kind in [(directory, kinds[0].schema)] if len(kinds) == 1 else footers.toLocalIterator():
             groups.setdefault(kind, []).append(path)
@@ -114,38 +121,54 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mo
     return written.get["rows"]
 
 
-def _footers(spark: SparkSession, directory: str) -> DataFrame:
-    """Each ``file`` of a folder with a hash of its ``schema``; one that is not Parquet is left to the scan.
-
-    Arrow fetches just the footer. From a store that only Spark can reach, Spark has to read the file.
-    """
+def _load(spark: SparkSession, directory: str, **how: object) -> DataFrame:
     try:
-        files = spark.read.format("binaryFile").load(directory)
+        try:
+            return spark.read.load(directory, **how)
+        except AnalysisException:
+            Location(spark, directory).undo_cut_off_swap(SWAP_PATIENCE_SECONDS)
+            return spark.read.load(directory, **how)
     except AnalysisException as error:
         raise Refused(f"Cannot read {directory}: {first_line(error)}") from error
+
+
+def _footers(files: DataFrame, directory: str) -> DataFrame:
+    """Each listed ``file`` with a hash of its ``schema``. That is null if it is not Parquet, which is left to the scan.
+
+    Only footers are fetched: by the executors or, from a store that Arrow cannot reach, by the driver's threads.
+    """
+    spark = files.sparkSession
     try:
         arrow_path(str(Location(spark, directory)))
-        tail = F.lit(None).cast("binary")
     except (OSError, pa.ArrowException):
-        # The four bytes before the closing mark hold the footer's length, the lowest first.
-        length = "conv(concat_ws('', transform(sequence(5, 8), at -> hex(substring(content, -at, 1)))), 16, 10)"
-        tail = F.expr(f"substring(content, -least(try_cast({length} AS INT), length(content) - 8) - 8)")
-    described = files.select("path", tail.alias("tail")).mapInArrow(_with_schema_text, "file STRING, schema STRING")
-    return described.dropna().select("file", F.xxhash64("schema").alias("schema"))
+        paths = files.select("path").toArrow()["path"]
+        schemas = pa.array(in_parallel(partial(_schema_by_hadoop, spark), paths.to_pylist()), pa.string())
+        described = spark.createDataFrame(pa.table({"file": paths, "schema": schemas}))
+    else:
+        described = files.select("path").mapInArrow(_with_schema_text, "file STRING, schema STRING")
+    return described.select("file", F.when(F.isnotnull("schema"), F.xxhash64("schema")).alias("schema"))
 
 
 def _with_schema_text(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def described(file: str, tail: bytes | None) -> str | None:
-        system, path = (None, pa.BufferReader(b"PAR1" + tail)) if tail else arrow_path(file)
+    def described(file: str) -> str | None:
+        system, path = arrow_path(file)
         try:
             return repr(sorted((field.name, str(field.type)) for field in pq.read_schema(path, filesystem=system)))
         except pa.ArrowInvalid:
             return None
 
     for listing in listings:
-        schemas = map(described, listing["path"].to_pylist(), listing["tail"].to_pylist())
+        schemas = map(described, listing["path"].to_pylist())
         yield pa.record_batch({"file": listing["path"], "schema": pa.array(schemas, pa.string())})
 
 
-def _columns_in(spark: SparkSession, file: str) -> frozenset[tuple[str, str]]:
-    return frozenset(spark.read.parquet(file).dtypes)
+def _schema_by_hadoop(spark: SparkSession, file: str) -> str | None:
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(file)
+    try:
+        footer = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), path)
+    except Py4JJavaError as error:
+        if "is not a Parquet file" in str(error):
+            return None
+        raise
+    return hashlib.sha256(footer.getFileMetaData().getSchema().toString().encode()).hexdigest()

@@ -1,14 +1,18 @@
 """Tables behind a catalog or a connector, and what is passed on to them."""
 
 import json
+import math
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from tableferry import (
     CatalogTable,
+    ConnectorTable,
     DatabaseTable,
     MergedTable,
     Overwrite,
@@ -19,6 +23,7 @@ from tableferry import (
     read_folder,
     run_transfer,
 )
+from tableferry.jobs.transfer import import_rows
 from tableferry.queries import connectors
 from tableferry.queries.common import load
 from tableferry.queries.databases import connection_settings
@@ -182,3 +187,53 @@ def test_runs_through_a_connector_end_as_their_settings_say(spark, data_dir):
         "defaults": ("UPSERT", 50_000, 20_971_520, 100, True, count, merged, count, count),
         "tuned": ("BULK_UPSERT", 1000, 2**20, 100, True, count, merged, count, 1000),
     }
+
+
+def shaky_connector():
+    """Task 1 fails once after storing its rows. Task 3 fails for good, but not before the file `go` is there."""
+
+    class Writer(DataSourceWriter):
+        def __init__(self, folder):
+            self.folder = Path(folder)
+
+        def write(self, rows):
+            task, ids, deadline = TaskContext.get(), [row.id for row in rows], time.monotonic() + 90
+            while task.partitionId() == 3 and not (self.folder / "go").exists() and time.monotonic() < deadline:
+                time.sleep(0.05)
+            if task.partitionId() != 3:
+                (self.folder / f"{task.partitionId()}.json").write_text(json.dumps(ids))
+            if task.partitionId() == 3 or (task.partitionId(), task.attemptNumber()) == (1, 0):
+                raise OSError("The node is down")
+            return WriterCommitMessage()
+
+    class Shaky(DataSource):
+        def writer(self, schema, overwrite):
+            return Writer(self.options["url"])
+
+    return Shaky
+
+
+def test_running_count_and_total_follow_the_tasks_that_a_connector_has_finished(spark, tmp_path):
+    def watch(rows_so_far):
+        shown.append(rows_so_far)
+        if rows_so_far == 3000:
+            (tmp_path / "go").touch()
+
+    spark.dataSource.register(shaky_connector())
+    table, shown = ConnectorTable(spark, "Shaky", "rows", settings={"url": str(tmp_path)}), []
+    with pytest.raises(Exception, match="node is down") as raised:
+        import_rows(spark.range(0, 4000, numPartitions=4), table, watch=watch)
+    stored = sum(len(json.loads(file.read_text())) for file in tmp_path.glob("*.json"))
+    assert shown == [0, 1000, 2000, 3000] and raised.value.rows_written == stored == 3000
+
+
+def test_live_count_equals_the_stored_rows_after_a_failure_and_after_the_rerun(spark, data_dir):
+    runs, count = connectors.import_live_count(spark, data_dir).collect(), load(spark, data_dir, "source_rows").count()
+    portion = math.ceil(count / 4)
+    assert [run[:4] for run in runs] == [
+        (kind, name, count, name == "rerun") for kind in ("files", "connector") for name in ("broken", "rerun")
+    ]
+    for run in runs:
+        assert run.rows_written == run.table_rows == run.progress[-1] and run.progress[0] == 0
+        assert run.table_rows == count if run.succeeded else count - portion <= run.table_rows < count
+        assert all(0 < later - earlier <= portion for earlier, later in zip(run.progress, run.progress[1:]))
