@@ -170,8 +170,17 @@ def _is_altered(value: Column, source: T.DataType, converted: Column, target: T.
     if isinstance(target, T.DecimalType):
         finest = value.try_cast(T.DecimalType(38, 38 - target.precision + target.scale))
         return (finest != converted) | value.rlike(rf"\.\d{{{target.scale}}}\d*[1-9]\d*\s*$")
+    if isinstance(target, (T.FloatType, T.DoubleType)):
+        # The stored number, rounded to as many digits as the text has, must give those digits back.
+        layout = F.format_string("%%.%de", F.greatest(F.length(_digits(value)) - 1, F.lit(0)))
+        return _digits(F.printf(layout, converted.cast("double"))) != _digits(value)
     if isinstance(target, (T.TimestampType, T.TimestampNTZType)):
         return value.rlike(r"\.\d{6}\d*[1-9]")
     if isinstance(target, T.DateType):
         return ~value.try_cast("timestamp_ntz").eqNullSafe(converted.cast("timestamp_ntz"))
     return F.lit(False)
+
+
+def _digits(number: Column) -> Column:
+    """The significant digits of a number that is written as text."""
+    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
