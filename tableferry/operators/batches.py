@@ -30,7 +30,7 @@ from tableferry.operators.ordering import POSITION, with_positions
 from tableferry.operators.packing import block_entries, packed
 from tableferry.options import WriteOptions
 from tableferry.retry import retrying
-from tableferry.storage.scratch import Scratch
+from tableferry.storage.scratch import Scratch, Staged
 
 # One task sends about this many rows of a group; a longer group is split between tasks.
 SEGMENT_ROWS = 250_000
@@ -68,8 +68,15 @@ class StagingSink(Protocol):
         """Let the lane's batches, which have all arrived, take effect in ascending number. May be repeated."""
 
 
+def in_sending_order(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], scratch: Scratch, size: Column | None = None
+) -> Staged:
+    """The rows sorted and measured once, for :func:`send_batches` to send any number of times under any limits."""
+    return with_positions(_sized(rows, size), group_by, order_by, scratch, widest=F.max(SIZE))
+
+
 def send_batches(
-    rows: DataFrame,
+    rows: DataFrame | Staged,
     send: Sink,
     scratch: Scratch,
     group_by: Sequence[str] = (),
@@ -92,13 +99,13 @@ def send_batches(
     """
     if group_by and not order_by:
         raise Refused("Groups need an order, or their batches would differ from one try to the next")
-    size = row_bytes(rows.schema) if size is None else size
-    sized = rows.withColumn(SIZE, F.coalesce(size.cast("long"), F.lit(0)))
     if not order_by:
-        waves = [_one_segment_per_lane(sized.withColumn(LANE, F.spark_partition_id().cast("string")))]
+        waves = [_one_segment_per_lane(_sized(rows, size).withColumn(LANE, F.spark_partition_id().cast("string")))]
     else:
+        numbered = rows if isinstance(rows, Staged) else in_sending_order(rows, group_by, order_by, scratch, size)
+        rows = numbered.rows.drop(SIZE, POSITION)
         block_rows = max(1, segment_rows // options.max_rows) * options.max_rows
-        segments = _ordered_segments(sized, group_by, order_by, options, scratch, block_rows)
+        segments = _ordered_segments(numbered, group_by, options, scratch, block_rows)
         parts = [segments] if isinstance(send, StagingSink) else _by_depth(segments, block_rows, scratch)
         waves = (part.repartition(LANE, ROWS_BEFORE).sortWithinPartitions(LANE, POSITION) for part in parts)
 
@@ -126,19 +133,18 @@ def _by_depth(segments: DataFrame, block_rows: int, scratch: Scratch) -> Iterato
     return (staged.rows.where(f"_depth = {number}") for number in range((staged.measured["deepest"] or 0) + 1))
 
 
+def _sized(rows: DataFrame, size: Column | None) -> DataFrame:
+    size = row_bytes(rows.schema) if size is None else size
+    return rows.withColumn(SIZE, F.coalesce(size.cast("long"), F.lit(0)))
+
+
 def _ordered_segments(
-    sized: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence[str],
-    options: WriteOptions,
-    scratch: Scratch,
-    block_rows: int,
+    numbered: Staged, group_by: Sequence[str], options: WriteOptions, scratch: Scratch, block_rows: int
 ) -> DataFrame:
     """Rows with their place in their lane, in segments that are of bounded length and begin with a batch."""
     lane = F.lit("")
     if group_by:
         lane = F.to_json(F.struct(*columns(group_by)), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-    numbered = with_positions(sized, group_by, order_by, scratch, widest=F.max(SIZE))
     placed = numbered.rows.withColumn(LANE, lane)
     block = floor_div(F.col(POSITION), block_rows)
     if numbered.count <= block_rows or numbered.measured["widest"] * options.max_rows <= options.max_bytes:

@@ -9,18 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import TransientError
-from tableferry.functions.buckets import floor_div
 from tableferry.functions.columns import row_bytes
 from tableferry.jobs.sending import write_batches
-from tableferry.operators.batches import Batch, Sink
+from tableferry.operators.batches import Batch, Sink, in_sending_order
 from tableferry.operators.joins import join_with_nulls
-from tableferry.operators.ordering import POSITION, with_positions
 from tableferry.options import UNLIMITED_BYTES, WriteOptions
 from tableferry.queries.common import ROW_SIZE_SQL, labelled, load
 from tableferry.settings import Settings
-from tableferry.sources.folders import read_folder, write_folder
+from tableferry.sources.folders import read_folder
 from tableferry.sources.sinks import FolderSink
-from tableferry.storage.scratch import scratch_space, work_folder
+from tableferry.storage.scratch import Staged, scratch_space, work_folder
 
 
 def sink_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +55,11 @@ FROM (SELECT *, unnest([50000, 100]) AS max_rows FROM placed) GROUP BY ALL
 def write_batches_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each tenant's writes in order, under the default row limit and under a setting of 100."""
     rows, ledgers = load(spark, data_dir, "landing_rows"), {}
-    for overrides in ({}, {"batch.rows": "100"}):
-        options = replace(_options(data_dir, overrides), max_bytes=UNLIMITED_BYTES)
-        ledgers[options.max_rows] = _sent_by_tenant(rows, _new_sink(spark), "ver", options)
+    with scratch_space(spark) as scratch:
+        ordered = in_sending_order(rows, ["tenant_id"], ["ver"], scratch)
+        for overrides in ({}, {"batch.rows": "100"}):
+            options = replace(_options(data_dir, overrides), max_bytes=UNLIMITED_BYTES)
+            ledgers[options.max_rows] = _sent_by_tenant(spark, ordered, _new_sink(spark), "ver", options)
     shown = ["max_rows", "tenant_id", "batch_no", "row_count", "first_ver", "last_ver", "rows_so_far"]
     return labelled("max_rows", ledgers).select(*shown)
 
@@ -88,10 +88,11 @@ JOIN summed l ON l.lane = b.lane AND l.place = b.last_place
 def write_batches_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each tenant's writes in order, under the default size limit and under one of 16 KiB."""
     rows, ledgers = load(spark, data_dir, "landing_rows"), {}
-    for overrides in ({}, {"batch.sizelimit": "16384"}):
-        options = _options(data_dir, overrides)
-        sink = _new_sink(spark)
-        ledgers[options.max_bytes] = _sent_by_tenant(rows, sink, "ver", options, stored_size(rows))
+    with scratch_space(spark) as scratch:
+        ordered = in_sending_order(rows, ["tenant_id"], ["ver"], scratch, stored_size(rows))
+        for overrides in ({}, {"batch.sizelimit": "16384"}):
+            options = _options(data_dir, overrides)
+            ledgers[options.max_bytes] = _sent_by_tenant(spark, ordered, _new_sink(spark), "ver", options)
     shown = ["tenant_id", "batch_no", "row_count", "byte_count", "first_ver", "last_ver"]
     return labelled("max_bytes", ledgers).select(F.col("max_bytes").cast("long"), *shown)
 
@@ -116,14 +117,10 @@ def write_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows, sink = load(spark, data_dir, "source_rows"), _new_sink(spark)
     options = WriteOptions(max_bytes=UNLIMITED_BYTES, first_pause_seconds=0.001)
-    ledger = _sent_by_tenant(rows, _Unreliable(sink), "id", options)
-    with scratch_space(spark) as scratch:
-        places = with_positions(rows.select("tenant_id", "id"), ["tenant_id"], ["id"], scratch).rows
-        held = places.join(sink.read(spark, rows.schema, ["id"]).select("id"), "id")
-        batch_no = (floor_div(F.col(POSITION), options.max_rows) + 1).alias("batch_no")
-        stored = work_folder(spark)
-        write_folder(held.groupBy("tenant_id", batch_no).agg(F.count("id").alias("stored_rows")), stored)
-    return join_with_nulls(ledger, read_folder(spark, stored), ["tenant_id", "batch_no"], "left").select(
+    ledger = _sent_by_tenant(spark, rows, _Unreliable(sink), "id", options)
+    held = sink.read(spark, rows.select("tenant_id", "id").schema, ["id"], with_batch_no=True)
+    stored = held.groupBy("tenant_id", "batch_no").agg(F.count("id").alias("stored_rows"))
+    return join_with_nulls(ledger, stored, ["tenant_id", "batch_no"], "left").select(
         "tenant_id",
         "batch_no",
         "first_id",
@@ -158,8 +155,8 @@ def _options(data_dir: str, overrides: dict[str, str]) -> WriteOptions:
 
 
 def _sent_by_tenant(
-    rows: DataFrame, sink: Sink, order: str, options: WriteOptions, size: Column | None = None
+    spark: SparkSession, rows: DataFrame | Staged, sink: Sink, order: str, options: WriteOptions
 ) -> DataFrame:
-    ledger = work_folder(rows.sparkSession)
-    write_batches(rows, sink, ledger, ["tenant_id"], [order], options, size)
-    return read_folder(rows.sparkSession, ledger)
+    ledger = work_folder(spark)
+    write_batches(rows, sink, ledger, ["tenant_id"], [order], options)
+    return read_folder(spark, ledger)

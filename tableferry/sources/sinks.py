@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.functions.columns import columns
 from tableferry.operators.batches import Batch
 from tableferry.operators.upsert import COPIES, latest_per_key
 from tableferry.options import UpsertRule
@@ -43,15 +42,22 @@ class FolderSink:
         if not system.get_file_info(f"{folder}/{_folder_name(lane)}/{batches:012d}.parquet").is_file:
             system.move(f"{folder}/.{_folder_name(lane)}", f"{folder}/{_folder_name(lane)}")
 
-    def read(self, spark: SparkSession, schema: T.StructType, keys: Sequence[str] = ()) -> DataFrame:
-        """The rows that have taken effect. With ``keys``, a key holds the row that its lane sent last."""
+    def read(
+        self, spark: SparkSession, schema: T.StructType, keys: Sequence[str] = (), with_batch_no: bool = False
+    ) -> DataFrame:
+        """The rows that have taken effect, if wanted with the ``batch_no`` that brought them.
+
+        With ``keys``, a key holds the row that its lane sent last.
+        """
         Location(spark, self.directory).make_folder()
         rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.directory)
+        if with_batch_no:
+            rows = rows.withColumn("batch_no", F.substring_index("_metadata.file_name", ".", 1).cast("long"))
         if not keys:
             return rows
-        sent = F.struct("_metadata.file_path", "_metadata.row_index").alias("_sent")
         rule = UpsertRule(["_sent"], ignore=["_sent"], ties_are_copies=True)
-        return latest_per_key(rows.select(*columns(schema.names), sent), keys, rule).drop(COPIES)
+        sent = rows.withColumn("_sent", F.struct("_metadata.file_path", "_metadata.row_index"))
+        return latest_per_key(sent, keys, rule).drop(COPIES)
 
 
 def _folder_name(lane: str) -> str:
