@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import Refused
-from tableferry.operators.filters import Where, select_rows
+from tableferry.operators.filters import Where
 from tableferry.options import UpsertRule, WriteOptions
 from tableferry.progress import Progress, RowCounter, WriteReport, unreported
 from tableferry.settings import Settings
 from tableferry.sources.folders import read_uniform_folder, write_folder
+from tableferry.sources.key_order import key_ranges
 from tableferry.sources.table import RANGE_NO, Table
 from tableferry.storage.files import Location
 from tableferry.storage.ledger import Ledger
@@ -72,12 +73,13 @@ def export_resumable(
             raise Refused(f"A resumable export needs an empty folder, which {directory} is not")
         ledger.record(cuts=table.key_cuts(steps))
     plan, *finished = ledger.entries()
-    scans = table.range_scans(plan["cuts"])
-    for number in range(len(finished), len(scans))[:at_most]:
-        report = export_rows(select_rows(scans[number], where), f"{folder}/{RANGE_NO}={number}", options=options)
+    ranges = key_ranges(plan["cuts"])
+    for number in range(len(finished), len(ranges))[:at_most]:
+        rows = table.select_between(*ranges[number], where)
+        report = export_rows(rows, f"{folder}/{RANGE_NO}={number}", options=options)
         finished.append({"rows_written": report.rows_written})
         ledger.record(**finished[-1])
-    if len(finished) == len(scans):
+    if len(finished) == len(ranges):
         (folder / "_SUCCESS").write_text("")
     return WriteReport(directory, sum(entry["rows_written"] for entry in finished))
 
@@ -86,8 +88,8 @@ def export_snapshot(
     table: Table, directory: str, where: Where = None, options: WriteOptions = WriteOptions()
 ) -> WriteReport:
     """Export ``table`` as it was at one instant, although others go on writing to it."""
-    with table.snapshot() as rows:
-        return export_rows(select_rows(rows, where), directory, options=options)
+    with table.snapshot(where) as rows:
+        return export_rows(rows, directory, options=options)
 
 
 def import_rows(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -28,8 +27,6 @@ from tableferry.sources.key_order import Boundary, KeyOrder, key_ranges
 from tableferry.sources.table import RANGE_NO, Table, input_measures, path_levels, refuse_null_keys
 from tableferry.storage.scratch import Scratch, Staged, scratch_space
 
-log = logging.getLogger(__name__)
-
 # Databases cannot index text of unlimited length, which is what Spark creates by default. A new table's
 # text keys get this length, or that of its longest key.
 TEXT_KEY_LENGTH = 1024
@@ -73,25 +70,20 @@ class DatabaseTable(Table):
         are. Once the result has been written, ``fetched`` has the ``rows`` that the database handed over.
         """
         conditions = self._conditions(self.key_cuts(ranges or self._database.connections))
-        everything, scan = self._read(self._sql_name, conditions), self._database.read(self._sql_name, conditions)
-        narrowed = scan.where(safe_condition(select_rows(everything, where, scan), scan, self._kinds()))
-        # Counting also keeps Spark from merging the two filters, and concluding that the second has nothing to do.
-        counted = narrowed.observe(fetched or f"fetched-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
-        return select_rows(everything, where, with_exact_text(counted))
+        return self._selected(self._sql_name, conditions, where, fetched)
+
+    def select_between(self, start: Boundary | None, end: Boundary | None, where: Where) -> DataFrame:
+        """See :meth:`Table.select_between`. The range is cut again, so that all connections read a part of it."""
+        within = self._order().between(start, end)
+        parts = self._conditions(self._planner().cuts(self._database.connections, within))
+        return self._selected(self._sql_name, [f"{within} AND {part}" for part in parts], where)
 
     def key_cuts(self, ranges: int, by: Sequence[str] = ()) -> list[Boundary]:
         """See :meth:`Table.key_cuts`. The cuts follow the database's order of the columns ``by``, or else of the key.
 
         A table without a key is cut by all the columns that the database can compare, so equal rows stay together.
         """
-        kinds, declared, order = self._kinds(), self._declared_keys(), self._order(by)
-        if not order.columns:
-            log.warning("No column of %s can be compared, so it is read over one connection", self.name)
-            return []
-        first = [*by, *declared][:1]
-        is_indexed = bool(declared) and first == declared[:1] and kinds[declared[0]] == Kind.WHOLE_NUMBER
-        is_keyless = not (by or declared or self._given_keys)
-        return RangePlanner(self._database, self._sql_name, order, is_indexed, is_keyless).cuts(ranges)
+        return self._planner(by).cuts(ranges)
 
     def range_scans(self, cuts: Sequence[Boundary]) -> list[DataFrame]:
         return [self._read(self._sql_name, [condition]) for condition in self._conditions(cuts)]
@@ -151,7 +143,7 @@ class DatabaseTable(Table):
         return transaction()
 
     @contextmanager
-    def snapshot(self) -> Iterator[DataFrame]:
+    def snapshot(self, where: Where = None) -> Iterator[DataFrame]:
         """See :meth:`Table.snapshot`.
 
         Parallel connections each see the table at another instant. So the database first copies it
@@ -162,12 +154,18 @@ class DatabaseTable(Table):
         with self._database.temporary_table(self._side_table("snapshot"), f"AS {rows} WITH NO DATA") as copy:
             retrying(lambda _: self.execute(f"INSERT INTO {copy} {rows}", isolation="SERIALIZABLE"), WriteOptions())
             self._add_primary_key(copy, self._declared_keys())
-            yield self._read(copy, self._conditions(cuts))
+            yield self._selected(copy, self._conditions(cuts), where)
 
     def execute(self, *statements: str, isolation: str | None = None) -> int:
         """Run SQL statements in one transaction, and return the number of rows they changed."""
         return self._database.execute(*statements, isolation=isolation)
 
+    def _planner(self, by: Sequence[str] = ()) -> RangePlanner:
+        kinds, declared = self._kinds(), self._declared_keys()
+        is_indexed = bool(declared) and declared[0] == [*by, *declared][0] and kinds[declared[0]] == Kind.WHOLE_NUMBER
+        is_keyless = not (by or declared or self._given_keys)
+        return RangePlanner(self._database, self._sql_name, self._order(by), is_indexed, is_keyless)
+
     def _order(self, by: Sequence[str] = ()) -> KeyOrder:
         declared, quote = self._declared_keys(), self._database.column
         if by or declared or self._given_keys:
@@ -185,6 +183,15 @@ class DatabaseTable(Table):
     def _read(self, table: str, conditions: Sequence[str] = (EVERY_ROW,)) -> DataFrame:
         return with_exact_text(self._database.read(table, conditions))
 
+    def _selected(
+        self, table: str, conditions: Sequence[str], where: Where, fetched: Observation | None = None
+    ) -> DataFrame:
+        everything, scan = self._read(table, conditions), self._database.read(table, conditions)
+        narrowed = scan.where(safe_condition(select_rows(everything, where, scan), scan, self._kinds()))
+        # Counting also keeps Spark from merging the two filters, and concluding that the second has nothing to do.
+        counted = narrowed.observe(fetched or f"fetched-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
+        return select_rows(everything, where, with_exact_text(counted))
+
     def _outgoing(self, fitted: DataFrame, rule: UpsertRule) -> DataFrame:
         """The rows to write, with their ``COPIES``. Transactions that take their keys in one order rarely deadlock."""
         return one_row_per_key(fitted, self.keys, rule).sortWithinPartitions(*columns(self.keys))

@@ -8,6 +8,7 @@ number by index lookups, and the stripes are counted and sampled over parallel c
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from tableferry.sources.jdbc import EVERY_ROW, Database, Link
 from tableferry.sources.key_order import Boundary, KeyOrder
 from tableferry.threads import in_parallel
 
+log = logging.getLogger(__name__)
+
 STRIPES_PER_CONNECTION = 2
 
 
@@ -35,11 +38,16 @@ class RangePlanner:
     is_indexed: bool = False
     count_ties_once: bool = False
 
-    def cuts(self, ranges: int) -> list[Boundary]:
-        """Where all ranges but the first start. They are exact if the sample is the table, and else some 7% off."""
-        if ranges < 2:
+    def cuts(self, ranges: int, within: str = EVERY_ROW) -> list[Boundary]:
+        """Where all ranges but the first start, of the rows that meet the condition ``within``.
+
+        The cuts are exact if the sample is all of those rows, and else leave a range some 7% off its share.
+        """
+        if not self.order.columns:
+            log.warning("No column of %s can be compared, so it is read over one connection", self.table)
+        if ranges < 2 or not self.order.columns:
             return []
-        stripes, connections = self._stripes() if self.is_indexed else [EVERY_ROW], self.database.connections
+        stripes, connections = self._stripes(within) if self.is_indexed else [within], self.database.connections
         counts = in_parallel(self._count, stripes, connections)
         *starts, total = itertools.accumulate(counts, initial=0)
         ranks = sorted({total * number // ranges for number in range(ranges)} - {0})
@@ -53,13 +61,13 @@ class RangePlanner:
         found = itertools.chain.from_iterable(in_parallel(cuts_in, range(len(stripes)), connections))
         return [cut for cut, _ in itertools.groupby(found)]
 
-    def _stripes(self) -> list[str]:
+    def _stripes(self, within: str) -> list[str]:
         """The widest span of values is halved again and again. Each half shrinks to its rows, which skips gaps."""
         number = self.order.columns[0]
         with closing(Link(self.database)) as link:
 
             def extreme(which: str, where: str = EVERY_ROW) -> int | None:
-                return link.first_row(f"SELECT {which}({number}) FROM {self.table} WHERE {where}")[0]
+                return link.first_row(f"SELECT {which}({number}) FROM {self.table} WHERE {within} AND {where}")[0]
 
             spans = [(extreme("MIN"), extreme("MAX"))]
             if None in spans[0]:
@@ -72,7 +80,7 @@ class RangePlanner:
                     break
                 spans.remove(widest)
                 spans += [(low, inner[0]), (inner[1], high)]
-        return [f"{number} BETWEEN {low} AND {high}" for low, high in sorted(spans)]
+        return [f"{within} AND {number} BETWEEN {low} AND {high}" for low, high in sorted(spans)]
 
     def _count(self, stripe: str) -> int:
         return int(self.database.first_row(f"SELECT COUNT(*) FROM {self.table} WHERE {stripe}")[0])

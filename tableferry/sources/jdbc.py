@@ -16,7 +16,8 @@ from functools import cached_property
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.retry import is_transient
+from tableferry.options import WriteOptions
+from tableferry.retry import is_transient, retrying
 
 PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 EVERY_ROW = "1 = 1"
@@ -113,12 +114,13 @@ class Database:
 
     @contextmanager
     def temporary_table(self, name: str, definition: str) -> Iterator[str]:
-        """Create a table for the block."""
-        self.execute(f"CREATE TABLE {name} {definition}")
+        """Create a table for the block. Two writers that do so at once can deadlock on the catalog, and try again."""
+        patience = WriteOptions(retries=5)
+        retrying(lambda _: self.execute(f"CREATE TABLE {name} {definition}"), patience)
         try:
             yield name
         finally:
-            self.execute(f"DROP TABLE {name}")
+            retrying(lambda _: self.execute(f"DROP TABLE {name}"), patience)
 
     def connect(self):
         """A JDBC connection, opened just as Spark opens those of its tasks."""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tableferry.errors import Refused
 from tableferry.functions.columns import column, columns, row_bytes
+from tableferry.operators.filters import Where
 from tableferry.operators.key_filter import MOST_KEYS
 from tableferry.operators.upsert import COPIES, conform, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
@@ -78,10 +79,10 @@ class ParquetTable(Table):
         return [stored.where(condition).drop(PIECE) for condition in conditions]
 
     @contextmanager
-    def snapshot(self) -> Iterator[DataFrame]:
+    def snapshot(self, where: Where = None) -> Iterator[DataFrame]:
         """See :meth:`Table.snapshot`. Writers prepare their rows meanwhile and wait to apply them."""
         with self.exclusive():
-            yield self.read()
+            yield self.select(where)
 
     @contextmanager
     def exclusive(self) -> Iterator[Callable[[], None]]:

@@ -85,6 +85,11 @@ class Table(ABC):
         """The rows that pass a filter, of which the source applies what it can; read in so many ``ranges`` if given."""
         return select_rows(self.read() if ranges is None else self.read_ranges(ranges).drop(RANGE_NO), where)
 
+    def select_between(self, start: Boundary | None, end: Boundary | None, where: Where) -> DataFrame:
+        """:meth:`select` within one range of :meth:`key_cuts`; ``None`` is open."""
+        cuts = [cut for cut in (start, end) if cut is not None]
+        return select_rows(self.range_scans(cuts)[0 if start is None else 1], where)
+
     def key_cuts(self, ranges: int) -> list[Boundary]:
         """Where ranges of similar size start, however keys are bunched: whole keys, as values that JSON can hold."""
         return key_quantiles(self.read().select(*columns(self.keys)), ranges)
@@ -99,8 +104,8 @@ class Table(ABC):
         scans = self.range_scans(self.key_cuts(ranges))
         return union_all([scan.selectExpr("*", f"{number} AS {RANGE_NO}") for number, scan in enumerate(scans)])
 
-    def snapshot(self) -> AbstractContextManager[DataFrame]:
-        """The rows as of one instant, readable during the block whatever is written meanwhile."""
+    def snapshot(self, where: Where = None) -> AbstractContextManager[DataFrame]:
+        """The rows that pass a filter at one instant, readable during the block whatever is written meanwhile."""
         raise Refused(f"{self.name} cannot be read as of one instant")
 
     def exclusive(self) -> AbstractContextManager:

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tableferry import DatabaseTable, Filter, Refused, export_snapshot, export_table, read_folder, select_rows
+from tableferry import DatabaseTable, Filter, Ledger, Refused, export_snapshot, export_table, read_folder, select_rows
+from tableferry.jobs.transfer import export_resumable
 from tableferry.queries.common import load
 from tableferry.queries.databases import (
     ROWS_BY_TEXT_FILTER_SQL,
@@ -106,6 +107,16 @@ def test_an_equality_of_text_is_pushed_and_checked_again(spark, texts):
     assert values(rows, "short") == ["active"]
 
 
+def test_each_step_of_a_resumable_export_is_read_in_parallel_and_filtered_by_the_database(spark, texts, tmp_path):
+    (rows, table), ledger, text = texts, Ledger(spark, str(tmp_path / "ledger")), "short IN ('active', '')"
+    step = table.select_between(*table.key_cuts(3), text)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "numPartitions=4" in plan(step) and "*In(short" in plan(step)
+    totals = [export_resumable(table, str(tmp_path / "out"), ledger, 3, text, at_most=1).rows_written for _ in range(3)]
+    assert totals == [1, 3, 4]
+    assert bag(read_folder(spark, str(tmp_path / "out")).drop("range_no")) == bag(rows.where(text))
+
+
 def test_exports_by_text_filters_fetch_little_more_than_they_write(spark, data_dir):
     exported, source = filter_in_database(spark, data_dir), load(spark, data_dir, "source_rows")
     assert_matches_sql(exported.drop("rows_fetched"), data_dir, ROWS_BY_TEXT_FILTER_SQL)
