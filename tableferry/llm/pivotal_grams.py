@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.batches import code_points, steps
 from tableferry.operators.joins import lookup, union_all
-from tableferry.storage.scratch import Scratch
+from tableferry.storage.scratch import Scratch, Staged
 
 GRAM = 2
 PIVOTS = 2
@@ -32,6 +32,8 @@ SHORTEST_WORD = PREFIX + GRAM - 1
 PREFIX_WITH_TIES = PREFIX + GRAM
 # Bigrams are counted in this many slots. Those of Latin-1 have one each; others may share one, and so tie.
 SLOTS = 1 << 16
+# Up to this many crowded buckets, some 30 MB as a hash table, are broadcast, which spares shuffling all entries.
+MOST_BROADCAST_BUCKETS = 1_000_000
 
 
 def bigrams(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,11 +94,16 @@ def near_pairs(words: DataFrame, scratch: Scratch, bucket_size: int = 64) -> Dat
         # With a gap of one code point a bucket holds one word per letter at most, and all of them are near.
         sizes = keyed.where("stop - start > 1").groupBy("bucket").count()
         crowded = scratch.stage(sizes.where(F.col("count") > bucket_size).select("bucket"))
-        found.append(lookup(keyed, crowded.rows, ["bucket"], "left_anti", ["word"], crowded.count))
+        found.append(_joined(keyed, crowded, "left_anti"))
         if not crowded.count:
             return _verified(union_all(found))
-        in_crowds = lookup(keyed, crowded.rows, ["bucket"], "left_semi", ["word"], crowded.count)
-        entries = _halved(scratch.stage(in_crowds.drop("bucket")).rows)
+        entries = _halved(scratch.stage(_joined(keyed, crowded, "left_semi").drop("bucket")).rows)
+
+
+def _joined(entries: DataFrame, buckets: Staged, how: str) -> DataFrame:
+    if buckets.count <= MOST_BROADCAST_BUCKETS:
+        return entries.join(F.broadcast(buckets.rows), "bucket", how)
+    return lookup(entries, buckets.rows, ["bucket"], how, ["word"], buckets.count)
 
 
 def _frequencies(words: DataFrame) -> np.ndarray:
@@ -127,11 +134,14 @@ def _index(words: DataFrame, scratch: Scratch) -> DataFrame:
         return pa.concat_arrays([prefixes(batch[step].to_pylist(), frequencies) for step in steps(batch)])
 
     signed = scratch.stage(words.select("word", "n", prefix("word").alias("prefix"))).rows
-    grams = signed.selectExpr("word", "n", "prefix.last", "inline(prefix.grams)")
-    gaps = "stack(2, 0, position + shift, position + 2, length(word) + shift) AS (start, stop)"
+    first_pivot = "array_min(filter(prefix.grams, gram -> gram.pivot)).position AS first_pivot"
+    grams = signed.selectExpr("word", "n", "prefix", first_pivot).selectExpr("*", "inline(prefix.grams)")
+    # An edit lies before the second pivot or after the first, so a pivot need not answer for its other side.
+    before = "pivot AND position > first_pivot, 0, position + shift"
+    after = f"position = first_pivot, position + {GRAM}, length(word) + shift"
+    gaps = f"stack(2, {before}, {after}) AS (pivot, start, stop)"
     entries = grams.withColumn("shift", F.explode(F.lit([0, 1])))
-    entries = entries.selectExpr("word", "n", "last", "pivot", "length(word) + shift AS span", gaps)
-    return entries.where("start < stop")
+    return entries.selectExpr("word", "n", "prefix.last", "length(word) + shift AS span", gaps).where("start < stop")
 
 
 def _halved(entries: DataFrame) -> DataFrame:
@@ -142,10 +152,11 @@ def _halved(entries: DataFrame) -> DataFrame:
 
 def _verified(entries: DataFrame) -> DataFrame:
     """Join pivots with the prefixes that end no earlier than their own, and check the edit distance."""
-    # A bigram that is no pivot reaches no prefix. Saying so in place of a filter lets both sides share a shuffle.
-    reach = F.when(F.col("pivot"), F.col("last")).otherwise(SLOTS).alias("reach")
-    entries = entries.select("bucket", "word", "n", "last", reach)
+    # Both sides share one shuffle as long as Spark can neither filter them nor prune their columns differently.
+    # So the pivot mark travels in the sign of the rank, and no column can be null.
+    rank = "coalesce(if(pivot, last, ~last), 0) AS rank"
+    entries = entries.selectExpr("bucket", "coalesce(word, '') AS word", "n", rank)
     met = entries.alias("a").hint("merge").join(entries.alias("b"), "bucket")
-    in_turn = "a.reach < b.last OR a.reach = b.last AND a.word < b.word"
-    pairs = met.where(f"({in_turn}) AND levenshtein(a.word, b.word, 1) = 1")
+    in_turn = f"(if(a.rank < 0, {SLOTS}, a.rank), a.word) < (greatest(b.rank, ~b.rank), b.word)"
+    pairs = met.where(f"{in_turn} AND levenshtein(a.word, b.word, 1) = 1")
     return pairs.selectExpr("a.word", "a.n", "b.word AS other", "b.n AS other_n").distinct()

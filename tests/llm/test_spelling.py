@@ -16,7 +16,7 @@ from tableferry.llm.pivotal_grams import SLOTS, choose_pivots, near_pairs, prefi
 from tableferry.llm.spelling import SpellingVariants
 from tableferry.storage.scratch import scratch_space
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import bag, frame
+from tests.support import bag, frame, plan
 
 
 def are_near(left, right):
@@ -58,31 +58,32 @@ def test_pivots_are_the_lightest_disjoint_bigrams(grams, count):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text("ab", min_size=5, max_size=14), st.integers(0, 13), st.sampled_from(["", "a", "b", "c"]), st.integers(0, 9))
+@given(st.text("ab", min_size=5, max_size=14), st.integers(0, 13), st.text("abc", max_size=1), st.integers(0, 9))
 def test_a_pivot_lies_in_the_prefix_of_a_near_word_even_if_bigrams_repeat(word, at, letter, seed):
     other = word[:at] + letter + word[at + 1 :]
     signed = prefixes([word, other], np.random.default_rng(seed).integers(0, 3, SLOTS)).to_pylist()
     for (one, a), (two, b) in itertools.permutations(zip((word, other), signed)):
         pivots = [gram["position"] for gram in a["grams"] if gram["pivot"]]
-        shared = [
-            (mine, gram["position"])
-            for mine, gram in itertools.product(pivots, b["grams"])
-            if gram["position"] - mine in (0, len(two) - len(one)) and two.startswith(one[mine : mine + 2], gram["position"])
-        ]
+        places = itertools.product(pivots, [gram["position"] for gram in b["grams"]])
+        aligned = [(mine, theirs) for mine, theirs in places if theirs - mine in (0, len(two) - len(one))]
+        shared = any(two.startswith(one[mine : mine + 2], theirs) for mine, theirs in aligned)
         assert len(pivots) == 2 and (shared or a["last"] > b["last"])
 
 
-def test_crowded_buckets_are_split_and_no_pair_is_lost(spark, monkeypatch, either_join):
+@pytest.mark.parametrize("most_broadcast", [0, 10_000])
+def test_crowded_buckets_are_split_and_no_pair_is_lost(spark, monkeypatch, no_broadcast, most_broadcast):
     def note_largest_bucket(entries):
         largest.append(entries.groupBy("bucket").count().agg({"count": "max"}).first()[0])
         return verified(entries)
 
     noise, verified, largest = random.Random(0), pivotal_grams._verified, []
     monkeypatch.setattr(pivotal_grams, "_verified", note_largest_bucket)
+    monkeypatch.setattr(pivotal_grams, "MOST_BROADCAST_BUCKETS", most_broadcast)
     words = sorted({"".join(noise.choices("abc", k=noise.randint(4, 7))) for _ in range(1200)})
     with scratch_space(spark) as scratch:
         pairs = near_pairs(frame(spark, "word STRING, n LONG", [(word, 1) for word in words]), scratch, bucket_size=16)
-        found = bag(sorted(row) for row in pairs.select("word", "other").collect())
+        found = bag(sorted([row.word, row.other]) for row in pairs.collect())
+        assert "ReusedExchange [bucket" in plan(pairs)
     assert found == bag(pair for pair in itertools.combinations(words, 2) if are_near(*pair))
     assert largest[0] <= 32
 
@@ -100,7 +101,8 @@ def test_forms_chain_to_a_root_and_ties_go_to_the_smaller_word(spark):
 
 def test_odd_documents_match_brute_force(spark):
     long = "a" * 50_000
-    texts = [prose(random.Random(2), 3000), f"{long} {long} {long}b {long}B", "ÄRGERLICH Ärgerlich ärgerlich×ärgerlich"]
+    texts = [prose(random.Random(2), 3000), f"{long} {long} {long}b {long}B"]
+    texts.append("ÄRGERLICH Ärgerlich ärgerlich×ärgerlich")
     rows = [*odd_rows(2_000), *((number, text, "aa", "one") for number, text in enumerate(texts))]
     expected = brute_force(word for row in rows for word in runs(row[1]))
     assert bag(SpellingVariants().of_documents(documents(spark, rows))) == bag(expected)
