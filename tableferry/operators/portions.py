@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tableferry.storage.scratch import Scratch, Staged
 
+# A portion falls short of its size by less than one of its files.
+FILES_PER_PORTION = 8
+
 
 def in_portions(
     staged: Staged, order: Sequence[Column], most_rows: int, scratch: Scratch, **sums: Column
@@ -24,7 +27,8 @@ def in_portions(
         return
     rows = staged.rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else staged.rows
     rows = rows.withColumn("_serial", F.monotonically_increasing_id())
-    folder, reader = scratch.stage_files(rows, most_rows), rows.sparkSession.read.schema(rows.schema)
+    folder = scratch.stage_files(rows, max(most_rows // FILES_PER_PORTION, 1))
+    reader = rows.sparkSession.read.schema(rows.schema)
     totals = [total.alias(name) for name, total in {"_count": F.count(F.lit(1)), **sums}.items()]
     files = reader.parquet(folder).groupBy("_metadata.file_name").agg(F.min("_serial").alias("_first"), *totals)
 
