@@ -7,10 +7,15 @@ the ordered thresholds.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 MIN_GAP = 1e-3
+# A feature joins the fit while a unit of its weight would gain more than this share of the penalty.
+TOLERANCE = 0.02
+# How many features join at a time.
+NEWCOMERS = 100
 
 
 @dataclass(frozen=True)
@@ -28,6 +33,12 @@ class SparseRows:
     def transposed_times(self, residuals: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * residuals[self.rows], self.shape[1])
 
+    def only(self, chosen: np.ndarray) -> SparseRows:
+        """The columns that the mask marks."""
+        kept, numbers = chosen[self.columns], np.cumsum(chosen) - 1
+        shape = self.shape[0], int(chosen.sum())
+        return SparseRows(self.rows[kept], numbers[self.columns[kept]], self.values[kept], shape)
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
@@ -38,29 +49,50 @@ def fit_ordinal(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights, none negative, and ascending thresholds for grades 0, 1, ... that all occur.
 
-    The penalised likelihood is maximised by accelerated projected gradient steps. Each parameter's step is
-    scaled by its curvature, and all are halved while they overshoot.
+    The penalty leaves most weights at zero. So the fit starts without features, and takes in those whose weights
+    would gain most by rising, until none is left that would gain.
     """
+    width, below = features.shape[1], np.cumsum(np.bincount(grades))[:-1] / len(grades)
+    point = np.concatenate([np.zeros(width), np.log(below / (1 - below))])
+    is_fitted = np.arange(len(point)) >= width
+    while True:
+        slopes = _loss_and_gradient(features, grades, penalty, point)[1]
+        gaining = np.flatnonzero(~is_fitted & (slopes < -TOLERANCE * penalty))
+        if not len(gaining):
+            return point[:width], point[width:]
+        is_fitted[gaining[np.argsort(slopes[gaining], kind="stable")[:NEWCOMERS]]] = True
+        point[is_fitted] = _minimised(features.only(is_fitted[:width]), grades, penalty, point[is_fitted], max_steps)
+
+
+def _loss_and_gradient(
+    features: SparseRows, grades: np.ndarray, penalty: float, point: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The penalised negative log likelihood at ``point``, which is the weights followed by the thresholds."""
+    width = features.shape[1]
+    scores, edges = features.times(point[:width]), np.concatenate([[-np.inf], point[width:], [np.inf]])
+    upper, lower = edges[grades + 1] - scores, edges[grades] - scores
+    # sigmoid(upper) - sigmoid(lower) as a product, which neither cancels nor underflows.
+    between = -np.expm1(lower - upper)
+    loss = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(between))
+    by_upper, by_lower = -sigmoid(-upper) - (1 / between - 1), sigmoid(lower) + (1 / between - 1)
+    by_edge = np.bincount(grades, by_upper)[:-1] + np.bincount(grades, by_lower)[1:]
+    gradient = np.concatenate([penalty - features.transposed_times(by_upper + by_lower), by_edge])
+    return loss + penalty * point[:width].sum(), gradient
+
+
+def _minimised(
+    features: SparseRows, grades: np.ndarray, penalty: float, start: np.ndarray, max_steps: int
+) -> np.ndarray:
+    """Accelerated projected gradient steps, scaled by each parameter's curvature and halved while they overshoot."""
     width, counts = features.shape[1], np.bincount(grades)
-    below = np.cumsum(counts)[:-1] / len(grades)
-    gaps = MIN_GAP * np.arange(len(below))
-
-    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores, edges = features.times(point[:width]), np.concatenate([[-np.inf], point[width:], [np.inf]])
-        upper, lower = edges[grades + 1] - scores, edges[grades] - scores
-        # sigmoid(upper) - sigmoid(lower) as a product, which neither cancels nor underflows.
-        between = -np.expm1(lower - upper)
-        loss = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(between))
-        by_upper, by_lower = -sigmoid(-upper) - (1 / between - 1), sigmoid(lower) + (1 / between - 1)
-        by_edge = np.bincount(grades, by_upper, len(counts))[:-1] + np.bincount(grades, by_lower, len(counts))[1:]
-        gradient = np.concatenate([penalty - features.transposed_times(by_upper + by_lower), by_edge])
-        return loss + penalty * point[:width].sum(), gradient
+    gaps = MIN_GAP * np.arange(len(counts) - 1)
+    loss_and_gradient = partial(_loss_and_gradient, features, grades, penalty)
 
     def allowed(point: np.ndarray) -> np.ndarray:
         return np.concatenate([point[:width].clip(0), np.maximum.accumulate(point[width:] - gaps) + gaps])
 
     curvature = 1 + np.concatenate([np.bincount(features.columns, features.values**2, width), counts[:-1] + counts[1:]])
-    best = ahead = np.concatenate([np.zeros(width), np.log(below / (1 - below))])
+    best = ahead = start
     least, size, run = np.inf, 1.0, 0
     for _ in range(max_steps):
         loss, gradient = loss_and_gradient(ahead)
@@ -70,11 +102,11 @@ def fit_ordinal(
             if reached <= loss + gradient @ change + (curvature * change) @ change / (2 * size) + 1e-9:
                 break
             size /= 2
-        if reached > least - 1e-9:
+        if reached > least * (1 - 1e-6):
             if not run:
                 break
             ahead, run = best, 0
             continue
         run += 1
         best, ahead, least, size = moved, allowed(moved + (moved - best) * run / (run + 3)), reached, size * 1.1
-    return best[:width], best[width:]
+    return best
