@@ -43,7 +43,8 @@ def test_selection_matches_a_brute_force_scorer(seed):
     noise = random.Random(seed)
     paths = [tuple(noise.choices("xyz", k=noise.randint(1, 5))) for _ in range(12)]
     blocks = [(noise.choice(paths), LONG[: noise.choice([5, 20, 60, 240])] + "x" * number) for number in range(25)]
-    page = "".join("".join(f'<div class="{name}">' for name in path) + text + "</div>" * len(path) for path, text in blocks)
+    opening = '<div class="{}">'.format
+    page = "".join("".join(map(opening, path)) + text + "</div>" * len(path) for path, text in blocks)
     scores = scored_plainly([(path, text.strip()) for path, text in blocks])
     assert extract(page).split("\n") == [text.strip() for path, text in blocks if scores[path] > 0.35]
 
@@ -53,7 +54,8 @@ def test_selection_matches_a_brute_force_scorer(seed):
     ['div class="content-sidebar-wrap"', 'div class="widget Blog"', 'article class="post comments-open"', "form"],
 )
 def test_text_outweighs_the_name_of_a_wrapper(wrapper):
-    inside = f'<div><p>{LONG}<p>Short.</div><div class="sidebar"><p>{LONG} More.</div><div id="comments">{COMMENTS}</div>'
+    inside = f'<div><p>{LONG}<p>Short.</div><div class="sidebar"><p>{LONG} More.</div>'
+    inside += f'<div id="comments">{COMMENTS}</div>'
     page = f"<body><nav>{LINKS}</nav><{wrapper}>{inside}</{wrapper.split()[0]}><div>All rights reserved.</div>"
     assert extract(page) == f"{LONG}\nShort."
 
@@ -66,7 +68,8 @@ def test_ids_neither_split_paths_nor_veto_sections():
 
 
 def test_a_heading_shares_in_the_block_that_follows_it():
-    page = f'<div><h1>Ferries</h1><div class="share">Share</div><div class="x"><p>{LONG}</div><h2>More</h2>{LINKS}</div>'
+    page = f'<div><h1>Ferries</h1><div class="share">Share</div><div class="x"><p>{LONG}</div>'
+    page += f"<h2>More</h2>{LINKS}</div>"
     assert extract(page) == f"Ferries\n{LONG}"
 
 

@@ -24,10 +24,9 @@ def docs(spark, data_dir):
     return by_id(queries.table(spark, data_dir, "documents").fillna("", "text"))
 
 
-@pytest.fixture(scope="module")
-def without_held_out_labels(spark, data_dir, tmp_path_factory):
-    documents, labels = (queries.table(spark, data_dir, name) for name in ("documents", "labels"))
-    return write_tables(tmp_path_factory.mktemp("training"), documents=documents, labels=labels.where(f"NOT {HELD_OUT}"))
+def share_of(verdict, found, given):
+    both = found.alias("found").join(given.alias("given"), "doc_id")
+    return both.agg(F.avg(F.expr(verdict).cast("int"))).first()[0]
 
 
 def test_exact_duplicates_match_sql(spark, data_dir):
@@ -94,7 +93,20 @@ def test_recurring_lines_only_take_whole_lines_away(spark, data_dir, docs):
         (queries.perplexity_filter, "labels", "kept = (quality = 1)", 0.9),
     ],
 )
-def test_verdicts_agree_with_held_out_labels(spark, data_dir, without_held_out_labels, query, table, verdict, agreement):
-    given = queries.table(spark, data_dir, table).where(HELD_OUT).alias("given")
-    both = query(spark, without_held_out_labels).alias("found").join(given, "doc_id")
-    assert both.agg(F.avg(F.expr(verdict).cast("int"))).first()[0] >= agreement
+def test_verdicts_agree_with_the_sample_tables(spark, data_dir, query, table, verdict, agreement):
+    assert share_of(verdict, query(spark, data_dir), queries.table(spark, data_dir, table)) >= agreement
+
+
+@pytest.mark.parametrize(
+    "query, verdict, agreement",
+    [
+        (queries.toxicity_severity, "found.toxic = (given.toxic = 1)", 0.98),
+        (queries.perplexity_filter, "kept = (quality = 1)", 0.9),
+    ],
+)
+def test_verdicts_agree_with_held_out_labels(spark, tmp_path, query, verdict, agreement):
+    """This takes the largest sample, as the others have too few toxic texts to show a model every insult."""
+    largest = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents, labels = (queries.table(spark, largest, name) for name in ("documents", "labels"))
+    training = write_tables(tmp_path, documents=documents, labels=labels.where(f"NOT {HELD_OUT}"))
+    assert share_of(verdict, query(spark, training), labels.where(HELD_OUT)) >= agreement

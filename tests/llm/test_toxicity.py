@@ -55,7 +55,8 @@ def all_stems(text):
 @pytest.mark.parametrize("window", [1, 7, 1 << 16])
 def test_stem_counts_match_brute_force_wherever_the_windows_end(monkeypatch, window):
     monkeypatch.setattr(toxicity, "WINDOW", window)
-    texts = ["vexxy, VEXX!", "", "a Donaudampfschiffvexx 12", "他们说这个句子很长而且没有空格", prose(random.Random(0), 50)]
+    texts = ["vexxy, VEXX!", "", "a Donaudampfschiffvexx 12", prose(random.Random(0), 50)]
+    texts.append("他们说这个句子很长而且没有空格")
     counts = stem_counts(texts, all_stems(" ".join(texts)))
     dense = np.zeros(counts.shape, int)
     dense[counts.rows, counts.columns] = np.expm1(counts.values).round()

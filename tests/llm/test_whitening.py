@@ -75,7 +75,7 @@ def test_unusable_vectors_are_passed_over_and_a_constant_dimension_is_left_out(s
     bad = [None, [], [1.0, None, 2.0], [1.0, math.nan, 2.0], [math.inf, 1.0, 2.0], [1.0, -math.inf, 2.0], [5.0] * 9000]
     rows = vectors(spark, [*bad, *good], partitions=1)
     fitted = fit_whitening(rows, components=8)
-    found = [row["whitened"] for row in records(rows.select("vec_id", fitted.whiten().alias("whitened")).orderBy("vec_id"))]
+    found = [whitened for _, whitened in rows.select("vec_id", fitted.whiten()).orderBy("vec_id").collect()]
     assert found[: len(bad)] == [None] * len(bad) and fitted.explained == pytest.approx([0.5, 0.5])
     assert np.cov(np.array(found[len(bad) :]).T, bias=True) == pytest.approx(np.eye(2))
 
