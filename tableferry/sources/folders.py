@@ -47,9 +47,10 @@ def read_uniform_folder(spark: SparkSession, directory: str, where: Where = None
     in a sub-folder that the filter rules out.
     """
     files = _load(spark, directory, format="binaryFile")
-    if len(files._jdf.inputFiles()) < 2:
+    folder_columns = files.drop(*FILE_COLUMNS).columns
+    if not folder_columns and len(files._jdf.inputFiles()) < 2:
         return select_rows(read_folder(spark, directory), where)
-    files = surviving_files(files, files.drop(*FILE_COLUMNS).columns, as_filter(where))
+    files = surviving_files(files, folder_columns, as_filter(where))
     samples = dict(_footers(files, directory).groupBy("schema").agg(F.min("file")).collect())
     if not samples:
         return None

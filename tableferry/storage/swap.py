@@ -61,5 +61,10 @@ def settle_swaps(folder: Location) -> None:
 
 
 def _move(source: Location, target: Location) -> None:
-    if source.exists():
+    """Safe to repeat, also on an object store, where a move that was cut off leaves the file in both places."""
+    if not source.exists():
+        return
+    if target.exists():
+        source.set_aside()
+    else:
         source.move_to(target)
