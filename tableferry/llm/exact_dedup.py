@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.functions.columns import column
+from tableferry.functions.columns import column, row_bytes
 from tableferry.llm.frames import stored, text_of
-from tableferry.operators.joins import is_broadcastable, lookup
+from tableferry.operators.joins import lookup
+from tableferry.operators.key_filter import KeyFilter
 from tableferry.storage.files import Location
 from tableferry.storage.scratch import Scratch, scratch_space
 from tableferry.streaming.base import Run, read_inbox
@@ -27,6 +28,7 @@ from tableferry.streaming.base import Run, read_inbox
 IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 # With up to this many files to fetch from, the scan skips all others.
 MAX_NAMED_FILES = 10_000
+FIRST_HOLDER_COLUMNS = {"doc_id": "first_id", "place": "first_place", "text": "first_text"}
 
 
 def normalised(text: Column) -> Column:
@@ -58,10 +60,10 @@ class ExactDeduplicator:
         """Work off the files that are new, and end; or look for more at the interval ``every``."""
         stream = read_inbox(self.spark, self._pattern, self.schema, self.max_bytes_per_batch)
         row = F.struct(F.current_timestamp().alias("seen"), column(self.id_column).alias("doc_id"), _place())
-        rows = stream.select(self.digest(normalised(text_of(self.text_column))).alias("digest"), row.alias("row"))
-        # Tasks aggregate before the shuffle, so no digest is hot. The arrivals themselves pass by the state.
-        holders = rows.groupBy("digest").agg(F.min("row").alias("row")).withColumn("is_holder", F.lit(True))
-        updates = holders.union(rows.withColumn("is_holder", F.lit(False)))
+        digest = self.digest(normalised(text_of(self.text_column))).alias("digest")
+        # Tasks aggregate before the shuffle, so no digest is hot. The list of arrivals passes by the state.
+        holders = stream.select(digest, row.alias("row")).groupBy("digest").agg(F.min("row").alias("row"))
+        updates = holders.union(stream.select(F.lit(None).alias("digest"), row.alias("row")))
         writer = updates.writeStream.outputMode("update").foreachBatch(self._record)
         return Run(f"{self.folder}/state", every).start(self.spark, writer)
 
@@ -103,38 +105,40 @@ class ExactDeduplicator:
         """Write down for each arrival which document it repeats. A batch that is replayed replaces its entry."""
         spark = updates.sparkSession
         with scratch_space(spark) as scratch:
-            changed = scratch.stage(updates)
-            arrivals = changed.rows.where("NOT is_holder").select("row.doc_id", "row.place", "digest")
-            holders = changed.rows.where("is_holder").select(
-                "digest", F.col("row.doc_id").alias("first_id"), F.col("row.place").alias("first_place")
-            )
-            matched = scratch.stage(lookup(arrivals, holders, ["digest"], "inner", ["place"], changed.count)).rows
-            is_hit = F.col("place") != F.col("first_place")
-            verdicts = self._compared(matched.where(is_hit), scratch)
-            verdicts = verdicts.unionByName(matched.where(~is_hit).withColumn("variant", F.lit("")))
+            changed = scratch.stage(updates).rows.select("row.doc_id", "row.place", "digest")
+            holders, arrivals = changed.where("digest IS NOT NULL"), changed.where("digest IS NULL").drop("digest")
+            # An arrival that is not itself the first holder of a digest is a hit.
+            met = scratch.stage(arrivals.join(holders.drop("doc_id").hint("merge"), "place", "left")).rows
+            own = {"first_id": F.col("doc_id"), "first_place": F.col("place"), "variant": F.lit("")}
+            verdicts = self._compared(met.where("digest IS NULL").drop("digest"), holders, scratch)
+            verdicts = verdicts.unionByName(met.where("digest IS NOT NULL").withColumns(own))
             with Location(spark, f"{self.folder}/ledger/batch-{batch_id}").replacement() as entry:
                 verdicts.write.parquet(str(entry))
 
-    def _compared(self, hits: DataFrame, scratch: Scratch) -> DataFrame:
-        """The hits with ``variant``: empty if the bytes are those of the first holder, and else the text itself."""
-        places = hits.selectExpr("stack(2, place, false, first_place, true) AS (place, is_first)")
-        places = scratch.stage(places.distinct())
-        files = [row.file for row in places.rows.select("place.file").distinct().limit(MAX_NAMED_FILES + 1).collect()]
-        source = hits.sparkSession.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self._pattern)
+    def _compared(self, hits: DataFrame, holders: DataFrame, scratch: Scratch) -> DataFrame:
+        """The hits with their first holder, and ``variant``: empty if the bytes are its, and else the text itself."""
+        copies = self._with_texts(hits, scratch).withColumn("digest", self.digest(F.col("text")))
+        firsts = holders.join(copies.select("digest").distinct().hint("merge"), "digest", "left_semi")
+        firsts = self._with_texts(firsts, scratch).withColumnsRenamed(FIRST_HOLDER_COLUMNS)
+        same = F.col("text").cast("binary") == F.col("first_text").cast("binary")
+        variant = F.when(same, "").otherwise(F.concat(F.lit("="), "text"))
+        pairs = lookup(copies, firsts, ["digest"], "inner", ["place"])
+        return pairs.withColumn("variant", variant).drop("text", "first_text")
+
+    def _with_texts(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """The rows with the normalised ``text`` at their ``place``. Few of the other texts reach the join."""
+        wanted = scratch.stage(rows, size=F.sum(row_bytes([rows.schema["place"]])))
+        files = [row.file for row in wanted.rows.select("place.file").distinct().limit(MAX_NAMED_FILES + 1).collect()]
+        source = rows.sparkSession.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self._pattern)
         located = source.select(_place(), text_of(self.text_column).alias("text"))
         if len(files) <= MAX_NAMED_FILES:
             located = located.where(F.col("place.file").isin(files))
-        wanted = places.rows.hint("broadcast" if is_broadcastable(places.rows, places.count) else "merge")
-        fetched = scratch.stage(located.join(wanted, "place").withColumn("text", normalised(F.col("text"))))
-        if fetched.count != places.count:
-            raise FileNotFoundError(f"{places.count - fetched.count} earlier documents are no longer in {self.source}")
-
-        # Copies compress to almost nothing, so Spark must not choose a broadcast by the size of their files.
-        copies = hits.join(fetched.rows.where("NOT is_first").hint("merge"), "place")
-        firsts = fetched.rows.where("is_first").selectExpr("place AS first_place", "text AS first_text")
-        pairs = lookup(copies, firsts, ["first_place"], "inner", ["place"])
-        same = F.col("text").cast("binary") == F.col("first_text").cast("binary")
-        return pairs.select(*hits.columns, F.when(same, "").otherwise(F.concat(F.lit("="), "text")).alias("variant"))
+        places = KeyFilter.of(wanted.rows, ["place"], wanted.count, wanted.measured["size"] or 0, scratch)
+        fetched = places.suspects(located).join(wanted.rows.hint("merge"), "place")
+        fetched = scratch.stage(fetched.withColumn("text", normalised(F.col("text"))))
+        if fetched.count != wanted.count:
+            raise FileNotFoundError(f"{wanted.count - fetched.count} documents are no longer in {self.source}")
+        return fetched.rows
 
 
 def _place() -> Column:

@@ -45,8 +45,8 @@ def test_state_outlives_a_restart_and_a_later_smaller_id_takes_over(deliver):
 
 
 def test_long_copies_that_compress_to_nothing_are_not_broadcast(deliver, monkeypatch):
-    def note_the_plan(job, hits, scratch):
-        verdicts = compared(job, hits, scratch)
+    def note_the_plan(*arguments):
+        verdicts = compared(*arguments)
         plans.append(plan(verdicts))
         return verdicts
 
@@ -54,7 +54,8 @@ def test_long_copies_that_compress_to_nothing_are_not_broadcast(deliver, monkeyp
     monkeypatch.setattr(ExactDeduplicator, "_compared", note_the_plan)
     rows = [(number, "word " * 10_000, None, None) for number in range(400)]
     assert bag(deliver(rows)[0]) == bag(grouped_plainly(rows))
-    assert re.findall(r"BroadcastHashJoin \[(\w+)", plans[0]) == ["first_place"]
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plans[0]) == ["digest"]
+    assert "first_text" in plans[0].partition("BroadcastExchange")[2]
 
 
 def test_colliding_digests_drop_no_document(deliver, no_broadcast):
