@@ -28,18 +28,6 @@ FILE = "_file"
 MOST_PART_FILLED_FILES = 16
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """How many incoming rows were ``let_in``, and the ``pieces`` that may have grown.
-
-    If all the files of those were written anew, ``rows_in_pieces`` is what they hold together.
-    """
-
-    let_in: int
-    pieces: Collection[int] = ()
-    rows_in_pieces: int | None = None
-
-
 @dataclass(frozen=True)
 class Change:
     """``incoming`` rows, one per key and each with its piece, for the ``touched`` pieces of a table that is held."""
@@ -50,19 +38,19 @@ class Change:
     options: WriteOptions
     scratch: Scratch
 
-    def apply(self, rule: UpsertRule) -> Outcome:
-        """Store the rows that ``rule`` lets in, all or none. A whole row with 0 ``COPIES`` deletes its key."""
+    def apply(self, rule: UpsertRule) -> int:
+        """Store the rows that ``rule`` lets in, all or none, and count them. One with 0 ``COPIES`` deletes its key."""
         rows, layout = self.incoming.rows, self.pieces.layout
         key_filter = self._filter_of(rows, self.incoming.count)
         stored = self.pieces.read(self.touched).select(*columns(layout.schema.names), file_of_row().alias(FILE))
         suspects = key_filter.suspects(stored)
         if rule.overwrite == Overwrite.ALWAYS and set(layout.schema.names) <= set(rows.columns):
-            return self._rewrite(self._files_hit(suspects), rows, key_filter)
+            return self._rewrite(self._files_hit(suspects, key_filter), rows, key_filter)
 
         # An accepted row takes the columns that it lacks from the stored one, and so also that row's file.
         accepted = self.scratch.stage(accepted_rows(rows, suspects, layout.keys, rule), files=F.collect_set(FILE))
         if not accepted.count:
-            return Outcome(0)
+            return 0
         if accepted.count < self.incoming.count:
             key_filter = self._filter_of(accepted.rows, accepted.count)
         return self._rewrite(accepted.measured["files"], accepted.rows.drop(FILE), key_filter)
@@ -74,16 +62,17 @@ class Change:
     def _filter_of(self, rows: DataFrame, count: int) -> KeyFilter:
         return KeyFilter.of(rows, self.pieces.layout.keys, count, self.incoming.measured["key_bytes"], self.scratch)
 
-    def _files_hit(self, suspects: DataFrame) -> list[str]:
+    def _files_hit(self, suspects: DataFrame, key_filter: KeyFilter) -> list[str]:
         """The files that hold an incoming key. Where each piece is one file, only the bulk method stops to look."""
         has_choice = len({file.partition("/")[0] for file in self._files}) < len(self._files)
         if not self._files or self.options.method == Method.UPSERT and not has_choice:
             return self._files
-        keys = self.pieces.layout.keys
-        hits = suspects.join(self.incoming.rows.select(*columns(keys)).hint("merge"), keys, "left_semi")
-        return hits.agg(F.collect_set(FILE)).first()[0]
+        if key_filter.exact is None:
+            keys = self.pieces.layout.keys
+            suspects = suspects.join(self.incoming.rows.select(*columns(keys)).hint("merge"), keys, "left_semi")
+        return suspects.agg(F.collect_set(FILE)).first()[0]
 
-    def _rewrite(self, hit: Sequence[str], changes: DataFrame, key_filter: KeyFilter) -> Outcome:
+    def _rewrite(self, hit: Sequence[str], changes: DataFrame, key_filter: KeyFilter) -> int:
         """Write ``changes``, whose keys the filter holds, with the other rows of the files ``hit``, in their place."""
         loose = _crowding_files(self._files)
         stored = self.pieces.read_files(sorted(set(hit) - loose))
@@ -91,9 +80,8 @@ class Change:
             merged = gathered(_union(changes, key_filter.others(self.pieces.read_files(loose))) if loose else changes)
         else:
             merged = self._paired(changes, _union(key_filter.suspects(stored), self.pieces.read_files(loose)))
-        rows, replaced = _union(merged, key_filter.others(stored)).where(f"NOT {COPIES} <=> 0"), loose.union(hit)
-        written = self.pieces.write(rows, self.options, replaced, let_in=F.count(COPIES), total=F.count(F.lit(1)))
-        return Outcome(written["let_in"], self.touched, written["total"] if replaced == set(self._files) else None)
+        rows = _union(merged, key_filter.others(stored)).where(f"NOT {COPIES} <=> 0")
+        return self.pieces.write(rows, self.options, loose.union(hit), let_in=F.count(COPIES))["let_in"]
 
     def _paired(self, changes: DataFrame, suspects: DataFrame) -> DataFrame:
         """The changes, and the stored rows that none of them replaces.

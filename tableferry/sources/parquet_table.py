@@ -26,7 +26,7 @@ from tableferry.retry import retrying
 from tableferry.sources.folders import read_folder
 from tableferry.sources.key_order import Boundary, KeyOrder, key_ranges
 from tableferry.sources.layout import PIECE, Layout
-from tableferry.sources.parquet_change import Change, Outcome
+from tableferry.sources.parquet_change import Change
 from tableferry.sources.pieces import LAYOUT_FILE, Pieces, gathered, in_pieces
 from tableferry.sources.table import Table, input_measures, refuse_null_keys
 from tableferry.storage.files import Location
@@ -155,10 +155,10 @@ class ParquetTable(Table):
                 self.create_if_absent(layout.schema)
             total, most_rows = 0, options.commit_rows or self._usual_portion(staged.count, layout)
             for portion in self.portions(staged, layout.position(), most_rows, scratch, **sums):
-                outcome = retrying(lambda _: self._commit(portion, layout, rule, options), options)
-                total += portion.measured["copies"] if rule.overwrite == Overwrite.ALWAYS else outcome.let_in
+                let_in, touched = retrying(lambda _: self._commit(portion, layout, rule, options), options)
+                total += portion.measured["copies"] if rule.overwrite == Overwrite.ALWAYS else let_in
                 progress(total)
-                retrying(lambda _: self._split_crowded(outcome, options), options)
+                retrying(lambda _: self._split_crowded(touched if let_in else (), options), options)
             return total
 
     def _usual_portion(self, incoming_rows: int, layout: Layout) -> int:
@@ -166,8 +166,13 @@ class ParquetTable(Table):
         is_sparse = 4 * incoming_rows < len(layout.numbers) * self._rows_per_piece
         return max(MOST_KEYS, 0 if is_sparse else self.spark.sparkContext.defaultParallelism * self._rows_per_piece)
 
-    def _commit(self, portion: Staged, expected: Layout, rule: UpsertRule, options: WriteOptions) -> Outcome:
-        """Apply one portion. A piece that its rows alone would crowd is split first, so they are written once."""
+    def _commit(
+        self, portion: Staged, expected: Layout, rule: UpsertRule, options: WriteOptions
+    ) -> tuple[int, set[int]]:
+        """Apply one portion; return the rows let in and the pieces touched.
+
+        A piece that the portion's rows alone would crowd is split first, so that they are written only once.
+        """
         with self._held() as pieces, scratch_space(self.spark) as scratch:
             if not pieces.layout.holds_rows_of(expected):
                 raise Refused(f"{self.name} has meanwhile been created with other columns")
@@ -177,14 +182,14 @@ class ParquetTable(Table):
                 pieces = self._split(pieces, flooded, options, incoming)
                 arrivals = _arrivals(portion, pieces.layout)
             placed = replace(portion, rows=pieces.layout.with_piece(portion.rows))
-            return Change(pieces, placed, set(arrivals), options, scratch).apply(rule)
+            return Change(pieces, placed, set(arrivals), options, scratch).apply(rule), set(arrivals)
 
-    def _split_crowded(self, outcome: Outcome, options: WriteOptions) -> None:
+    def _split_crowded(self, touched: Collection[int], options: WriteOptions) -> None:
         most = 2 * self._rows_per_piece
-        if not outcome.pieces or outcome.rows_in_pieces is not None and outcome.rows_in_pieces <= most:
+        if not (suspects := Pieces.open(self._folder).may_exceed(touched, most)):
             return
         with self._held() as pieces:
-            counts = pieces.read(set(outcome.pieces) & set(pieces.layout.numbers)).groupBy(PIECE).count()
+            counts = pieces.read(set(suspects) & set(pieces.layout.numbers)).groupBy(PIECE).count()
             if crowded := [row[PIECE] for row in counts.where(F.col("count") > most).collect()]:
                 self._split(pieces, crowded, options)
 

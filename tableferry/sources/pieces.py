@@ -7,8 +7,10 @@ folder, and sees the piece as the extra column ``key_piece``. A file is one writ
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -32,8 +34,10 @@ LATER_LAYOUTS = "_layouts"
 # What a value may take in a file besides its own bytes.
 ENCODING_BYTES = 8
 BATCH = "write_batch_"
-# A file is named for whether a limit closed it, or it took the last rows that a task had for its piece.
+# A file's name says whether a limit closed it or it took the last rows that a task had for its piece, and then
+# how many rows it has at most.
 FULL, REST = "full-", "rest-"
+MOST_ROWS_IN_NAME = re.compile(rf"/(?:{FULL}|{REST})(\d+)-")
 
 
 def in_pieces(numbers: Collection[int]) -> str:
@@ -91,7 +95,7 @@ class Pieces:
         """
         after = replace(self, layout=self.layout.cut_at(cuts))
         if old := set(self.layout.numbers) - set(after.layout.numbers):
-            after.write(gathered(after.layout.with_piece(self.read(old))), options, moved=F.count(PIECE))
+            after.write(gathered(after.layout.with_piece(self.read(old))), options)
             after.save_layout()
             after.recover()
         return after
@@ -113,6 +117,14 @@ class Pieces:
         """The files of these pieces, by their paths within the folder."""
         return self.folder.find(*(f"{_subfolder(number)}/*.parquet" for number in numbers))
 
+    def may_exceed(self, numbers: Collection[int], row_count: int) -> list[int]:
+        """Those of the pieces that, going by the names of their files, may hold more than so many rows."""
+        bounds = Counter()
+        for file in self.files(numbers):
+            named = MOST_ROWS_IN_NAME.search(file)
+            bounds[_numbers_in(file)[0]] += int(named[1]) if named else math.inf
+        return [number for number, bound in bounds.items() if bound > row_count]
+
     def row_counts(self) -> list[int]:
         """The rows in each piece, in the layout's order. Only the files' footers are read."""
         counts = dict(self.read(self.layout.numbers).groupBy(PIECE).count().collect())
@@ -128,14 +140,16 @@ class Pieces:
         """
         self.check_lease()
         schema, keys, seen = self.layout.schema, columns(self.layout.keys), Observation()
+        measures["row_count"] = F.count(F.lit(1))
         observed = rows.observe(seen, *[measure.alias(name) for name, measure in measures.items()])
         in_order = observed.select(*columns(schema.names), PIECE).sortWithinPartitions(PIECE, *keys)
         batches = in_order.withColumn(BATCH, batch_number(row_bytes(schema) + ENCODING_BYTES * len(schema), options))
         with file_swap(self.folder) as swap:
             batches.sortWithinPartitions(PIECE, BATCH, *keys).write.partitionBy(PIECE, BATCH).parquet(str(swap.draft))
             self.check_lease()
-            swap.commit(_final_names(swap.draft.find(f"{PIECE}=*/{BATCH}=*/*.parquet")), replaced)
-        return seen.get
+            drafts, measured = swap.draft.find(f"{PIECE}=*/{BATCH}=*/*.parquet"), seen.get
+            swap.commit(_final_names(drafts, min(options.max_rows, measured["row_count"])), replaced)
+        return measured
 
     def recover(self) -> None:
         """Finish a write that was cut off, and set aside what a split has left. A lost piece is an error."""
@@ -151,10 +165,14 @@ def _subfolder(number: int) -> str:
     return f"{PIECE}={number}"
 
 
-def _final_names(drafts: Sequence[str]) -> dict[str, str]:
+def _numbers_in(path: str) -> tuple[int, ...]:
+    return tuple(map(int, re.findall(r"=(\d+)/", path)))
+
+
+def _final_names(drafts: Sequence[str], most_rows: int) -> dict[str, str]:
     """Where the files go that Spark has written in a sub-folder for each piece and batch."""
-    places = [tuple(map(int, re.findall(r"=(\d+)/", draft))) for draft in drafts]
-    written, mark = set(places), uuid.uuid4().hex
+    places = list(map(_numbers_in, drafts))
+    written, mark = set(places), f"{most_rows}-{uuid.uuid4().hex}"
     return {
         draft: f"{_subfolder(piece)}/{FULL if (piece, batch + 1) in written else REST}{mark}-{number:06d}.parquet"
         for number, ((piece, batch), draft) in enumerate(sorted(zip(places, drafts)))
