@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.storage.scratch import Scratch, Staged
 
+SERIAL = "tableferry_serial"
 # A portion falls short of its size by less than one of its files.
 FILES_PER_PORTION = 8
 
@@ -26,14 +27,14 @@ def in_portions(
         yield from [staged] if staged.count else []
         return
     rows = staged.rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else staged.rows
-    rows = rows.withColumn("_serial", F.monotonically_increasing_id())
+    rows = rows.withColumn(SERIAL, F.monotonically_increasing_id())
     folder = scratch.stage_files(rows, max(most_rows // FILES_PER_PORTION, 1))
     reader = rows.sparkSession.read.schema(rows.schema)
     totals = [total.alias(name) for name, total in {"_count": F.count(F.lit(1)), **sums}.items()]
-    files = reader.parquet(folder).groupBy("_metadata.file_name").agg(F.min("_serial").alias("_first"), *totals)
+    files = reader.parquet(folder).groupBy("_metadata.file_name").agg(F.min(SERIAL).alias("_first"), *totals)
 
     def portion() -> Staged:
-        return Staged(reader.parquet(*paths).drop("_serial"), measured.pop("_count"), dict(measured))
+        return Staged(reader.parquet(*paths).drop(SERIAL), measured.pop("_count"), dict(measured))
 
     paths, measured = [], Counter()
     for file in files.orderBy("_first").toLocalIterator():

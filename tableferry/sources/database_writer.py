@@ -29,7 +29,7 @@ from tableferry.sources.jdbc import Database, Kind, Link
 from tableferry.storage.scratch import Scratch, Staged
 from tableferry.threads import in_parallel
 
-BATCH, SERIAL, SIZE = "batch_", "serial_", "size_"
+BATCH, SERIAL, SIZE = "tableferry_batch", "tableferry_serial", "tableferry_size"
 # Rows of which fewer than this many fit the byte limit are inserted apart from the others, so that they do not
 # shorten every request.
 WIDE_ROWS_PER_REQUEST = 128

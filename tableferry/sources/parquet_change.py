@@ -23,7 +23,7 @@ from tableferry.sources.layout import PIECE
 from tableferry.sources.pieces import REST, Pieces, file_of_row, gathered
 from tableferry.storage.scratch import Scratch, Staged
 
-FILE = "_file"
+FILE = "tableferry_file"
 # Once a piece has more part-filled files than this, the next change to it merges them.
 MOST_PART_FILLED_FILES = 16
 

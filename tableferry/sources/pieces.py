@@ -33,7 +33,7 @@ LAYOUT_FILE = "_table.json"
 LATER_LAYOUTS = "_layouts"
 # What a value may take in a file besides its own bytes.
 ENCODING_BYTES = 8
-BATCH = "write_batch_"
+BATCH = "tableferry_batch"
 # A file's name says whether a limit closed it or it took the last rows that a task had for its piece, and then
 # how many rows it has at most.
 FULL, REST = "full-", "rest-"
