@@ -115,7 +115,7 @@ class LineTemplates:
             # Copies of a text become one here. Grouping by form too would keep Spark from splitting the join.
             distinct = self._suspects(lines, scratch).drop("form").distinct()
             suspects = scratch.stage(distinct.withColumn("form", form)).rows
-            matches = scratch.stage(self._matches(self._by_group(suspects, texts), scratch))
+            matches = scratch.stage(self._matches(self._by_group(suspects, texts, scratch), scratch))
             choices = matches.rows.groupBy("form").agg(F.min("choice").alias("choice"))
             dropped = lookup(suspects.select("form", "key", "line"), choices, ["form"], "inner", ["key"], matches.count)
             if self.keep_first:
@@ -135,13 +135,15 @@ class LineTemplates:
         forms = scratch.stage(branches.join(busy, "branch", "left_semi").select("form").distinct()).rows
         return lines.join(forms.hint("shuffle_hash"), "form", "left_semi")
 
-    def _by_group(self, suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    def _by_group(self, suspects: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """The lines with one ``key`` for all the texts in a group of near copies."""
         if self.near_copies is None:
             return suspects
         groups = replace(self.near_copies, id_column="key", text_column="text").groups(texts)
         groups = groups.selectExpr("doc_id AS key", "component_id").distinct().hint("merge")
-        return suspects.join(groups, "key").drop("key", "line").withColumnRenamed("component_id", "key").distinct()
+        grouped = suspects.join(groups, "key").drop("key", "line").withColumnRenamed("component_id", "key")
+        # Every task passes on a few rows of a common line, so they are read back in few, full splits.
+        return scratch.stage(grouped.distinct()).rows
 
     def _matches(self, suspects: DataFrame, scratch: Scratch) -> DataFrame:
         """Each ``form``, which stands for all lines with the same tokens, with its recurring templates.
