@@ -57,7 +57,7 @@ def safe_condition(filtered: DataFrame, scan: DataFrame, kinds: Mapping[str, Kin
             return left & right if (name == "And") != negated else left | right
         if name not in ("IsNull", "IsNotNull", "In", *COMPARISONS):
             return F.lit(True)
-        field = scan.schema[test.v2references()[0][0]]
+        field = scan.schema[test.attribute()]
         value = column(field.name)
         if name in ("IsNull", "IsNotNull"):
             return value.isNull() if (name == "IsNull") != negated else value.isNotNull()

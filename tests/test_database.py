@@ -100,6 +100,14 @@ def test_database_discards_what_it_safely_can_and_the_result_stays_exact(texts,
     assert fetched.get == {"rows": rows_fetched}
 
 
+def test_values_of_other_types_reach_the_database_unchanged(spark, url, far_time_zone):
+    typed = ["id", "CAST(id / 1e9 AS DECIMAL(22, 9)) AS `an amount`", "date_from_unix_date(CAST(id AS INT)) AS day"]
+    rows = spark.range(8).selectExpr(*typed, "id > 5 AS flag")
+    table = loaded_table(spark, {"url": url}, rows)
+    for text in ("`an amount` IN (0, 0.000000003)", "day BETWEEN '1970-01-02' AND '1970-01-04'", "NOT flag", "false"):
+        assert bag(table.select(text, ranges=2)) == bag(rows.where(text))
+
+
 def test_an_equality_of_text_is_pushed_and_checked_again(spark, texts):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         rows = texts[1].select("id < 13 AND short = 'active'")
