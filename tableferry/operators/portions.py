@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tableferry.storage.scratch import Scratch, Staged
 
-SERIAL = "tableferry_serial"
+PLACE = "tableferry_place"
 # A portion falls short of its size by less than one of its files.
 FILES_PER_PORTION = 8
 
@@ -21,23 +22,24 @@ def in_portions(
     """The rows as consecutive stretches of ``order`` with at most ``most_rows`` each, and their ``sums``.
 
     Rows that need more than one portion are sorted and written down once more. A portion is then a run of
-    whole files, so reading it costs nothing for the others. Without rows there is no portion.
+    whole files, so reading it costs nothing for the others. One job measures them all, and brings back a row
+    for each file that Spark has listed anyway. Without rows there is no portion.
     """
     if staged.count <= most_rows:
         yield from [staged] if staged.count else []
         return
     rows = staged.rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else staged.rows
-    rows = rows.withColumn(SERIAL, F.monotonically_increasing_id())
+    rows = rows.withColumn(PLACE, F.monotonically_increasing_id())
     folder = scratch.stage_files(rows, max(most_rows // FILES_PER_PORTION, 1))
     reader = rows.sparkSession.read.schema(rows.schema)
     totals = [total.alias(name) for name, total in {"_count": F.count(F.lit(1)), **sums}.items()]
-    files = reader.parquet(folder).groupBy("_metadata.file_name").agg(F.min(SERIAL).alias("_first"), *totals)
+    files = reader.parquet(folder).groupBy("_metadata.file_name").agg(F.min(PLACE).alias("_first"), *totals)
 
     def portion() -> Staged:
-        return Staged(reader.parquet(*paths).drop(SERIAL), measured.pop("_count"), dict(measured))
+        return Staged(reader.parquet(*paths).drop(PLACE), measured.pop("_count"), dict(measured))
 
     paths, measured = [], Counter()
-    for file in files.orderBy("_first").toLocalIterator():
+    for file in sorted(files.collect(), key=itemgetter("_first")):
         if measured["_count"] + file["_count"] > most_rows:
             yield portion()
             paths, measured = [], Counter()

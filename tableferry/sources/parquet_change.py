@@ -7,6 +7,7 @@ rewritten, and their other rows pass from file to file without a shuffle.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import columns
+from tableferry.operators.joins import estimated_bytes
 from tableferry.operators.key_filter import KeyFilter
 from tableferry.operators.upsert import COPIES, accepted_rows
 from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
@@ -26,6 +28,8 @@ from tableferry.storage.scratch import Scratch, Staged
 FILE = "tableferry_file"
 # Once a piece has more part-filled files than this, the next change to it merges them.
 MOST_PART_FILLED_FILES = 16
+# How many bytes of Parquet a task takes on when rows go to their piece without a shuffle.
+TASK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,8 @@ class Change:
         loose = _crowding_files(self._files)
         stored = self.pieces.read_files(sorted(set(hit) - loose))
         if key_filter.exact is not None:
-            merged = gathered(_union(changes, key_filter.others(self.pieces.read_files(loose))) if loose else changes)
+            merged = _union(changes, key_filter.others(self.pieces.read_files(loose))) if loose else changes
+            merged = gathered(merged) if len(self.touched) > 1 else _in_full_tasks(merged)
         else:
             merged = self._paired(changes, _union(key_filter.suspects(stored), self.pieces.read_files(loose)))
         rows = _union(merged, key_filter.others(stored)).where(f"NOT {COPIES} <=> 0")
@@ -98,6 +103,11 @@ def _union(rows: DataFrame, more: DataFrame) -> DataFrame:
     return rows.unionByName(more, allowMissingColumns=True)
 
 
+def _in_full_tasks(rows: DataFrame) -> DataFrame:
+    """Rows from files that all go to one piece need no shuffle, only so few tasks that those write full files."""
+    return rows.coalesce(max(math.ceil(estimated_bytes(rows) / TASK_BYTES), 1))
+
+
 def _crowding_files(files: Sequence[str]) -> set[str]:
     """The part-filled files of the pieces that have too many of them."""
     by_piece = defaultdict(list)
