@@ -32,7 +32,7 @@ class WriteOptions:
     """The limits of a write: batch size, retries and how often progress is reported.
 
     A write to a Parquet table or a connector takes effect in portions of at most ``commit_rows`` keys. If that
-    is not given, the table chooses. A database commits every batch by itself.
+    is not given, the table chooses. A database commits every batch by itself, and stages a portion at a time.
     """
 
     method: Method = Method.UPSERT

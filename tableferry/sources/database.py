@@ -6,6 +6,7 @@ import itertools
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,7 @@ from tableferry.storage.scratch import Scratch, Staged, scratch_space
 TEXT_KEY_LENGTH = 1024
 # A table without a key is cut into ranges by at most this many of its columns.
 MOST_SLICING_COLUMNS = 16
+ORDERED_KINDS = (Kind.WHOLE_NUMBER, Kind.EXACT_VALUE, Kind.TEXT)
 
 
 class DatabaseTable(Table):
@@ -118,6 +120,8 @@ class DatabaseTable(Table):
 
         The whole input is checked first, reduced to one row per key and cut into batches within the limits, which
         :mod:`.database_writer` delivers. If one fails for good the others stay, and :class:`Incomplete` is raised.
+        The database stages all rows at once, or ``options.commit_rows`` at a time; a batch that lies across the
+        end of such a portion commits in two parts.
         """
 
         def commit(batch: RowBatch, attempt: int, transaction: Callable[[], int]) -> int:
@@ -136,7 +140,10 @@ class DatabaseTable(Table):
             statement, database = self._statement(names, rule), self._database
             needs_table = bool(self.keys) and not database.merges_from_queries
             delivery = Delivery(database, self._sql_name, names, statement, needs_table, self._side_table, options)
-            return delivery.run(staged, commit, progress, scratch)
+            portions = self.portions(staged, (), options.commit_rows or staged.count, scratch)
+            # The widest rows of the whole input set the size of every portion's requests.
+            sized = (replace(portion, measured=staged.measured) for portion in portions)
+            return delivery.run(sized, commit, progress, scratch)
 
     def commit_batch(self, batch: RowBatch, attempt: int, transaction: Callable[[], int]) -> int:
         """One attempt, counted from 1, at the transaction that applies a batch. Override it to pace or trace those."""
@@ -162,7 +169,7 @@ class DatabaseTable(Table):
 
     def _planner(self, by: Sequence[str] = ()) -> RangePlanner:
         kinds, declared = self._kinds(), self._declared_keys()
-        is_indexed = bool(declared) and declared[0] == [*by, *declared][0] and kinds[declared[0]] == Kind.WHOLE_NUMBER
+        is_indexed = bool(declared) and declared[0] == [*by, *declared][0] and kinds[declared[0]] in ORDERED_KINDS
         is_keyless = not (by or declared or self._given_keys)
         return RangePlanner(self._database, self._sql_name, self._order(by), is_indexed, is_keyless)
 
@@ -172,7 +179,7 @@ class DatabaseTable(Table):
             terms = list(map(quote, by or self.keys))
         else:
             kinds = self._kinds()
-            terms = [quote(name) for name, kind in kinds.items() if kind not in (Kind.LONG_TEXT, Kind.OTHER)]
+            terms = [quote(name) for name, kind in kinds.items() if kind in ORDERED_KINDS]
             terms += [f"LENGTH({quote(name)})" for name, kind in kinds.items() if kind == Kind.LONG_TEXT]
             terms = terms[:MOST_SLICING_COLUMNS]
         return KeyOrder(terms, frozenset(terms) - set(map(quote, declared)))

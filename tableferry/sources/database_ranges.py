@@ -1,17 +1,22 @@
 """Cutting a database table into ranges of similar size, in any order that the database can compare rows by.
 
 The database takes every n-th row as it scans, and sorts only that sample, whose size depends on the number of
-ranges alone. If the order starts with an indexed whole number, the table is first divided into stripes of that
-number by index lookups, and the stripes are counted and sampled over parallel connections.
+ranges alone. If the order starts with an indexed column, the table is first divided into stripes of that
+column by index lookups, and the stripes are counted and sampled over parallel connections.
 """
 
 from __future__ import annotations
 
 import itertools
 import logging
+import os
+import string
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from datetime import date, datetime
+from decimal import MAX_PREC, Decimal, localcontext
+from typing import Any
 
 from tableferry.plans.splits import SAMPLES_PER_RANGE
 from tableferry.sources.jdbc import EVERY_ROW, Database, Link
@@ -21,14 +26,42 @@ from tableferry.threads import in_parallel
 log = logging.getLogger(__name__)
 
 STRIPES_PER_CONNECTION = 2
+# Characters that every database can hold and that need no escape, in code-point order.
+PLAIN_CHARACTERS = string.digits + string.ascii_uppercase + string.ascii_lowercase
+
+
+@dataclass(frozen=True)
+class Span:
+    """The values from ``low`` to ``high``, as JDBC gives them. The upper half starts at ``middle``.
+
+    ``width`` serves only to compare spans of one column.
+    """
+
+    low: Any
+    high: Any
+    width: Any
+    middle: Any
+
+    @classmethod
+    def of(cls, low: Any, high: Any) -> Span:
+        if isinstance(low, str):
+            shared = len(os.path.commonprefix([low, high]))
+            starts = (low[:shared] + character for character in PLAIN_CHARACTERS)
+            steps = [*(start for start in starts if low < start < high[: shared + 1]), high[: shared + 1]]
+            return cls(low, high, (-shared, len(steps)), steps[len(steps) // 2])
+        if isinstance(low, Decimal):
+            with localcontext(prec=MAX_PREC):
+                return cls(low, high, high - low, high - ((high - low) / 2).quantize(high - low))
+        first, last = (value if isinstance(value, int) else _as_time(str(value)) for value in (low, high))
+        return cls(low, high, last - first, last - (last - first) // 2)
 
 
 @dataclass(frozen=True)
 class RangePlanner:
     """Plans ranges of ``table`` in ``order``.
 
-    ``is_indexed`` says that the order's first term is a whole number that is never null and leads an index. With
-    ``count_ties_once``, rows that tie in the order weigh as one, so that a row with very many copies uses up one
+    ``is_indexed`` says that the order's first term is a number, time or text that is never null and leads an index.
+    With ``count_ties_once``, rows that tie in the order weigh as one, so that a row with very many copies uses up one
     range and not several.
     """
 
@@ -62,25 +95,36 @@ class RangePlanner:
         return [cut for cut, _ in itertools.groupby(found)]
 
     def _stripes(self, within: str) -> list[str]:
-        """The widest span of values is halved again and again. Each half shrinks to its rows, which skips gaps."""
-        number = self.order.columns[0]
+        """The widest span of values is halved again and again. Each half shrinks to its rows, which skips gaps.
+
+        The database makes every comparison. A span whose middle falls outside it by the database's rules stays whole.
+        """
+        key, literal = self.order.columns[0], self.database.literal
+
+        def rows_of(span: Span) -> str:
+            return f"{within} AND {key} BETWEEN {literal(span.low)} AND {literal(span.high)}"
+
         with closing(Link(self.database)) as link:
 
-            def extreme(which: str, where: str = EVERY_ROW) -> int | None:
-                return link.first_row(f"SELECT {which}({number}) FROM {self.table} WHERE {within} AND {where}")[0]
+            def extreme(which: str, where: str) -> Any:
+                return link.first_row(f"SELECT {which}({key}) FROM {self.table} WHERE {where}")[0]
 
-            spans = [(extreme("MIN"), extreme("MAX"))]
-            if None in spans[0]:
+            ends = extreme("MIN", within), extreme("MAX", within)
+            if None in ends:
                 return []
+            spans = [Span.of(*ends)]
+            untried = spans.copy()
             for _ in range(STRIPES_PER_CONNECTION * self.database.connections):
-                low, high = widest = max(spans, key=lambda span: span[1] - span[0])
-                middle = (low + high) // 2
-                inner = extreme("MAX", f"{number} <= {middle}"), extreme("MIN", f"{number} > {middle}")
-                if None in inner or not low <= inner[0] < inner[1] <= high:
+                if not untried:
                     break
-                spans.remove(widest)
-                spans += [(low, inner[0]), (inner[1], high)]
-        return [f"{within} AND {number} BETWEEN {low} AND {high}" for low, high in sorted(spans)]
+                untried.remove(widest := max(untried, key=lambda span: span.width))
+                below = extreme("MAX", f"{rows_of(widest)} AND {key} < {literal(widest.middle)}")
+                above = extreme("MIN", f"{rows_of(widest)} AND {key} >= {literal(widest.middle)}")
+                if None not in (below, above):
+                    place = spans.index(widest)
+                    spans[place : place + 1] = halves = Span.of(widest.low, below), Span.of(above, widest.high)
+                    untried += [half for half in halves if half.low != half.high]
+        return list(map(rows_of, spans))
 
     def _count(self, stripe: str) -> int:
         return int(self.database.first_row(f"SELECT COUNT(*) FROM {self.table} WHERE {stripe}")[0])
@@ -97,3 +141,7 @@ class RangePlanner:
         with closing(Link(self.database)) as link:
             rows = link.chosen_rows(ordered, lambda size: [rank * size // count for rank in ranks])
         return [list(map(self.database.literal, row)) for row in rows]
+
+
+def _as_time(text: str) -> date:
+    return datetime.fromisoformat(text) if ":" in text else date.fromisoformat(text)

@@ -3,13 +3,14 @@
 The rows are numbered by batch and written down. All executors then insert them into one staging table at the same
 time. After that no row moves any more outside the database: parallel connections each take the next batch number,
 and apply that batch to the table in a transaction of its own. The transaction also leaves a receipt, so a batch
-whose acknowledgement was lost is recognised and not applied again.
+whose acknowledgement was lost is recognised and not applied again. An input that the database has no room to hold
+twice takes these steps a portion at a time.
 """
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from functools import partial
@@ -116,25 +117,30 @@ class Delivery:
     side_table: Callable[[str], str]
     options: WriteOptions
 
-    def run(self, staged: Staged, commit: Commit, progress: Progress, scratch: Scratch) -> int:
+    def run(self, portions: Iterable[Staged], commit: Commit, progress: Progress, scratch: Scratch) -> int:
         """Deliver rows that are :func:`numbered` and :func:`written_down`, and return the total to report.
 
-        Only a batch that fails is repeated. If one fails for good the others are still delivered, and
-        :class:`Incomplete` is raised.
+        The database holds one portion at a time. Only a batch that fails is repeated. If one fails for good the
+        others are still delivered, and :class:`Incomplete` is raised.
         """
-        if not staged.count:
-            return 0
+        queue = _Queue(progress)
+        for portion in portions:
+            queue.refill(_batches(portion.rows, scratch))
+            self._deliver(portion, queue, commit)
+            if queue.is_down:
+                break
+        if queue.first_failure:
+            problem = f"{queue.failures} batches did not reach {self.table}: {queue.first_failure}"
+            raise Incomplete(problem) from queue.first_failure
+        return queue.total
+
+    def _deliver(self, portion: Staged, queue: _Queue, commit: Commit) -> None:
         with ExitStack() as tables:
-            staging = self._filled_staging_table(staged, tables)
+            staging, connections = self._filled_staging_table(portion, tables), self.database.connections
             receipts = self._temporary("receipts", "(batch_no BIGINT NOT NULL PRIMARY KEY, changed BIGINT)", tables)
-            queue, connections = _Queue(_batches(staged.rows, scratch), progress), self.database.connections
             in_this_job = inheritable_thread_target(self.database.spark)
             work = in_this_job(lambda _: self._work(queue, staging, receipts, commit))
             in_parallel(work, range(connections), connections)
-        if queue.first_failure:
-            problem = f"{queue.failures} batches did not reach {self.table}: {queue.first_failure}"
-            raise Incomplete(problem) from queue.first_failure
-        return queue.total
 
     def _filled_staging_table(self, staged: Staged, tables: ExitStack) -> str:
         database, (batch, serial) = self.database, map(self.database.column, (BATCH, SERIAL))
@@ -196,14 +202,21 @@ class Delivery:
 class _Queue:
     """Hands batches to several threads, and adds up what becomes of them."""
 
-    def __init__(self, batches: Iterator[RowBatch], progress: Progress):
-        self._batches, self._progress, self._turn = batches, progress, threading.Lock()
+    def __init__(self, progress: Progress):
+        self._batches, self._progress, self._turn = iter(()), progress, threading.Lock()
         self.total = self.failures = self._failed_in_a_row = 0
         self.first_failure: Exception | None = None
 
+    @property
+    def is_down(self) -> bool:
+        return self._failed_in_a_row >= FAILURES_IN_A_ROW
+
+    def refill(self, batches: Iterator[RowBatch]) -> None:
+        self._batches = batches
+
     def take(self) -> RowBatch | None:
         with self._turn:
-            return next(self._batches, None) if self._failed_in_a_row < FAILURES_IN_A_ROW else None
+            return None if self.is_down else next(self._batches, None)
 
     def settle(self, deliver: Callable[[], int]) -> None:
         try:
