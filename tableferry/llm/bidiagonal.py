@@ -19,27 +19,49 @@ NEGLIGIBLE = (4 * EPSILON) ** 2
 # Vectors of values that are relatively closer than this do not come out orthogonal by themselves.
 CLUSTER_GAP = 1e-3
 INVERSE_ITERATIONS = 3
+# Reflections are gathered in panels of this many, and a panel is applied as one product of matrices.
+PANEL = 32
 
 
 def right_singular_pairs(matrix: np.ndarray, count: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
     """All singular values, falling, and as columns the vectors of the first ``count`` that exceed ``floor``."""
     scale = np.abs(matrix).max(initial=0.0) or 1.0
-    diagonal, upper, rotation = bidiagonalise(matrix / scale)
+    diagonal, upper, mirrors = bidiagonalise(matrix / scale)
     squares = dqds(diagonal, upper)
     values = scale * np.sqrt(squares)
-    return values, rotation @ twisted_vectors(diagonal, upper, squares[values > floor][:count])
+    return values, reflected(twisted_vectors(diagonal, upper, squares[values > floor][:count]), mirrors)
 
 
 def bidiagonalise(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The diagonal and superdiagonal of B, and V, where the square ``matrix`` is U B V' for orthogonal U and V."""
-    work, rotation = np.array(matrix, float), np.eye(len(matrix))
-    for step in range(len(work) - 1):
-        below, normal = work[step:, step:], _reflector(work[step:, step])
-        below -= 2 * np.outer(normal, normal @ below)
-        normal = _reflector(work[step, step + 1 :])
-        for right in (work[step:, step + 1 :], rotation[:, step + 1 :]):
-            right -= 2 * np.outer(right @ normal, normal)
-    return np.diag(work), np.diag(work, 1), rotation
+    """The diagonal and superdiagonal of B, where the square ``matrix`` is U B V' for orthogonal U and V.
+
+    V is not formed. The third result has a row for each reflection in it, as :func:`reflected` takes them.
+    """
+    rest, size = np.array(matrix, float), len(matrix)
+    diagonal, upper, mirrors = np.zeros(size), np.zeros(size), np.zeros((size, size))
+    for start in range(0, size, PANEL):
+        # Within a panel the matrix is `rest` minus left'right, of which only the next column and row are worked out.
+        left, right = np.zeros((2, 2 * PANEL, len(rest)))
+        for step in range(min(PANEL, len(rest))):
+            below, beyond = slice(step, None), slice(step + 1, None)
+            normal, diagonal[start + step] = _reflector(rest[below, step] - right[:, step] @ left[:, below])
+            right[2 * step] = 2 * (normal @ rest[below] - left[:, below] @ normal @ right)
+            left[2 * step, below] = normal
+            if step + 1 < len(rest):
+                normal, upper[start + step] = _reflector(rest[step, beyond] - left[:, step] @ right[:, beyond])
+                left[2 * step + 1] = 2 * (rest[:, beyond] @ normal - right[:, beyond] @ normal @ left)
+                right[2 * step + 1, beyond] = mirrors[start + step, start + step + 1 :] = normal
+        rest = rest[PANEL:, PANEL:] - left[:, PANEL:].T @ right[:, PANEL:]
+    return diagonal, upper[:-1], mirrors
+
+
+def reflected(vectors: np.ndarray, mirrors: np.ndarray) -> np.ndarray:
+    """The columns of ``vectors`` after the reflections whose unit normals are the rows of ``mirrors``, last first."""
+    for start in reversed(range(0, len(mirrors), PANEL)):
+        normals = mirrors[start : start + PANEL]
+        overlaps = np.triu(normals @ normals.T, 1) + np.eye(len(normals)) / 2
+        vectors = vectors - normals.T @ np.linalg.solve(overlaps, normals @ vectors)
+    return vectors
 
 
 def dqds(diagonal: np.ndarray, upper: np.ndarray) -> np.ndarray:
@@ -63,9 +85,9 @@ def dqds(diagonal: np.ndarray, upper: np.ndarray) -> np.ndarray:
 
 def twisted_vectors(diagonal: np.ndarray, upper: np.ndarray, squares: np.ndarray) -> np.ndarray:
     """As columns, the unit right singular vectors of a bidiagonal matrix for positive, falling squared values."""
-    vectors, noise = np.zeros((len(diagonal), len(squares))), np.random.default_rng(0)
+    vectors, noise = np.zeros((len(diagonal), len(squares)), order="F"), np.random.default_rng(0)
     for number, square in enumerate(squares):
-        cluster = vectors[:, :number][:, squares[:number] < square * (1 + CLUSTER_GAP)]
+        cluster = vectors[:, np.count_nonzero(squares >= square * (1 + CLUSTER_GAP)) : number]
         vector = _unit(Twisted.of(diagonal, upper, square).null_vector())
         if np.linalg.norm(cluster.T @ vector) > math.sqrt(EPSILON):
             # The value is as good as repeated, so another direction of its eigenspace is sought from a random one.
@@ -127,14 +149,36 @@ class Twisted:
 def _split_or_shift(q: list[float], e: list[float], shifted: float) -> tuple[int, float]:
     """The row at which the block falls apart, or else 0 and a shift that stays below its smallest eigenvalue.
 
-    The shift is Newton's: the reciprocal of the inverse's trace, which the pivots of an unshifted sweep add up to.
+    The shift is Laguerre's, which also closes in fast on a cluster. It takes the traces of the inverse and of its
+    square, which one unshifted sweep gives. For a column c of the bidiagonal matrix's inverse, the pivot is 1 / c'c,
+    and the overlap is the sum of (b'c / c'c) squared over the columns b before it.
     """
-    pivots = [q[0]]
-    for row, coupling in enumerate(e, 1):
-        if coupling <= NEGLIGIBLE * max(pivots[-1], shifted * shifted / (shifted + q[row] or 1.0)):
-            return row, 0.0
-        pivots.append(q[row] * (pivots[-1] / (pivots[-1] + coupling)))
-    return 0, min(pivots) and (1 - 4 * len(q) * EPSILON) / sum(1 / pivot for pivot in pivots)
+    pivot, overlap = q[0], 0.0
+    pivots, overlaps = [pivot], [overlap]
+    for coupling, following in zip(e, q[1:]):
+        if coupling <= NEGLIGIBLE * (pivot + shifted) and _is_negligible(coupling, pivot, following, shifted):
+            return len(pivots), 0.0
+        total = pivot + coupling
+        overlap = (coupling / total) * (following / total) * (overlap + 1)
+        pivot = following * (pivot / total)
+        pivots.append(pivot)
+        overlaps.append(overlap)
+    return 0, _laguerre_shift(np.array(pivots), np.array(overlaps))
+
+
+def _is_negligible(coupling: float, pivot: float, following: float, shifted: float) -> bool:
+    return coupling <= NEGLIGIBLE * max(pivot, shifted * shifted / (shifted + following or 1.0))
+
+
+def _laguerre_shift(pivots: np.ndarray, overlaps: np.ndarray) -> float:
+    """The traces are taken in units of the least pivot, so that they cannot overflow, and rounded to the safe side."""
+    size, least = len(pivots), float(pivots.min())
+    if not least:
+        return 0.0
+    lengths, margin = least / pivots, 4 * size * EPSILON
+    trace, trace_of_square = float(lengths.sum()), float((lengths**2 * (1 + 2 * overlaps)).sum())
+    spread = max(size * (1 + margin) * min(trace**2, trace_of_square) - trace**2, 0.0)
+    return (1 - margin) * least * size / (trace + math.sqrt((size - 1) * spread))
 
 
 def _transform(q: list[float], e: list[float], shift: float) -> tuple[list[float], list[float]] | None:
@@ -149,13 +193,14 @@ def _transform(q: list[float], e: list[float], shift: float) -> tuple[list[float
     return None if pivot < 0 else ([*new_q, pivot], new_e)
 
 
-def _reflector(vector: np.ndarray) -> np.ndarray:
-    """The unit normal of the mirror that puts ``vector`` on the first axis, or zeros if it lies there."""
+def _reflector(vector: np.ndarray) -> tuple[np.ndarray, float]:
+    """The unit normal of the mirror that puts ``vector`` on the first axis, zeros if it lies there, and its place."""
     if not vector[1:].any():
-        return np.zeros(len(vector))
+        return np.zeros(len(vector)), vector[0]
     normal = _unit(vector)
     normal[0] += math.copysign(1.0, normal[0])
-    return _unit(normal)
+    normal = _unit(normal)
+    return normal, vector[0] - 2 * normal[0] * (normal @ vector)
 
 
 def _unit(vector: np.ndarray) -> np.ndarray:

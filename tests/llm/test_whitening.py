@@ -3,8 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from tableferry.llm import whitening
-from tableferry.llm.bidiagonal import dqds, right_singular_pairs
+from tableferry.llm import bidiagonal, whitening
+from tableferry.llm.bidiagonal import PANEL, bidiagonalise, dqds, reflected, right_singular_pairs
 from tableferry.llm.whitening import fit_whitening
 from tests.llm.corpus import records
 from tests.support import configured, frame
@@ -39,6 +39,40 @@ def test_solver_agrees_with_the_known_spectrum(name, scale):
     assert matrix.T @ matrix @ directions == pytest.approx(directions * (values[:rank] / scale) ** 2, abs=1e-12)
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, PANEL, PANEL + 1, 3 * PANEL + 5])
+@pytest.mark.parametrize("density", [0.02, 1.0])
+def test_reflections_in_panels_make_the_matrix_bidiagonal(size, density):
+    noise = np.random.default_rng(size)
+    matrix = noise.standard_normal((size, size)) * (noise.random((size, size)) < density)
+    diagonal, upper, mirrors = bidiagonalise(matrix)
+    banded, rotation = np.diag(diagonal) + np.diag(upper, 1)[:size, :size], reflected(np.eye(size), mirrors)
+    assert np.allclose(rotation.T @ rotation, np.eye(size), rtol=0, atol=1e-13)
+    assert np.allclose((matrix @ rotation).T @ (matrix @ rotation), banded.T @ banded, rtol=0, atol=1e-11)
+
+
+@pytest.mark.parametrize("name", SPECTRA)
+def test_solver_on_a_wide_matrix_whose_values_repeat(name):
+    spectrum, noise = np.resize(SPECTRA[name], 5 * PANEL), np.random.default_rng(0)
+    left, right = (np.linalg.qr(noise.standard_normal((len(spectrum),) * 2))[0] for _ in range(2))
+    matrix, rank = left * spectrum @ right, np.count_nonzero(spectrum)
+    values, directions = right_singular_pairs(matrix, len(matrix), 1e-12)
+    assert values == pytest.approx(np.sort(spectrum)[::-1], abs=1e-13)
+    assert np.allclose(directions.T @ directions, np.eye(rank), rtol=0, atol=1e-11)
+    assert np.allclose(matrix.T @ matrix @ directions, directions * values[:rank] ** 2, rtol=0, atol=1e-11)
+
+
+@pytest.mark.parametrize("spread", [0.3, 1e-8])
+def test_a_value_takes_a_few_sweeps_even_in_a_cluster_and_no_shift_overshoots(monkeypatch, spread):
+    def note_the_sweep(*arguments):
+        sweeps.append(transform(*arguments))
+        return sweeps[-1]
+
+    transform, sweeps, noise = bidiagonal._transform, [], np.random.default_rng(0)
+    monkeypatch.setattr(bidiagonal, "_transform", note_the_sweep)
+    dqds(*bidiagonalise(np.eye(100) + spread * noise.standard_normal((100, 100)))[:2])
+    assert all(sweeps) and len(sweeps) < 6 * 100
+
+
 def test_tiny_singular_values_keep_their_relative_precision():
     diagonal = np.logspace(0, -60, 12)[np.random.default_rng(1).permutation(12)]
     squares = dqds(diagonal, diagonal[:-1] / 3)
