@@ -74,7 +74,7 @@ class ParagraphSketch:
     def difference(self, old_fingerprint: Column, new_fingerprint: Column) -> Column:
         """The difference that two fingerprints alone give away. If they are too small, ``likeness`` is null.
 
-        A null fingerprint stands for an empty text.
+        A null fingerprint stands for an empty text. One that was made with another number of cells fails the job.
         """
 
         @F.arrow_udf(DIFFERENCE_FIELDS)
@@ -96,6 +96,25 @@ class ParagraphSketch:
 
         return compare_all(*map(text_of, [text_column, *other_columns]))
 
+    def paragraphs_with(self, digests: Column, text_column: str = "text") -> Column:
+        """The paragraphs of a text that have these digests, in the text's order.
+
+        This spells out a difference: its ``removed`` in the old text, or its ``added`` in the new. Digests that
+        the text lacks, and nulls, give nothing. A text that has no digest to look for is not sent to Python.
+        """
+
+        @F.arrow_udf("array<string>")
+        def spell_out(texts: pa.Array, lists: pa.Array) -> pa.Array:
+            found = [
+                [paragraph for digest, paragraph in self.paragraphs(text).items() if digest in wanted]
+                for step in steps(texts)
+                for text, wanted in zip(as_bytes(texts[step]), map(set, lists[step].to_pylist()))
+            ]
+            return pa.array(found, pa.list_(pa.string()))
+
+        digests = F.coalesce(digests, F.array().cast("array<long>"))
+        return spell_out(F.when(F.size(digests) > 0, text_of(text_column)).otherwise(""), digests)
+
     def changes(
         self, old: DataFrame, new: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:

@@ -95,7 +95,10 @@ def to_binary(tables: np.ndarray) -> pa.Array:
 
 
 def from_binary(packed: pa.Array, cells: int) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), CELL).reshape(len(packed), cells)
+    tables = packed.to_pylist()
+    if any(len(table) != cells * CELL.itemsize for table in tables):
+        raise ValueError(f"A fingerprint does not have {cells} cells")
+    return np.frombuffer(b"".join(tables), CELL).reshape(len(tables), cells)
 
 
 def _add(tables: np.ndarray, owners: np.ndarray, keys: np.ndarray, signs: np.ndarray) -> None:
