@@ -88,10 +88,13 @@ def twisted_vectors(diagonal: np.ndarray, upper: np.ndarray, squares: np.ndarray
     vectors, noise = np.zeros((len(diagonal), len(squares)), order="F"), np.random.default_rng(0)
     for number, square in enumerate(squares):
         cluster = vectors[:, np.count_nonzero(squares >= square * (1 + CLUSTER_GAP)) : number]
-        vector = _unit(Twisted.of(diagonal, upper, square).null_vector())
-        if np.linalg.norm(cluster.T @ vector) > math.sqrt(EPSILON):
-            # The value is as good as repeated, so another direction of its eigenspace is sought from a random one.
-            nearby = Twisted.of(diagonal, upper, square * (1 + 16 * len(diagonal) * EPSILON))
+        twisted, rounding = Twisted.of(diagonal, upper, square), 16 * len(diagonal) * EPSILON * square
+        vector = _unit(twisted.null_vector())
+        residual = abs(twisted.pivots[twisted.twist] * vector[twisted.twist])
+        if residual > rounding or np.linalg.norm(cluster.T @ vector) > math.sqrt(EPSILON):
+            # The value is as good as repeated. Either the shift fell midway between its twins, whose effects on the
+            # pivots then cancel, or the direction is taken. So one in its eigenspace is sought from a random one.
+            nearby = Twisted.of(diagonal, upper, square + rounding)
             vector = noise.standard_normal(len(diagonal))
             for _ in range(INVERSE_ITERATIONS):
                 vector = _unit(nearby.solve(_without(cluster, vector)))
@@ -114,12 +117,15 @@ class Twisted:
     def of(cls, diagonal: np.ndarray, upper: np.ndarray, shift: float) -> Twisted:
         q, e, tiny = (diagonal**2).tolist(), (upper**2).tolist(), EPSILON**2 * shift
         stationary, progressive, from_top, from_bottom = [-shift], [q[-1] - shift], [], []
+        # A zero is nudged before it is divided too, so that it cancels where the matrix falls apart.
         for row in range(len(e)):
-            from_top.append(q[row] + stationary[-1] or tiny)
-            stationary.append(stationary[-1] * e[row] / from_top[-1] - shift)
+            carried = stationary[-1] or tiny
+            from_top.append(q[row] + carried or tiny)
+            stationary.append(carried / from_top[-1] * e[row] - shift)
         for row in reversed(range(len(e))):
-            from_bottom.append(e[row] + progressive[-1] or tiny)
-            progressive.append(progressive[-1] * q[row] / from_bottom[-1] - shift)
+            carried = progressive[-1] or tiny
+            from_bottom.append(e[row] + carried or tiny)
+            progressive.append(carried / from_bottom[-1] * q[row] - shift)
         meeting = np.add(stationary, progressive[::-1]) + shift
         twist = int(np.abs(meeting).argmin())
         above, below = from_top[:twist], from_bottom[::-1][twist:]

@@ -1,3 +1,4 @@
+import itertools
 import math
 
 import numpy as np
@@ -73,6 +74,17 @@ def test_a_value_takes_a_few_sweeps_even_in_a_cluster_and_no_shift_overshoots(mo
     assert all(sweeps) and len(sweeps) < 6 * 100
 
 
+def test_exactly_repeated_values_of_sparse_matrices_get_true_directions():
+    noise, entries = np.random.default_rng(0), itertools.product((-1, 0, 1), repeat=6)
+    small = [np.array([[a, b, c], [0, d, e], [0, 0, f]]) for a, b, c, d, e, f in entries]
+    larger = [np.triu(noise.choice([-1, 0, 1], (size, size), p=[0.05, 0.9, 0.05])) for size in [5, 8, 16] * 200]
+    for matrix in [*small, *larger]:
+        values, directions = right_singular_pairs(matrix, len(matrix), 1e-9)
+        rank = np.linalg.matrix_rank(matrix)
+        assert np.allclose(directions.T @ directions, np.eye(rank), rtol=0, atol=1e-11)
+        assert np.allclose(matrix.T @ matrix @ directions, directions * values[:rank] ** 2, rtol=0, atol=1e-11)
+
+
 def test_tiny_singular_values_keep_their_relative_precision():
     diagonal = np.logspace(0, -60, 12)[np.random.default_rng(1).permutation(12)]
     squares = dqds(diagonal, diagonal[:-1] / 3)
