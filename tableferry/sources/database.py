@@ -169,9 +169,10 @@ class DatabaseTable(Table):
 
     def _planner(self, by: Sequence[str] = ()) -> RangePlanner:
         kinds, declared = self._kinds(), self._declared_keys()
-        is_indexed = bool(declared) and declared[0] == [*by, *declared][0] and kinds[declared[0]] in ORDERED_KINDS
+        follows_index = (key == term and kinds[key] in ORDERED_KINDS for key, term in zip(declared, by or declared))
+        indexed_terms = sum(itertools.takewhile(bool, follows_index))
         is_keyless = not (by or declared or self._given_keys)
-        return RangePlanner(self._database, self._sql_name, self._order(by), is_indexed, is_keyless)
+        return RangePlanner(self._database, self._sql_name, self._order(by), indexed_terms, is_keyless)
 
     def _order(self, by: Sequence[str] = ()) -> KeyOrder:
         declared, quote = self._declared_keys(), self._database.column

@@ -1,8 +1,9 @@
 """Cutting a database table into ranges of similar size, in any order that the database can compare rows by.
 
 The database takes every n-th row as it scans, and sorts only that sample, whose size depends on the number of
-ranges alone. If the order starts with an indexed column, the table is first divided into stripes of that
-column by index lookups, and the stripes are counted and sampled over parallel connections.
+ranges alone. If the order starts with indexed columns, the table is first divided into stripes of those by
+index lookups, and the stripes are counted and sampled over parallel connections. A count stops at a limit, and
+a stripe that reaches it is halved, so no query covers much of the table even if its keys are bunched.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import MAX_PREC, Decimal, localcontext
+from functools import partial
 from typing import Any
 
 from tableferry.plans.splits import SAMPLES_PER_RANGE
@@ -25,21 +27,22 @@ from tableferry.threads import in_parallel
 
 log = logging.getLogger(__name__)
 
-STRIPES_PER_CONNECTION = 2
+# A count stops at this many rows at first, and later at a share of the rows that the table is known to have.
+FIRST_COUNT_LIMIT = 128
+# Stripes are halved until the limit grows by this factor in a pass, which bounds what is counted in vain.
+LIMIT_GROWTH = 4
+# Stripes that are still crowded after this many passes are counted as they are.
+MOST_PASSES = 128
 # Characters that every database can hold and that need no escape, in code-point order.
 PLAIN_CHARACTERS = string.digits + string.ascii_uppercase + string.ascii_lowercase
 
 
 @dataclass(frozen=True)
 class Span:
-    """The values from ``low`` to ``high``, as JDBC gives them. The upper half starts at ``middle``.
-
-    ``width`` serves only to compare spans of one column.
-    """
+    """The values from ``low`` to ``high``, as JDBC gives them. The upper half starts at ``middle``."""
 
     low: Any
     high: Any
-    width: Any
     middle: Any
 
     @classmethod
@@ -48,19 +51,29 @@ class Span:
             shared = len(os.path.commonprefix([low, high]))
             starts = (low[:shared] + character for character in PLAIN_CHARACTERS)
             steps = [*(start for start in starts if low < start < high[: shared + 1]), high[: shared + 1]]
-            return cls(low, high, (-shared, len(steps)), steps[len(steps) // 2])
+            return cls(low, high, steps[len(steps) // 2])
         if isinstance(low, Decimal):
             with localcontext(prec=MAX_PREC):
-                return cls(low, high, high - low, high - ((high - low) / 2).quantize(high - low))
+                return cls(low, high, high - ((high - low) / 2).quantize(high - low))
         first, last = (value if isinstance(value, int) else _as_time(str(value)) for value in (low, high))
-        return cls(low, high, last - first, last - (last - first) // 2)
+        return cls(low, high, last - (last - first) // 2)
+
+
+@dataclass(frozen=True, eq=False)
+class Stripe:
+    """The rows that meet ``condition``: of those ``within``, the ones whose term number ``term`` lies in ``span``."""
+
+    condition: str
+    within: str
+    term: int
+    span: Span
 
 
 @dataclass(frozen=True)
 class RangePlanner:
     """Plans ranges of ``table`` in ``order``.
 
-    ``is_indexed`` says that the order's first term is a number, time or text that is never null and leads an index.
+    The order's first ``indexed_terms`` terms are numbers, times or texts that are never null and lead an index.
     With ``count_ties_once``, rows that tie in the order weigh as one, so that a row with very many copies uses up one
     range and not several.
     """
@@ -68,7 +81,7 @@ class RangePlanner:
     database: Database
     table: str
     order: KeyOrder
-    is_indexed: bool = False
+    indexed_terms: int = 0
     count_ties_once: bool = False
 
     def cuts(self, ranges: int, within: str = EVERY_ROW) -> list[Boundary]:
@@ -80,8 +93,8 @@ class RangePlanner:
             log.warning("No column of %s can be compared, so it is read over one connection", self.table)
         if ranges < 2 or not self.order.columns:
             return []
-        stripes, connections = self._stripes(within) if self.is_indexed else [within], self.database.connections
-        counts = in_parallel(self._count, stripes, connections)
+        counted = self._counted_stripes(within) if self.indexed_terms else {within: self._count(within)}
+        stripes, counts, connections = list(counted), list(counted.values()), self.database.connections
         *starts, total = itertools.accumulate(counts, initial=0)
         ranks = sorted({total * number // ranges for number in range(ranges)} - {0})
         # An odd step does not fall in with rows that alternate, or come in fours or tens.
@@ -94,40 +107,70 @@ class RangePlanner:
         found = itertools.chain.from_iterable(in_parallel(cuts_in, range(len(stripes)), connections))
         return [cut for cut, _ in itertools.groupby(found)]
 
-    def _stripes(self, within: str) -> list[str]:
-        """The widest span of values is halved again and again. Each half shrinks to its rows, which skips gaps.
+    def _counted_stripes(self, within: str) -> dict[str, int]:
+        """The condition and the row count of each stripe, in order.
 
-        The database makes every comparison. A span whose middle falls outside it by the database's rules stays whole.
+        The limit never passes two connections' share of the rows, or a third of them. Only a stripe that cannot
+        be halved ends up with more.
         """
-        key, literal = self.order.columns[0], self.database.literal
+        connections = self.database.connections
+        stripes, counts, limit = self._whole(within, 0), {}, FIRST_COUNT_LIMIT
+
+        def count_the_rest(up_to: int | None) -> list[Stripe]:
+            rest = [stripe for stripe in stripes if stripe not in counts]
+            found = in_parallel(partial(self._count, limit=up_to), [stripe.condition for stripe in rest], connections)
+            counts.update((stripe, count) for stripe, count in zip(rest, found) if count != up_to)
+            return [stripe for stripe in rest if stripe not in counts]
+
+        for _ in range(MOST_PASSES):
+            crowded = count_the_rest(limit)
+            share = (sum(counts.values()) + limit * len(crowded)) // max(connections // 2, 3)
+            if share < LIMIT_GROWTH * limit:
+                halves = dict(zip(crowded, in_parallel(self._halves, crowded, connections)))
+                if not any(halves.values()):
+                    break
+                stripes = [part for stripe in stripes for part in halves.get(stripe) or [stripe]]
+            limit = max(limit, share)
+        count_the_rest(None)
+        return {stripe.condition: counts[stripe] for stripe in stripes}
 
-        def rows_of(span: Span) -> str:
-            return f"{within} AND {key} BETWEEN {literal(span.low)} AND {literal(span.high)}"
+    def _halves(self, stripe: Stripe) -> list[Stripe]:
+        """Each half shrinks to its rows, which skips gaps. Rows that share their value are halved by the next term.
 
-        with closing(Link(self.database)) as link:
+        The database makes every comparison. There are no halves if the middle falls outside the span by its rules.
+        """
+        span, term, within = stripe.span, stripe.term, stripe.within
+        if span.low == span.high:
+            deeper = self._whole(stripe.condition, term + 1) if term + 1 < self.indexed_terms else []
+            return [half for whole in deeper for half in self._halves(whole)]
+        key, middle = self.order.columns[term], self.database.literal(span.middle)
+        lower, upper = (f"{stripe.condition} AND {key} {side} {middle}" for side in ("<", ">="))
+        above, below = self._extremes(term, least_of=upper, greatest_of=lower)
+        if None in (below, above):
+            return []
+        return [self._stripe(within, term, span.low, below), self._stripe(within, term, above, span.high)]
 
-            def extreme(which: str, where: str) -> Any:
-                return link.first_row(f"SELECT {which}({key}) FROM {self.table} WHERE {where}")[0]
+    def _whole(self, within: str, term: int) -> list[Stripe]:
+        """One stripe of all the rows that meet the condition, if there are any."""
+        ends = self._extremes(term, least_of=within, greatest_of=within)
+        return [] if None in ends else [self._stripe(within, term, *ends)]
 
-            ends = extreme("MIN", within), extreme("MAX", within)
-            if None in ends:
-                return []
-            spans = [Span.of(*ends)]
-            untried = spans.copy()
-            for _ in range(STRIPES_PER_CONNECTION * self.database.connections):
-                if not untried:
-                    break
-                untried.remove(widest := max(untried, key=lambda span: span.width))
-                below = extreme("MAX", f"{rows_of(widest)} AND {key} < {literal(widest.middle)}")
-                above = extreme("MIN", f"{rows_of(widest)} AND {key} >= {literal(widest.middle)}")
-                if None not in (below, above):
-                    place = spans.index(widest)
-                    spans[place : place + 1] = halves = Span.of(widest.low, below), Span.of(above, widest.high)
-                    untried += [half for half in halves if half.low != half.high]
-        return list(map(rows_of, spans))
-
-    def _count(self, stripe: str) -> int:
-        return int(self.database.first_row(f"SELECT COUNT(*) FROM {self.table} WHERE {stripe}")[0])
+    def _stripe(self, within: str, term: int, low: Any, high: Any) -> Stripe:
+        """An index serves for its next column only behind an equality."""
+        key, literal = self.order.columns[term], self.database.literal
+        test = f"= {literal(low)}" if low == high else f"BETWEEN {literal(low)} AND {literal(high)}"
+        return Stripe(f"{within} AND {key} {test}", within, term, Span.of(low, high))
+
+    def _extremes(self, term: int, least_of: str, greatest_of: str) -> list:
+        asked, key = {"MIN": least_of, "MAX": greatest_of}, self.order.columns[term]
+        with closing(Link(self.database)) as link:
+            return [link.first_row(f"SELECT {end}({key}) FROM {self.table} WHERE {asked[end]}")[0] for end in asked]
+
+    def _count(self, stripe: str, limit: int | None = None) -> int:
+        rows = f"{self.table} WHERE {stripe}"
+        if limit:
+            rows = f"(SELECT 1 AS mark FROM {rows} FETCH FIRST {limit} ROWS ONLY) first_rows"
+        return int(self.database.first_row(f"SELECT COUNT(*) FROM {rows}")[0])
 
     def _sampled(self, stripe: str, step: int, ranks: Sequence[int], count: int) -> list[Boundary]:
         """The rows of the sample that stand for these ``ranks`` among the stripe's ``count`` rows."""

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tableferry import DatabaseTable
 from tableferry.queries.databases import connection_settings
+from tableferry.sources import database_ranges
 from tableferry.sources.database_ranges import RangePlanner, Span
 from tests.support import bag, frame, utc
 
@@ -22,6 +23,9 @@ KEYS = {
     "instants": ("TIMESTAMP", lambda n: utc("2026-02-03" if n else "2036-01-01") + timedelta(microseconds=n)),
     "fractions": ("DECIMAL(22, 9)", lambda n: Decimal(n - 300).scaleb(-9)),
     "unsigned": ("DECIMAL(20, 0)", lambda n: Decimal(2**64 - 1 - n)),
+    "bunched numbers": ("BIGINT", lambda n: n if n % 10 else n * 10**15),
+    "ever wider gaps": ("BIGINT", lambda n: 2 ** (n + 12) if n < 50 else n),
+    "bunched texts": ("STRING", lambda n: f"7/tenant/{n}" if n % 5 else hashlib.md5(bytes(n)).hexdigest()),
 }
 VALUES = [st.integers(), st.text(), st.dates(), st.datetimes(), st.decimals(-(10**30), 10**30, places=8)]
 
@@ -31,13 +35,31 @@ def url(spark):
     return connection_settings(spark)["url"]
 
 
-def assert_read_in_even_ranges(spark, url, kind, keys):
-    rows = frame(spark, f"code {kind}", zip(keys))
-    read = DatabaseTable(spark, url, f"t_{uuid.uuid4().hex}", ["code"]).create(rows).read_ranges(RANGES).toArrow()
-    assert bag(read.select(["code"])) == bag(rows)
+@pytest.fixture
+def counts(monkeypatch):
+    """What each of the planner's counts has found, and whether that was all of its stripe."""
+
+    def note_the_count(planner, stripe, limit=None):
+        noted.append((found := count(planner, stripe, limit), found != limit))
+        return found
+
+    count, noted = RangePlanner._count, []
+    monkeypatch.setattr(RangePlanner, "_count", note_the_count)
+    return noted
+
+
+def assert_read_in_even_ranges(spark, url, schema, keys, connections=8):
+    rows = frame(spark, schema, keys)
+    table = DatabaseTable(spark, url, f"t_{uuid.uuid4().hex}", rows.columns, connections=connections)
+    read = table.create(rows).read_ranges(RANGES).toArrow()
+    assert bag(read.select(rows.columns)) == bag(rows)
     assert set(bag(read.select(["range_no"])).values()) == {COUNT // RANGES}
 
 
+def assert_counted_in_small_stripes(counts):
+    assert sum(found for found, is_whole in counts if is_whole) == COUNT and max(counts)[0] < COUNT / 2
+
+
 @given(st.one_of(*(st.sets(values, min_size=2, max_size=2) for values in VALUES)))
 def test_a_middle_leaves_a_value_in_each_half(ends):
     low, high = sorted(ends)
@@ -45,17 +67,31 @@ def test_a_middle_leaves_a_value_in_each_half(ends):
 
 
 @pytest.mark.parametrize("name", KEYS)
-def test_no_count_or_sample_covers_half_the_table(spark, url, monkeypatch, name):
-    def note_the_count(planner, stripe):
-        counts.append(found := count(planner, stripe))
-        return found
+def test_no_count_or_sample_covers_half_the_table(spark, url, counts, name):
+    kind, key = KEYS[name]
+    assert_read_in_even_ranges(spark, url, f"code {kind}", zip(map(key, range(COUNT))))
+    assert_counted_in_small_stripes(counts)
 
-    (kind, key), count, counts = KEYS[name], RangePlanner._count, []
-    monkeypatch.setattr(RangePlanner, "_count", note_the_count)
-    assert_read_in_even_ranges(spark, url, kind, map(key, range(COUNT)))
-    assert sum(counts) == COUNT and max(counts) < COUNT / 2
+
+@pytest.mark.parametrize("connections", [1, 8])
+def test_rows_that_share_their_first_key_columns_are_striped_by_the_next(spark, url, counts, connections):
+    keys = [(7, "hot", n) if n % 8 else (n % 20, f"shop {n}", 0) for n in range(COUNT)]
+    assert_read_in_even_ranges(spark, url, "tenant INT, code STRING, line BIGINT", keys, connections)
+    assert_counted_in_small_stripes(counts)
+
+
+def test_the_limit_grows_so_that_a_large_table_is_counted_only_a_few_times_over(spark, url, counts):
+    table = DatabaseTable(spark, url, f"t_{uuid.uuid4().hex}", ["id"]).create(spark.range(30_000))
+    assert len(table.key_cuts(RANGES)) == RANGES - 1
+    assert len(counts) < 100 and sum(found for found, _ in counts) < 3 * 30_000 and max(counts)[0] <= 30_000 / 4
+
+
+def test_stripes_that_stay_crowded_are_counted_whole(spark, url, counts, monkeypatch):
+    monkeypatch.setattr(database_ranges, "MOST_PASSES", 2)
+    assert_read_in_even_ranges(spark, url, "code BIGINT", zip(map(KEYS["ever wider gaps"][1], range(COUNT))))
+    assert max(counts) > (COUNT / 2, True)
 
 
 def test_stripes_follow_a_collation_that_is_not_by_code_point(spark):
     url = f"{connection_settings(spark)['url']};territory=en_US;collation=TERRITORY_BASED"
-    assert_read_in_even_ranges(spark, url, "STRING", (f"{'aBéZ_z'[n % 6]}{n}" for n in range(COUNT)))
+    assert_read_in_even_ranges(spark, url, "code STRING", [(f"{'aBéZ_z'[n % 6]}{n}",) for n in range(COUNT)])
