@@ -1,15 +1,17 @@
 """Applying incoming rows to the files of a Parquet table, at a cost that follows the change.
 
-Only the pieces that the keys fall in are looked at, and at first only their key columns. A filter of the incoming
-keys picks out the stored rows that may be affected, which tells the files that hold a replaced row. Those alone are
-rewritten, and their other rows pass from file to file without a shuffle.
+Only the pieces that the keys fall in are looked at. Of those, a file whose statistics place it outside the incoming
+keys' reach is skipped, and the others give at first only their key columns. A filter of the incoming keys picks
+out the stored rows that may be affected, which tells the files that hold a replaced row. Those alone are read
+whole and rewritten, and their other rows pass from file to file without a shuffle.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,7 +23,7 @@ from tableferry.operators.joins import estimated_bytes
 from tableferry.operators.key_filter import KeyFilter
 from tableferry.operators.upsert import COPIES, accepted_rows
 from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
-from tableferry.sources.layout import PIECE
+from tableferry.sources.layout import PIECE, Layout
 from tableferry.sources.pieces import REST, Pieces, file_of_row, gathered
 from tableferry.storage.scratch import Scratch, Staged
 
@@ -30,15 +32,38 @@ FILE = "tableferry_file"
 MOST_PART_FILLED_FILES = 16
 # How many bytes of Parquet a task takes on when rows go to their piece without a shuffle.
 TASK_BYTES = 16 << 20
+# The scan of the stored rows is given at most this many stretches of keys to look in.
+MOST_STRETCHES = 64
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The ``counts`` of incoming rows for each piece that gets any, and a condition that all their keys meet."""
+
+    counts: dict[int, int]
+    reach: str = "true"
+
+    @classmethod
+    def of(cls, incoming: Staged, layout: Layout) -> Arrivals:
+        """One job brings back a row per piece. A first key column that is hashed has no neighbours to reach."""
+        if not layout.cuts:
+            return cls({layout.numbers[0]: incoming.count})
+        first, by_piece = layout.position()[0], layout.with_piece(incoming.rows).groupBy(PIECE)
+        found = by_piece.agg(F.count(F.lit(1)), F.min(first), F.max(first)).collect()
+        counts = {number: count for number, count, _, _ in found}
+        if not layout.ordered_keys or not found:
+            return cls(counts)
+        key, stretches = columns(layout.keys)[0], _bridged(sorted((low, high) for _, _, low, high in found))
+        return cls(counts, " OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in stretches))
 
 
 @dataclass(frozen=True)
 class Change:
-    """``incoming`` rows, one per key and each with its piece, for the ``touched`` pieces of a table that is held."""
+    """``incoming`` rows, one per key and each with its piece, and their ``arrivals`` in a table that is held."""
 
     pieces: Pieces
     incoming: Staged
-    touched: Collection[int]
+    arrivals: Arrivals
     options: WriteOptions
     scratch: Scratch
 
@@ -46,9 +71,10 @@ class Change:
         """Store the rows that ``rule`` lets in, all or none, and count them. One with 0 ``COPIES`` deletes its key."""
         rows, layout = self.incoming.rows, self.pieces.layout
         key_filter = self._filter_of(rows, self.incoming.count)
-        stored = self.pieces.read(self.touched).select(*columns(layout.schema.names), file_of_row().alias(FILE))
-        suspects = key_filter.suspects(stored)
-        if rule.overwrite == Overwrite.ALWAYS and set(layout.schema.names) <= set(rows.columns):
+        suspects = self._suspects(self.pieces.read(self.arrivals.counts), key_filter)
+        if not set(layout.schema.names) <= set(rows.columns):
+            suspects = self._suspects(self.pieces.read_files(self._files_hit(suspects, key_filter)), key_filter)
+        elif rule.overwrite == Overwrite.ALWAYS:
             return self._rewrite(self._files_hit(suspects, key_filter), rows, key_filter)
 
         # An accepted row takes the columns that it lacks from the stored one, and so also that row's file.
@@ -61,7 +87,11 @@ class Change:
 
     @cached_property
     def _files(self) -> list[str]:
-        return self.pieces.files(self.touched)
+        return self.pieces.files(self.arrivals.counts)
+
+    def _suspects(self, stored: DataFrame, key_filter: KeyFilter) -> DataFrame:
+        names = columns(self.pieces.layout.schema.names)
+        return key_filter.suspects(stored.where(self.arrivals.reach).select(*names, file_of_row().alias(FILE)))
 
     def _filter_of(self, rows: DataFrame, count: int) -> KeyFilter:
         return KeyFilter.of(rows, self.pieces.layout.keys, count, self.incoming.measured["key_bytes"], self.scratch)
@@ -82,7 +112,7 @@ class Change:
         stored = self.pieces.read_files(sorted(set(hit) - loose))
         if key_filter.exact is not None:
             merged = _union(changes, key_filter.others(self.pieces.read_files(loose))) if loose else changes
-            merged = gathered(merged) if len(self.touched) > 1 else _in_full_tasks(merged)
+            merged = gathered(merged) if len(self.arrivals.counts) > 1 else _in_full_tasks(merged)
         else:
             merged = self._paired(changes, _union(key_filter.suspects(stored), self.pieces.read_files(loose)))
         rows = _union(merged, key_filter.others(stored)).where(f"NOT {COPIES} <=> 0")
@@ -99,6 +129,13 @@ class Change:
         return _union(changes, suspects).repartitionByRange(*place).withColumn("_rank", rank).where("_rank = 1")
 
 
+def _bridged(stretches: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ascending stretches, joined across all but the widest gaps so that at most ``MOST_STRETCHES`` are left."""
+    lows, highs = zip(*stretches)
+    breaks = sorted(heapq.nlargest(MOST_STRETCHES - 1, range(1, len(lows)), key=lambda at: lows[at] - highs[at - 1]))
+    return [(lows[start], highs[end - 1]) for start, end in zip([0, *breaks], [*breaks, len(lows)])]
+
+
 def _union(rows: DataFrame, more: DataFrame) -> DataFrame:
     return rows.unionByName(more, allowMissingColumns=True)
 

@@ -26,7 +26,7 @@ from tableferry.retry import retrying
 from tableferry.sources.folders import read_folder
 from tableferry.sources.key_order import Boundary, KeyOrder, key_ranges
 from tableferry.sources.layout import PIECE, Layout
-from tableferry.sources.parquet_change import Change
+from tableferry.sources.parquet_change import Arrivals, Change
 from tableferry.sources.pieces import LAYOUT_FILE, Pieces, gathered, in_pieces
 from tableferry.sources.table import Table, input_measures, refuse_null_keys
 from tableferry.storage.files import Location
@@ -176,13 +176,13 @@ class ParquetTable(Table):
         with self._held() as pieces, scratch_space(self.spark) as scratch:
             if not pieces.layout.holds_rows_of(expected):
                 raise Refused(f"{self.name} has meanwhile been created with other columns")
-            arrivals = _arrivals(portion, pieces.layout)
-            if flooded := [number for number, count in arrivals.items() if count > 2 * self._rows_per_piece]:
+            arrivals = Arrivals.of(portion, pieces.layout)
+            if flooded := [number for number, count in arrivals.counts.items() if count > 2 * self._rows_per_piece]:
                 incoming = pieces.layout.with_piece(portion.rows).where(in_pieces(flooded))
                 pieces = self._split(pieces, flooded, options, incoming)
-                arrivals = _arrivals(portion, pieces.layout)
+                arrivals = Arrivals.of(portion, pieces.layout)
             placed = replace(portion, rows=pieces.layout.with_piece(portion.rows))
-            return Change(pieces, placed, set(arrivals), options, scratch).apply(rule), set(arrivals)
+            return Change(pieces, placed, arrivals, options, scratch).apply(rule), set(arrivals.counts)
 
     def _split_crowded(self, touched: Collection[int], options: WriteOptions) -> None:
         most = 2 * self._rows_per_piece
@@ -260,10 +260,3 @@ class ParquetTable(Table):
 
 def _all_rows(pieces: Pieces) -> DataFrame:
     return pieces.read(pieces.layout.numbers)
-
-
-def _arrivals(portion: Staged, layout: Layout) -> dict[int, int]:
-    """How many of the rows each piece gets, if any."""
-    if not layout.cuts:
-        return {layout.numbers[0]: portion.count}
-    return dict(layout.with_piece(portion.rows).groupBy(PIECE).count().collect())
