@@ -20,9 +20,11 @@ from tableferry import (
     Settings,
     Transfer,
     UpsertRule,
+    WriteOptions,
     read_folder,
     run_transfer,
 )
+from tableferry.errors import TransientError
 from tableferry.jobs.transfer import import_rows
 from tableferry.queries import connectors
 from tableferry.queries.common import load
@@ -30,7 +32,7 @@ from tableferry.queries.databases import connection_settings
 from tableferry.queries.stand_in import StandInTable
 from tableferry.sources.catalog import catalog_name
 from tableferry.sources.table import path_levels
-from tests.support import bag, configured, frame
+from tests.support import bag, configured, frame, values
 
 SCHEMA = "id BIGINT, ver BIGINT"
 
@@ -99,6 +101,25 @@ def test_merge_statement_resolves_up_to_the_table_format(spark, tmp_path, overwr
         table.upsert(frame(spark, SCHEMA, [(1, 2)]), rule)
 
 
+@pytest.mark.parametrize("overwrite, counts", [(Overwrite.ALWAYS, [0, 3, 5]), (Overwrite.IF_NEWER, [0, 1, 3])])
+def test_merged_portions_are_reported_and_retried_one_by_one(spark, monkeypatch, overwrite, counts):
+    def merge(table, incoming, rule):
+        tried.append(values(incoming, "id"))
+        if len(tried) == 2:
+            raise TransientError("Another writer committed first")
+        if 5 in tried[-1]:
+            raise RuntimeError("The store is full")
+
+    tried, seen = [], []
+    monkeypatch.setattr(MergedTable, "_merge", merge)
+    frame(spark, SCHEMA, [(1, 9)]).createOrReplaceTempView("merged_in_portions")
+    table, rule = MergedTable(spark, "merged_in_portions", keys=["id"]), UpsertRule(["ver"], overwrite)
+    rows = frame(spark, SCHEMA, [(5, 1), (2, 1), (4, 1), (1, 1), (2, 2), (3, 1)])
+    with pytest.raises(RuntimeError, match="full"):
+        table.upsert(rows, rule, WriteOptions(commit_rows=2), seen.append)
+    assert tried == [[1, 2], [3, 4], [3, 4], [5]] and seen == counts
+
+
 def recording_connector():
     """A connector that notes what it is given in the folder that its address names."""
 
