@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column
@@ -24,6 +24,7 @@ from tableferry.storage.scratch import scratch_space
 # How many factors a task, or the driver, merges.
 FAN_IN = 16
 SCATTER_FIELDS = "count long, mean array<double>, factor array<double>"
+SAVED_FIELDS = "count long, mean array<double>, directions array<double>, variances array<double>, total double"
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,19 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, directory: str) -> Whitening:
+        """The whitening that :meth:`save` has written, bit for bit."""
+        count, mean, directions, variances, total = spark.read.schema(SAVED_FIELDS).parquet(directory).first()
+        shape = len(mean), len(variances)
+        return cls(count, np.array(mean), np.reshape(directions, shape), np.array(variances), total)
+
+    def save(self, spark: SparkSession, directory: str) -> None:
+        """Write the fit to a new folder, so that later vectors, such as a search's, get the same coordinates."""
+        arrays = {name: [getattr(self, name).ravel()] for name in ("mean", "directions", "variances")}
+        row = pa.table({"count": [self.count], **arrays, "total": [self.total_variance]})
+        spark.createDataFrame(row, SAVED_FIELDS).write.parquet(directory)
+
     @property
     def explained(self) -> np.ndarray:
         """Each direction's share of the variance in all dimensions."""

@@ -6,7 +6,7 @@ import pytest
 
 from tableferry.llm import bidiagonal, whitening
 from tableferry.llm.bidiagonal import PANEL, bidiagonalise, dqds, reflected, right_singular_pairs
-from tableferry.llm.whitening import fit_whitening
+from tableferry.llm.whitening import Whitening, fit_whitening
 from tests.llm.corpus import records
 from tests.support import configured, frame
 
@@ -131,3 +131,13 @@ def test_rows_without_variance_have_no_components(spark, rows):
     fitted = fit_whitening(vectors(spark, rows))
     assert len(fitted.explained) == 0 and fitted.identity_error(vectors(spark, rows)) == 0
     assert [row[0] for row in vectors(spark, rows).select(fitted.whiten()).collect()] == [row and [] for row in rows]
+
+
+@pytest.mark.parametrize("points", [np.random.default_rng(4).standard_normal((30, 3)), []], ids=["spread", "empty"])
+def test_a_saved_fit_gives_later_vectors_the_same_coordinates(spark, tmp_path, points):
+    fitted = fit_whitening(vectors(spark, points), components=2)
+    fitted.save(spark, str(tmp_path / "fit"))
+    loaded = Whitening.load(spark, str(tmp_path / "fit"))
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(fitted).items())
+    before, after = vectors(spark, [[1.0, 2.0, 3.0]], partitions=1).select(fitted.whiten(), loaded.whiten()).first()
+    assert before == after
