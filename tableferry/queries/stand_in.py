@@ -2,7 +2,7 @@
 
 It does what such a connector does with a job's settings. It checks the login, cuts each task's rows into
 batches within ``batch.rows`` and ``batch.sizelimit``, tries a failed batch again up to ``write.retry.count``
-times, and upserts on ``id``. A batch is a file, and a read takes each id from its latest file, shard by
+times, and upserts on ``id``. A batch is a file, and a read streams each id from its latest file, shard by
 shard. ``failing.attempts`` makes that many attempts of every batch fail, as an overloaded database does.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql.datasource import (
     InputPartition,
     WriterCommitMessage,
 )
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableferry.errors import Refused, TransientError
 from tableferry.operators.packing import packed
@@ -39,6 +40,8 @@ KEY, SHARD = "id", "_shard"
 SHARDS = 16
 # How many tasks read a table, unless `useReadTable` asks for one per shard.
 QUERY_READERS = 4
+# A read passes rows on once it has this many bytes of them, or rows of this many files.
+CHUNK_BYTES, CHUNK_FILES = 1 << 20, 256
 PASSWORD = "auth.password"
 LIMIT_OPTIONS = (connector.ROWS_OPTION, connector.BYTES_OPTION, connector.RETRIES_OPTION)
 
@@ -88,6 +91,14 @@ class StandInTable:
                 file.write_table(sharded.filter(shards == shard))
         self.system.move(draft, f"{self.folder}/batches/{name}")
 
+    def shard_of(self, path: str, shard: int) -> pa.Table | None:
+        """The rows that one batch has in a shard, if any. No other row group is read."""
+        with pq.ParquetFile(path, filesystem=self.system) as file:
+            footer = file.metadata
+            marks = (footer.row_group(at).column(footer.num_columns - 1) for at in range(footer.num_row_groups))
+            groups = [at for at, mark in enumerate(marks) if mark.statistics.min == shard]
+            return file.read_row_groups(groups, use_threads=False).drop_columns(SHARD) if groups else None
+
     @property
     def _login(self) -> str:
         return hashlib.sha256(repr([self.options.get("auth.login"), self.options.get(PASSWORD)]).encode()).hexdigest()
@@ -115,15 +126,15 @@ class StandInConnector(DataSource):
         return StandInTable(self.options).schema()
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return _Reader(StandInTable(self.options))
+        return _Reader(StandInTable(self.options), to_arrow_schema(schema))
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
         return _Writer(StandInTable(self.options))
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, table: StandInTable):
-        self._table, self._files = table, table.batch_files()
+    def __init__(self, table: StandInTable, schema: pa.Schema):
+        self._table, self._schema, self._files = table, schema, table.batch_files()
         self._readers = SHARDS if table.options.get("usereadtable") == "true" else QUERY_READERS
         table.note_call(action="read", readers=self._readers)
 
@@ -131,9 +142,9 @@ class _Reader(DataSourceReader):
         return [InputPartition(range(first, SHARDS, self._readers)) for first in range(self._readers)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for shard in partition.value if self._files else ():
-            rows = pq.read_table(self._files[::-1], filesystem=self._table.system, filters=[(SHARD, "=", shard)])
-            yield from rows.take(np.unique(rows[KEY].to_numpy(), return_index=True)[1]).drop_columns(SHARD).to_batches()
+        for shard in partition.value:
+            latest_first = (self._table.shard_of(path, shard) for path in reversed(self._files))
+            yield from _first_per_key(_chunks(rows.cast(self._schema) for rows in latest_first if rows))
 
 
 class _Writer(DataSourceArrowWriter):
@@ -156,6 +167,33 @@ class _Writer(DataSourceArrowWriter):
         return WriterCommitMessage()
 
 
+def _chunks(parts: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += part.get_total_buffer_size()
+        if size >= CHUNK_BYTES or len(waiting) == CHUNK_FILES:
+            yield pa.concat_tables(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_tables(waiting)
+
+
+def _first_per_key(chunks: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Each id's first row. Of earlier chunks only the ids are kept, in sorted runs that at least halve in length."""
+    runs: list[np.ndarray] = []
+    for rows in chunks:
+        ids, firsts = np.unique(rows[KEY].to_numpy(), return_index=True)
+        for run in runs:
+            is_new = np.searchsorted(run, ids) == np.searchsorted(run, ids, side="right")
+            ids, firsts = ids[is_new], firsts[is_new]
+        if len(ids):
+            yield from rows.take(firsts).to_batches()
+            while runs and len(runs[-1]) < 2 * len(ids):
+                ids = np.sort(np.concatenate([runs.pop(), ids]), kind="stable")
+            runs.append(ids)
+
+
 def _row_sizes(rows: pa.Table) -> np.ndarray:
     sizes = np.zeros(len(rows), np.int64)
     for values in rows.columns:

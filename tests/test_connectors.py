@@ -5,9 +5,11 @@ import math
 import time
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from tableferry import (
@@ -29,7 +31,7 @@ from tableferry.jobs.transfer import import_rows
 from tableferry.queries import connectors
 from tableferry.queries.common import load
 from tableferry.queries.databases import connection_settings
-from tableferry.queries.stand_in import StandInTable
+from tableferry.queries.stand_in import StandInConnector, StandInTable
 from tableferry.sources.catalog import catalog_name
 from tableferry.sources.table import path_levels
 from tests.support import bag, configured, frame, values
@@ -199,6 +201,43 @@ def test_copy_upserts_through_a_connector_that_obeys_every_setting(spark):
     assert "login is wrong" in str(refused.value.__cause__)
 
 
+def stand_in_with(options, batches):
+    """A table that was sent these batches of ids in turn. A row has its batch's number as ver, and a 16 KiB note."""
+    schema = T.StructType().add("id", "long").add("ver", "long").add("note", "string")
+    table = StandInTable(options).create(schema)
+    for ver, ids in enumerate(batches):
+        rows = pa.table({"id": ids, "ver": [ver] * len(ids), "note": ["x" * 2**14] * len(ids)})
+        table.store(f"{ver:06d}.parquet", rows)
+    return StandInConnector(options).reader(schema)
+
+
+def versions_and_peak(reader):
+    """Each id and ver that the reader gives, and the most bytes that Arrow held meanwhile."""
+    versions, before, peak = [], pa.total_allocated_bytes(), 0
+    for partition in reader.partitions():
+        for rows in reader.read(partition):
+            peak = max(peak, pa.total_allocated_bytes() - before)
+            versions += zip(rows["id"].to_pylist(), rows["ver"].to_pylist())
+    return versions, peak
+
+
+def test_shard_is_read_without_holding_its_rows(tmp_path):
+    # Multiples of 2**36 all fall in one shard, which gets 96 MiB. The last batches overwrite some of the first.
+    batches = [[(key % 4000 - 2000) << 36 for key in range(first, first + 64)] for first in range(0, 6144, 64)]
+    reader = stand_in_with({"url": str(tmp_path), "dbtable": "rows", "useReadTable": "true"}, batches)
+    versions, peak = versions_and_peak(reader)
+    assert bag(versions) == bag({key: ver for ver, ids in enumerate(batches) for key in ids}.items())
+    assert peak < 24 << 20
+
+
+def test_batches_that_differ_in_nullability_or_repeat_an_id_are_read_as_one_table(spark):
+    store = connectors.new_store(spark)
+    connectors.loaded_table(store, "rows", frame(spark, SCHEMA, [(key, None) for key in range(100)]))
+    table = ConnectorTable(spark, "stand_in", "rows", settings=store)
+    import_rows(spark.range(0, 200, numPartitions=1).selectExpr("50 + id % 100 AS id", "id AS ver"), table)
+    assert bag(table.read()) == bag((key, key - 50 if key >= 50 else None) for key in range(150))
+
+
 def test_runs_through_a_connector_end_as_their_settings_say(spark, data_dir):
     runs = {row[0]: tuple(row[1:]) for row in connectors.import_through_connector(spark, data_dir).collect()}
     source, target = (load(spark, data_dir, name) for name in ("source_rows", "target_rows"))
