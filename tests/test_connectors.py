@@ -297,3 +297,11 @@ def test_live_count_equals_the_stored_rows_after_a_failure_and_after_the_rerun(s
         assert run.rows_written == run.table_rows == run.progress[-1] and run.progress[0] == 0
         assert run.table_rows == count if run.succeeded else count - portion <= run.table_rows < count
         assert all(0 < later - earlier <= portion for earlier, later in zip(run.progress, run.progress[1:]))
+
+
+def test_table_is_counted_after_a_stopped_import_and_its_rerun_without_holding_a_shard(tmp_path):
+    # Three portions of four and then all four, which gives each of a reader's shards about 14 MiB.
+    sent = [list(range(first, first + 256)) for first in range(0, 8192, 256)]
+    versions, peak = versions_and_peak(stand_in_with({"url": str(tmp_path), "dbtable": "rows"}, sent[:24] + sent))
+    assert sorted(versions) == [(key, 24 + key // 256) for key in range(8192)]
+    assert peak < 7 << 20
