Stop re-reading rows in imports that commit in portions

Symptom: import_live_count read about 48 rows for each source row over its four imports.
Evidence: Each import copied its input before sorting the copy, and each portion scanned all keys of a one-piece table and built a key filter even with no stored row in its range.
Fix: Sort an unfiltered Parquet input straight into its portions and keep each portion's key range, so that files outside it are skipped and a plain append needs no filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 996 s, shuffle 3.89 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 5.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 226 -> 231 MB; at 6 GB of input CPU 5104 -> 3468 s, shuffle 25.54 -> 24.99 GB, spill 0.00 -> 0.00 GB, read 41.82 -> 32.13 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1513 -> 1021 s, shuffle 3.90 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 5.35 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 231 -> 226 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from operator import itemgetter
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.storage.scratch import Scratch, Staged
@@ -14,6 +14,34 @@ from tableferry.storage.scratch import Scratch, Staged
 PLACE = "tableferry_place"
 # A portion falls short of its size by less than one of its files.
 FILES_PER_PORTION = 8
+# Measures of these names are a minimum and a maximum; all others are added up.
+LEAST, GREATEST = "least", "greatest"
+
+
+@dataclass(frozen=True)
+class _SortedFiles(Staged):
+    """Rows that lie sorted in ``folder``, with the name, count and measures of its ``files`` in their order."""
+
+    folder: str
+    files: list[Row]
+
+    def portion(self, files: Sequence[Row]) -> Staged:
+        reader = self.rows.sparkSession.read.schema(self.rows.schema)
+        rows = reader.parquet(*(f"{self.folder}/{file.file_name}" for file in files))
+        return Staged(rows, *_totals(files, self.measured))
+
+
+def stage_for_portions(
+    rows: DataFrame, known_rows: int, order: Sequence[Column], most_rows: int, scratch: Scratch, **sums: Column
+) -> Staged:
+    """Write down ``rows``, which are at least ``known_rows``, for :func:`in_portions` with the same arguments.
+
+    Parquet files that surely need several portions are sorted on the way, which spares an unsorted copy. Any other
+    input may be costly to compute, and a sort would do that twice.
+    """
+    if known_rows > most_rows and _is_parquet_scan(rows):
+        return _sorted_files(rows, order, most_rows, scratch, **sums)
+    return scratch.stage(rows, **sums)
 
 
 def in_portions(
@@ -21,28 +49,52 @@ def in_portions(
 ) -> Iterator[Staged]:
     """The rows as consecutive stretches of ``order`` with at most ``most_rows`` each, and their ``sums``.
 
-    Rows that need more than one portion are sorted and written down once more. A portion is then a run of
-    whole files, so reading it costs nothing for the others. One job measures them all, and brings back a row
-    for each file that Spark has listed anyway. Without rows there is no portion.
+    Rows that need more than one portion are sorted and written down once more, unless :func:`stage_for_portions`
+    has sorted them. A portion is then a run of whole files, so reading it costs nothing for the others. Without
+    rows there is no portion.
     """
     if staged.count <= most_rows:
         yield from [staged] if staged.count else []
         return
-    rows = staged.rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else staged.rows
+    if not isinstance(staged, _SortedFiles):
+        staged = _sorted_files(staged.rows, order, most_rows, scratch, **sums)
+    files, count = [], 0
+    for file in staged.files:
+        if count + file["_count"] > most_rows:
+            yield staged.portion(files)
+            files, count = [], 0
+        files.append(file)
+        count += file["_count"]
+    yield staged.portion(files)
+
+
+def _sorted_files(
+    rows: DataFrame, order: Sequence[Column], most_rows: int, scratch: Scratch, **sums: Column
+) -> _SortedFiles:
+    """One job measures all the files, and brings back a row for each, which Spark has listed anyway."""
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     rows = rows.withColumn(PLACE, F.monotonically_increasing_id())
     folder = scratch.stage_files(rows, max(most_rows // FILES_PER_PORTION, 1))
-    reader = rows.sparkSession.read.schema(rows.schema)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     totals = [total.alias(name) for name, total in {"_count": F.count(F.lit(1)), **sums}.items()]
-    files = reader.parquet(folder).groupBy("_metadata.file_name").agg(F.min(PLACE).alias("_first"), *totals)
-
-    def portion() -> Staged:
-        return Staged(reader.parquet(*paths).drop(PLACE), measured.pop("_count"), dict(measured))
-
-    paths, measured = [], Counter()
-    for file in sorted(files.collect(), key=itemgetter("_first")):
-        if measured["_count"] + file["_count"] > most_rows:
-            yield portion()
-            paths, measured = [], Counter()
-        paths.append(f"{folder}/{file.file_name}")
-        measured.update({name: file[name] or 0 for name in ("_count", *sums)})
-    yield portion()
+    by_file = written.groupBy("_metadata.file_name").agg(F.min(PLACE).alias("_first"), *totals)
+    files = sorted(by_file.collect(), key=itemgetter("_first"))
+    return _SortedFiles(written.drop(PLACE), *_totals(files, sums), folder, files)
+
+
+def _totals(files: Sequence[Row], names: Iterable[str]) -> tuple[int, dict[str, int]]:
+    """The count and the measures of several files together."""
+
+    def total(name: str) -> int:
+        combine = {LEAST: min, GREATEST: max}.get(name, sum)
+        return combine([file[name] for file in files if file[name] is not None] or [0])
+
+    return total("_count"), {name: total(name) for name in names}
+
+
+def _is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are those of some Parquet files, with no filter, join or grouping in between."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"

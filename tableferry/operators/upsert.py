@@ -62,18 +62,33 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], rule: UpsertRule) -> Da
     return reduced.select(*unpacked, COPIES)
 
 
-def one_row_per_key(rows: DataFrame, keys: Sequence[str], rule: UpsertRule) -> DataFrame:
-    """:func:`latest_per_key`, without shuffling whole rows if no key turns out to repeat.
+def count_if_unique(rows: DataFrame, keys: Sequence[str], rule: UpsertRule) -> int:
+    """The number of rows if no key repeats; 0 if one does, or if it does not pay to look.
 
     Input without an order is usually another table's export. If it is large, finding that out from
     the key columns alone costs a fraction of the reduction.
     """
+    may_be_unique = not rule.order_by and COPIES not in rows.columns and len(stored_fields(rows, rule)) > len(keys)
+    if not may_be_unique or fits_broadcast(rows.sparkSession, estimated_bytes(rows)) or not _is_repeatable(rows):
+        return 0
+    per_key = rows.groupBy(*columns(keys)).agg(F.count(F.lit(1)).alias(COPIES))
+    count, most_copies = per_key.agg(F.count(F.lit(1)), F.max(COPIES)).first()
+    return count if most_copies == 1 else 0
+
+
+def one_row_per_key(
+    rows: DataFrame, keys: Sequence[str], rule: UpsertRule, unique_rows: int | None = None
+) -> DataFrame:
+    """:func:`latest_per_key`, without shuffling whole rows if no key turns out to repeat.
+
+    A caller that has asked :func:`count_if_unique` already passes the answer as ``unique_rows``.
+    """
+    if unique_rows is None:
+        unique_rows = count_if_unique(rows, keys, rule)
+    if not unique_rows:
+        return latest_per_key(rows, keys, rule)
     names = [field.name for field in stored_fields(rows, rule)]
-    may_be_unique = not rule.order_by and COPIES not in rows.columns and len(names) > len(keys)
-    if may_be_unique and not fits_broadcast(rows.sparkSession, estimated_bytes(rows)) and _is_repeatable(rows):
-        if rows.groupBy(*columns(keys)).agg(F.count(F.lit(1)).alias(COPIES)).where(f"{COPIES} > 1").isEmpty():
-            return rows.select(*columns(names), F.lit(1).cast("long").alias(COPIES))
-    return latest_per_key(rows, keys, rule)
+    return rows.select(*columns(names), F.lit(1).cast("long").alias(COPIES))
 
 
 def accepted_rows(winners: DataFrame, stored: DataFrame, keys: Sequence[str], rule: UpsertRule) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tableferry.errors import Refused
 from tableferry.functions.columns import any_null, column
 from tableferry.operators.filters import first_line
-from tableferry.operators.upsert import COPIES, accepted_rows, conform, one_row_per_key, stored_fields
+from tableferry.operators.portions import stage_for_portions
+from tableferry.operators.upsert import COPIES, accepted_rows, conform, count_if_unique, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
 from tableferry.progress import Progress, unreported
 from tableferry.sources.acknowledgements import Acknowledged
@@ -73,32 +74,37 @@ class UpsertingTable(Table):
         """
         progress(0)
         if self._given_keys or rule.order_by or rule.overwrite != Overwrite.ALWAYS:
-            rows = self._accepted(rows, rule)
+            rows, known_rows = self._accepted(rows, rule)
         else:
-            rows = rows.withColumn(COPIES, F.lit(1))
+            rows, known_rows = rows.withColumn(COPIES, F.lit(1)), 0
         weight = F.col(COPIES) if rule.overwrite == Overwrite.ALWAYS else F.lit(1)
         stored, acknowledged = [column(field.name) for field in stored_fields(rows, rule)], Acknowledged(progress)
-        with closing(self._parts(rows, options.commit_rows)) as parts:
+        with closing(self._parts(rows, known_rows, options.commit_rows)) as parts:
             for part in parts:
                 outgoing = acknowledged.counting(part, weight).select(*stored)
                 self._append(outgoing, {**connector_options(options), **self._settings})
         return acknowledged.total
 
-    def _parts(self, rows: DataFrame, most_rows: int | None) -> Iterator[DataFrame]:
+    def _parts(self, rows: DataFrame, known_rows: int, most_rows: int | None) -> Iterator[DataFrame]:
         if most_rows is None:
             yield rows
             return
+        order = list(map(column, self._given_keys))
         with scratch_space(self.spark) as scratch:
-            for portion in self.portions(scratch.stage(rows), list(map(column, self._given_keys)), most_rows, scratch):
+            staged = stage_for_portions(rows, known_rows, order, most_rows, scratch)
+            for portion in self.portions(staged, order, most_rows, scratch):
                 yield portion.rows
 
-    def _accepted(self, rows: DataFrame, rule: UpsertRule) -> DataFrame:
+    def _accepted(self, rows: DataFrame, rule: UpsertRule) -> tuple[DataFrame, int]:
+        """The rows that ``rule`` lets in, one per key, and how many they are known to be at least."""
         stored, keys = self.read(), self.keys
         fitted = conform(rows, stored.schema, keys, rule)
         refuse_null_keys({"null_keys": fitted.where(any_null(keys)).count()}, keys)
-        winners = one_row_per_key(fitted, keys, rule)
+        unique_rows = count_if_unique(fitted, keys, rule)
+        winners = one_row_per_key(fitted, keys, rule, unique_rows)
         arriving = [column(name) for name in stored.columns if name in winners.columns]
-        return accepted_rows(winners, stored.select(*arriving), keys, rule)
+        accepted = accepted_rows(winners, stored.select(*arriving), keys, rule)
+        return accepted, unique_rows if rule.overwrite == Overwrite.ALWAYS else 0
 
     @abstractmethod
     def _load(self) -> DataFrame: ...

@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import columns
-from tableferry.operators.joins import estimated_bytes
+from tableferry.operators.joins import estimated_bytes, fits_broadcast
 from tableferry.operators.key_filter import KeyFilter
+from tableferry.operators.portions import GREATEST, LEAST
 from tableferry.operators.upsert import COPIES, accepted_rows
 from tableferry.options import Method, Overwrite, UpsertRule, WriteOptions
 from tableferry.sources.layout import PIECE, Layout
@@ -43,13 +44,20 @@ class Arrivals:
     counts: dict[int, int]
     reach: str = "true"
 
+    @staticmethod
+    def measures(layout: Layout) -> dict[str, Column]:
+        """The ends of the incoming keys, which :meth:`of` expects among what was measured."""
+        first = layout.position()[0]
+        return {LEAST: F.min(first), GREATEST: F.max(first)}
+
     @classmethod
     def of(cls, incoming: Staged, layout: Layout) -> Arrivals:
-        """One job brings back a row per piece. A first key column that is hashed has no neighbours to reach."""
-        if not layout.cuts:
-            return cls({layout.numbers[0]: incoming.count})
-        first, by_piece = layout.position()[0], layout.with_piece(incoming.rows).groupBy(PIECE)
-        found = by_piece.agg(F.count(F.lit(1)), F.min(first), F.max(first)).collect()
+        """Several pieces take a job, with a row for each. A hashed first key column has no neighbours to reach."""
+        if layout.cuts:
+            by_piece = layout.with_piece(incoming.rows).groupBy(PIECE)
+            found = by_piece.agg(F.count(F.lit(1)), *cls.measures(layout).values()).collect()
+        else:
+            found = [(layout.numbers[0], incoming.count, incoming.measured[LEAST], incoming.measured[GREATEST])]
         counts = {number: count for number, count, _, _ in found}
         if not layout.ordered_keys or not found:
             return cls(counts)
@@ -70,9 +78,12 @@ class Change:
     def apply(self, rule: UpsertRule) -> int:
         """Store the rows that ``rule`` lets in, all or none, and count them. One with 0 ``COPIES`` deletes its key."""
         rows, layout = self.incoming.rows, self.pieces.layout
+        is_patch = not set(layout.schema.names) <= set(rows.columns)
+        if not is_patch and self._is_large_append():
+            return self._rewrite([], rows, KeyFilter(layout.keys))
         key_filter = self._filter_of(rows, self.incoming.count)
         suspects = self._suspects(self.pieces.read(self.arrivals.counts), key_filter)
-        if not set(layout.schema.names) <= set(rows.columns):
+        if is_patch:
             suspects = self._suspects(self.pieces.read_files(self._files_hit(suspects, key_filter)), key_filter)
         elif rule.overwrite == Overwrite.ALWAYS:
             return self._rewrite(self._files_hit(suspects, key_filter), rows, key_filter)
@@ -89,6 +100,20 @@ class Change:
     def _files(self) -> list[str]:
         return self.pieces.files(self.arrivals.counts)
 
+    @property
+    def _looks_first(self) -> bool:
+        """Whether to find out which files are hit. Where each piece is one file, only the bulk method stops to look."""
+        has_choice = len({file.partition("/")[0] for file in self._files}) < len(self._files)
+        return bool(self._files) and (has_choice or self.options.method != Method.UPSERT)
+
+    def _is_large_append(self) -> bool:
+        """Whether the keys are so many that a filter takes a job to build, and no stored row is within their reach."""
+        if fits_broadcast(self.incoming.rows.sparkSession, self.incoming.measured["key_bytes"], self.incoming.count):
+            return False
+        if not self._looks_first:
+            return not self._files
+        return self.pieces.read(self.arrivals.counts).where(self.arrivals.reach).isEmpty()
+
     def _suspects(self, stored: DataFrame, key_filter: KeyFilter) -> DataFrame:
         names = columns(self.pieces.layout.schema.names)
         return key_filter.suspects(stored.where(self.arrivals.reach).select(*names, file_of_row().alias(FILE)))
@@ -97,9 +122,8 @@ class Change:
         return KeyFilter.of(rows, self.pieces.layout.keys, count, self.incoming.measured["key_bytes"], self.scratch)
 
     def _files_hit(self, suspects: DataFrame, key_filter: KeyFilter) -> list[str]:
-        """The files that hold an incoming key. Where each piece is one file, only the bulk method stops to look."""
-        has_choice = len({file.partition("/")[0] for file in self._files}) < len(self._files)
-        if not self._files or self.options.method == Method.UPSERT and not has_choice:
+        """The files that hold an incoming key or, without a look, all that may."""
+        if not self._looks_first:
             return self._files
         if key_filter.exact is None:
             keys = self.pieces.layout.keys

@@ -17,7 +17,8 @@ from tableferry.errors import Refused
 from tableferry.functions.columns import column, columns, row_bytes
 from tableferry.operators.filters import Where
 from tableferry.operators.key_filter import MOST_KEYS
-from tableferry.operators.upsert import COPIES, conform, one_row_per_key, stored_fields
+from tableferry.operators.portions import stage_for_portions
+from tableferry.operators.upsert import COPIES, conform, count_if_unique, one_row_per_key, stored_fields
 from tableferry.options import Overwrite, UpsertRule, WriteOptions
 from tableferry.plans.key_quantiles import key_quantiles
 from tableferry.plans.splits import even_cuts_among
@@ -125,8 +126,10 @@ class ParquetTable(Table):
         """See :meth:`Table.upsert`. A table that does not exist is created from the input."""
         progress(0)
         layout = self._layout_or_new(T.StructType(stored_fields(rows, rule)))
-        winners = one_row_per_key(conform(rows, layout.schema, self.keys, rule), layout.keys, rule)
-        return self._write(winners, layout, rule, options, progress)
+        fitted = conform(rows, layout.schema, self.keys, rule)
+        unique_rows = count_if_unique(fitted, layout.keys, rule)
+        winners = one_row_per_key(fitted, layout.keys, rule, unique_rows)
+        return self._write(winners, layout, rule, options, progress, unique_rows)
 
     def revise(self, rows: DataFrame, remove: Column | None = None, options: WriteOptions = WriteOptions()) -> None:
         """Store whole rows, at most one per key, but delete the keys of those that meet ``remove``."""
@@ -141,20 +144,30 @@ class ParquetTable(Table):
             self._fill(_all_rows(held).drop(PIECE), pieces, options)
 
     def _write(
-        self, rows: DataFrame, layout: Layout, rule: UpsertRule, options: WriteOptions, progress: Progress
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        rule: UpsertRule,
+        options: WriteOptions,
+        progress: Progress,
+        known_rows: int = 0,
     ) -> int:
         """Write the incoming rows down and check them all, then apply them a portion at a time.
 
         The input is thus read before any turn is taken, and not again, and every try sees the same rows.
         """
         sums = {"key_bytes": F.sum(row_bytes(layout.schema[key] for key in layout.keys)), **input_measures(layout.keys)}
+        sums |= Arrivals.measures(layout)
+        order, most_rows = layout.position(), options.commit_rows or self._usual_portion(known_rows, layout)
         with scratch_space(self.spark) as scratch:
-            staged = retrying(lambda _: scratch.stage(rows, **sums), options)
+            staged = retrying(
+                lambda _: stage_for_portions(rows, known_rows, order, most_rows, scratch, **sums), options
+            )
             refuse_null_keys(staged.measured, layout.keys)
             if not self.exists():
                 self.create_if_absent(layout.schema)
-            total, most_rows = 0, options.commit_rows or self._usual_portion(staged.count, layout)
-            for portion in self.portions(staged, layout.position(), most_rows, scratch, **sums):
+            total, most_rows = 0, options.commit_rows or self._usual_portion(known_rows or staged.count, layout)
+            for portion in self.portions(staged, order, most_rows, scratch, **sums):
                 let_in, touched = retrying(lambda _: self._commit(portion, layout, rule, options), options)
                 total += portion.measured["copies"] if rule.overwrite == Overwrite.ALWAYS else let_in
                 progress(total)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tableferry.progress import tagged_jobs
+
 
 def start_session(folder: Path) -> SparkSession:
     """A local session with all its files in ``folder``, tuned for tiny jobs. A task gets two tries."""
@@ -102,6 +105,22 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def metered(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its jobs have ``read``, ``written`` and ``shuffled``, and ``shuffled_bytes``."""
+    tag, context, totals = uuid.uuid4().hex, spark.sparkContext._jsc.sc(), Counter()
+    with tagged_jobs(spark, tag):
+        yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # A long session forgets stages, and first those that it skipped.
+        if context.statusTracker().getStageInfo(number).isDefined():
+            stage = context.statusStore().lastStageAttempt(number)
+            totals.update(read=stage.inputRecords(), written=stage.outputRecords())
+            totals.update(shuffled=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes())
+
+
 def _hashable(value):
     if isinstance(value, dict):
         return tuple(map(_hashable, value.values()))

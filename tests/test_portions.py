@@ -2,14 +2,33 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from tableferry import ParquetTable
-from tableferry.operators.portions import in_portions
+from tableferry import ParquetTable, Refused, TransientError, WriteOptions
+from tableferry.operators.key_filter import KeyFilter
+from tableferry.operators.portions import in_portions, stage_for_portions
 from tableferry.progress import tagged_jobs
 from tableferry.sources.pieces import Pieces
-from tableferry.storage.scratch import scratch_space
-from tests.support import configured, data_files, plan, values
+from tableferry.storage.scratch import Scratch, scratch_space
+from tests.support import bag, configured, data_files, frame, metered, plan, values
+
+SCHEMA = "id BIGINT, note STRING"
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return ParquetTable(spark, str(tmp_path / "table"), ["id"])
+
+
+@pytest.fixture
+def as_files(spark, tmp_path):
+    def written(rows):
+        path = str(tmp_path / uuid.uuid4().hex)
+        frame(spark, SCHEMA, rows).write.parquet(path)
+        return spark.read.parquet(path)
+
+    return written
 
 
 def fixed_partitions(count):
@@ -41,3 +60,65 @@ def test_a_change_to_one_piece_is_not_shuffled_and_makes_one_file(spark, tmp_pat
         assert table.upsert(spark.range(200).selectExpr("id % 100 AS id")) == 200
     assert len(plans) == len(data_files(tmp_path / "table")) == 1 and "Exchange" not in plans[0]
     assert values(table.read(), "id") == list(range(100))
+
+
+def test_new_keys_are_written_down_once_and_need_no_filter(spark, table, as_files, no_broadcast, monkeypatch):
+    rows = as_files((key * 7 % 200, "new") for key in range(200))
+    monkeypatch.setattr(KeyFilter, "of", lambda *_: pytest.fail("A filter was built"))
+    with metered(spark) as cost:
+        assert table.upsert(rows, options=WriteOptions(max_rows=20, commit_rows=80)) == 200
+    assert cost["written"] == 2 * 200
+    assert bag(table.read()) == bag(rows)
+
+
+def test_a_stretch_of_keys_skips_the_other_files_of_a_single_piece(spark, table, as_files, either_join):
+    stored, changes = dict.fromkeys(range(0, 10_000, 2), "stored"), dict.fromkeys(range(190, 211), "new")
+    table.create(as_files(stored.items()).coalesce(1), options=WriteOptions(max_rows=100))
+    rows = as_files(changes.items())
+    with metered(spark) as cost:
+        table.upsert(rows, options=WriteOptions(commit_rows=16))
+    assert 0 < cost["read"] < len(stored)
+    assert bag(table.read()) == bag((stored | changes).items())
+
+
+def test_filtered_input_is_read_once_before_it_is_sorted(spark, as_files):
+    rows = as_files((key, "new") for key in range(200)).where("id % 2 = 0")
+    with scratch_space(spark) as scratch, metered(spark) as cost:
+        assert stage_for_portions(rows, 100, [F.col("id")], 10, scratch).count == 100
+    assert cost["read"] == 200
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [[], [(1, None), (1, None), (2, ""), (5, "b")], [(2**63 - 1, None), (-(2**63), ""), (0, None), (5, "b")]],
+    ids=["no rows", "repeated key", "null texts and outermost keys"],
+)
+def test_portions_of_odd_rows(table, as_files, no_broadcast, rows):
+    stored = [(0, "stored"), (3, None), (5, "stored")]
+    table.create(as_files(stored), options=WriteOptions(max_rows=1))
+    assert table.upsert(as_files(rows), options=WriteOptions(commit_rows=2)) == len(rows)
+    assert bag(table.read()) == bag(dict(stored + rows).items())
+
+
+def test_a_null_key_is_refused_before_the_first_portion(table, as_files, no_broadcast):
+    with pytest.raises(Refused, match="1 incoming rows have a null"):
+        table.upsert(as_files([(1, "a"), (None, "b"), (2, "c")]), options=WriteOptions(commit_rows=1))
+    assert not table.exists()
+
+
+def test_sorting_the_input_is_retried_after_a_passing_failure(table, as_files, no_broadcast, monkeypatch):
+    def fail_once(*_):
+        monkeypatch.undo()
+        raise TransientError("The file system did not answer")
+
+    monkeypatch.setattr(Scratch, "stage_files", fail_once)
+    assert table.upsert(as_files([(1, "a"), (2, "b")]), options=WriteOptions(commit_rows=1, first_pause_seconds=0)) == 2
+
+
+def test_portions_without_an_order_hold_every_row_and_their_own_sums(spark):
+    rows = [(None, "a"), (None, None), (1, "b"), (1, "b"), (2, None)]
+    with scratch_space(spark) as scratch:
+        portions = list(in_portions(scratch.stage(frame(spark, SCHEMA, rows)), (), 2, scratch, ids=F.sum("id")))
+        held = [portion.rows.collect() for portion in portions]
+    assert bag(sum(held, [])) == bag(rows) and [portion.count for portion in portions] == [2, 2, 1]
+    assert [portion.measured for portion in portions] == [{"ids": sum(row.id or 0 for row in own)} for own in held]
