Sort and number only the groups that one task cannot send

Symptom: write_batches_by_bytes shuffled 607 MB for 41 MB of input.
Evidence: Whole rows were range-sorted and then, for each limit, shuffled for up to two joins and again for sending; the joins only serve to split long groups between tasks.
Fix: A group that one task can send goes straight to that task and is sorted there; only longer groups are numbered, and their offsets are broadcast if they are measured to be small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 775 -> 578 s, shuffle 7.42 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 3.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2647 -> 2421 s, shuffle 39.01 -> 16.66 GB, spill 0.00 -> 0.00 GB, read 13.96 -> 23.11 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 739 -> 611 s, shuffle 7.47 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 3.48 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tableferry.operators.batches import SEGMENT_ROWS, Sink, send_batches
+from tableferry.operators.batches import SEGMENT_ROWS, Lanes, Sink, send_batches
 from tableferry.options import WriteOptions
 from tableferry.progress import RowCounter, WriteReport
 from tableferry.sources.folders import write_folder
-from tableferry.storage.scratch import Staged, scratch_space
+from tableferry.storage.scratch import scratch_space
 
 
 def write_batches(
-    rows: DataFrame | Staged,
+    rows: DataFrame | Lanes,
     send: Sink,
     ledger_directory: str,
     group_by: Sequence[str] = (),
@@ -29,7 +29,7 @@ def write_batches(
     See :func:`tableferry.operators.batches.send_batches` for how batches are cut and what the
     ledger holds. The total counts each row once, however often its batch was sent.
     """
-    spark = (rows.rows if isinstance(rows, Staged) else rows).sparkSession
+    spark = (rows.rows if isinstance(rows, Lanes) else rows).sparkSession
     sent, total = spark.sparkContext.accumulator(0), Observation()
     counter = RowCounter(spark, "the batch sink", options.report_seconds, probe=lambda: sent.value)
     with counter, scratch_space(spark) as scratch:

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tableferry.errors import Refused
 from tableferry.functions.buckets import floor_div
 from tableferry.functions.columns import columns, row_bytes
+from tableferry.operators.joins import broadcast_if_small, lookup
 from tableferry.operators.ordering import POSITION, with_positions
 from tableferry.operators.packing import block_entries, packed
 from tableferry.options import WriteOptions
@@ -36,6 +37,7 @@ from tableferry.storage.scratch import Scratch, Staged
 SEGMENT_ROWS = 250_000
 
 LANE, SIZE, BATCHES_BEFORE, ROWS_BEFORE = "_lane", "_size", "_batches_before", "_rows_before"
+ARRIVAL = "_arrival"
 LEDGER_COUNTS = "batch_no LONG, row_count LONG, byte_count LONG, rows_so_far LONG, attempts INT"
 PASSING_ERRORS = (ConnectionError, TimeoutError)
 
@@ -68,15 +70,44 @@ class StagingSink(Protocol):
         """Let the lane's batches, which have all arrived, take effect in ascending number. May be repeated."""
 
 
+@dataclass(frozen=True)
+class Lanes(Staged):
+    """Rows with their lane and size, apart by the length of the lane.
+
+    A ``short`` lane is sorted by the one task that sends it, so its ``POSITION`` only settles ties. In the ``long``
+    lanes that is each row's exact place, by which they are split between tasks.
+    """
+
+    short: DataFrame
+    long: Staged
+
+
 def in_sending_order(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], scratch: Scratch, size: Column | None = None
-) -> Staged:
-    """The rows sorted and measured once, for :func:`send_batches` to send any number of times under any limits."""
-    return with_positions(_sized(rows, size), group_by, order_by, scratch, widest=F.max(SIZE))
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    scratch: Scratch,
+    size: Column | None = None,
+    segment_rows: int = SEGMENT_ROWS,
+) -> Lanes:
+    """The rows measured and their order fixed, for :func:`send_batches` to send any number of times under any limits.
+
+    Only the groups of over ``segment_rows`` rows are sorted and numbered for that. They are few, however many
+    groups there are.
+    """
+    marks = {LANE: _lane_name(group_by), ARRIVAL: F.monotonically_increasing_id()}
+    staged = scratch.stage(_sized(rows, size).withColumns(marks))
+    long_lanes = scratch.stage(staged.rows.groupBy(LANE).count().where(F.col("count") > segment_rows).select(LANE))
+    short, long = staged.rows, staged.rows.limit(0)
+    if long_lanes.count:
+        short = lookup(staged.rows, long_lanes.rows, [LANE], "left_anti", [ARRIVAL], long_lanes.count)
+        long = lookup(staged.rows, long_lanes.rows, [LANE], "left_semi", [ARRIVAL], long_lanes.count)
+    numbered = with_positions(long, [LANE], [*order_by, ARRIVAL], scratch, few_groups=True, widest=F.max(SIZE))
+    return Lanes(staged.rows.drop(ARRIVAL), staged.count, {}, short.withColumnRenamed(ARRIVAL, POSITION), numbered)
 
 
 def send_batches(
-    rows: DataFrame | Staged,
+    rows: DataFrame | Lanes,
     send: Sink,
     scratch: Scratch,
     group_by: Sequence[str] = (),
@@ -102,12 +133,14 @@ def send_batches(
     if not order_by:
         waves = [_one_segment_per_lane(_sized(rows, size).withColumn(LANE, F.spark_partition_id().cast("string")))]
     else:
-        numbered = rows if isinstance(rows, Staged) else in_sending_order(rows, group_by, order_by, scratch, size)
-        rows = numbered.rows.drop(SIZE, POSITION)
+        if not isinstance(rows, Lanes):
+            rows = in_sending_order(rows, group_by, order_by, scratch, size, segment_rows)
+        short, long, rows = rows.short, rows.long, rows.rows.drop(LANE, SIZE)
         block_rows = max(1, segment_rows // options.max_rows) * options.max_rows
-        segments = _ordered_segments(numbered, group_by, options, scratch, block_rows)
+        segments = _one_segment_per_lane(short).unionByName(_ordered_segments(long, options, scratch, block_rows))
         parts = [segments] if isinstance(send, StagingSink) else _by_depth(segments, block_rows, scratch)
-        waves = (part.repartition(LANE, ROWS_BEFORE).sortWithinPartitions(LANE, POSITION) for part in parts)
+        order = [LANE, *columns(order_by), POSITION]
+        waves = (part.repartition(LANE, ROWS_BEFORE).sortWithinPartitions(*order) for part in parts)
 
     ledger_fields = [rows.schema[name] for name in group_by]
     ledger_fields += T.StructType.fromDDL(f"lane STRING, {LEDGER_COUNTS}").fields
@@ -138,14 +171,15 @@ def _sized(rows: DataFrame, size: Column | None) -> DataFrame:
     return rows.withColumn(SIZE, F.coalesce(size.cast("long"), F.lit(0)))
 
 
-def _ordered_segments(
-    numbered: Staged, group_by: Sequence[str], options: WriteOptions, scratch: Scratch, block_rows: int
-) -> DataFrame:
+def _lane_name(group_by: Sequence[str]) -> Column:
+    if not group_by:
+        return F.lit("")
+    return F.to_json(F.struct(*columns(group_by)), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+
+
+def _ordered_segments(numbered: Staged, options: WriteOptions, scratch: Scratch, block_rows: int) -> DataFrame:
     """Rows with their place in their lane, in segments that are of bounded length and begin with a batch."""
-    lane = F.lit("")
-    if group_by:
-        lane = F.to_json(F.struct(*columns(group_by)), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-    placed = numbered.rows.withColumn(LANE, lane)
+    placed = numbered.rows.drop(ARRIVAL)
     block = floor_div(F.col(POSITION), block_rows)
     if numbered.count <= block_rows or numbered.measured["widest"] * options.max_rows <= options.max_bytes:
         # There is only one block, or only the row limit can close a batch, so every block begins with one.
@@ -153,16 +187,15 @@ def _ordered_segments(
             {ROWS_BEFORE: block * block_rows, BATCHES_BEFORE: block * (block_rows // options.max_rows)}
         )
     sizes = placed.select(F.col(LANE).alias("lane"), F.col(POSITION).alias("position"), F.col(SIZE).alias("size"))
-    return _from_entries(
-        placed.withColumn("_block", block), block_entries(sizes, numbered.count, block_rows, options, scratch)
-    )
+    entries = block_entries(sizes, numbered.count, block_rows, options, scratch)
+    return _from_entries(placed.withColumn("_block", block), entries, scratch)
 
 
 def _one_segment_per_lane(rows: DataFrame) -> DataFrame:
     return rows.withColumns({ROWS_BEFORE: F.lit(0).cast("long"), BATCHES_BEFORE: F.lit(0).cast("long")})
 
 
-def _from_entries(placed: DataFrame, entries: DataFrame) -> DataFrame:
+def _from_entries(placed: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each row the last entry at or before it, which is its own block's or the previous one's."""
     reach = entries.select(
         F.col("lane").alias(LANE),
@@ -170,8 +203,9 @@ def _from_entries(placed: DataFrame, entries: DataFrame) -> DataFrame:
         F.struct("start", "batches_before").alias("entry"),
     )
     nearby = reach.groupBy(LANE, "_block").agg(F.min("entry").alias("_earlier"), F.max("entry").alias("_later"))
+    by_block = scratch.stage(nearby)
     entry = F.when(F.col(POSITION) >= F.col("_later.start"), F.col("_later")).otherwise(F.col("_earlier"))
-    segments = placed.join(nearby, [LANE, "_block"])
+    segments = placed.join(broadcast_if_small(by_block.rows, by_block.count), [LANE, "_block"])
     segments = segments.withColumns({ROWS_BEFORE: entry["start"], BATCHES_BEFORE: entry["batches_before"]})
     return segments.drop("_block", "_earlier", "_later")
 

@@ -41,6 +41,11 @@ def is_broadcastable(table: DataFrame, row_count: int | None = None) -> bool:
     return fits_broadcast(spark, total_bytes or 0, row_count)
 
 
+def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
+    """``table`` for a join without hot keys: broadcast if it :func:`is_broadcastable`, and otherwise never."""
+    return F.broadcast(table) if is_broadcastable(table, row_count) else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.buckets import range_number
 from tableferry.functions.columns import columns
-from tableferry.operators.joins import join_with_nulls
+from tableferry.operators.joins import broadcast_if_small, join_with_nulls
 from tableferry.plans.splits import KeySpread
 from tableferry.storage.scratch import Scratch, Staged
 
@@ -51,14 +51,20 @@ def with_total_before(rows: DataFrame, key: Column, block: Column, value: Column
 
 
 def with_positions(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], scratch: Scratch, **measures: Column
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    scratch: Scratch,
+    few_groups: bool = False,
+    **measures: Column,
 ) -> Staged:
     """Add ``POSITION``: each row's place in its group, from 0, in the order of ``order_by``.
 
     Rows are sorted in range partitions, which split a hot group like any other stretch, and a run of
     equal rows by the input partitions that they come from. The sorted rows are written down because
     the ranges come from a sample, and would be different ones if Spark had to sort again. The
-    aggregates ``measures`` are computed on the way.
+    aggregates ``measures`` are computed on the way. With ``few_groups`` the groups' offsets are written down
+    too and, if they prove small, broadcast, so that reading the result shuffles nothing.
     """
     order = columns([*group_by, *order_by])
     ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
@@ -73,6 +79,9 @@ def with_positions(
     )
     shift = F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)) - F.col("_first")
     shifts = stretches.select(BLOCK, *columns(group_by), shift.alias("_shift"))
+    if few_groups:
+        written = scratch.stage(shifts)
+        shifts = broadcast_if_small(written.rows, written.count)
     placed = join_with_nulls(numbered, shifts, [BLOCK, *group_by])
     position = (F.col("_serial") + F.col("_shift")).alias(POSITION)
     return replace(staged, rows=placed.select(*columns(rows.columns), position))

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tableferry.errors import TransientError
 from tableferry.functions.columns import row_bytes
 from tableferry.jobs.sending import write_batches
-from tableferry.operators.batches import Batch, Sink, in_sending_order
+from tableferry.operators.batches import Batch, Lanes, Sink, in_sending_order
 from tableferry.operators.joins import join_with_nulls
 from tableferry.options import UNLIMITED_BYTES, WriteOptions
 from tableferry.queries.common import ROW_SIZE_SQL, labelled, load
 from tableferry.settings import Settings
 from tableferry.sources.folders import read_folder
 from tableferry.sources.sinks import FolderSink
-from tableferry.storage.scratch import Staged, scratch_space, work_folder
+from tableferry.storage.scratch import scratch_space, work_folder
 
 
 def sink_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def _options(data_dir: str, overrides: dict[str, str]) -> WriteOptions:
 
 
 def _sent_by_tenant(
-    spark: SparkSession, rows: DataFrame | Staged, sink: Sink, order: str, options: WriteOptions
+    spark: SparkSession, rows: DataFrame | Lanes, sink: Sink, order: str, options: WriteOptions
 ) -> DataFrame:
     ledger = work_folder(spark)
     write_batches(rows, sink, ledger, ["tenant_id"], [order], options)

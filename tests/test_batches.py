@@ -10,12 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tableferry import Refused, TransientError, WriteOptions, read_folder, write_batches
-from tableferry.operators.batches import Batch
+from tableferry.operators.batches import Batch, in_sending_order
 from tableferry.operators.packing import batch_ends, batch_number
 from tableferry.options import UNLIMITED_BYTES
 from tableferry.retry import retrying
 from tableferry.sources.sinks import FolderSink
-from tests.support import bag, configured, frame, values
+from tableferry.storage.scratch import scratch_space
+from tests.support import bag, configured, frame, metered, values
 
 SCHEMA = "owner BIGINT, ver BIGINT, size BIGINT"
 
@@ -105,6 +106,32 @@ def test_batches_take_effect_in_order_however_long_a_group_is(spark, tmp_path, s
     assert values(sink.read(spark, rows.schema, ["owner", "slot"]), "ver") == [87, 88, 89, 97, 98, 99]
 
 
+@pytest.mark.parametrize("long_rows, most_trips", [(0, 2.3), (200, 2.5), (1000, 3.3)])
+def test_rows_are_shuffled_once_for_each_sending_and_a_long_group_once_more(spark, tmp_path, long_rows, most_trips):
+    noise, width = random.Random(1), 2000
+    rows = [(None if ver < long_rows else ver % 20, ver, noise.randbytes(width)) for ver in range(1000)]
+    source = frame(spark, "owner BIGINT, ver BIGINT, body BINARY", rows)
+    with scratch_space(spark) as scratch, metered(spark) as cost:
+        ordered = in_sending_order(source, ["owner"], ["ver"], scratch, segment_rows=100)
+        for max_bytes in (15_000, 30_000):
+            sink, options = FolderSink(str(tmp_path / str(max_bytes))), WriteOptions(max_rows=20, max_bytes=max_bytes)
+            sent = write_batches(ordered, sink, str(tmp_path / "ledger"), ["owner"], ["ver"], options, segment_rows=100)
+            assert sent.rows_written == len(rows)
+    assert 0 < cost["shuffled_bytes"] < most_trips * len(rows) * width
+    assert bag(sink.read(spark, source.schema)) == bag(rows)
+
+
+def test_null_values_and_copies_in_groups_just_within_and_beyond_a_segment(spark, tmp_path, either_join):
+    lengths, options = {None: 21, 1: 20, 2: 45, 3: 1}, WriteOptions(max_rows=5, max_bytes=100)
+    writes = [(None, 40)] * 3 + [(1, None)] * 6 + [(2, 140)] + [(ver // 2, 30) for ver in range(6, 41)]
+    rows = [(owner, *write) for owner, length in lengths.items() for write in writes[:length]]
+    source, sink, ledger = frame(spark, SCHEMA, rows[::-1]), str(tmp_path / "sink"), str(tmp_path / "ledger")
+    write_batches(source, FolderSink(sink), ledger, ["owner"], ["ver"], options, F.col("size"), segment_rows=20)
+    expected = expected_ledger([(owner, ver or 0, size or 0) for owner, ver, size in rows], options)
+    assert bag(read_folder(spark, ledger).drop("lane").fillna(0, ["first_ver", "last_ver"])) == bag(expected)
+    assert bag(pq.read_table(sink)) == bag(rows)
+
+
 def test_staged_batches_have_no_effect_until_their_lane_is_committed(spark, tmp_path):
     sink, schema = FolderSink(str(tmp_path / "sink")), spark.range(0).schema
     sink(Batch(pa.table({"id": [2]}), "lane", 2, 1))
